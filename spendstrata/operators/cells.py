@@ -1,0 +1,116 @@
+"""A bounded summary of all points: a few thousand cells with their exact moments.
+
+Some points are drawn as *anchors*, and every point counts in the cell of its nearest anchor. A
+group with no more points than anchors keeps each distinct point as its own cell.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendstrata.functions.centres import nearest, point_moments, scatter, sum_by
+from spendstrata.functions.resampling import times_drawn
+from spendstrata.operators.points import Block, GroupSize, Points, as_matrix, group_sizes, split_by, square_norm_sql
+from spendstrata.sources.small import collect_arrow, collect_small, small_table
+
+ANCHORS_PER_GROUP = 2048
+
+
+@dataclass(frozen=True)
+class Cells:
+    """One group's cells: anchor, moments, and how many of its points each resample draws."""
+
+    anchors: np.ndarray
+    moments: np.ndarray
+    draws: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.anchors)
+
+    @property
+    def mean_variance(self) -> float:
+        """The variance of the group's points, averaged over the dimensions."""
+        whole = self.moments.sum(axis=0)
+        return float(scatter(whole) / whole[0] / self.anchors.shape[1])
+
+    def resampled(self, resample: int | None) -> np.ndarray:
+        """The moments with each cell weighted as the resample draws it."""
+        if resample is None:
+            return self.moments
+        return self.moments * (self.draws[:, resample] / self.moments[:, 0])[:, None]
+
+
+def draw_anchors(points: Points, count: int = ANCHORS_PER_GROUP) -> dict[int, np.ndarray]:
+    """Draw about ``count`` distinct points per group; any leading part of them is a draw too."""
+    anchors = _draw(points.rows, points.sizes, count)
+    # Where copies crowd out everything else, draw again among the distinct points.
+    crowded = [group for group, size in points.sizes.items() if size.n > count > 4 * len(anchors.get(group, ()))]
+    if crowded:
+        distinct = (
+            points.rows.where(F.col("group").isin(crowded))
+            .groupBy("group", *points.coordinates)
+            .agg(F.min("id").alias("id"))
+        )
+        sizes = {row.group: GroupSize(*row[1:]) for row in collect_small(group_sizes(distinct))}
+        for group, extra in _draw(distinct, sizes, count).items():
+            anchors[group] = _without_repeats(np.vstack([anchors.get(group, extra), extra]))
+    return anchors
+
+
+def thin_anchors(anchors: np.ndarray, count: int) -> np.ndarray:
+    """Keep ``count`` anchors: a third as drawn, for the dense parts, then always the most remote."""
+    if len(anchors) <= count:
+        return anchors
+    columns, gaps, kept = anchors.T.copy(), np.full(len(anchors), np.inf), []
+    for turn in range(count):
+        kept.append(turn if turn <= count // 3 else gaps.argmax())
+        gaps = np.minimum(gaps, ((columns - columns[:, kept[-1], None]) ** 2).sum(axis=0))
+    return anchors[kept]
+
+
+def build_cells(points: Points, n_resamples: int = 0, count: int = ANCHORS_PER_GROUP) -> dict[int, Cells]:
+    """Summarize every group in one pass, counting the draws of ``n_resamples`` bootstraps as well."""
+    anchors = draw_anchors(points, count)
+    width = points.dimensions + 2
+
+    def cell_sums(block: Block) -> np.ndarray:
+        own = anchors[block.group]
+        draws = (times_drawn(block.ids, resample) for resample in range(n_resamples))
+        return sum_by(nearest(block.x, own), np.vstack([point_moments(block.x).T, *draws]).T, len(own))
+
+    totals = points.sum_blocks(cell_sums, {group: (len(own), width + n_resamples) for group, own in anchors.items()})
+    cells = {}
+    for group, sums in totals.items():
+        filled = sums[:, 0] > 0
+        cells[group] = Cells(anchors[group][filled], sums[filled, :width], sums[filled, width:])
+    return cells
+
+
+def _draw(rows: DataFrame, sizes: Mapping[int, GroupSize], count: int) -> dict[int, np.ndarray]:
+    """Draw by a hash of the id: half of the odds are even, half favour points far from the origin.
+
+    The second half gives the sparse tails, where outliers lie, cells of their own.
+    """
+    known = small_table(
+        rows.sparkSession,
+        [(group, *size) for group, size in sizes.items()],
+        "group bigint, n bigint, mean_square_norm double",
+    )
+    uniform = f"shiftrightunsigned(xxhash64(id), 11) / {2**53}"
+    odds = f"(1 + coalesce(try_divide({square_norm_sql(rows)}, mean_square_norm), 1)) / 2 / n"
+    drawn = (
+        rows.join(F.broadcast(known), "group")
+        .withColumn("turn", F.expr(f"{uniform} / ({odds})"))
+        .where(f"n <= {count} OR turn <= {count}")
+        .select("group", "turn", rows.colRegex("`x[0-9]+`"))
+    )
+    table = collect_arrow(drawn, max_rows=(2 * count + 64) * len(sizes)).sort_by("turn")
+    x = as_matrix(table.columns[2:])
+    return {group: _without_repeats(x[places]) for group, places in split_by(table["group"].to_numpy())}
+
+
+def _without_repeats(x: np.ndarray) -> np.ndarray:
+    return x[np.sort(np.unique(x, axis=0, return_index=True)[1])]

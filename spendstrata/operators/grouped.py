@@ -1,0 +1,76 @@
+"""A separate clustering inside every group of accounts, however many and uneven the groups are."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendstrata.config import DEFAULTS, FEATURES, Settings
+from spendstrata.functions.centres import nearest
+from spendstrata.operators.cells import build_cells
+from spendstrata.operators.kmeans import Fit, fit_kmeans, model_labeler
+from spendstrata.operators.points import MAX_GROUPS_AT_ONCE, Block, Points, for_each_group
+from spendstrata.operators.silhouette import mean_silhouettes
+
+
+def cluster_groups(
+    scaled: DataFrame,
+    group: str,
+    k: int,
+    features: Sequence[str] = FEATURES,
+    settings: Settings = DEFAULTS,
+    max_groups: int = MAX_GROUPS_AT_ONCE,
+) -> DataFrame:
+    """``(account_id, group, cluster, inertia)``; under ``k`` distinct rows make a single cluster."""
+    schema = f"account_id bigint, {group} {dict(scaled.dtypes)[group]}, cluster int, inertia double"
+
+    def label_groups(points: Points) -> DataFrame:
+        cells = build_cells(points)
+        fits = [Fit(k if len(own) >= k else 1, settings.seed, group=key) for key, own in cells.items()]
+        models = {fit.group: model for fit, model in fit_kmeans(points, fits, settings, cells).items()}
+
+        def label_block(block: Block) -> Iterator[Sequence]:
+            model = models[block.group]
+            yield block.ids, block.group, nearest(block.x, model.centres), model.inertia_about_means
+
+        return points.map_blocks(label_block, schema)
+
+    return for_each_group(scaled, features, group, label_groups, schema, max_groups)
+
+
+def split_groups(
+    scaled: DataFrame,
+    group: str,
+    features: Sequence[str] = FEATURES,
+    settings: Settings = DEFAULTS,
+    max_groups: int = MAX_GROUPS_AT_ONCE,
+) -> DataFrame:
+    """Split each group into the candidate number of clusters with the best silhouette inside it.
+
+    Returns ``(account_id, group, sub_k, sub_cluster, mean_silhouette)``. A group with too few
+    distinct rows for any candidate stays whole, without a silhouette.
+    """
+    schema = (
+        f"account_id bigint, {group} {dict(scaled.dtypes)[group]}, sub_k int, sub_cluster int, mean_silhouette double"
+    )
+
+    def split(points: Points) -> DataFrame:
+        cells = build_cells(points)
+        tried = {
+            key: [Fit(k, settings.seed, group=key) for k in sorted(settings.candidate_ks) if k < len(own)]
+            for key, own in cells.items()
+        }
+        models = fit_kmeans(points, [fit for own in tried.values() for fit in own], settings, cells)
+        means = mean_silhouettes(points, model_labeler(models), cells)
+        chosen = {}
+        for key, fits in tried.items():
+            scored = [(models[fit].centres, means[key, place]) for place, fit in enumerate(fits)]
+            chosen[key] = max(scored, key=lambda entry: entry[1], default=(cells[key].anchors[:1], np.nan))
+
+        def label_block(block: Block) -> Iterator[Sequence]:
+            centres, mean = chosen[block.group]
+            yield block.ids, block.group, len(centres), nearest(block.x, centres), mean
+
+        return points.map_blocks(label_block, schema)
+
+    return for_each_group(scaled, features, group, split, schema, max_groups)

@@ -1,0 +1,241 @@
+"""Many K-Means fits in the same few passes over the rows.
+
+Choosing a segment count takes thousands of starts: every k, seed and bootstrap, twenty times. One
+Spark job per start and iteration would never finish, so fitting has two phases:
+
+1. *Search.* Every start runs to convergence on the cell summary of all rows. Fits are spread over
+   tasks. Starts that end in the same place merge; those clearly worse than the best are beaten.
+2. *Refinement.* The remaining starts of all fits take Lloyd iterations on the rows themselves, all
+   in the same pass, until they converge. The one with the least true inertia wins its fit.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from spendstrata.config import DEFAULTS, Settings
+from spendstrata.functions.centres import (
+    by_falling_size,
+    centroids,
+    cluster_moments,
+    nearest,
+    point_moments,
+    scatter,
+    spread_starts,
+)
+from spendstrata.functions.resampling import times_drawn
+from spendstrata.operators.cells import Cells, build_cells
+from spendstrata.operators.points import UNGROUPED, Block, Labeler, Points
+
+# Inertia on cells tracks true inertia to a few tenths of a percent; a start farther behind is beaten.
+CONTENDER_MARGIN = 0.01
+
+# Starts whose centres all lie this close (squared, in units of the variance) found the same optimum.
+SAME_OPTIMUM = 0.02
+
+# A start is given up when this many more iterations at its last pace would not catch the leader.
+CATCH_UP_ITERATIONS = 10
+
+
+@dataclass(frozen=True)
+class Fit:
+    """What to fit: ``k`` clusters from a ``seed``, on a group's rows or one resample of them."""
+
+    k: int
+    seed: int = DEFAULTS.seed
+    resample: int | None = None
+    group: int = UNGROUPED
+
+
+@dataclass(frozen=True)
+class Model:
+    """Centres, with the moments of the rows that lie nearest to each."""
+
+    centres: np.ndarray
+    moments: np.ndarray
+    n_iterations: int
+
+    @property
+    def sizes(self) -> list[int]:
+        return [round(weight) for weight in self.moments[:, 0]]
+
+    @property
+    def cluster_inertias(self) -> list[float]:
+        return scatter(self.moments, self.centres).tolist()
+
+    @property
+    def inertia(self) -> float:
+        return sum(self.cluster_inertias)
+
+    @property
+    def inertia_about_means(self) -> float:
+        """Summed squared distance to the clusters' means, which converged centres barely differ from."""
+        return float(scatter(self.moments).sum())
+
+
+@dataclass
+class _Start:
+    """A start under refinement: the centres to try next, and the model last measured."""
+
+    fit: Fit
+    centres: np.ndarray
+    model: Model | None = None
+    gain: float = np.inf
+    shift: float = np.inf
+    absorbed: np.ndarray | float = 0.0
+
+    def advance(self, moments: np.ndarray) -> None:
+        measured = Model(self.centres, moments + self.absorbed, self.model.n_iterations + 1 if self.model else 0)
+        if self.model:
+            self.gain = self.model.inertia - measured.inertia
+        self.model, self.centres = measured, centroids(measured.moments, if_empty=self.centres)
+        self.shift = float(((self.centres - measured.centres) ** 2).sum())
+
+
+def fit_kmeans(
+    points: Points, fits: Iterable[Fit], settings: Settings = DEFAULTS, cells: Mapping[int, Cells] | None = None
+) -> dict[Fit, Model]:
+    """Fit each of ``fits`` as the best of ``settings.n_starts``; clusters go by falling size.
+
+    A fit's outcome does not depend on which other fits run with it.
+    """
+    fits = list(dict.fromkeys(fits))
+    if cells is None:
+        cells = build_cells(points, max((fit.resample + 1 for fit in fits if fit.resample is not None), default=0))
+    tolerances = {group: settings.tolerance * own.mean_variance for group, own in cells.items()}
+    rivals: dict[Fit, list[_Start]] = {fit: [] for fit in fits}
+    for fit, centres in _search_all(points, cells, fits, settings):
+        rivals[fit].append(_Start(fit, centres))
+
+    def leader(fit: Fit) -> Model:
+        return min((start.model for start in rivals[fit]), key=lambda model: model.inertia)
+
+    def goes_on(start: _Start) -> bool:
+        can_win = start.model.inertia - CATCH_UP_ITERATIONS * start.gain <= leader(start.fit).inertia
+        return can_win and start.gain > 0 and start.shift > tolerances[start.fit.group]
+
+    active = [start for starts in rivals.values() for start in starts]
+    for _ in range(settings.max_iterations):
+        if not active:
+            break
+        _iterate(points, active)
+        active = [start for start in active if goes_on(start)]
+    return {fit: _numbered_by_size(leader(fit)) for fit in fits}
+
+
+def converge_from(
+    points: Points,
+    starting_centres: Sequence[np.ndarray],
+    settings: Settings = DEFAULTS,
+    absorbed: np.ndarray | float = 0.0,
+) -> list[Model]:
+    """Run plain Lloyd iterations from each set of given centres, which keep their order.
+
+    A set stops after the first iteration whose squared moves sum to at most the tolerance.
+    ``absorbed`` holds the moments of earlier rows, which stay with their centres.
+    """
+    starts = [_Start(Fit(len(centres)), centres, absorbed=absorbed) for centres in starting_centres]
+    active = starts
+    while active:
+        # A set that has stopped moving takes one more pass, which measures its final centres.
+        moving = [
+            start
+            for start in active
+            if start.model is None
+            or (start.shift > settings.tolerance and start.model.n_iterations + 1 < settings.max_iterations)
+        ]
+        _iterate(points, active)
+        active = moving
+    return [start.model for start in starts]
+
+
+def model_labeler(models: Mapping[Fit, Model]) -> Labeler:
+    """Label rows by their nearest centre: one labeling per model of their group, in order."""
+    centres = defaultdict(list)
+    for fit, model in models.items():
+        centres[fit.group].append(model.centres)
+    return lambda block: [nearest(block.x, own) for own in centres[block.group]]
+
+
+def _iterate(points: Points, starts: Sequence[_Start]) -> None:
+    """Advance all ``starts`` by one Lloyd iteration, in a single pass over the rows."""
+    alike: dict[int, dict[tuple, list[_Start]]] = defaultdict(lambda: defaultdict(list))
+    for start in starts:
+        alike[start.fit.group][start.fit.resample, start.fit.k].append(start)
+    stacks = {
+        group: [(resample, np.stack([start.centres for start in same])) for (resample, _), same in kinds.items()]
+        for group, kinds in alike.items()
+    }
+    width = points.dimensions + 2
+
+    def block_moments(block: Block) -> np.ndarray:
+        own = point_moments(block.x)
+        sums: list[np.ndarray | None] = [None] * len(stacks[block.group])
+        for resample in {resample for resample, _ in stacks[block.group]}:
+            weighted = own if resample is None else own * times_drawn(block.ids, resample)[:, None]
+            for place, (wanted, centres) in enumerate(stacks[block.group]):
+                if wanted == resample:
+                    sums[place] = cluster_moments(block.x, weighted, centres).reshape(-1, width)
+        return np.vstack(sums)
+
+    in_order = {group: [start for same in kinds.values() for start in same] for group, kinds in alike.items()}
+    ends = {group: np.cumsum([start.fit.k for start in own]) for group, own in in_order.items()}
+    totals = points.sum_blocks(block_moments, {group: (int(own[-1]), width) for group, own in ends.items()})
+    for group, own in in_order.items():
+        for start, moments in zip(own, np.split(totals[group], ends[group][:-1])):
+            start.advance(moments)
+
+
+def _search_all(
+    points: Points, cells: Mapping[int, Cells], fits: Sequence[Fit], settings: Settings
+) -> list[tuple[Fit, np.ndarray]]:
+    """Search every fit on its group's cells, spread over tasks; at most ``n_starts`` rows per fit."""
+    if not fits:
+        return []
+    n_tasks = min(len(fits), points.spark.sparkContext.defaultParallelism)
+
+    def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            for number in range(task, len(fits), n_tasks):
+                found = _search(cells[fits[number].group], fits[number], settings)
+                yield pa.record_batch({"number": [number] * len(found), "centres": [own.ravel() for own in found]})
+
+    tasks = points.spark.range(n_tasks, numPartitions=n_tasks)
+    contenders = tasks.mapInArrow(search_share, "number bigint, centres array<double>").toArrow().to_pylist()
+    return [(fits[row["number"]], np.reshape(row["centres"], (-1, points.dimensions))) for row in contenders]
+
+
+def _search(cells: Cells, fit: Fit, settings: Settings) -> list[np.ndarray]:
+    """Run all starts of one fit on the cells and return the distinct contenders, best first."""
+    x, moments = centroids(cells.moments), cells.resampled(fit.resample)
+    rng = np.random.default_rng([fit.seed, fit.k, 0 if fit.resample is None else fit.resample + 1])
+    centres = spread_starts(x, moments[:, 0], fit.k, settings.n_starts, rng)
+    tolerance = settings.tolerance * cells.mean_variance
+    moving = np.arange(settings.n_starts)
+    for _ in range(settings.max_iterations):
+        before = centres[moving]
+        centres[moving] = centroids(cluster_moments(x, moments, before), if_empty=before)
+        moving = moving[((centres[moving] - before) ** 2).sum(axis=(1, 2)) > tolerance]
+        if not len(moving):
+            break
+    inertias = scatter(cluster_moments(x, moments, centres), centres).sum(axis=1)
+    contenders: list[np.ndarray] = []
+    for start in np.argsort(inertias, kind="stable"):
+        is_new = all(_gap(centres[start], other) > SAME_OPTIMUM * cells.mean_variance for other in contenders)
+        if is_new and inertias[start] <= inertias.min() * (1 + CONTENDER_MARGIN):
+            contenders.append(centres[start])
+    return contenders
+
+
+def _gap(left: np.ndarray, right: np.ndarray) -> float:
+    """The largest squared distance from a centre of either set to the nearest of the other."""
+    squared = ((left[:, None] - right) ** 2).sum(axis=2)
+    return max(squared.min(axis=0).max(), squared.min(axis=1).max())
+
+
+def _numbered_by_size(model: Model) -> Model:
+    order = by_falling_size(model.moments)
+    return Model(model.centres[order], model.moments[order], model.n_iterations)

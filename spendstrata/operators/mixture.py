@@ -1,0 +1,101 @@
+"""A Gaussian mixture with full covariances, as a check on K-Means' round clusters.
+
+It starts from a K-Means fit and takes one pass over the rows per expectation-maximization step.
+Spark ML's own mixture can be given neither a start nor a floor for the variances.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendstrata.functions.centres import nearest
+from spendstrata.operators.kmeans import Model
+from spendstrata.operators.points import UNGROUPED, Block, Points
+from spendstrata.sources.small import small_table
+
+VARIANCE_FLOOR = 1e-6
+MIN_GAIN = 1e-3
+MAX_STEPS = 1000
+
+# Keeps a component that attracts no rows well defined.
+_MIN_MASS = 1e-15
+
+MIXTURE_SCHEMA = (
+    "component int, weight double, centre array<double>, covariance array<double>, "
+    "n_accounts bigint, mean_log_likelihood double"
+)
+
+
+@dataclass(frozen=True)
+class Mixture:
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    def memberships(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each component's probability for each row (components by rows), and the rows' log density."""
+        joint = np.empty((len(self.weights), len(x)))
+        for own, weight, mean, covariance in zip(joint, self.weights, self.means, self.covariances):
+            root = np.linalg.cholesky(covariance)
+            whitened = np.linalg.inv(root) @ (x - mean).T
+            own[:] = np.log(weight) - np.log(np.diag(root) * np.sqrt(2 * np.pi)).sum() - (whitened**2).sum(axis=0) / 2
+        peak = joint.max(axis=0)
+        relative = np.exp(joint - peak)
+        return relative / relative.sum(axis=0), peak + np.log(relative.sum(axis=0))
+
+
+@dataclass(frozen=True)
+class _Step:
+    """What one pass tells about the memberships it used, and the mixture that they imply."""
+
+    sizes: np.ndarray
+    mean_log_likelihood: float
+    refitted: Mixture
+
+
+def fit_mixture(points: Points, start: Model) -> DataFrame:
+    """Return the first mixture that one more step would improve by less than ``MIN_GAIN``."""
+    centres = start.centres
+
+    def hard_memberships(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.eye(len(centres))[:, nearest(x, centres)], np.zeros(len(x))
+
+    mixture = _step(points, len(centres), hard_memberships).refitted
+    current = _step(points, len(centres), mixture.memberships)
+    for _ in range(MAX_STEPS):
+        following = _step(points, len(centres), current.refitted.memberships)
+        if following.mean_log_likelihood - current.mean_log_likelihood < MIN_GAIN:
+            break
+        mixture, current = current.refitted, following
+    rows = [
+        (
+            number,
+            mixture.weights[own],
+            mixture.means[own].tolist(),
+            mixture.covariances[own].ravel().tolist(),
+            round(current.sizes[own]),
+            current.mean_log_likelihood,
+        )
+        for number, own in enumerate(np.argsort(-mixture.weights, kind="stable"))
+    ]
+    return small_table(points.spark, rows, MIXTURE_SCHEMA)
+
+
+def _step(points: Points, k: int, memberships: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> _Step:
+    side = points.dimensions + 1
+
+    def block_sums(block: Block) -> np.ndarray:
+        shares, log_density = memberships(block.x)
+        lifted = np.column_stack([np.ones(len(block.x)), block.x])
+        products = np.array([((lifted.T * share) @ lifted).ravel() for share in shares])
+        return np.column_stack([np.bincount(shares.argmax(axis=0), minlength=k), shares @ log_density, products])
+
+    totals = points.sum_blocks(block_sums, {UNGROUPED: (k, 2 + side * side)})[UNGROUPED]
+    products = totals[:, 2:].reshape(k, side, side)
+    mass = np.maximum(products[:, 0, 0], _MIN_MASS)
+    averages = (products + products.transpose(0, 2, 1)) / (2 * mass[:, None, None])
+    means = averages[:, 0, 1:]
+    covariances = averages[:, 1:, 1:] - means[:, :, None] * means[:, None, :] + VARIANCE_FLOOR * np.eye(side - 1)
+    return _Step(totals[:, 0], totals[:, 1].sum() / totals[:, 0].sum(), Mixture(mass / mass.sum(), means, covariances))

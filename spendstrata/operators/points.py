@@ -1,0 +1,224 @@
+"""Feature rows cached for the repeated passes of the clustering operators.
+
+A pass hands blocks of rows to an array routine inside each task. What leaves a task is either one
+row per point, or partial sums whose size depends on the models alone, which Spark adds up. Rows are
+never gathered by group, so a group with most of the rows is spread over most of the tasks.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from spendstrata.config import FEATURES
+from spendstrata.errors import DataError
+from spendstrata.session import cut_lineage
+from spendstrata.sources.small import collect_small, small_table
+
+UNGROUPED = 0
+NO_LABEL = -(2**62)
+
+BLOCK_ROWS = 30_000
+SUM_COLUMNS = 8
+
+# Inputs under the upper figure per core come in too few splits, and are cheap to spread evenly.
+MIN_ROWS_PER_TASK = 2_000
+MAX_RESPREAD_ROWS_PER_TASK = 4_000_000
+
+# Models of at most this many groups are held, and sent to the tasks, at a time.
+MAX_GROUPS_AT_ONCE = 256
+
+
+class Block(NamedTuple):
+    """Rows of one group: their ids, coordinates and one array per given label column."""
+
+    group: int
+    ids: np.ndarray
+    x: np.ndarray
+    labels: list[np.ndarray]
+
+
+class GroupSize(NamedTuple):
+    n: int
+    mean_square_norm: float
+
+
+# Gives, for a block, one array of labels per labeling; NO_LABEL leaves a row out of that labeling.
+Labeler = Callable[[Block], Sequence[np.ndarray]]
+
+
+class Points:
+    """Rows of ``(group, id, x0.., label0..)``, cached while used as a context manager."""
+
+    def __init__(self, rows: DataFrame, sizes: Mapping[int, GroupSize]):
+        self.spark = rows.sparkSession
+        self.sizes = dict(sizes)
+        self.coordinates = _coordinate_names(rows)
+        self.dimensions = len(self.coordinates)
+        n, cores = sum(size.n for size in sizes.values()), self.spark.sparkContext.defaultParallelism
+        if n <= cores * MAX_RESPREAD_ROWS_PER_TASK:
+            rows = rows.repartition(min(cores, math.ceil(n / MIN_ROWS_PER_TASK)), "id")
+        self.rows = rows
+
+    @classmethod
+    def of(
+        cls,
+        frame: DataFrame,
+        coordinates: Sequence[str] = FEATURES,
+        id_column: str = "account_id",
+        group: str = str(UNGROUPED),
+        labels: Sequence[str] = (),
+    ) -> "Points":
+        """All rows of ``frame``, in one or a few groups; ``for_each_group`` takes any number.
+
+        Coordinates are SQL for finite, non-null numbers; id, group and labels for whole numbers.
+        """
+        rows = _point_rows(frame, coordinates, id_column, group, labels)
+        sizes = {row.group: GroupSize(*row[1:]) for row in collect_small(group_sizes(rows), MAX_GROUPS_AT_ONCE)}
+        if not sizes:
+            raise DataError("There are no usable rows to fit a model on.")
+        return cls(rows, sizes)
+
+    def __enter__(self) -> "Points":
+        self.rows.persist()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.rows.unpersist()
+
+    def map_blocks(self, routine: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
+        """Run ``routine`` on every block. It yields columns in ``schema`` order; scalars repeat."""
+        struct, dimensions = StructType.fromDDL(schema), self.dimensions
+        arrow_schema = to_arrow_schema(struct)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, dimensions):
+                for columns in routine(block):
+                    typed = zip(np.broadcast_arrays(*columns), arrow_schema.types, strict=True)
+                    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
+                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+        return self.rows.mapInArrow(run, struct)
+
+    def sum_blocks(
+        self, routine: Callable[[Block], np.ndarray], shapes: Mapping[int, tuple[int, ...]]
+    ) -> dict[int, np.ndarray]:
+        """Add up the arrays that ``routine`` gives for the blocks of each group in ``shapes``."""
+        lines = {group: math.ceil(math.prod(shape) / SUM_COLUMNS) for group, shape in shapes.items()}
+
+        def partial_sums(block: Block) -> Iterator[Sequence]:
+            if block.group in lines:
+                flat = routine(block).ravel()
+                padded = np.pad(flat, (0, -len(flat) % SUM_COLUMNS)).reshape(-1, SUM_COLUMNS)
+                used = np.flatnonzero(padded.any(axis=1))
+                yield block.group, used, *padded[used].T
+
+        values = [f"v{place}" for place in range(SUM_COLUMNS)]
+        partials = self.map_blocks(partial_sums, f"group bigint, line bigint, {double_fields(values)}")
+        summed = partials.groupBy("group", "line").sum(*values).toArrow()
+        totals = {group: np.zeros((count, SUM_COLUMNS)) for group, count in lines.items()}
+        line, sums = summed["line"].to_numpy(), as_matrix(summed.columns[2:])
+        for group, rows in split_by(summed["group"].to_numpy()):
+            totals[group][line[rows]] = sums[rows]
+        return {group: totals[group].ravel()[: math.prod(shape)].reshape(shape) for group, shape in shapes.items()}
+
+
+def for_each_group(
+    frame: DataFrame,
+    coordinates: Sequence[str],
+    group: str,
+    job: Callable[[Points], DataFrame],
+    schema: str,
+    max_groups: int = MAX_GROUPS_AT_ONCE,
+) -> DataFrame:
+    """Apply ``job`` to the accounts of every value of the whole-number column ``group``.
+
+    Up to ``max_groups`` groups share each pass over the rows. More groups take further turns, each
+    written to the shared folder, so the models in memory stay bounded whatever their number.
+    """
+    rows = _point_rows(frame, coordinates, "account_id", group)
+    results, remaining = [], rows
+    while True:
+        upcoming = group_sizes(remaining).orderBy("group").take(max_groups + 1)
+        if not upcoming:
+            return small_table(frame.sparkSession, [], schema)
+        sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[:max_groups]}
+        with Points(remaining.where(f"`group` <= {max(sizes)}"), sizes) as points:
+            result = job(points).toDF(*StructType.fromDDL(schema).names)
+            if len(upcoming) <= max_groups:
+                return reduce(DataFrame.union, results, result)
+            results.append(cut_lineage(result))
+        remaining = rows.where(f"`group` > {max(sizes)}")
+
+
+def group_sizes(rows: DataFrame) -> DataFrame:
+    """One row per group of point rows: ``(group, n, mean_square_norm)``."""
+    return rows.groupBy("group").agg(
+        F.count("*").alias("n"), F.expr(f"avg({square_norm_sql(rows)}) AS mean_square_norm")
+    )
+
+
+def square_norm_sql(rows: DataFrame) -> str:
+    return " + ".join(f"{name} * {name}" for name in _coordinate_names(rows))
+
+
+def double_fields(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} double" for name in names)
+
+
+def as_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in columns])
+
+
+def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each distinct key with the places that hold it, in their original order."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def _coordinate_names(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith("x")]
+
+
+def _point_rows(
+    frame: DataFrame, coordinates: Sequence[str], id_column: str, group: str, labels: Sequence[str] = ()
+) -> DataFrame:
+    return frame.selectExpr(
+        f"bigint({group}) AS `group`",
+        f"bigint({id_column}) AS id",
+        *(f"double({sql}) AS x{place}" for place, sql in enumerate(coordinates)),
+        *(f"coalesce(bigint({sql}), {NO_LABEL}) AS label{place}" for place, sql in enumerate(labels)),
+    )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[Block]:
+    for table in _gather(batches):
+        ids, x = table["id"].to_numpy(), as_matrix(table.columns[2 : 2 + dimensions])
+        labels = [column.to_numpy() for column in table.columns[2 + dimensions :]]
+        groups = table["group"].to_numpy()
+        if (groups == groups[0]).all():
+            yield Block(int(groups[0]), ids, x, labels)
+        else:
+            for group, rows in split_by(groups):
+                yield Block(group, ids[rows], x[rows], [column[rows] for column in labels])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join Spark's small batches into tables of about ``BLOCK_ROWS`` rows."""
+    pending, n_pending = [], 0
+    for batch in batches:
+        pending.append(batch)
+        n_pending += batch.num_rows
+        if n_pending >= BLOCK_ROWS:
+            yield pa.Table.from_batches(pending)
+            pending, n_pending = [], 0
+    if n_pending:
+        yield pa.Table.from_batches(pending)

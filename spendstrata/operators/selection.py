@@ -1,0 +1,149 @@
+"""Choosing the number of segments, and the record of that decision."""
+
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from spendstrata.config import DEFAULTS, Settings
+from spendstrata.errors import DataError
+from spendstrata.operators.cells import Cells, build_cells
+from spendstrata.operators.kmeans import Fit, Model, fit_kmeans
+from spendstrata.operators.points import UNGROUPED, Points
+from spendstrata.operators.stability import (
+    BOOTSTRAP_CHECK,
+    SEED_CHECK,
+    StabilityRuns,
+    bootstrap_pairs,
+    fits_of,
+    measure_stability,
+    seed_pairs,
+    summarize_stability,
+)
+from spendstrata.operators.sweeps import Sweep, sweep_kmeans, sweep_ward
+from spendstrata.operators.ward import Hierarchy, build_hierarchy
+from spendstrata.session import run_together
+from spendstrata.sources.small import collect_small, small_table
+
+CANDIDATE_FIELDS = (
+    "k int, inertia double, silhouette double, seed_mean_ari double, bootstrap_mean_ari double, "
+    "stable boolean, selected boolean"
+)
+DECISION_SCHEMA = f"""
+    selected_k int, is_fallback boolean, rule string, reason string,
+    candidates array<struct<{CANDIDATE_FIELDS}>>,
+    ward_cross_check struct<best_k int, best_silhouette double>,
+    features struct<n_accounts bigint, fingerprint string>,
+    settings struct<seed bigint, n_starts int, max_iterations int, tolerance double, sweep_ks array<int>,
+                    candidate_ks array<int>, stability_seeds array<bigint>, n_bootstraps int,
+                    stability_threshold double>"""
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """Everything that was fitted and measured to choose a count."""
+
+    cells: dict[int, Cells]
+    models: dict[Fit, Model]
+    hierarchy: Hierarchy
+    kmeans: Sweep
+    ward: Sweep
+    runs: StabilityRuns
+    stability: DataFrame
+
+
+def gather_evidence(points: Points, settings: Settings = DEFAULTS) -> Evidence:
+    """Run both sweeps and both stability checks, sharing one cell summary and one batch of fits."""
+    cells = build_cells(points, settings.n_bootstraps)
+    sweep_fits = [Fit(k, settings.seed) for k in settings.sweep_ks]
+    pairs = seed_pairs(settings) + bootstrap_pairs(settings)
+
+    def by_ward() -> tuple[Hierarchy, Sweep]:
+        hierarchy = build_hierarchy(cells[UNGROUPED])
+        return hierarchy, sweep_ward(points, hierarchy, settings.sweep_ks)
+
+    models, (hierarchy, ward) = run_together(
+        points.spark, lambda: fit_kmeans(points, sweep_fits + fits_of(pairs), settings, cells), by_ward
+    )
+
+    def stability() -> tuple[StabilityRuns, DataFrame]:
+        runs = measure_stability(points, models, pairs)
+        return runs, summarize_stability(runs, settings)
+
+    kmeans, (runs, summary) = run_together(
+        points.spark, lambda: sweep_kmeans(points, cells, {fit: models[fit] for fit in sweep_fits}), stability
+    )
+    return Evidence(cells, models, hierarchy, kmeans, ward, runs, summary)
+
+
+def decide(
+    kmeans_scores: DataFrame, ward_scores: DataFrame, stability: DataFrame, settings: Settings = DEFAULTS
+) -> dict:
+    """Pick the stable candidate with the best silhouette, or the best of all if none is stable.
+
+    Returns the fields of ``DECISION_SCHEMA`` except ``features``.
+    """
+    means = stability.groupBy("k").agg(
+        F.expr(f"max(mean_ari) FILTER (WHERE validation = '{SEED_CHECK}') AS seed_mean_ari"),
+        F.expr(f"max(mean_ari) FILTER (WHERE validation = '{BOOTSTRAP_CHECK}') AS bootstrap_mean_ari"),
+    )
+    ranked = collect_small(
+        kmeans_scores.select("k", "inertia", "silhouette")
+        .join(means, "k")
+        .dropna()
+        .withColumn("stable", F.least("seed_mean_ari", "bootstrap_mean_ari") >= settings.stability_threshold)
+        .orderBy(F.desc("stable"), F.desc("silhouette"), "k")
+    )
+    if not ranked:
+        raise DataError("No candidate count has both a silhouette and stability results.")
+    winner, ward = ranked[0], ward_scores.where("is_best").first()
+    return {
+        "selected_k": winner.k,
+        "is_fallback": not winner.stable,
+        "rule": (
+            f"A count is stable if its mean adjusted Rand index reaches {settings.stability_threshold} across "
+            "seeds and across bootstraps. Stable counts come first, then higher silhouettes, then fewer segments."
+        ),
+        "reason": _reason(winner, ward),
+        "candidates": [{**row.asDict(), "selected": row is winner} for row in sorted(ranked)],
+        "ward_cross_check": ward and {"best_k": ward.k, "best_silhouette": ward.silhouette},
+        "settings": recorded_settings(settings),
+    }
+
+
+def recorded_settings(settings: Settings) -> dict:
+    """The settings as they read back from a saved decision."""
+    return {name: list(value) if isinstance(value, tuple) else value for name, value in asdict(settings).items()}
+
+
+def candidate_table(spark: SparkSession, decision: dict) -> DataFrame:
+    """A decision as one row per candidate count."""
+    ward = decision["ward_cross_check"] or {}
+    rows = [
+        (*candidate.values(), decision["is_fallback"], ward.get("best_k"), ward.get("best_silhouette"))
+        for candidate in decision["candidates"]
+    ]
+    return small_table(
+        spark, rows, f"{CANDIDATE_FIELDS}, is_fallback boolean, ward_best_k int, ward_best_silhouette double"
+    )
+
+
+def selection_table(spark: SparkSession, decision: dict) -> DataFrame:
+    """A decision as the report shows it: rounded figures and a word for each candidate."""
+    return candidate_table(spark, decision).selectExpr(
+        "k",
+        "bround(silhouette, 3) AS silhouette",
+        "bround(bootstrap_mean_ari, 2) AS bootstrap_mean_ari",
+        "CASE WHEN NOT stable THEN 'Weak' WHEN selected THEN 'Strong' ELSE 'Moderate' END AS strength",
+        "if(selected, 'Selected', 'Rejected') AS decision",
+    )
+
+
+def _reason(winner: Row, ward: Row | None) -> str:
+    field = "the stable candidates" if winner.stable else "the candidates, none of which is stable"
+    cross_check = f" Ward's hierarchy separates best at {ward.k} (silhouette {ward.silhouette:.4f})." if ward else ""
+    return (
+        f"With a silhouette of {winner.silhouette:.4f}, {winner.k} segments separate best among {field}. "
+        f"Their mean agreement is {winner.seed_mean_ari:.4f} across seeds and "
+        f"{winner.bootstrap_mean_ari:.4f} across bootstraps.{cross_check}"
+    )

@@ -1,0 +1,93 @@
+"""How far do the segments change when the features are prepared in another way?"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendstrata.config import DEFAULTS, FEATURES, Settings
+from spendstrata.functions.columns import double_sql
+from spendstrata.functions.statistics import MEAN, POPULATION_STD
+from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
+from spendstrata.operators.kmeans import Fit, fit_kmeans
+from spendstrata.operators.outliers import any_outside, exact_quartiles
+from spendstrata.operators.points import Points
+from spendstrata.operators.reshape import summarize
+from spendstrata.operators.scaling import fit_scaler
+from spendstrata.operators.scoring import Centres, rank_centres
+from spendstrata.session import run_together
+from spendstrata.sources.small import collect_small, small_table
+
+VARIANTS_SCHEMA = "variant string, n_accounts bigint, inertia double, ari double, centroids array<array<double>>"
+
+
+@dataclass(frozen=True)
+class Variant:
+    """One way to prepare the accounts: SQL for their coordinates, and for which of them take part."""
+
+    coordinates: Sequence[str]
+    condition: str = "true"
+
+
+def without_each_feature(features: Sequence[str] = FEATURES) -> dict[str, Variant]:
+    """For scaled features: all of them (``none`` dropped), then all but one."""
+    return {dropped: Variant([name for name in features if name != dropped]) for dropped in ("none", *features)}
+
+
+def preparation_variants(accounts: DataFrame, features: Sequence[str] = FEATURES) -> dict[str, Variant]:
+    """For raw spend: the usual preparation, one without the log, and one without the outliers."""
+
+    def baseline() -> Variant:
+        return Variant(list(fit_scaler(accounts, features).expressions().values()))
+
+    def no_log() -> Variant:
+        rows = collect_small(summarize(accounts, features, mean=MEAN, std=POPULATION_STD))
+        return Variant([f"({row.feature} - {double_sql(row.mean or 0)}) / {double_sql(row.std or 1)}" for row in rows])
+
+    def no_outliers() -> Variant:
+        inside = f"NOT ({any_outside(exact_quartiles(accounts, features))})"
+        return Variant(list(fit_scaler(accounts.where(inside), features).expressions().values()), inside)
+
+    variants = run_together(accounts.sparkSession, baseline, no_log, no_outliers)
+    return dict(zip(("baseline", "no_log", "no_outliers"), variants))
+
+
+def compare_variants(
+    accounts: DataFrame, variants: Mapping[str, Variant], k: int, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit ``k`` clusters under every variant, in shared passes, and compare each with the first.
+
+    The first variant must take all accounts. One that takes none has no figures.
+    """
+    width = max(len(variant.coordinates) for variant in variants.values())
+    axes = [f"axis_{place}" for place in range(width)]
+    padded = [[*variant.coordinates, *["0D"] * (width - len(variant.coordinates))] for variant in variants.values()]
+
+    def stacked(frame: DataFrame, kept: str) -> DataFrame:
+        rows = ", ".join(
+            f"{number}, {variant.condition}, {', '.join(coordinates)}"
+            for number, (variant, coordinates) in enumerate(zip(variants.values(), padded))
+        )
+        every = frame.selectExpr(kept, f"stack({len(variants)}, {rows}) AS (number, takes_part, {', '.join(axes)})")
+        return every.where("takes_part")
+
+    with Points.of(stacked(accounts, "account_id"), axes, group="number") as points:
+        fitted = fit_kmeans(points, [Fit(k, settings.seed, group=number) for number in points.sizes], settings)
+    models = {fit.group: model for fit, model in fitted.items()}
+    centres = {number: Centres.numbered(model.centres) for number, model in models.items()}
+
+    with_first = accounts.withColumn("first_cluster", F.expr(centres[0].segment_sql(padded[0])))
+    ranked = rank_centres(stacked(with_first, "first_cluster"), centres, axes, set_column="number")
+    labelled = ranked.withColumn("cluster", F.expr("ranking[0].segment"))
+    counts = cross_counts(labelled, "first_cluster", "cluster", ["number"])
+    agreement = {row.number: row.ari for row in collect_small(adjusted_rand_index(counts, ["number"]))}
+
+    rows = []
+    for number, (name, variant) in enumerate(variants.items()):
+        if model := models.get(number):
+            centroids = model.centres[:, : len(variant.coordinates)].tolist()
+            rows.append((name, sum(model.sizes), model.inertia, agreement[number], centroids))
+        else:
+            rows.append((name, 0, None, None, None))
+    return small_table(accounts.sparkSession, rows, VARIANTS_SCHEMA)

@@ -1,0 +1,188 @@
+"""Silhouettes by plain Euclidean distance, in two passes and without forming pairs of rows.
+
+The first pass cuts every segment into *pieces*, by nearest anchor, and sums up each piece. The
+second measures every row against the pieces (see ``functions.distances``). All rows count on both
+sides, and all labelings share the passes. Where each distinct row is an anchor the result is the
+all-pairs value; otherwise single scores differ in the third decimal and means in the fourth.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendstrata.errors import TooLargeError
+from spendstrata.functions.centres import nearest, slabs, sum_by
+from spendstrata.functions.distances import mean_distance, mean_terms, member_terms, probe_terms, summary_width
+from spendstrata.operators.cells import ANCHORS_PER_GROUP, Cells, draw_anchors, thin_anchors
+from spendstrata.operators.points import NO_LABEL, Block, Labeler, Points, as_matrix, double_fields, split_by
+from spendstrata.session import cut_lineage
+from spendstrata.sources.small import collect_arrow, collect_small
+
+# Small groups can afford an anchor per row; large ones need no more than the minimum.
+MIN_ANCHORS = 128
+ROWS_TIMES_ANCHORS = ANCHORS_PER_GROUP**2
+
+# The most pieces sent to the tasks at once, about 30 MB.
+MAX_PIECES = 100_000
+
+# Mean distances below this are rounding errors of zero.
+DISTANCE_RESOLUTION = 1e-6
+
+_PIECE_KEYS = ["group", "labeling", "segment", "cell"]
+_ROW_KEYS = ["group", "labeling", "segment", "id"]
+
+
+@dataclass(frozen=True)
+class _Pieces:
+    """The pieces of whole segments of one labeling, ordered by segment and cell."""
+
+    segments: np.ndarray
+    cells: np.ndarray
+    summaries: np.ndarray
+
+
+def given_labels(block: Block) -> Sequence[np.ndarray]:
+    """The labeler for label columns that came with the points."""
+    return block.labels
+
+
+def silhouettes(
+    points: Points,
+    labeler: Labeler = given_labels,
+    cells: Mapping[int, Cells] | None = None,
+    max_pieces: int = MAX_PIECES,
+) -> DataFrame:
+    """Score every labelled row: ``(group, labeling, segment, id, silhouette)``.
+
+    A lone member scores 0. A labeling with a single segment has no rows. Passing the ``cells`` of
+    an earlier fit saves drawing anchors again.
+    """
+    drawn = draw_anchors(points) if cells is None else {group: own.anchors for group, own in cells.items()}
+    anchors = {
+        group: thin_anchors(own, max(MIN_ANCHORS, ROWS_TIMES_ANCHORS // points.sizes[group].n))
+        for group, own in drawn.items()
+    }
+    distances = None
+    for page in _pages(_sum_pieces(points, labeler, anchors), max_pieces):
+        measured = _measure(points, labeler, anchors, page)
+        if distances is not None:
+            both = distances.union(measured).groupBy(*_ROW_KEYS)
+            measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
+        distances = measured
+    score = f"""if(own IS NULL OR greatest(own, other) < {DISTANCE_RESOLUTION}D,
+                   0D, (other - own) / greatest(own, other))"""
+    return distances.where("other IS NOT NULL").select(*_ROW_KEYS, F.expr(score).alias("silhouette"))
+
+
+def mean_silhouettes(
+    points: Points, labeler: Labeler, cells: Mapping[int, Cells] | None = None
+) -> dict[tuple[int, int], float]:
+    """The mean silhouette of each group and labeling that has at least two segments."""
+    means = silhouettes(points, labeler, cells).groupBy("group", "labeling").avg("silhouette")
+    # Rounded, so that equal clusterings tie whatever the order in which their rows were added.
+    return {(group, labeling): round(mean, 12) for group, labeling, mean in collect_small(means)}
+
+
+def _sum_pieces(points: Points, labeler: Labeler, anchors: Mapping[int, np.ndarray]) -> DataFrame:
+    def block_pieces(block: Block) -> Iterator[Sequence]:
+        n_cells = len(anchors[block.group])
+        cell, terms = nearest(block.x, anchors[block.group]), member_terms(block.x)
+        for labeling, labels in enumerate(labeler(block)):
+            segments, place = _distinct(labels)
+            pieces, piece = _distinct(place * n_cells + cell)
+            segment, sums = segments[pieces // n_cells], sum_by(piece, terms, len(pieces))
+            real = segment != NO_LABEL
+            yield block.group, labeling, segment[real], pieces[real] % n_cells, *sums[real].T
+
+    terms = [f"t{place}" for place in range(summary_width(points.dimensions))]
+    schema = f"group bigint, labeling int, segment bigint, cell bigint, {double_fields(terms)}"
+    return points.map_blocks(block_pieces, schema).groupBy(*_PIECE_KEYS).sum(*terms)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and each value's place among them; by counting if they are small."""
+    if values.min() < 0 or values.max() > len(values):
+        return np.unique(values, return_inverse=True)
+    occurs = np.bincount(values) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[values]
+
+
+def _pages(pieces: DataFrame, max_pieces: int) -> Iterator[dict[tuple[int, int], _Pieces]]:
+    """Hand out all pieces at once if they are few enough, else a share of the segments at a time."""
+    try:
+        yield _unpack(collect_arrow(pieces, max_pieces))
+    except TooLargeError:
+        pieces = cut_lineage(pieces)
+        n_pages = math.ceil(2 * pieces.count() / max_pieces)
+        page_no = F.pmod(F.xxhash64(*_PIECE_KEYS[:3]), F.lit(n_pages))
+        for number in range(n_pages):
+            yield _unpack(collect_arrow(pieces.where(page_no == number), 2 * max_pieces + 4 * ANCHORS_PER_GROUP))
+
+
+def _unpack(table: pa.Table) -> dict[tuple[int, int], _Pieces]:
+    table = table.sort_by([(key, "ascending") for key in _PIECE_KEYS])
+    groups, labelings, segments, cells = (table[key].to_numpy() for key in _PIECE_KEYS)
+    summaries = as_matrix(table.columns[len(_PIECE_KEYS) :])
+    return {
+        (group, labeling): _Pieces(segments[rows[own]], cells[rows[own]], summaries[rows[own]])
+        for group, rows in split_by(groups)
+        for labeling, own in split_by(labelings[rows])
+    }
+
+
+def _measure(
+    points: Points, labeler: Labeler, anchors: Mapping[int, np.ndarray], page: Mapping[tuple[int, int], _Pieces]
+) -> DataFrame:
+    """Each row's mean distance to its ``own`` segment and to the nearest ``other`` one on the page."""
+
+    def block_distances(block: Block) -> Iterator[Sequence]:
+        cell, probes = nearest(block.x, anchors[block.group]), probe_terms(block.x)
+        for labeling, labels in enumerate(labeler(block)):
+            if (block.group, labeling) in page:
+                own, other = _segment_distances(probes, labels, cell, page[block.group, labeling])
+                real = labels != NO_LABEL
+                yield block.group, labeling, labels[real], block.ids[real], own[real], other[real]
+
+    schema = "group bigint, labeling int, segment bigint, id bigint, own double, other double"
+    return points.map_blocks(block_distances, schema)
+
+
+def _segment_distances(
+    probes: tuple[np.ndarray, np.ndarray], labels: np.ndarray, cell: np.ndarray, pieces: _Pieces
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mean distances to the rest of the own segment and to the nearest other; NaN where none exists."""
+    counts = pieces.summaries[:, -1]
+    segments, first_piece, segment_place = np.unique(pieces.segments, return_index=True, return_inverse=True)
+    sizes = np.add.reduceat(counts, first_piece)
+    to_square, to_fourth = mean_terms(pieces.summaries, probes[0].shape[1] - 2)
+
+    place = np.minimum(np.searchsorted(segments, labels), len(segments) - 1)
+    is_home = segments[place] == labels
+    stride = max(pieces.cells.max(), cell.max()) + 1
+    piece = np.minimum(np.searchsorted(segment_place * stride + pieces.cells, place * stride + cell), len(counts) - 1)
+
+    own_sum, other, own_square, own_fourth = np.empty((4, len(labels)))
+    for rows in slabs(len(labels), 3 * len(counts)):
+        square, fourth = probes[0][rows] @ to_square, probes[1][rows] @ to_fourth
+        each = np.arange(len(square))
+        own_square[rows], own_fourth[rows] = square[each, piece[rows]], fourth[each, piece[rows]]
+        to_piece = mean_distance(square, fourth)
+        to_piece *= counts
+        home = each[is_home[rows]]
+        to_piece[home, piece[rows][home]] = 0.0
+        to_segment = np.add.reduceat(to_piece, first_piece, axis=1)
+        own_sum[rows] = to_segment[each, place[rows]]
+        to_segment[home, place[rows][home]] = np.inf
+        other[rows] = (to_segment / sizes).min(axis=1)
+
+    # A row adds nothing to the sums of its own piece, but must not count as one of its members.
+    companions = counts[piece] - 1
+    without_self = counts[piece] / np.maximum(companions, 1)
+    own_sum += companions * mean_distance(own_square * without_self, own_fourth * without_self)
+    own = np.where(is_home & (sizes[place] > 1), own_sum / np.maximum(sizes[place] - 1, 1), np.nan)
+    return own, np.where(np.isinf(other), np.nan, other)

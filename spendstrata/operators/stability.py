@@ -1,0 +1,120 @@
+"""Do the segments survive another random seed, and another sample of the accounts?"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from spendstrata.config import DEFAULTS, Settings
+from spendstrata.errors import DataError
+from spendstrata.functions.centres import nearest
+from spendstrata.functions.resampling import times_drawn
+from spendstrata.operators.agreement import compare_labelings, summarize_agreement
+from spendstrata.operators.kmeans import Fit, Model
+from spendstrata.operators.points import NO_LABEL, Block, Points
+from spendstrata.sources.small import collect_small, small_table
+
+SEED_CHECK = "Seed-variation"
+BOOTSTRAP_CHECK = "Bootstrap"
+
+# A bootstrap counts only if it leaves out at least this many accounts per cluster.
+MIN_OUT_OF_BAG_PER_CLUSTER = 2
+
+SEED_SCHEMA = "k int, seed_a int, seed_b int, inertia_a double, inertia_b double, ari double"
+BOOTSTRAP_SCHEMA = "k int, bootstrap_run int, n_oob bigint, ari_vs_baseline double, baseline_inertia double"
+SUMMARY_SCHEMA = (
+    "k int, validation string, mean_ari double, median_ari double, std_ari double, min_ari double, "
+    "max_ari double, p25_ari double, p75_ari double, pass_rate double, threshold double, n_runs int, verdict string"
+)
+
+
+@dataclass(frozen=True)
+class StabilityRuns:
+    """One adjusted Rand index per pair of seeds, and one per bootstrap."""
+
+    seeds: DataFrame
+    bootstraps: DataFrame
+
+
+def seed_pairs(settings: Settings = DEFAULTS) -> list[tuple[Fit, Fit]]:
+    """Every two seeds' fits, for each candidate count."""
+    seeds = list(combinations(settings.stability_seeds, 2))
+    return [(Fit(k, first), Fit(k, second)) for k in settings.candidate_ks for first, second in seeds]
+
+
+def bootstrap_pairs(settings: Settings = DEFAULTS) -> list[tuple[Fit, Fit]]:
+    """The fit on all accounts with each refit on a resample, for each candidate count."""
+    return [
+        (Fit(k, settings.seed), Fit(k, settings.seed, resample))
+        for k in settings.candidate_ks
+        for resample in range(settings.n_bootstraps)
+    ]
+
+
+def fits_of(pairs: list[tuple[Fit, Fit]]) -> list[Fit]:
+    return list(dict.fromkeys(fit for pair in pairs for fit in pair))
+
+
+def measure_stability(points: Points, models: Mapping[Fit, Model], pairs: list[tuple[Fit, Fit]]) -> StabilityRuns:
+    """Compare all ``pairs`` in one pass. A refit is judged only on the accounts it did not see."""
+    centres = {fit: models[fit].centres for fit in fits_of(pairs)}
+    place = {fit: number for number, fit in enumerate(centres)}
+
+    def labeler(block: Block) -> list[np.ndarray]:
+        resamples = {fit.resample for fit in centres} - {None}
+        judged = {resample: np.flatnonzero(times_drawn(block.ids, resample) == 0) for resample in resamples}
+        labels = np.full((len(centres), len(block.ids)), NO_LABEL)
+        for own, (fit, fitted) in zip(labels, centres.items()):
+            rows = judged.get(fit.resample, slice(None))
+            own[rows] = nearest(block.x[rows], fitted)
+        return list(labels)
+
+    found = compare_labelings(points, labeler, [(place[first], place[second]) for first, second in pairs])
+    seeds, bootstraps = [], []
+    for first, second in pairs:
+        n_shared, index = found.get((place[first], place[second]), (0, None))
+        if second.resample is None:
+            seeds.append((first.k, first.seed, second.seed, models[first].inertia, models[second].inertia, index))
+        elif n_shared >= MIN_OUT_OF_BAG_PER_CLUSTER * first.k:
+            bootstraps.append((first.k, second.resample, n_shared, index, models[first].inertia))
+    return StabilityRuns(
+        small_table(points.spark, seeds, SEED_SCHEMA), small_table(points.spark, bootstraps, BOOTSTRAP_SCHEMA)
+    )
+
+
+def summarize_stability(runs: StabilityRuns, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per candidate count and check; a count is stable if both means reach the threshold."""
+    indexes = runs.seeds.select("k", F.lit(SEED_CHECK).alias("validation"), "ari").union(
+        runs.bootstraps.select("k", F.lit(BOOTSTRAP_CHECK), "ari_vs_baseline")
+    )
+    threshold = settings.stability_threshold
+    is_stable = F.min("mean_ari").over(Window.partitionBy("k")) >= threshold
+    summary = summarize_agreement(indexes.coalesce(1), ["k", "validation"], threshold).withColumns(
+        {
+            "threshold": F.lit(threshold),
+            "n_runs": F.col("n_indexes"),
+            "verdict": F.when(is_stable, "STABLE").otherwise("NOT STABLE"),
+        }
+    )
+    rows = collect_small(summary.drop("n_indexes"))
+    expected = {(k, check) for k in settings.candidate_ks for check in (SEED_CHECK, BOOTSTRAP_CHECK)}
+    if missing := expected - {(row.k, row.validation) for row in rows}:
+        raise DataError(f"These stability checks have no runs to summarize: {sorted(missing)}.")
+    return small_table(indexes.sparkSession, rows, SUMMARY_SCHEMA)
+
+
+def bootstrap_draws(accounts: DataFrame, n_resamples: int = DEFAULTS.n_bootstraps) -> DataFrame:
+    """How often each resample of the bootstrap check draws each account."""
+
+    @F.arrow_udf("array<int>")
+    def draws(ids: pa.Array) -> pa.Array:
+        counts = np.column_stack([times_drawn(ids.to_numpy(), resample) for resample in range(n_resamples)])
+        return pa.ListArray.from_arrays(np.arange(len(ids) + 1) * n_resamples, counts.ravel().astype(np.int32))
+
+    return accounts.select("account_id", draws("account_id").alias("draws")).withColumn(
+        "n_oob_runs", F.expr("size(draws) - size(array_remove(draws, 0))")
+    )

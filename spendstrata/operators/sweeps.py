@@ -1,0 +1,113 @@
+"""Scoring a range of segment counts with K-Means and with Ward's hierarchy."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendstrata.functions.centres import scatter
+from spendstrata.operators.agreement import compare_labelings
+from spendstrata.operators.cells import Cells
+from spendstrata.operators.kmeans import Fit, Model, model_labeler
+from spendstrata.operators.ordering import with_position
+from spendstrata.operators.points import UNGROUPED, Block, Labeler, Points
+from spendstrata.operators.silhouette import mean_silhouettes, silhouettes
+from spendstrata.operators.ward import Hierarchy
+from spendstrata.session import cut_lineage
+from spendstrata.sources.small import small_table
+
+KMEANS_SCORES_SCHEMA = "k int, inertia double, silhouette double, silhouette_rank int, centroids array<array<double>>"
+WARD_SCORES_SCHEMA = "k int, sizes array<bigint>, inertia double, silhouette double, is_best boolean"
+
+# Empty positions before each cluster's band in a silhouette plot.
+PLOT_GAP = 10
+
+
+@dataclass(frozen=True)
+class Sweep:
+    """One method's clusterings for the counts ``ks``: their labeler and their table of scores."""
+
+    ks: list[int]
+    labeler: Labeler
+    best_first: list[int]
+    scores: DataFrame
+
+
+def sweep_kmeans(points: Points, cells: Mapping[int, Cells], models: Mapping[Fit, Model]) -> Sweep:
+    """Elbow and silhouette curves of fitted ``models``, one per k."""
+    ks, labeler = [fit.k for fit in models], model_labeler(models)
+    means, best_first = _rank_by_silhouette(points, cells, ks, labeler)
+    rows = [
+        (fit.k, model.inertia, means.get(fit.k), best_first.index(fit.k) + 1, model.centres.tolist())
+        for fit, model in models.items()
+    ]
+    return Sweep(ks, labeler, best_first, small_table(points.spark, rows, KMEANS_SCORES_SCHEMA))
+
+
+def sweep_ward(points: Points, hierarchy: Hierarchy, ks: Sequence[int]) -> Sweep:
+    """Sizes, inertia and silhouette of the hierarchy's cuts."""
+    ks = hierarchy.possible(ks)
+    labeler = hierarchy.labeler(ks)
+    means, best_first = _rank_by_silhouette(points, {UNGROUPED: hierarchy.cells}, ks, labeler)
+    cuts = {k: hierarchy.cut_moments(k) for k in ks}
+    rows = [
+        (k, [round(size) for size in cut[:, 0]], scatter(cut).sum(), means.get(k), k == best_first[0])
+        for k, cut in cuts.items()
+    ]
+    return Sweep(ks, labeler, best_first, small_table(points.spark, rows, WARD_SCORES_SCHEMA))
+
+
+def compare_sweeps(points: Points, kmeans: Sweep, ward: Sweep) -> DataFrame:
+    """Both methods side by side for each k, with the agreement of their clusters."""
+    first, second = kmeans.labeler, ward.labeler
+    pairs = {k: (kmeans.ks.index(k), len(kmeans.ks) + place) for place, k in enumerate(ward.ks) if k in kmeans.ks}
+    found = compare_labelings(points, lambda block: [*first(block), *second(block)], list(pairs.values()))
+    agreement = small_table(points.spark, [(k, found[pair][1]) for k, pair in pairs.items()], "k int, ari double")
+    return (
+        kmeans.scores.alias("kmeans")
+        .join(ward.scores.alias("ward"), "k")
+        .join(agreement, "k")
+        .selectExpr(
+            "k",
+            "kmeans.inertia AS inertia_kmeans",
+            "ward.inertia AS inertia_ward",
+            "kmeans.silhouette AS silhouette_kmeans",
+            "ward.silhouette AS silhouette_ward",
+            "ari",
+            "if(ward.silhouette > kmeans.silhouette, 'ward', 'kmeans') AS better_method",
+        )
+    )
+
+
+def silhouette_profile(points: Points, cells: Mapping[int, Cells], sweep: Sweep, n_best: int = 2) -> DataFrame:
+    """Every account's silhouette under the best counts, with its place in a stacked silhouette plot."""
+    kept, every = sweep.best_first[:n_best], sweep.labeler
+    places = [sweep.ks.index(k) for k in kept]
+
+    def labeler(block: Block) -> list:
+        labels = every(block)
+        return [labels[place] for place in places]
+
+    scored = with_k(silhouettes(points, labeler, cells), kept).withColumnRenamed("segment", "cluster")
+    placed = with_position(cut_lineage(scored), ["k"], ["cluster", "silhouette", "account_id"])
+    return placed.withColumn("plot_position", F.expr(f"position + {PLOT_GAP} * (cluster + 1)")).drop("position")
+
+
+def with_k(scored: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Restate ``silhouettes`` whose labelings are ``ks`` as ``(k, account_id, segment, silhouette)``."""
+    return scored.select(
+        F.lit(list(ks))[F.col("labeling")].alias("k"),
+        F.col("id").alias("account_id"),
+        F.col("segment").cast("int"),
+        "silhouette",
+    )
+
+
+def _rank_by_silhouette(
+    points: Points, cells: Mapping[int, Cells], ks: Sequence[int], labeler: Labeler
+) -> tuple[dict[int, float], list[int]]:
+    """The mean silhouette of each count that has one, and all counts from best to worst."""
+    means = {ks[labeling]: mean for (_, labeling), mean in mean_silhouettes(points, labeler, cells).items()}
+    return means, sorted(ks, key=lambda k: (-means.get(k, -math.inf), k))

@@ -1,0 +1,105 @@
+"""Ward's hierarchical clustering of any number of rows.
+
+The hierarchy is built over the cell summary: each merge joins the two clusters whose union adds
+least inertia, which the cells' moments give exactly. Rows take the cluster of their cell. With no
+more distinct rows than cells this is exact Ward clustering; beyond that, only the merges inside a
+cell are replaced by nearness to its anchor.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from spendstrata.config import DENDROGRAM_LEAVES
+from spendstrata.functions.centres import by_falling_size, centroids, nearest, sum_by
+from spendstrata.operators.cells import Cells
+from spendstrata.operators.points import Labeler
+from spendstrata.sources.small import small_table
+
+DENDROGRAM_SCHEMA = (
+    "node int, left_node int, right_node int, height double, n_accounts bigint, centroid array<double>"
+)
+
+
+@dataclass(frozen=True)
+class Hierarchy:
+    """``merges`` names one cell of either side of each merge, cheapest merge first."""
+
+    cells: Cells
+    merges: tuple[tuple[int, int], ...]
+
+    def possible(self, ks: Sequence[int]) -> list[int]:
+        """Those of ``ks`` that do not exceed the number of distinct rows."""
+        return [k for k in ks if k <= len(self.cells)]
+
+    def cut(self, k: int) -> np.ndarray:
+        """Each cell's cluster when ``k`` are left, numbered by falling size."""
+        cluster = np.arange(len(self.cells))
+        for left, right in self.merges[: len(self.cells) - k]:
+            cluster[cluster == cluster[right]] = cluster[left]
+        cluster = np.unique(cluster, return_inverse=True)[1]
+        return np.argsort(by_falling_size(sum_by(cluster, self.cells.moments, k)))[cluster]
+
+    def cut_moments(self, k: int) -> np.ndarray:
+        return sum_by(self.cut(k), self.cells.moments, k)
+
+    def labeler(self, ks: Sequence[int]) -> Labeler:
+        """Label rows with their cluster in each of the cuts ``ks``."""
+        anchors, cuts = self.cells.anchors, np.reshape([self.cut(k) for k in ks], (len(ks), len(self.cells)))
+        return lambda block: list(cuts[:, nearest(block.x, anchors)])
+
+    def dendrogram(self, spark: SparkSession, n_leaves: int = DENDROGRAM_LEAVES) -> DataFrame:
+        """The top of the tree: ``n_leaves`` leaf groups, then the merges that join them."""
+        if len(self.cells) < n_leaves:
+            return small_table(spark, [], DENDROGRAM_SCHEMA)
+        node_of = self.cut(n_leaves)
+        moments = list(sum_by(node_of, self.cells.moments, n_leaves))
+        joins: list[tuple] = [(None, None, None)] * n_leaves
+        for sides in self.merges[len(self.cells) - n_leaves :]:
+            left, right = sorted(node_of[list(sides)].tolist())
+            a, b = moments[left], moments[right]
+            added = _added_inertia(a[0], centroids(a), b[:1], centroids(b)[:, None])[0]
+            node_of[np.isin(node_of, (left, right))] = len(moments)
+            joins.append((left, right, np.sqrt(2 * added)))
+            moments.append(a + b)
+        rows = [
+            (node, *join, round(own[0]), centroids(own).tolist())
+            for node, (join, own) in enumerate(zip(joins, moments))
+        ]
+        return small_table(spark, rows, DENDROGRAM_SCHEMA)
+
+
+def build_hierarchy(cells: Cells) -> Hierarchy:
+    """Merge the cells by following chains of nearest neighbours until two point at each other."""
+    weights, means = cells.moments[:, 0].copy(), centroids(cells.moments).T.copy()
+    merged_away = np.zeros(len(cells))
+    reached_at = np.zeros(len(cells))
+    found: list[tuple[float, int, int]] = []
+    chain: list[int] = []
+    while len(found) < len(cells) - 1:
+        if not chain:
+            chain.append(int(merged_away.argmin()))
+        tip = chain[-1]
+        costs = _added_inertia(weights[tip], means[:, tip], weights, means) + merged_away
+        costs[tip] = np.inf
+        neighbour = int(costs.argmin())
+        if len(chain) == 1 or costs[neighbour] < costs[chain[-2]]:
+            chain.append(neighbour)
+            continue
+        kept = chain[-2]
+        del chain[-2:]
+        # Rounding must not rank a merge before those that formed its two sides.
+        reached_at[kept] = max(costs[kept], reached_at[kept], reached_at[tip])
+        found.append((reached_at[kept], kept, tip))
+        means[:, kept] = np.average(means[:, [kept, tip]], axis=1, weights=weights[[kept, tip]])
+        weights[kept] += weights[tip]
+        merged_away[tip] = np.inf
+    found.sort(key=lambda merge: merge[0])
+    return Hierarchy(cells, tuple((left, right) for _, left, right in found))
+
+
+def _added_inertia(weight: float, mean: np.ndarray, weights: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """The cost of merging one cluster with each of the others, whose means are columns."""
+    return ((means - mean[:, None]) ** 2).sum(axis=0) * (weight * weights / (weight + weights))
