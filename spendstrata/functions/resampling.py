@@ -23,6 +23,11 @@ def _scramble(state: np.ndarray) -> np.ndarray:
     return state ^ (state >> 31)
 
 
+def lots(ids: np.ndarray) -> np.ndarray:
+    """A fixed number between 0 and 1 for each id, evenly spread and unrelated to the resamples."""
+    return (_scramble(ids.astype(np.uint64) + np.uint64(_GAMMA)) >> 11) / 2**53
+
+
 def times_drawn(ids: np.ndarray, resample: int) -> np.ndarray:
     """How often the resample draws each id; 0 means that it is out of bag."""
     state = _scramble(ids.astype(np.uint64)) + np.uint64((resample + 1) * _GAMMA % 2**64)

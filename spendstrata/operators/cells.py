@@ -4,17 +4,16 @@ Some points are drawn as *anchors*, and every point counts in the cell of its ne
 group with no more points than anchors keeps each distinct point as its own cell.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.functions.centres import nearest, point_moments, scatter, sum_by
-from spendstrata.functions.resampling import times_drawn
-from spendstrata.operators.points import Block, GroupSize, Points, as_matrix, group_sizes, split_by, square_norm_sql
-from spendstrata.sources.small import collect_arrow, collect_small, small_table
+from spendstrata.functions.resampling import lots, times_drawn
+from spendstrata.operators.points import Block, Points, as_matrix, double_fields, split_by
+from spendstrata.sources.small import collect_arrow
 
 ANCHORS_PER_GROUP = 2048
 
@@ -45,18 +44,21 @@ class Cells:
 
 def draw_anchors(points: Points, count: int = ANCHORS_PER_GROUP) -> dict[int, np.ndarray]:
     """Draw about ``count`` distinct points per group; any leading part of them is a draw too."""
-    anchors = _draw(points.rows, points.sizes, count)
+    anchors = _draw(points, count)
     # Where copies crowd out everything else, draw again among the distinct points.
-    crowded = [group for group, size in points.sizes.items() if size.n > count > 4 * len(anchors.get(group, ()))]
+    crowded = {group for group, size in points.sizes.items() if size.n > count > 4 * len(anchors.get(group, ()))}
     if crowded:
-        distinct = (
-            points.rows.where(F.col("group").isin(crowded))
-            .groupBy("group", *points.coordinates)
-            .agg(F.min("id").alias("id"))
-        )
-        sizes = {row.group: GroupSize(*row[1:]) for row in collect_small(group_sizes(distinct))}
-        for group, extra in _draw(distinct, sizes, count).items():
-            anchors[group] = _without_repeats(np.vstack([anchors.get(group, extra), extra]))
+
+        def crowded_rows(block: Block) -> Iterator[Sequence]:
+            if block.group in crowded:
+                yield block.group, block.ids, *block.x.T
+
+        axes = _axis_names(points)
+        rows = points.map_blocks(crowded_rows, f"group bigint, id bigint, {double_fields(axes)}")
+        distinct = rows.groupBy("group", *axes).agg(F.min("id").alias("id"))
+        with Points.of(distinct, axes, "id", group="`group`") as distinct_points:
+            for group, extra in _draw(distinct_points, count).items():
+                anchors[group] = _without_repeats(np.vstack([anchors.get(group, extra), extra]))
     return anchors
 
 
@@ -89,28 +91,29 @@ def build_cells(points: Points, n_resamples: int = 0, count: int = ANCHORS_PER_G
     return cells
 
 
-def _draw(rows: DataFrame, sizes: Mapping[int, GroupSize], count: int) -> dict[int, np.ndarray]:
+def _draw(points: Points, count: int) -> dict[int, np.ndarray]:
     """Draw by a hash of the id: half of the odds are even, half favour points far from the origin.
 
     The second half gives the sparse tails, where outliers lie, cells of their own.
     """
-    known = small_table(
-        rows.sparkSession,
-        [(group, *size) for group, size in sizes.items()],
-        "group bigint, n bigint, mean_square_norm double",
-    )
-    uniform = f"shiftrightunsigned(xxhash64(id), 11) / {2**53}"
-    odds = f"(1 + coalesce(try_divide({square_norm_sql(rows)}, mean_square_norm), 1)) / 2 / n"
-    drawn = (
-        rows.join(F.broadcast(known), "group")
-        .withColumn("turn", F.expr(f"{uniform} / ({odds})"))
-        .where(f"n <= {count} OR turn <= {count}")
-        .select("group", "turn", rows.colRegex("`x[0-9]+`"))
-    )
-    table = collect_arrow(drawn, max_rows=(2 * count + 64) * len(sizes)).sort_by("turn")
+    sizes = points.sizes
+
+    def drawn_rows(block: Block) -> Iterator[Sequence]:
+        n, mean_square_norm = sizes[block.group]
+        remoteness = (block.x**2).sum(axis=1) / mean_square_norm if mean_square_norm else 1.0
+        turn = lots(block.ids) * 2 * n / (1 + remoteness)
+        drawn = (turn <= count) | (n <= count)
+        yield block.group, turn[drawn], *block.x[drawn].T
+
+    rows = points.map_blocks(drawn_rows, f"group bigint, turn double, {double_fields(_axis_names(points))}")
+    table = collect_arrow(rows, max_rows=(2 * count + 64) * len(sizes)).sort_by("turn")
     x = as_matrix(table.columns[2:])
     return {group: _without_repeats(x[places]) for group, places in split_by(table["group"].to_numpy())}
 
 
+def _axis_names(points: Points) -> list[str]:
+    return [f"axis_{place}" for place in range(points.dimensions)]
+
+
 def _without_repeats(x: np.ndarray) -> np.ndarray:
     return x[np.sort(np.unique(x, axis=0, return_index=True)[1])]

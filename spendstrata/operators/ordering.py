@@ -1,8 +1,8 @@
 """Exact quantiles, running totals and positions, without sorting any group in a single task.
 
-Whole-number values are counted first and then cut into buckets of adjacent values. Bucket sizes say
-how many rows precede each bucket, so only the values of one bucket are ever sorted together,
-however many rows share a group or a value.
+Whole-number values are cut into buckets by their square root, which bounds both the number of
+buckets and the distinct values in each. Bucket sizes say how many rows precede each bucket, so only
+the counted values of one bucket are ever sorted together, however many rows share a group or value.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,22 +11,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstrata.functions.columns import by_feature, double_sql
-from spendstrata.operators.joins import attach_lookup
-from spendstrata.operators.reshape import value_counts
+from spendstrata.operators.joins import MAX_BROADCAST_ROWS, attach_lookup
+from spendstrata.operators.reshape import melt
 from spendstrata.session import cut_lineage
+from spendstrata.sources.small import is_small
 
-BUCKET_BITS = 14
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _with_bucket(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("bucket", F.shiftright("value", BUCKET_BITS))
+def _with_bucket(values: DataFrame) -> DataFrame:
+    return values.withColumn("bucket", F.expr("coalesce(bigint(signum(value) * sqrt(abs(double(value)))), 0)"))
 
 
-def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     """Give each bucket the weight before it, its own weight, and its group's total."""
     group = Window.partitionBy(*keys)
-    sizes = bucketed.groupBy(*keys, "bucket").agg(F.sum(weight).alias("bucket_size"))
+    sizes = bucketed.groupBy(*keys, "bucket").agg(size.alias("bucket_size"))
     through_bucket = F.sum("bucket_size").over(group.orderBy("bucket"))
     return sizes.withColumns(
         {"bucket_start": through_bucket - F.col("bucket_size"), "total": F.sum("bucket_size").over(group)}
@@ -34,25 +34,36 @@ def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], weight: str) -> Dat
 
 
 def order_statistics(
-    frame: DataFrame, features: Sequence[str], probabilities: Sequence[float], by: Sequence[str] = ()
+    frame: DataFrame,
+    features: Sequence[str],
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Find the two values around position ``p * (n - 1)`` of each whole-number feature.
 
+    One pass counts the buckets, a second counts the values in those that hold a wanted position.
     Returns ``(*by, feature_no, p, lower, upper, fraction)``. Nulls are skipped.
     """
     keys = [*by, "feature_no"]
-    counts = _with_bucket(value_counts(frame, features, by).where("value IS NOT NULL"))
-    wanted = (
-        _bucket_ranges(counts, keys, "n")
+    bucket = [*keys, "bucket"]
+    values = _with_bucket(melt(frame, features, by).where("value IS NOT NULL"))
+    wanted = cut_lineage(
+        _bucket_ranges(values, keys, F.count("*"))
         .withColumn("p", F.expr(f"explode(array({', '.join(map(double_sql, probabilities))}))"))
         .withColumn("position", F.expr("p * (total - 1)"))
         .where("ceil(position) >= bucket_start AND floor(position) < bucket_start + bucket_size")
     )
-    in_bucket = Window.partitionBy(*keys, "bucket", "p").orderBy("value")
+    # Without groups there are at most two buckets per feature and probability.
+    if not by or is_small(wanted, max_broadcast_rows):
+        counted = values.join(F.broadcast(wanted), bucket).groupBy(*wanted.columns, "value").count()
+    else:
+        counted = values.groupBy(*bucket, "value").count().join(wanted, bucket)
+    in_bucket = Window.partitionBy(*bucket, "p").orderBy("value")
     return (
-        counts.join(wanted, [*keys, "bucket"])
-        .withColumn("rank_end", F.col("bucket_start") + F.sum("n").over(in_bucket))
-        .where("ceil(position) >= rank_end - n AND floor(position) < rank_end")
+        counted.repartition(*keys)
+        .withColumn("rank_end", F.col("bucket_start") + F.sum("count").over(in_bucket))
+        .where("ceil(position) >= rank_end - count AND floor(position) < rank_end")
         .groupBy(*keys, "p")
         .agg(
             F.min("value").alias("lower"),
@@ -102,7 +113,7 @@ def with_cumulative_shares(counts: DataFrame, keys: Sequence[str], weight: str)
         inside = F.sum(weight).over(in_bucket.rangeBetween(Window.unboundedPreceding, last_offset))
         return F.try_divide(F.col("bucket_start") + F.coalesce(inside, F.lit(0)), "total")
 
-    return bucketed.join(_bucket_ranges(bucketed, keys, weight), [*keys, "bucket"]).select(
+    return bucketed.join(_bucket_ranges(bucketed, keys, F.sum(weight)), [*keys, "bucket"]).select(
         *counts.columns, share(-1).alias(f"{weight}_below"), share(0).alias(f"{weight}_through")
     )
 

@@ -1,12 +1,17 @@
 """Feature rows cached for the repeated passes of the clustering operators.
 
-A pass hands blocks of rows to an array routine inside each task. What leaves a task is either one
-row per point, or partial sums whose size depends on the models alone, which Spark adds up. Rows are
-never gathered by group, so a group with most of the rows is spread over most of the tasks.
+The source is read once, and each task packs its rows into blocks of arrays. A pass hands those
+blocks to an array routine inside the task. What leaves a task is either one row per point, or
+partial sums whose size depends on the models alone, which Spark adds up. Rows are never gathered by
+group, so a group with most of the rows is spread over most of the tasks.
+
+Blocks are never shuffled: a lost partition is packed again from the same rows, but maybe into other
+blocks, which no sum and no per-row result depends on.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,30 +24,31 @@ from pyspark.sql.types import StructType
 
 from spendstrata.config import FEATURES
 from spendstrata.errors import DataError
-from spendstrata.session import cut_lineage
+from spendstrata.session import cached, cut_lineage
 from spendstrata.sources.small import collect_small, small_table
 
 UNGROUPED = 0
 NO_LABEL = -(2**62)
 
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 20_000
 SUM_COLUMNS = 8
 
-# Inputs under the upper figure per core come in too few splits, and are cheap to spread evenly.
-MIN_ROWS_PER_TASK = 2_000
-MAX_RESPREAD_ROWS_PER_TASK = 4_000_000
+# An input with fewer partitions than there are cores has each cut into at most this many.
+MAX_PARTS_PER_PARTITION = 16
 
 # Models of at most this many groups are held, and sent to the tasks, at a time.
 MAX_GROUPS_AT_ONCE = 256
 
+_BLOCKS_SCHEMA = "group bigint, n bigint, square_norms double, ids binary, x binary, labels binary"
+
 
 class Block(NamedTuple):
-    """Rows of one group: their ids, coordinates and one array per given label column."""
+    """Rows of one group: their ids, their coordinates, and one array per given label column."""
 
     group: int
     ids: np.ndarray
     x: np.ndarray
-    labels: list[np.ndarray]
+    labels: np.ndarray
 
 
 class GroupSize(NamedTuple):
@@ -55,19 +61,14 @@ Labeler = Callable[[Block], Sequence[np.ndarray]]
 
 
 class Points:
-    """Rows of ``(group, id, x0.., label0..)``, cached while used as a context manager."""
-
-    def __init__(self, rows: DataFrame, sizes: Mapping[int, GroupSize]):
-        self.spark = rows.sparkSession
-        self.sizes = dict(sizes)
-        self.coordinates = _coordinate_names(rows)
-        self.dimensions = len(self.coordinates)
-        n, cores = sum(size.n for size in sizes.values()), self.spark.sparkContext.defaultParallelism
-        if n <= cores * MAX_RESPREAD_ROWS_PER_TASK:
-            rows = rows.repartition(min(cores, math.ceil(n / MIN_ROWS_PER_TASK)), "id")
-        self.rows = rows
+    """The packed ``blocks`` of the groups in ``sizes``."""
+
+    def __init__(self, blocks: DataFrame, dimensions: int, sizes: Mapping[int, GroupSize]):
+        self.spark = blocks.sparkSession
+        self.blocks, self.dimensions, self.sizes = blocks, dimensions, dict(sizes)
 
     @classmethod
+    @contextmanager
     def of(
         cls,
         frame: DataFrame,
@@ -75,37 +76,31 @@ class Points:
         id_column: str = "account_id",
         group: str = str(UNGROUPED),
         labels: Sequence[str] = (),
-    ) -> "Points":
-        """All rows of ``frame``, in one or a few groups; ``for_each_group`` takes any number.
+    ) -> Iterator["Points"]:
+        """Cache all rows of ``frame``, in one or a few groups; ``for_each_group`` takes any number.
 
         Coordinates are SQL for finite, non-null numbers; id, group and labels for whole numbers.
+        DataFrames derived from the points stay valid after the cache is released.
         """
-        rows = _point_rows(frame, coordinates, id_column, group, labels)
-        sizes = {row.group: GroupSize(*row[1:]) for row in collect_small(group_sizes(rows), MAX_GROUPS_AT_ONCE)}
-        if not sizes:
-            raise DataError("There are no usable rows to fit a model on.")
-        return cls(rows, sizes)
-
-    def __enter__(self) -> "Points":
-        self.rows.persist()
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self.rows.unpersist()
+        with _packed(frame, coordinates, id_column, group, labels) as blocks:
+            counted = collect_small(_group_sizes(blocks), MAX_GROUPS_AT_ONCE)
+            if not counted:
+                raise DataError("There are no usable rows to fit a model on.")
+            yield cls(blocks, len(coordinates), {row.group: GroupSize(*row[1:]) for row in counted})
 
     def map_blocks(self, routine: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
         """Run ``routine`` on every block. It yields columns in ``schema`` order; scalars repeat."""
-        struct, dimensions = StructType.fromDDL(schema), self.dimensions
+        struct = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(struct)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches, dimensions):
+            for block in _unpack(batches):
                 for columns in routine(block):
                     typed = zip(np.broadcast_arrays(*columns), arrow_schema.types, strict=True)
                     arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
                     yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-        return self.rows.mapInArrow(run, struct)
+        return self.blocks.mapInArrow(run, struct)
 
     def sum_blocks(
         self, routine: Callable[[Block], np.ndarray], shapes: Mapping[int, tuple[int, ...]]
@@ -143,30 +138,16 @@ def for_each_group(
     Up to ``max_groups`` groups share each pass over the rows. More groups take further turns, each
     written to the shared folder, so the models in memory stay bounded whatever their number.
     """
-    rows = _point_rows(frame, coordinates, "account_id", group)
-    results, remaining = [], rows
-    while True:
-        upcoming = group_sizes(remaining).orderBy("group").take(max_groups + 1)
-        if not upcoming:
-            return small_table(frame.sparkSession, [], schema)
-        sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[:max_groups]}
-        with Points(remaining.where(f"`group` <= {max(sizes)}"), sizes) as points:
-            result = job(points).toDF(*StructType.fromDDL(schema).names)
+    with _packed(frame, coordinates, "account_id", group) as blocks:
+        results, remaining = [], blocks
+        while upcoming := _group_sizes(remaining).orderBy("group").take(max_groups + 1):
+            sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[:max_groups]}
+            result = job(Points(remaining.where(F.col("group") <= max(sizes)), len(coordinates), sizes))
             if len(upcoming) <= max_groups:
                 return reduce(DataFrame.union, results, result)
             results.append(cut_lineage(result))
-        remaining = rows.where(f"`group` > {max(sizes)}")
-
-
-def group_sizes(rows: DataFrame) -> DataFrame:
-    """One row per group of point rows: ``(group, n, mean_square_norm)``."""
-    return rows.groupBy("group").agg(
-        F.count("*").alias("n"), F.expr(f"avg({square_norm_sql(rows)}) AS mean_square_norm")
-    )
-
-
-def square_norm_sql(rows: DataFrame) -> str:
-    return " + ".join(f"{name} * {name}" for name in _coordinate_names(rows))
+            remaining = blocks.where(F.col("group") > max(sizes))
+    return small_table(frame.sparkSession, [], schema)
 
 
 def double_fields(names: Iterable[str]) -> str:
@@ -174,7 +155,8 @@ def double_fields(names: Iterable[str]) -> str:
 
 
 def as_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in columns])
+    """Rows by columns, stored column by column."""
+    return np.array([column.to_numpy() for column in columns]).T
 
 
 def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -184,31 +166,56 @@ def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def _coordinate_names(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name.startswith("x")]
-
-
-def _point_rows(
+@contextmanager
+def _packed(
     frame: DataFrame, coordinates: Sequence[str], id_column: str, group: str, labels: Sequence[str] = ()
-) -> DataFrame:
-    return frame.selectExpr(
+) -> Iterator[DataFrame]:
+    rows = frame.selectExpr(
         f"bigint({group}) AS `group`",
         f"bigint({id_column}) AS id",
         *(f"double({sql}) AS x{place}" for place, sql in enumerate(coordinates)),
         *(f"coalesce(bigint({sql}), {NO_LABEL}) AS label{place}" for place, sql in enumerate(labels)),
     )
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    with cached(rows.mapInArrow(_pack, _BLOCKS_SCHEMA)) as blocks:
+        n_partitions = blocks.rdd.getNumPartitions()
+        if not 0 < n_partitions < cores:
+            yield blocks
+            return
+    spread = rows.repartition(min(cores, MAX_PARTS_PER_PARTITION * n_partitions), "id")
+    with cached(spread.mapInArrow(_pack, _BLOCKS_SCHEMA)) as blocks:
+        yield blocks
+
+
+def _group_sizes(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("group").agg(F.sum("n"), F.expr("sum(square_norms) / sum(n)"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[Block]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _gather(batches):
-        ids, x = table["id"].to_numpy(), as_matrix(table.columns[2 : 2 + dimensions])
-        labels = [column.to_numpy() for column in table.columns[2 + dimensions :]]
-        groups = table["group"].to_numpy()
-        if (groups == groups[0]).all():
-            yield Block(int(groups[0]), ids, x, labels)
-        else:
-            for group, rows in split_by(groups):
-                yield Block(group, ids[rows], x[rows], [column[rows] for column in labels])
+        arrays = {"ids": _stacked(table, "id"), "x": _stacked(table, "x"), "labels": _stacked(table, "label")}
+        blocks = []
+        for group, rows in split_by(table["group"].to_numpy()):
+            own = {name: values.take(rows, axis=1) for name, values in arrays.items()}
+            size = {"group": group, "n": len(rows), "square_norms": float(np.vdot(own["x"], own["x"]))}
+            blocks.append(size | {name: values.tobytes() for name, values in own.items()})
+        yield pa.RecordBatch.from_pylist(blocks)
+
+
+def _stacked(table: pa.Table, prefix: str) -> np.ndarray:
+    columns = [table[name].to_numpy() for name in table.column_names if name.startswith(prefix)]
+    return np.reshape(columns, (len(columns), len(table)))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for group, n, _, ids, x, labels in zip(*batch.columns):
+            yield Block(
+                group.as_py(),
+                np.frombuffer(ids.as_buffer(), np.int64),
+                np.frombuffer(x.as_buffer(), np.float64).reshape(-1, n.as_py()).T,
+                np.frombuffer(labels.as_buffer(), np.int64).reshape(-1, n.as_py()),
+            )
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -24,7 +24,12 @@ def summarize_each(frame: DataFrame, measures: dict[str, dict[str, str]], by: Se
     return wide.select(*by, F.inline("records"))
 
 
+def melt(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per row and feature: ``(*by, feature_no, value)``."""
+    exploded = frame.select(*by, F.posexplode(F.array(*features)).alias("place", "value"))
+    return exploded.select(*by, F.expr("place + 1 AS feature_no"), "value")
+
+
 def value_counts(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count the rows holding each value of each feature: ``(*by, feature_no, value, n)``."""
-    melted = frame.select(*by, F.posexplode(F.array(*features)).alias("place", "value"))
-    return melted.groupBy(*by, F.expr("place + 1 AS feature_no"), "value").agg(F.count("*").alias("n"))
+    return melt(frame, features, by).groupBy(*by, "feature_no", "value").agg(F.count("*").alias("n"))

@@ -63,7 +63,7 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 def drop_byte_order_mark(lines: DataFrame) -> DataFrame:
     """Remove the mark from each file's first line. Spark's text reader does this by itself."""
-    marked = (F.col("line_no") == 1) & F.col("raw_line").startswith("﻿")
+    marked = (F.col("line_no") == 1) & F.col("raw_line").startswith("\ufeff")
     return lines.withColumn("raw_line", F.when(marked, F.expr("substr(raw_line, 2)")).otherwise(F.col("raw_line")))
 
 
@@ -82,7 +82,7 @@ def _is_data_line() -> Column:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Add the typed values of each line, and its first ``fault``, if any."""
-    bare_fields = F.split(F.translate("raw_line", '" \r', ""), ",")
+    bare_fields = F.split(F.replace(F.replace(_text(), F.lit('"')), F.lit(" ")), ",")
     typed = {
         field.name: F.get("fields", place).try_cast(field.dataType)
         for place, field in enumerate(StructType.fromDDL(VALUE_FIELDS))

@@ -110,8 +110,8 @@ def export_files() -> dict[str, list[str]]:
     good = "1,3,10,20,30,40,50,60"
     return {
         "plain.csv": [EXPORT_HEADER, good, good, "", "2,1,0,0,0,0,0,0", "-7,99,1,2,3,4,5,-0"],
-        "marked.csv": [f"﻿{EXPORT_HEADER}\r", f"{good}\r", "\r", f"{good}\r\r", f"﻿{good}"],
-        "twice_marked.csv": [f"﻿﻿{EXPORT_HEADER}", good],
+        "marked.csv": [f"\ufeff{EXPORT_HEADER}\r", f"{good}\r", "\r", f"{good}\r\r", f"\ufeff{good}"],
+        "twice_marked.csv": [f"\ufeff\ufeff{EXPORT_HEADER}", good],
         "header_only.csv": [EXPORT_HEADER],
         "lower_case.csv": [EXPORT_HEADER.lower(), good, "junk"],
         "no_header.csv": [good, good],
