@@ -44,5 +44,13 @@ class Settings:
     n_bootstraps: int = 50
     stability_threshold: float = 0.75
 
+    def __post_init__(self) -> None:
+        if min(self.n_starts, self.max_iterations, self.n_bootstraps) < 1:
+            raise ValueError("It takes at least one start, one iteration and one bootstrap.")
+        if min(self.sweep_ks, default=0) < 2 or min(self.candidate_ks, default=0) < 2:
+            raise ValueError("Sweep and candidates each need a segment count, and all counts must be at least 2.")
+        if min((self.seed, *self.stability_seeds)) < 0:
+            raise ValueError("Seeds must not be negative.")
+
 
 DEFAULTS = Settings()

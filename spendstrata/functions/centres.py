@@ -4,6 +4,9 @@ A set of points is described by its *moments*: one vector holding its weight, th
 and the sum of their squared norms. Moments add up across blocks, tasks and clusters.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 
 # Distance scores are computed in slabs of this many, which stay in a core's cache.
@@ -11,7 +14,7 @@ SLAB_SIZE = 100_000
 
 
 def point_moments(x: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(x)), x, np.einsum("ij,ij->i", x, x)])
+    return np.vstack([np.ones(len(x)), x.T, np.einsum("ij,ij->i", x, x)]).T
 
 
 def centroids(moments: np.ndarray, if_empty: np.ndarray | float = 0.0) -> np.ndarray:
@@ -26,21 +29,28 @@ def scatter(moments: np.ndarray, around: np.ndarray | None = None) -> np.ndarray
     return np.maximum(moments[..., -1] + pull, 0.0)
 
 
+def by_falling_size(moments: np.ndarray) -> np.ndarray:
+    """The order in which clusters are numbered: largest first, equal sizes by their centroids."""
+    return np.lexsort((*centroids(moments).round(9).T[::-1], -moments[:, 0]))
+
+
 def sum_by(index: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
     """Add up the rows of ``values`` that share an ``index`` between 0 and ``length``."""
     return np.column_stack([np.bincount(index, column, length) for column in values.T])
 
 
+def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each distinct key with the places that hold it, in their original order."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
 def slabs(n_rows: int, per_row: int) -> list[slice]:
     step = max(SLAB_SIZE // per_row, 16)
     return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
-def _score_terms(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices whose product orders the centres by distance for each point."""
-    return np.column_stack([x, np.ones(len(x))]), np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
-
-
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre; the lowest one on ties."""
     left, right = _score_terms(x, centres)
@@ -51,22 +61,43 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return found
 
 
-def cluster_moments(x: np.ndarray, moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def nearby(x: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The index of a near anchor for each point, at the square root of the cost of ``nearest``.
+
+    The first few anchors serve as hubs. A point takes the nearest of the anchors that share its
+    nearest hub, so a point that is an anchor finds itself.
+    """
+    hubs = anchors[: math.isqrt(len(anchors))]
+    hub_of_anchor = np.concatenate([np.arange(len(hubs)), nearest(anchors[len(hubs) :], hubs)])
+    found = np.empty(len(x), dtype=np.int64)
+    for hub, rows in split_by(nearest(x, hubs).astype(np.int16)):
+        own = np.flatnonzero(hub_of_anchor == hub)
+        found[rows] = own[nearest(x[rows], anchors[own])]
+    return found
+
+
+def nearest_in_sets(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Like ``nearest`` for ``centres`` of the shape (sets, k, dimensions), giving (sets, points)."""
+    found = np.zeros((len(centres), len(x)), dtype=np.int16)
+    for rows, is_member in _memberships(x, centres):
+        for index, own in enumerate(is_member[1:], start=1):
+            found[:, rows] += own * np.int16(index)
+    return found
+
+
+def cluster_moments(
+    x: np.ndarray, moments: np.ndarray, centres: np.ndarray, weights: np.ndarray | None = None
+) -> np.ndarray:
     """Sum the ``moments`` of the points ``x`` by nearest centre, for many sets of centres at once.
 
-    ``centres`` has the shape (sets, k, dimensions); the result has (sets, k, moments).
+    ``centres`` has the shape (sets, k, dimensions), and the result (sets, k, moments). ``weights``,
+    of the shape (sets, points), tell how often each set counts each point.
     """
-    n_sets, k, dimensions = centres.shape
-    left, right = _score_terms(x, centres.transpose(1, 0, 2).reshape(-1, dimensions))
+    n_sets, k, _ = centres.shape
     totals = np.zeros((k * n_sets, moments.shape[1]))
-    for rows in slabs(len(x), k * n_sets):
-        scores = (right @ left[rows].T).reshape(k, n_sets, -1)
-        is_member = scores == scores.min(axis=0)
-        unclaimed = ~is_member[0]
-        for later in is_member[1:]:
-            later &= unclaimed
-            unclaimed ^= later
-        totals += is_member.reshape(k * n_sets, -1).astype(np.float64) @ moments[rows]
+    for rows, is_member in _memberships(x, centres):
+        counted = is_member if weights is None else is_member * weights[:, rows]
+        totals += counted.reshape(k * n_sets, -1).astype(np.float64) @ moments[rows]
     return totals.reshape(k, n_sets, -1).transpose(1, 0, 2)
 
 
@@ -91,6 +122,20 @@ def spread_starts(x: np.ndarray, weights: np.ndarray, k: int, n_starts: int, rng
     return x[chosen]
 
 
-def by_falling_size(moments: np.ndarray) -> np.ndarray:
-    """The order in which clusters are numbered: largest first, equal sizes by their centroids."""
-    return np.lexsort((*centroids(moments).round(9).T[::-1], -moments[:, 0]))
+def _score_terms(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product orders the centres by distance for each point."""
+    return np.vstack([x.T, np.ones(len(x))]).T, np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
+
+
+def _memberships(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For each slab of points, flags of the shape (k, sets, points) that mark their nearest centres."""
+    n_sets, k, dimensions = centres.shape
+    left, right = _score_terms(x, centres.transpose(1, 0, 2).reshape(-1, dimensions))
+    for rows in slabs(len(x), k * n_sets):
+        scores = (right @ left[rows].T).reshape(k, n_sets, -1)
+        is_member = scores == scores.min(axis=0)
+        unclaimed = ~is_member[0]
+        for later in is_member[1:]:
+            later &= unclaimed
+            unclaimed ^= later
+        yield rows, is_member

@@ -4,7 +4,7 @@ Expressions that repeat per feature are built as SQL text: Spark parses one stri
 Python can assemble the same tree from ``Column`` objects.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def double_fields(names: Iterable[str]) -> str:
+    """The part of a schema that declares ``names`` as doubles."""
+    return ", ".join(f"{name} double" for name in names)
+
+
 def by_feature(values: Sequence[float | str]) -> Column:
     """Pick the entry of ``values`` that belongs to the row's ``feature_no`` (from 1)."""
     entries = (f"'{value}'" if isinstance(value, str) else double_sql(value) for value in values)

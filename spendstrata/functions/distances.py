@@ -1,14 +1,17 @@
 """The mean distance from a point to a set of points, from a fixed-size summary of the set.
 
-A squared distance is a dot product of two lifted vectors: |x - y|² = (-2x, 1, |x|²) · (y, |y|², 1).
-The summed products of the members' lifted coordinates therefore give the exact mean of the squared
-and of the fourth-power distances from any x. The mean distance follows from those two by a
-second-order expansion of the square root, which is exact when all members are equally far away.
+A squared distance is a dot product of two lifted vectors: |x - y|² = (|x|², -2x, 1) · (1, y, |y|²).
+The summed products of the members' lifted coordinates therefore give the exact mean and variance of
+their squared distances from any x. The mean distance follows from those two by a second-order
+expansion of the square root, which is exact when all members are equally far away.
 """
 
 import numpy as np
 
-_TINY = 1e-30
+from spendstrata.functions.centres import point_moments
+
+# Stands in for a squared distance of zero; its square is still a normal single-precision number.
+_TINY = 1e-18
 
 
 def summary_width(dimensions: int) -> int:
@@ -16,31 +19,34 @@ def summary_width(dimensions: int) -> int:
 
 
 def member_terms(y: np.ndarray) -> np.ndarray:
-    """Each member's share of its set's summary. The last term counts the members."""
-    lifted = np.vstack([y.T, (y**2).sum(axis=1), np.ones(len(y))])
-    first, second = np.triu_indices(len(lifted))
-    return (lifted[first] * lifted[second]).T
+    """Each member's share of its set's summary. The first term counts the members."""
+    return _products(point_moments(y).T).T
 
 
 def probe_terms(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The factors that turn summaries into squared, and into fourth-power, distances from ``x``."""
-    lifted = np.vstack([-2 * x.T, np.ones(len(x)), (x**2).sum(axis=1)])
-    first, second = np.triu_indices(len(lifted))
-    return lifted.T, (lifted[first] * lifted[second] * np.where(first == second, 1.0, 2.0)[:, None]).T
-
-
-def mean_terms(summaries: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counterparts of ``probe_terms``, one column per set, averaged over its members."""
-    means = np.ascontiguousarray((summaries / summaries[:, -1:]).T)
-    return means[np.triu_indices(dimensions + 2)[1] == dimensions + 1], means
-
-
-def mean_distance(mean_square: np.ndarray, mean_fourth: np.ndarray) -> np.ndarray:
-    """sqrt(4 m2 / (3 + m4 / m2²)), worked out in the memory of its arguments."""
-    np.maximum(mean_square, _TINY, out=mean_square)
-    mean_fourth /= mean_square * mean_square
-    np.maximum(mean_fourth, 1.0, out=mean_fourth)
-    mean_fourth += 3.0
-    mean_square *= 4.0
-    mean_square /= mean_fourth
-    return np.sqrt(mean_square, out=mean_square)
+    """The factors, one column per point, that turn ``set_terms`` into means and into variances."""
+    lifted = np.vstack([(x**2).sum(axis=1), -2 * x.T, np.ones(len(x))])
+    return lifted, _products(lifted[1:])
+
+
+def set_terms(summaries: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the covariances of each set's lifted members, one row per set."""
+    means, mean_products = np.split(summaries / summaries[:, :1], [dimensions + 2], axis=1)
+    first, second = np.triu_indices(dimensions + 1)
+    return means, (mean_products - _products(means.T[1:]).T) * np.where(first == second, 1.0, 2.0)
+
+
+def mean_distance(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """sqrt(mean³ / (mean² + variance / 4)) of the squared distances, in the memory of the arguments."""
+    np.maximum(mean, _TINY, out=mean)
+    result = np.abs(variance, out=variance)
+    result *= 0.25
+    result += mean * mean
+    np.sqrt(np.divide(mean, result, out=result), out=result)
+    result *= mean
+    return result
+
+
+def _products(rows: np.ndarray) -> np.ndarray:
+    """The product of every two rows, each with itself too."""
+    return np.vstack([row * rows[place:] for place, row in enumerate(rows)])

@@ -28,8 +28,10 @@ def lots(ids: np.ndarray) -> np.ndarray:
     return (_scramble(ids.astype(np.uint64) + np.uint64(_GAMMA)) >> 11) / 2**53
 
 
-def times_drawn(ids: np.ndarray, resample: int) -> np.ndarray:
-    """How often the resample draws each id; 0 means that it is out of bag."""
+def times_drawn(ids: np.ndarray, resample: int | None) -> np.ndarray:
+    """How often the resample draws each id; 0 means that it is out of bag. Without one, each counts once."""
+    if resample is None:
+        return np.ones(len(ids), dtype=np.int8)
     state = _scramble(ids.astype(np.uint64)) + np.uint64((resample + 1) * _GAMMA % 2**64)
     uniform = (_scramble(state) >> 32).astype(np.uint32)
     return (uniform >= _POISSON_STEPS[:, None]).sum(axis=0, dtype=np.int8)

@@ -7,15 +7,11 @@ a variance merged from several partitions can be a rounding error away from zero
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MEAN = "if(min({0}) = max({0}), double(min({0})), avg({0}))"
+# Leading and trailing digits are averaged apart, as the rounding errors of many equal values add up.
+MEAN = "if(min({0}) = max({0}), double(min({0})), avg(float({0})) + avg({0} - double(float({0}))))"
 POPULATION_STD = "if(min({0}) = max({0}), 0D, stddev_pop({0}))"
-SAMPLE_STD = "if(count({0}) > 1 AND min({0}) = max({0}), 0D, stddev_samp({0}))"
 SUM_OF_SQUARES = "if(min({0}) = max({0}), 0D, var_pop({0}) * count({0}))"
 
-# The bias-adjusted sample skewness G1; Spark's own skewness is the unadjusted g1.
-ADJUSTED_SKEWNESS = """CASE WHEN count({0}) < 3 THEN NULL WHEN min({0}) = max({0}) THEN 0D
-    ELSE skewness({0}) * sqrt(count({0}) * (count({0}) - 1D)) / (count({0}) - 2) END"""
-
 # Probabilities and densities below this are reported as zero.
 NEGLIGIBLE = 1e-100
 

@@ -1,28 +1,47 @@
-"""All jobs over the input tables, by name, for the command line."""
+"""All jobs by name, for the command line."""
 
 import inspect
 from collections.abc import Callable
 from importlib import import_module
-from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
-from spendstrata import plans, streaming
+# The modules that hold jobs, in the order of the analysis.
+JOB_MODULES = (
+    "plans.reporting.full_run",
+    "plans.intake.loading",
+    "plans.intake.checks",
+    "plans.exploration.stages",
+    "plans.exploration.statistics",
+    "plans.modelling.preparation",
+    "plans.modelling.sweeps",
+    "plans.modelling.stability",
+    "plans.modelling.decision",
+    "plans.modelling.labelling",
+    "plans.modelling.assignment",
+    "plans.modelling.alternatives",
+    "plans.profiling.profiles",
+    "plans.profiling.projection",
+    "plans.profiling.interpretation",
+    "plans.reporting.manifest",
+    "plans.feeds.invoices",
+    "plans.feeds.restatements",
+    "streaming.exports",
+    "streaming.invoices",
+    "streaming.restatements",
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in the packages of ``plans`` and in ``streaming``."""
-    found = {}
-    for package in (plans, streaming):
-        for listed in walk_packages(package.__path__, f"{package.__name__}."):
-            if listed.name == f"{plans.__name__}.inputs":
-                continue
-            for name, function in vars(import_module(listed.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == listed.name
-                if is_own and not name.startswith("_") and _takes_tables(function):
-                    found[name] = function
-    return found
+    """A job is a public function of ``(spark, data_dir)`` or, if it reads CSV files, of ``(spark, path)``."""
+    return {
+        name: function
+        for module in (import_module(f"spendstrata.{name}") for name in JOB_MODULES)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
+    }
 
 
-def _takes_tables(function: Callable) -> bool:
-    return list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+def _is_job(function: Callable) -> bool:
+    leading = list(inspect.signature(function).parameters)[:2]
+    return not function.__name__.startswith("_") and leading in (["spark", "data_dir"], ["spark", "path"])

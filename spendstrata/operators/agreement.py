@@ -1,5 +1,6 @@
 """Agreement between labelings of the same rows, by the adjusted Rand index."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.functions.columns import double_sql
-from spendstrata.operators.points import NO_LABEL, Block, Labeler, Points
+from spendstrata.operators.clustering.points import Block, Labeler, Points
 from spendstrata.sources.small import collect_small
 
 
@@ -42,18 +43,17 @@ def compare_labelings(
 ) -> dict[tuple[int, int], tuple[int, float]]:
     """Give ``(shared rows, index)`` for ``pairs`` of cluster labelings, all in one pass.
 
-    Labels run from 0. Pairs that share no labelled row are left out.
+    Labels run from 0, and -1 leaves a row out. Pairs that share no labelled row are left out.
     """
 
     def block_counts(block: Block) -> Iterator[Sequence]:
         labels, found = labeler(block), []
         for number, (first, second) in enumerate(pairs):
-            shared = np.flatnonzero((labels[first] != NO_LABEL) & (labels[second] != NO_LABEL))
-            left, right = labels[first][shared], labels[second][shared]
-            stride = right.max(initial=0) + 1
-            counts = np.bincount(left * stride + right)
-            filled = np.flatnonzero(counts)
-            found.append(np.stack([np.full(len(filled), number), filled // stride, filled % stride, counts[filled]]))
+            shape = int(labels[first].max()) + 2, int(labels[second].max()) + 2
+            cell = (labels[first] + 1).astype(np.int64) * shape[1] + (labels[second] + 1)
+            counts = np.bincount(cell, minlength=math.prod(shape)).reshape(shape)[1:, 1:]
+            left, right = counts.nonzero()
+            found.append(np.stack([np.full(len(left), number), left, right, counts[left, right]]))
         if found:
             yield tuple(np.hstack(found))
 

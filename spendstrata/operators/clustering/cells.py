@@ -1,7 +1,7 @@
 """A bounded summary of all points: a few thousand cells with their exact moments.
 
-Some points are drawn as *anchors*, and every point counts in the cell of its nearest anchor. A
-group with no more points than anchors keeps each distinct point as its own cell.
+Some points are drawn as *anchors*, and every point counts in the cell of an anchor near it. A group
+with no more points than anchors keeps each distinct point as its own cell.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,30 +10,51 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import nearest, point_moments, scatter, sum_by
+from spendstrata.functions.centres import nearby, point_moments, scatter, split_by, sum_by
+from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import lots, times_drawn
-from spendstrata.operators.points import Block, Points, as_matrix, double_fields, split_by
+from spendstrata.operators.clustering.points import Block, Points, as_matrix
 from spendstrata.sources.small import collect_arrow
 
 ANCHORS_PER_GROUP = 2048
 
 
 @dataclass(frozen=True)
-class Cells:
-    """One group's cells: anchor, moments, and how many of its points each resample draws."""
+class Locator:
+    """Tells a point's cell, or whatever else is known per anchor. Small enough to go with every task."""
 
     anchors: np.ndarray
+    per_anchor: np.ndarray
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        return self.per_anchor[..., nearby(x, self.anchors)]
+
+    def looking_up(self, per_cell: np.ndarray) -> "Locator":
+        """A locator that tells the entry of ``per_cell`` for a point's cell."""
+        return Locator(self.anchors, per_cell[..., self.per_anchor])
+
+
+@dataclass(frozen=True)
+class Cells:
+    """One group's cells: their moments, and how many of their points each resample draws."""
+
+    locate: Locator
     moments: np.ndarray
     draws: np.ndarray
 
+    @classmethod
+    def of_no_points(cls, dimensions: int) -> "Cells":
+        nowhere = Locator(np.empty((0, dimensions)), np.empty(0, int))
+        return cls(nowhere, np.empty((0, dimensions + 2)), np.empty((0, 0)))
+
     def __len__(self) -> int:
-        return len(self.anchors)
+        return len(self.moments)
 
     @property
     def mean_variance(self) -> float:
         """The variance of the group's points, averaged over the dimensions."""
         whole = self.moments.sum(axis=0)
-        return float(scatter(whole) / whole[0] / self.anchors.shape[1])
+        return float(scatter(whole) / whole[0] / (len(whole) - 2))
 
     def resampled(self, resample: int | None) -> np.ndarray:
         """The moments with each cell weighted as the resample draws it."""
@@ -42,11 +63,32 @@ class Cells:
         return self.moments * (self.draws[:, resample] / self.moments[:, 0])[:, None]
 
 
-def draw_anchors(points: Points, count: int = ANCHORS_PER_GROUP) -> dict[int, np.ndarray]:
-    """Draw about ``count`` distinct points per group; any leading part of them is a draw too."""
-    anchors = _draw(points, count)
+def build_cells(points: Points, n_resamples: int = 0) -> dict[int, Cells]:
+    """Summarize every group, counting the draws of ``n_resamples`` bootstraps as well."""
+    anchors = _draw_anchors(points)
+    width = points.dimensions + 2
+
+    def cell_sums(block: Block) -> np.ndarray:
+        own = anchors[block.group]
+        draws = (times_drawn(block.ids, resample) for resample in range(n_resamples))
+        return sum_by(nearby(block.x, own), np.vstack([point_moments(block.x).T, *draws]).T, len(own))
+
+    totals = points.sum_blocks(cell_sums, {group: (len(own), width + n_resamples) for group, own in anchors.items()})
+    cells = {}
+    for group, sums in totals.items():
+        # An anchor within rounding error of another may attract no point, not even itself.
+        filled = sums[:, 0] > 0
+        cells[group] = Cells(Locator(anchors[group], np.cumsum(filled) - 1), sums[filled, :width], sums[filled, width:])
+    return cells
+
+
+def _draw_anchors(points: Points) -> dict[int, np.ndarray]:
+    """Draw each group's anchors, all distinct; any leading part of them is a draw too."""
+    anchors = _draw(points)
     # Where copies crowd out everything else, draw again among the distinct points.
-    crowded = {group for group, size in points.sizes.items() if size.n > count > 4 * len(anchors.get(group, ()))}
+    crowded = {
+        group for group, size in points.sizes.items() if size.n > ANCHORS_PER_GROUP > 4 * len(anchors.get(group, ()))
+    }
     if crowded:
 
         def crowded_rows(block: Block) -> Iterator[Sequence]:
@@ -57,46 +99,17 @@ def draw_anchors(points: Points, count: int = ANCHORS_PER_GROUP) -> dict[int, np
         rows = points.map_blocks(crowded_rows, f"group bigint, id bigint, {double_fields(axes)}")
         distinct = rows.groupBy("group", *axes).agg(F.min("id").alias("id"))
         with Points.of(distinct, axes, "id", group="`group`") as distinct_points:
-            for group, extra in _draw(distinct_points, count).items():
+            for group, extra in _draw(distinct_points).items():
                 anchors[group] = _without_repeats(np.vstack([anchors.get(group, extra), extra]))
     return anchors
 
 
-def thin_anchors(anchors: np.ndarray, count: int) -> np.ndarray:
-    """Keep ``count`` anchors: a third as drawn, for the dense parts, then always the most remote."""
-    if len(anchors) <= count:
-        return anchors
-    columns, gaps, kept = anchors.T.copy(), np.full(len(anchors), np.inf), []
-    for turn in range(count):
-        kept.append(turn if turn <= count // 3 else gaps.argmax())
-        gaps = np.minimum(gaps, ((columns - columns[:, kept[-1], None]) ** 2).sum(axis=0))
-    return anchors[kept]
-
-
-def build_cells(points: Points, n_resamples: int = 0, count: int = ANCHORS_PER_GROUP) -> dict[int, Cells]:
-    """Summarize every group in one pass, counting the draws of ``n_resamples`` bootstraps as well."""
-    anchors = draw_anchors(points, count)
-    width = points.dimensions + 2
-
-    def cell_sums(block: Block) -> np.ndarray:
-        own = anchors[block.group]
-        draws = (times_drawn(block.ids, resample) for resample in range(n_resamples))
-        return sum_by(nearest(block.x, own), np.vstack([point_moments(block.x).T, *draws]).T, len(own))
-
-    totals = points.sum_blocks(cell_sums, {group: (len(own), width + n_resamples) for group, own in anchors.items()})
-    cells = {}
-    for group, sums in totals.items():
-        filled = sums[:, 0] > 0
-        cells[group] = Cells(anchors[group][filled], sums[filled, :width], sums[filled, width:])
-    return cells
-
-
-def _draw(points: Points, count: int) -> dict[int, np.ndarray]:
+def _draw(points: Points) -> dict[int, np.ndarray]:
     """Draw by a hash of the id: half of the odds are even, half favour points far from the origin.
 
     The second half gives the sparse tails, where outliers lie, cells of their own.
     """
-    sizes = points.sizes
+    sizes, count = points.sizes, ANCHORS_PER_GROUP
 
     def drawn_rows(block: Block) -> Iterator[Sequence]:
         n, mean_square_norm = sizes[block.group]
@@ -106,7 +119,7 @@ def _draw(points: Points, count: int) -> dict[int, np.ndarray]:
         yield block.group, turn[drawn], *block.x[drawn].T
 
     rows = points.map_blocks(drawn_rows, f"group bigint, turn double, {double_fields(_axis_names(points))}")
-    table = collect_arrow(rows, max_rows=(2 * count + 64) * len(sizes)).sort_by("turn")
+    table = collect_arrow(rows, max_rows=2 * count * len(sizes)).sort_by("turn")
     x = as_matrix(table.columns[2:])
     return {group: _without_repeats(x[places]) for group, places in split_by(table["group"].to_numpy())}
 

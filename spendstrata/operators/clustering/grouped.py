@@ -7,19 +7,14 @@ from pyspark.sql import DataFrame
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
 from spendstrata.functions.centres import nearest
-from spendstrata.operators.cells import build_cells
-from spendstrata.operators.kmeans import Fit, fit_kmeans, model_labeler
-from spendstrata.operators.points import MAX_GROUPS_AT_ONCE, Block, Points, for_each_group
-from spendstrata.operators.silhouette import mean_silhouettes
+from spendstrata.operators.clustering.cells import build_cells
+from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans, model_labeler
+from spendstrata.operators.clustering.points import Block, Points, for_each_group
+from spendstrata.operators.clustering.silhouette import mean_silhouettes
 
 
 def cluster_groups(
-    scaled: DataFrame,
-    group: str,
-    k: int,
-    features: Sequence[str] = FEATURES,
-    settings: Settings = DEFAULTS,
-    max_groups: int = MAX_GROUPS_AT_ONCE,
+    scaled: DataFrame, group: str, k: int, features: Sequence[str] = FEATURES, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """``(account_id, group, cluster, inertia)``; under ``k`` distinct rows make a single cluster."""
     schema = f"account_id bigint, {group} {dict(scaled.dtypes)[group]}, cluster int, inertia double"
@@ -35,15 +30,11 @@ def cluster_groups(
 
         return points.map_blocks(label_block, schema)
 
-    return for_each_group(scaled, features, group, label_groups, schema, max_groups)
+    return for_each_group(scaled, features, group, label_groups, schema)
 
 
 def split_groups(
-    scaled: DataFrame,
-    group: str,
-    features: Sequence[str] = FEATURES,
-    settings: Settings = DEFAULTS,
-    max_groups: int = MAX_GROUPS_AT_ONCE,
+    scaled: DataFrame, group: str, features: Sequence[str] = FEATURES, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split each group into the candidate number of clusters with the best silhouette inside it.
 
@@ -61,11 +52,11 @@ def split_groups(
             for key, own in cells.items()
         }
         models = fit_kmeans(points, [fit for own in tried.values() for fit in own], settings, cells)
-        means = mean_silhouettes(points, model_labeler(models), cells)
-        chosen = {}
+        means = mean_silhouettes(points, cells, model_labeler(models))
+        chosen, unsplit = {}, (np.zeros((1, len(features))), np.nan)
         for key, fits in tried.items():
             scored = [(models[fit].centres, means[key, place]) for place, fit in enumerate(fits)]
-            chosen[key] = max(scored, key=lambda entry: entry[1], default=(cells[key].anchors[:1], np.nan))
+            chosen[key] = max(scored, key=lambda entry: entry[1], default=unsplit)
 
         def label_block(block: Block) -> Iterator[Sequence]:
             centres, mean = chosen[block.group]
@@ -73,4 +64,4 @@ def split_groups(
 
         return points.map_blocks(label_block, schema)
 
-    return for_each_group(scaled, features, group, split, schema, max_groups)
+    return for_each_group(scaled, features, group, split, schema)

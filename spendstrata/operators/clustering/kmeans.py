@@ -12,11 +12,14 @@ Spark job per start and iteration would never finish, so fitting has two phases:
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
 from spendstrata.config import DEFAULTS, Settings
+from spendstrata.errors import DataError
 from spendstrata.functions.centres import (
     by_falling_size,
     centroids,
@@ -27,8 +30,8 @@ from spendstrata.functions.centres import (
     spread_starts,
 )
 from spendstrata.functions.resampling import times_drawn
-from spendstrata.operators.cells import Cells, build_cells
-from spendstrata.operators.points import UNGROUPED, Block, Labeler, Points
+from spendstrata.operators.clustering.cells import Cells, build_cells
+from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
 
 # Inertia on cells tracks true inertia to a few tenths of a percent; a start farther behind is beaten.
 CONTENDER_MARGIN = 0.01
@@ -103,6 +106,8 @@ def fit_kmeans(
     A fit's outcome does not depend on which other fits run with it.
     """
     fits = list(dict.fromkeys(fits))
+    if any(fit.group not in points.sizes for fit in fits):
+        raise DataError("There are no usable rows to fit a model on.")
     if cells is None:
         cells = build_cells(points, max((fit.resample + 1 for fit in fits if fit.resample is not None), default=0))
     tolerances = {group: settings.tolerance * own.mean_variance for group, own in cells.items()}
@@ -160,31 +165,31 @@ def model_labeler(models: Mapping[Fit, Model]) -> Labeler:
     return lambda block: [nearest(block.x, own) for own in centres[block.group]]
 
 
+def stacked_by_k(centres: Iterable[tuple[Fit, np.ndarray]]) -> list[tuple[tuple[Fit, ...], np.ndarray]]:
+    """Stack the centres of consecutive fits with the same k, so that one matrix product serves them all."""
+    runs = (zip(*same) for _, same in groupby(centres, key=lambda entry: entry[0].k))
+    return [(fits, np.stack(own)) for fits, own in runs]
+
+
 def _iterate(points: Points, starts: Sequence[_Start]) -> None:
     """Advance all ``starts`` by one Lloyd iteration, in a single pass over the rows."""
-    alike: dict[int, dict[tuple, list[_Start]]] = defaultdict(lambda: defaultdict(list))
-    for start in starts:
-        alike[start.fit.group][start.fit.resample, start.fit.k].append(start)
-    stacks = {
-        group: [(resample, np.stack([start.centres for start in same])) for (resample, _), same in kinds.items()]
-        for group, kinds in alike.items()
-    }
+    by_group: dict[int, list[_Start]] = defaultdict(list)
+    for start in sorted(starts, key=lambda start: start.fit.k):
+        by_group[start.fit.group].append(start)
+    stacks = {group: stacked_by_k([(start.fit, start.centres) for start in own]) for group, own in by_group.items()}
     width = points.dimensions + 2
 
     def block_moments(block: Block) -> np.ndarray:
-        own = point_moments(block.x)
-        sums: list[np.ndarray | None] = [None] * len(stacks[block.group])
-        for resample in {resample for resample, _ in stacks[block.group]}:
-            weighted = own if resample is None else own * times_drawn(block.ids, resample)[:, None]
-            for place, (wanted, centres) in enumerate(stacks[block.group]):
-                if wanted == resample:
-                    sums[place] = cluster_moments(block.x, weighted, centres).reshape(-1, width)
-        return np.vstack(sums)
-
-    in_order = {group: [start for same in kinds.values() for start in same] for group, kinds in alike.items()}
-    ends = {group: np.cumsum([start.fit.k for start in own]) for group, own in in_order.items()}
+        own, draws = point_moments(block.x), cache(partial(times_drawn, block.ids))
+        sums = [
+            cluster_moments(block.x, own, centres, np.stack([draws(fit.resample) for fit in fits]))
+            for fits, centres in stacks[block.group]
+        ]
+        return np.vstack([stack.reshape(-1, width) for stack in sums])
+
+    ends = {group: np.cumsum([start.fit.k for start in own]) for group, own in by_group.items()}
     totals = points.sum_blocks(block_moments, {group: (int(own[-1]), width) for group, own in ends.items()})
-    for group, own in in_order.items():
+    for group, own in by_group.items():
         for start, moments in zip(own, np.split(totals[group], ends[group][:-1])):
             start.advance(moments)
 

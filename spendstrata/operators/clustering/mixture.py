@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from spendstrata.functions.centres import nearest
-from spendstrata.operators.kmeans import Model
-from spendstrata.operators.points import UNGROUPED, Block, Points
+from spendstrata.operators.clustering.kmeans import Model
+from spendstrata.operators.clustering.points import UNGROUPED, Block, Points
 from spendstrata.sources.small import small_table
 
 VARIANCE_FLOOR = 1e-6

@@ -2,8 +2,8 @@
 
 The source is read once, and each task packs its rows into blocks of arrays. A pass hands those
 blocks to an array routine inside the task. What leaves a task is either one row per point, or
-partial sums whose size depends on the models alone, which Spark adds up. Rows are never gathered by
-group, so a group with most of the rows is spread over most of the tasks.
+partial sums whose size depends on the models alone. Rows are never gathered by group, so a group
+with most of the rows is spread over most of the tasks.
 
 Blocks are never shuffled: a lost partition is packed again from the same rows, but maybe into other
 blocks, which no sum and no per-row result depends on.
@@ -12,18 +12,21 @@ blocks, which no sum and no per-row result depends on.
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendstrata.config import FEATURES
-from spendstrata.errors import DataError
+from spendstrata.functions.centres import split_by, sum_by
+from spendstrata.functions.columns import double_fields
 from spendstrata.session import cached, cut_lineage
 from spendstrata.sources.small import collect_small, small_table
 
@@ -31,7 +34,10 @@ UNGROUPED = 0
 NO_LABEL = -(2**62)
 
 BLOCK_ROWS = 20_000
+
+# Partial sums travel as rows of this many values. Spark adds them up first if they exceed about 20 MB.
 SUM_COLUMNS = 8
+MAX_UNSUMMED_ROWS = 250_000
 
 # An input with fewer partitions than there are cores has each cut into at most this many.
 MAX_PARTS_PER_PARTITION = 16
@@ -60,12 +66,15 @@ class GroupSize(NamedTuple):
 Labeler = Callable[[Block], Sequence[np.ndarray]]
 
 
+@dataclass(frozen=True)
 class Points:
-    """The packed ``blocks`` of the groups in ``sizes``."""
+    """The packed ``blocks`` of the groups in ``sizes``, which passes see through ``view``."""
 
-    def __init__(self, blocks: DataFrame, dimensions: int, sizes: Mapping[int, GroupSize]):
-        self.spark = blocks.sparkSession
-        self.blocks, self.dimensions, self.sizes = blocks, dimensions, dict(sizes)
+    blocks: DataFrame
+    n_partitions: int
+    dimensions: int
+    sizes: Mapping[int, GroupSize] = field(default_factory=dict)
+    view: Callable[[Block], Iterable[Block]] | None = None
 
     @classmethod
     @contextmanager
@@ -82,94 +91,96 @@ class Points:
         Coordinates are SQL for finite, non-null numbers; id, group and labels for whole numbers.
         DataFrames derived from the points stay valid after the cache is released.
         """
-        with _packed(frame, coordinates, id_column, group, labels) as blocks:
-            counted = collect_small(_group_sizes(blocks), MAX_GROUPS_AT_ONCE)
-            if not counted:
-                raise DataError("There are no usable rows to fit a model on.")
-            yield cls(blocks, len(coordinates), {row.group: GroupSize(*row[1:]) for row in counted})
+        with _packed(frame, coordinates, id_column, group, labels) as points:
+            counted = collect_small(_group_sizes(points.blocks), MAX_GROUPS_AT_ONCE)
+            yield replace(points, sizes={row.group: GroupSize(*row[1:]) for row in counted})
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.blocks.sparkSession
+
+    def regrouped(self, view: Callable[[Block], Iterable[Block]], groups: Iterable[int], dimensions: int) -> "Points":
+        """The points that ``view`` derives from each cached block, so that they need no cache of their own."""
+        viewed = replace(self, view=view, dimensions=dimensions)
+        totals = viewed.sum_blocks(
+            lambda block: np.array([len(block.x), np.square(block.x).sum()]), dict.fromkeys(groups, (2,))
+        )
+        sizes = {group: GroupSize(round(n), square_norms / n) for group, (n, square_norms) in totals.items() if n}
+        return replace(viewed, sizes=sizes)
 
     def map_blocks(self, routine: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
         """Run ``routine`` on every block. It yields columns in ``schema`` order; scalars repeat."""
-        struct = StructType.fromDDL(schema)
-        arrow_schema = to_arrow_schema(struct)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                for columns in routine(block):
-                    typed = zip(np.broadcast_arrays(*columns), arrow_schema.types, strict=True)
-                    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
-                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-        return self.blocks.mapInArrow(run, struct)
+        return self._map_tasks(lambda blocks: chain.from_iterable(map(routine, blocks)), schema)
 
     def sum_blocks(
         self, routine: Callable[[Block], np.ndarray], shapes: Mapping[int, tuple[int, ...]]
     ) -> dict[int, np.ndarray]:
         """Add up the arrays that ``routine`` gives for the blocks of each group in ``shapes``."""
-        lines = {group: math.ceil(math.prod(shape) / SUM_COLUMNS) for group, shape in shapes.items()}
+        n_lines = {group: math.ceil(math.prod(shape) / SUM_COLUMNS) for group, shape in shapes.items()}
 
-        def partial_sums(block: Block) -> Iterator[Sequence]:
-            if block.group in lines:
-                flat = routine(block).ravel()
-                padded = np.pad(flat, (0, -len(flat) % SUM_COLUMNS)).reshape(-1, SUM_COLUMNS)
-                used = np.flatnonzero(padded.any(axis=1))
-                yield block.group, used, *padded[used].T
+        def task_sums(blocks: Iterator[Block]) -> Iterator[Sequence]:
+            sums = {}
+            for block in blocks:
+                if block.group in n_lines:
+                    sums[block.group] = sums.get(block.group, 0.0) + routine(block).ravel()
+            for group, flat in sums.items():
+                lines = np.pad(flat, (0, -len(flat) % SUM_COLUMNS)).reshape(-1, SUM_COLUMNS)
+                yield group, np.arange(len(lines)), *lines.T
 
         values = [f"v{place}" for place in range(SUM_COLUMNS)]
-        partials = self.map_blocks(partial_sums, f"group bigint, line bigint, {double_fields(values)}")
-        summed = partials.groupBy("group", "line").sum(*values).toArrow()
-        totals = {group: np.zeros((count, SUM_COLUMNS)) for group, count in lines.items()}
-        line, sums = summed["line"].to_numpy(), as_matrix(summed.columns[2:])
-        for group, rows in split_by(summed["group"].to_numpy()):
-            totals[group][line[rows]] = sums[rows]
-        return {group: totals[group].ravel()[: math.prod(shape)].reshape(shape) for group, shape in shapes.items()}
+        partials = self._map_tasks(task_sums, f"group bigint, line bigint, {double_fields(values)}")
+        if self.n_partitions * sum(n_lines.values()) > MAX_UNSUMMED_ROWS:
+            partials = partials.groupBy("group", "line").sum(*values)
+        table = partials.toArrow()
+        line, amounts = table["line"].to_numpy(), as_matrix(table.columns[2:])
+        totals = {group: np.zeros(shape) for group, shape in shapes.items()}
+        for group, rows in split_by(table["group"].to_numpy()):
+            totals[group] = np.resize(sum_by(line[rows], amounts[rows], n_lines[group]), shapes[group])
+        return totals
+
+    def _map_tasks(self, routine: Callable[[Iterator[Block]], Iterable[Sequence]], schema: str) -> DataFrame:
+        struct, view = StructType.fromDDL(schema), self.view
+        arrow_schema = to_arrow_schema(struct)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = _unpack(batches)
+            for columns in routine(chain.from_iterable(map(view, blocks)) if view else blocks):
+                typed = zip(np.broadcast_arrays(*columns), arrow_schema.types, strict=True)
+                arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+        return self.blocks.mapInArrow(run, struct)
 
 
 def for_each_group(
-    frame: DataFrame,
-    coordinates: Sequence[str],
-    group: str,
-    job: Callable[[Points], DataFrame],
-    schema: str,
-    max_groups: int = MAX_GROUPS_AT_ONCE,
+    frame: DataFrame, coordinates: Sequence[str], group: str, job: Callable[[Points], DataFrame], schema: str
 ) -> DataFrame:
     """Apply ``job`` to the accounts of every value of the whole-number column ``group``.
 
-    Up to ``max_groups`` groups share each pass over the rows. More groups take further turns, each
-    written to the shared folder, so the models in memory stay bounded whatever their number.
+    Up to ``MAX_GROUPS_AT_ONCE`` groups share each pass over the rows. More groups take further
+    turns, each written to the shared folder, so the models in memory stay bounded.
     """
-    with _packed(frame, coordinates, "account_id", group) as blocks:
-        results, remaining = [], blocks
-        while upcoming := _group_sizes(remaining).orderBy("group").take(max_groups + 1):
-            sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[:max_groups]}
-            result = job(Points(remaining.where(F.col("group") <= max(sizes)), len(coordinates), sizes))
-            if len(upcoming) <= max_groups:
+    with _packed(frame, coordinates, "account_id", group) as points:
+        results, remaining = [], points.blocks
+        while upcoming := _group_sizes(remaining).orderBy("group").take(MAX_GROUPS_AT_ONCE + 1):
+            sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[:MAX_GROUPS_AT_ONCE]}
+            result = job(replace(points, blocks=remaining.where(F.col("group") <= max(sizes)), sizes=sizes))
+            if len(upcoming) == len(sizes):
                 return reduce(DataFrame.union, results, result)
             results.append(cut_lineage(result))
-            remaining = blocks.where(F.col("group") > max(sizes))
+            remaining = points.blocks.where(F.col("group") > max(sizes))
     return small_table(frame.sparkSession, [], schema)
 
 
-def double_fields(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} double" for name in names)
-
-
 def as_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
     """Rows by columns, stored column by column."""
     return np.array([column.to_numpy() for column in columns]).T
 
 
-def split_by(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each distinct key with the places that hold it, in their original order."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
-
-
 @contextmanager
 def _packed(
     frame: DataFrame, coordinates: Sequence[str], id_column: str, group: str, labels: Sequence[str] = ()
-) -> Iterator[DataFrame]:
+) -> Iterator[Points]:
     rows = frame.selectExpr(
         f"bigint({group}) AS `group`",
         f"bigint({id_column}) AS id",
@@ -180,11 +191,11 @@ def _packed(
     with cached(rows.mapInArrow(_pack, _BLOCKS_SCHEMA)) as blocks:
         n_partitions = blocks.rdd.getNumPartitions()
         if not 0 < n_partitions < cores:
-            yield blocks
+            yield Points(blocks, n_partitions, len(coordinates))
             return
-    spread = rows.repartition(min(cores, MAX_PARTS_PER_PARTITION * n_partitions), "id")
-    with cached(spread.mapInArrow(_pack, _BLOCKS_SCHEMA)) as blocks:
-        yield blocks
+    n_partitions = min(cores, MAX_PARTS_PER_PARTITION * n_partitions)
+    with cached(rows.repartition(n_partitions, "id").mapInArrow(_pack, _BLOCKS_SCHEMA)) as blocks:
+        yield Points(blocks, n_partitions, len(coordinates))
 
 
 def _group_sizes(blocks: DataFrame) -> DataFrame:

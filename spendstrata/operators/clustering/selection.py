@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.operators.cells import Cells, build_cells
-from spendstrata.operators.kmeans import Fit, Model, fit_kmeans
-from spendstrata.operators.points import UNGROUPED, Points
-from spendstrata.operators.stability import (
+from spendstrata.operators.clustering.cells import Cells, build_cells
+from spendstrata.operators.clustering.kmeans import Fit, Model, fit_kmeans
+from spendstrata.operators.clustering.points import Points
+from spendstrata.operators.clustering.stability import (
     BOOTSTRAP_CHECK,
     SEED_CHECK,
     StabilityRuns,
@@ -20,8 +20,8 @@ from spendstrata.operators.stability import (
     seed_pairs,
     summarize_stability,
 )
-from spendstrata.operators.sweeps import Sweep, sweep_kmeans, sweep_ward
-from spendstrata.operators.ward import Hierarchy, build_hierarchy
+from spendstrata.operators.clustering.sweeps import Sweep, sweep_kmeans, sweep_ward
+from spendstrata.operators.clustering.ward import Hierarchy, hierarchy_of
 from spendstrata.session import run_together
 from spendstrata.sources.small import collect_small, small_table
 
@@ -59,7 +59,7 @@ def gather_evidence(points: Points, settings: Settings = DEFAULTS) -> Evidence:
     pairs = seed_pairs(settings) + bootstrap_pairs(settings)
 
     def by_ward() -> tuple[Hierarchy, Sweep]:
-        hierarchy = build_hierarchy(cells[UNGROUPED])
+        hierarchy = hierarchy_of(points, cells)
         return hierarchy, sweep_ward(points, hierarchy, settings.sweep_ks)
 
     models, (hierarchy, ward) = run_together(

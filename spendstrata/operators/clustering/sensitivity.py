@@ -1,21 +1,22 @@
 """How far do the segments change when the features are prepared in another way?"""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
+from spendstrata.functions.centres import nearest
 from spendstrata.functions.columns import double_sql
 from spendstrata.functions.statistics import MEAN, POPULATION_STD
-from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
-from spendstrata.operators.kmeans import Fit, fit_kmeans
-from spendstrata.operators.outliers import any_outside, exact_quartiles
-from spendstrata.operators.points import Points
+from spendstrata.operators.agreement import compare_labelings
+from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
+from spendstrata.operators.clustering.points import Block, Points
+from spendstrata.operators.frequencies import SpendStatistics
+from spendstrata.operators.outliers import any_outside_sql, exact_fences
 from spendstrata.operators.reshape import summarize
 from spendstrata.operators.scaling import fit_scaler
-from spendstrata.operators.scoring import Centres, rank_centres
 from spendstrata.session import run_together
 from spendstrata.sources.small import collect_small, small_table
 
@@ -46,7 +47,7 @@ def preparation_variants(accounts: DataFrame, features: Sequence[str] = FEATURES
         return Variant([f"({row.feature} - {double_sql(row.mean or 0)}) / {double_sql(row.std or 1)}" for row in rows])
 
     def no_outliers() -> Variant:
-        inside = f"NOT ({any_outside(exact_quartiles(accounts, features))})"
+        inside = f"NOT ({any_outside_sql(exact_fences(SpendStatistics(accounts, features)))})"
         return Variant(list(fit_scaler(accounts.where(inside), features).expressions().values()), inside)
 
     variants = run_together(accounts.sparkSession, baseline, no_log, no_outliers)
@@ -60,28 +61,31 @@ def compare_variants(
 
     The first variant must take all accounts. One that takes none has no figures.
     """
-    width = max(len(variant.coordinates) for variant in variants.values())
-    axes = [f"axis_{place}" for place in range(width)]
-    padded = [[*variant.coordinates, *["0D"] * (width - len(variant.coordinates))] for variant in variants.values()]
-
-    def stacked(frame: DataFrame, kept: str) -> DataFrame:
-        rows = ", ".join(
-            f"{number}, {variant.condition}, {', '.join(coordinates)}"
-            for number, (variant, coordinates) in enumerate(zip(variants.values(), padded))
-        )
-        every = frame.selectExpr(kept, f"stack({len(variants)}, {rows}) AS (number, takes_part, {', '.join(axes)})")
-        return every.where("takes_part")
-
-    with Points.of(stacked(accounts, "account_id"), axes, group="number") as points:
-        fitted = fit_kmeans(points, [Fit(k, settings.seed, group=number) for number in points.sizes], settings)
-    models = {fit.group: model for fit, model in fitted.items()}
-    centres = {number: Centres.numbered(model.centres) for number, model in models.items()}
-
-    with_first = accounts.withColumn("first_cluster", F.expr(centres[0].segment_sql(padded[0])))
-    ranked = rank_centres(stacked(with_first, "first_cluster"), centres, axes, set_column="number")
-    labelled = ranked.withColumn("cluster", F.expr("ranking[0].segment"))
-    counts = cross_counts(labelled, "first_cluster", "cluster", ["number"])
-    agreement = {row.number: row.ari for row in collect_small(adjusted_rand_index(counts, ["number"]))}
+    # Each distinct coordinate is cached once. Narrower variants are padded with the zero in front.
+    stored = list(dict.fromkeys(["0", *(sql for variant in variants.values() for sql in variant.coordinates)]))
+    axes = [[stored.index(sql) for sql in variant.coordinates] for variant in variants.values()]
+    width = max(map(len, axes))
+    axes = [own + [0] * (width - len(own)) for own in axes]
+
+    def by_variant(block: Block) -> Iterator[Block]:
+        for number, takes_part in enumerate(block.labels.astype(bool)):
+            if takes_part.any():
+                x = block.x.T[axes[number]].compress(takes_part, axis=1).T
+                yield Block(number, block.ids[takes_part], x, block.labels[:0])
+
+    with Points.of(accounts, stored, labels=[variant.condition for variant in variants.values()]) as points:
+        prepared = points.regrouped(by_variant, range(len(variants)), width)
+        fits = [Fit(k, settings.seed, group=number) for number in (0, *prepared.sizes)]
+        models = {fit.group: model for fit, model in fit_kmeans(prepared, fits, settings).items()}
+
+        def labeler(block: Block) -> list[np.ndarray]:
+            return [
+                np.where(block.labels[number], nearest(block.x.T[axes[number]].T, model.centres), -1)
+                for number, model in models.items()
+            ]
+
+        compared = compare_labelings(points, labeler, [(0, place) for place in range(len(models))])
+    agreement = {number: compared[0, place][1] for place, number in enumerate(models)}
 
     rows = []
     for number, (name, variant) in enumerate(variants.items()):

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.functions.centres import nearest
+from spendstrata.functions.centres import nearest_in_sets
 from spendstrata.functions.resampling import times_drawn
 from spendstrata.operators.agreement import compare_labelings, summarize_agreement
-from spendstrata.operators.kmeans import Fit, Model
-from spendstrata.operators.points import NO_LABEL, Block, Points
+from spendstrata.operators.clustering.kmeans import Fit, Model, stacked_by_k
+from spendstrata.operators.clustering.points import Block, Points
 from spendstrata.sources.small import collect_small, small_table
 
 SEED_CHECK = "Seed-variation"
@@ -61,17 +62,16 @@ def fits_of(pairs: list[tuple[Fit, Fit]]) -> list[Fit]:
 
 def measure_stability(points: Points, models: Mapping[Fit, Model], pairs: list[tuple[Fit, Fit]]) -> StabilityRuns:
     """Compare all ``pairs`` in one pass. A refit is judged only on the accounts it did not see."""
-    centres = {fit: models[fit].centres for fit in fits_of(pairs)}
-    place = {fit: number for number, fit in enumerate(centres)}
+    place = {fit: number for number, fit in enumerate(sorted(fits_of(pairs), key=lambda fit: fit.k))}
+    stacks = stacked_by_k((fit, models[fit].centres) for fit in place)
 
     def labeler(block: Block) -> list[np.ndarray]:
-        resamples = {fit.resample for fit in centres} - {None}
-        judged = {resample: np.flatnonzero(times_drawn(block.ids, resample) == 0) for resample in resamples}
-        labels = np.full((len(centres), len(block.ids)), NO_LABEL)
-        for own, (fit, fitted) in zip(labels, centres.items()):
-            rows = judged.get(fit.resample, slice(None))
-            own[rows] = nearest(block.x[rows], fitted)
-        return list(labels)
+        is_unseen = cache(lambda resample: resample is None or times_drawn(block.ids, resample) == 0)
+        return [
+            (labels + 1) * is_unseen(fit.resample) - 1
+            for fits, centres in stacks
+            for fit, labels in zip(fits, nearest_in_sets(block.x, centres))
+        ]
 
     found = compare_labelings(points, labeler, [(place[first], place[second]) for first, second in pairs])
     seeds, bootstraps = [], []

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from spendstrata.functions.centres import scatter
 from spendstrata.operators.agreement import compare_labelings
-from spendstrata.operators.cells import Cells
-from spendstrata.operators.kmeans import Fit, Model, model_labeler
+from spendstrata.operators.clustering.cells import Cells
+from spendstrata.operators.clustering.kmeans import Fit, Model, model_labeler
+from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
+from spendstrata.operators.clustering.silhouette import mean_silhouettes, silhouettes
+from spendstrata.operators.clustering.ward import Hierarchy
 from spendstrata.operators.ordering import with_position
-from spendstrata.operators.points import UNGROUPED, Block, Labeler, Points
-from spendstrata.operators.silhouette import mean_silhouettes, silhouettes
-from spendstrata.operators.ward import Hierarchy
 from spendstrata.session import cut_lineage
 from spendstrata.sources.small import small_table
 
@@ -90,7 +90,7 @@ def silhouette_profile(points: Points, cells: Mapping[int, Cells], sweep: Sweep,
         labels = every(block)
         return [labels[place] for place in places]
 
-    scored = with_k(silhouettes(points, labeler, cells), kept).withColumnRenamed("segment", "cluster")
+    scored = with_k(silhouettes(points, cells, labeler), kept).withColumnRenamed("segment", "cluster")
     placed = with_position(cut_lineage(scored), ["k"], ["cluster", "silhouette", "account_id"])
     return placed.withColumn("plot_position", F.expr(f"position + {PLOT_GAP} * (cluster + 1)")).drop("position")
 
@@ -109,5 +109,7 @@ def _rank_by_silhouette(
     points: Points, cells: Mapping[int, Cells], ks: Sequence[int], labeler: Labeler
 ) -> tuple[dict[int, float], list[int]]:
     """The mean silhouette of each count that has one, and all counts from best to worst."""
-    means = {ks[labeling]: mean for (_, labeling), mean in mean_silhouettes(points, labeler, cells).items()}
+    if not ks:
+        return {}, []
+    means = {ks[labeling]: mean for (_, labeling), mean in mean_silhouettes(points, cells, labeler).items()}
     return means, sorted(ks, key=lambda k: (-means.get(k, -math.inf), k))

@@ -6,16 +6,16 @@ more distinct rows than cells this is exact Ward clustering; beyond that, only t
 cell are replaced by nearness to its anchor.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DENDROGRAM_LEAVES
-from spendstrata.functions.centres import by_falling_size, centroids, nearest, sum_by
-from spendstrata.operators.cells import Cells
-from spendstrata.operators.points import Labeler
+from spendstrata.functions.centres import by_falling_size, centroids, sum_by
+from spendstrata.operators.clustering.cells import Cells, build_cells
+from spendstrata.operators.clustering.points import UNGROUPED, Labeler, Points
 from spendstrata.sources.small import small_table
 
 DENDROGRAM_SCHEMA = (
@@ -25,7 +25,7 @@ DENDROGRAM_SCHEMA = (
 
 @dataclass(frozen=True)
 class Hierarchy:
-    """``merges`` names one cell of either side of each merge, cheapest merge first."""
+    """``merges`` go from the cheapest. Each names the cell that stands for the union, and the one absorbed."""
 
     cells: Cells
     merges: tuple[tuple[int, int], ...]
@@ -37,8 +37,8 @@ class Hierarchy:
     def cut(self, k: int) -> np.ndarray:
         """Each cell's cluster when ``k`` are left, numbered by falling size."""
         cluster = np.arange(len(self.cells))
-        for left, right in self.merges[: len(self.cells) - k]:
-            cluster[cluster == cluster[right]] = cluster[left]
+        for kept, absorbed in reversed(self.merges[: len(self.cells) - k]):
+            cluster[absorbed] = cluster[kept]
         cluster = np.unique(cluster, return_inverse=True)[1]
         return np.argsort(by_falling_size(sum_by(cluster, self.cells.moments, k)))[cluster]
 
@@ -47,8 +47,8 @@ class Hierarchy:
 
     def labeler(self, ks: Sequence[int]) -> Labeler:
         """Label rows with their cluster in each of the cuts ``ks``."""
-        anchors, cuts = self.cells.anchors, np.reshape([self.cut(k) for k in ks], (len(ks), len(self.cells)))
-        return lambda block: list(cuts[:, nearest(block.x, anchors)])
+        clusters = self.cells.locate.looking_up(np.reshape([self.cut(k) for k in ks], (len(ks), len(self.cells))))
+        return lambda block: list(np.ascontiguousarray(clusters(block.x)))
 
     def dendrogram(self, spark: SparkSession, n_leaves: int = DENDROGRAM_LEAVES) -> DataFrame:
         """The top of the tree: ``n_leaves`` leaf groups, then the merges that join them."""
@@ -71,7 +71,13 @@ class Hierarchy:
         return small_table(spark, rows, DENDROGRAM_SCHEMA)
 
 
-def build_hierarchy(cells: Cells) -> Hierarchy:
+def hierarchy_of(points: Points, cells: Mapping[int, Cells] | None = None) -> Hierarchy:
+    """The hierarchy of ungrouped points, from their ``cells`` if those are at hand."""
+    cells = build_cells(points) if cells is None else cells
+    return _merge(cells.get(UNGROUPED, Cells.of_no_points(points.dimensions)))
+
+
+def _merge(cells: Cells) -> Hierarchy:
     """Merge the cells by following chains of nearest neighbours until two point at each other."""
     weights, means = cells.moments[:, 0].copy(), centroids(cells.moments).T.copy()
     merged_away = np.zeros(len(cells))
@@ -97,7 +103,7 @@ def build_hierarchy(cells: Cells) -> Hierarchy:
         weights[kept] += weights[tip]
         merged_away[tip] = np.inf
     found.sort(key=lambda merge: merge[0])
-    return Hierarchy(cells, tuple((left, right) for _, left, right in found))
+    return Hierarchy(cells, tuple((kept, absorbed) for _, kept, absorbed in found))
 
 
 def _added_inertia(weight: float, mean: np.ndarray, weights: np.ndarray, means: np.ndarray) -> np.ndarray:

@@ -1,137 +1,82 @@
-"""What follows from the features' covariance: correlation, collinearity and principal components.
+"""What follows from the covariance of raw spend: correlation and collinearity.
 
-One aggregation reduces the rows to a features-by-features matrix; the algebra runs on that.
+One aggregation reduces the rows to exact sums of products. The algebra runs on that
+features-by-features matrix in fractions, so nearly collinear features lose no digits.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from fractions import Fraction
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES, STRONG_CORRELATION, VIF_LEVELS
-from spendstrata.functions.columns import double_sql, level
-from spendstrata.operators.reshape import summarize_each
-from spendstrata.sources.small import collect_small, small_table
+from spendstrata.functions.columns import level
+from spendstrata.sources.small import small_table
 
-# A fit that leaves no more of the variance than this is perfect; figures this close are tied.
+# A fit that leaves no more of the variance than this counts as perfect.
 PERFECT_FIT = 1e-12
-TIED_WITHIN = 1e-12
 
 
 @dataclass(frozen=True)
 class Covariance:
-    """Population covariances; the row and column of a constant feature are exactly zero."""
+    """Population covariances, as a matrix of fractions in the order of ``features``."""
 
     features: tuple[str, ...]
     matrix: np.ndarray
 
-    @property
-    def varying(self) -> np.ndarray:
-        return np.diag(self.matrix) > 0
+    def correlation(self, a: int, b: int) -> float | None:
+        """Pearson's r; undefined if either feature is constant."""
+        shared, own = self.matrix[a, b], self.matrix[a, a] * self.matrix[b, b]
+        return math.copysign(math.sqrt(shared**2 / own), shared) if own else None
 
-    @property
-    def correlation(self) -> np.ndarray:
-        """Pearson correlations; NaN where a feature is constant."""
-        spread = np.where(self.varying, np.sqrt(np.diag(self.matrix)), np.nan)
-        return np.clip(self.matrix / np.outer(spread, spread), -1.0, 1.0)
+    def unexplained(self, target: int) -> float:
+        """1 - R² of a feature's least-squares fit on all others; 0 for a constant feature."""
+        residual = self.matrix
+        for other in range(len(residual)):
+            if other != target and residual[other, other]:
+                residual = residual - np.outer(residual[other], residual[other]) / residual[other, other]
+        return float(residual[target, target] / (self.matrix[target, target] or 1))
 
 
 def measure_covariance(frame: DataFrame, features: Sequence[str] = FEATURES) -> Covariance:
-    measures = {
-        name: {
-            "varies": "coalesce(min({0}) < max({0}), false)",
-            "onward": f"array({', '.join(f'covar_pop({{0}}, `{other}`)' for other in features[place:])})",
-        }
-        for place, name in enumerate(features)
-    }
-    upper = np.zeros((len(features), len(features)))
-    varies = np.zeros(len(features))
-    for row in collect_small(summarize_each(frame, measures).where("varies")):
-        place = row.feature_no - 1
-        upper[place, place:], varies[place] = row.onward, 1.0
-    return Covariance(tuple(features), (upper + np.triu(upper, 1).T) * np.outer(varies, varies))
-
-
-def _first_highest(values: np.ndarray) -> int:
-    """The place of the highest value, where rounding errors do not break ties."""
-    return int(np.argmax(np.isclose(values, np.nanmax(values), rtol=TIED_WITHIN, atol=0.0)))
+    """The covariance of non-null 32-bit integer columns."""
+    factors = ("1", *features)
+    pairs = combinations_with_replacement(factors, 2)
+    sums = frame.selectExpr(*(f"sum(cast(bigint({a}) * {b} AS decimal(28, 0)))" for a, b in pairs)).first()
+    n_rows, upper = int(sums[0] or 1), np.triu_indices(len(factors))
+    means = np.empty((len(factors), len(factors)), dtype=object)
+    means[upper] = means.T[upper] = [Fraction(int(total or 0), n_rows) for total in sums]
+    return Covariance(tuple(features), means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
 
 
 def correlation_pairs(spark: SparkSession, covariance: Covariance) -> DataFrame:
     """Every pair of features with its correlation, flagged if strong."""
-    names, correlation = covariance.features, covariance.correlation
-    rows = []
-    for a, b in combinations(range(len(names)), 2):
-        r = float(correlation[a, b])
-        rows.append((names[a], names[b], None if np.isnan(r) else r, abs(r) >= STRONG_CORRELATION))
-    return small_table(spark, rows, "feature_a string, feature_b string, r double, is_strong boolean")
+    pairs = combinations(enumerate(covariance.features), 2)
+    rows = [(first, second, covariance.correlation(a, b)) for (a, first), (b, second) in pairs]
+    is_strong = F.coalesce(F.abs("r") >= STRONG_CORRELATION, F.lit(False))
+    return small_table(spark, rows, "feature_a string, feature_b string, r double").withColumn("is_strong", is_strong)
 
 
 def closest_features(spark: SparkSession, covariance: Covariance) -> DataFrame:
-    """For each feature, the other one that it correlates with most strongly."""
-    correlation = covariance.correlation
-    np.fill_diagonal(correlation, np.nan)
+    """For each feature, the other one that it correlates with most strongly; the first on ties."""
     rows = []
-    for name, own in zip(covariance.features, correlation):
-        if np.isnan(own).all():
-            rows.append((name, None, None))
-        else:
-            closest = _first_highest(np.abs(own))
-            rows.append((name, covariance.features[closest], own[closest]))
+    for a, name in enumerate(covariance.features):
+        others = [(other, covariance.correlation(a, b)) for b, other in enumerate(covariance.features) if b != a]
+        defined = [(other, r) for other, r in others if r is not None]
+        rows.append((name, *max(defined, key=lambda entry: abs(entry[1]), default=(None, None))))
     return small_table(spark, rows, "feature string, closest_feature string, closest_r double")
 
 
 def variance_inflation(spark: SparkSession, covariance: Covariance) -> DataFrame:
     """Each feature's variance inflation factor, 1 / (1 - R²) of its fit on the other features."""
-    correlation, varying = covariance.correlation, np.flatnonzero(covariance.varying)
-    factors = np.full(len(covariance.features), np.inf)
-    for target in varying:
-        others = varying[varying != target]
-        shared = correlation[others, target]
-        slopes = np.linalg.lstsq(correlation[np.ix_(others, others)], shared, rcond=PERFECT_FIT / 10)[0]
-        unexplained = 1.0 - shared @ slopes
-        if unexplained > PERFECT_FIT:
-            factors[target] = 1.0 / unexplained
-    highest = covariance.features[_first_highest(factors)]
-    return small_table(spark, zip(covariance.features, factors), "feature string, vif double").withColumns(
+    shares = map(covariance.unexplained, range(len(covariance.features)))
+    factors = {name: 1 / share if share > PERFECT_FIT else math.inf for name, share in zip(covariance.features, shares)}
+    highest = max(factors, key=factors.get)
+    return small_table(spark, factors.items(), "feature string, vif double").withColumns(
         {"vif_level": level(F.col("vif"), VIF_LEVELS), "is_highest_vif": F.col("feature") == highest}
     )
-
-
-@dataclass(frozen=True)
-class Projection:
-    """Leading principal axes of centred features, each signed so its strongest loading is positive."""
-
-    features: tuple[str, ...]
-    axes: np.ndarray
-    variance_ratios: tuple[float | None, ...]
-
-    def with_scores(self, centred: DataFrame) -> DataFrame:
-        """Add each row's coordinates on the axes: ``pc1``, ``pc2`` and so on."""
-        scores = {
-            f"pc{number}": " + ".join(f"{name} * {double_sql(x)}" for name, x in zip(self.features, axis))
-            for number, axis in enumerate(self.axes, start=1)
-        }
-        return centred.withColumns({name: F.expr(sql) for name, sql in scores.items()})
-
-    def loadings(self, spark: SparkSession) -> DataFrame:
-        rows = [
-            (number, name, axis[place], ratio, place == _first_highest(np.abs(axis)))
-            for number, (axis, ratio) in enumerate(zip(self.axes, self.variance_ratios), start=1)
-            for place, name in enumerate(self.features)
-        ]
-        schema = "component int, feature string, loading double, explained_variance_ratio double, is_strongest boolean"
-        return small_table(spark, rows, schema)
-
-
-def fit_projection(centred: DataFrame, features: Sequence[str] = FEATURES, components: int = 2) -> Projection:
-    matrix = measure_covariance(centred, features).matrix
-    variances, vectors = np.linalg.eigh(matrix)
-    leading = np.argsort(-variances, kind="stable")[:components]
-    axes = np.array([axis * np.sign(axis[_first_highest(np.abs(axis))]) for axis in vectors.T[leading]])
-    total = np.trace(matrix)
-    ratios = tuple(float(max(variance, 0.0) / total) if total else None for variance in variances[leading])
-    return Projection(tuple(features), axes, ratios)

@@ -1,67 +1,106 @@
 """Tables that describe each feature's distribution, and that charts are drawn from.
 
-A *stage* is the scale that spend is looked at on: ``raw``, ``log`` (ln(1 + spend)) or ``scaled``.
-The size of every result is independent of the number of accounts.
+The size of every result, and of every table broadcast here, depends on the features alone.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendstrata.config import CHANNEL_NAMES, CHART_BINS, DENSITY_POINTS, FEATURES, SKEW_LEVELS
-from spendstrata.functions.columns import by_feature, channel_name, equal_width_bin_sql, level
-from spendstrata.functions.statistics import ADJUSTED_SKEWNESS, MEAN, SAMPLE_STD, zero_if_negligible
-from spendstrata.operators.ordering import interpolate, order_statistics
-from spendstrata.operators.reshape import summarize, value_counts
-from spendstrata.operators.scaling import Scaler, log_transform
-from spendstrata.sources.small import collect_small, small_table
+from spendstrata.config import CHANNEL_NAMES, CHART_BINS, DENSITY_POINTS, SKEW_LEVELS
+from spendstrata.functions.columns import channel_name, equal_width_bin_sql, level
+from spendstrata.functions.statistics import zero_if_negligible
+from spendstrata.operators.covariance import closest_features
+from spendstrata.operators.frequencies import SpendStatistics, stage_value
+from spendstrata.sources.small import collect_small
 
 # Farther from a value than this many bandwidths, its bell is below 1e-170 of its peak.
 BELL_REACH = 28
 
-_AXES_SCHEMA = "stage string, feature string, feature_no int, n_accounts bigint, low double, high double, std double"
-_STAGE_VALUE = "if(stage = 'log', log1p(value), value)"
+# Means of a smaller magnitude are rounding errors of zero.
+MEAN_RESOLUTION = 1e-9
 
 
-def _axes(accounts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Extent and spread of each feature at the raw and the log stage: two rows per feature."""
-    summary = summarize(
-        accounts,
-        features,
-        n_accounts="count(*)",
-        low="double(min({0}))",
-        high="double(max({0}))",
-        std="stddev_samp({0})",
-        log_std="stddev_samp(log1p({0}))",
+def feature_summary(statistics: SpendStatistics) -> DataFrame:
+    """Centre, spread and extremes of each feature's raw spend, and the feature it correlates with most."""
+    closest = closest_features(statistics.accounts.sparkSession, statistics.covariance())
+    return (
+        statistics.moments()
+        .where("stage = 'raw'")
+        .join(statistics.quartiles(), "feature", "left")
+        .selectExpr("feature", "n_accounts", "mean", "std", "int(low) AS min_value", "median", "int(high) AS max_value")
+        .join(closest, "feature")
     )
-    both = "stack(2, 'raw', low, high, std, 'log', log1p(low), log1p(high), log_std) AS (stage, low, high, std)"
-    axes = (
-        summary.where("n_accounts > 0")
-        .selectExpr("feature", "feature_no", "n_accounts", both)
-        .select("stage", "feature", "feature_no", "n_accounts", "low", "high", "std")
+
+
+def describe_stages(statistics: SpendStatistics) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of logged and of standardized spend."""
+    logged = statistics.moments().where("stage = 'log'").join(statistics.quartiles(F.log1p), "feature", "left")
+    # Standardizing is linear in the logged values, so it carries over to their statistics.
+    divisor = "if(low = high, 1D, std * sqrt(1 - try_divide(1, n_accounts)))"
+    staged = logged.selectExpr(
+        "* EXCEPT (stage)", f"stack(2, 'log', 0D, 1D, 'scaled', mean, {divisor}) AS (stage, origin, unit)"
+    )
+    places = {"min_value": "low", "p25": "q1", "p50": "median", "p75": "q3", "max_value": "high"}
+    return staged.selectExpr(
+        "stage",
+        "feature",
+        "n_accounts",
+        f"if(abs(mean - origin) < {MEAN_RESOLUTION}D, 0D, mean) AS mean",
+        "std / unit AS std",
+        *(f"({source} - origin) / unit AS {name}" for name, source in places.items()),
+    )
+
+
+def skewness(statistics: SpendStatistics) -> DataFrame:
+    """Each feature's adjusted skewness, with its level and its rank from most right-skewed."""
+    ranking = Window.partitionBy("stage").orderBy(F.desc(F.round("skewness", 10)), "feature_no")
+    return (
+        statistics.moments()
+        .where("stage = 'raw'")
+        .select(
+            "feature",
+            "skewness",
+            level(F.abs("skewness"), SKEW_LEVELS).alias("skew_level"),
+            F.row_number().over(ranking).alias("skew_rank"),
+        )
+    )
+
+
+def skew_reduction(statistics: SpendStatistics) -> DataFrame:
+    """Skewness before and after the log transform, and whether it is still high."""
+    before, after = (F.expr(f"max(if(stage = '{stage}', skewness, NULL))") for stage in ("raw", "log"))
+    return (
+        statistics.moments()
+        .groupBy("feature")
+        .agg(
+            F.bround(before, 2).alias("skew_before"),
+            F.bround(after, 2).alias("skew_after"),
+            F.bround(before - after, 2).alias("improvement"),
+        )
+        .withColumn("still_skewed", F.abs("skew_after") > SKEW_LEVELS[1])
     )
-    return small_table(accounts.sparkSession, collect_small(axes), _AXES_SCHEMA)
 
 
-def histograms(accounts: DataFrame, features: Sequence[str] = FEATURES, bins: int = CHART_BINS) -> DataFrame:
+def histograms(statistics: SpendStatistics, bins: int = CHART_BINS) -> DataFrame:
     """Equal-width histograms from minimum to maximum at the raw and log stage, empty bins included."""
 
     def edge(number: str) -> str:
         return f"if({number} = {bins}, high, low + (high - low) * ({number}) / {bins})"
 
     padding = "if(low = high, 0.5D, 0D)"
-    axes = _axes(accounts, features).selectExpr(
+    axes = statistics.moments().selectExpr(
         "stage", "feature", "feature_no", f"low - {padding} AS low", f"high + {padding} AS high"
     )
     # Division can round a value across an edge, so the guess is checked against the reported edges.
     checked = f"guess - int(x < {edge('guess')}) + int(guess < {bins - 1} AND x >= {edge('guess + 1')})"
     filled = (
-        value_counts(accounts, features)
+        statistics.counts()
         .join(F.broadcast(axes), "feature_no")
-        .withColumn("x", F.expr(_STAGE_VALUE))
+        .withColumn("x", stage_value())
         .withColumn("guess", F.expr(f"least(int({bins} * (x - low) / (high - low)), {bins - 1})"))
         .selectExpr("stage", "feature", "low", "high", f"{checked} AS bin", "n")
     )
@@ -76,16 +115,14 @@ def histograms(accounts: DataFrame, features: Sequence[str] = FEATURES, bins: in
     )
 
 
-def density_curves(
-    accounts: DataFrame, features: Sequence[str] = FEATURES, points: int = DENSITY_POINTS
-) -> DataFrame:
+def density_curves(statistics: SpendStatistics, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth, on an even grid, at the raw and log stage.
 
     Each distinct value adds its bell once, weighted by its count, to the grid points it reaches.
     """
-    last = points - 1
+    last, counts = points - 1, statistics.counts()
     axes = (
-        _axes(accounts, features)
+        statistics.moments()
         .where("low < high")
         .withColumn("bandwidth", F.expr("std * pow(n_accounts, -0.2D)"))
         .withColumn("step", F.expr(f"(high - low) / {last}"))
@@ -95,10 +132,9 @@ def density_curves(
     reached = f"""sequence(int(greatest(floor((centre - low - {BELL_REACH} * bandwidth) / step), 0)),
                            int(least(ceil((centre - low + {BELL_REACH} * bandwidth) / step), {last})))"""
     heights = (
-        value_counts(accounts, features)
-        .repartition(accounts.sparkSession.sparkContext.defaultParallelism, "value")
+        counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "value")
         .join(F.broadcast(axes), "feature_no")
-        .withColumn("centre", F.expr(_STAGE_VALUE))
+        .withColumn("centre", stage_value())
         .withColumn("point_no", F.explode(F.expr(reached)))
         .withColumn("distance", F.expr(f"({position} - centre) / bandwidth"))
         .groupBy("curve", "point_no")
@@ -107,7 +143,7 @@ def density_curves(
     density = F.expr("coalesce(height, 0) / (n_accounts * bandwidth)") / math.sqrt(2 * math.pi)
     return (
         axes.withColumn("point_no", F.expr(f"explode(sequence(0, {last}))"))
-        .join(heights, ["curve", "point_no"], "left")
+        .join(F.broadcast(heights), ["curve", "point_no"], "left")
         .select(
             "stage",
             "feature",
@@ -119,84 +155,29 @@ def density_curves(
     )
 
 
-def describe_stages(accounts: DataFrame, scaler: Scaler) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles at the log and scaled stage."""
-    names = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    features = scaler.features
-    moments = summarize(
-        log_transform(accounts, features),
-        features,
-        n_accounts="count(*)",
-        mean=MEAN,
-        std=SAMPLE_STD,
-        min_value="min({0})",
-        max_value="max({0})",
-    )
-    quartiles = interpolate(order_statistics(accounts, features, list(names.values())), features, names, scale=F.log1p)
-    # Standardizing is linear in the logged values, so it carries over to their statistics.
-    staged = moments.join(quartiles, ["feature", "feature_no"], "left").select(
-        "*",
-        F.stack(
-            F.lit(2),
-            *(F.lit("log"), F.lit(0.0), F.lit(1.0)),
-            *(F.lit("scaled"), by_feature(scaler.means), by_feature(scaler.divisors)),
-        ).alias("stage", "origin", "unit"),
-    )
-    return staged.selectExpr(
-        "stage",
-        "feature",
-        "n_accounts",
-        "if(abs((mean - origin) / unit) < 1e-9D, 0D, (mean - origin) / unit) AS mean",
-        "std / unit AS std",
-        *(f"({name} - origin) / unit AS {name}" for name in ("min_value", *names, "max_value")),
-    )
-
-
-def skewness(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Each feature's adjusted skewness, with its level and its rank from most right-skewed."""
-    ranking = Window.partitionBy("n_accounts").orderBy(F.desc("skewness"), "feature_no")
-    return summarize(accounts, features, n_accounts="count(*)", skewness=ADJUSTED_SKEWNESS).select(
-        "feature",
-        "skewness",
-        level(F.abs("skewness"), SKEW_LEVELS).alias("skew_level"),
-        F.row_number().over(ranking).alias("skew_rank"),
-    )
-
-
-def skew_reduction(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Skewness before and after the log transform, and whether it is still high."""
-    both = summarize(accounts, features, before=ADJUSTED_SKEWNESS, after=ADJUSTED_SKEWNESS.format("log1p({0})"))
-    return both.select(
-        "feature",
-        F.bround("before", 2).alias("skew_before"),
-        F.bround("after", 2).alias("skew_after"),
-        F.bround(F.col("before") - F.col("after"), 2).alias("improvement"),
-        (F.abs(F.bround("after", 2)) > SKEW_LEVELS[1]).alias("still_skewed"),
-    )
-
-
-def with_bins(frame: DataFrame, columns: Sequence[str], bins: int = CHART_BINS) -> DataFrame:
-    """Add ``<column>_bin``: the equal-width bin between the column's extremes."""
-    extremes = collect_small(summarize(frame, columns, low="min({0})", high="max({0})"))
+def with_bins(frame: DataFrame, extremes: Mapping[str, tuple[float, float]], bins: int = CHART_BINS) -> DataFrame:
+    """Add ``<column>_bin``: the equal-width bin between the ``extremes`` of each column."""
     return frame.withColumns(
-        {f"{row.feature}_bin": F.expr(equal_width_bin_sql(row.feature, row.low, row.high, bins)) for row in extremes}
+        {f"{name}_bin": F.expr(equal_width_bin_sql(name, low, high, bins)) for name, (low, high) in extremes.items()}
     )
 
 
-def pair_bins(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def pair_bins(statistics: SpendStatistics) -> DataFrame:
     """Two-way binned counts per named channel for every pair of features, each with itself too."""
-    pairs = list(combinations_with_replacement(features, 2))
+    extremes = {row.feature: (row.low, row.high) for row in collect_small(statistics.moments().where("stage = 'raw'"))}
+    pairs = list(combinations_with_replacement(statistics.features, 2))
     cells = ", ".join(f"{a}_bin * {CHART_BINS} + {b}_bin" for a, b in pairs)
     counts = (
-        with_bins(accounts, features)
+        with_bins(statistics.accounts, extremes)
         .where(F.col("channel_code").isin(*CHANNEL_NAMES))
         .selectExpr("channel_code", f"posexplode(array({cells})) AS (pair_no, cell)")
         .groupBy("pair_no", "channel_code", "cell")
         .agg(F.count("*").alias("n_accounts"))
     )
-    return counts.withColumn("feature_no", F.col("pair_no") + 1).select(
-        by_feature([a for a, _ in pairs]).alias("feature_a"),
-        by_feature([b for _, b in pairs]).alias("feature_b"),
+    first_names, second_names = (F.lit(list(names)) for names in zip(*pairs))
+    return counts.select(
+        first_names[F.col("pair_no")].alias("feature_a"),
+        second_names[F.col("pair_no")].alias("feature_b"),
         channel_name().alias("channel_name"),
         F.expr(f"int(cell div {CHART_BINS}) AS bin_a"),
         F.expr(f"cell % {CHART_BINS} AS bin_b"),

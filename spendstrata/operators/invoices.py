@@ -24,6 +24,14 @@ def is_late() -> Column:
     return F.expr(f"booked_at > invoiced_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
 
 
+def is_incomplete() -> Column:
+    return F.expr("account_id IS NULL OR category IS NULL OR amount_cents IS NULL OR invoiced_at IS NULL")
+
+
+def has_no_negative_sum() -> Column:
+    return F.least(*CENTS_COLUMNS) >= 0
+
+
 def _fault() -> Column:
     return (
         F.when(F.isnull("account_id"), "no_account")
@@ -34,22 +42,18 @@ def _fault() -> Column:
     )
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """Each complete line of a known category once, with that category as ``feature``."""
-    usable = (
-        lines.where("account_id IS NOT NULL AND amount_cents IS NOT NULL AND invoiced_at IS NOT NULL")
-        .select(
-            "line_id",
-            "account_id",
-            cleaned_category().alias("feature"),
-            "amount_cents",
-            "invoiced_at",
-            is_late().alias("is_late"),
-        )
+def usable_deliveries(lines: DataFrame, *further: Column) -> DataFrame:
+    """The complete rows of a known category, with that category as ``feature`` and any ``further`` columns."""
+    return (
+        lines.where(~is_incomplete())
+        .select("line_id", "account_id", cleaned_category().alias("feature"), "amount_cents", "invoiced_at", *further)
         .where(F.col("feature").isin(*FEATURES))
     )
-    # Redelivered rows are equal throughout. Whole rows are faster to compare, but ids are less to remember.
-    return usable.dropDuplicates(["line_id"]) if lines.isStreaming else usable.distinct()
+
+
+def usable_lines(lines: DataFrame) -> DataFrame:
+    """Each of the ``usable_deliveries`` once. Redelivered rows are equal throughout."""
+    return usable_deliveries(lines).distinct()
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def annual_spend(usable: DataFrame) -> DataFrame:
     return (
         usable.groupBy("account_id", F.year("invoiced_at").alias("invoice_year"))
         .agg(F.count("*").alias("n_lines"), *sums)
-        .withColumn("is_valid", F.least(*CENTS_COLUMNS) >= 0)
+        .withColumn("is_valid", has_no_negative_sum())
     )
 
 

@@ -5,40 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.sources.small import is_small
+from spendstrata.session import cut_lineage
+from spendstrata.sources.small import can_broadcast
 
-MAX_BROADCAST_ROWS = 500_000
-LOOKUP_COPIES = 64
+# A key with more rows than this is kept out of the shuffle, as are at most this many such keys.
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 100_000
 
 
 def attach_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", n_rows: str | None = None
 ) -> DataFrame:
-    """Left-join a ``lookup`` with one row per key onto ``rows``.
+    """Join a ``lookup`` with one row per key onto ``rows``.
 
-    A small lookup is broadcast. A larger one is copied under several salts, and the rows of a hot
-    key are spread over those by their ``spread_by`` column.
+    A small lookup is broadcast. Of a larger one only the entries of the busiest keys are, and the
+    other rows meet it in an ordinary join. If the lookup has a column with each key's number of
+    rows, naming it as ``n_rows`` saves counting them.
     """
-    if is_small(lookup, max_broadcast_rows):
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(LOOKUP_COPIES)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+    keys, lookup = list(keys), cut_lineage(lookup)
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    sizes = lookup.select(*keys, F.col(n_rows).alias("count")) if n_rows else rows.groupBy(*keys).count()
+    busiest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    hot_keys = F.broadcast(cut_lineage(busiest.select(*keys)))
+    hot = rows.join(hot_keys, keys, "left_semi").join(F.broadcast(lookup.join(hot_keys, keys, "left_semi")), keys, how)
+    return rows.join(hot_keys, keys, "left_anti").join(lookup, keys, how).unionByName(hot)
 
 
 def unmatched_accounts(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
     """List the accounts that only one of two tables holds: ``(account_id, only_in)``."""
-    sides = [
-        side.select("account_id", F.lit(name).alias(column))
-        for side, name, column in zip((left, right), names, ("left_name", "right_name"))
-    ]
     return (
-        sides[0]
-        .join(sides[1], "account_id", "full")
+        left.select("account_id", F.lit(names[0]).alias("left_name"))
+        .join(right.select("account_id", F.lit(names[1]).alias("right_name")), "account_id", "full")
         .where("left_name IS NULL OR right_name IS NULL")
         .select("account_id", F.coalesce("left_name", "right_name").alias("only_in"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstrata.config import CHANNEL_NAMES, FEATURE_TITLES, FEATURES
-from spendstrata.functions.columns import channel_name, feature_title, percentage
-from spendstrata.operators.profiles import SEGMENT
+from spendstrata.functions.columns import feature_title, percentage
+from spendstrata.operators.profiles import MEAN_SPEND, SEGMENT, share_within
 
 
 class Kind(NamedTuple):
@@ -26,25 +26,36 @@ OTHER_ACTION_CODE = "top_category_offers"
 OTHER_ACTION = "Aim offers at %s and %s"
 
 
-def characterize(means: DataFrame, context: DataFrame) -> DataFrame:
-    """One row per segment with its leading features, channel, value, name and action.
-
-    Takes ``segment_means`` and ``context_counts``.
-    """
-    leading = (
-        means.groupBy(*SEGMENT, "n_accounts", "pct")
-        .agg(
-            F.expr("sort_array(collect_list(struct(-mean_spend, feature_no, feature, mean_spend))) AS ranked"),
-            F.sum("mean_spend").cast("double").alias("total_mean_spend"),
-        )
-        .selectExpr(
-            "* EXCEPT (ranked)",
-            "ranked[0].feature AS first_feature",
-            "ranked[1].feature AS second_feature",
-            "double(ranked[0].mean_spend) AS first_mean",
-            "double(ranked[1].mean_spend) AS second_mean",
-        )
+def characterize(sums: DataFrame) -> DataFrame:
+    """From ``segment_sums``, one row per segment with its leading features, channel, value, name and action."""
+    means = {name: MEAN_SPEND.format(name) for name in FEATURES}
+    # Both arrays are sorted from the largest, with the earlier feature or the lower code first on ties.
+    spends = ", ".join(
+        f"struct({mean} AS mean, {-place} AS precedence, '{name}' AS name)"
+        for place, (name, mean) in enumerate(means.items())
     )
+    channels = ", ".join(
+        f"struct(sum(if(channel_code = {code}, n, 0)) AS n, {-code} AS precedence, '{name}' AS name)"
+        for code, name in CHANNEL_NAMES.items()
+    )
+    ranked = sums.groupBy(*SEGMENT).agg(
+        F.sum("n").alias("n_accounts"),
+        F.expr(f"double({' + '.join(means.values())}) AS total_mean_spend"),
+        F.expr(f"sort_array(array({spends}), false) AS spends"),
+        F.expr(f"sort_array(array({channels}), false) AS channels"),
+        F.sum(F.when(F.col("channel_code").isin(*CHANNEL_NAMES), F.col("n"))).alias("n_with_channel"),
+    )
+    leading = ranked.withColumns(
+        {
+            "pct": share_within("k"),
+            "first_feature": F.expr("spends[0].name"),
+            "second_feature": F.expr("spends[1].name"),
+            "first_mean": F.expr("double(spends[0].mean)"),
+            "second_mean": F.expr("double(spends[1].mean)"),
+            "majority_channel": F.expr("if(n_with_channel > 0, channels[0].name, NULL)"),
+            "majority_pct": percentage(F.expr("channels[0].n"), F.col("n_with_channel")),
+        }
+    ).drop("spends", "channels", "n_with_channel")
     total, same_k = F.col("total_mean_spend"), Window.partitionBy("k")
     is_highest = total == F.max(total).over(same_k)
     titles = dict(zip(FEATURES, FEATURE_TITLES))
@@ -52,7 +63,7 @@ def characterize(means: DataFrame, context: DataFrame) -> DataFrame:
         ["/".join(titles[name] for name in kind.leading_features) for kind in KNOWN_KINDS],
         F.concat_ws("/", feature_title("first_feature"), feature_title("second_feature")),
     )
-    return leading.join(_majority_channels(context), SEGMENT, "left").withColumns(
+    return leading.withColumns(
         {
             "segment_name": F.concat("majority_channel", F.lit(" "), categories, F.lit(" Buyers")),
             "spend_level": F.when(is_highest, "higher-total-spend").otherwise("lower-total-spend"),
@@ -104,21 +115,6 @@ def value_statements(segments: DataFrame) -> DataFrame:
     )
 
 
-def _majority_channels(context: DataFrame) -> DataFrame:
-    """Each segment's commonest named channel, the lowest code on ties, and its share of those."""
-    return (
-        context.where(F.col("channel_code").isin(*CHANNEL_NAMES))
-        .groupBy(*SEGMENT, "channel_code")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*SEGMENT)
-        .agg(
-            F.expr("max_by(channel_code, struct(n, -channel_code)) AS channel_code"),
-            percentage(F.max("n"), F.sum("n")).alias("majority_pct"),
-        )
-        .select(*SEGMENT, channel_name().alias("majority_channel"), "majority_pct")
-    )
-
-
 def _per_kind(values: list[str], otherwise: Column) -> Column:
     """The entry of ``values`` for the segment's known kind, if it is of one."""
     matches = (

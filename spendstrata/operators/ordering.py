@@ -5,19 +5,26 @@ buckets and the distinct values in each. Bucket sizes say how many rows precede
 the counted values of one bucket are ever sorted together, however many rows share a group or value.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstrata.functions.columns import by_feature, double_sql
-from spendstrata.operators.joins import MAX_BROADCAST_ROWS, attach_lookup
+from spendstrata.operators.joins import attach_lookup
 from spendstrata.operators.reshape import melt
 from spendstrata.session import cut_lineage
-from spendstrata.sources.small import is_small
+from spendstrata.sources.small import can_broadcast
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+# A rising function of a value, such as its logarithm.
+Scale = Callable[[Column], Column]
+
+
+def unchanged(value: Column) -> Column:
+    return value
+
 
 def _with_bucket(values: DataFrame) -> DataFrame:
     return values.withColumn("bucket", F.expr("coalesce(bigint(signum(value) * sqrt(abs(double(value)))), 0)"))
@@ -33,37 +40,34 @@ def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], size: Column) -> Da
     )
 
 
-def order_statistics(
-    frame: DataFrame,
-    features: Sequence[str],
-    probabilities: Sequence[float],
-    by: Sequence[str] = (),
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def order_statistics(counts: DataFrame, probabilities: Iterable[float], by: Sequence[str] = ()) -> DataFrame:
     """Find the two values around position ``p * (n - 1)`` of each whole-number feature.
 
-    One pass counts the buckets, a second counts the values in those that hold a wanted position.
-    Returns ``(*by, feature_no, p, lower, upper, fraction)``. Nulls are skipped.
+    Takes rows of ``(*by, feature_no, value, n)``, in which a value may recur, and returns
+    ``(*by, feature_no, p, lower, upper, fraction)``. One pass counts the buckets, a second counts the
+    values in those that hold a wanted position. Nulls are skipped.
     """
     keys = [*by, "feature_no"]
     bucket = [*keys, "bucket"]
-    values = _with_bucket(melt(frame, features, by).where("value IS NOT NULL"))
-    wanted = cut_lineage(
-        _bucket_ranges(values, keys, F.count("*"))
-        .withColumn("p", F.expr(f"explode(array({', '.join(map(double_sql, probabilities))}))"))
+    values = _with_bucket(counts.where("value IS NOT NULL"))
+    wanted = (
+        _bucket_ranges(values, keys, F.sum("n"))
+        .withColumn("p", F.explode(F.lit(list(probabilities))))
         .withColumn("position", F.expr("p * (total - 1)"))
         .where("ceil(position) >= bucket_start AND floor(position) < bucket_start + bucket_size")
     )
     # Without groups there are at most two buckets per feature and probability.
-    if not by or is_small(wanted, max_broadcast_rows):
-        counted = values.join(F.broadcast(wanted), bucket).groupBy(*wanted.columns, "value").count()
+    if by:
+        wanted = cut_lineage(wanted)
+    if not by or can_broadcast(wanted):
+        counted = values.join(F.broadcast(wanted), bucket).groupBy(*wanted.columns, "value").agg(F.sum("n").alias("n"))
     else:
-        counted = values.groupBy(*bucket, "value").count().join(wanted, bucket)
+        counted = values.groupBy(*bucket, "value").agg(F.sum("n").alias("n")).join(wanted, bucket)
     in_bucket = Window.partitionBy(*bucket, "p").orderBy("value")
     return (
         counted.repartition(*keys)
-        .withColumn("rank_end", F.col("bucket_start") + F.sum("count").over(in_bucket))
-        .where("ceil(position) >= rank_end - count AND floor(position) < rank_end")
+        .withColumn("rank_end", F.col("bucket_start") + F.sum("n").over(in_bucket))
+        .where("ceil(position) >= rank_end - n AND floor(position) < rank_end")
         .groupBy(*keys, "p")
         .agg(
             F.min("value").alias("lower"),
@@ -78,7 +82,7 @@ def interpolate(
     features: Sequence[str],
     names: Mapping[str, float],
     by: Sequence[str] = (),
-    scale: Callable[[Column], Column] = lambda value: value,
+    scale: Scale = unchanged,
 ) -> DataFrame:
     """Turn order statistics into one column per named quantile.
 
@@ -98,7 +102,8 @@ def exact_quantiles(
     frame: DataFrame, features: Sequence[str], names: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """Linearly interpolated quantiles of whole-number features, one row per group and feature."""
-    return interpolate(order_statistics(frame, features, list(names.values()), by), features, names, by)
+    values = melt(frame, features, by).withColumn("n", F.lit(1))
+    return interpolate(order_statistics(values, names.values(), by), features, names, by)
 
 
 def with_cumulative_shares(counts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -132,7 +137,7 @@ def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     shifts = (
         ranged.groupBy(*by, "range_no")
         .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
-        .select(*by, "range_no", (through_range - F.col("last_serial") - 1).alias("shift"))
+        .select(*by, "range_no", "n", (through_range - F.col("last_serial") - 1).alias("shift"))
     )
-    placed = attach_lookup(ranged, shifts, [*by, "range_no"], spread_by="serial")
+    placed = attach_lookup(ranged, shifts, [*by, "range_no"], n_rows="n")
     return placed.select(*frame.columns, F.expr("serial + shift AS position"))

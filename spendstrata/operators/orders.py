@@ -13,10 +13,10 @@ def spend_by_part_type(
 ) -> DataFrame:
     """Discounted spend per ``o_custkey``, one column per part type.
 
-    Amounts are added as decimals, which makes the sums independent of row order. Lines are summed
-    per order before they meet the orders.
+    Price and discount are taken in whole hundredths, so that their products add up exactly. Lines are
+    summed per order before they meet the orders.
     """
-    amount = "try_cast(l_extendedprice AS decimal(18, 2)) * (1 - try_cast(l_discount AS decimal(12, 2)))"
+    amount = f"{_hundredths_sql('l_extendedprice')} * (100 - {_hundredths_sql('l_discount')})"
     per_order = (
         lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
         .selectExpr("l_orderkey", "p_type", f"{amount} AS amount")
@@ -26,7 +26,7 @@ def spend_by_part_type(
     return (
         per_order.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("o_custkey")
-        .agg(*(F.expr(f"double(coalesce(sum({name}), 0)) AS {name}") for name in part_types))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) / 10000 AS {name}") for name in part_types))
     )
 
 
@@ -38,3 +38,10 @@ def with_customer_context(spend: DataFrame, customer: DataFrame, nation: DataFra
         .join(region, F.col("n_regionkey") == F.col("r_regionkey"))
         .select("c_custkey", "c_mktsegment", "r_name", *spend.columns[1:])
     )
+
+
+def _hundredths_sql(column: str) -> str:
+    """Round half-up, which is slow, only the values that need it. Values that are not finite give null."""
+    return f"""CASE WHEN NOT abs({column}) < double('inf') THEN NULL
+                    WHEN rint({column} * 100) / 100 = {column} THEN rint({column} * 100)
+                    ELSE rint(round({column}, 2) * 100) END"""

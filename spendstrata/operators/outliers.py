@@ -1,159 +1,132 @@
-"""Outliers by the interquartile rule. They are counted and listed, never removed."""
+"""Outliers by the interquartile rule. They are counted and listed, never removed.
+
+A table of *fences* has one row per feature: its quartiles, and the bounds that follow from them.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES, FENCE_IQRS
 from spendstrata.functions.columns import double_sql, percentage
-from spendstrata.operators.ordering import QUARTILES, exact_quantiles, interpolate, order_statistics
-from spendstrata.operators.reshape import summarize, summarize_each
+from spendstrata.operators.frequencies import SpendStatistics
+from spendstrata.operators.ordering import QUARTILES, Scale, unchanged
+from spendstrata.operators.reshape import summarize
 from spendstrata.operators.scaling import Scaler
-from spendstrata.sources.small import collect_small
+from spendstrata.sources.small import collect_small, small_table
 
 # The rank of an estimated quantile is off by at most one in this many rows.
 QUANTILE_SKETCH_ACCURACY = 4000
 
-
-@dataclass(frozen=True)
-class Quartiles:
-    q1: float
-    median: float
-    q3: float
-
-    @property
-    def lower_fence(self) -> str:
-        """SQL for the least value that is no outlier."""
-        return double_sql(self.q1 - FENCE_IQRS * (self.q3 - self.q1))
-
-    @property
-    def upper_fence(self) -> str:
-        """SQL for the greatest value that is no outlier."""
-        return double_sql(self.q3 + FENCE_IQRS * (self.q3 - self.q1))
-
-    def outside(self, column: str) -> str:
-        return f"({column} NOT BETWEEN {self.lower_fence} AND {self.upper_fence})"
-
-
-FeatureQuartiles = dict[str, Quartiles]
-
-
-def exact_quartiles(accounts: DataFrame, features: Sequence[str] = FEATURES) -> FeatureQuartiles:
-    return _by_feature(collect_small(exact_quantiles(accounts, features, QUARTILES)), features)
-
-
-def quartile_sketch(frame: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
-    """Estimate quartiles in one pass with a mergeable sketch per group and feature."""
-    sketched = summarize(
-        frame,
-        features,
-        by,
-        n_accounts="count(*)",
-        estimates=f"percentile_approx({{0}}, array(0.25D, 0.5D, 0.75D), {QUANTILE_SKETCH_ACCURACY})",
-    )
-    estimates = (f"double(estimates[{place}]) AS {name}" for place, name in enumerate(QUARTILES))
-    return sketched.where("n_accounts > 0").selectExpr(*by, "feature", "n_accounts", *estimates)
+ESTIMATED_FENCES_SCHEMA = (
+    "feature string, n_accounts bigint, q1 double, median double, q3 double, "
+    "lower_bound double, upper_bound double, n_outliers bigint"
+)
 
 
-def estimated_quartiles(accounts: DataFrame, features: Sequence[str] = FEATURES) -> FeatureQuartiles:
-    return _by_feature(collect_small(quartile_sketch(accounts, features)), features)
+def with_fences(quartiles: DataFrame) -> DataFrame:
+    reach = FENCE_IQRS * (F.col("q3") - F.col("q1"))
+    return quartiles.withColumns({"lower_bound": F.col("q1") - reach, "upper_bound": F.col("q3") + reach})
 
 
-def _by_feature(rows: Sequence, features: Sequence[str]) -> FeatureQuartiles:
-    """Put quartile rows in column order. A table without rows gets zeros, which nothing reports."""
-    found = {row.feature: Quartiles(row.q1, row.median, row.q3) for row in rows}
-    return {name: found.get(name, Quartiles(0.0, 0.0, 0.0)) for name in features}
+def exact_fences(statistics: SpendStatistics) -> list[Row]:
+    return collect_small(with_fences(statistics.quartiles()))
 
 
-def any_outside(quartiles: FeatureQuartiles) -> str:
-    """SQL that is true for a row with at least one outlying feature."""
-    return " OR ".join(own.outside(name) for name, own in quartiles.items())
+def any_outside_sql(fences: Sequence[Row]) -> str:
+    """SQL that is true for an account with at least one outlying feature."""
+    return " OR ".join(map(_outside_sql, fences)) or "false"
 
 
-def fence_statistics(frame: DataFrame, quartiles: FeatureQuartiles) -> DataFrame:
-    """Everything that follows from the fences, per feature, in one pass over ``frame``."""
-    measures = {
-        name: {
-            "n_accounts": "count(*)",
-            "q1": double_sql(own.q1),
-            "median": double_sql(own.median),
-            "q3": double_sql(own.q3),
-            "lower_bound": own.lower_fence,
-            "upper_bound": own.upper_fence,
-            "whisker_low": f"double(min(if({own.outside(name)}, NULL, {name})))",
-            "whisker_high": f"double(max(if({own.outside(name)}, NULL, {name})))",
-            "n_below": f"count_if({name} < {own.lower_fence})",
-            "n_above": f"count_if({name} > {own.upper_fence})",
-            "n_accounts_flagged": f"count_if({any_outside(quartiles)})",
-        }
-        for name, own in quartiles.items()
-    }
-    summary = summarize_each(frame, measures).where("n_accounts > 0")
-    return summary.withColumn("n_outliers", F.expr("n_below + n_above"))
+def boxes(statistics: SpendStatistics, scaler: Scaler | None = None) -> DataFrame:
+    """The box plot of each feature's raw spend or, given a ``scaler``, of its scaled spend."""
+    measured = _against_fences(statistics, scaler.scale_value if scaler else unchanged)
+    stage = F.lit("scaled" if scaler else "raw").alias("stage")
+    return measured.select(stage, "feature", *QUARTILES, "whisker_low", "whisker_high", "n_below", "n_above")
 
 
-def outlier_summary(fences: DataFrame) -> DataFrame:
-    """The outlier table of ``fence_statistics``."""
-    return fences.select(
+def outlier_summary(statistics: SpendStatistics) -> DataFrame:
+    """Each feature's fences and outliers, beside the number of accounts with any outlying feature."""
+    n_flagged = statistics.accounts.where(any_outside_sql(exact_fences(statistics))).count()
+    n_outliers = F.col("n_below") + F.col("n_above")
+    return _against_fences(statistics).select(
         "feature",
         "q1",
         "q3",
         F.expr("q3 - q1 AS iqr"),
         "lower_bound",
         "upper_bound",
-        "n_outliers",
-        percentage(F.col("n_outliers"), F.col("n_accounts")).alias("pct_outliers"),
-        "n_accounts_flagged",
-    )
-
-
-def boxes(fences: DataFrame, stage: str) -> DataFrame:
-    """The box plot table of ``fence_statistics``."""
-    return fences.select(
-        F.lit(stage).alias("stage"), "feature", *QUARTILES, "whisker_low", "whisker_high", "n_below", "n_above"
-    )
-
-
-def raw_and_scaled_boxes(accounts: DataFrame, scaler: Scaler) -> DataFrame:
-    """Box plot tables before and after scaling, from one search for the order statistics."""
-    features = scaler.features
-    statistics = order_statistics(accounts, features, list(QUARTILES.values()))
-    rows = collect_small(
-        interpolate(
-            statistics.withColumn("is_scaled", F.expr("explode(array(false, true))")),
-            features,
-            QUARTILES,
-            by=["is_scaled"],
-            scale=lambda spend: F.when(F.col("is_scaled"), scaler.scale_value(spend)).otherwise(spend),
-        )
+        n_outliers.alias("n_outliers"),
+        percentage(n_outliers, F.col("n_accounts")).alias("pct_outliers"),
+        F.lit(n_flagged).cast("bigint").alias("n_accounts_flagged"),
     )
-    raw = fence_statistics(accounts, _by_feature([row for row in rows if not row.is_scaled], features))
-    scaled = fence_statistics(scaler.transform(accounts), _by_feature([row for row in rows if row.is_scaled], features))
-    return boxes(raw, "raw").unionByName(boxes(scaled, "scaled"))
 
 
-def outlying_values(accounts: DataFrame, quartiles: FeatureQuartiles) -> DataFrame:
+def outlying_values(statistics: SpendStatistics) -> DataFrame:
     """One row per account and feature outside the fences, with the fence it crosses."""
-    candidates = ", ".join(
-        f"'{name}', {name}, {own.lower_fence}, {own.upper_fence}" for name, own in quartiles.items()
-    )
-    n_outside = " + ".join(f"int({own.outside(name)})" for name, own in quartiles.items())
+    fences = exact_fences(statistics)
+    n_outside = " + ".join(f"int({_outside_sql(own)})" for own in fences) or "0"
+    spends = ", ".join(f"{number}, {name}" for number, name in enumerate(statistics.features, start=1))
     return (
-        accounts.where(any_outside(quartiles))
+        statistics.accounts.where(any_outside_sql(fences))
         .selectExpr(
             "account_id",
             f"{n_outside} AS n_outlying_features",
-            f"stack({len(quartiles)}, {candidates}) AS (feature, spend, low, high)",
+            f"stack({len(statistics.features)}, {spends}) AS (feature_no, spend)",
         )
-        .where("spend NOT BETWEEN low AND high")
+        .join(F.broadcast(with_fences(statistics.quartiles())), "feature_no")
+        .where("spend NOT BETWEEN lower_bound AND upper_bound")
         .selectExpr(
             "account_id",
             "feature",
             "spend",
-            "if(spend < low, 'low', 'high') AS side",
-            "if(spend < low, low, high) AS fence",
+            "if(spend < lower_bound, 'low', 'high') AS side",
+            "if(spend < lower_bound, lower_bound, upper_bound) AS fence",
             "n_outlying_features",
         )
     )
+
+
+def quartile_sketch(frame: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
+    """Estimate quartiles in one pass with a mergeable sketch per group and feature."""
+    sketched = summarize(
+        frame,
+        features,
+        by,
+        n_accounts="count(*)",
+        estimates=f"percentile_approx({{0}}, array(0.25D, 0.5D, 0.75D), {QUANTILE_SKETCH_ACCURACY})",
+    )
+    estimates = (f"double(estimates[{place}]) AS {name}" for place, name in enumerate(QUARTILES))
+    return sketched.where("n_accounts > 0").selectExpr(*by, "feature", "n_accounts", *estimates)
+
+
+def estimated_fences(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Fences from sketched quartiles, with the exact number of values outside them."""
+    fences = collect_small(with_fences(quartile_sketch(accounts, features)))
+    n_outside = accounts.selectExpr(*(f"count_if({_outside_sql(own)})" for own in fences)).first() if fences else ()
+    rows = [(*own, count) for own, count in zip(fences, n_outside)]
+    return small_table(accounts.sparkSession, rows, ESTIMATED_FENCES_SCHEMA)
+
+
+def _outside_sql(fences: Row) -> str:
+    return f"({fences.feature} NOT BETWEEN {double_sql(fences.lower_bound)} AND {double_sql(fences.upper_bound)})"
+
+
+def _against_fences(statistics: SpendStatistics, scale: Scale = unchanged) -> DataFrame:
+    """The fences on a ``scale``, with the values beyond them counted and the last ones within them."""
+    fences = with_fences(statistics.quartiles(scale))
+    inside = "if(x BETWEEN lower_bound AND upper_bound, x, NULL)"
+    return (
+        statistics.counts()
+        .withColumn("x", scale(F.col("value").cast("double")))
+        .join(F.broadcast(fences), "feature_no")
+        .groupBy(*fences.columns)
+        .agg(
+            F.sum("n").alias("n_accounts"),
+            F.expr(f"min({inside}) AS whisker_low"),
+            F.expr(f"max({inside}) AS whisker_high"),
+            F.expr("sum(if(x < lower_bound, n, 0)) AS n_below"),
+            F.expr("sum(if(x > upper_bound, n, 0)) AS n_above"),
+        )
+    )

@@ -4,7 +4,7 @@ Operators here take *members*: account rows with a ``k`` and a ``segment``, one
 segmentation. All segmentations are thereby profiled in the same pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from spendstrata.operators.reshape import summarize
 
 SEGMENT = ["k", "segment"]
 
+# A mean over ``segment_sums``, as a decimal with one place, so that sums of means are exact.
+MEAN_SPEND = "cast(bround(sum({0}) / sum(n), 1) AS decimal(12, 1))"
+
 
 def by_segmentation(labelled: DataFrame, label_columns: Mapping[int, str]) -> DataFrame:
     """Repeat each row for every k, with that k's label as ``segment``, null or not."""
@@ -29,31 +32,26 @@ def as_members(labelled: DataFrame, label_columns: Mapping[int, str]) -> DataFra
     return by_segmentation(labelled, label_columns).where("segment IS NOT NULL")
 
 
-def segment_moments(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The per-segment, per-feature sums from which sizes, means and separation all follow."""
-    return summarize(
-        members,
-        features,
-        SEGMENT,
-        n_accounts="count(*)",
-        total="sum({0})",
-        low="min({0})",
-        high="max({0})",
-        within_squares=SUM_OF_SQUARES,
-    )
+def segment_sums(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Members ``n`` and their spend per segment, channel and region.
 
+    Sizes, means, cross-tabs and names all follow from this table, without another look at the accounts.
+    """
+    spends = (F.sum(name).alias(name) for name in features)
+    return members.groupBy(*SEGMENT, *CODE_COLUMNS).agg(F.count("*").alias("n"), *spends)
 
-def segment_means(moments: DataFrame) -> DataFrame:
-    """Size, share and mean spend. Means are decimals with one place, so that their sums are exact."""
-    all_members = F.sum("n_accounts").over(Window.partitionBy("k", "feature"))
-    return moments.select(
-        *SEGMENT,
-        "feature",
-        "feature_no",
-        "n_accounts",
-        percentage(F.col("n_accounts"), all_members).alias("pct"),
-        F.expr("cast(bround(total / n_accounts, 1) AS decimal(24, 1)) AS mean_spend"),
-    )
+
+def segment_sizes(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*SEGMENT).agg(F.sum("n").alias("n_accounts")).withColumn("pct", share_within("k"))
+
+
+def segment_means(sums: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    return summarize(sums, features, SEGMENT, mean_spend=MEAN_SPEND)
+
+
+def share_within(*columns: str) -> Column:
+    """A row's ``n_accounts`` in percent of those of all rows that agree with it in ``columns``."""
+    return percentage(F.col("n_accounts"), F.sum("n_accounts").over(Window.partitionBy(*columns)))
 
 
 def segment_medians(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -61,11 +59,21 @@ def segment_medians(members: DataFrame, features: Sequence[str] = FEATURES) -> D
     return medians.select(*SEGMENT, "feature", F.bround("median", 1).alias("median_spend"))
 
 
-def feature_separation(moments: DataFrame) -> DataFrame:
+def feature_separation(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Rank the features by a one-way analysis of variance across the segments.
 
     If the segments were fitted on these features, the figures describe them and prove nothing.
     """
+    moments = summarize(
+        members,
+        features,
+        SEGMENT,
+        n_accounts="count(*)",
+        total="sum({0})",
+        low="min({0})",
+        high="max({0})",
+        within_squares=SUM_OF_SQUARES,
+    )
     whole = Window.partitionBy("k", "feature", "feature_no")
     lead = F.col("total") / F.col("n_accounts") - F.sum("total").over(whole) / F.sum("n_accounts").over(whole)
     sums = (
@@ -113,37 +121,28 @@ def high_low_gaps(means: DataFrame) -> DataFrame:
     )
 
 
-def context_counts(members: DataFrame) -> DataFrame:
-    """Members per segment, channel and region, from which both cross-tabs follow."""
-    return members.groupBy(*SEGMENT, *CODE_COLUMNS).agg(F.count("*").alias("n"))
-
-
-def channel_crosstab(context: DataFrame) -> DataFrame:
+def channel_crosstab(sums: DataFrame) -> DataFrame:
     """Segments by named channel; ``is_aligned`` tells that one channel dominates every segment."""
     cells = ", ".join(f"'{name}', if(channel_code = {code}, n, 0)" for code, name in CHANNEL_NAMES.items())
     counts = (
-        context.where(F.col("channel_code").isin(*CHANNEL_NAMES))
+        sums.where(F.col("channel_code").isin(*CHANNEL_NAMES))
         .selectExpr(*SEGMENT, f"stack({len(CHANNEL_NAMES)}, {cells}) AS (channel_name, n)")
         .groupBy(*SEGMENT, "channel_name")
         .agg(F.sum("n").alias("n_accounts"))
     )
     return (
-        counts.withColumn("row_pct", _row_percentage())
+        counts.withColumn("row_pct", share_within(*SEGMENT))
         .withColumn("majority_pct", F.max("row_pct").over(Window.partitionBy(*SEGMENT)))
         .withColumn("is_aligned", F.min("majority_pct").over(Window.partitionBy("k")) > ALIGNED_MAJORITY_PCT)
     )
 
 
-def region_crosstab(context: DataFrame) -> DataFrame:
+def region_crosstab(sums: DataFrame) -> DataFrame:
     """Segments by region, with a cell for every segment and region that occur under a k."""
-    counts = context.groupBy(*SEGMENT, "region_code").agg(F.sum("n").alias("n_accounts"))
+    counts = sums.groupBy(*SEGMENT, "region_code").agg(F.sum("n").alias("n_accounts"))
     grid = counts.select(*SEGMENT).distinct().join(counts.select("k", "region_code").distinct(), "k")
     cells = grid.join(counts, [*SEGMENT, "region_code"], "left").fillna(0, ["n_accounts"])
-    return cells.withColumn("row_pct", _row_percentage())
-
-
-def _row_percentage() -> Column:
-    return percentage(F.col("n_accounts"), F.sum("n_accounts").over(Window.partitionBy(*SEGMENT)))
+    return cells.withColumn("row_pct", share_within(*SEGMENT))
 
 
 def split_of_segments(
@@ -158,24 +157,18 @@ def split_of_segments(
             *(F.expr(f"bround(sum({name}) / count(*), 1) AS {name}") for name in features),
         )
     )
-    size = F.col("n_accounts")
-    return parts.select(
-        primary,
-        secondary,
-        size,
-        percentage(size, F.sum(size).over(Window.partitionBy())).alias("pct_of_all"),
-        percentage(size, F.sum(size).over(Window.partitionBy(primary))).alias("pct_of_primary"),
-        *features,
-    )
+    shares = share_within().alias("pct_of_all"), share_within(primary).alias("pct_of_primary")
+    return parts.select(primary, secondary, "n_accounts", *shares, *features)
 
 
-def top_accounts(members: DataFrame, count: int, features: Sequence[str] = FEATURES) -> DataFrame:
+def top_accounts(
+    labelled: DataFrame, label_columns: Mapping[int, str], count: int, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """The ``count`` highest-spending accounts of each segment, with their share of its spend."""
-    spenders = members.select(
-        *SEGMENT, "account_id", F.expr(" + ".join(f"bigint({name})" for name in features)).alias("total_spend")
-    )
-    totals = spenders.groupBy(*SEGMENT).agg(F.sum("total_spend").alias("segment_spend"))
-    leaders = _first_rows(spenders, count, F.desc("total_spend"))
+    total = " + ".join(f"bigint({name})" for name in features)
+    spenders = labelled.selectExpr("account_id", *label_columns.values(), f"{total} AS total_spend")
+    totals = as_members(spenders, label_columns).groupBy(*SEGMENT).agg(F.sum("total_spend").alias("segment_spend"))
+    leaders = _first_members(spenders, label_columns, count, F.desc("total_spend"))
     return leaders.join(totals, SEGMENT).selectExpr(
         *SEGMENT,
         "place AS spend_rank",
@@ -185,17 +178,26 @@ def top_accounts(members: DataFrame, count: int, features: Sequence[str] = FEATU
     )
 
 
-def sample_segments(members: DataFrame, count: int, seed: int) -> DataFrame:
+def sample_segments(labelled: DataFrame, label_columns: Mapping[int, str], count: int, seed: int) -> DataFrame:
     """Draw ``count`` members of each segment by a hash of their id; ``weight`` undoes the sampling."""
-    sizes = members.groupBy(*SEGMENT).agg(F.expr(f"count(*) / least(count(*), {count}) AS weight"))
-    drawn = _first_rows(members.withColumn("lot", F.xxhash64(F.lit(seed), "k", "account_id")), count, F.col("lot"))
-    return drawn.join(sizes, SEGMENT).drop("lot", "place")
+    weight = F.expr(f"count(*) / least(count(*), {count}) AS weight")
+    weights = as_members(labelled, label_columns).groupBy(*SEGMENT).agg(weight)
+    with_lots = labelled.withColumn("lot", F.xxhash64(F.lit(seed), "account_id"))
+    return _first_members(with_lots, label_columns, count, F.col("lot")).join(weights, SEGMENT).drop("lot", "place")
+
+
+def _first_members(labelled: DataFrame, label_columns: Mapping[int, str], count: int, order: Column) -> DataFrame:
+    """The first ``count`` members of each segment, with their ``place``.
+
+    They are also among the first of those with the same labels throughout, so the accounts are
+    sorted once, not once per k. Spark applies the limit inside every task before rows move.
+    """
 
+    def first(rows: DataFrame, group: Iterable[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "account_id"))
+        return rows.withColumn("place", place).where(f"place <= {count}")
 
-def _first_rows(members: DataFrame, count: int, order: Column) -> DataFrame:
-    """Spark applies such a rank limit inside every task first, so only ``count`` rows per task move."""
-    place = F.row_number().over(Window.partitionBy(*SEGMENT).orderBy(order, "account_id"))
-    return members.withColumn("place", place).where(f"place <= {count}")
+    return first(as_members(first(labelled, label_columns.values()), label_columns), SEGMENT)
 
 
 def silhouette_summary(scored: DataFrame) -> DataFrame:

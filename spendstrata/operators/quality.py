@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import CODE_COLUMNS, FEATURES, VALUE_COLUMNS
 from spendstrata.functions.columns import by_feature, channel_name, names_where
+from spendstrata.operators.joins import attach_lookup
 from spendstrata.operators.reshape import summarize, value_counts
 
-COPY_GROUP_SALTS = 4096
-
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -71,33 +70,16 @@ def estimate_distincts(frame: DataFrame, scope_column: str) -> DataFrame:
 
 
 def repeated_accounts(spend: DataFrame) -> DataFrame:
-    """List the accounts whose values equal those of an account with a lower id.
-
-    Groups of copies are salted by account, so that a huge group is neither counted nor joined back
-    in one task.
-    """
-    salted = spend.select(
-        "account_id",
-        F.struct(*VALUE_COLUMNS).alias("values"),
-        F.pmod(F.hash("account_id"), F.lit(COPY_GROUP_SALTS)).alias("salt"),
-    )
-    group = Window.partitionBy("values")
+    """List the accounts whose values equal those of an account with a lower id."""
+    accounts = spend.select("account_id", F.struct(*VALUE_COLUMNS).alias("values"))
     groups = (
-        salted.groupBy("values", "salt")
-        .agg(F.min("account_id").alias("lowest_id"), F.count("*").alias("n"))
-        .select(
-            "values",
-            "salt",
-            F.min("lowest_id").over(group).alias("first_account_id"),
-            F.sum("n").over(group).alias("group_size"),
-        )
+        spend.groupBy(*VALUE_COLUMNS)
+        .agg(F.min("account_id").alias("first_account_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
+        .select(F.struct(*VALUE_COLUMNS).alias("values"), "first_account_id", "group_size")
     )
-    return (
-        salted.join(groups, ["values", "salt"])
-        .where("account_id > first_account_id")
-        .select("account_id", "first_account_id", "group_size")
-    )
+    grouped = attach_lookup(accounts, groups, ["values"], "inner", n_rows="group_size")
+    return grouped.where("account_id > first_account_id").drop("values")
 
 
 def quality_summary(spend: DataFrame) -> DataFrame:
@@ -171,13 +153,19 @@ def label_coverage(accounts: DataFrame, labels: DataFrame, ks: Sequence[int]) ->
     )
 
 
-def fingerprint(frame: DataFrame, columns: Sequence[str] = ("account_id", *FEATURES)) -> DataFrame:
-    """One row, ``(n_accounts, fingerprint)``, that depends on the values but not on row order.
+def fingerprint(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row, ``(n_accounts, fingerprint)``, that depends on ids and spends but not on row order.
 
-    It adds up 60 bits of every row's SHA-256, modulo 2**60.
+    It adds up 60 bits of every row's SHA-256, modulo 2**60, which any other tool can repeat.
     """
-    text = F.concat_ws("|", *(F.expr(f"coalesce(string({name}), '')") for name in columns))
+    text = F.concat_ws("|", "account_id", *features)
     digest = F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
-    return frame.select(digest.cast("decimal(28,0)").alias("digest")).selectExpr(
+    return accounts.select(digest.cast("decimal(28,0)").alias("digest")).selectExpr(
         "count(*) AS n_accounts", f"bigint(coalesce(sum(digest), 0) % {2**60}) AS fingerprint"
     )
+
+
+def checksum(frame: DataFrame) -> str:
+    """A token, far cheaper than a fingerprint, that two tables of distinct rows share if their rows are equal."""
+    cells = ", ".join(f"{name}, isnull({name})" for name in frame.columns)
+    return frame.selectExpr(f"count(*) || '-' || hex(coalesce(bit_xor(xxhash64({cells})), 0))").first()[0]

@@ -11,14 +11,9 @@ def summarize(frame: DataFrame, features: Sequence[str], by: Sequence[str] = (),
 
     Each measure is a SQL aggregate in which ``{0}`` stands for the feature's column.
     """
-    return summarize_each(frame, {feature: measures for feature in features}, by)
-
-
-def summarize_each(frame: DataFrame, measures: dict[str, dict[str, str]], by: Sequence[str] = ()) -> DataFrame:
-    """Like ``summarize``, where each feature has its own SQL for the same named measures."""
     records = []
-    for feature_no, (feature, own) in enumerate(measures.items(), start=1):
-        fields = ", ".join(f"'{name}', {sql.format(f'`{feature}`')}" for name, sql in own.items())
+    for feature_no, feature in enumerate(features, start=1):
+        fields = ", ".join(f"'{name}', {sql.format(f'`{feature}`')}" for name, sql in measures.items())
         records.append(f"named_struct('feature', '{feature}', 'feature_no', {feature_no}, {fields})")
     wide = frame.groupBy(*by).agg(F.expr(f"array({', '.join(records)})").alias("records"))
     return wide.select(*by, F.inline("records"))

@@ -3,7 +3,7 @@
 These work on streams as on tables. Ties go to the lowest segment.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -29,20 +29,13 @@ class Centres:
     segments: tuple[int, ...]
     vectors: np.ndarray
 
-    @classmethod
-    def numbered(cls, vectors: np.ndarray) -> "Centres":
-        return cls(tuple(range(len(vectors))), vectors)
-
-    def ranking_sql(self, coordinates: Sequence[str] = FEATURES) -> str:
-        """SQL for the array of ``(distance, segment)`` from a row to all centres, nearest first."""
+    def distances_sql(self, coordinates: Sequence[str] = FEATURES) -> str:
+        """SQL for the array of ``(distance, segment)`` from a row to all centres."""
         entries = (
             f"named_struct('distance', {_distance_sql(coordinates, map(double_sql, vector))}, 'segment', {segment})"
             for segment, vector in zip(self.segments, self.vectors)
         )
-        return f"sort_array(array({', '.join(entries)}))"
-
-    def segment_sql(self, coordinates: Sequence[str] = FEATURES) -> str:
-        return f"{self.ranking_sql(coordinates)}[0].segment"
+        return f"array({', '.join(entries)})"
 
 
 @dataclass(frozen=True)
@@ -61,48 +54,35 @@ class Scorer:
 
     def score(self, frame: DataFrame, spend: str = "{}") -> DataFrame:
         """Add ``segment`` and ``distance``; ``spend`` turns a feature's name into SQL for its spend."""
-        scaled = [f"scaled_{name}" for name in self.scaler.features]
-        return (
-            self.scaler.transform(frame, spend, into="scaled_{}")
-            .withColumn("nearest", F.expr(f"{self.centres.ranking_sql(scaled)}[0]"))
-            .select(*frame.columns, "nearest.segment", "nearest.distance")
-        )
+        scored = with_nearest(frame, self.scaler, {"nearest": self.centres}, spend)
+        return scored.select(*frame.columns, "nearest.segment", "nearest.distance")
+
 
+def with_nearest(frame: DataFrame, scaler: Scaler, sets: Mapping[str, Centres], spend: str = "{}") -> DataFrame:
+    """Add to rows of raw spend one column per named set: the ``(distance, segment)`` of its nearest centre."""
+    scaled = [f"scaled_{name}" for name in scaler.features]
+    nearest = (F.array_min(F.expr(centres.distances_sql(scaled))).alias(name) for name, centres in sets.items())
+    return scaler.transform(frame, spend, into="scaled_{}").select(*frame.columns, *nearest)
 
-def collect_centres(
-    centres: DataFrame, features: Sequence[str] = FEATURES, max_centres: int = MAX_INLINE_CENTRES
-) -> dict[int, Centres]:
+
+def collect_centres(centres: DataFrame, features: Sequence[str] = FEATURES) -> dict[int, Centres]:
     """Read a table of ``(k, segment, *features)`` into one set of centres per k."""
-    rows = sorted(collect_small(centres.select("k", "segment", *features), max_centres))
+    rows = sorted(collect_small(centres.select("k", "segment", *features), MAX_INLINE_CENTRES))
     sets = {k: list(own) for k, own in groupby(rows, key=lambda row: row.k)}
     return {
         k: Centres(tuple(row.segment for row in own), np.array([row[2:] for row in own])) for k, own in sets.items()
     }
 
 
-def rank_centres(
-    points: DataFrame, sets: Mapping[int, Centres], features: Sequence[str] = FEATURES, set_column: str = "k"
-) -> DataFrame:
-    """Add the ``ranking`` of the centres of each row's set. Without ``set_column``, rows repeat per set."""
-    if set_column not in points.columns:
-        points = points.withColumn(set_column, F.explode(F.lit(list(sets)).cast("array<int>")))
-    cases = " ".join(f"WHEN {key} THEN {own.ranking_sql(features)}" for key, own in sets.items())
-    no_ranking = "cast(NULL AS array<struct<distance: double, segment: int>>)"
-    ranking = F.expr(f"CASE {set_column} {cases} END" if sets else no_ranking)
-    return points.where(F.col(set_column).isin(list(sets))).withColumn("ranking", ranking)
-
-
-def nearest_centres(
-    points: DataFrame, centres: DataFrame, features: Sequence[str] = FEATURES, max_inline: int = MAX_INLINE_CENTRES
-) -> DataFrame:
+def nearest_centres(points: DataFrame, centres: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``(k, account_id, segment, distance)`` for the nearest centre of each row's ``k``, or of every k.
 
     Few centres become part of the expression. Many are joined instead, under salts that spread the
     rows of each k over the tasks.
     """
     try:
-        ranked = rank_centres(points, collect_centres(centres, features, max_inline), features)
-        found = ranked.withColumn("nearest", F.col("ranking")[0])
+        measured = _with_distances(points, collect_centres(centres, features), features)
+        found = measured.withColumn("nearest", F.array_min("distances"))
     except TooLargeError:
         copies = centres.selectExpr(
             "k",
@@ -123,9 +103,10 @@ def nearest_centres(
 def near_boundaries(points: DataFrame, sets: Mapping[int, Centres], min_ratio: float) -> DataFrame:
     """The rows whose nearest centre is at least ``min_ratio`` times as far as their second nearest."""
     with_rival = {k: own for k, own in sets.items() if len(own.segments) > 1}
+    # The explode keeps the optimizer from copying the distances into the filter, once per use.
     return (
-        rank_centres(points, with_rival)
-        .select("k", "account_id", F.expr("explode(array(ranking)) AS ranking"))
+        _with_distances(points, with_rival)
+        .select("k", "account_id", F.expr("explode(array(sort_array(distances))) AS ranking"))
         .selectExpr(
             "k",
             "account_id",
@@ -138,5 +119,14 @@ def near_boundaries(points: DataFrame, sets: Mapping[int, Centres], min_ratio: f
     )
 
 
-def _distance_sql(coordinates: Sequence[str], centre: Sequence[str]) -> str:
+def _with_distances(points: DataFrame, sets: Mapping[int, Centres], features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the ``distances`` to the centres of each row's ``k``. Rows without such a column repeat for every k."""
+    if "k" not in points.columns:
+        points = points.withColumn("k", F.explode(F.lit(list(sets)).cast("array<int>")))
+    cases = " ".join(f"WHEN {k} THEN {own.distances_sql(features)}" for k, own in sets.items())
+    distances = f"CASE k {cases} END" if sets else "cast(NULL AS array<struct<distance: double, segment: int>>)"
+    return points.where(F.col("k").isin(list(sets))).withColumn("distances", F.expr(distances))
+
+
+def _distance_sql(coordinates: Sequence[str], centre: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'pow({x} - {c}, 2)' for x, c in zip(coordinates, centre, strict=True))})"

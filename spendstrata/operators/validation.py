@@ -1,6 +1,7 @@
 """The gate in front of the analysis: which rows may be modelled, and why the others may not."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from spendstrata.config import FEATURES, VALUE_COLUMNS
 from spendstrata.errors import DataError
 from spendstrata.functions.columns import names_where
 from spendstrata.operators.joins import unmatched_accounts
+from spendstrata.operators.quality import checksum
+from spendstrata.session import run_together
 
 ACCOUNT_COLUMNS = ("account_id", *VALUE_COLUMNS)
 
@@ -22,9 +25,11 @@ def require_columns(frame: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def require_same_accounts(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> None:
     """Fail unless two tables that are read side by side hold the same accounts."""
-    if strays := unmatched_accounts(left, right, names).take(3):
-        examples = ", ".join(f"{row.account_id} is only in the {row.only_in}" for row in strays)
-        raise DataError(f"The {names[0]} and the {names[1]} hold different accounts: {examples}.")
+    ids = (side.select("account_id") for side in (left, right))
+    if len(set(run_together(left.sparkSession, *(partial(checksum, own) for own in ids)))) > 1:
+        strays = unmatched_accounts(left, right, names).take(3)
+        examples = "".join(f" {row.account_id} is only in the {row.only_in}." for row in strays)
+        raise DataError(f"The {names[0]} and the {names[1]} hold different accounts.{examples}")
 
 
 def is_valid() -> Column:

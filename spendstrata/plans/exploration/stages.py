@@ -1,74 +1,61 @@
-"""The exploration and diagnosis stages, which write every table an analyst reads before modelling."""
+"""The stages that write every table an analyst reads before modelling."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendstrata.config import FEATURES
-from spendstrata.functions.columns import by_feature
-from spendstrata.functions.statistics import MEAN, SAMPLE_STD
 from spendstrata.operators import covariance, distributions, outliers, quality
-from spendstrata.operators.reshape import summarize
-from spendstrata.operators.validation import valid_rows
-from spendstrata.plans.inputs import raw_spend, valid_accounts
-from spendstrata.session import run_together
+from spendstrata.operators.frequencies import SpendStatistics
+from spendstrata.operators.scaling import Scaler
+from spendstrata.plans.inputs import raw_spend, spend_statistics
 from spendstrata.sources.workspace import Workspace
 
 
 def explore_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarize each spend category, and write the tables behind the exploratory charts."""
-    return write_exploration(raw_spend(spark, data_dir), Workspace(spark, output_dir))
-
-
-def write_exploration(raw: DataFrame, workspace: Workspace) -> DataFrame:
-    spark, accounts = workspace.spark, valid_rows(raw)
-
-    def boxes() -> outliers.FeatureQuartiles:
-        quartiles = outliers.exact_quartiles(accounts)
-        workspace.write("box_statistics", outliers.boxes(outliers.fence_statistics(accounts, quartiles), "raw"))
-        return quartiles
-
-    def correlations() -> DataFrame:
-        measured = covariance.measure_covariance(accounts)
-        workspace.write("correlations", covariance.correlation_pairs(spark, measured))
-        return covariance.closest_features(spark, measured)
-
-    quartiles, closest, *_ = run_together(
-        spark,
-        boxes,
-        correlations,
-        lambda: workspace.write("histograms", distributions.histograms(accounts)),
-        lambda: workspace.write("pair_bins", distributions.pair_bins(accounts)),
-        lambda: workspace.write("data_quality", quality.quality_summary(raw)),
-        lambda: workspace.write("code_counts", quality.code_counts(raw)),
-        lambda: workspace.write("raw_features", accounts.select("account_id", *FEATURES)),
-    )
-    summary = summarize(
-        accounts, FEATURES, n_accounts="count(*)", mean=MEAN, std=SAMPLE_STD, min_value="min({0})", max_value="max({0})"
-    )
-    median = F.when(F.col("n_accounts") > 0, by_feature([own.median for own in quartiles.values()])).alias("median")
-    columns = ("feature", "n_accounts", "mean", "std", "min_value", median, "max_value")
-    return workspace.save("feature_summary", summary.select(*columns).join(closest, "feature"))
+    workspace = Workspace(spark, output_dir)
+    write_exploration(raw_spend(spark, data_dir), spend_statistics(spark, data_dir), workspace)
+    return workspace.read("feature_summary")
 
 
 def diagnose_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each spend category's skew, outliers and collinearity. Nothing is dropped for them."""
-    return write_diagnosis(valid_accounts(spark, data_dir), Workspace(spark, output_dir))
+    workspace = Workspace(spark, output_dir)
+    write_diagnosis(spend_statistics(spark, data_dir), workspace)
+    return (
+        workspace.read("skewness")
+        .join(workspace.read("outliers").select("feature", "n_outliers"), "feature", "left")
+        .fillna(0, ["n_outliers"])
+        .join(workspace.read("collinearity"), "feature")
+    )
 
 
-def write_diagnosis(accounts: DataFrame, workspace: Workspace) -> DataFrame:
-    spark = workspace.spark
+def write_exploration(raw: DataFrame, statistics: SpendStatistics, workspace: Workspace) -> None:
+    """Quality of the raw table, and the shape of the valid accounts' spend."""
+    workspace.write_all(
+        feature_summary=lambda: distributions.feature_summary(statistics),
+        histograms=lambda: distributions.histograms(statistics),
+        box_statistics=lambda: outliers.boxes(statistics),
+        pair_bins=lambda: distributions.pair_bins(statistics),
+        correlations=lambda: covariance.correlation_pairs(workspace.spark, statistics.covariance()),
+        data_quality=quality.quality_summary(raw),
+        code_counts=quality.code_counts(raw),
+        raw_features=statistics.accounts.select("account_id", *statistics.features),
+    )
 
-    def outlier_table() -> DataFrame:
-        return outliers.outlier_summary(outliers.fence_statistics(accounts, outliers.exact_quartiles(accounts)))
 
-    def collinearity_table() -> DataFrame:
-        return covariance.variance_inflation(spark, covariance.measure_covariance(accounts))
+def write_diagnosis(statistics: SpendStatistics, workspace: Workspace) -> None:
+    """What speaks against modelling raw spend: skew, outliers and collinearity."""
+    workspace.write_all(
+        skewness=lambda: distributions.skewness(statistics),
+        outliers=lambda: outliers.outlier_summary(statistics),
+        collinearity=lambda: covariance.variance_inflation(workspace.spark, statistics.covariance()),
+    )
+
 
-    outlying, collinearity, skewness = run_together(
-        spark,
-        lambda: workspace.save("outliers", outlier_table()),
-        lambda: workspace.save("collinearity", collinearity_table()),
-        lambda: workspace.save("skewness", distributions.skewness(accounts)),
+def write_transformation(statistics: SpendStatistics, scaler: Scaler, workspace: Workspace) -> None:
+    """What logging and standardizing did to the features."""
+    workspace.write_all(
+        skew_reduction=lambda: distributions.skew_reduction(statistics),
+        density_curves=lambda: distributions.density_curves(statistics),
+        feature_statistics=lambda: distributions.describe_stages(statistics),
+        scaled_box_statistics=lambda: outliers.boxes(statistics, scaler),
     )
-    counted = skewness.join(outlying.select("feature", "n_outliers"), "feature", "left").fillna(0, ["n_outliers"])
-    return counted.join(collinearity, "feature")

@@ -4,60 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.operators import covariance, distributions, outliers
 from spendstrata.operators.scaling import fit_scaler
-from spendstrata.plans.inputs import valid_accounts
+from spendstrata.plans.inputs import spend_statistics, valid_accounts
+from spendstrata.session import run_together
 
 
 def spend_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of each spend category, before and after the log transform."""
-    return distributions.histograms(valid_accounts(spark, data_dir))
+    return distributions.histograms(spend_statistics(spark, data_dir))
 
 
 def spend_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of each spend category, before and after the log transform."""
-    return distributions.density_curves(valid_accounts(spark, data_dir))
+    return distributions.density_curves(spend_statistics(spark, data_dir))
 
 
 def pair_bins_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binned counts behind a pair plot of all spend categories, per channel."""
-    return distributions.pair_bins(valid_accounts(spark, data_dir))
+    return distributions.pair_bins(spend_statistics(spark, data_dir))
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the logged and of the standardized features."""
-    accounts = valid_accounts(spark, data_dir)
-    return distributions.describe_stages(accounts, fit_scaler(accounts))
+    return distributions.describe_stages(spend_statistics(spark, data_dir))
 
 
 def skew_before_after_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the log transform reduces each category's skew."""
-    return distributions.skew_reduction(valid_accounts(spark, data_dir))
+    return distributions.skew_reduction(spend_statistics(spark, data_dir))
 
 
 def spend_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two spend categories, with strong pairs flagged."""
-    return covariance.correlation_pairs(spark, covariance.measure_covariance(valid_accounts(spark, data_dir)))
+    return covariance.correlation_pairs(spark, spend_statistics(spark, data_dir).covariance())
 
 
 def box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot statistics of each spend category, raw and scaled."""
-    accounts = valid_accounts(spark, data_dir)
-    return outliers.raw_and_scaled_boxes(accounts, fit_scaler(accounts))
+    statistics = spend_statistics(spark, data_dir)
+    raw, scaler = run_together(spark, lambda: outliers.boxes(statistics), lambda: fit_scaler(statistics.accounts))
+    return raw.unionByName(outliers.boxes(statistics, scaler))
 
 
 def iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, outlier fences and outlier counts of each spend category."""
-    accounts = valid_accounts(spark, data_dir)
-    return outliers.outlier_summary(outliers.fence_statistics(accounts, outliers.exact_quartiles(accounts)))
+    return outliers.outlier_summary(spend_statistics(spark, data_dir))
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier fences from sketched quartiles, with the exact number of values outside them."""
-    accounts = valid_accounts(spark, data_dir)
-    fences = outliers.fence_statistics(accounts, outliers.estimated_quartiles(accounts))
-    return fences.select("feature", "n_accounts", "q1", "q3", "lower_bound", "upper_bound", "n_outliers")
+    return outliers.estimated_fences(valid_accounts(spark, data_dir)).drop("median")
 
 
 def outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk buyers: every account and spend category outside the outlier fences."""
-    accounts = valid_accounts(spark, data_dir)
-    return outliers.outlying_values(accounts, outliers.exact_quartiles(accounts))
+    return outliers.outlying_values(spend_statistics(spark, data_dir))

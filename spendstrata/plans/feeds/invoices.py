@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, SCORING_K, Settings
 from spendstrata.operators import invoices, trends
-from spendstrata.operators.grouped import cluster_groups
+from spendstrata.operators.clustering.grouped import cluster_groups
 from spendstrata.operators.joins import attach_lookup
 from spendstrata.operators.scaling import fit_scaler, standardize_within
 from spendstrata.operators.scoring import Scorer
@@ -29,8 +29,8 @@ def annual_spend_from_invoices(spark: SparkSession, data_dir: str, output_dir: s
     """Build the wide table of each account's spend per year, quarantining unusable lines."""
     workspace, lines = Workspace(spark, output_dir), read_table(spark, data_dir, "invoice_lines")
     annual = invoices.annual_spend(invoices.usable_lines(lines))
-    workspace.write_all({"annual_spend": annual, "unusable_invoice_lines": invoices.unusable_lines(lines)})
-    return workspace.read("annual_spend", annual.schema)
+    workspace.write_all(annual_spend=annual, unusable_invoice_lines=invoices.unusable_lines(lines))
+    return workspace.read("annual_spend")
 
 
 def _yearly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,7 @@ def invoice_year_clusters(
     """Segment each year's invoiced spend afresh, and measure whether the segments persist."""
     scaled = standardize_within(cut_lineage(_yearly_spend(spark, data_dir)), "invoice_year")
     labelled = cut_lineage(cluster_groups(scaled, "invoice_year", k, settings=settings).drop("inertia"))
-    persistence = cut_lineage(trends.persistence(labelled))
-    joined = attach_lookup(labelled, persistence, ["invoice_year"], spread_by="account_id")
+    joined = attach_lookup(labelled, trends.persistence(labelled), ["invoice_year"])
     return joined.select("account_id", "invoice_year", "cluster", "persistence_ari")
 
 

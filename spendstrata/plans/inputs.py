@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import SCORING_K
+from spendstrata.operators.frequencies import SpendStatistics
 from spendstrata.operators.invoices import usable_lines
 from spendstrata.operators.profiles import as_members
 from spendstrata.operators.scaling import Scaler, fit_scaler, standardize
 from spendstrata.operators.scoring import Scorer
 from spendstrata.operators.validation import ACCOUNT_COLUMNS, require_columns, valid_rows
 from spendstrata.session import run_together
+from spendstrata.sources.exports import drop_byte_order_mark
 from spendstrata.sources.tables import read_as_stored, read_table
 from spendstrata.sources.workspace import Workspace
 
@@ -34,6 +36,10 @@ def scaled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return standardize(valid_accounts(spark, data_dir))
 
 
+def spend_statistics(spark: SparkSession, data_dir: str) -> SpendStatistics:
+    return SpendStatistics(valid_accounts(spark, data_dir))
+
+
 def given_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_segments")
 
@@ -44,9 +50,19 @@ def given_segments(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
     return labels.where("segment IS NOT NULL")
 
 
+def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid accounts that have a row of hand-given labels, with those labels."""
+    return valid_accounts(spark, data_dir).join(given_labels(spark, data_dir), "account_id")
+
+
 def given_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid accounts, once for every hand-given segmentation that places them."""
-    return as_members(valid_accounts(spark, data_dir).join(given_labels(spark, data_dir), "account_id"), GIVEN_LABELS)
+    return as_members(labelled_accounts(spark, data_dir), GIVEN_LABELS)
+
+
+def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the depots' CSV exports: ``(file_name, line_no, raw_line)``."""
+    return drop_byte_order_mark(read_table(spark, data_dir, "spend_file_lines"))
 
 
 def usable_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendstrata.errors import DataError
 from spendstrata.operators.orders import spend_by_part_type, with_customer_context
 from spendstrata.operators.validation import rejected_rows, valid_rows, with_findings
-from spendstrata.plans.inputs import checked_spend, raw_spend
+from spendstrata.plans.inputs import checked_spend, export_lines, raw_spend
 from spendstrata.session import cached, run_together
 from spendstrata.sources import exports
 from spendstrata.sources.tables import read_table
@@ -21,40 +21,38 @@ def snapshot_raw_spend(spark: SparkSession, data_dir: str, output_dir: str | Non
     return exports.read_snapshot(spark, folder, raw.schema)
 
 
-def ingest_spend_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_spend_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Type the lines of the depots' CSV exports, quarantining those of bad files and bad lines."""
-    lines = exports.drop_byte_order_mark(read_table(spark, data_dir, "spend_file_lines"))
-    return write_ingested(lines, Workspace(spark, output_dir))
+    return write_ingested(export_lines(spark, data_dir), Workspace(spark, output_dir), strict)
 
 
-def write_ingested(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write ``ingested_spend`` and ``rejected_lines``, and return the former."""
+def write_ingested(lines: DataFrame, workspace: Workspace, strict: bool = False) -> DataFrame:
+    """Write ``ingested_spend`` and ``rejected_lines`` and return the former; if ``strict``, fail on any rejected."""
     with cached(exports.classify_lines(lines)) as classified:
-        accepted = exports.accepted_lines(classified)
-        workspace.write_all({"ingested_spend": accepted, "rejected_lines": exports.rejected_lines(classified)})
-    return workspace.read("ingested_spend", accepted.schema)
+        _quarantine("rejected_lines", exports.rejected_lines(classified), workspace, strict)
+        return workspace.save("ingested_spend", exports.accepted_lines(classified))
 
 
 def spend_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV export whether its header is right, and count its lines by outcome."""
-    return exports.audit_files(exports.drop_byte_order_mark(read_table(spark, data_dir, "spend_file_lines")))
+    return exports.audit_files(export_lines(spark, data_dir))
 
 
 def validate_spend_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Gate the spend table: reject rows with nulls or negative spend, and warn about zeros."""
-    raw = checked_spend(spark, data_dir)
-    write_validated(raw, Workspace(spark, output_dir), strict)
+    workspace, raw = Workspace(spark, output_dir), checked_spend(spark, data_dir)
+    quarantine_accounts(raw, workspace, strict)
+    workspace.write("valid_accounts", valid_rows(raw))
     return with_findings(raw).select("account_id", "status", "missing_columns", "negative_columns", "zero_columns")
 
 
-def write_validated(raw: DataFrame, workspace: Workspace, strict: bool = False) -> None:
-    """Write ``rejected_accounts`` and ``valid_accounts``; if ``strict``, fail on any rejected row."""
-    rejected = workspace.save("rejected_accounts", rejected_rows(raw))
-    if strict and (n_rejected := rejected.count()):
-        raise DataError(f"{n_rejected} rows hold nulls or negative spend: {workspace.location('rejected_accounts')}")
-    workspace.write("valid_accounts", valid_rows(raw))
+def quarantine_accounts(raw: DataFrame, workspace: Workspace, strict: bool = False) -> None:
+    """Write the rows with nulls or negative spend as ``rejected_accounts``; if ``strict``, fail on any."""
+    _quarantine("rejected_accounts", rejected_rows(raw), workspace, strict)
 
 
 def order_spend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +60,9 @@ def order_spend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("lineitem", "orders", "part", "customer", "nation", "region")
     lineitem, orders, part, *context = run_together(spark, *(partial(read_table, spark, data_dir, n) for n in names))
     return with_customer_context(spend_by_part_type(lineitem, orders, part), *context)
+
+
+def _quarantine(name: str, rejected: DataFrame, workspace: Workspace, strict: bool) -> None:
+    saved = workspace.save(name, rejected)
+    if strict and (n_rejected := saved.count()):
+        raise DataError(f"{n_rejected} rows were rejected. They are listed with reasons in {workspace.location(name)}.")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.functions.centres import nearest
-from spendstrata.operators import grouped, sensitivity
 from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
-from spendstrata.operators.kmeans import Fit, fit_kmeans
-from spendstrata.operators.mixture import fit_mixture
-from spendstrata.operators.points import NO_LABEL, Block, Points
-from spendstrata.operators.scaling import standardize_within
+from spendstrata.operators.clustering import grouped, sensitivity
+from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
+from spendstrata.operators.clustering.mixture import fit_mixture
+from spendstrata.operators.clustering.points import NO_LABEL, Block, Points
+from spendstrata.operators.scaling import fit_scaler, standardize_within
 from spendstrata.plans.inputs import given_segments, scaled_accounts, valid_accounts
 from spendstrata.sources.tables import read_table
 
@@ -44,7 +44,8 @@ def clusters_per_region(spark: SparkSession, data_dir: str, *, k: int = 3, setti
 
 def sub_segments(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Look for finer groups inside each of the two broad hand-given segments."""
-    members = scaled_accounts(spark, data_dir).join(given_segments(spark, data_dir, k=2), "account_id")
+    accounts = valid_accounts(spark, data_dir)
+    members = fit_scaler(accounts).transform(accounts.join(given_segments(spark, data_dir, k=2), "account_id"))
     return grouped.split_groups(members, "segment", settings=settings)
 
 

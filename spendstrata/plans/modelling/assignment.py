@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
+from spendstrata.functions.columns import double_fields
 from spendstrata.operators import scoring
-from spendstrata.operators.kmeans import converge_from
-from spendstrata.operators.points import Points, double_fields
+from spendstrata.operators.clustering.cells import build_cells
+from spendstrata.operators.clustering.kmeans import converge_from
+from spendstrata.operators.clustering.points import Points
+from spendstrata.operators.clustering.silhouette import silhouettes
+from spendstrata.operators.clustering.sweeps import with_k
 from spendstrata.operators.profiles import SEGMENT, by_segmentation, silhouette_summary
 from spendstrata.operators.scaling import fit_scaler
-from spendstrata.operators.silhouette import silhouettes
-from spendstrata.operators.sweeps import with_k
-from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, prototypes, scaled_accounts, valid_accounts
+from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, labelled_accounts, prototypes, valid_accounts
 from spendstrata.sources.small import small_table
 
 BOUNDARY_RATIO = 0.9
@@ -52,7 +54,8 @@ def kmeans_from_prototypes(spark: SparkSession, data_dir: str, *, settings: Sett
 
 def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a segment for accounts that have none: the one whose members' centroid is nearest."""
-    labelled = scaled_accounts(spark, data_dir).join(given_labels(spark, data_dir), "account_id", "left")
+    accounts = valid_accounts(spark, data_dir)
+    labelled = fit_scaler(accounts).transform(accounts.join(given_labels(spark, data_dir), "account_id", "left"))
     per_k = by_segmentation(labelled, GIVEN_LABELS)
     centroids = per_k.where("segment IS NOT NULL").groupBy(*SEGMENT).agg(*(F.avg(n).alias(n) for n in FEATURES))
     return scoring.nearest_centres(per_k.where("segment IS NULL").drop("segment"), centroids)
@@ -60,9 +63,9 @@ def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each account fits the segments it was given by hand."""
-    labelled = scaled_accounts(spark, data_dir).join(given_labels(spark, data_dir), "account_id")
+    labelled = fit_scaler(valid_accounts(spark, data_dir)).transform(labelled_accounts(spark, data_dir))
     with Points.of(labelled, labels=list(GIVEN_LABELS.values())) as points:
-        return with_k(silhouettes(points), list(GIVEN_LABELS))
+        return with_k(silhouettes(points, build_cells(points)), list(GIVEN_LABELS))
 
 
 def silhouette_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

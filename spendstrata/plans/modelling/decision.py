@@ -7,14 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DEFAULTS, Settings
-from spendstrata.errors import MissingOutputError
-from spendstrata.operators import selection
-from spendstrata.operators.points import Points
-from spendstrata.plans.inputs import raw_spend
+from spendstrata.operators.clustering import selection, sweeps
+from spendstrata.operators.clustering.kmeans import Fit
+from spendstrata.operators.clustering.points import Points
+from spendstrata.plans.inputs import valid_accounts
+from spendstrata.plans.modelling.labelling import centroid_table
 from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
 from spendstrata.session import run_together
-from spendstrata.sources.small import small_table
-from spendstrata.sources.tables import read_table
 from spendstrata.sources.workspace import Workspace
 
 DECISION = "k_decision"
@@ -38,16 +37,16 @@ def decide_segment_count(
     features: PreparedFeatures | None = None,
     settings: Settings = DEFAULTS,
     force: bool = False,
-    also: Callable[[Points, selection.Evidence], None] = lambda points, evidence: None,
+    charts: bool = False,
 ) -> Decided:
     """Reuse the saved decision if it was made on these features and settings, else make and save one.
 
-    Without ``features`` the saved decision is loaded; ``force`` recomputes it in any case. When a
-    decision is made, ``also`` may derive further tables while the points are still cached.
+    Without ``features`` the saved decision is loaded; ``force`` recomputes it in any case. A new
+    decision is saved after the tables that it rests on and, if asked for, those behind its ``charts``.
     """
     if features is None:
         return Decided("loaded", load_decision(workspace))
-    made_on = {"n_accounts": features.n_accounts, "fingerprint": features.fingerprint}
+    made_on = {"n_accounts": features.scaler.n_accounts, "fingerprint": features.fingerprint}
     if not force and workspace.has(DECISION):
         saved = load_decision(workspace)
         if saved["features"] == made_on and saved["settings"] == selection.recorded_settings(settings):
@@ -55,18 +54,11 @@ def decide_segment_count(
 
     with Points.of(features.scaled) as points:
         evidence = selection.gather_evidence(points, settings)
-        tables = {
-            "kmeans_scores": evidence.kmeans.scores,
-            "ward_scores": evidence.ward.scores,
-            "seed_agreement": evidence.runs.seeds,
-            "bootstrap_agreement": evidence.runs.bootstraps,
-            "stability_summary": evidence.stability,
-        }
-        decision, *_ = run_together(
+        tables = _evidence_tables(points, evidence, settings) | (_chart_tables(points, evidence) if charts else {})
+        decision, _ = run_together(
             workspace.spark,
             lambda: selection.decide(evidence.kmeans.scores, evidence.ward.scores, evidence.stability, settings),
-            lambda: workspace.write_all(tables),
-            lambda: also(points, evidence),
+            lambda: workspace.write_all(**tables),
         )
     decision["features"] = made_on
     workspace.write_document(DECISION, "decision.json", json.dumps(decision, indent=2))
@@ -83,7 +75,7 @@ def select_segment_count(
 ) -> DataFrame:
     """Choose the number of segments by silhouette, subject to stability, and record the decision."""
     workspace = Workspace(spark, output_dir)
-    features = prepared_features(raw_spend(spark, data_dir), workspace)
+    features = prepared_features(valid_accounts(spark, data_dir), workspace)
     return selection.candidate_table(spark, decide_segment_count(workspace, features, settings, force).decision)
 
 
@@ -92,29 +84,25 @@ def model_selection_table(
 ) -> DataFrame:
     """Compare the candidate counts for the report, from the saved decision if it is still current."""
     workspace = Workspace(spark, output_dir)
-    features = prepared_features(raw_spend(spark, data_dir), workspace)
+    features = prepared_features(valid_accounts(spark, data_dir), workspace)
     return selection.selection_table(spark, decide_segment_count(workspace, features, settings).decision)
 
 
-def reuse_saved_decision(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Follow the saved decision through a refresh of the accounts, and log what each request got.
-
-    The requests are: load; decide on all valid accounts; on the same in another order; on those
-    that were never closed; load. Only a change of the accounts themselves may cause a new fit.
-    """
-    workspace, raw = Workspace(spark, output_dir), raw_spend(spark, data_dir)
-    closed = read_table(spark, data_dir, "spend_restatements").where("is_closed").select("account_id").distinct()
-    reordered, never_closed = raw.repartition("account_id"), raw.join(closed, "account_id", "left_anti")
-    log = []
-    for call_no, spend in enumerate((None, raw, reordered, never_closed, None), start=1):
-        features = None if spend is None else prepared_features(spend, workspace)
-        try:
-            outcome, decision = decide_segment_count(workspace, features, settings)
-        except MissingOutputError:
-            log.append((call_no, "missing", None, None, None))
-        else:
-            made_on = decision["features"]
-            log.append((call_no, outcome, made_on["n_accounts"], decision["selected_k"], made_on["fingerprint"]))
-    return small_table(spark, log, "call_no int, outcome string, n_accounts bigint, selected_k int, fingerprint string")
+def _evidence_tables(points: Points, evidence: selection.Evidence, settings: Settings) -> dict[str, DataFrame]:
+    candidates = (Fit(k, settings.seed) for k in settings.candidate_ks)
+    return {
+        "kmeans_scores": evidence.kmeans.scores,
+        "ward_scores": evidence.ward.scores,
+        "seed_agreement": evidence.runs.seeds,
+        "bootstrap_agreement": evidence.runs.bootstraps,
+        "stability_summary": evidence.stability,
+        "candidate_centroids": centroid_table(points.spark, {fit: evidence.models[fit] for fit in candidates}),
+    }
+
+
+def _chart_tables(points: Points, evidence: selection.Evidence) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "silhouette_profile": lambda: sweeps.silhouette_profile(points, evidence.cells, evidence.kmeans),
+        "method_comparison": lambda: sweeps.compare_sweeps(points, evidence.kmeans, evidence.ward),
+        "dendrogram": lambda: evidence.hierarchy.dendrogram(points.spark),
+    }

@@ -1,116 +1,153 @@
 """The labelling stage: final K-Means models for the candidate counts, and accounts labelled by them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
 from spendstrata.errors import DataError
+from spendstrata.functions.columns import double_fields
 from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
-from spendstrata.operators.kmeans import Fit, Model, fit_kmeans
-from spendstrata.operators.points import Points, double_fields
-from spendstrata.operators.scaling import fit_scaler
-from spendstrata.operators.scoring import Centres
-from spendstrata.operators.validation import require_same_accounts, valid_rows
-from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, raw_spend, scaled_accounts, valid_accounts
-from spendstrata.plans.modelling.preparation import prepared_features
+from spendstrata.operators.clustering.kmeans import Fit, Model, fit_kmeans
+from spendstrata.operators.clustering.points import Points
+from spendstrata.operators.scaling import Scaler, fit_scaler
+from spendstrata.operators.scoring import collect_centres, with_nearest
+from spendstrata.operators.validation import require_same_accounts
+from spendstrata.plans.inputs import GIVEN_LABELS, export_lines, given_labels, valid_accounts
+from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
 from spendstrata.session import cut_lineage, run_together
-from spendstrata.sources.small import small_table
+from spendstrata.sources import exports
+from spendstrata.sources.small import collect_small, small_table
 from spendstrata.sources.workspace import Workspace
 
-MODELS_SCHEMA = f"k int, cluster int, n_accounts bigint, inertia double, {double_fields(FEATURES)}"
+MODELS = "models"
+CENTROIDS_SCHEMA = f"k int, cluster int, n_accounts bigint, inertia double, {double_fields(FEATURES)}"
 
 
-def cluster_columns(ks: Iterable[int]) -> dict[int, str]:
-    return {k: f"cluster_k{k}" for k in ks}
-
+@dataclass(frozen=True)
+class FinalModels:
+    """The ``centroids`` of several counts, with the scaler in whose units they are."""
 
-def fit_final_models(scaled: DataFrame, ks: Sequence[int], settings: Settings = DEFAULTS) -> dict[int, Model]:
-    with Points.of(scaled) as points:
-        fitted = fit_kmeans(points, [Fit(k, settings.seed) for k in ks], settings)
-    return {fit.k: model for fit, model in fitted.items()}
+    scaler: Scaler
+    centroids: DataFrame
 
+    @classmethod
+    def fit(cls, scaled: DataFrame, scaler: Scaler, settings: Settings = DEFAULTS) -> "FinalModels":
+        with Points.of(scaled) as points:
+            fitted = fit_kmeans(points, [Fit(k, settings.seed) for k in settings.candidate_ks], settings)
+        return cls(scaler, centroid_table(scaled.sparkSession, fitted))
 
-def model_table(spark: SparkSession, models: Mapping[int, Model]) -> DataFrame:
-    rows = [
-        (k, cluster, size, inertia, *centre)
-        for k, model in models.items()
-        for cluster, (size, inertia, centre) in enumerate(zip(model.sizes, model.cluster_inertias, model.centres))
-    ]
-    return small_table(spark, rows, MODELS_SCHEMA)
+    @classmethod
+    def load(cls, workspace: Workspace) -> "FinalModels":
+        table = workspace.read(MODELS)
+        features, n_accounts, means, deviations = table.first().scaler
+        return cls(Scaler(tuple(features), n_accounts, tuple(means), tuple(deviations)), table.drop("scaler"))
 
+    def save(self, workspace: Workspace) -> None:
+        """Centroids and scaler share one table, so that no reader gets one without the other."""
+        scaler = F.struct(
+            F.lit(list(self.scaler.features)).alias("features"),
+            F.lit(self.scaler.n_accounts).cast("bigint").alias("n_accounts"),
+            F.lit(list(self.scaler.means)).alias("log_means"),
+            F.lit(list(self.scaler.deviations)).alias("log_stds"),
+        )
+        workspace.write(MODELS, self.centroids.withColumn("scaler", scaler))
 
-def clusters_of(scaled: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    """``account_id`` with one ``cluster_k<k>`` column per model."""
-    names = cluster_columns(models)
-    labels = (f"{Centres.numbered(model.centres).segment_sql()} AS {names[k]}" for k, model in models.items())
-    return scaled.selectExpr("account_id", *labels)
+    def label(self, accounts: DataFrame) -> DataFrame:
+        """Add one ``cluster_k<k>`` column per model to rows of raw spend."""
+        sets = collect_centres(self.centroids.withColumnRenamed("cluster", "segment"))
+        named = {name: sets[k] for k, name in cluster_columns(sets).items()}
+        labelled = with_nearest(accounts, self.scaler, named)
+        return labelled.withColumns({name: F.col(f"{name}.segment") for name in named})
 
 
 def kmeans_final_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train the models for the candidate counts and save their centroids together with the scaler."""
-    workspace, accounts = Workspace(spark, output_dir), valid_accounts(spark, data_dir)
-    scaler = fit_scaler(accounts)
-    centroids = model_table(spark, fit_final_models(scaler.transform(accounts), settings.candidate_ks, settings))
-    workspace.write_all({"centroids": centroids, "scaler": scaler.to_frame(spark)})
-    return centroids
+    models = _train(valid_accounts(spark, data_dir), settings)
+    models.save(Workspace(spark, output_dir))
+    return models.centroids
 
 
 def label_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train the models for the candidate counts and attach their clusters to the valid raw rows."""
-    workspace, raw = Workspace(spark, output_dir), raw_spend(spark, data_dir)
-    return write_labelled(valid_rows(raw), prepared_features(raw, workspace).scaled, workspace, settings)
+    workspace, accounts = Workspace(spark, output_dir), valid_accounts(spark, data_dir)
+    features = prepared_features(accounts, workspace)
+    return write_labelled(accounts, features, FinalModels.fit(features.scaled, features.scaler, settings), workspace)
 
 
-def write_labelled(
-    accounts: DataFrame,
-    scaled: DataFrame,
-    workspace: Workspace,
-    settings: Settings = DEFAULTS,
-    fitted: Mapping[int, Model] | None = None,
+def label_exported_accounts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write and check ``labelled_accounts`` and ``centroids``, fitting the models unless given."""
-    models, _ = run_together(
-        workspace.spark,
-        lambda: fitted or fit_final_models(scaled, settings.candidate_ks, settings),
-        lambda: require_same_accounts(accounts, scaled, ("valid raw rows", "scaled features")),
-    )
-    labelled = accounts.join(clusters_of(scaled, models), "account_id")
-    workspace.write_all({"labelled_accounts": labelled, "centroids": model_table(workspace.spark, models)})
-    saved = workspace.read("labelled_accounts", labelled.schema)
-    _require_every_label(saved, models)
-    return saved
-
-
-def _require_every_label(labelled: DataFrame, models: Mapping[int, Model]) -> None:
-    """Labels must be exactly 0 to k-1, or fewer only if every cluster is a single repeated point."""
-    names = cluster_columns(models)
-    found = labelled.agg(*(F.sort_array(F.collect_set(name)) for name in names.values())).first()
-    for (k, model), labels in zip(models.items(), found):
-        too_few_points = model.inertia < 1e-9 * sum(model.sizes)
-        if labels != list(range(len(labels) if too_few_points else k)):
-            raise DataError(f"{names[k]} holds the labels {labels}, not 0 to {k - 1}.")
+    """Place the accounts of the depots' CSV exports in the saved models' clusters, training them if absent."""
+    workspace = Workspace(spark, output_dir)
+    if not workspace.has(MODELS):
+        _train(valid_accounts(spark, data_dir), settings).save(workspace)
+    accepted = exports.accepted_lines(exports.classify_lines(export_lines(spark, data_dir)))
+    return workspace.save("labelled_exports", FinalModels.load(workspace).label(cut_lineage(accepted)))
 
 
 def fitted_versus_assigned(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Cross fitted clusters with the hand-given segments of the same count, and measure their agreement."""
-    scaled = scaled_accounts(spark, data_dir)
-    models = fit_final_models(scaled, list(GIVEN_LABELS), settings)
-    pairs = ", ".join(f"{k}, {name}, {GIVEN_LABELS[k]}" for k, name in cluster_columns(models).items())
+    accounts = valid_accounts(spark, data_dir)
+    models = _train(accounts, replace(settings, candidate_ks=tuple(GIVEN_LABELS)))
+    pairs = ", ".join(f"{k}, {name}, {GIVEN_LABELS[k]}" for k, name in cluster_columns(GIVEN_LABELS).items())
     both = (
-        clusters_of(scaled, models)
+        models.label(accounts)
         .join(given_labels(spark, data_dir), "account_id")
-        .selectExpr(f"stack({len(models)}, {pairs}) AS (k, cluster, segment)")
+        .selectExpr(f"stack({len(GIVEN_LABELS)}, {pairs}) AS (k, cluster, segment)")
     )
     counts = cut_lineage(cross_counts(both, "cluster", "segment", ["k"]))
-    inertias = small_table(spark, [(k, model.inertia) for k, model in models.items()], "k int, inertia double")
     return (
         counts.join(adjusted_rand_index(counts, ["k"]), "k")
-        .join(inertias, "k")
+        .join(models.centroids.groupBy("k").agg(F.sum("inertia").alias("inertia")), "k")
         .selectExpr("k", "left AS cluster", "right AS segment", "n AS n_accounts", "ari", "inertia")
     )
+
+
+def cluster_columns(ks: Iterable[int]) -> dict[int, str]:
+    return {k: f"cluster_k{k}" for k in ks}
+
+
+def centroid_table(spark: SparkSession, models: Mapping[Fit, Model]) -> DataFrame:
+    rows = [
+        (fit.k, cluster, size, inertia, *centre)
+        for fit, model in models.items()
+        for cluster, (size, inertia, centre) in enumerate(zip(model.sizes, model.cluster_inertias, model.centres))
+    ]
+    return small_table(spark, rows, CENTROIDS_SCHEMA)
+
+
+def write_labelled(
+    accounts: DataFrame, features: PreparedFeatures, models: FinalModels, workspace: Workspace
+) -> DataFrame:
+    """Save ``models``, which were fitted on ``features``, then write and check ``labelled_accounts``."""
+    run_together(
+        workspace.spark,
+        lambda: require_same_accounts(accounts, features.scaled, ("valid raw rows", "scaled features")),
+        lambda: models.save(workspace),
+    )
+    labelled = workspace.save("labelled_accounts", models.label(accounts))
+    _require_every_label(labelled, models)
+    return labelled
+
+
+def _train(accounts: DataFrame, settings: Settings) -> FinalModels:
+    scaler = fit_scaler(accounts)
+    return FinalModels.fit(scaler.transform(accounts), scaler, settings)
+
+
+def _require_every_label(labelled: DataFrame, models: FinalModels) -> None:
+    """Labels must be exactly 0 to k-1, or fewer only if every cluster is a single repeated point."""
+    is_exact = F.expr("sum(inertia) < 1e-9D * sum(n_accounts)")
+    too_few_points = dict(collect_small(models.centroids.groupBy("k").agg(is_exact)))
+    names = cluster_columns(too_few_points)
+    found = labelled.agg(*(F.sort_array(F.collect_set(name)) for name in names.values())).first()
+    for k, labels in zip(names, found):
+        if labels != list(range(len(labels) if too_few_points[k] else k)):
+            raise DataError(f"{names[k]} holds the labels {labels}, not 0 to {k - 1}.")

@@ -5,22 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import FEATURES
-from spendstrata.operators.points import double_fields
 from spendstrata.operators.quality import fingerprint
-from spendstrata.operators.scaling import fit_scaler, require_standardized
-from spendstrata.operators.validation import rejected_rows, require_columns, valid_rows
+from spendstrata.operators.scaling import Scaler, fit_scaler, require_standardized
+from spendstrata.operators.validation import require_columns, valid_rows
 from spendstrata.plans.inputs import checked_spend, valid_accounts
+from spendstrata.plans.intake.loading import quarantine_accounts
+from spendstrata.session import run_together
 from spendstrata.sources.workspace import Workspace
 
-SCALED_SCHEMA = f"account_id bigint, {double_fields(FEATURES)}"
-
 
 @dataclass(frozen=True)
 class PreparedFeatures:
-    """The saved scaled features, and what identifies the accounts and spends they came from."""
+    """The saved scaled features, their scaler, and the fingerprint of the accounts they came from."""
 
     scaled: DataFrame
-    n_accounts: int
+    scaler: Scaler
     fingerprint: str
 
 
@@ -31,25 +30,24 @@ def scaler_parameters(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def prepare_scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw spend into the logged, standardized and verified table that all models read."""
-    return prepared_features(checked_spend(spark, data_dir), Workspace(spark, output_dir)).scaled
+    workspace, raw = Workspace(spark, output_dir), checked_spend(spark, data_dir)
+    features, _ = run_together(
+        spark, lambda: prepared_features(valid_rows(raw), workspace), lambda: quarantine_accounts(raw, workspace)
+    )
+    return features.scaled
 
 
-def prepared_features(raw: DataFrame, workspace: Workspace) -> PreparedFeatures:
-    """Read the saved scaled features, preparing them first if they are absent or of other data."""
-    identity = fingerprint(valid_rows(raw)).first()
-    token = f"{identity.fingerprint:015x}"
-    workspace.run_stage("preparation", token, lambda: _write_prepared(raw, workspace))
-    return PreparedFeatures(workspace.read("scaled_features", SCALED_SCHEMA), identity.n_accounts, token)
+def prepared_features(accounts: DataFrame, workspace: Workspace) -> PreparedFeatures:
+    """Read the saved scaled features of valid ``accounts``, preparing them first if absent or of other data."""
+    token = f"{fingerprint(accounts).first().fingerprint:015x}"
+    workspace.run_stage("preparation", token, lambda: _write_prepared(accounts, workspace))
+    scaler = Scaler.from_frame(workspace.read("feature_scaler"))
+    return PreparedFeatures(workspace.read("scaled_features"), scaler, token)
 
 
-def _write_prepared(raw: DataFrame, workspace: Workspace) -> None:
-    accounts = valid_rows(raw).select("account_id", *FEATURES)
-    scaler = fit_scaler(accounts)
+def _write_prepared(accounts: DataFrame, workspace: Workspace) -> None:
+    columns, scaler = ("account_id", *FEATURES), fit_scaler(accounts)
     workspace.write_all(
-        {
-            "scaled_features": scaler.transform(accounts),
-            "scaler": scaler.to_frame(workspace.spark),
-            "rejected_accounts": rejected_rows(raw),
-        }
+        scaled_features=scaler.transform(accounts).select(*columns), feature_scaler=scaler.to_frame(workspace.spark)
     )
-    require_standardized(require_columns(workspace.read("scaled_features"), ("account_id", *FEATURES)))
+    require_standardized(require_columns(workspace.read("scaled_features"), columns))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.operators import agreement, stability
-from spendstrata.operators.kmeans import Fit, fit_kmeans
-from spendstrata.operators.points import Points
+from spendstrata.operators import agreement
+from spendstrata.operators.clustering import stability
+from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
+from spendstrata.operators.clustering.points import Points
 from spendstrata.plans.inputs import scaled_accounts, valid_accounts
 from spendstrata.sources.tables import read_table
 from spendstrata.sources.workspace import Workspace

@@ -5,11 +5,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DEFAULTS, Settings
-from spendstrata.operators.cells import Cells, build_cells
-from spendstrata.operators.kmeans import Fit, fit_kmeans
-from spendstrata.operators.points import UNGROUPED, Block, Points
-from spendstrata.operators.sweeps import Sweep, compare_sweeps, silhouette_profile, sweep_kmeans, sweep_ward
-from spendstrata.operators.ward import Hierarchy, build_hierarchy
+from spendstrata.operators.clustering.cells import Cells, build_cells
+from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
+from spendstrata.operators.clustering.points import Block, Points
+from spendstrata.operators.clustering.sweeps import Sweep, compare_sweeps, silhouette_profile, sweep_kmeans, sweep_ward
+from spendstrata.operators.clustering.ward import hierarchy_of
 from spendstrata.plans.inputs import scaled_accounts
 from spendstrata.session import run_together
 
@@ -19,10 +19,6 @@ def _kmeans_sweep(points: Points, cells: Mapping[int, Cells], settings: Settings
     return sweep_kmeans(points, cells, fit_kmeans(points, fits, settings, cells))
 
 
-def _hierarchy(points: Points) -> Hierarchy:
-    return build_hierarchy(build_cells(points)[UNGROUPED])
-
-
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit K-Means for every count of the sweep, giving the elbow and silhouette curves."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
@@ -39,13 +35,13 @@ def silhouette_profile_best_two(spark: SparkSession, data_dir: str, *, settings:
 def ward_k_sweep(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the cuts of Ward's hierarchy, as a second opinion on the number of segments."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        return sweep_ward(points, _hierarchy(points), settings.sweep_ks).scores
+        return sweep_ward(points, hierarchy_of(points), settings.sweep_ks).scores
 
 
 def ward_account_labels(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Every account's cluster in each of the nested cuts of Ward's hierarchy."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        hierarchy = _hierarchy(points)
+        hierarchy = hierarchy_of(points)
     ks = hierarchy.possible(settings.sweep_ks)
     labeler = hierarchy.labeler(ks)
 
@@ -58,7 +54,7 @@ def ward_account_labels(spark: SparkSession, data_dir: str, *, settings: Setting
 def ward_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of Ward's hierarchy: its leaf groups and the merges that join them."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        return _hierarchy(points).dendrogram(spark)
+        return hierarchy_of(points).dendrogram(spark)
 
 
 def kmeans_ward_comparison(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,6 +64,6 @@ def kmeans_ward_comparison(spark: SparkSession, data_dir: str, *, settings: Sett
         kmeans, ward = run_together(
             spark,
             lambda: _kmeans_sweep(points, cells, settings),
-            lambda: sweep_ward(points, build_hierarchy(cells[UNGROUPED]), settings.sweep_ks),
+            lambda: sweep_ward(points, hierarchy_of(points, cells), settings.sweep_ks),
         )
         return compare_sweeps(points, kmeans, ward)

@@ -11,8 +11,7 @@ LEADING = ("first_feature", "second_feature", "majority_channel")
 
 
 def _characterized(members: DataFrame) -> DataFrame:
-    means = profiles.segment_means(profiles.segment_moments(members))
-    return naming.characterize(means, profiles.context_counts(members))
+    return naming.characterize(profiles.segment_sums(members))
 
 
 def interpret_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that profile the hand-given segmentations, and the stage that profiles any members."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,52 +9,43 @@ from spendstrata.config import DEFAULTS, FEATURES
 from spendstrata.operators import profiles
 from spendstrata.operators.outliers import quartile_sketch
 from spendstrata.operators.profiles import SEGMENT
-from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, given_members, valid_accounts
-from spendstrata.session import cut_lineage, run_together
+from spendstrata.plans.inputs import GIVEN_LABELS, given_members, labelled_accounts
+from spendstrata.session import cached, cut_lineage, once
 from spendstrata.sources.workspace import Workspace
 
 
 def profile_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Size, mean and median spend of every segment; also writes separation, gaps and cross-tabs."""
-    return write_profiles(given_members(spark, data_dir), Workspace(spark, output_dir))
-
-
-def write_profiles(members: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write all profile tables from three looks at the members: medians, moments and context."""
-
-    def from_moments() -> DataFrame:
-        moments = cut_lineage(profiles.segment_moments(members))
-        means = profiles.segment_means(moments)
-        workspace.write_all(
-            {
-                "segment_sizes": means.where("feature_no = 1").select(*SEGMENT, "n_accounts", "pct"),
-                "segment_means": means,
-                "feature_separation": profiles.feature_separation(moments),
-                "high_low_gaps": profiles.high_low_gaps(means),
-            }
-        )
-        return workspace.read("segment_means", means.schema)
-
-    def from_context() -> None:
-        context = workspace.save("segment_context", profiles.context_counts(members))
-        workspace.write_all(
-            {
-                "channel_crosstab": profiles.channel_crosstab(context),
-                "region_crosstab": profiles.region_crosstab(context),
-            }
-        )
-
-    medians, means, _ = run_together(
-        workspace.spark,
-        lambda: workspace.save("segment_medians", profiles.segment_medians(members)),
-        from_moments,
-        from_context,
-    )
-    return means.join(medians, [*SEGMENT, "feature"]).select(
-        *SEGMENT, "feature", "n_accounts", "pct", F.col("mean_spend").cast("double"), "median_spend"
+    workspace = Workspace(spark, output_dir)
+    with cached(labelled_accounts(spark, data_dir).drop("account_id")) as labelled:
+        write_profiles(profiles.as_members(labelled, GIVEN_LABELS), workspace)
+    return (
+        workspace.read("segment_sizes")
+        .join(workspace.read("segment_means"), SEGMENT)
+        .join(workspace.read("segment_medians"), [*SEGMENT, "feature"])
+        .select(*SEGMENT, "feature", "n_accounts", "pct", F.col("mean_spend").cast("double"), "median_spend")
     )
 
 
+def write_profiles(members: DataFrame, workspace: Workspace) -> None:
+    workspace.write_all(**profile_tables(members))
+
+
+def profile_tables(members: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """A function for each profile table. Only medians, separation and the shared sums read the members."""
+    sums = once(lambda: cut_lineage(profiles.segment_sums(members)))
+    return {
+        "segment_medians": lambda: profiles.segment_medians(members),
+        "feature_separation": lambda: profiles.feature_separation(members),
+        "segment_sums": sums,
+        "segment_sizes": lambda: profiles.segment_sizes(sums()),
+        "segment_means": lambda: profiles.segment_means(sums()),
+        "high_low_gaps": lambda: profiles.high_low_gaps(profiles.segment_means(sums())),
+        "channel_crosstab": lambda: profiles.channel_crosstab(sums()),
+        "region_crosstab": lambda: profiles.region_crosstab(sums()),
+    }
+
+
 def approx_segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each segment's median spend and quartiles in a single pass."""
     sketched = quartile_sketch(given_members(spark, data_dir), by=SEGMENT)
@@ -61,38 +54,37 @@ def approx_segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the spend categories by how strongly they separate the segments."""
-    return profiles.feature_separation(profiles.segment_moments(given_members(spark, data_dir)))
+    return profiles.feature_separation(given_members(spark, data_dir))
 
 
 def high_low_spend_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the highest- and lowest-spending segments, and the categories that make up their gap."""
-    return profiles.high_low_gaps(profiles.segment_means(profiles.segment_moments(given_members(spark, data_dir))))
+    return profiles.high_low_gaps(profiles.segment_means(profiles.segment_sums(given_members(spark, data_dir))))
 
 
 def segment_channel_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross segments with the sales channel, and tell whether they merely mirror it."""
-    return profiles.channel_crosstab(profiles.context_counts(given_members(spark, data_dir)))
+    return profiles.channel_crosstab(profiles.segment_sums(given_members(spark, data_dir), features=()))
 
 
 def segment_region_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross segments with the sales region."""
-    return profiles.region_crosstab(cut_lineage(profiles.context_counts(given_members(spark, data_dir))))
+    return profiles.region_crosstab(cut_lineage(profiles.segment_sums(given_members(spark, data_dir), features=())))
 
 
 def secondary_segment_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three-segment view splits each of the two main segments, and what the parts spend."""
-    labelled = valid_accounts(spark, data_dir).join(given_labels(spark, data_dir), "account_id")
-    return profiles.split_of_segments(labelled, GIVEN_LABELS[2], GIVEN_LABELS[3])
+    return profiles.split_of_segments(labelled_accounts(spark, data_dir), GIVEN_LABELS[2], GIVEN_LABELS[3])
 
 
 def top_accounts_per_segment(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFrame:
     """List the most valuable accounts of each segment."""
-    return profiles.top_accounts(given_members(spark, data_dir), count)
+    return profiles.top_accounts(labelled_accounts(spark, data_dir), GIVEN_LABELS, count)
 
 
 def segment_scatter_sample(
     spark: SparkSession, data_dir: str, *, count: int = 200, seed: int = DEFAULTS.seed
 ) -> DataFrame:
     """Draw a repeatable, equal-sized, weighted sample from each segment, for scatter plots."""
-    sample = profiles.sample_segments(given_members(spark, data_dir), count, seed)
+    sample = profiles.sample_segments(labelled_accounts(spark, data_dir), GIVEN_LABELS, count, seed)
     return sample.select("k", "account_id", "segment", "channel_code", *FEATURES, "weight")

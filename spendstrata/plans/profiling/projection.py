@@ -1,51 +1,53 @@
 """The projection stage: accounts on the first two principal components of the scaled features."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendstrata.functions.columns import channel_name
-from spendstrata.operators.covariance import fit_projection
-from spendstrata.operators.distributions import with_bins
 from spendstrata.operators.joins import unmatched_accounts
-from spendstrata.operators.profiles import SEGMENT, as_members
-from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, scaled_accounts
+from spendstrata.operators.profiles import as_members
+from spendstrata.operators.projection import COMPONENTS, Projection, count_score_bins, fit_projection, with_score_bins
+from spendstrata.operators.scaling import Scaler, fit_scaler
+from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, valid_accounts
+from spendstrata.session import run_together
 from spendstrata.sources.workspace import Workspace
 
 
 def project_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place every account on the two principal components, beside its segments and its channel."""
-    workspace = Workspace(spark, output_dir)
-    return write_projection(scaled_accounts(spark, data_dir), given_labels(spark, data_dir), workspace)
+    workspace, accounts = Workspace(spark, output_dir), valid_accounts(spark, data_dir)
+    labels = given_labels(spark, data_dir)
+    run_together(
+        spark,
+        lambda: workspace.write("unmatched_accounts", unmatched_accounts(accounts, labels, ("features", "labels"))),
+        lambda: write_projection(accounts.join(labels, "account_id", "left"), GIVEN_LABELS, *_fit(accounts), workspace),
+    )
+    return workspace.read("projection_scores").drop("channel_code")
 
 
-def write_projection(scaled: DataFrame, labels: DataFrame, workspace: Workspace) -> DataFrame:
-    """Write scores, loadings, and the accounts that lack either features or labels; return the scores."""
-    projection = fit_projection(scaled)
-    scores = (
-        projection.with_scores(scaled)
-        .join(labels, "account_id", "left")
-        .select("account_id", "pc1", "pc2", *labels.columns[1:], channel_name().alias("channel_name"))
-    )
-    workspace.write_all(
-        {
-            "projection_scores": scores,
-            "projection_loadings": projection.loadings(workspace.spark),
-            "unmatched_accounts": unmatched_accounts(scaled, labels, ("features", "labels")),
-        }
+def write_projection(
+    labelled: DataFrame, label_columns: Mapping[int, str], scaler: Scaler, projection: Projection, workspace: Workspace
+) -> None:
+    """Write the loadings, and each account's scores beside its labels and its channel."""
+    scores = projection.with_scores(scaler.transform(labelled)).select(
+        "account_id", *COMPONENTS, *label_columns.values(), "channel_code", channel_name().alias("channel_name")
     )
-    return workspace.read("projection_scores", scores.schema)
+    workspace.write_all(projection_scores=scores, projection_loadings=projection.loadings(workspace.spark))
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the two principal components by their loadings and their share of the variance."""
-    return fit_projection(scaled_accounts(spark, data_dir)).loadings(spark)
+    return fit_projection(valid_accounts(spark, data_dir)).loadings(spark)
 
 
 def pca_scatter_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binned counts behind the projection's scatter plot, per segment and channel."""
-    scaled = scaled_accounts(spark, data_dir)
-    binned = with_bins(fit_projection(scaled).with_scores(scaled), ["pc1", "pc2"])
-    members = as_members(binned.join(given_labels(spark, data_dir), "account_id"), GIVEN_LABELS)
-    cell = [*SEGMENT, "channel_code", "pc1_bin", "pc2_bin"]
-    counts = members.groupBy(*cell).agg(F.count("*").alias("n_accounts"))
-    return counts.select(*cell, channel_name().alias("channel_name"), "n_accounts")
+    accounts = valid_accounts(spark, data_dir)
+    scaler, projection = _fit(accounts)
+    binned = with_score_bins(projection.with_scores(scaler.transform(accounts)))
+    return count_score_bins(as_members(binned.join(given_labels(spark, data_dir), "account_id"), GIVEN_LABELS))
+
+
+def _fit(accounts: DataFrame) -> tuple[Scaler, Projection]:
+    return tuple(run_together(accounts.sparkSession, lambda: fit_scaler(accounts), lambda: fit_projection(accounts)))

@@ -13,24 +13,24 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.operators import distributions, naming, outliers, quality, sweeps
-from spendstrata.operators.kmeans import Fit, Model
-from spendstrata.operators.points import Points
+from spendstrata.operators import naming, quality
+from spendstrata.operators.frequencies import SpendStatistics
+from spendstrata.operators.ordering import with_position
 from spendstrata.operators.profiles import as_members
-from spendstrata.operators.scaling import Scaler
-from spendstrata.operators.selection import Evidence
+from spendstrata.operators.projection import count_score_bins, fit_projection, with_score_bins
 from spendstrata.operators.validation import ACCOUNT_COLUMNS, require_columns, valid_rows
-from spendstrata.plans.exploration.stages import write_diagnosis, write_exploration
-from spendstrata.plans.inputs import checked_spend
-from spendstrata.plans.intake.loading import write_validated
+from spendstrata.plans.exploration.stages import write_diagnosis, write_exploration, write_transformation
+from spendstrata.plans.inputs import checked_spend, export_lines
+from spendstrata.plans.intake.loading import quarantine_accounts, write_ingested
 from spendstrata.plans.modelling.decision import decide_segment_count, load_decision
-from spendstrata.plans.modelling.labelling import cluster_columns, write_labelled
-from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
+from spendstrata.plans.modelling.labelling import FinalModels, cluster_columns, write_labelled
+from spendstrata.plans.modelling.preparation import prepared_features
 from spendstrata.plans.profiling.interpretation import write_interpretation
 from spendstrata.plans.profiling.profiles import write_profiles
 from spendstrata.plans.profiling.projection import write_projection
 from spendstrata.plans.reporting import manifest
-from spendstrata.session import run_together
+from spendstrata.session import once, run_together
+from spendstrata.sources import exports
 from spendstrata.sources.workspace import Workspace
 
 
@@ -46,29 +46,69 @@ def segmentation_full_run(
     return Analysis(checked_spend(spark, data_dir), Workspace(spark, output_dir), settings, strict).run()
 
 
+def segment_spend_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+) -> DataFrame:
+    """Run every stage on the depots' CSV exports, and return each accepted line's cluster and segment name."""
+    return _segment_lines(export_lines(spark, data_dir), Workspace(spark, output_dir), settings, strict)
+
+
+def segment_csv(
+    spark: SparkSession,
+    path: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+    strict: bool = False,
+) -> DataFrame:
+    """Run every stage on a CSV file, or a folder of them, with one account per line and no ids."""
+    lines = exports.number_lines(exports.read_export_text(spark, path))
+    return _segment_lines(lines, Workspace(spark, output_dir), settings, strict)
+
+
+def _segment_lines(lines: DataFrame, workspace: Workspace, settings: Settings, strict: bool) -> DataFrame:
+    """An account's id is its line's place among all accepted lines, so a rerun gives it the same one."""
+    origin = ["file_name", "line_no"]
+    numbered = with_position(write_ingested(lines, workspace, strict), [], origin)
+    accounts = workspace.save("ingested_accounts", numbered.withColumnRenamed("position", "account_id"))
+    segments = Analysis(accounts.select(*ACCOUNT_COLUMNS), workspace, settings).run()
+    return accounts.select("account_id", *origin).join(segments, "account_id")
+
+
 class Analysis:
-    """One run of all stages over a spend table with the columns ``ACCOUNT_COLUMNS``."""
+    """One run of all stages over a spend table with the columns ``ACCOUNT_COLUMNS``.
+
+    If ``strict``, a row with a null or a negative spend fails the run instead of being set aside.
+    """
 
     def __init__(self, raw: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS, strict: bool = False):
         self.raw = require_columns(raw, ACCOUNT_COLUMNS)
         self.accounts = valid_rows(raw)
         self.spark, self.workspace, self.settings, self.strict = workspace.spark, workspace, settings, strict
         self.label_columns = cluster_columns(settings.candidate_ks)
-        content = quality.fingerprint(raw, ACCOUNT_COLUMNS).first()
-        self._inputs = hashlib.sha256(repr((tuple(content), settings, strict)).encode()).hexdigest()[:16]
-        self._final_models: dict[int, Model] = {}
+        self._statistics = SpendStatistics(self.accounts)
+        self._features = once(lambda: prepared_features(self.accounts, workspace))
+        self._content = once(lambda: quality.checksum(raw))
 
     def run(self) -> DataFrame:
         """Return ``(account_id, selected_k, cluster, segment_name)``."""
-        self._stage("validation", partial(write_validated, self.raw, self.workspace, self.strict))
+        validate = once(self._stage("validation", lambda: quarantine_accounts(self.raw, self.workspace, self.strict)))
+        if self.strict:
+            validate()
         selected_k, *_ = run_together(
             self.spark,
             self._segment,
-            lambda: self._stage("exploration", partial(write_exploration, self.raw, self.workspace)),
-            lambda: self._stage("diagnosis", partial(write_diagnosis, self.accounts, self.workspace)),
+            validate,
+            self._stage("exploration", lambda: write_exploration(self.raw, self._statistics, self.workspace)),
+            self._stage("diagnosis", lambda: write_diagnosis(self._statistics, self.workspace)),
+            self._stage("transformation", self._describe_transformation),
         )
-        self._stage("report", partial(self._report, selected_k))
-        self._require_one_k(selected_k)
+        self._report(selected_k)
 
         names = self.workspace.read("named_segments").where(f"k = {selected_k}")
         clusters = self._labelled().select("account_id", F.col(self.label_columns[selected_k]).alias("segment"))
@@ -77,68 +117,45 @@ class Analysis:
             "account_id", "k AS selected_k", "segment AS cluster", "segment_name"
         )
 
-    def _stage(self, name: str, body: Callable[[], object]) -> None:
-        self.workspace.run_stage(name, self._inputs, body)
+    def _stage(self, name: str, body: Callable[[], object]) -> Callable[[], None]:
+        def run_unless_finished() -> None:
+            inputs = repr((self._content(), self.settings, self.strict))
+            self.workspace.run_stage(name, hashlib.sha256(inputs.encode()).hexdigest()[:16], body)
+
+        return run_unless_finished
 
     def _segment(self) -> int:
         """The stages that build on each other: prepare, select, label, then describe the segments."""
-        features = prepared_features(self.raw, self.workspace)
-        scaler = Scaler.from_frame(self.workspace.read("scaler"))
-        decided, _ = run_together(
-            self.spark,
-            lambda: decide_segment_count(self.workspace, features, self.settings, also=self._keep_evidence),
-            lambda: self._stage("transformation", partial(self._describe_transformation, scaler)),
-        )
-        self._stage("labelling", partial(self._label, features))
-        run_together(
-            self.spark,
-            lambda: self._stage("profiling", self._profile),
-            lambda: self._stage("projection", partial(self._project, scaler)),
-        )
+        decided = decide_segment_count(self.workspace, self._features(), self.settings, charts=True)
+        self._stage("labelling", self._label)()
+        run_together(self.spark, self._stage("profiling", self._profile), self._stage("projection", self._project))
         return decided.decision["selected_k"]
 
-    def _describe_transformation(self, scaler: Scaler) -> None:
-        accounts, write = self.accounts, self.workspace.write
-        run_together(
-            self.spark,
-            lambda: write("scaled_box_statistics", outliers.raw_and_scaled_boxes(accounts, scaler)),
-            lambda: write("feature_statistics", distributions.describe_stages(accounts, scaler)),
-            lambda: write("density_curves", distributions.density_curves(accounts)),
-            lambda: write("skew_reduction", distributions.skew_reduction(accounts)),
-        )
-
-    def _keep_evidence(self, points: Points, evidence: Evidence) -> None:
-        """Keep the candidates' models for labelling, and write the charts that back the decision."""
-        self._final_models = {k: evidence.models[Fit(k, self.settings.seed)] for k in self.label_columns}
-        write = self.workspace.write
-        run_together(
-            self.spark,
-            lambda: write("silhouette_profile", sweeps.silhouette_profile(points, evidence.cells, evidence.kmeans)),
-            lambda: write("method_comparison", sweeps.compare_sweeps(points, evidence.kmeans, evidence.ward)),
-            lambda: write("dendrogram", evidence.hierarchy.dendrogram(self.spark)),
-        )
+    def _describe_transformation(self) -> None:
+        write_transformation(self._statistics, self._features().scaler, self.workspace)
 
-    def _label(self, features: PreparedFeatures) -> None:
-        write_labelled(self.accounts, features.scaled, self.workspace, self.settings, self._final_models)
+    def _label(self) -> None:
+        models = FinalModels(self._features().scaler, self.workspace.read("candidate_centroids"))
+        write_labelled(self.accounts, self._features(), models, self.workspace)
 
     def _labelled(self) -> DataFrame:
         return self.workspace.read("labelled_accounts")
 
     def _profile(self) -> None:
         write_profiles(as_members(self._labelled(), self.label_columns), self.workspace)
-        saved = (self.workspace.read(name) for name in ("segment_means", "segment_context"))
-        write_interpretation(naming.characterize(*saved), self.workspace)
+        write_interpretation(naming.characterize(self.workspace.read("segment_sums")), self.workspace)
 
-    def _project(self, scaler: Scaler) -> None:
-        labels = self._labelled().select("account_id", *self.label_columns.values())
-        write_projection(scaler.transform(self.accounts), labels, self.workspace)
+    def _project(self) -> None:
+        scaler, projection = self._features().scaler, fit_projection(self.accounts)
+        write_projection(self._labelled(), self.label_columns, scaler, projection, self.workspace)
+        binned = with_score_bins(self.workspace.read("projection_scores"))
+        self.workspace.write("projection_bins", count_score_bins(as_members(binned, self.label_columns)))
 
     def _report(self, selected_k: int) -> None:
-        names = manifest.OVERALL_TABLES + manifest.SEGMENT_TABLES
-        saved = run_together(self.spark, *(partial(self.workspace.read, name) for name in names))
-        manifest.write_manifest(dict(zip(names, saved)), selected_k, self.workspace)
-
-    def _require_one_k(self, selected_k: int) -> None:
-        reported = manifest.read_manifest(self.workspace).first().segmentation.k
-        if not selected_k == reported == load_decision(self.workspace)["selected_k"]:
+        saved = {name: partial(self.workspace.read, name) for name in manifest.OVERALL_TABLES + manifest.SEGMENT_TABLES}
+        manifest.write_manifest(saved, selected_k, self.workspace)
+        reported, decision = run_together(
+            self.spark, manifest.read_manifest(self.workspace).first, lambda: load_decision(self.workspace)
+        )
+        if not selected_k == reported.segmentation.k == decision["selected_k"]:
             raise DataError(f"The saved decision and the report do not both use {selected_k} segments.")

@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 from functools import partial
 
@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES
-from spendstrata.operators import covariance, distributions, naming, profiles, quality, selection
-from spendstrata.operators.scaling import standardize
+from spendstrata.operators import covariance, distributions, naming, quality
+from spendstrata.operators.clustering import selection
+from spendstrata.operators.frequencies import SpendStatistics
+from spendstrata.operators.projection import fit_projection
 from spendstrata.operators.validation import valid_rows
 from spendstrata.plans.inputs import given_segments, raw_spend
 from spendstrata.plans.modelling.decision import DECISION, load_decision
-from spendstrata.session import cut_lineage, run_together
+from spendstrata.plans.profiling.profiles import profile_tables
+from spendstrata.session import cached, run_together
 from spendstrata.sources.small import collect_small
 from spendstrata.sources.workspace import Workspace
 
@@ -48,47 +51,37 @@ def rebuild_report_bundle(
     """Rebuild the manifest from raw spend and saved labels, and return the figures it reads back with."""
     workspace, raw = Workspace(spark, output_dir), raw_spend(spark, data_dir)
     members = valid_rows(raw).join(given_segments(spark, data_dir, k), "account_id").withColumn("k", F.lit(k))
-    write_manifest(report_tables(raw, members), k, workspace)
+    with cached(members.drop("account_id")) as joined:
+        write_manifest(report_tables(raw, joined), k, workspace)
     return read_figures(workspace)
 
 
-def report_tables(raw: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
-    """Derive all tables of a manifest afresh, without any stage's saved output."""
-    spark, accounts = raw.sparkSession, valid_rows(raw)
-    medians, projection, measured, moments, context = run_together(
-        spark,
-        lambda: cut_lineage(profiles.segment_medians(members)),
-        lambda: covariance.fit_projection(standardize(accounts)),
-        lambda: covariance.measure_covariance(accounts),
-        lambda: cut_lineage(profiles.segment_moments(members)),
-        lambda: cut_lineage(profiles.context_counts(members)),
-    )
-    means = profiles.segment_means(moments)
+def report_tables(raw: DataFrame, members: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Functions that derive the tables of a manifest afresh, without any stage's saved output."""
+    spark, statistics, profiled = raw.sparkSession, SpendStatistics(valid_rows(raw)), profile_tables(members)
     return {
-        "data_quality": quality.quality_summary(raw),
-        "code_counts": quality.code_counts(raw),
-        "collinearity": covariance.variance_inflation(spark, measured),
-        "skew_reduction": distributions.skew_reduction(accounts),
-        "projection_loadings": projection.loadings(spark),
-        "named_segments": naming.characterize(means, context),
-        "segment_means": means,
-        "segment_medians": medians,
-        "feature_separation": profiles.feature_separation(moments),
-        "high_low_gaps": profiles.high_low_gaps(means),
-        "channel_crosstab": profiles.channel_crosstab(context),
-        "region_crosstab": profiles.region_crosstab(context),
+        "data_quality": lambda: quality.quality_summary(raw),
+        "code_counts": lambda: quality.code_counts(raw),
+        "collinearity": lambda: covariance.variance_inflation(spark, statistics.covariance()),
+        "skew_reduction": lambda: distributions.skew_reduction(statistics),
+        "projection_loadings": lambda: fit_projection(statistics.accounts).loadings(spark),
+        "named_segments": lambda: naming.characterize(profiled["segment_sums"]()),
+        **profiled,
     }
 
 
-def write_manifest(tables: Mapping[str, DataFrame], k: int, workspace: Workspace) -> dict:
+def write_manifest(tables: Mapping[str, Callable[[], DataFrame]], k: int, workspace: Workspace) -> dict:
     """Nest the per-feature and per-segment ``tables`` for segmentation ``k`` and write them as JSON."""
-    wanted = {name: tables[name] for name in OVERALL_TABLES}
-    wanted |= {name: tables[name].where(f"k = {k}").drop("k") for name in SEGMENT_TABLES}
-    wanted["named_segments"] = naming.with_narratives(wanted["named_segments"])
+
+    def records_of(name: str) -> list[dict]:
+        table = naming.with_narratives(tables[name]()) if name == "named_segments" else tables[name]()
+        return _records(table.where(f"k = {k}").drop("k") if name in SEGMENT_TABLES else table)
+
+    names = OVERALL_TABLES + SEGMENT_TABLES
     saved_selection, *collected = run_together(
-        workspace.spark, partial(_selection, workspace), *(partial(_records, table) for table in wanted.values())
+        workspace.spark, partial(_selection, workspace), *(partial(records_of, name) for name in names)
     )
-    records = dict(zip(wanted, collected))
+    records = dict(zip(names, collected))
     (summary,) = records["data_quality"]
     manifest = {
         "overview": {"rows": summary.pop("n_rows"), **summary, "code_counts": records["code_counts"]},
@@ -179,7 +172,7 @@ def _segments(records: Mapping[str, list[dict]]) -> list[dict]:
 
 def _records(table: DataFrame) -> list[dict]:
     """A small table as JSON records, ordered by its two leading columns."""
-    rows = collect_small(table.orderBy(*table.columns[:2]))
+    rows = sorted(collect_small(table), key=lambda row: row[:2])
     return [{name: _plain(value) for name, value in row.asDict().items()} for row in rows]
 
 

@@ -4,12 +4,16 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import cache
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 16
+
+Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +36,9 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    # If Spark fitted the result into one partition, saying so spares later steps their shuffles.
+    return saved.coalesce(1) if saved.rdd.getNumPartitions() == 1 else saved
 
 
 @contextmanager
@@ -49,3 +55,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Make ``action`` run on its first call only, also if concurrent actions wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

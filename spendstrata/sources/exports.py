@@ -54,9 +54,9 @@ def number_lines(text: DataFrame) -> DataFrame:
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (through_split - F.col("last_serial")).alias("shift"))
+        .select(*split, "n_lines", (through_split - F.col("last_serial")).alias("shift"))
     )
-    return attach_lookup(lines, shifts, split, spread_by="serial").selectExpr(
+    return attach_lookup(lines, shifts, split, n_rows="n_lines").selectExpr(
         "file_name", "serial + shift AS line_no", "raw_line"
     )
 
@@ -101,11 +101,12 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Type every data line and give the ``reason`` to reject it; null means accepted."""
+    """Type every data line and give the ``reason`` to reject it. Accepted lines have neither reason nor text."""
     good_files = lines.where(_is_good_header()).select("file_name", F.lit(True).alias("header_ok"))
-    data = attach_lookup(lines.where(_is_data_line()), good_files, ["file_name"], spread_by="line_no")
+    data = attach_lookup(lines.where(_is_data_line()), good_files, ["file_name"])
     reason = F.when(F.col("header_ok"), F.col("fault")).otherwise("bad_header")
-    return _parse(data).select("file_name", "line_no", "raw_line", *VALUE_COLUMNS, reason.alias("reason"))
+    kept_text = F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line")
+    return _parse(data).withColumn("reason", reason).select("file_name", "line_no", kept_text, *VALUE_COLUMNS, "reason")
 
 
 def accepted_lines(classified: DataFrame) -> DataFrame:

@@ -17,6 +17,13 @@ from spendstrata.sources.workspace import Workspace
 
 BEFORE_FIRST_BATCH = -1
 CHANGES_PER_SNAPSHOT = 16
+MAX_LISTED_DAYS = 1000
+
+
+def added_up(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``amounts`` to the ``totals`` with the same ``keys``, in all other columns of ``amounts``."""
+    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in keys)
+    return totals.select(*amounts.columns).union(amounts).groupBy(*keys).agg(*sums)
 
 
 @dataclass(frozen=True)
@@ -40,8 +47,8 @@ class BatchTable:
         versions = self.workspace.versions(self.name).items()
         return {number - 1: folder for number, folder in versions if before is None or number - 1 < before}
 
-    def read_all(self) -> DataFrame:
-        return self.read_folders(list(self.batches().values()))
+    def read_all(self, before: int | None = None) -> DataFrame:
+        return self.read_folders(list(self.batches(before).values()))
 
     def read_last(self, before: int | None = None) -> DataFrame:
         return self.read_folders(list(self.batches(before).values())[-1:])
@@ -51,10 +58,23 @@ class BatchTable:
         return spark.read.schema(self.schema).parquet(*folders) if folders else small_table(spark, [], self.schema)
 
     def add_totals(self, amounts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Write the previous batch's totals plus ``amounts``; all columns but ``keys`` are added up."""
-        both = self.read_last(before=batch_id).unionByName(amounts)
-        sums = (F.sum(name).alias(name) for name in self.columns if name not in keys)
-        self.write(both.groupBy(*keys).agg(*sums), batch_id)
+        """Write the previous batch's totals plus ``amounts``."""
+        self.write(added_up(self.read_last(before=batch_id), amounts, keys), batch_id)
+
+    def append_unseen(self, rows: DataFrame, batch_id: int, key: str, day: str) -> DataFrame:
+        """Append, once each, the rows whose ``key`` no earlier batch held, and return them.
+
+        Rows with the same key must be equal throughout. A copy then shares its original's ``day``,
+        so only the keys of the batch's own days are read.
+        """
+        unseen = rows.distinct()
+        if self.batches(before=batch_id):
+            seen = self.read_all(before=batch_id)
+            days = [row[0] for row in rows.select(day).distinct().take(MAX_LISTED_DAYS + 1)]
+            if len(days) <= MAX_LISTED_DAYS:
+                seen = seen.where(F.col(day).isin(days))
+            unseen = unseen.join(seen, key, "left_anti")
+        return self.write(unseen, batch_id)
 
 
 class KeyedTable:
@@ -63,13 +83,10 @@ class KeyedTable:
     A batch writes only its changed rows. Every so often they are folded into a new snapshot.
     """
 
-    def __init__(
-        self, workspace: Workspace, name: str, schema: str, keys: Sequence[str], fold_after: int = CHANGES_PER_SNAPSHOT
-    ):
+    def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str]):
         self._snapshots = BatchTable(workspace, f"{name}/snapshots", schema)
         self._changes = BatchTable(workspace, f"{name}/changes", f"{schema}, batch_id bigint")
         self._keys = list(keys)
-        self._fold_after = fold_after
 
     def start_with(self, rows: DataFrame) -> None:
         """Write the initial content, unless an earlier run did."""
@@ -79,7 +96,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace ``rows``, at most one per key, and return them as read back."""
         written = self._changes.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if len(self._unfolded(before=batch_id + 1)) >= self._fold_after:
+        if len(self._unfolded(before=batch_id + 1)) >= CHANGES_PER_SNAPSHOT:
             self._snapshots.write(self.read(before=batch_id + 1), batch_id)
         return written.drop("batch_id")
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from spendstrata.errors import TooLargeError
 
 MAX_SMALL_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -36,6 +37,6 @@ def collect_arrow(frame: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
-def is_small(frame: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> bool:
-    """Tell whether ``frame`` has few enough rows to be broadcast."""
-    return frame.limit(max_rows + 1).count() <= max_rows
+def can_broadcast(frame: DataFrame) -> bool:
+    """Tell whether a table of narrow rows has few enough of them to be sent to every executor."""
+    return frame.count() <= MAX_BROADCAST_ROWS

@@ -5,8 +5,9 @@ put its ``_SUCCESS`` file there. Readers take the highest complete number. A rer
 replaces a result without deleting anything, and a stopped write never damages the last good one.
 """
 
+import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from spendstrata.session import run_together, shared_folder
 
 SUCCESS = "_SUCCESS"
 
+logger = logging.getLogger(__name__)
+
 
 class Workspace:
     """Named results under ``root``; by default a new folder in the cluster's shared one."""
@@ -26,6 +29,7 @@ class Workspace:
         self.root = str(root or f"{shared_folder(spark)}/spendstrata-{uuid.uuid4().hex}").rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -46,24 +50,31 @@ class Workspace:
             raise MissingOutputError(f"Nothing complete has been saved at {self.path(name)}.")
         return versions[max(versions)]
 
-    def write(
-        self, name: str, frame: DataFrame, version: int | None = None, format: str = "parquet", **options
-    ) -> str:
+    def write(self, name: str, frame: DataFrame, version: int | None = None, format: str = "parquet", **options) -> str:
         """Write ``frame`` as the next version, or as the given one, and return its folder."""
         folder = self._new_folder(name, version)
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, format=format, **options)
+        self._schemas[folder] = frame.schema
         return folder
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        run_together(self.spark, *(partial(self.write, name, frame) for name, frame in tables.items()))
+    def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        """Write several tables at the same time. Those given as functions are also built at the same time."""
+
+        def write(name: str, table: DataFrame | Callable[[], DataFrame]) -> None:
+            self.write(name, table if isinstance(table, DataFrame) else table())
+
+        run_together(self.spark, *(partial(write, name, table) for name, table in tables.items()))
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        return self.spark.read.load(self.location(name), format="parquet", schema=schema)
+    def read(self, name: str) -> DataFrame:
+        """Read the current version of a Parquet table."""
+        folder = self.location(name)
+        return self.spark.read.load(folder, format="parquet", schema=self._schemas.get(folder))
 
     def save(self, name: str, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and return it as read back, which also cuts its lineage."""
-        return self.spark.read.schema(frame.schema).parquet(self.write(name, frame))
+        self.write(name, frame)
+        return self.read(name)
 
     def read_or_save(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self.read(name) if self.has(name) else self.save(name, build())
@@ -81,13 +92,16 @@ class Workspace:
 
     def run_stage(self, name: str, inputs: str, body: Callable[[], object]) -> bool:
         """Run ``body`` unless its last run finished on the same ``inputs``; tell whether it ran."""
-        log = f"stages/{name}"
-        if self.has(log):
-            if self._files.exists(self._hadoop_path(f"{self.location(log)}/finished-{inputs}")):
+        markers = f"stages/{name}"
+        if self.has(markers):
+            if self._files.exists(self._hadoop_path(f"{self.location(markers)}/finished-{inputs}")):
+                logger.info("%s: up to date", name)
                 return False
-            self.write_document(log, f"started-{inputs}", "")
+            self.write_document(markers, f"started-{inputs}", "")
+        logger.info("%s: started", name)
         body()
-        self.write_document(log, f"finished-{inputs}", "")
+        self.write_document(markers, f"finished-{inputs}", "")
+        logger.info("%s: finished", name)
         return True
 
     def _new_folder(self, name: str, version: int | None = None) -> str:

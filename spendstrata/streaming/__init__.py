@@ -3,6 +3,8 @@
 A job takes all files that have arrived, in micro-batches of ``files_per_batch`` files, and returns
 its result table. Run again with the same ``output_dir``, it goes on where it stopped.
 
-Rows may be redelivered or booked any time later and must still count exactly once, so the jobs set
-no watermark. They remember the ids they have seen, on disk, in RocksDB.
+Rows may be redelivered or booked any time later and must still count exactly once, so no job sets
+a watermark. Those on the change feed remember ids and accounts in Spark's state store, on disk. The
+billing feed is too large for that: its lines are booked into a table, in which a batch looks up only
+the days that it touches.
 """

@@ -19,9 +19,9 @@ TOTALS_SCHEMA = "channel_code int, region_code int, " + ", ".join(
 
 
 def ingest_landed_exports(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, path: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append the good lines of new CSV files, quarantine the rest, and total spend by channel and region."""
+    """Append the good lines of a folder's new CSV files, quarantine the rest, and keep spend totals."""
     workspace = Workspace(spark, output_dir)
     accepted = BatchTable(workspace, "landed_spend", ACCEPTED_SCHEMA)
     rejected = BatchTable(workspace, "landed_rejects", REJECTED_SCHEMA)
@@ -42,6 +42,6 @@ def ingest_landed_exports(
         )
         totals.add_totals(added, CODE_COLUMNS, batch_id)
 
-    landed = exports.stream_export_text(spark, landing_dir, files_per_batch)
+    landed = exports.stream_export_text(spark, path, files_per_batch)
     catch_up(workspace, {"landed_exports": landed.writeStream.foreachBatch(ingest)})
     return totals.read_last()

@@ -6,13 +6,21 @@ from pyspark.sql import functions as F
 from spendstrata.config import FEATURES, SCORING_K
 from spendstrata.operators import invoices
 from spendstrata.plans.inputs import given_segments, saved_scorer
-from spendstrata.session import cut_lineage, run_together
-from spendstrata.sources.incremental import BatchTable, KeyedTable
+from spendstrata.session import run_together
+from spendstrata.sources.incremental import BatchTable, KeyedTable, added_up
 from spendstrata.sources.tables import stream_table
 from spendstrata.sources.workspace import Workspace
 from spendstrata.streaming.runner import catch_up
 
-ACCOUNT_YEARS_SCHEMA = "account_id bigint, invoice_year int, n_lines bigint, net_cents bigint, segment int"
+BOOKED_SCHEMA = (
+    "line_id bigint, booked_date date, account_id bigint, feature string, amount_cents bigint, "
+    "invoiced_at timestamp_ntz, is_late boolean"
+)
+ACCOUNT_YEARS_SCHEMA = "account_id bigint, invoice_year int, n_lines bigint, net_cents bigint, segment int, " + (
+    ", ".join(f"{name} bigint" for name in invoices.CENTS_COLUMNS)
+)
+FAULTS = ("missing", "unknown_category", "negative", "zero", "late")
+CHECKED_SCHEMA = "line_id bigint, booked_date date, " + ", ".join(f"is_{fault} boolean" for fault in FAULTS)
 QUALITY_SCHEMA = (
     "booked_date date, n_lines bigint, n_duplicates bigint, n_missing bigint, n_unknown_category bigint, "
     "n_negative bigint, n_zero bigint, n_late bigint, status string"
@@ -21,22 +29,33 @@ WEEKLY_SCHEMA = (
     "week_start date, segment int, feature string, "
     "n_lines bigint, net_cents bigint, n_late_lines bigint, late_cents bigint"
 )
-LATE_LINES_SCHEMA = "line_id bigint, account_id bigint, feature string, amount_cents bigint, invoiced_at timestamp_ntz"
 
 
 def stream_account_year_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each account's spend per year current, with the prototype segment that it implies."""
-    workspace = Workspace(spark, output_dir)
-    table = KeyedTable(workspace, "account_years", ACCOUNT_YEARS_SCHEMA, ["account_id", "invoice_year"])
-    lines = invoices.usable_lines(stream_table(spark, data_dir, "invoice_lines", files_per_batch))
-    scored = saved_scorer(workspace, data_dir).score(invoices.annual_spend(lines), invoices.SPEND_FROM_CENTS)
-    changed = scored.withColumns(
-        {"net_cents": F.expr(" + ".join(invoices.CENTS_COLUMNS)), "segment": F.expr("if(is_valid, segment, NULL)")}
-    )
-    catch_up(workspace, {"account_years": changed.writeStream.outputMode("update").foreachBatch(table.upsert)})
-    return table.read()
+    workspace, keys = Workspace(spark, output_dir), ["account_id", "invoice_year"]
+    scorer = saved_scorer(workspace, data_dir)
+    booked = BatchTable(workspace, "account_year_lines", BOOKED_SCHEMA)
+    years = KeyedTable(workspace, "account_years", ACCOUNT_YEARS_SCHEMA, keys)
+
+    def book(deliveries: DataFrame, batch_id: int) -> None:
+        lines = booked.append_unseen(deliveries, batch_id, "line_id", "booked_date")
+        added = invoices.annual_spend(lines).drop("is_valid")
+        touched = lines.select("account_id", F.year("invoiced_at").alias("invoice_year")).distinct()
+        changed = added_up(years.read(before=batch_id).join(touched, keys, "left_semi"), added, keys)
+        scored = scorer.score(changed, invoices.SPEND_FROM_CENTS).withColumns(
+            {
+                "net_cents": F.expr(" + ".join(invoices.CENTS_COLUMNS)),
+                "segment": F.when(invoices.has_no_negative_sum(), F.col("segment")),
+            }
+        )
+        years.upsert(scored, batch_id)
+
+    feed = _usable_deliveries(spark, data_dir, files_per_batch)
+    catch_up(workspace, {"account_years": feed.writeStream.foreachBatch(book)})
+    return years.read().drop(*invoices.CENTS_COLUMNS)
 
 
 def stream_invoice_quality(
@@ -44,30 +63,33 @@ def stream_invoice_quality(
 ) -> DataFrame:
     """Keep a daily count of repeated, incomplete, unknown, negative, zero and late invoice lines."""
     workspace = Workspace(spark, output_dir)
-    table = BatchTable(workspace, "daily_invoice_quality", QUALITY_SCHEMA)
-    faults = {
-        "n_missing": F.expr("account_id IS NULL OR category IS NULL OR amount_cents IS NULL OR invoiced_at IS NULL"),
-        "n_unknown_category": ~invoices.cleaned_category().isin(*FEATURES),
-        "n_negative": F.expr("amount_cents < 0"),
-        "n_zero": F.expr("amount_cents = 0"),
-        "n_late": invoices.is_late(),
-    }
-    feed = stream_table(spark, data_dir, "invoice_lines", files_per_batch)
-    deliveries = feed.withColumn("booked_date", F.to_date("booked_at"))
-    # Every delivery is counted, and every line once more with its faults; the difference is repeats.
-    lines = deliveries.withColumns(faults).select("line_id", "booked_date", *faults).dropDuplicates(["line_id"])
-    daily = (
-        lines.unionByName(deliveries.select("booked_date"), allowMissingColumns=True)
-        .groupBy("booked_date")
-        .agg(
-            F.count("line_id").alias("n_lines"),
-            F.expr("count_if(line_id IS NULL) - count(line_id) AS n_duplicates"),
-            *(F.count_if(name).alias(name) for name in faults),
+    checked = BatchTable(workspace, "checked_invoice_lines", CHECKED_SCHEMA)
+    daily = BatchTable(workspace, "daily_invoice_quality", QUALITY_SCHEMA)
+
+    def count(deliveries: DataFrame, batch_id: int) -> None:
+        lines = checked.append_unseen(deliveries, batch_id, "line_id", "booked_date")
+        faults = (f"int(is_{fault}) AS n_{fault}" for fault in FAULTS)
+        # Every delivery counts as a repeat, and every new line takes one of those back.
+        added = (
+            lines.selectExpr("booked_date", "1L AS n_lines", "-1L AS n_duplicates", *faults)
+            .unionByName(deliveries.selectExpr("booked_date", "1L AS n_duplicates"), allowMissingColumns=True)
+            .fillna(0)
         )
-        .withColumn("status", F.expr("if(n_duplicates + n_missing + n_negative + n_zero > 0, 'WARNING', 'OK')"))
+        totals = added_up(daily.read_last(before=batch_id), added, ["booked_date"])
+        status = F.expr("if(n_duplicates + n_missing + n_negative + n_zero > 0, 'WARNING', 'OK')")
+        daily.write(totals.withColumn("status", status), batch_id)
+
+    feed = stream_table(spark, data_dir, "invoice_lines", files_per_batch).select(
+        "line_id",
+        F.to_date("booked_at").alias("booked_date"),
+        invoices.is_incomplete().alias("is_missing"),
+        (~invoices.cleaned_category().isin(*FEATURES)).alias("is_unknown_category"),
+        F.expr("amount_cents < 0 AS is_negative"),
+        F.expr("amount_cents = 0 AS is_zero"),
+        invoices.is_late().alias("is_late"),
     )
-    catch_up(workspace, {table.name: daily.writeStream.outputMode("complete").foreachBatch(table.write)})
-    return table.read_last()
+    catch_up(workspace, {daily.name: feed.writeStream.foreachBatch(count)})
+    return daily.read_last()
 
 
 def stream_weekly_segment_spend(
@@ -75,13 +97,15 @@ def stream_weekly_segment_spend(
 ) -> DataFrame:
     """Keep weekly spend per hand-given segment and category, with late lines totalled and listed apart."""
     workspace, segments = Workspace(spark, output_dir), given_segments(spark, data_dir, SCORING_K)
+    booked = BatchTable(workspace, "weekly_spend_lines", BOOKED_SCHEMA)
+    late_lines = BatchTable(workspace, "late_invoice_lines", BOOKED_SCHEMA)
     totals = BatchTable(workspace, "weekly_segment_spend", WEEKLY_SCHEMA)
-    late_lines = BatchTable(workspace, "late_invoice_lines", LATE_LINES_SCHEMA)
 
-    def book(batch: DataFrame, batch_id: int) -> None:
-        lines = cut_lineage(batch).withColumn("week_start", F.trunc(F.to_date("invoiced_at"), "week"))
+    def book(deliveries: DataFrame, batch_id: int) -> None:
+        lines = booked.append_unseen(deliveries, batch_id, "line_id", "booked_date")
         # Summed per account first, so that a busy account reaches the join as a few rows.
-        per_account = lines.groupBy("account_id", "week_start", "feature").agg(
+        week_start = F.trunc(F.to_date("invoiced_at"), "week").alias("week_start")
+        per_account = lines.groupBy("account_id", week_start, "feature").agg(
             F.expr("count_if(NOT is_late) AS n_lines"),
             F.expr("sum(if(is_late, 0, amount_cents)) AS net_cents"),
             F.expr("count_if(is_late) AS n_late_lines"),
@@ -94,6 +118,12 @@ def stream_weekly_segment_spend(
             lambda: late_lines.write(lines.where("is_late"), batch_id),
         )
 
-    usable = invoices.usable_lines(stream_table(spark, data_dir, "invoice_lines", files_per_batch))
-    catch_up(workspace, {totals.name: usable.writeStream.foreachBatch(book)})
+    feed = _usable_deliveries(spark, data_dir, files_per_batch)
+    catch_up(workspace, {totals.name: feed.writeStream.foreachBatch(book)})
     return totals.read_last()
+
+
+def _usable_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of usable lines with the columns of ``BOOKED_SCHEMA``, redeliveries included."""
+    booking = F.to_date("booked_at").alias("booked_date"), invoices.is_late().alias("is_late")
+    return invoices.usable_deliveries(stream_table(spark, data_dir, "invoice_lines", files_per_batch), *booking)

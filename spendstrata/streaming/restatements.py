@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
 from spendstrata.functions.centres import centroids, point_moments
+from spendstrata.functions.columns import double_fields
 from spendstrata.functions.statistics import MEAN, POPULATION_STD
 from spendstrata.operators import restatements
-from spendstrata.operators.kmeans import converge_from
-from spendstrata.operators.points import Points, double_fields
+from spendstrata.operators.clustering.kmeans import converge_from
+from spendstrata.operators.clustering.points import Points
 from spendstrata.operators.reshape import summarize
 from spendstrata.plans.inputs import saved_scaler, saved_scorer, valid_accounts
 from spendstrata.session import cut_lineage
