@@ -24,7 +24,7 @@ def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows in any order; floats may differ by ``tolerance``."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if "double" not in str(field.type)]
 

@@ -8,9 +8,16 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_dir(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as on a cluster.
+        SparkSession.builder.master("local[*, 2]")
+        .config("spark.checkpoint.dir", str(shared_dir))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -46,9 +46,20 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def reshuffled_copy(data_dir: str, name: str, folder: Path, n_files: int) -> str:
+    """Copy a table into ``folder``, in another order and cut into several files."""
+    table = pq.read_table(Path(data_dir) / f"{name}.parquet")
+    (folder / f"{name}.parquet").mkdir(parents=True)
+    for number, rows in enumerate(np.array_split(np.random.default_rng(5).permutation(len(table)), n_files)):
+        pq.write_table(table.take(rows), folder / f"{name}.parquet" / f"part-{number}.parquet")
+    return str(folder)
+
+
 def three_kinds_of_spend(count: int, seed: int = 0, spread: float = 0.45) -> list[list[int]]:
     """Spends around three baskets; row ``i`` is of kind ``i % 3``."""
-    baskets = np.array([[9000, 2000, 2500, 4000, 400, 900], [1500, 7000, 9000, 600, 3500, 800], [600, 400, 500, 200, 60, 90]])
+    baskets = np.array(
+        [[9000, 2000, 2500, 4000, 400, 900], [1500, 7000, 9000, 600, 3500, 800], [600, 400, 500, 200, 60, 90]]
+    )
     noise = np.random.default_rng(seed).lognormal(0, spread, (count, 6))
     return (baskets[np.arange(count) % 3] * noise).astype(int).tolist()
 
@@ -128,7 +139,7 @@ def export_files() -> dict[str, list[str]]:
             "1,1,1,1,1,1,1,-1",
             "1,1,1,1,1,1,1",
             "1,1,1,1,1,1,1,1,",
-            *(f"1,1,{field},1,1,1,1,1" for field in ("+1", "1.0", "1 2", '" 1"', '"1', "-", "\t1", "１", "1e3", '"2,1"')),
+            *(f"1,1,{bad},1,1,1,1,1" for bad in ("+1", "1.0", "1 2", '" 1"', '"1', "-", "\t1", "１", "1e3", '"2,1"')),
             EXPORT_HEADER,
             " ",
             f"1,1,1,1,1,1,1,{' ' * 50_000}1",
@@ -203,7 +214,8 @@ def _restatements(ids: list[int]) -> list[tuple]:
 def _embeddings() -> list[tuple]:
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(10, 64))
-    rows = [(i, (centres[i % 10] + rng.normal(size=64) / 5).tolist(), None if i % 17 == 0 else i % 10) for i in range(120)]
+    vectors = [(centres[i % 10] + rng.normal(size=64) / 5).tolist() for i in range(120)]
+    rows = [(i, vector, None if i % 17 == 0 else i % 10) for i, vector in enumerate(vectors)]
     good = rows[0][1]
     broken = [None, [], good[:63], [*good, 1.0], *([bad, *good[1:]] for bad in (None, np.nan, np.inf, -np.inf))]
     return [*rows, (500, good, 3), *((600 + i, vector, 1) for i, vector in enumerate(broken))]
