@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES
 from spendstrata.functions.columns import channel_name, double_sql
+from spendstrata.functions.statistics import POPULATION_STD
 from spendstrata.operators.distributions import with_bins
 from spendstrata.operators.profiles import SEGMENT
 from spendstrata.operators.reshape import summarize
