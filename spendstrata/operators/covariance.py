@@ -21,6 +21,12 @@ from spendstrata.sources.small import small_table
 # A fit that leaves no more of the variance than this counts as perfect.
 PERFECT_FIT = 1e-12
 
+# A 64-bit product is summed in three parts, which take four trillion rows and beat decimals in speed.
+_PART_BITS = 21
+_LOW_BITS = 2**_PART_BITS - 1
+_SUM_IN_PARTS = f"""array(sum({{0}} & {_LOW_BITS}), sum(shiftright({{0}}, {_PART_BITS}) & {_LOW_BITS}),
+                          sum(shiftright({{0}}, {2 * _PART_BITS})))"""
+
 
 @dataclass(frozen=True)
 class Covariance:
@@ -46,11 +52,12 @@ class Covariance:
 def measure_covariance(frame: DataFrame, features: Sequence[str] = FEATURES) -> Covariance:
     """The covariance of non-null 32-bit integer columns."""
     factors = ("1", *features)
-    pairs = combinations_with_replacement(factors, 2)
-    sums = frame.selectExpr(*(f"sum(cast(bigint({a}) * {b} AS decimal(28, 0)))" for a, b in pairs)).first()
-    n_rows, upper = int(sums[0] or 1), np.triu_indices(len(factors))
-    means = np.empty((len(factors), len(factors)), dtype=object)
-    means[upper] = means.T[upper] = [Fraction(int(total or 0), n_rows) for total in sums]
+    products = {f"p{n}": f"bigint({a}) * {b}" for n, (a, b) in enumerate(combinations_with_replacement(factors, 2))}
+    multiplied = frame.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in products.items()))
+    parts = multiplied.selectExpr(*map(_SUM_IN_PARTS.format, products)).first()
+    sums = [sum((part or 0) << (_PART_BITS * place) for place, part in enumerate(own)) for own in parts]
+    upper, means = np.triu_indices(len(factors)), np.empty((len(factors), len(factors)), dtype=object)
+    means[upper] = means.T[upper] = [Fraction(total, sums[0] or 1) for total in sums]
     return Covariance(tuple(features), means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
 
 

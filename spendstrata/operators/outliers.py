@@ -16,8 +16,8 @@ from spendstrata.operators.reshape import summarize
 from spendstrata.operators.scaling import Scaler
 from spendstrata.sources.small import collect_small, small_table
 
-# The rank of an estimated quantile is off by at most one in this many rows.
-QUANTILE_SKETCH_ACCURACY = 4000
+# A KLL sketch of this size, about 200 kB, misses a quantile's rank by under 0.04% at 99% confidence.
+QUANTILE_SKETCH_SIZE = 8192
 
 ESTIMATED_FENCES_SCHEMA = (
     "feature string, n_accounts bigint, q1 double, median double, q3 double, "
@@ -89,16 +89,11 @@ def outlying_values(statistics: SpendStatistics) -> DataFrame:
 
 
 def quartile_sketch(frame: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
-    """Estimate quartiles in one pass with a mergeable sketch per group and feature."""
-    sketched = summarize(
-        frame,
-        features,
-        by,
-        n_accounts="count(*)",
-        estimates=f"percentile_approx({{0}}, array(0.25D, 0.5D, 0.75D), {QUANTILE_SKETCH_ACCURACY})",
-    )
-    estimates = (f"double(estimates[{place}]) AS {name}" for place, name in enumerate(QUARTILES))
-    return sketched.where("n_accounts > 0").selectExpr(*by, "feature", "n_accounts", *estimates)
+    """Estimate quartiles in one pass with a mergeable, randomized sketch per group and feature."""
+    sketch = f"kll_sketch_agg_bigint({{0}}, {QUANTILE_SKETCH_SIZE})"
+    sketched = summarize(frame, features, by, n_accounts="count(*)", sketch=sketch).where("n_accounts > 0")
+    estimates = (f"double(kll_sketch_get_quantile_bigint(sketch, {p}D)) AS {name}" for name, p in QUARTILES.items())
+    return sketched.selectExpr(*by, "feature", "n_accounts", *estimates)
 
 
 def estimated_fences(accounts: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

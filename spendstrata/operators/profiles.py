@@ -14,6 +14,7 @@ from spendstrata.functions.columns import percentage
 from spendstrata.functions.statistics import SUM_OF_SQUARES, f_upper_tail
 from spendstrata.operators.ordering import exact_quantiles
 from spendstrata.operators.reshape import summarize
+from spendstrata.session import cut_lineage
 
 SEGMENT = ["k", "segment"]
 
@@ -149,7 +150,7 @@ def split_of_segments(
     labelled: DataFrame, primary: str, secondary: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """How the ``secondary`` labels split each ``primary`` segment, and what the parts spend."""
-    parts = (
+    parts = cut_lineage(
         labelled.dropna(subset=[primary, secondary])
         .groupBy(primary, secondary)
         .agg(
@@ -157,8 +158,9 @@ def split_of_segments(
             *(F.expr(f"bround(sum({name}) / count(*), 1) AS {name}") for name in features),
         )
     )
-    shares = share_within().alias("pct_of_all"), share_within(primary).alias("pct_of_primary")
-    return parts.select(primary, secondary, "n_accounts", *shares, *features)
+    of_all = percentage(F.col("n_accounts"), parts.agg(F.sum("n_accounts")).scalar()).alias("pct_of_all")
+    of_primary = share_within(primary).alias("pct_of_primary")
+    return parts.select(primary, secondary, "n_accounts", of_all, of_primary, *features)
 
 
 def top_accounts(

@@ -34,9 +34,12 @@ class Scaler:
         return tuple(deviation or 1.0 for deviation in self.deviations)
 
     def expressions(self, spend: str = "{}") -> dict[str, str]:
-        """SQL for each scaled feature; ``spend`` turns a feature's name into SQL for its spend."""
+        """SQL for each scaled feature; ``spend`` turns a feature's name into SQL for its spend.
+
+        Spend without a logarithm scales to NaN, not null, which spares later arithmetic its null checks.
+        """
         return {
-            name: f"(log1p({spend.format(name)}) - {double_sql(mean)}) / {double_sql(divisor)}"
+            name: f"(coalesce(log1p({spend.format(name)}), double('nan')) - {double_sql(mean)}) / {double_sql(divisor)}"
             for name, mean, divisor in zip(self.features, self.means, self.divisors)
         }
 

@@ -16,9 +16,9 @@ from spendstrata.operators.scaling import Scaler, fit_scaler
 from spendstrata.operators.scoring import collect_centres, with_nearest
 from spendstrata.operators.validation import require_same_accounts
 from spendstrata.plans.inputs import GIVEN_LABELS, export_lines, given_labels, valid_accounts
+from spendstrata.plans.intake.loading import write_ingested
 from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
 from spendstrata.session import cut_lineage, run_together
-from spendstrata.sources import exports
 from spendstrata.sources.small import collect_small, small_table
 from spendstrata.sources.workspace import Workspace
 
@@ -88,8 +88,8 @@ def label_exported_accounts(
     workspace = Workspace(spark, output_dir)
     if not workspace.has(MODELS):
         _train(valid_accounts(spark, data_dir), settings).save(workspace)
-    accepted = exports.accepted_lines(exports.classify_lines(export_lines(spark, data_dir)))
-    return workspace.save("labelled_exports", FinalModels.load(workspace).label(cut_lineage(accepted)))
+    accepted = write_ingested(export_lines(spark, data_dir), workspace)
+    return workspace.save("labelled_exports", FinalModels.load(workspace).label(accepted))
 
 
 def fitted_versus_assigned(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
