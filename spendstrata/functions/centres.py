@@ -122,6 +122,24 @@ def spread_starts(x: np.ndarray, weights: np.ndarray, k: int, n_starts: int, rng
     return x[chosen]
 
 
+def settle_by_single_moves(moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move one weighted point at a time to another cluster while that lowers the inertia (Hartigan, 1975)."""
+    x, weights, each = centroids(moments), moments[:, :1], np.arange(len(moments))
+    labels = nearest(x, centres)
+    while True:
+        totals = sum_by(labels, moments, len(centres))
+        centres, sizes = centroids(totals, if_empty=centres), totals[:, 0]
+        pulls = weights * sizes * ((x[:, None] - centres) ** 2).sum(axis=2)
+        staying = sizes[labels] - weights[:, 0]
+        saved = pulls[each, labels] / np.where(staying > 0.5, staying, np.inf)
+        gains = saved[:, None] - pulls / np.maximum(sizes + weights, 1)
+        gains[each, labels] = 0
+        point, cluster = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[point, cluster] <= 1e-12 * totals[:, -1].sum():
+            return centres
+        labels[point] = cluster
+
+
 def _score_terms(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product orders the centres by distance for each point."""
     return np.vstack([x.T, np.ones(len(x))]).T, np.column_stack([-2 * centres, (centres**2).sum(axis=1)])

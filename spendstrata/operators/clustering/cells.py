@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from spendstrata.functions.centres import nearby, point_moments, scatter, split_by, sum_by
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import lots, times_drawn
-from spendstrata.operators.clustering.points import Block, Points, as_matrix
+from spendstrata.operators.clustering.points import CELLS_PER_GROUP, Block, Points, as_matrix
 from spendstrata.sources.small import collect_arrow
 
-ANCHORS_PER_GROUP = 2048
-
 
 @dataclass(frozen=True)
 class Locator:
@@ -87,7 +85,7 @@ def _draw_anchors(points: Points) -> dict[int, np.ndarray]:
     anchors = _draw(points)
     # Where copies crowd out everything else, draw again among the distinct points.
     crowded = {
-        group for group, size in points.sizes.items() if size.n > ANCHORS_PER_GROUP > 4 * len(anchors.get(group, ()))
+        group for group, size in points.sizes.items() if size.n > CELLS_PER_GROUP > 4 * len(anchors.get(group, ()))
     }
     if crowded:
 
@@ -109,7 +107,7 @@ def _draw(points: Points) -> dict[int, np.ndarray]:
 
     The second half gives the sparse tails, where outliers lie, cells of their own.
     """
-    sizes, count = points.sizes, ANCHORS_PER_GROUP
+    sizes, count = points.sizes, CELLS_PER_GROUP
 
     def drawn_rows(block: Block) -> Iterator[Sequence]:
         n, mean_square_norm = sizes[block.group]
@@ -119,7 +117,7 @@ def _draw(points: Points) -> dict[int, np.ndarray]:
         yield block.group, turn[drawn], *block.x[drawn].T
 
     rows = points.map_blocks(drawn_rows, f"group bigint, turn double, {double_fields(_axis_names(points))}")
-    table = collect_arrow(rows, max_rows=2 * count * len(sizes)).sort_by("turn")
+    table = collect_arrow(rows, max_rows=2 * sum(min(size.n, count) for size in sizes.values())).sort_by("turn")
     x = as_matrix(table.columns[2:])
     return {group: _without_repeats(x[places]) for group, places in split_by(table["group"].to_numpy())}
 

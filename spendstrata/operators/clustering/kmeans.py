@@ -27,6 +27,7 @@ from spendstrata.functions.centres import (
     nearest,
     point_moments,
     scatter,
+    settle_by_single_moves,
     spread_starts,
 )
 from spendstrata.functions.resampling import times_drawn
@@ -42,6 +43,9 @@ SAME_OPTIMUM = 0.02
 # A start is given up when this many more iterations at its last pace would not catch the leader.
 CATCH_UP_ITERATIONS = 10
 
+# Among so few points each holds its centre in place, and Lloyd's iterations alone often stop short.
+FEW_CELLS = 50
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -226,6 +230,8 @@ def _search(cells: Cells, fit: Fit, settings: Settings) -> list[np.ndarray]:
         moving = moving[((centres[moving] - before) ** 2).sum(axis=(1, 2)) > tolerance]
         if not len(moving):
             break
+    if len(cells) <= FEW_CELLS:
+        centres = np.array([settle_by_single_moves(moments, own) for own in centres])
     inertias = scatter(cluster_moments(x, moments, centres), centres).sum(axis=1)
     contenders: list[np.ndarray] = []
     for start in np.argsort(inertias, kind="stable"):

@@ -42,8 +42,12 @@ MAX_UNSUMMED_ROWS = 250_000
 # An input with fewer partitions than there are cores has each cut into at most this many.
 MAX_PARTS_PER_PARTITION = 16
 
-# Models of at most this many groups are held, and sent to the tasks, at a time.
-MAX_GROUPS_AT_ONCE = 256
+# A group's summary has about this many cells, or one per row if that is fewer.
+CELLS_PER_GROUP = 2048
+
+# The most groups, and cells of their summaries, that are held and sent to the tasks at a time.
+MAX_GROUPS_AT_ONCE = 10_000
+MAX_CELLS_AT_ONCE = 256 * CELLS_PER_GROUP
 
 _BLOCKS_SCHEMA = "group bigint, n bigint, square_norms double, ids binary, x binary, labels binary"
 
@@ -157,13 +161,14 @@ def for_each_group(
 ) -> DataFrame:
     """Apply ``job`` to the accounts of every value of the whole-number column ``group``.
 
-    Up to ``MAX_GROUPS_AT_ONCE`` groups share each pass over the rows. More groups take further
-    turns, each written to the shared folder, so the models in memory stay bounded.
+    Hundreds of large groups, or thousands of small ones, share each pass over the rows. More take
+    further turns, each written to the shared folder, so the models in memory stay bounded.
     """
     with _packed(frame, coordinates, "account_id", group) as points:
         results, remaining = [], points.blocks
         while upcoming := _group_sizes(remaining).orderBy("group").take(MAX_GROUPS_AT_ONCE + 1):
-            sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[:MAX_GROUPS_AT_ONCE]}
+            n_cells = np.cumsum([min(n, CELLS_PER_GROUP) for _, n, _ in upcoming[:MAX_GROUPS_AT_ONCE]])
+            sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[: (n_cells <= MAX_CELLS_AT_ONCE).sum()]}
             result = job(replace(points, blocks=remaining.where(F.col("group") <= max(sizes)), sizes=sizes))
             if len(upcoming) == len(sizes):
                 return reduce(DataFrame.union, results, result)

@@ -3,41 +3,46 @@
 The space is divided into a few dozen *zones*. The first pass sums up every *piece*, which is the
 part of one segment in one zone. The second measures every row against the pieces (see
 ``functions.distances``). All rows count on both sides, and all labelings share the passes. Where
-each distinct row is a zone the result is the all-pairs value; otherwise single scores differ from
-it in the third decimal and means in the fourth.
+each distinct row is a zone the result is the all-pairs value; otherwise single scores lie within
+about 0.01 of it, and means within about 0.001.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.errors import TooLargeError
 from spendstrata.functions.centres import nearest, slabs, split_by, sum_by
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.distances import mean_distance, member_terms, probe_terms, set_terms, summary_width
-from spendstrata.operators.clustering.cells import ANCHORS_PER_GROUP, Cells
-from spendstrata.operators.clustering.points import NO_LABEL, Block, Labeler, Points, as_matrix
+from spendstrata.operators.clustering.cells import Cells
+from spendstrata.operators.clustering.points import CELLS_PER_GROUP, NO_LABEL, Block, Labeler, Points, as_matrix
 from spendstrata.session import cut_lineage
-from spendstrata.sources.small import collect_arrow, collect_small
-
-ZONES = 64
+from spendstrata.sources.small import collect_pages, collect_small
 
 # A group of at most this many rows can afford a zone per anchor.
-SMALL_GROUP_ROWS = 2 * ANCHORS_PER_GROUP
-
-# The most pieces sent to the tasks at once, about 30 MB.
-MAX_PIECES = 100_000
+SMALL_GROUP_ROWS = 2 * CELLS_PER_GROUP
 
 # Mean distances below this are rounding errors of zero.
 DISTANCE_RESOLUTION = 1e-6
 
-_PIECE_KEYS = ["group", "labeling", "segment", "zone"]
-_ROW_KEYS = ["group", "labeling", "segment", "id"]
+_SEGMENT_KEYS = ["group", "labeling", "segment"]
+_PIECE_KEYS = [*_SEGMENT_KEYS, "zone"]
+_ROW_KEYS = [*_SEGMENT_KEYS, "id"]
+
+
+class Resolution(NamedTuple):
+    n_zones: int
+    precision: type
+
+
+# The errors of single rows mostly cancel in a mean, which can therefore be had at a third of the cost.
+FOR_ROWS = Resolution(64, np.float64)
+FOR_MEANS = Resolution(32, np.float32)
 
 
 @dataclass(frozen=True)
@@ -48,16 +53,16 @@ class _Zones:
     much_copied: np.ndarray
 
     @classmethod
-    def covering(cls, cells: Cells) -> "_Zones":
+    def covering(cls, cells: Cells, count: int) -> "_Zones":
         """Seed a third of the zones with anchors as drawn, for the dense parts, then always the most remote."""
         anchors, weights = cells.locate.anchors, cells.moments[:, 0]
-        if len(anchors) <= ZONES or weights.sum() <= SMALL_GROUP_ROWS:
+        if len(anchors) <= count or weights.sum() <= SMALL_GROUP_ROWS:
             return cls(anchors, anchors[:0])
         gaps, chosen = np.full(len(anchors), np.inf), []
-        for turn in range(ZONES):
-            chosen.append(turn if turn <= ZONES // 3 else gaps.argmax())
+        for turn in range(count):
+            chosen.append(turn if turn <= count // 3 else gaps.argmax())
             gaps = np.minimum(gaps, ((anchors - anchors[chosen[-1]]) ** 2).sum(axis=1))
-        return cls(anchors[chosen], anchors[weights[cells.locate.per_anchor] > weights.sum() / ZONES])
+        return cls(anchors[chosen], anchors[weights[cells.locate.per_anchor] > weights.sum() / count])
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         zone = nearest(x, self.seeds)
@@ -85,16 +90,16 @@ def given_labels(block: Block) -> Sequence[np.ndarray]:
 
 
 def silhouettes(
-    points: Points, cells: Mapping[int, Cells], labeler: Labeler = given_labels, precision: type = np.float64
+    points: Points, cells: Mapping[int, Cells], labeler: Labeler = given_labels, resolution: Resolution = FOR_ROWS
 ) -> DataFrame:
     """Score every labelled row: ``(group, labeling, segment, id, silhouette)``.
 
     A lone member scores 0. A labeling with a single segment has no rows.
     """
-    zones = {group: _Zones.covering(own) for group, own in cells.items()}
+    zones = {group: _Zones.covering(own, resolution.n_zones) for group, own in cells.items()}
     distances = None
-    for page in _pages(_sum_pieces(points, labeler, zones)):
-        measured = _measure(points, labeler, zones, page, precision)
+    for pieces in collect_pages(_sum_pieces(points, labeler, zones), _SEGMENT_KEYS):
+        measured = _measure(points, labeler, zones, _as_page(pieces), resolution.precision)
         if distances is not None:
             both = distances.union(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
@@ -108,7 +113,7 @@ def silhouettes(
 
 def mean_silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler) -> dict[tuple[int, int], float]:
     """The mean silhouette, to seven decimals, of each group and labeling with at least two segments."""
-    means = silhouettes(points, cells, labeler, np.float32).groupBy("group", "labeling").avg("silhouette")
+    means = silhouettes(points, cells, labeler, FOR_MEANS).groupBy("group", "labeling").avg("silhouette")
     return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
 
 
@@ -136,18 +141,6 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[values]
 
 
-def _pages(pieces: DataFrame) -> Iterator[_Page]:
-    """Hand out all pieces at once if they are few enough, else a share of the segments at a time."""
-    try:
-        yield _as_page(collect_arrow(pieces, MAX_PIECES))
-    except TooLargeError:
-        pieces = cut_lineage(pieces)
-        n_pages = math.ceil(2 * pieces.count() / MAX_PIECES)
-        page_no = F.pmod(F.xxhash64(*_PIECE_KEYS[:3]), F.lit(n_pages))
-        for number in range(n_pages):
-            yield _as_page(collect_arrow(pieces.where(page_no == number), 2 * (MAX_PIECES + SMALL_GROUP_ROWS)))
-
-
 def _as_page(table: pa.Table) -> _Page:
     table = table.sort_by([(key, "ascending") for key in _PIECE_KEYS])
     groups, labelings, segments, zones = (table[key].to_numpy() for key in _PIECE_KEYS)

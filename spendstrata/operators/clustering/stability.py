@@ -1,6 +1,6 @@
 """Do the segments survive another random seed, and another sample of the accounts?"""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.functions.centres import nearest_in_sets
+from spendstrata.functions.centres import nearest, nearest_in_sets
 from spendstrata.functions.resampling import times_drawn
 from spendstrata.operators.agreement import compare_labelings, summarize_agreement
 from spendstrata.operators.clustering.kmeans import Fit, Model, stacked_by_k
@@ -107,6 +107,28 @@ def summarize_stability(runs: StabilityRuns, settings: Settings = DEFAULTS) -> D
     return small_table(indexes.sparkSession, rows, SUMMARY_SCHEMA)
 
 
+def membership_confidence(points: Points, models: Mapping[Fit, Model], settings: Settings = DEFAULTS) -> DataFrame:
+    """For each account and count, the share of the refits that did not see it and still place it alike.
+
+    A refit's cluster stands for the cluster of the full fit whose centre is nearest to its own.
+    """
+    resamples, compared = range(settings.n_bootstraps), []
+    for k in settings.candidate_ks:
+        full = models[Fit(k, settings.seed)].centres
+        refits = np.stack([models[Fit(k, settings.seed, resample)].centres for resample in resamples])
+        compared.append((full, refits, np.array([nearest(centres, full) for centres in refits], dtype=np.int16)))
+
+    def block_votes(block: Block) -> Iterator[Sequence]:
+        is_unseen = np.stack([times_drawn(block.ids, resample) == 0 for resample in resamples])
+        for full, refits, counterparts in compared:
+            clusters = nearest(block.x, full)
+            agrees = np.take_along_axis(counterparts, nearest_in_sets(block.x, refits), axis=1) == clusters
+            yield block.ids, len(full), clusters, is_unseen.sum(axis=0), (agrees & is_unseen).sum(axis=0)
+
+    votes = points.map_blocks(block_votes, "account_id bigint, k int, cluster int, n_oob_runs int, n_agreeing int")
+    return votes.selectExpr("* EXCEPT (n_agreeing)", "try_divide(n_agreeing, n_oob_runs) AS confidence")
+
+
 def bootstrap_draws(accounts: DataFrame, n_resamples: int = DEFAULTS.n_bootstraps) -> DataFrame:
     """How often each resample of the bootstrap check draws each account."""
 

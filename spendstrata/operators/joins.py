@@ -16,13 +16,13 @@ MAX_HOT_KEYS = 100_000
 def attach_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", n_rows: str | None = None
 ) -> DataFrame:
-    """Join a ``lookup`` with one row per key onto ``rows``.
+    """Join a ``lookup`` with one row per key, stored or checkpointed, onto ``rows``.
 
     A small lookup is broadcast. Of a larger one only the entries of the busiest keys are, and the
     other rows meet it in an ordinary join. If the lookup has a column with each key's number of
     rows, naming it as ``n_rows`` saves counting them.
     """
-    keys, lookup = list(keys), cut_lineage(lookup)
+    keys = list(keys)
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     sizes = lookup.select(*keys, F.col(n_rows).alias("count")) if n_rows else rows.groupBy(*keys).count()

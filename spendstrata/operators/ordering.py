@@ -2,7 +2,7 @@
 
 Whole-number values are cut into buckets by their square root, which bounds both the number of
 buckets and the distinct values in each. Bucket sizes say how many rows precede each bucket, so only
-the counted values of one bucket are ever sorted together, however many rows share a group or value.
+the counted values of a few buckets are ever sorted together, however many rows share a group or value.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -26,55 +26,15 @@ def unchanged(value: Column) -> Column:
     return value
 
 
-def _with_bucket(values: DataFrame) -> DataFrame:
-    return values.withColumn("bucket", F.expr("coalesce(bigint(signum(value) * sqrt(abs(double(value)))), 0)"))
-
+def order_statistics(counts: DataFrame, probabilities: Iterable[float]) -> DataFrame:
+    """Find the two values around position ``p * (n - 1)`` in each feature's ``value_counts``.
 
-def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
-    """Give each bucket the weight before it, its own weight, and its group's total."""
-    group = Window.partitionBy(*keys)
-    sizes = bucketed.groupBy(*keys, "bucket").agg(size.alias("bucket_size"))
-    through_bucket = F.sum("bucket_size").over(group.orderBy("bucket"))
-    return sizes.withColumns(
-        {"bucket_start": through_bucket - F.col("bucket_size"), "total": F.sum("bucket_size").over(group)}
-    )
-
-
-def order_statistics(counts: DataFrame, probabilities: Iterable[float], by: Sequence[str] = ()) -> DataFrame:
-    """Find the two values around position ``p * (n - 1)`` of each whole-number feature.
-
-    Takes rows of ``(*by, feature_no, value, n)``, in which a value may recur, and returns
-    ``(*by, feature_no, p, lower, upper, fraction)``. One pass counts the buckets, a second counts the
-    values in those that hold a wanted position. Nulls are skipped.
+    Returns ``(feature_no, p, lower, upper, fraction)``. Nulls are skipped.
     """
-    keys = [*by, "feature_no"]
-    bucket = [*keys, "bucket"]
-    values = _with_bucket(counts.where("value IS NOT NULL"))
-    wanted = (
-        _bucket_ranges(values, keys, F.sum("n"))
-        .withColumn("p", F.explode(F.lit(list(probabilities))))
-        .withColumn("position", F.expr("p * (total - 1)"))
-        .where("ceil(position) >= bucket_start AND floor(position) < bucket_start + bucket_size")
-    )
-    # Without groups there are at most two buckets per feature and probability.
-    if by:
-        wanted = cut_lineage(wanted)
-    if not by or can_broadcast(wanted):
-        counted = values.join(F.broadcast(wanted), bucket).groupBy(*wanted.columns, "value").agg(F.sum("n").alias("n"))
-    else:
-        counted = values.groupBy(*bucket, "value").agg(F.sum("n").alias("n")).join(wanted, bucket)
-    in_bucket = Window.partitionBy(*bucket, "p").orderBy("value")
-    return (
-        counted.repartition(*keys)
-        .withColumn("rank_end", F.col("bucket_start") + F.sum("n").over(in_bucket))
-        .where("ceil(position) >= rank_end - n AND floor(position) < rank_end")
-        .groupBy(*keys, "p")
-        .agg(
-            F.min("value").alias("lower"),
-            F.max("value").alias("upper"),
-            F.expr("max(position - floor(position)) AS fraction"),
-        )
-    )
+    keys, values = ["feature_no"], _with_bucket(counts.where("value IS NOT NULL"))
+    # There are at most two wanted buckets per feature and probability.
+    wanted = _wanted_buckets(_bucket_ranges(values, keys, F.sum("n")), probabilities)
+    return _around_positions(values.join(F.broadcast(wanted), [*keys, "bucket"]), keys)
 
 
 def interpolate(
@@ -98,12 +58,23 @@ def interpolate(
     )
 
 
-def exact_quantiles(
-    frame: DataFrame, features: Sequence[str], names: Mapping[str, float], by: Sequence[str] = ()
+def grouped_quantiles(
+    frame: DataFrame, features: Sequence[str], names: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
-    """Linearly interpolated quantiles of whole-number features, one row per group and feature."""
-    values = melt(frame, features, by).withColumn("n", F.lit(1))
-    return interpolate(order_statistics(values, names.values(), by), features, names, by)
+    """Linearly interpolated quantiles of whole-number features, one row per group and feature.
+
+    One pass over the rows counts the buckets, a second the values in those that hold a wanted position.
+    """
+    keys = [*by, "feature_no"]
+    bucket = [*keys, "bucket"]
+    values = _with_bucket(melt(frame, features, by).where("value IS NOT NULL"))
+    wanted = cut_lineage(_wanted_buckets(_bucket_ranges(values, keys, F.count("*")), names.values()))
+    if can_broadcast(wanted):
+        # A single number is looked up much faster than several keys. The join below settles collisions.
+        hashes = F.broadcast(wanted.select(F.xxhash64(*bucket).alias("hash")))
+        values = values.join(hashes, F.xxhash64(*bucket) == F.col("hash"), "left_semi")
+    counted = values.groupBy(*bucket, "value").agg(F.count("*").alias("n")).join(wanted, bucket)
+    return interpolate(_around_positions(counted.repartition(*keys), keys), features, names, by)
 
 
 def with_cumulative_shares(counts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -126,18 +97,62 @@ def with_cumulative_shares(counts: DataFrame, keys: Sequence[str], weight: str)
 def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, under a total ``order``.
 
-    A range sort spreads every group over many tasks. Its outcome is checkpointed, because the range
-    bounds come from a sample and could differ if they were computed again.
+    A range sort spreads every group over many tasks, and a running total over their sizes tells
+    where each task's rows begin. The sorted rows are checkpointed, because the range bounds come from
+    a sample and could differ if they were computed again.
     """
     ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     ranged = cut_lineage(
         ranged.withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    through_range = F.sum("n").over(Window.partitionBy(*by).orderBy("range_no"))
+    return count_through_parts(ranged, by, "range_no").select(*frame.columns, "position")
+
+
+def count_through_parts(rows: DataFrame, by: Sequence[str], part: str) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, given a gapless ``serial`` within each ordered ``part``."""
+    through_part = F.sum("n_rows").over(Window.partitionBy(*by).orderBy(part))
     shifts = (
-        ranged.groupBy(*by, "range_no")
-        .agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
-        .select(*by, "range_no", "n", (through_range - F.col("last_serial") - 1).alias("shift"))
+        rows.groupBy(*by, part)
+        .agg(F.count("*").alias("n_rows"), F.max("serial").alias("last_serial"))
+        .select(*by, part, "n_rows", (through_part - F.col("last_serial") - 1).alias("shift"))
+    )
+    placed = attach_lookup(rows, cut_lineage(shifts), [*by, part], n_rows="n_rows")
+    return placed.select(*rows.columns, F.expr("serial + shift AS position"))
+
+
+def _with_bucket(values: DataFrame) -> DataFrame:
+    return values.withColumn("bucket", F.expr("coalesce(bigint(signum(value) * sqrt(abs(double(value)))), 0)"))
+
+
+def _bucket_ranges(bucketed: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
+    """Give each bucket the weight before it, its own weight, and its group's total."""
+    group = Window.partitionBy(*keys)
+    sizes = bucketed.groupBy(*keys, "bucket").agg(size.alias("bucket_size"))
+    through_bucket = F.sum("bucket_size").over(group.orderBy("bucket"))
+    return sizes.withColumns(
+        {"bucket_start": through_bucket - F.col("bucket_size"), "total": F.sum("bucket_size").over(group)}
+    )
+
+
+def _wanted_buckets(ranges: DataFrame, probabilities: Iterable[float]) -> DataFrame:
+    """The buckets that hold a value next to the ``position`` of a probability ``p``."""
+    return (
+        ranges.withColumn("p", F.explode(F.lit(list(probabilities))))
+        .withColumn("position", F.expr("p * (total - 1)"))
+        .where("ceil(position) >= bucket_start AND floor(position) < bucket_start + bucket_size")
+    )
+
+
+def _around_positions(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pick the order statistics out of the counted values of the wanted buckets."""
+    in_bucket = Window.partitionBy(*keys, "bucket", "p").orderBy("value")
+    return (
+        counted.withColumn("rank_end", F.col("bucket_start") + F.sum("n").over(in_bucket))
+        .where("ceil(position) >= rank_end - n AND floor(position) < rank_end")
+        .groupBy(*keys, "p")
+        .agg(
+            F.min("value").alias("lower"),
+            F.max("value").alias("upper"),
+            F.expr("max(position - floor(position)) AS fraction"),
+        )
     )
-    placed = attach_lookup(ranged, shifts, [*by, "range_no"], n_rows="n")
-    return placed.select(*frame.columns, F.expr("serial + shift AS position"))

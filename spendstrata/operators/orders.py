@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendstrata.operators.joins import attach_lookup
+
 PART_TYPES = ("economy", "large", "medium", "promo", "small", "standard")
 
 
@@ -17,8 +19,9 @@ def spend_by_part_type(
     summed per order before they meet the orders.
     """
     amount = f"{_hundredths_sql('l_extendedprice')} * (100 - {_hundredths_sql('l_discount')})"
+    types = part.selectExpr("p_partkey AS l_partkey", "p_type")
     per_order = (
-        lineitem.join(part, F.col("l_partkey") == F.col("p_partkey"))
+        attach_lookup(lineitem, types, ["l_partkey"], "inner")
         .selectExpr("l_orderkey", "p_type", f"{amount} AS amount")
         .groupBy("l_orderkey")
         .agg(*(F.expr(f"sum(amount) FILTER (WHERE p_type = '{name.upper()}') AS {name}") for name in part_types))
@@ -32,12 +35,11 @@ def spend_by_part_type(
 
 def with_customer_context(spend: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Key ``spend_by_part_type`` by customer, with market segment and region as context columns."""
-    return (
-        spend.join(customer, F.col("o_custkey") == F.col("c_custkey"))
-        .join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
-        .join(region, F.col("n_regionkey") == F.col("r_regionkey"))
-        .select("c_custkey", "c_mktsegment", "r_name", *spend.columns[1:])
-    )
+    regions = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"))
+    customers = spend.join(customer, F.col("o_custkey") == F.col("c_custkey"))
+    region_names = regions.selectExpr("n_nationkey AS c_nationkey", "r_name")
+    placed = attach_lookup(customers, region_names, ["c_nationkey"], "inner")
+    return placed.select("c_custkey", "c_mktsegment", "r_name", *spend.columns[1:])
 
 
 def _hundredths_sql(column: str) -> str:

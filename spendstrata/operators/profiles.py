@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstrata.config import ALIGNED_MAJORITY_PCT, CHANNEL_NAMES, CODE_COLUMNS, FEATURES
-from spendstrata.functions.columns import percentage
+from spendstrata.functions.columns import double_sql, percentage
 from spendstrata.functions.statistics import SUM_OF_SQUARES, f_upper_tail
-from spendstrata.operators.ordering import exact_quantiles
+from spendstrata.operators.ordering import grouped_quantiles, with_cumulative_shares
 from spendstrata.operators.reshape import summarize
 from spendstrata.session import cut_lineage
 
@@ -56,7 +56,7 @@ def share_within(*columns: str) -> Column:
 
 
 def segment_medians(members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    medians = exact_quantiles(members, features, {"median": 0.5}, SEGMENT)
+    medians = grouped_quantiles(members, features, {"median": 0.5}, SEGMENT)
     return medians.select(*SEGMENT, "feature", F.bround("median", 1).alias("median_spend"))
 
 
@@ -167,8 +167,7 @@ def top_accounts(
     labelled: DataFrame, label_columns: Mapping[int, str], count: int, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """The ``count`` highest-spending accounts of each segment, with their share of its spend."""
-    total = " + ".join(f"bigint({name})" for name in features)
-    spenders = labelled.selectExpr("account_id", *label_columns.values(), f"{total} AS total_spend")
+    spenders = labelled.select("account_id", *label_columns.values(), _total_spend(features).alias("total_spend"))
     totals = as_members(spenders, label_columns).groupBy(*SEGMENT).agg(F.sum("total_spend").alias("segment_spend"))
     leaders = _first_members(spenders, label_columns, count, F.desc("total_spend"))
     return leaders.join(totals, SEGMENT).selectExpr(
@@ -180,6 +179,20 @@ def top_accounts(
     )
 
 
+def spend_concentration(members: DataFrame, top_fraction: float, features: Sequence[str] = FEATURES) -> DataFrame:
+    """How unevenly each segment's total spend is spread: its Gini coefficient, and the share of its top spenders."""
+    counts = members.groupBy(*SEGMENT, _total_spend(features).alias("value")).agg(F.count("*").alias("n"))
+    ranked = with_cumulative_shares(cut_lineage(counts), SEGMENT, "n")
+    # Accounts with equal totals, and the one that straddles the cut, count for the part of them above it.
+    above_cut = f"greatest(n_through - greatest(n_below, {double_sql(1 - top_fraction)}), 0)"
+    spend = "sum(double(value) * n)"
+    return ranked.groupBy(*SEGMENT).agg(
+        F.sum("n").alias("n_accounts"),
+        F.expr(f"try_divide(sum(double(value) * n * (n_below + n_through - 1)), {spend}) AS gini"),
+        F.expr(f"try_divide(sum(n) * sum(value * {above_cut}), {spend}) AS top_share"),
+    )
+
+
 def sample_segments(labelled: DataFrame, label_columns: Mapping[int, str], count: int, seed: int) -> DataFrame:
     """Draw ``count`` members of each segment by a hash of their id; ``weight`` undoes the sampling."""
     weight = F.expr(f"count(*) / least(count(*), {count}) AS weight")
@@ -188,20 +201,6 @@ def sample_segments(labelled: DataFrame, label_columns: Mapping[int, str], count
     return _first_members(with_lots, label_columns, count, F.col("lot")).join(weights, SEGMENT).drop("lot", "place")
 
 
-def _first_members(labelled: DataFrame, label_columns: Mapping[int, str], count: int, order: Column) -> DataFrame:
-    """The first ``count`` members of each segment, with their ``place``.
-
-    They are also among the first of those with the same labels throughout, so the accounts are
-    sorted once, not once per k. Spark applies the limit inside every task before rows move.
-    """
-
-    def first(rows: DataFrame, group: Iterable[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "account_id"))
-        return rows.withColumn("place", place).where(f"place <= {count}")
-
-    return first(as_members(first(labelled, label_columns.values()), label_columns), SEGMENT)
-
-
 def silhouette_summary(scored: DataFrame) -> DataFrame:
     """Per segment: mean silhouette and share of misfits, beside the whole segmentation's mean."""
     whole = Window.partitionBy("k")
@@ -220,3 +219,21 @@ def silhouette_summary(scored: DataFrame) -> DataFrame:
             "negative_share",
         )
     )
+
+
+def _total_spend(features: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"bigint({name})" for name in features))
+
+
+def _first_members(labelled: DataFrame, label_columns: Mapping[int, str], count: int, order: Column) -> DataFrame:
+    """The first ``count`` members of each segment, with their ``place``.
+
+    They are also among the first of those with the same labels throughout, so the accounts are
+    sorted once, not once per k. Spark applies the limit inside every task before rows move.
+    """
+
+    def first(rows: DataFrame, group: Iterable[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "account_id"))
+        return rows.withColumn("place", place).where(f"place <= {count}")
+
+    return first(as_members(first(labelled, label_columns.values()), label_columns), SEGMENT)

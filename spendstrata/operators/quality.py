@@ -9,6 +9,7 @@ from spendstrata.config import CODE_COLUMNS, FEATURES, VALUE_COLUMNS
 from spendstrata.functions.columns import by_feature, channel_name, names_where
 from spendstrata.operators.joins import attach_lookup
 from spendstrata.operators.reshape import summarize, value_counts
+from spendstrata.session import cut_lineage
 
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -78,7 +79,7 @@ def repeated_accounts(spend: DataFrame) -> DataFrame:
         .where("group_size > 1")
         .select(F.struct(*VALUE_COLUMNS).alias("values"), "first_account_id", "group_size")
     )
-    grouped = attach_lookup(accounts, groups, ["values"], "inner", n_rows="group_size")
+    grouped = attach_lookup(accounts, cut_lineage(groups), ["values"], "inner", n_rows="group_size")
     return grouped.where("account_id > first_account_id").drop("values")
 
 

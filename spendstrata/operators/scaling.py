@@ -12,6 +12,7 @@ from spendstrata.functions.columns import by_feature, double_sql
 from spendstrata.functions.statistics import MEAN, POPULATION_STD
 from spendstrata.operators.joins import attach_lookup
 from spendstrata.operators.reshape import summarize
+from spendstrata.session import cut_lineage
 from spendstrata.sources.small import collect_small, small_table
 
 SCALER_SCHEMA = (
@@ -92,7 +93,7 @@ def standardize_within(accounts: DataFrame, group: str, features: Sequence[str]
         *(F.expr(f"{POPULATION_STD.format(name)} AS {name}_std") for name in features),
     )
     scaled = {name: F.expr(f"({name} - {name}_mean) / if({name}_std = 0, 1, {name}_std)") for name in features}
-    joined = attach_lookup(logged, parameters, [group], n_rows="n_accounts")
+    joined = attach_lookup(logged, cut_lineage(parameters), [group], n_rows="n_accounts")
     return joined.withColumns(scaled).select(*accounts.columns)
 
 

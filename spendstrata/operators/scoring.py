@@ -1,25 +1,28 @@
-"""Giving rows the segment of their nearest centre, in plain column expressions.
+"""Giving rows the segment of their nearest centre, without a shuffle. Ties go to the lowest segment."""
 
-These work on streams as on tables. Ties go to the lowest segment.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES
-from spendstrata.errors import DataError, TooLargeError
+from spendstrata.errors import DataError
+from spendstrata.functions.centres import nearest, split_by
 from spendstrata.functions.columns import double_sql
 from spendstrata.operators.scaling import Scaler
-from spendstrata.sources.small import collect_small
+from spendstrata.session import cut_lineage
+from spendstrata.sources.small import collect_arrow, collect_pages
+
+# Beyond this many centres, an expression grows too long for the JVM to compile well.
+MAX_INLINE_CENTRES = 12
 
-# The most centres that are written into an expression.
-MAX_INLINE_CENTRES = 256
-CENTRE_COPIES = 256
+# The most centres of sketched or fitted models, all counts together.
+MAX_MODEL_CENTRES = 1000
+
+_NEAREST_TYPE = "struct<distance: double, segment: int>"
 
 
 @dataclass(frozen=True)
@@ -67,36 +70,25 @@ def with_nearest(frame: DataFrame, scaler: Scaler, sets: Mapping[str, Centres],
 
 def collect_centres(centres: DataFrame, features: Sequence[str] = FEATURES) -> dict[int, Centres]:
     """Read a table of ``(k, segment, *features)`` into one set of centres per k."""
-    rows = sorted(collect_small(centres.select("k", "segment", *features), MAX_INLINE_CENTRES))
-    sets = {k: list(own) for k, own in groupby(rows, key=lambda row: row.k)}
-    return {
-        k: Centres(tuple(row.segment for row in own), np.array([row[2:] for row in own])) for k, own in sets.items()
-    }
+    return _as_sets(collect_arrow(centres.select("k", "segment", *features), MAX_MODEL_CENTRES))
 
 
 def nearest_centres(points: DataFrame, centres: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``(k, account_id, segment, distance)`` for the nearest centre of each row's ``k``, or of every k.
 
-    Few centres become part of the expression. Many are joined instead, under salts that spread the
-    rows of each k over the tasks.
+    A few centres become part of a column expression. More are searched as arrays inside the tasks,
+    a page of them at a time.
     """
-    try:
-        measured = _with_distances(points, collect_centres(centres, features), features)
-        found = measured.withColumn("nearest", F.array_min("distances"))
-    except TooLargeError:
-        copies = centres.selectExpr(
-            "k",
-            "segment",
-            *(f"{name} AS centre_{name}" for name in features),
-            f"explode(sequence(0, {CENTRE_COPIES - 1})) AS salt",
-        )
-        distance = _distance_sql(features, (f"centre_{name}" for name in features))
-        found = (
-            points.withColumn("salt", F.pmod(F.hash("account_id"), F.lit(CENTRE_COPIES)))
-            .join(copies, ["k", "salt"] if "k" in points.columns else ["salt"])
-            .groupBy("k", "salt", "account_id")
-            .agg(F.expr(f"min(struct({distance} AS distance, segment)) AS nearest"))
-        )
+    found = None
+    for page in collect_pages(centres.select("k", "segment", *features), ["k", "segment"]):
+        sets = _as_sets(page)
+        is_short = len(page) <= MAX_INLINE_CENTRES
+        best = F.array_min(_distances(sets, features)) if is_short else _search_udf(sets)("k", *features)
+        on_page = _per_set(points, sets).select("k", "account_id", best.alias("nearest"))
+        if found is not None:
+            both = found.union(on_page).groupBy("k", "account_id")
+            on_page = cut_lineage(both.agg(F.min("nearest").alias("nearest")))
+        found = on_page
     return found.select("k", "account_id", "nearest.segment", "nearest.distance")
 
 
@@ -105,8 +97,8 @@ def near_boundaries(points: DataFrame, sets: Mapping[int, Centres], min_ratio: f
     with_rival = {k: own for k, own in sets.items() if len(own.segments) > 1}
     # The explode keeps the optimizer from copying the distances into the filter, once per use.
     return (
-        _with_distances(points, with_rival)
-        .select("k", "account_id", F.expr("explode(array(sort_array(distances))) AS ranking"))
+        _per_set(points, with_rival)
+        .select("k", "account_id", F.explode(F.array(F.sort_array(_distances(with_rival)))).alias("ranking"))
         .selectExpr(
             "k",
             "account_id",
@@ -119,13 +111,37 @@ def near_boundaries(points: DataFrame, sets: Mapping[int, Centres], min_ratio: f
     )
 
 
-def _with_distances(points: DataFrame, sets: Mapping[int, Centres], features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add the ``distances`` to the centres of each row's ``k``. Rows without such a column repeat for every k."""
-    if "k" not in points.columns:
-        points = points.withColumn("k", F.explode(F.lit(list(sets)).cast("array<int>")))
+def _as_sets(centres: pa.Table) -> dict[int, Centres]:
+    ks, segments, *coordinates = (column.to_numpy() for column in centres.sort_by("segment").columns)
+    vectors = np.column_stack(coordinates)
+    return {k: Centres(tuple(segments[rows].tolist()), vectors[rows]) for k, rows in split_by(ks)}
+
+
+def _per_set(points: DataFrame, sets: Mapping[int, Centres]) -> DataFrame:
+    """The rows whose ``k`` has a set. Rows without such a column repeat for every set."""
+    if "k" in points.columns:
+        return points.where(F.col("k").isin(list(sets)))
+    return points.withColumn("k", F.explode(F.lit(list(sets)).cast("array<int>")))
+
+
+def _distances(sets: Mapping[int, Centres], features: Sequence[str] = FEATURES) -> Column:
+    """The array of ``(distance, segment)`` to all centres of the row's ``k``."""
     cases = " ".join(f"WHEN {k} THEN {own.distances_sql(features)}" for k, own in sets.items())
-    distances = f"CASE k {cases} END" if sets else "cast(NULL AS array<struct<distance: double, segment: int>>)"
-    return points.where(F.col("k").isin(list(sets))).withColumn("distances", F.expr(distances))
+    return F.expr(f"CASE k {cases} END" if sets else f"cast(NULL AS array<{_NEAREST_TYPE}>)")
+
+
+def _search_udf(sets: Mapping[int, Centres]) -> Callable[..., Column]:
+    @F.arrow_udf(_NEAREST_TYPE)
+    def search(ks: pa.Array, *coordinates: pa.Array) -> pa.Array:
+        x = np.column_stack(coordinates)
+        distances, segments = np.empty(len(x)), np.empty(len(x), dtype=np.int32)
+        for k, rows in split_by(ks.to_numpy()):
+            place = nearest(x[rows], sets[k].vectors)
+            distances[rows] = np.linalg.norm(x[rows] - sets[k].vectors[place], axis=1)
+            segments[rows] = np.take(sets[k].segments, place)
+        return pa.StructArray.from_arrays([distances, segments], ["distance", "segment"])
+
+    return search
 
 
 def _distance_sql(coordinates: Sequence[str], centre: Iterable[str]) -> str:

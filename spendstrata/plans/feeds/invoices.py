@@ -43,7 +43,7 @@ def invoice_year_clusters(
     """Segment each year's invoiced spend afresh, and measure whether the segments persist."""
     scaled = standardize_within(cut_lineage(_yearly_spend(spark, data_dir)), "invoice_year")
     labelled = cut_lineage(cluster_groups(scaled, "invoice_year", k, settings=settings).drop("inertia"))
-    joined = attach_lookup(labelled, trends.persistence(labelled), ["invoice_year"])
+    joined = attach_lookup(labelled, cut_lineage(trends.persistence(labelled)), ["invoice_year"])
     return joined.select("account_id", "invoice_year", "cluster", "persistence_ari")
 
 

@@ -46,6 +46,13 @@ def stability_summary(
     return saved
 
 
+def account_label_confidence(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell which accounts' clusters can be relied on: how often refits that never saw an account agree on it."""
+    with Points.of(scaled_accounts(spark, data_dir)) as points:
+        models = fit_kmeans(points, stability.fits_of(stability.bootstrap_pairs(settings)), settings)
+    return stability.membership_confidence(points, models, settings)
+
+
 def review_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement between every two manual sortings of the accounts into the same number of piles."""
     compared = agreement.pairwise_agreement(read_table(spark, data_dir, "segment_reviews"), "k", "round_no", "pile")

@@ -82,6 +82,11 @@ def top_accounts_per_segment(spark: SparkSession, data_dir: str, *, count: int =
     return profiles.top_accounts(labelled_accounts(spark, data_dir), GIVEN_LABELS, count)
 
 
+def segment_spend_concentration(spark: SparkSession, data_dir: str, *, top_fraction: float = 0.1) -> DataFrame:
+    """Tell whether a segment's mean is typical of it or carried by a few bulk buyers."""
+    return profiles.spend_concentration(given_members(spark, data_dir), top_fraction)
+
+
 def segment_scatter_sample(
     spark: SparkSession, data_dir: str, *, count: int = 200, seed: int = DEFAULTS.seed
 ) -> DataFrame:

@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Mapping
 from decimal import Decimal
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ MANIFEST = "report_manifest"
 
 # The tables a manifest is made of, under the names that the stages save them by.
 OVERALL_TABLES = ("data_quality", "code_counts", "collinearity", "skew_reduction", "projection_loadings")
+SELECTION_TABLES = ("stability_summary", "kmeans_scores", "ward_scores")
 SEGMENT_TABLES = (
     "named_segments",
     "segment_means",
@@ -103,6 +105,7 @@ def write_manifest(tables: Mapping[str, Callable[[], DataFrame]], k: int, worksp
             "separation": _rounded(records["feature_separation"], 3, "f_statistic", "eta_squared"),
             **{name: records[name] for name in ("high_low_gaps", "channel_crosstab", "region_crosstab")},
         },
+        "conclusion": {"k": k, "segment_names": [row["segment_name"] for row in records["named_segments"]]},
     }
     workspace.write_document(MANIFEST, "manifest.json", json.dumps(manifest, indent=2, allow_nan=False))
     return manifest
@@ -146,8 +149,7 @@ def _selection(workspace: Workspace) -> dict:
     if workspace.has(DECISION):
         found["decision"] = load_decision(workspace)
         found["table"] = _records(selection.selection_table(workspace.spark, found["decision"]))
-    if workspace.has("stability_summary"):
-        found["stability"] = _records(workspace.read("stability_summary"))
+    found |= {name: _records(workspace.read(name)) for name in SELECTION_TABLES if workspace.has(name)}
     return found
 
 
@@ -171,8 +173,9 @@ def _segments(records: Mapping[str, list[dict]]) -> list[dict]:
 
 
 def _records(table: DataFrame) -> list[dict]:
-    """A small table as JSON records, ordered by its two leading columns."""
-    rows = sorted(collect_small(table), key=lambda row: row[:2])
+    """A small table as JSON records, ordered by its rank of features if it has one, else by its leading columns."""
+    order = [name for name in table.columns if name in ("separation_rank", "gap_rank")] or table.columns[:2]
+    rows = sorted(collect_small(table), key=itemgetter(*order))
     return [{name: _plain(value) for name, value in row.asDict().items()} for row in rows]
 
 

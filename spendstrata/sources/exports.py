@@ -1,11 +1,12 @@
 """CSV in and out: the depots' exports, which may hold anything, and snapshots of typed tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendstrata.config import CODE_TITLES, FEATURE_TITLES, FEATURES, VALUE_COLUMNS
 from spendstrata.operators.joins import attach_lookup
+from spendstrata.operators.ordering import count_through_parts
 from spendstrata.session import cut_lineage
 from spendstrata.sources.tables import VALUE_FIELDS
 
@@ -48,17 +49,9 @@ def number_lines(text: DataFrame) -> DataFrame:
     Large files are read in splits. Lines are counted within each split and shifted by the size of
     the splits before it, so that no file passes through a single task.
     """
-    split = ["file_name", "split_start"]
     lines = cut_lineage(text.withColumn("serial", F.monotonically_increasing_id()))
-    through_split = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(*split, "n_lines", (through_split - F.col("last_serial")).alias("shift"))
-    )
-    return attach_lookup(lines, shifts, split, n_rows="n_lines").selectExpr(
-        "file_name", "serial + shift AS line_no", "raw_line"
-    )
+    counted = count_through_parts(lines, ["file_name"], "split_start")
+    return counted.selectExpr("file_name", "position + 1 AS line_no", "raw_line")
 
 
 def drop_byte_order_mark(lines: DataFrame) -> DataFrame:

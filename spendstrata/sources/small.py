@@ -1,16 +1,20 @@
 """The only doors between distributed tables and one process, each behind a size check."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendstrata.errors import TooLargeError
+from spendstrata.session import cut_lineage
 
 MAX_SMALL_ROWS = 100_000
 MAX_BROADCAST_ROWS = 500_000
+PAGE_ROWS = 100_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -37,6 +41,17 @@ def collect_arrow(frame: DataFrame, max_rows: int) -> pa.Table:
     return table
 
 
+def collect_pages(frame: DataFrame, keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Hand out a model table at once if it is small, else in several pages; equal ``keys`` stay together."""
+    try:
+        yield collect_arrow(frame, PAGE_ROWS)
+    except TooLargeError:
+        frame = cut_lineage(frame)
+        n_pages = math.ceil(frame.count() / PAGE_ROWS)
+        for number in range(n_pages):
+            yield collect_arrow(frame.where(F.pmod(F.xxhash64(*keys), F.lit(n_pages)) == number), MAX_BROADCAST_ROWS)
+
+
 def can_broadcast(frame: DataFrame) -> bool:
     """Tell whether a table of narrow rows has few enough of them to be sent to every executor."""
     return frame.count() <= MAX_BROADCAST_ROWS

@@ -6,7 +6,7 @@ import pytest
 
 from spendstrata.plans.feeds.invoices import annual_spend_from_invoices, invoice_year_clusters
 from spendstrata.plans.modelling import alternatives
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import SPENDS
 from tests.compare import to_pandas
 
@@ -59,6 +59,17 @@ def test_every_region_is_scaled_and_clustered_on_its_own(spark, data_dir):
         assert own.region_inertia.to_numpy() == pytest.approx(brute_force.inertia(x, own.cluster.to_numpy()), abs=1e-6)
 
 
+def test_hundreds_of_tiny_regions_each_get_their_best_clusters(spark, tmp_path):
+    accounts = made_up.accounts_of(made_up.three_kinds_of_spend(3000, spread=1.5))
+    in_tens = [(account_id, 1, i // 10, *spends) for i, (account_id, _, _, *spends) in enumerate(accounts)]
+    data_dir = made_up.write_tables(tmp_path, {"account_spend": in_tens})
+    labelled = to_pandas(alternatives.clusters_per_region(spark, data_dir), "account_id")
+    assert len(labelled) == 3000
+    for _, own in labelled.groupby("region_code"):
+        x = brute_force.standardized(np.log1p(brute_force.spends(data_dir)[own.index]))
+        assert_three_clusters_or_one(x, own.cluster)
+
+
 def test_every_segment_is_split_by_its_best_count(spark, data_dir):
     placed, segments = brute_force.given_segments(data_dir, 2)
     split = to_pandas(alternatives.sub_segments(spark, data_dir), "account_id")

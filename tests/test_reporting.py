@@ -55,7 +55,7 @@ def test_a_stopped_run_goes_on_from_its_saved_stages_to_named_segments(spark, sm
 
     manifest = saved_manifest(workspace)
     assert manifest["segmentation"]["k"] == manifest["selection"]["decision"]["selected_k"] == k
-    assert len(manifest["selection"]["stability"]) == 6
+    assert len(manifest["selection"]["stability_summary"]) == 6
     reported = {(own["segment"], own["name"]): own["size"] for own in manifest["segmentation"]["segments"]}
     assert reported == result.groupby(["cluster", "segment_name"]).size().to_dict()
 

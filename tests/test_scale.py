@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from spendstrata.errors import TooLargeError
 from spendstrata.jobs import jobs
 from spendstrata.operators import joins, scoring
-from spendstrata.operators.clustering import points, silhouette
+from spendstrata.operators.clustering import points
 from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
 from spendstrata.operators.clustering.points import UNGROUPED, Points
 from spendstrata.plans.inputs import scaled_accounts
@@ -31,8 +31,8 @@ LOWERED_BOUNDS = {
     "profile_segments": NO_BROADCAST,
     "clusters_per_region": [*NO_BROADCAST, (points, "MAX_GROUPS_AT_ONCE", 4)],
     "assign_nearest_prototype": [(scoring, "MAX_INLINE_CENTRES", 2)],
-    "fill_missing_segments": [(scoring, "MAX_INLINE_CENTRES", 2)],
-    "silhouette_per_account": [(silhouette, "MAX_PIECES", 200)],
+    "fill_missing_segments": [(small, "PAGE_ROWS", 8)],
+    "silhouette_per_account": [(small, "PAGE_ROWS", 100)],
     "kmeans_final_models": [(points, "MAX_UNSUMMED_ROWS", 0)],
 }
 

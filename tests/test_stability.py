@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from spendstrata.config import DEFAULTS, Settings
@@ -63,6 +64,26 @@ def test_bootstrap_check_matches_refits_on_the_same_resamples(spark, medium_dir)
         assert own.baseline_inertia.max() <= 1.01 * brute_force.least_inertia(medium_dir, k)
 
 
+@pytest.mark.parametrize(("tables", "has_doubts"), [("odd_dir", False), ("small_dir", True), ("medium_dir", True)])
+def test_confidence_is_the_share_of_unseeing_refits_that_agree(spark, request, tables, has_doubts):
+    data_dir = request.getfixturevalue(tables)
+    x, settings = brute_force.scaled(data_dir), Settings(candidate_ks=(3,), n_bootstraps=8)
+    draws = to_pandas(stability.bootstrap_resamples(spark, data_dir, settings=settings), "account_id").draws
+    found = to_pandas(stability.account_label_confidence(spark, data_dir, settings=settings), "account_id")
+    full = to_pandas(kmeans_final_models(spark, data_dir, settings=settings), "cluster")[SPENDS].to_numpy()
+    votes = []
+    for counts in np.vstack(draws).T:
+        refit = brute_force.kmeans(np.repeat(x, counts, axis=0), 3)
+        agrees = brute_force.nearest(refit, full)[brute_force.nearest(x, refit)] == found.cluster
+        votes.append(agrees.astype(float).where(counts == 0))
+    expected = pd.concat(votes, axis=1)
+    assert found.cluster.tolist() == brute_force.nearest(x, full).tolist()
+    assert found.n_oob_runs.tolist() == expected.count(axis=1).tolist()
+    # Independent fits end a hair apart, which moves a few accounts on the boundaries.
+    assert np.isclose(found.confidence, expected.mean(axis=1), equal_nan=True).mean() >= 0.98
+    assert (found.confidence.min() < 1) == (expected.mean(axis=1).min() < 1) == has_doubts
+
+
 def test_summary_describes_both_checks(spark, data_dir):
     seeds = to_pandas(stability.seed_stability(spark, data_dir), "k")
     bootstraps = to_pandas(stability.bootstrap_stability(spark, data_dir), "k")
