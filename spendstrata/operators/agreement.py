@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendstrata.functions.columns import double_sql
@@ -38,10 +38,8 @@ def adjusted_rand_index(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def compare_labelings(
-    points: Points, labeler: Labeler, pairs: Sequence[tuple[int, int]]
-) -> dict[tuple[int, int], tuple[int, float]]:
-    """Give ``(shared rows, index)`` for ``pairs`` of cluster labelings, all in one pass.
+def compare_labelings(points: Points, labeler: Labeler, pairs: Sequence[tuple[int, int]]) -> dict[tuple[int, int], Row]:
+    """Give ``n_accounts`` and ``ari`` for ``pairs`` of cluster labelings, all in one pass.
 
     Labels run from 0, and -1 leaves a row out. Pairs that share no labelled row are left out.
     """
@@ -59,7 +57,7 @@ def compare_labelings(
 
     partial_counts = points.map_blocks(block_counts, "pair bigint, left bigint, right bigint, n bigint")
     rows = collect_small(adjusted_rand_index(partial_counts, ["pair"]))
-    return {pairs[row.pair]: (row.n_accounts, row.ari) for row in rows}
+    return {pairs[row.pair]: row for row in rows}
 
 
 def pairwise_agreement(labels: DataFrame, by: str, labeling: str, label: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendstrata.functions.centres import nearby, point_moments, scatter, split_by, sum_by
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import lots, times_drawn
-from spendstrata.operators.clustering.points import CELLS_PER_GROUP, Block, Points, as_matrix
+from spendstrata.operators.clustering.points import CELLS_PER_GROUP, MAX_CELLS_AT_ONCE, Block, Points, as_matrix
 from spendstrata.sources.small import collect_arrow
 
 
@@ -117,7 +117,7 @@ def _draw(points: Points) -> dict[int, np.ndarray]:
         yield block.group, turn[drawn], *block.x[drawn].T
 
     rows = points.map_blocks(drawn_rows, f"group bigint, turn double, {double_fields(_axis_names(points))}")
-    table = collect_arrow(rows, max_rows=2 * sum(min(size.n, count) for size in sizes.values())).sort_by("turn")
+    table = collect_arrow(rows, max_rows=2 * MAX_CELLS_AT_ONCE).sort_by("turn")
     x = as_matrix(table.columns[2:])
     return {group: _without_repeats(x[places]) for group, places in split_by(table["group"].to_numpy())}
 

@@ -17,8 +17,9 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from spendstrata.config import DEFAULTS, Settings
+from spendstrata.config import DEFAULTS, FEATURES, Settings
 from spendstrata.errors import DataError
 from spendstrata.functions.centres import (
     by_falling_size,
@@ -30,9 +31,11 @@ from spendstrata.functions.centres import (
     settle_by_single_moves,
     spread_starts,
 )
+from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import times_drawn
 from spendstrata.operators.clustering.cells import Cells, build_cells
 from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
+from spendstrata.sources.small import small_table
 
 # Inertia on cells tracks true inertia to a few tenths of a percent; a start farther behind is beaten.
 CONTENDER_MARGIN = 0.01
@@ -169,6 +172,16 @@ def model_labeler(models: Mapping[Fit, Model]) -> Labeler:
     return lambda block: [nearest(block.x, own) for own in centres[block.group]]
 
 
+def centroid_table(spark: SparkSession, models: Mapping[Fit, Model], features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per k and cluster, with its size, its inertia and its centre."""
+    rows = [
+        (fit.k, cluster, size, inertia, *centre)
+        for fit, model in models.items()
+        for cluster, (size, inertia, centre) in enumerate(zip(model.sizes, model.cluster_inertias, model.centres))
+    ]
+    return small_table(spark, rows, f"k int, cluster int, n_accounts bigint, inertia double, {double_fields(features)}")
+
+
 def stacked_by_k(centres: Iterable[tuple[Fit, np.ndarray]]) -> list[tuple[tuple[Fit, ...], np.ndarray]]:
     """Stack the centres of consecutive fits with the same k, so that one matrix product serves them all."""
     runs = (zip(*same) for _, same in groupby(centres, key=lambda entry: entry[0].k))

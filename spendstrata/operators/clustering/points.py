@@ -35,9 +35,9 @@ NO_LABEL = -(2**62)
 
 BLOCK_ROWS = 20_000
 
-# Partial sums travel as rows of this many values. Spark adds them up first if they exceed about 20 MB.
+# Partial sums travel as rows of this many values. Spark adds them up first if they exceed about 2 MB.
 SUM_COLUMNS = 8
-MAX_UNSUMMED_ROWS = 250_000
+MAX_UNSUMMED_ROWS = 25_000
 
 # An input with fewer partitions than there are cores has each cut into at most this many.
 MAX_PARTS_PER_PARTITION = 16

@@ -1,28 +1,28 @@
 """Choosing the number of segments, and the record of that decision."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.operators.clustering.cells import Cells, build_cells
-from spendstrata.operators.clustering.kmeans import Fit, Model, fit_kmeans
+from spendstrata.operators.clustering.cells import build_cells
+from spendstrata.operators.clustering.kmeans import Fit, centroid_table, fit_kmeans
 from spendstrata.operators.clustering.points import Points
 from spendstrata.operators.clustering.stability import (
     BOOTSTRAP_CHECK,
     SEED_CHECK,
-    StabilityRuns,
     bootstrap_pairs,
     fits_of,
     measure_stability,
     seed_pairs,
     summarize_stability,
 )
-from spendstrata.operators.clustering.sweeps import Sweep, sweep_kmeans, sweep_ward
-from spendstrata.operators.clustering.ward import Hierarchy, hierarchy_of
-from spendstrata.session import run_together
+from spendstrata.operators.clustering.sweeps import score_kmeans, score_ward
+from spendstrata.operators.clustering.ward import hierarchy_of
+from spendstrata.session import once, run_together
 from spendstrata.sources.small import collect_small, small_table
 
 CANDIDATE_FIELDS = (
@@ -39,41 +39,32 @@ DECISION_SCHEMA = f"""
                     stability_threshold double>"""
 
 
-@dataclass(frozen=True)
-class Evidence:
-    """Everything that was fitted and measured to choose a count."""
+class Evidence(NamedTuple):
+    """The tables that a decision rests on, under the names that they are saved by."""
 
-    cells: dict[int, Cells]
-    models: dict[Fit, Model]
-    hierarchy: Hierarchy
-    kmeans: Sweep
-    ward: Sweep
-    runs: StabilityRuns
-    stability: DataFrame
+    kmeans_scores: DataFrame
+    ward_scores: DataFrame
+    seed_agreement: DataFrame
+    bootstrap_agreement: DataFrame
+    stability_summary: DataFrame
+    candidate_centroids: DataFrame
 
 
 def gather_evidence(points: Points, settings: Settings = DEFAULTS) -> Evidence:
     """Run both sweeps and both stability checks, sharing one cell summary and one batch of fits."""
     cells = build_cells(points, settings.n_bootstraps)
-    sweep_fits = [Fit(k, settings.seed) for k in settings.sweep_ks]
+    sweep, candidates = ([Fit(k, settings.seed) for k in ks] for ks in (settings.sweep_ks, settings.candidate_ks))
     pairs = seed_pairs(settings) + bootstrap_pairs(settings)
-
-    def by_ward() -> tuple[Hierarchy, Sweep]:
-        hierarchy = hierarchy_of(points, cells)
-        return hierarchy, sweep_ward(points, hierarchy, settings.sweep_ks)
-
-    models, (hierarchy, ward) = run_together(
-        points.spark, lambda: fit_kmeans(points, sweep_fits + fits_of(pairs), settings, cells), by_ward
-    )
-
-    def stability() -> tuple[StabilityRuns, DataFrame]:
-        runs = measure_stability(points, models, pairs)
-        return runs, summarize_stability(runs, settings)
-
-    kmeans, (runs, summary) = run_together(
-        points.spark, lambda: sweep_kmeans(points, cells, {fit: models[fit] for fit in sweep_fits}), stability
+    models = once(lambda: fit_kmeans(points, sweep + fits_of(pairs), settings, cells))
+    runs = once(lambda: measure_stability(points, models(), pairs))
+    kmeans, ward, summary = run_together(
+        points.spark,
+        lambda: score_kmeans(points, cells, {fit: models()[fit] for fit in sweep}),
+        lambda: score_ward(points, hierarchy_of(points, cells), settings.sweep_ks),
+        lambda: summarize_stability(runs(), settings),
     )
-    return Evidence(cells, models, hierarchy, kmeans, ward, runs, summary)
+    centroids = centroid_table(points.spark, {fit: models()[fit] for fit in candidates})
+    return Evidence(kmeans, ward, runs().seeds, runs().bootstraps, summary, centroids)
 
 
 def decide(

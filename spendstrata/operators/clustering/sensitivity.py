@@ -85,7 +85,7 @@ def compare_variants(
             ]
 
         compared = compare_labelings(points, labeler, [(0, place) for place in range(len(models))])
-    agreement = {number: compared[0, place][1] for place, number in enumerate(models)}
+    agreement = {number: compared[0, place].ari for place, number in enumerate(models)}
 
     rows = []
     for number, (name, variant) in enumerate(variants.items()):

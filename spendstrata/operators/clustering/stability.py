@@ -76,11 +76,11 @@ def measure_stability(points: Points, models: Mapping[Fit, Model], pairs: list[t
     found = compare_labelings(points, labeler, [(place[first], place[second]) for first, second in pairs])
     seeds, bootstraps = [], []
     for first, second in pairs:
-        n_shared, index = found.get((place[first], place[second]), (0, None))
+        shared, inertia = found.get((place[first], place[second])), models[first].inertia
         if second.resample is None:
-            seeds.append((first.k, first.seed, second.seed, models[first].inertia, models[second].inertia, index))
-        elif n_shared >= MIN_OUT_OF_BAG_PER_CLUSTER * first.k:
-            bootstraps.append((first.k, second.resample, n_shared, index, models[first].inertia))
+            seeds.append((first.k, first.seed, second.seed, inertia, models[second].inertia, shared.ari))
+        elif shared and shared.n_accounts >= MIN_OUT_OF_BAG_PER_CLUSTER * first.k:
+            bootstraps.append((first.k, second.resample, shared.n_accounts, shared.ari, inertia))
     return StabilityRuns(
         small_table(points.spark, seeds, SEED_SCHEMA), small_table(points.spark, bootstraps, BOOTSTRAP_SCHEMA)
     )

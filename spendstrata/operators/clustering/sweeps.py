@@ -2,21 +2,21 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import scatter
+from spendstrata.functions.centres import nearest, scatter
 from spendstrata.operators.agreement import compare_labelings
 from spendstrata.operators.clustering.cells import Cells
 from spendstrata.operators.clustering.kmeans import Fit, Model, model_labeler
-from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
+from spendstrata.operators.clustering.points import UNGROUPED, Labeler, Points
 from spendstrata.operators.clustering.silhouette import mean_silhouettes, silhouettes
 from spendstrata.operators.clustering.ward import Hierarchy
 from spendstrata.operators.ordering import with_position
 from spendstrata.session import cut_lineage
-from spendstrata.sources.small import small_table
+from spendstrata.sources.small import collect_small, small_table
 
 KMEANS_SCORES_SCHEMA = "k int, inertia double, silhouette double, silhouette_rank int, centroids array<array<double>>"
 WARD_SCORES_SCHEMA = "k int, sizes array<bigint>, inertia double, silhouette double, is_best boolean"
@@ -25,49 +25,43 @@ WARD_SCORES_SCHEMA = "k int, sizes array<bigint>, inertia double, silhouette dou
 PLOT_GAP = 10
 
 
-@dataclass(frozen=True)
-class Sweep:
-    """One method's clusterings for the counts ``ks``: their labeler and their table of scores."""
-
-    ks: list[int]
-    labeler: Labeler
-    best_first: list[int]
-    scores: DataFrame
-
-
-def sweep_kmeans(points: Points, cells: Mapping[int, Cells], models: Mapping[Fit, Model]) -> Sweep:
+def score_kmeans(points: Points, cells: Mapping[int, Cells], models: Mapping[Fit, Model]) -> DataFrame:
     """Elbow and silhouette curves of fitted ``models``, one per k."""
-    ks, labeler = [fit.k for fit in models], model_labeler(models)
-    means, best_first = _rank_by_silhouette(points, cells, ks, labeler)
+    means, best_first = _rank_by_silhouette(points, cells, [fit.k for fit in models], model_labeler(models))
     rows = [
         (fit.k, model.inertia, means.get(fit.k), best_first.index(fit.k) + 1, model.centres.tolist())
         for fit, model in models.items()
     ]
-    return Sweep(ks, labeler, best_first, small_table(points.spark, rows, KMEANS_SCORES_SCHEMA))
+    return small_table(points.spark, rows, KMEANS_SCORES_SCHEMA)
 
 
-def sweep_ward(points: Points, hierarchy: Hierarchy, ks: Sequence[int]) -> Sweep:
+def score_ward(points: Points, hierarchy: Hierarchy, ks: Sequence[int]) -> DataFrame:
     """Sizes, inertia and silhouette of the hierarchy's cuts."""
     ks = hierarchy.possible(ks)
-    labeler = hierarchy.labeler(ks)
-    means, best_first = _rank_by_silhouette(points, {UNGROUPED: hierarchy.cells}, ks, labeler)
+    means, best_first = _rank_by_silhouette(points, {UNGROUPED: hierarchy.cells}, ks, hierarchy.labeler(ks))
     cuts = {k: hierarchy.cut_moments(k) for k in ks}
     rows = [
         (k, [round(size) for size in cut[:, 0]], scatter(cut).sum(), means.get(k), k == best_first[0])
         for k, cut in cuts.items()
     ]
-    return Sweep(ks, labeler, best_first, small_table(points.spark, rows, WARD_SCORES_SCHEMA))
+    return small_table(points.spark, rows, WARD_SCORES_SCHEMA)
 
 
-def compare_sweeps(points: Points, kmeans: Sweep, ward: Sweep) -> DataFrame:
+def compare_methods(
+    points: Points, hierarchy: Hierarchy, kmeans_scores: DataFrame, ward_scores: DataFrame
+) -> DataFrame:
     """Both methods side by side for each k, with the agreement of their clusters."""
-    first, second = kmeans.labeler, ward.labeler
-    pairs = {k: (kmeans.ks.index(k), len(kmeans.ks) + place) for place, k in enumerate(ward.ks) if k in kmeans.ks}
-    found = compare_labelings(points, lambda block: [*first(block), *second(block)], list(pairs.values()))
-    agreement = small_table(points.spark, [(k, found[pair][1]) for k, pair in pairs.items()], "k int, ari double")
+    centres = _centres_by_k(kmeans_scores)
+    ks = hierarchy.possible(list(centres))
+    by_ward = hierarchy.labeler(ks)
+    pairs = {k: (place, len(ks) + place) for place, k in enumerate(ks)}
+    found = compare_labelings(
+        points, lambda block: [*(nearest(block.x, centres[k]) for k in ks), *by_ward(block)], list(pairs.values())
+    )
+    agreement = small_table(points.spark, [(k, found[pair].ari) for k, pair in pairs.items()], "k int, ari double")
     return (
-        kmeans.scores.alias("kmeans")
-        .join(ward.scores.alias("ward"), "k")
+        kmeans_scores.alias("kmeans")
+        .join(ward_scores.alias("ward"), "k")
         .join(agreement, "k")
         .selectExpr(
             "k",
@@ -81,17 +75,14 @@ def compare_sweeps(points: Points, kmeans: Sweep, ward: Sweep) -> DataFrame:
     )
 
 
-def silhouette_profile(points: Points, cells: Mapping[int, Cells], sweep: Sweep, n_best: int = 2) -> DataFrame:
+def silhouette_profile(
+    points: Points, cells: Mapping[int, Cells], kmeans_scores: DataFrame, n_best: int = 2
+) -> DataFrame:
     """Every account's silhouette under the best counts, with its place in a stacked silhouette plot."""
-    kept, every = sweep.best_first[:n_best], sweep.labeler
-    places = [sweep.ks.index(k) for k in kept]
-
-    def labeler(block: Block) -> list:
-        labels = every(block)
-        return [labels[place] for place in places]
-
-    scored = with_k(silhouettes(points, cells, labeler), kept).withColumnRenamed("segment", "cluster")
-    placed = with_position(cut_lineage(scored), ["k"], ["cluster", "silhouette", "account_id"])
+    centres = _centres_by_k(kmeans_scores.where(F.col("silhouette_rank") <= n_best))
+    scored = silhouettes(points, cells, lambda block: [nearest(block.x, own) for own in centres.values()])
+    clustered = cut_lineage(with_k(scored, list(centres)).withColumnRenamed("segment", "cluster"))
+    placed = with_position(clustered, ["k"], ["cluster", "silhouette", "account_id"])
     return placed.withColumn("plot_position", F.expr(f"position + {PLOT_GAP} * (cluster + 1)")).drop("position")
 
 
@@ -105,11 +96,13 @@ def with_k(scored: DataFrame, ks: Sequence[int]) -> DataFrame:
     )
 
 
+def _centres_by_k(kmeans_scores: DataFrame) -> dict[int, np.ndarray]:
+    return {k: np.array(centroids) for k, centroids in collect_small(kmeans_scores.select("k", "centroids"))}
+
+
 def _rank_by_silhouette(
     points: Points, cells: Mapping[int, Cells], ks: Sequence[int], labeler: Labeler
 ) -> tuple[dict[int, float], list[int]]:
     """The mean silhouette of each count that has one, and all counts from best to worst."""
-    if not ks:
-        return {}, []
     means = {ks[labeling]: mean for (_, labeling), mean in mean_silhouettes(points, cells, labeler).items()}
     return means, sorted(ks, key=lambda k: (-means.get(k, -math.inf), k))

@@ -1,23 +1,23 @@
 """The selection stage: one saved decision on the number of segments, which later stages follow."""
 
 import json
-from collections.abc import Callable
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DEFAULTS, Settings
-from spendstrata.operators.clustering import selection, sweeps
-from spendstrata.operators.clustering.kmeans import Fit
+from spendstrata.operators.clustering import selection
 from spendstrata.operators.clustering.points import Points
 from spendstrata.plans.inputs import valid_accounts
-from spendstrata.plans.modelling.labelling import centroid_table
 from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
 from spendstrata.session import run_together
 from spendstrata.sources.workspace import Workspace
 
 DECISION = "k_decision"
 
+logger = logging.getLogger(__name__)
+
 
 class Decided(NamedTuple):
     """A decision record, and whether it was ``computed``, ``reused`` or ``loaded``."""
@@ -33,16 +33,12 @@ def load_decision(workspace: Workspace) -> dict:
 
 
 def decide_segment_count(
-    workspace: Workspace,
-    features: PreparedFeatures | None = None,
-    settings: Settings = DEFAULTS,
-    force: bool = False,
-    charts: bool = False,
+    workspace: Workspace, features: PreparedFeatures | None = None, settings: Settings = DEFAULTS, force: bool = False
 ) -> Decided:
     """Reuse the saved decision if it was made on these features and settings, else make and save one.
 
     Without ``features`` the saved decision is loaded; ``force`` recomputes it in any case. A new
-    decision is saved after the tables that it rests on and, if asked for, those behind its ``charts``.
+    decision is saved after the tables that it rests on.
     """
     if features is None:
         return Decided("loaded", load_decision(workspace))
@@ -50,18 +46,20 @@ def decide_segment_count(
     if not force and workspace.has(DECISION):
         saved = load_decision(workspace)
         if saved["features"] == made_on and saved["settings"] == selection.recorded_settings(settings):
+            logger.info("selection: up to date")
             return Decided("reused", saved)
 
+    logger.info("selection: started")
     with Points.of(features.scaled) as points:
         evidence = selection.gather_evidence(points, settings)
-        tables = _evidence_tables(points, evidence, settings) | (_chart_tables(points, evidence) if charts else {})
-        decision, _ = run_together(
-            workspace.spark,
-            lambda: selection.decide(evidence.kmeans.scores, evidence.ward.scores, evidence.stability, settings),
-            lambda: workspace.write_all(**tables),
-        )
+    decision, _ = run_together(
+        workspace.spark,
+        lambda: selection.decide(evidence.kmeans_scores, evidence.ward_scores, evidence.stability_summary, settings),
+        lambda: workspace.write_all(**evidence._asdict()),
+    )
     decision["features"] = made_on
     workspace.write_document(DECISION, "decision.json", json.dumps(decision, indent=2))
+    logger.info("selection: %s", decision["reason"])
     return Decided("computed", decision)
 
 
@@ -86,23 +84,3 @@ def model_selection_table(
     workspace = Workspace(spark, output_dir)
     features = prepared_features(valid_accounts(spark, data_dir), workspace)
     return selection.selection_table(spark, decide_segment_count(workspace, features, settings).decision)
-
-
-def _evidence_tables(points: Points, evidence: selection.Evidence, settings: Settings) -> dict[str, DataFrame]:
-    candidates = (Fit(k, settings.seed) for k in settings.candidate_ks)
-    return {
-        "kmeans_scores": evidence.kmeans.scores,
-        "ward_scores": evidence.ward.scores,
-        "seed_agreement": evidence.runs.seeds,
-        "bootstrap_agreement": evidence.runs.bootstraps,
-        "stability_summary": evidence.stability,
-        "candidate_centroids": centroid_table(points.spark, {fit: evidence.models[fit] for fit in candidates}),
-    }
-
-
-def _chart_tables(points: Points, evidence: selection.Evidence) -> dict[str, Callable[[], DataFrame]]:
-    return {
-        "silhouette_profile": lambda: sweeps.silhouette_profile(points, evidence.cells, evidence.kmeans),
-        "method_comparison": lambda: sweeps.compare_sweeps(points, evidence.kmeans, evidence.ward),
-        "dendrogram": lambda: evidence.hierarchy.dendrogram(points.spark),
-    }

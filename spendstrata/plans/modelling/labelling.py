@@ -1,16 +1,15 @@
 """The labelling stage: final K-Means models for the candidate counts, and accounts labelled by them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstrata.config import DEFAULTS, FEATURES, Settings
+from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
-from spendstrata.functions.columns import double_fields
 from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
-from spendstrata.operators.clustering.kmeans import Fit, Model, fit_kmeans
+from spendstrata.operators.clustering.kmeans import Fit, centroid_table, fit_kmeans
 from spendstrata.operators.clustering.points import Points
 from spendstrata.operators.scaling import Scaler, fit_scaler
 from spendstrata.operators.scoring import collect_centres, with_nearest
@@ -19,11 +18,10 @@ from spendstrata.plans.inputs import GIVEN_LABELS, export_lines, given_labels, v
 from spendstrata.plans.intake.loading import write_ingested
 from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
 from spendstrata.session import cut_lineage, run_together
-from spendstrata.sources.small import collect_small, small_table
+from spendstrata.sources.small import collect_small
 from spendstrata.sources.workspace import Workspace
 
 MODELS = "models"
-CENTROIDS_SCHEMA = f"k int, cluster int, n_accounts bigint, inertia double, {double_fields(FEATURES)}"
 
 
 @dataclass(frozen=True)
@@ -114,15 +112,6 @@ def cluster_columns(ks: Iterable[int]) -> dict[int, str]:
     return {k: f"cluster_k{k}" for k in ks}
 
 
-def centroid_table(spark: SparkSession, models: Mapping[Fit, Model]) -> DataFrame:
-    rows = [
-        (fit.k, cluster, size, inertia, *centre)
-        for fit, model in models.items()
-        for cluster, (size, inertia, centre) in enumerate(zip(model.sizes, model.cluster_inertias, model.centres))
-    ]
-    return small_table(spark, rows, CENTROIDS_SCHEMA)
-
-
 def write_labelled(
     accounts: DataFrame, features: PreparedFeatures, models: FinalModels, workspace: Workspace
 ) -> DataFrame:

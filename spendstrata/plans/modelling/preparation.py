@@ -10,7 +10,7 @@ from spendstrata.operators.scaling import Scaler, fit_scaler, require_standardiz
 from spendstrata.operators.validation import require_columns, valid_rows
 from spendstrata.plans.inputs import checked_spend, valid_accounts
 from spendstrata.plans.intake.loading import quarantine_accounts
-from spendstrata.session import run_together
+from spendstrata.session import once, run_together
 from spendstrata.sources.workspace import Workspace
 
 
@@ -39,10 +39,10 @@ def prepare_scaled_features(spark: SparkSession, data_dir: str, output_dir: str
 
 def prepared_features(accounts: DataFrame, workspace: Workspace) -> PreparedFeatures:
     """Read the saved scaled features of valid ``accounts``, preparing them first if absent or of other data."""
-    token = f"{fingerprint(accounts).first().fingerprint:015x}"
+    token = once(lambda: f"{fingerprint(accounts).first().fingerprint:015x}")
     workspace.run_stage("preparation", token, lambda: _write_prepared(accounts, workspace))
     scaler = Scaler.from_frame(workspace.read("feature_scaler"))
-    return PreparedFeatures(workspace.read("scaled_features"), scaler, token)
+    return PreparedFeatures(workspace.read("scaled_features"), scaler, token())
 
 
 def _write_prepared(accounts: DataFrame, workspace: Workspace) -> None:
@@ -50,4 +50,5 @@ def _write_prepared(accounts: DataFrame, workspace: Workspace) -> None:
     workspace.write_all(
         scaled_features=scaler.transform(accounts).select(*columns), feature_scaler=scaler.to_frame(workspace.spark)
     )
-    require_standardized(require_columns(workspace.read("scaled_features"), columns))
+    as_stored = workspace.spark.read.parquet(workspace.location("scaled_features"))
+    require_standardized(require_columns(as_stored, columns))

@@ -8,34 +8,30 @@ from spendstrata.config import DEFAULTS, Settings
 from spendstrata.operators.clustering.cells import Cells, build_cells
 from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
 from spendstrata.operators.clustering.points import Block, Points
-from spendstrata.operators.clustering.sweeps import Sweep, compare_sweeps, silhouette_profile, sweep_kmeans, sweep_ward
+from spendstrata.operators.clustering.sweeps import compare_methods, score_kmeans, score_ward, silhouette_profile
 from spendstrata.operators.clustering.ward import hierarchy_of
 from spendstrata.plans.inputs import scaled_accounts
-from spendstrata.session import run_together
-
-
-def _kmeans_sweep(points: Points, cells: Mapping[int, Cells], settings: Settings) -> Sweep:
-    fits = [Fit(k, settings.seed) for k in settings.sweep_ks]
-    return sweep_kmeans(points, cells, fit_kmeans(points, fits, settings, cells))
+from spendstrata.session import once, run_together
+from spendstrata.sources.workspace import Workspace
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit K-Means for every count of the sweep, giving the elbow and silhouette curves."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        return _kmeans_sweep(points, build_cells(points), settings).scores
+        return _kmeans_scores(points, build_cells(points), settings)
 
 
 def silhouette_profile_best_two(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-account silhouette plot data for the two best counts of the K-Means sweep."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
         cells = build_cells(points)
-        return silhouette_profile(points, cells, _kmeans_sweep(points, cells, settings))
+        return silhouette_profile(points, cells, _kmeans_scores(points, cells, settings))
 
 
 def ward_k_sweep(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the cuts of Ward's hierarchy, as a second opinion on the number of segments."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        return sweep_ward(points, hierarchy_of(points), settings.sweep_ks).scores
+        return score_ward(points, hierarchy_of(points), settings.sweep_ks)
 
 
 def ward_account_labels(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,9 +57,28 @@ def kmeans_ward_comparison(spark: SparkSession, data_dir: str, *, settings: Sett
     """K-Means and Ward side by side for every count, with the agreement of their clusters."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
         cells = build_cells(points)
-        kmeans, ward = run_together(
+        hierarchy = once(lambda: hierarchy_of(points, cells))
+        scores = run_together(
             spark,
-            lambda: _kmeans_sweep(points, cells, settings),
-            lambda: sweep_ward(points, hierarchy_of(points, cells), settings.sweep_ks),
+            lambda: _kmeans_scores(points, cells, settings),
+            lambda: score_ward(points, hierarchy(), settings.sweep_ks),
+        )
+        return compare_methods(points, hierarchy(), *scores)
+
+
+def write_sweep_charts(scaled: DataFrame, workspace: Workspace) -> None:
+    """Write the tables that illustrate the saved ``kmeans_scores`` and ``ward_scores`` of these features."""
+    kmeans, ward = workspace.read("kmeans_scores"), workspace.read("ward_scores")
+    with Points.of(scaled) as points:
+        cells = build_cells(points)
+        hierarchy = once(lambda: hierarchy_of(points, cells))
+        workspace.write_all(
+            silhouette_profile=lambda: silhouette_profile(points, cells, kmeans),
+            method_comparison=lambda: compare_methods(points, hierarchy(), kmeans, ward),
+            dendrogram=lambda: hierarchy().dendrogram(workspace.spark),
         )
-        return compare_sweeps(points, kmeans, ward)
+
+
+def _kmeans_scores(points: Points, cells: Mapping[int, Cells], settings: Settings) -> DataFrame:
+    fits = [Fit(k, settings.seed) for k in settings.sweep_ks]
+    return score_kmeans(points, cells, fit_kmeans(points, fits, settings, cells))

@@ -25,6 +25,7 @@ from spendstrata.plans.intake.loading import quarantine_accounts, write_ingested
 from spendstrata.plans.modelling.decision import decide_segment_count, load_decision
 from spendstrata.plans.modelling.labelling import FinalModels, cluster_columns, write_labelled
 from spendstrata.plans.modelling.preparation import prepared_features
+from spendstrata.plans.modelling.sweeps import write_sweep_charts
 from spendstrata.plans.profiling.interpretation import write_interpretation
 from spendstrata.plans.profiling.profiles import write_profiles
 from spendstrata.plans.profiling.projection import write_projection
@@ -93,7 +94,7 @@ class Analysis:
         self.label_columns = cluster_columns(settings.candidate_ks)
         self._statistics = SpendStatistics(self.accounts)
         self._features = once(lambda: prepared_features(self.accounts, workspace))
-        self._content = once(lambda: quality.checksum(raw))
+        self._inputs = once(self._identify_inputs)
 
     def run(self) -> DataFrame:
         """Return ``(account_id, selected_k, cluster, segment_name)``."""
@@ -117,20 +118,23 @@ class Analysis:
             "account_id", "k AS selected_k", "segment AS cluster", "segment_name"
         )
 
-    def _stage(self, name: str, body: Callable[[], object]) -> Callable[[], None]:
-        def run_unless_finished() -> None:
-            inputs = repr((self._content(), self.settings, self.strict))
-            self.workspace.run_stage(name, hashlib.sha256(inputs.encode()).hexdigest()[:16], body)
+    def _stage(self, name: str, body: Callable[[], object]) -> Callable[[], bool]:
+        return partial(self.workspace.run_stage, name, self._inputs, body)
 
-        return run_unless_finished
+    def _identify_inputs(self) -> str:
+        return hashlib.sha256(repr((quality.checksum(self.raw), self.settings, self.strict)).encode()).hexdigest()[:16]
 
     def _segment(self) -> int:
-        """The stages that build on each other: prepare, select, label, then describe the segments."""
-        decided = decide_segment_count(self.workspace, self._features(), self.settings, charts=True)
-        self._stage("labelling", self._label)()
-        run_together(self.spark, self._stage("profiling", self._profile), self._stage("projection", self._project))
+        """Prepare the features and choose a count, then run the stages that build on that."""
+        decided = decide_segment_count(self.workspace, self._features(), self.settings)
+        charts = self._stage("charts", lambda: write_sweep_charts(self._features().scaled, self.workspace))
+        run_together(self.spark, self._describe_segments, charts)
         return decided.decision["selected_k"]
 
+    def _describe_segments(self) -> None:
+        self.workspace.run_stage("labelling", self._inputs, self._label)
+        run_together(self.spark, self._stage("profiling", self._profile), self._stage("projection", self._project))
+
     def _describe_transformation(self) -> None:
         write_transformation(self._statistics, self._features().scaler, self.workspace)
 

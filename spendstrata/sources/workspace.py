@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendstrata.errors import MissingOutputError
-from spendstrata.session import run_together, shared_folder
+from spendstrata.session import once, run_together, shared_folder
 
 SUCCESS = "_SUCCESS"
 
@@ -90,17 +90,20 @@ class Workspace:
                 stream.close()
         return f"{folder}/{file_name}"
 
-    def run_stage(self, name: str, inputs: str, body: Callable[[], object]) -> bool:
-        """Run ``body`` unless its last run finished on the same ``inputs``; tell whether it ran."""
-        markers = f"stages/{name}"
+    def run_stage(self, name: str, inputs: Callable[[], str], body: Callable[[], object]) -> bool:
+        """Run ``body`` unless its last run finished on the same inputs; tell whether it ran.
+
+        ``inputs`` gives a token for them that is fit for a file name. A first run does not wait for it.
+        """
+        markers, inputs = f"stages/{name}", once(inputs)
         if self.has(markers):
-            if self._files.exists(self._hadoop_path(f"{self.location(markers)}/finished-{inputs}")):
+            if self._files.exists(self._hadoop_path(f"{self.location(markers)}/finished-{inputs()}")):
                 logger.info("%s: up to date", name)
                 return False
-            self.write_document(markers, f"started-{inputs}", "")
+            self.write_document(markers, f"started-{inputs()}", "")
         logger.info("%s: started", name)
-        body()
-        self.write_document(markers, f"finished-{inputs}", "")
+        run_together(self.spark, body, inputs)
+        self.write_document(markers, f"finished-{inputs()}", "")
         logger.info("%s: finished", name)
         return True
 

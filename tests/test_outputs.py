@@ -124,7 +124,7 @@ def test_a_failed_write_leaves_the_last_complete_version(spark, tmp_path):
 
 def test_a_stage_that_broke_off_is_run_again_even_on_earlier_inputs(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
-    assert [workspace.run_stage("stage", "a", lambda: None) for _ in range(2)] == [True, False]
+    assert [workspace.run_stage("stage", lambda: "a", lambda: None) for _ in range(2)] == [True, False]
     with pytest.raises(ZeroDivisionError):
-        workspace.run_stage("stage", "b", lambda: 1 / 0)
-    assert workspace.run_stage("stage", "a", lambda: None)
+        workspace.run_stage("stage", lambda: "b", lambda: 1 / 0)
+    assert workspace.run_stage("stage", lambda: "a", lambda: None)

@@ -9,6 +9,7 @@ import pytest
 from spendstrata.config import FEATURE_TITLES, Settings
 from spendstrata.errors import DataError
 from spendstrata.plans.intake.loading import ingest_spend_files
+from spendstrata.plans.modelling.decision import select_segment_count
 from spendstrata.plans.reporting import full_run
 from spendstrata.plans.reporting.manifest import rebuild_report_bundle
 from spendstrata.sources.workspace import Workspace
@@ -34,6 +35,7 @@ def test_a_stopped_run_goes_on_from_its_saved_stages_to_named_segments(spark, sm
     def stop(*_):
         raise InterruptedError
 
+    select_segment_count(spark, small_dir, tmp_path)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(full_run, "write_interpretation", stop)
         full_run.segmentation_full_run(spark, small_dir, tmp_path)
