@@ -4,12 +4,11 @@ The space is divided into a few dozen *zones*. The first pass sums up every *pie
 part of one segment in one zone. The second measures every row against the pieces (see
 ``functions.distances``). All rows count on both sides, and all labelings share the passes. Where
 each distinct row is a zone the result is the all-pairs value; otherwise single scores lie within
-about 0.01 of it, and means within about 0.001.
+about 0.01 of it, and means within about 0.002.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,8 @@ from spendstrata.operators.clustering.points import CELLS_PER_GROUP, NO_LABEL, B
 from spendstrata.session import cut_lineage
 from spendstrata.sources.small import collect_pages, collect_small
 
+ZONES = 64
+
 # A group of at most this many rows can afford a zone per anchor.
 SMALL_GROUP_ROWS = 2 * CELLS_PER_GROUP
 
@@ -35,16 +36,6 @@ _PIECE_KEYS = [*_SEGMENT_KEYS, "zone"]
 _ROW_KEYS = [*_SEGMENT_KEYS, "id"]
 
 
-class Resolution(NamedTuple):
-    n_zones: int
-    precision: type
-
-
-# The errors of single rows mostly cancel in a mean, which can therefore be had at a third of the cost.
-FOR_ROWS = Resolution(64, np.float64)
-FOR_MEANS = Resolution(32, np.float32)
-
-
 @dataclass(frozen=True)
 class _Zones:
     """A zone around each seed, and one for each much-copied point, which would blur the zone around it."""
@@ -53,16 +44,16 @@ class _Zones:
     much_copied: np.ndarray
 
     @classmethod
-    def covering(cls, cells: Cells, count: int) -> "_Zones":
+    def covering(cls, cells: Cells) -> "_Zones":
         """Seed a third of the zones with anchors as drawn, for the dense parts, then always the most remote."""
         anchors, weights = cells.locate.anchors, cells.moments[:, 0]
-        if len(anchors) <= count or weights.sum() <= SMALL_GROUP_ROWS:
+        if len(anchors) <= ZONES or weights.sum() <= SMALL_GROUP_ROWS:
             return cls(anchors, anchors[:0])
         gaps, chosen = np.full(len(anchors), np.inf), []
-        for turn in range(count):
-            chosen.append(turn if turn <= count // 3 else gaps.argmax())
+        for turn in range(ZONES):
+            chosen.append(turn if turn <= ZONES // 3 else gaps.argmax())
             gaps = np.minimum(gaps, ((anchors - anchors[chosen[-1]]) ** 2).sum(axis=1))
-        return cls(anchors[chosen], anchors[weights[cells.locate.per_anchor] > weights.sum() / count])
+        return cls(anchors[chosen], anchors[weights[cells.locate.per_anchor] > weights.sum() / ZONES])
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         zone = nearest(x, self.seeds)
@@ -90,16 +81,16 @@ def given_labels(block: Block) -> Sequence[np.ndarray]:
 
 
 def silhouettes(
-    points: Points, cells: Mapping[int, Cells], labeler: Labeler = given_labels, resolution: Resolution = FOR_ROWS
+    points: Points, cells: Mapping[int, Cells], labeler: Labeler = given_labels, precision: type = np.float64
 ) -> DataFrame:
     """Score every labelled row: ``(group, labeling, segment, id, silhouette)``.
 
     A lone member scores 0. A labeling with a single segment has no rows.
     """
-    zones = {group: _Zones.covering(own, resolution.n_zones) for group, own in cells.items()}
+    zones = {group: _Zones.covering(own) for group, own in cells.items()}
     distances = None
     for pieces in collect_pages(_sum_pieces(points, labeler, zones), _SEGMENT_KEYS):
-        measured = _measure(points, labeler, zones, _as_page(pieces), resolution.precision)
+        measured = _measure(points, labeler, zones, _as_page(pieces), precision)
         if distances is not None:
             both = distances.union(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
@@ -112,8 +103,8 @@ def silhouettes(
 
 
 def mean_silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler) -> dict[tuple[int, int], float]:
-    """The mean silhouette, to seven decimals, of each group and labeling with at least two segments."""
-    means = silhouettes(points, cells, labeler, FOR_MEANS).groupBy("group", "labeling").avg("silhouette")
+    """The mean silhouette, in single precision, of each group and labeling with at least two segments."""
+    means = silhouettes(points, cells, labeler, np.float32).groupBy("group", "labeling").avg("silhouette")
     return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
 
 

@@ -167,12 +167,15 @@ def pair_bins(statistics: SpendStatistics) -> DataFrame:
     extremes = {row.feature: (row.low, row.high) for row in collect_small(statistics.moments().where("stage = 'raw'"))}
     pairs = list(combinations_with_replacement(statistics.features, 2))
     cells = ", ".join(f"{a}_bin * {CHART_BINS} + {b}_bin" for a, b in pairs)
+    # Skewed spend crowds into few bins, so accounts with the same bins throughout are counted first.
     counts = (
         with_bins(statistics.accounts, extremes)
         .where(F.col("channel_code").isin(*CHANNEL_NAMES))
-        .selectExpr("channel_code", f"posexplode(array({cells})) AS (pair_no, cell)")
+        .groupBy("channel_code", *(f"{name}_bin" for name in statistics.features))
+        .count()
+        .selectExpr("channel_code", "count", f"posexplode(array({cells})) AS (pair_no, cell)")
         .groupBy("pair_no", "channel_code", "cell")
-        .agg(F.count("*").alias("n_accounts"))
+        .agg(F.sum("count").alias("n_accounts"))
     )
     first_names, second_names = (F.lit(list(names)) for names in zip(*pairs))
     return counts.select(

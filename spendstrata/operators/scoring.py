@@ -64,8 +64,8 @@ class Scorer:
 def with_nearest(frame: DataFrame, scaler: Scaler, sets: Mapping[str, Centres], spend: str = "{}") -> DataFrame:
     """Add to rows of raw spend one column per named set: the ``(distance, segment)`` of its nearest centre."""
     scaled = [f"scaled_{name}" for name in scaler.features]
-    nearest = (F.array_min(F.expr(centres.distances_sql(scaled))).alias(name) for name, centres in sets.items())
-    return scaler.transform(frame, spend, into="scaled_{}").select(*frame.columns, *nearest)
+    columns = (F.array_min(F.expr(centres.distances_sql(scaled))).alias(name) for name, centres in sets.items())
+    return scaler.transform(frame, spend, into="scaled_{}").select(*frame.columns, *columns)
 
 
 def collect_centres(centres: DataFrame, features: Sequence[str] = FEATURES) -> dict[int, Centres]:

@@ -1,5 +1,8 @@
 """Jobs that place accounts by given centres, or judge given segments."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +17,10 @@ from spendstrata.operators.clustering.sweeps import with_k
 from spendstrata.operators.profiles import SEGMENT, by_segmentation, silhouette_summary
 from spendstrata.operators.scaling import fit_scaler
 from spendstrata.plans.inputs import GIVEN_LABELS, given_labels, labelled_accounts, prototypes, valid_accounts
+from spendstrata.session import cut_lineage
 from spendstrata.sources.small import small_table
 
-BOUNDARY_RATIO = 0.9
-
-
-def _scaled_with_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    accounts = valid_accounts(spark, data_dir)
-    scaler = fit_scaler(accounts)
-    return scaler.transform(accounts), scaler.transform(prototypes(spark, data_dir))
+REFINED_SCHEMA = f"k int, segment int, n_rounds int, n_accounts bigint, inertia double, {double_fields(FEATURES)}"
 
 
 def assign_nearest_prototype(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +29,7 @@ def assign_nearest_prototype(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.select("account_id", "k", "segment", "distance")
 
 
-def boundary_accounts(spark: SparkSession, data_dir: str, *, min_ratio: float = BOUNDARY_RATIO) -> DataFrame:
+def boundary_accounts(spark: SparkSession, data_dir: str, *, min_ratio: float = 0.9) -> DataFrame:
     """List the accounts that lie almost as near to a second basket as to their own."""
     scaled, baskets = _scaled_with_baskets(spark, data_dir)
     return scoring.near_boundaries(scaled, scoring.collect_centres(baskets), min_ratio)
@@ -48,26 +46,44 @@ def kmeans_from_prototypes(spark: SparkSession, data_dir: str, *, settings: Sett
         for (k, own), model in zip(sets.items(), models)
         for segment, size, inertia, centre in zip(own.segments, model.sizes, model.cluster_inertias, model.centres)
     ]
-    schema = f"k int, segment int, n_rounds int, n_accounts bigint, inertia double, {double_fields(FEATURES)}"
-    return small_table(spark, rows, schema)
+    return small_table(spark, rows, REFINED_SCHEMA)
 
 
 def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a segment for accounts that have none: the one whose members' centroid is nearest."""
     accounts = valid_accounts(spark, data_dir)
-    labelled = fit_scaler(accounts).transform(accounts.join(given_labels(spark, data_dir), "account_id", "left"))
-    per_k = by_segmentation(labelled, GIVEN_LABELS)
-    centroids = per_k.where("segment IS NOT NULL").groupBy(*SEGMENT).agg(*(F.avg(n).alias(n) for n in FEATURES))
-    return scoring.nearest_centres(per_k.where("segment IS NULL").drop("segment"), centroids)
+    scaled = fit_scaler(accounts).transform(accounts.join(given_labels(spark, data_dir), "account_id", "left"))
+    # One aggregation serves both sides: members fold into centroids, and unplaced accounts stay single.
+    positions = cut_lineage(
+        by_segmentation(scaled, GIVEN_LABELS)
+        .withColumn("account_id", F.expr("if(segment IS NULL, account_id, NULL)"))
+        .groupBy(*SEGMENT, "account_id")
+        .agg(*(F.avg(name).alias(name) for name in FEATURES))
+    )
+    return scoring.nearest_centres(positions.where("segment IS NULL"), positions.where("segment IS NOT NULL"))
 
 
 def silhouette_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each account fits the segments it was given by hand."""
-    labelled = fit_scaler(valid_accounts(spark, data_dir)).transform(labelled_accounts(spark, data_dir))
-    with Points.of(labelled, labels=list(GIVEN_LABELS.values())) as points:
-        return with_k(silhouettes(points, build_cells(points)), list(GIVEN_LABELS))
+    with _given_silhouettes(spark, data_dir) as scored:
+        return scored
 
 
 def silhouette_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the hand-given segmentations by mean silhouette, and show which segments are weak."""
-    return silhouette_summary(silhouette_per_account(spark, data_dir))
+    with _given_silhouettes(spark, data_dir) as scored:
+        return cut_lineage(silhouette_summary(scored))
+
+
+def _scaled_with_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    accounts = valid_accounts(spark, data_dir)
+    scaler = fit_scaler(accounts)
+    return scaler.transform(accounts), scaler.transform(prototypes(spark, data_dir))
+
+
+@contextmanager
+def _given_silhouettes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    """The members' silhouettes, with the members cached for as long as the context lasts."""
+    scaled = fit_scaler(valid_accounts(spark, data_dir)).transform(labelled_accounts(spark, data_dir))
+    with Points.of(scaled, labels=list(GIVEN_LABELS.values())) as points:
+        yield with_k(silhouettes(points, build_cells(points)), list(GIVEN_LABELS))

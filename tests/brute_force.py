@@ -110,7 +110,8 @@ def silhouettes(x: np.ndarray, *labelings: np.ndarray) -> list[np.ndarray]:
 
 def ward_cuts(x: np.ndarray, ks: list[int]) -> dict[int, np.ndarray]:
     """Exact Ward clustering: always merge the two clusters whose union adds least inertia."""
-    means, sizes, cluster = x.T.copy(), np.ones(len(x)), np.arange(len(x))
+    x, cluster, copies = np.unique(x, axis=0, return_inverse=True, return_counts=True)
+    means, sizes = x.T.copy(), copies.astype(float)
     partner, price, cuts = np.zeros(len(x), int), np.zeros(len(x)), {}
 
     def find_partner(own: int) -> None:

@@ -1,12 +1,14 @@
 """Comparing a DataFrame with the rows that SQL, or another DataFrame, gives."""
 
 import math
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -17,13 +19,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
-    return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+@cache
+def result_of(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> pa.Table:
+    """The result of a job that several tests look at, computed once."""
+    return job(spark, data_dir).toArrow()
+
+
+def to_pandas(rows: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    return _to_arrow(rows).to_pandas().sort_values(list(order), ignore_index=True)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows in any order; floats may differ by ``tolerance``."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _to_arrow(actual), _to_arrow(expected)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact = [field.name for field in actual.schema if "double" not in str(field.type)]
@@ -35,6 +43,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(list(left.values()), list(right.values()), tolerance), (left, right)
 
 
+def _to_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _close(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))

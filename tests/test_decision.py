@@ -16,7 +16,7 @@ from spendstrata.plans.modelling.stability import stability_summary
 from spendstrata.plans.modelling.sweeps import kmeans_k_sweep, ward_k_sweep
 from spendstrata.sources.small import small_table
 from spendstrata.sources.workspace import Workspace
-from tests.compare import assert_same_rows, to_pandas
+from tests.compare import assert_same_rows, result_of, to_pandas
 
 QUICK = Settings(sweep_ks=(2, 3), candidate_ks=(2, 3), n_bootstraps=4)
 
@@ -58,7 +58,7 @@ def test_the_decision_rests_on_the_sweeps_and_stability_checks(spark, data_dir,
     workspace = Workspace(spark, tmp_path)
     jobs = {"kmeans_scores": kmeans_k_sweep, "ward_scores": ward_k_sweep, "stability_summary": stability_summary}
     for name, job in jobs.items():
-        assert_same_rows(workspace.read(name), job(spark, data_dir), tolerance=1e-6)
+        assert_same_rows(workspace.read(name), result_of(job, spark, data_dir), tolerance=1e-6)
 
     kmeans, ward, stability = (to_pandas(workspace.read(name), "k") for name in jobs)
     means = stability.pivot(index="k", columns="validation", values="mean_ari")

@@ -17,7 +17,7 @@ from spendstrata.plans.modelling.sweeps import kmeans_k_sweep
 from spendstrata.sources.workspace import Workspace
 from tests import brute_force, made_up
 from tests.brute_force import SPENDS
-from tests.compare import assert_same_rows, to_pandas
+from tests.compare import assert_same_rows, result_of, to_pandas
 
 
 def test_final_models_are_converged_and_near_optimal(spark, data_dir, tmp_path):
@@ -50,7 +50,7 @@ def test_exported_accounts_are_placed_by_the_saved_models(spark, small_dir, odd_
 
 def test_labels_are_attached_to_the_unchanged_rows(spark, data_dir):
     accounts, x = brute_force.valid_accounts(data_dir), brute_force.scaled(data_dir)
-    labelled = to_pandas(label_accounts(spark, data_dir), "account_id")
+    labelled = to_pandas(result_of(label_accounts, spark, data_dir), "account_id")
     assert labelled[accounts.columns].to_numpy().tolist() == accounts.to_numpy().tolist()
     for k in (2, 3, 4):
         least = brute_force.least_inertia(data_dir, k)
@@ -60,7 +60,7 @@ def test_labels_are_attached_to_the_unchanged_rows(spark, data_dir):
 
 def test_sweep_gives_inertia_and_silhouette_of_its_centroids(spark, data_dir):
     x = brute_force.scaled(data_dir)
-    sweep = to_pandas(kmeans_k_sweep(spark, data_dir), "k")
+    sweep = to_pandas(result_of(kmeans_k_sweep, spark, data_dir), "k")
     assert sweep.k.tolist() == [len(centres) for centres in sweep.centroids] == list(range(2, 11))
     exact = brute_force.silhouettes(x, *(brute_force.nearest(x, centres) for centres in sweep.centroids))
     for row, scores in zip(sweep.itertuples(), exact):
@@ -86,7 +86,7 @@ def test_prototypes_are_refined_by_plain_lloyd_iterations(spark, data_dir):
 
 
 def test_fitted_clusters_are_crossed_with_the_given_segments(spark, data_dir):
-    labelled = to_pandas(label_accounts(spark, data_dir), "account_id")
+    labelled = to_pandas(result_of(label_accounts, spark, data_dir), "account_id")
     crossed = to_pandas(fitted_versus_assigned(spark, data_dir), "k", "cluster", "segment")
     for k in (2, 3, 4):
         own, clusters = crossed[crossed.k == k], labelled[f"cluster_k{k}"].to_numpy()

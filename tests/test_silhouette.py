@@ -1,14 +1,17 @@
 """Silhouettes, held against the distances of all pairs."""
 
+from functools import cache
+
 import numpy as np
 import pytest
 
 from spendstrata.plans.modelling.assignment import silhouette_by_segment, silhouette_per_account
 from spendstrata.plans.modelling.sweeps import kmeans_k_sweep, silhouette_profile_best_two
 from tests import brute_force, made_up
-from tests.compare import to_pandas
+from tests.compare import result_of, to_pandas
 
 
+@cache
 def exact_scores(data_dir: str, k: int) -> tuple[np.ndarray, np.ndarray]:
     placed, segments = brute_force.given_segments(data_dir, k)
     return segments, brute_force.silhouettes(brute_force.scaled(data_dir)[placed], segments)[0]
@@ -65,7 +68,7 @@ def test_no_labelled_accounts_give_no_scores(spark, tmp_path):
 
 def test_profile_stacks_the_accounts_of_the_two_best_counts(spark, data_dir):
     x = brute_force.scaled(data_dir)
-    sweep = to_pandas(kmeans_k_sweep(spark, data_dir), "silhouette_rank")
+    sweep = to_pandas(result_of(kmeans_k_sweep, spark, data_dir), "silhouette_rank")
     profile = to_pandas(silhouette_profile_best_two(spark, data_dir), "k", "account_id")
     assert set(profile.k) == set(sweep.k[:2])
     for k, own in profile.groupby("k"):

@@ -12,7 +12,7 @@ from spendstrata.plans.modelling import stability
 from spendstrata.plans.modelling.labelling import kmeans_final_models
 from tests import brute_force, made_up
 from tests.brute_force import SPENDS
-from tests.compare import assert_same_rows, to_pandas
+from tests.compare import assert_same_rows, result_of, to_pandas
 
 
 def test_resamples_are_even_independent_and_repeatable(spark, medium_dir, tmp_path):
@@ -46,7 +46,7 @@ def test_seed_check_compares_the_fits_of_every_two_seeds(spark, small_dir):
 
 
 def test_every_seed_finds_a_near_optimal_fit(spark, data_dir):
-    for row in stability.seed_stability(spark, data_dir).collect():
+    for row in to_pandas(result_of(stability.seed_stability, spark, data_dir)).itertuples():
         assert max(row.inertia_a, row.inertia_b) <= 1.01 * brute_force.least_inertia(data_dir, row.k)
 
 
@@ -85,11 +85,11 @@ def test_confidence_is_the_share_of_unseeing_refits_that_agree(spark, request, t
 
 
 def test_summary_describes_both_checks(spark, data_dir):
-    seeds = to_pandas(stability.seed_stability(spark, data_dir), "k")
+    seeds = to_pandas(result_of(stability.seed_stability, spark, data_dir), "k")
     bootstraps = to_pandas(stability.bootstrap_stability(spark, data_dir), "k")
-    summary = stability.stability_summary(spark, data_dir).collect()
+    summary = to_pandas(result_of(stability.stability_summary, spark, data_dir))
     assert len(summary) == 6
-    for row in summary:
+    for row in summary.itertuples(index=False):
         checks = {
             "Seed-variation": seeds.ari[seeds.k == row.k],
             "Bootstrap": bootstraps.ari_vs_baseline[bootstraps.k == row.k],

@@ -8,7 +8,7 @@ import pytest
 
 from spendstrata.plans.modelling import sweeps
 from tests import brute_force, made_up
-from tests.compare import to_pandas
+from tests.compare import result_of, to_pandas
 
 KS = list(range(2, 11))
 
@@ -46,7 +46,7 @@ def test_cuts_are_nested_by_cheapest_merges_and_as_tight_as_exact_ones(spark, da
 
 def test_sweep_describes_the_cuts(spark, data_dir):
     x, found = brute_force.scaled(data_dir), cuts(spark, data_dir)
-    sweep = to_pandas(sweeps.ward_k_sweep(spark, data_dir), "k")
+    sweep = to_pandas(result_of(sweeps.ward_k_sweep, spark, data_dir), "k")
     assert sweep.k.tolist() == KS
     for row, scores in zip(sweep.itertuples(), brute_force.silhouettes(x, *found.values())):
         assert row.sizes.tolist() == np.bincount(found[row.k]).tolist()
@@ -80,7 +80,8 @@ def test_dendrogram_always_joins_the_two_nearest_nodes(spark, data_dir):
 def test_comparison_repeats_both_sweeps_and_measures_their_agreement(spark, data_dir):
     x = brute_force.scaled(data_dir)
     compared = to_pandas(sweeps.kmeans_ward_comparison(spark, data_dir), "k")
-    kmeans, ward = (to_pandas(job(spark, data_dir), "k") for job in (sweeps.kmeans_k_sweep, sweeps.ward_k_sweep))
+    kmeans = to_pandas(result_of(sweeps.kmeans_k_sweep, spark, data_dir), "k")
+    ward = to_pandas(result_of(sweeps.ward_k_sweep, spark, data_dir), "k")
     for measure in ("inertia", "silhouette"):
         assert compared[f"{measure}_kmeans"].tolist() == pytest.approx(kmeans[measure].tolist())
         assert compared[f"{measure}_ward"].tolist() == pytest.approx(ward[measure].tolist())
