@@ -7,6 +7,7 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from spendstrata.config import DEFAULTS, Settings
@@ -14,6 +15,27 @@ from spendstrata.errors import DataError, MissingOutputError, TooLargeError
 from spendstrata.jobs import jobs
 from spendstrata.sources.workspace import Workspace
 
+OPTION_HELP = {
+    "strict": "fail if any row is rejected",
+    "force": "decide anew even if the saved decision is current",
+    "seed": "seed of the main fit or draw",
+    "n_starts": "K-Means starts per fit",
+    "max_iterations": "most iterations per start",
+    "tolerance": "summed squared move of the centres at which a fit has converged",
+    "sweep_ks": "segment counts to score",
+    "candidate_ks": "segment counts to test for stability and to choose among",
+    "stability_seeds": "seeds whose fits are compared",
+    "n_bootstraps": "resamples to refit on",
+    "stability_threshold": "mean adjusted Rand index that a stable count reaches",
+    "k": "number of segments",
+    "width": "length of a usable vector",
+    "count": "accounts per segment",
+    "min_ratio": "least ratio of the nearest to the second nearest distance",
+    "top_fraction": "fraction of a segment's accounts that count as its top spenders",
+    "base_year": "the year that the spend table describes",
+    "files_per_batch": "most files in one micro-batch",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, save its result under the job's name in the output folder, and show its first rows."""
@@ -34,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     workspace = Workspace(_session(job.__name__), output_dir)
     try:
         result = workspace.save(f"results/{job.__name__}", job(workspace.spark, source, **options))
-    except (DataError, MissingOutputError, TooLargeError) as error:
+    except (AnalysisException, DataError, MissingOutputError, TooLargeError) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
     result.show(n_shown, truncate=40)
@@ -64,7 +86,7 @@ def _add_arguments(command: ArgumentParser, job: Callable) -> None:
     for name, default in defaults.items():
         flag = f"--{name.replace('_', '-')}"
         if isinstance(default, bool):
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=OPTION_HELP[name])
         else:
             command.add_argument(
                 flag,
@@ -72,7 +94,7 @@ def _add_arguments(command: ArgumentParser, job: Callable) -> None:
                 nargs="+" if isinstance(default, tuple) else None,
                 default=default,
                 metavar="N",
-                help="default: %(default)s",
+                help=f"{OPTION_HELP[name]} (default: %(default)s)",
             )
 
 

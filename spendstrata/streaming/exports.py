@@ -1,10 +1,13 @@
-"""Ingesting the depots' CSV exports as they land in a folder."""
+"""Ingesting the depots' CSV exports as they land in a folder.
+
+An export is a file or, if it is large, a folder of ``part-*`` files that each begin with the header.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import CODE_COLUMNS, FEATURES
-from spendstrata.session import cached, run_together
+from spendstrata.session import cached
 from spendstrata.sources import exports
 from spendstrata.sources.incremental import BatchTable
 from spendstrata.sources.tables import SCHEMAS, VALUE_FIELDS
@@ -13,8 +16,8 @@ from spendstrata.streaming.runner import catch_up
 
 ACCEPTED_SCHEMA = f"file_name string, line_no bigint, {VALUE_FIELDS}"
 REJECTED_SCHEMA = f"{SCHEMAS['spend_file_lines']}, reason string"
-TOTALS_SCHEMA = "channel_code int, region_code int, " + ", ".join(
-    f"{name} bigint" for name in ("n_rows", "n_files", *FEATURES)
+TOTALS_SCHEMA = "export string, channel_code int, region_code int, " + ", ".join(
+    f"{name} bigint" for name in ("n_rows", *FEATURES)
 )
 
 
@@ -29,19 +32,17 @@ def ingest_landed_exports(
 
     def ingest(text: DataFrame, batch_id: int) -> None:
         with cached(exports.classify_lines(exports.number_lines(text))) as classified:
-            rows, _ = run_together(
-                spark,
-                lambda: accepted.write(exports.accepted_lines(classified), batch_id),
-                lambda: rejected.write(exports.rejected_lines(classified), batch_id),
-            )
-        # A file arrives within one batch, so counts of distinct files add up across batches.
-        added = rows.groupBy(*CODE_COLUMNS).agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("file_name").alias("n_files"),
-            *(F.sum(name).alias(name) for name in FEATURES),
-        )
-        totals.add_totals(added, CODE_COLUMNS, batch_id)
+            rows = accepted.write(exports.accepted_lines(classified), batch_id)
+            rejected.write(exports.rejected_lines(classified), batch_id)
+        # Totals are kept per export, which then counts once even if its parts come in several batches.
+        export = F.regexp_replace("file_name", "/part-[^/]*$", "").alias("export")
+        added = rows.select(export, *CODE_COLUMNS, F.lit(1).alias("n_rows"), *FEATURES)
+        totals.add_totals(added, ["export", *CODE_COLUMNS], batch_id)
 
     landed = exports.stream_export_text(spark, path, files_per_batch)
     catch_up(workspace, {"landed_exports": landed.writeStream.foreachBatch(ingest)})
-    return totals.read_last()
+    return (
+        totals.read_last()
+        .groupBy(*CODE_COLUMNS)
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"), *(F.sum(n).alias(n) for n in FEATURES))
+    )

@@ -35,6 +35,11 @@ def test_bad_data_ends_with_a_message_and_a_failing_status(spark, odd_dir, tmp_p
     assert "6 rows were rejected" in capsys.readouterr().err
 
 
+def test_a_missing_table_ends_with_a_message_and_a_failing_status(spark, tmp_path, capsys):
+    assert main(["column_profile", str(tmp_path), str(tmp_path)]) == 1
+    assert "account_spend.parquet" in capsys.readouterr().err
+
+
 def test_impossible_settings_are_refused(capsys):
     with pytest.raises(SystemExit):
         main(["kmeans_k_sweep", "in", "out", "--sweep-ks", "1", "2"])

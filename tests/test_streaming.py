@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from spendstrata.jobs import jobs
 from spendstrata.sources import incremental
+from spendstrata.sources.exports import EXPORT_HEADER
 from spendstrata.sources.incremental import BatchTable, KeyedTable
 from spendstrata.sources.small import small_table
 from spendstrata.sources.workspace import Workspace
@@ -131,6 +132,14 @@ def test_landed_files_are_taken_once_each(spark, odd_dir, tmp_path):
     assert sorted(outcomes) == sorted(zip(lines.file_name, lines.line_no, lines.outcome))
 
 
+def test_an_export_in_parts_counts_as_one_file(spark, tmp_path):
+    (tmp_path / "landing" / "large").mkdir(parents=True)
+    for name in ("small.csv", "large/part-0.csv", "large/part-1.csv"):
+        (tmp_path / "landing" / name).write_text(f"{EXPORT_HEADER}\n1,3,10,20,30,40,50,60\n")
+    totals = exports.ingest_landed_exports(spark, f"{tmp_path}/landing", files_per_batch=1)
+    assert totals.collect() == [(1, 3, 3, 2, 30, 60, 90, 120, 150, 180)]
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "CHANGES_PER_SNAPSHOT", 3)
     workspace, schema = Workspace(spark, tmp_path), "key int, value int"
