@@ -9,6 +9,7 @@ about 0.01 of it, and means within about 0.002.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ DISTANCE_RESOLUTION = 1e-6
 _SEGMENT_KEYS = ["group", "labeling", "segment"]
 _PIECE_KEYS = [*_SEGMENT_KEYS, "zone"]
 _ROW_KEYS = [*_SEGMENT_KEYS, "id"]
+_DISTANCES_SCHEMA = "group bigint, labeling int, id bigint, segment bigint, own double, other double"
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,13 @@ class _Pieces:
     zones: np.ndarray
     summaries: np.ndarray
 
+    def find(self, labels: np.ndarray, zone: np.ndarray) -> np.ndarray:
+        """The piece of each row; -1 where its segment is not among these."""
+        stride = max(self.zones.max(), zone.max()) + 1
+        keys = np.searchsorted(self.segments, self.segments) * stride + self.zones
+        piece = np.searchsorted(keys, np.searchsorted(self.segments, labels) * stride + zone, side="right") - 1
+        return np.where(self.segments[piece] == labels, piece, -1)
+
 
 # The pieces that are measured against in one pass, by group and labeling.
 _Page = dict[tuple[int, int], _Pieces]
@@ -81,30 +90,40 @@ def given_labels(block: Block) -> Sequence[np.ndarray]:
 
 
 def silhouettes(
-    points: Points, cells: Mapping[int, Cells], labeler: Labeler = given_labels, precision: type = np.float64
+    points: Points,
+    cells: Mapping[int, Cells],
+    labeler: Labeler = given_labels,
+    unions: Sequence[np.ndarray] = (),
+    precision: type = np.float64,
 ) -> DataFrame:
     """Score every labelled row: ``(group, labeling, segment, id, silhouette)``.
 
     A lone member scores 0. A labeling with a single segment has no rows.
+
+    Nested labelings with few segments cost hardly more than one. For those, ``labeler`` gives only
+    the finest, and each labeling is an array in ``unions`` that maps the finest segments to its own.
     """
     zones = {group: _Zones.covering(own) for group, own in cells.items()}
     distances = None
-    for pieces in collect_pages(_sum_pieces(points, labeler, zones), _SEGMENT_KEYS):
-        measured = _measure(points, labeler, zones, _as_page(pieces), precision)
+    for pieces in collect_pages(_sum_pieces(points, labeler, zones), ["group"] if unions else _SEGMENT_KEYS):
+        measure = partial(_block_distances, labeler, unions, zones, _as_page(pieces), precision)
+        measured = points.map_blocks(measure, _DISTANCES_SCHEMA)
         if distances is not None:
-            both = distances.union(measured).groupBy(*_ROW_KEYS)
+            both = distances.unionByName(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
         distances = measured
     score = f"""if(own IS NULL OR greatest(own, other) < {DISTANCE_RESOLUTION}D,
                    0D, (other - own) / greatest(own, other))"""
     # Without their last digits, equal rows tie whatever the order in which the pieces were summed.
     rounded = F.expr(f"rint({score} * 1e9D) / 1e9D AS silhouette")
-    return distances.where("other IS NOT NULL").select(*_ROW_KEYS, rounded)
+    return distances.where(f"other IS NOT NULL AND segment != {NO_LABEL}").select(*_ROW_KEYS, rounded)
 
 
-def mean_silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler) -> dict[tuple[int, int], float]:
+def mean_silhouettes(
+    points: Points, cells: Mapping[int, Cells], labeler: Labeler, unions: Sequence[np.ndarray] = ()
+) -> dict[tuple[int, int], float]:
     """The mean silhouette, in single precision, of each group and labeling with at least two segments."""
-    means = silhouettes(points, cells, labeler, np.float32).groupBy("group", "labeling").avg("silhouette")
+    means = silhouettes(points, cells, labeler, unions, np.float32).groupBy("group", "labeling").avg("silhouette")
     return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
 
 
@@ -143,52 +162,42 @@ def _as_page(table: pa.Table) -> _Page:
     }
 
 
-def _measure(points: Points, labeler: Labeler, zones: Mapping[int, _Zones], page: _Page, precision: type) -> DataFrame:
-    """Each row's mean distance to its ``own`` segment and to the nearest ``other`` one on the page."""
-
-    def block_distances(block: Block) -> Iterator[Sequence]:
-        zone, (for_means, for_variances) = zones[block.group](block.x), probe_terms(block.x)
-        probes = for_means, for_variances.astype(precision)
-        for labeling, labels in enumerate(labeler(block)):
-            if (block.group, labeling) in page:
-                own, other = _segment_distances(probes, labels, zone, page[block.group, labeling])
-                real = labels != NO_LABEL
-                yield block.group, labeling, labels[real], block.ids[real], own[real], other[real]
-
-    schema = "group bigint, labeling int, segment bigint, id bigint, own double, other double"
-    return points.map_blocks(block_distances, schema)
-
-
-def _segment_distances(
-    probes: tuple[np.ndarray, np.ndarray], labels: np.ndarray, zone: np.ndarray, pieces: _Pieces
-) -> tuple[np.ndarray, np.ndarray]:
-    """Mean distances to the rest of the own segment and to the nearest other; NaN where none exists."""
-    segments, segment_of_piece = np.unique(pieces.segments, return_inverse=True)
-    sizes = np.bincount(segment_of_piece, pieces.summaries[:, 0])
-    segment = np.minimum(np.searchsorted(segments, labels), len(segments) - 1)
-    stride = max(pieces.zones.max(), zone.max()) + 1
-    piece = np.searchsorted(segment_of_piece * stride + pieces.zones, segment * stride + zone, side="right") - 1
-    own_piece = np.where(segments[segment] == labels, piece, -1)
-
-    own, other = np.full((2, len(labels)), np.nan)
-    for rows, sums in _distance_sums(probes, own_piece, pieces):
-        home = np.flatnonzero(own_piece[rows] >= 0)
-        own_segment = segment[rows][home]
-        own[rows][home] = sums[home, own_segment] / np.where(sizes > 1, sizes - 1, np.nan)[own_segment]
-        sums[home, own_segment] = np.nan
-        other[rows] = np.fmin.reduce(np.ascontiguousarray(sums.T) / sizes[:, None])
-    return own, other
+def _block_distances(
+    labeler: Labeler,
+    unions: Sequence[np.ndarray],
+    zones: Mapping[int, _Zones],
+    page: _Page,
+    precision: type,
+    block: Block,
+) -> Iterator[Sequence]:
+    """Each row's mean distance to its own segment and to the nearest other one on the page."""
+    zone, (for_means, for_variances) = zones[block.group](block.x), probe_terms(block.x)
+    for_variances = for_variances.astype(precision, copy=False)
+    for labeling, labels in enumerate(labeler(block)):
+        if not (pieces := page.get((block.group, labeling))):
+            continue
+        segments, segment_of_piece = np.unique(pieces.segments, return_inverse=True)
+        sizes, own_piece = np.bincount(segment_of_piece, pieces.summaries[:, 0]), pieces.find(labels, zone)
+        for rows in slabs(len(labels), len(segments)):
+            sums = _distance_sums(for_means[:, rows], for_variances[:, rows], own_piece[rows], pieces)
+            ids, finest = block.ids[rows], labels[rows]
+            if not unions:
+                yield block.group, labeling, ids, *_own_and_other(finest, segments, sizes, sums)
+            for number, union in enumerate(unions):
+                joined = np.unique(union[segments])
+                parts = joined[:, None] == union[segments]
+                yield block.group, number, ids, *_own_and_other(union[finest], joined, parts @ sizes, parts @ sums)
 
 
 def _distance_sums(
-    probes: tuple[np.ndarray, np.ndarray], own_piece: np.ndarray, pieces: _Pieces
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """For each slab of rows, their summed distances to the members of each segment: (rows, segments)."""
-    for_means, for_variances = probes
+    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: _Pieces
+) -> np.ndarray:
+    """The rows' summed distances to the members of each segment: (segments, rows)."""
     precision = for_variances.dtype
     means, covariances = set_terms(pieces.summaries, len(for_means) - 2)
     counts, covariances = pieces.summaries[:, 0].astype(precision), covariances.astype(precision)
     first_pieces = np.unique(pieces.segments, return_index=True)[1]
+    sums = np.empty((len(first_pieces), len(own_piece)))
     for rows in slabs(len(own_piece), 2 * len(counts)):
         mean = (for_means[:, rows].T @ means.T).astype(precision, copy=False)
         variance = for_variances[:, rows].T @ covariances.T
@@ -203,4 +212,17 @@ def _distance_sums(
         distances[own] *= rest
 
         distances *= counts
-        yield rows, np.add.reduceat(distances, first_pieces, axis=1)
+        sums[:, rows] = np.add.reduceat(distances, first_pieces, axis=1).T
+    return sums
+
+
+def _own_and_other(
+    labels: np.ndarray, segments: np.ndarray, sizes: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels, with the mean distance to the rest of their segment and to the nearest other; NaN if there is none."""
+    place, each = np.minimum(np.searchsorted(segments, labels), len(segments) - 1), np.arange(len(labels))
+    is_home = segments[place] == labels
+    own = sums[place, each] / np.where(is_home & (sizes[place] > 1), sizes[place] - 1, np.nan)
+    means = sums / sizes[:, None]
+    means[place[is_home], each[is_home]] = np.nan
+    return labels, own, np.fmin.reduce(means)

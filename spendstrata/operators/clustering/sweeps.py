@@ -11,7 +11,7 @@ from spendstrata.functions.centres import nearest, scatter
 from spendstrata.operators.agreement import compare_labelings
 from spendstrata.operators.clustering.cells import Cells
 from spendstrata.operators.clustering.kmeans import Fit, Model, model_labeler
-from spendstrata.operators.clustering.points import UNGROUPED, Labeler, Points
+from spendstrata.operators.clustering.points import UNGROUPED, Points
 from spendstrata.operators.clustering.silhouette import mean_silhouettes, silhouettes
 from spendstrata.operators.clustering.ward import Hierarchy
 from spendstrata.operators.ordering import with_position
@@ -27,7 +27,7 @@ PLOT_GAP = 10
 
 def score_kmeans(points: Points, cells: Mapping[int, Cells], models: Mapping[Fit, Model]) -> DataFrame:
     """Elbow and silhouette curves of fitted ``models``, one per k."""
-    means, best_first = _rank_by_silhouette(points, cells, [fit.k for fit in models], model_labeler(models))
+    means, best_first = _ranked([fit.k for fit in models], mean_silhouettes(points, cells, model_labeler(models)))
     rows = [
         (fit.k, model.inertia, means.get(fit.k), best_first.index(fit.k) + 1, model.centres.tolist())
         for fit, model in models.items()
@@ -38,7 +38,8 @@ def score_kmeans(points: Points, cells: Mapping[int, Cells], models: Mapping[Fit
 def score_ward(points: Points, hierarchy: Hierarchy, ks: Sequence[int]) -> DataFrame:
     """Sizes, inertia and silhouette of the hierarchy's cuts."""
     ks = hierarchy.possible(ks)
-    means, best_first = _rank_by_silhouette(points, {UNGROUPED: hierarchy.cells}, ks, hierarchy.labeler(ks))
+    finest, unions = hierarchy.labeler(sorted(ks)[-1:]), [hierarchy.unions(max(ks), k) for k in ks]
+    means, best_first = _ranked(ks, mean_silhouettes(points, {UNGROUPED: hierarchy.cells}, finest, unions))
     cuts = {k: hierarchy.cut_moments(k) for k in ks}
     rows = [
         (k, [round(size) for size in cut[:, 0]], scatter(cut).sum(), means.get(k), k == best_first[0])
@@ -100,9 +101,7 @@ def _centres_by_k(kmeans_scores: DataFrame) -> dict[int, np.ndarray]:
     return {k: np.array(centroids) for k, centroids in collect_small(kmeans_scores.select("k", "centroids"))}
 
 
-def _rank_by_silhouette(
-    points: Points, cells: Mapping[int, Cells], ks: Sequence[int], labeler: Labeler
-) -> tuple[dict[int, float], list[int]]:
-    """The mean silhouette of each count that has one, and all counts from best to worst."""
-    means = {ks[labeling]: mean for (_, labeling), mean in mean_silhouettes(points, cells, labeler).items()}
+def _ranked(ks: Sequence[int], found: Mapping[tuple[int, int], float]) -> tuple[dict[int, float], list[int]]:
+    """The ``mean_silhouettes`` by count, for the counts that have one, and all counts from best to worst."""
+    means = {ks[labeling]: mean for (_, labeling), mean in found.items()}
     return means, sorted(ks, key=lambda k: (-means.get(k, -math.inf), k))

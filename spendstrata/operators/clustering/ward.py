@@ -42,6 +42,10 @@ class Hierarchy:
         cluster = np.unique(cluster, return_inverse=True)[1]
         return np.argsort(by_falling_size(sum_by(cluster, self.cells.moments, k)))[cluster]
 
+    def unions(self, finer: int, k: int) -> np.ndarray:
+        """For each cluster of the ``finer`` cut, the cluster of cut ``k`` that holds it."""
+        return self.cut(k)[np.unique(self.cut(finer), return_index=True)[1]]
+
     def cut_moments(self, k: int) -> np.ndarray:
         return sum_by(self.cut(k), self.cells.moments, k)
 
