@@ -1,113 +1,66 @@
 """Silhouettes by plain Euclidean distance, in two passes and without forming pairs of rows.
 
-The space is divided into a few dozen *zones*. The first pass sums up every *piece*, which is the
-part of one segment in one zone. The second measures every row against the pieces (see
-``functions.distances``). All rows count on both sides, and all labelings share the passes. Where
-each distinct row is a zone the result is the all-pairs value; otherwise single scores lie within
-about 0.01 of it, and means within about 0.002.
+The first pass sums up the ``pieces`` of every segment, and the second measures every row against
+them. All rows count on both sides, and all labelings share the passes. Where each distinct row is a
+piece the result is the all-pairs value. Otherwise single scores typically lie within 0.01 of it,
+and means within 0.003.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import nearest, slabs, split_by, sum_by
-from spendstrata.functions.columns import double_fields
-from spendstrata.functions.distances import mean_distance, member_terms, probe_terms, set_terms, summary_width
+from spendstrata.functions.centres import slabs
+from spendstrata.functions.distances import mean_distance, probe_terms, set_terms
 from spendstrata.operators.clustering.cells import Cells
-from spendstrata.operators.clustering.points import CELLS_PER_GROUP, NO_LABEL, Block, Labeler, Points, as_matrix
+from spendstrata.operators.clustering.pieces import SEGMENT_KEYS, Page, Pieces, Placer, piece_pages, place_in_zones
+from spendstrata.operators.clustering.points import NO_LABEL, Block, Labeler, Points
 from spendstrata.session import cut_lineage
-from spendstrata.sources.small import collect_pages, collect_small
-
-ZONES = 64
-
-# A group of at most this many rows can afford a zone per anchor.
-SMALL_GROUP_ROWS = 2 * CELLS_PER_GROUP
+from spendstrata.sources.small import collect_small
 
 # Mean distances below this are rounding errors of zero.
 DISTANCE_RESOLUTION = 1e-6
 
-_SEGMENT_KEYS = ["group", "labeling", "segment"]
-_PIECE_KEYS = [*_SEGMENT_KEYS, "zone"]
-_ROW_KEYS = [*_SEGMENT_KEYS, "id"]
+_ROW_KEYS = [*SEGMENT_KEYS, "id"]
 _DISTANCES_SCHEMA = "group bigint, labeling int, id bigint, segment bigint, own double, other double"
 
 
-@dataclass(frozen=True)
-class _Zones:
-    """A zone around each seed, and one for each much-copied point, which would blur the zone around it."""
-
-    seeds: np.ndarray
-    much_copied: np.ndarray
-
-    @classmethod
-    def covering(cls, cells: Cells) -> "_Zones":
-        """Seed a third of the zones with anchors as drawn, for the dense parts, then always the most remote."""
-        anchors, weights = cells.locate.anchors, cells.moments[:, 0]
-        if len(anchors) <= ZONES or weights.sum() <= SMALL_GROUP_ROWS:
-            return cls(anchors, anchors[:0])
-        gaps, chosen = np.full(len(anchors), np.inf), []
-        for turn in range(ZONES):
-            chosen.append(turn if turn <= ZONES // 3 else gaps.argmax())
-            gaps = np.minimum(gaps, ((anchors - anchors[chosen[-1]]) ** 2).sum(axis=1))
-        return cls(anchors[chosen], anchors[weights[cells.locate.per_anchor] > weights.sum() / ZONES])
-
-    def __call__(self, x: np.ndarray) -> np.ndarray:
-        zone = nearest(x, self.seeds)
-        for own_zone, point in enumerate(self.much_copied, start=len(self.seeds)):
-            zone[(x == point).all(axis=1)] = own_zone
-        return zone
-
-
-@dataclass(frozen=True)
-class _Pieces:
-    """The pieces of whole segments of one labeling, ordered by segment and zone."""
-
-    segments: np.ndarray
-    zones: np.ndarray
-    summaries: np.ndarray
-
-    def find(self, labels: np.ndarray, zone: np.ndarray) -> np.ndarray:
-        """The piece of each row; -1 where its segment is not among these."""
-        stride = max(self.zones.max(), zone.max()) + 1
-        keys = np.searchsorted(self.segments, self.segments) * stride + self.zones
-        piece = np.searchsorted(keys, np.searchsorted(self.segments, labels) * stride + zone, side="right") - 1
-        return np.where(self.segments[piece] == labels, piece, -1)
-
-
-# The pieces that are measured against in one pass, by group and labeling.
-_Page = dict[tuple[int, int], _Pieces]
-
-
 def given_labels(block: Block) -> Sequence[np.ndarray]:
     """The labeler for label columns that came with the points."""
     return block.labels
 
 
-def silhouettes(
-    points: Points,
-    cells: Mapping[int, Cells],
-    labeler: Labeler = given_labels,
-    unions: Sequence[np.ndarray] = (),
-    precision: type = np.float64,
-) -> DataFrame:
+def silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler = given_labels) -> DataFrame:
     """Score every labelled row: ``(group, labeling, segment, id, silhouette)``.
 
     A lone member scores 0. A labeling with a single segment has no rows.
+    """
+    return _scores(points, piece_pages(points, place_in_zones(cells, labeler), split_coarse=True), (), np.float64)
 
-    Nested labelings with few segments cost hardly more than one. For those, ``labeler`` gives only
-    the finest, and each labeling is an array in ``unions`` that maps the finest segments to its own.
+
+def mean_silhouettes(
+    points: Points, cells: Mapping[int, Cells], labeler: Labeler, unions: Sequence[np.ndarray] = ()
+) -> dict[tuple[int, int], float]:
+    """The mean silhouette of each group and clustering with at least two clusters.
+
+    Nested clusterings cost hardly more than one. For those, ``labeler`` gives only the finest, and
+    each clustering is an array in ``unions`` that maps the finest clusters to its own.
     """
-    zones = {group: _Zones.covering(own) for group, own in cells.items()}
+    # The errors of single rows mostly cancel in a mean, so coarse pieces and single precision will do.
+    pages = piece_pages(points, place_in_zones(cells, labeler), split_coarse=False, kept_together=["group", "labeling"])
+    means = _scores(points, pages, unions, np.float32).groupBy("group", "labeling").avg("silhouette")
+    return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
+
+
+def _scores(
+    points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequence[np.ndarray], precision: type
+) -> DataFrame:
     distances = None
-    for pieces in collect_pages(_sum_pieces(points, labeler, zones), ["group"] if unions else _SEGMENT_KEYS):
-        measure = partial(_block_distances, labeler, unions, zones, _as_page(pieces), precision)
-        measured = points.map_blocks(measure, _DISTANCES_SCHEMA)
+    for place, page in pages:
+        measured = points.map_blocks(partial(_block_distances, place, page, unions, precision), _DISTANCES_SCHEMA)
         if distances is not None:
             both = distances.unionByName(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
@@ -119,65 +72,16 @@ def silhouettes(
     return distances.where(f"other IS NOT NULL AND segment != {NO_LABEL}").select(*_ROW_KEYS, rounded)
 
 
-def mean_silhouettes(
-    points: Points, cells: Mapping[int, Cells], labeler: Labeler, unions: Sequence[np.ndarray] = ()
-) -> dict[tuple[int, int], float]:
-    """The mean silhouette, in single precision, of each group and labeling with at least two segments."""
-    means = silhouettes(points, cells, labeler, unions, np.float32).groupBy("group", "labeling").avg("silhouette")
-    return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
-
-
-def _sum_pieces(points: Points, labeler: Labeler, zones: Mapping[int, _Zones]) -> DataFrame:
-    def block_pieces(block: Block) -> Iterator[Sequence]:
-        zone, terms = zones[block.group](block.x), member_terms(block.x)
-        stride = zone.max() + 1
-        for labeling, labels in enumerate(labeler(block)):
-            segments, place = _distinct(labels)
-            pieces, piece = _distinct(place * stride + zone)
-            segment, sums = segments[pieces // stride], sum_by(piece, terms, len(pieces))
-            real = segment != NO_LABEL
-            yield block.group, labeling, segment[real], pieces[real] % stride, *sums[real].T
-
-    names = [f"t{place}" for place in range(summary_width(points.dimensions))]
-    schema = f"group bigint, labeling int, segment bigint, zone bigint, {double_fields(names)}"
-    return points.map_blocks(block_pieces, schema).groupBy(*_PIECE_KEYS).sum(*names)
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct values and each value's place among them; by counting if they are small."""
-    if values.min() < 0 or values.max() > len(values):
-        return np.unique(values, return_inverse=True)
-    occurs = np.bincount(values) > 0
-    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1)[values]
-
-
-def _as_page(table: pa.Table) -> _Page:
-    table = table.sort_by([(key, "ascending") for key in _PIECE_KEYS])
-    groups, labelings, segments, zones = (table[key].to_numpy() for key in _PIECE_KEYS)
-    summaries = as_matrix(table.columns[len(_PIECE_KEYS) :])
-    return {
-        (group, labeling): _Pieces(segments[rows[own]], zones[rows[own]], summaries[rows[own]])
-        for group, rows in split_by(groups)
-        for labeling, own in split_by(labelings[rows])
-    }
-
-
 def _block_distances(
-    labeler: Labeler,
-    unions: Sequence[np.ndarray],
-    zones: Mapping[int, _Zones],
-    page: _Page,
-    precision: type,
-    block: Block,
+    place: Placer, page: Page, unions: Sequence[np.ndarray], precision: type, block: Block
 ) -> Iterator[Sequence]:
     """Each row's mean distance to its own segment and to the nearest other one on the page."""
-    zone, (for_means, for_variances) = zones[block.group](block.x), probe_terms(block.x)
+    for_means, for_variances = probe_terms(block.x)
     for_variances = for_variances.astype(precision, copy=False)
-    for labeling, labels in enumerate(labeler(block)):
+    for labeling, labels, zone in place(block):
         if not (pieces := page.get((block.group, labeling))):
             continue
-        segments, segment_of_piece = np.unique(pieces.segments, return_inverse=True)
-        sizes, own_piece = np.bincount(segment_of_piece, pieces.summaries[:, 0]), pieces.find(labels, zone)
+        (segments, sizes), own_piece = pieces.segment_sizes(), pieces.find(labels, zone)
         for rows in slabs(len(labels), len(segments)):
             sums = _distance_sums(for_means[:, rows], for_variances[:, rows], own_piece[rows], pieces)
             ids, finest = block.ids[rows], labels[rows]
@@ -190,7 +94,7 @@ def _block_distances(
 
 
 def _distance_sums(
-    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: _Pieces
+    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces
 ) -> np.ndarray:
     """The rows' summed distances to the members of each segment: (segments, rows)."""
     precision = for_variances.dtype

@@ -7,6 +7,7 @@ import pytest
 
 from spendstrata.plans.modelling.assignment import silhouette_by_segment, silhouette_per_account
 from spendstrata.plans.modelling.sweeps import kmeans_k_sweep, silhouette_profile_best_two
+from spendstrata.sources import small
 from tests import brute_force, made_up
 from tests.compare import result_of, to_pandas
 
@@ -56,6 +57,22 @@ def test_a_third_of_the_accounts_may_be_copies(spark, tmp_path):
         assert scored.silhouette[scored.k == k].to_numpy() == pytest.approx(exact_scores(data_dir, k)[1], abs=0.02)
 
 
+@pytest.mark.parametrize("page_rows", [small.PAGE_ROWS, 100])
+def test_tiny_tight_segments_in_a_large_table_are_resolved(spark, tmp_path, monkeypatch, page_rows):
+    monkeypatch.setattr(small, "PAGE_ROWS", page_rows)
+    spends = made_up.three_kinds_of_spend(6000, spread=1.5)
+    logged = brute_force.standardized(np.log1p(spends))
+    labels = np.zeros((len(spends), 3), int)
+    for column, size in enumerate((2, 3, 10)):
+        for segment in range(1, 9):
+            neighbours = np.argsort(((logged - logged[segment]) ** 2).sum(axis=1))
+            labels[neighbours[: 300 : 300 // size], column] = segment
+    data_dir = with_segments(tmp_path, spends, labels.tolist())
+    scored = to_pandas(silhouette_per_account(spark, data_dir), "k", "account_id")
+    for k in (2, 3, 4):
+        assert scored.silhouette[scored.k == k].to_numpy() == pytest.approx(exact_scores(data_dir, k)[1], abs=0.02)
+
+
 def test_one_segment_has_no_scores_and_equal_accounts_score_zero(spark, tmp_path):
     data_dir = with_segments(tmp_path, [[40] * 6] * 4, [(0, 0, None), (0, 0, None), (0, 1, None), (0, 1, None)])
     scored = to_pandas(silhouette_per_account(spark, data_dir), "account_id")
