@@ -101,45 +101,6 @@ def cluster_moments(
     return totals.reshape(k, n_sets, -1).transpose(1, 0, 2)
 
 
-def spread_starts(x: np.ndarray, weights: np.ndarray, k: int, n_starts: int, rng: np.random.Generator) -> np.ndarray:
-    """Draw ``n_starts`` sets of ``k`` starting centres by greedy k-means++.
-
-    Each further centre is the best of a few points drawn by weighted squared distance from the
-    centres so far (Arthur and Vassilvitskii, 2007). All sets grow side by side.
-    """
-    norms = (x**2).sum(axis=1)
-    every_start = np.arange(n_starts)
-    chosen = np.empty((n_starts, k), dtype=np.int64)
-    gaps = np.full((n_starts, len(x)), np.inf)
-    for place in range(k):
-        odds = np.cumsum(weights * (gaps if place else np.ones_like(gaps)), axis=1)
-        draws = rng.random((n_starts, 2 + int(np.log(k)) if place else 1)) * odds[:, -1:]
-        trials = (odds[:, None, :] > draws[:, :, None]).argmax(axis=2)
-        to_trial = np.maximum(norms[trials][..., None] + norms - 2 * x[trials] @ x.T, 0.0)
-        remaining = np.minimum(gaps[:, None, :], to_trial)
-        best = (remaining @ weights).argmin(axis=1)
-        chosen[:, place], gaps = trials[every_start, best], remaining[every_start, best]
-    return x[chosen]
-
-
-def settle_by_single_moves(moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move one weighted point at a time to another cluster while that lowers the inertia (Hartigan, 1975)."""
-    x, weights, each = centroids(moments), moments[:, :1], np.arange(len(moments))
-    labels = nearest(x, centres)
-    while True:
-        totals = sum_by(labels, moments, len(centres))
-        centres, sizes = centroids(totals, if_empty=centres), totals[:, 0]
-        pulls = weights * sizes * ((x[:, None] - centres) ** 2).sum(axis=2)
-        staying = sizes[labels] - weights[:, 0]
-        saved = pulls[each, labels] / np.where(staying > 0.5, staying, np.inf)
-        gains = saved[:, None] - pulls / np.maximum(sizes + weights, 1)
-        gains[each, labels] = 0
-        point, cluster = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[point, cluster] <= 1e-12 * totals[:, -1].sum():
-            return centres
-        labels[point] = cluster
-
-
 def _score_terms(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product orders the centres by distance for each point."""
     return np.vstack([x.T, np.ones(len(x))]).T, np.column_stack([-2 * centres, (centres**2).sum(axis=1)])

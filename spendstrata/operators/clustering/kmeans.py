@@ -4,7 +4,8 @@ Choosing a segment count takes thousands of starts: every k, seed and bootstrap,
 Spark job per start and iteration would never finish, so fitting has two phases:
 
 1. *Search.* Every start runs to convergence on the cell summary of all rows. Fits are spread over
-   tasks. Starts that end in the same place merge; those clearly worse than the best are beaten.
+   tasks. If few starts agree, the best swaps single centres for as long as that helps. Starts that
+   end in the same place merge; those clearly worse than the best are beaten.
 2. *Refinement.* The remaining starts of all fits take Lloyd iterations on the rows themselves, all
    in the same pass, until they converge. The one with the least true inertia wins its fit.
 """
@@ -21,18 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
 from spendstrata.errors import DataError
-from spendstrata.functions.centres import (
-    by_falling_size,
-    centroids,
-    cluster_moments,
-    nearest,
-    point_moments,
-    scatter,
-    settle_by_single_moves,
-    spread_starts,
-)
+from spendstrata.functions.centres import by_falling_size, centroids, cluster_moments, nearest, point_moments, scatter
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import times_drawn
+from spendstrata.functions.starts import converge, spread_starts, with_one_swapped
 from spendstrata.operators.clustering.cells import Cells, build_cells
 from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
 from spendstrata.sources.small import small_table
@@ -46,8 +39,9 @@ SAME_OPTIMUM = 0.02
 # A start is given up when this many more iterations at its last pace would not catch the leader.
 CATCH_UP_ITERATIONS = 10
 
-# Among so few points each holds its centre in place, and Lloyd's iterations alone often stop short.
-FEW_CELLS = 50
+# If a smaller share of the starts comes this close to the least inertia, a better optimum may have been missed.
+RUGGED_BELOW = 0.25
+SAME_INERTIA = 0.001
 
 
 @dataclass(frozen=True)
@@ -232,26 +226,23 @@ def _search_all(
 
 def _search(cells: Cells, fit: Fit, settings: Settings) -> list[np.ndarray]:
     """Run all starts of one fit on the cells and return the distinct contenders, best first."""
-    x, moments = centroids(cells.moments), cells.resampled(fit.resample)
+    moments = cells.resampled(fit.resample)
     rng = np.random.default_rng([fit.seed, fit.k, 0 if fit.resample is None else fit.resample + 1])
-    centres = spread_starts(x, moments[:, 0], fit.k, settings.n_starts, rng)
-    tolerance = settings.tolerance * cells.mean_variance
-    moving = np.arange(settings.n_starts)
-    for _ in range(settings.max_iterations):
-        before = centres[moving]
-        centres[moving] = centroids(cluster_moments(x, moments, before), if_empty=before)
-        moving = moving[((centres[moving] - before) ** 2).sum(axis=(1, 2)) > tolerance]
-        if not len(moving):
-            break
-    if len(cells) <= FEW_CELLS:
-        centres = np.array([settle_by_single_moves(moments, own) for own in centres])
-    inertias = scatter(cluster_moments(x, moments, centres), centres).sum(axis=1)
+    limits = settings.tolerance * cells.mean_variance, settings.max_iterations
+    centres, inertias = converge(moments, spread_starts(moments, fit.k, settings.n_starts, rng), *limits)
+    is_rugged = fit.k > 1 and (inertias <= inertias.min() * (1 + SAME_INERTIA)).mean() < RUGGED_BELOW
+    while is_rugged:
+        swaps = with_one_swapped(moments, centres[inertias.argmin()], settings.n_starts, rng)
+        swaps, swap_inertias = converge(moments, swaps, *limits)
+        is_rugged = swap_inertias.min() < inertias.min() * (1 - SAME_INERTIA)
+        centres, inertias = np.concatenate([centres, swaps]), np.concatenate([inertias, swap_inertias])
+
     contenders: list[np.ndarray] = []
     for start in np.argsort(inertias, kind="stable"):
         is_new = all(_gap(centres[start], other) > SAME_OPTIMUM * cells.mean_variance for other in contenders)
         if is_new and inertias[start] <= inertias.min() * (1 + CONTENDER_MARGIN):
             contenders.append(centres[start])
-    return contenders
+    return contenders[: settings.n_starts]
 
 
 def _gap(left: np.ndarray, right: np.ndarray) -> float:

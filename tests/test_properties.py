@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from spendstrata.functions import centres, distances
+from spendstrata.functions import centres, distances, starts
 from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
 from spendstrata.operators.covariance import measure_covariance
 from spendstrata.operators.ordering import grouped_quantiles, with_position
@@ -44,7 +44,7 @@ def test_every_anchor_lies_in_its_own_cell(x):
 @repeatable
 @given(grid_points(12), grid_points(4))
 def test_single_moves_never_raise_the_inertia(x, start):
-    settled = centres.settle_by_single_moves(centres.point_moments(x), start)
+    settled = starts.settle_by_single_moves(centres.point_moments(x), start)
     assert brute_force.cost(x, settled) <= brute_force.cost(x, start) + 1e-9
 
 
