@@ -72,7 +72,7 @@ def decide(
 ) -> dict:
     """Pick the stable candidate with the best silhouette, or the best of all if none is stable.
 
-    Returns the fields of ``DECISION_SCHEMA`` except ``features``.
+    Returns the fields of ``DECISION_SCHEMA`` except ``features`` and ``settings``.
     """
     means = stability.groupBy("k").agg(
         F.expr(f"max(mean_ari) FILTER (WHERE validation = '{SEED_CHECK}') AS seed_mean_ari"),
@@ -98,7 +98,6 @@ def decide(
         "reason": _reason(winner, ward),
         "candidates": [{**row.asDict(), "selected": row is winner} for row in sorted(ranked)],
         "ward_cross_check": ward and {"best_k": ward.k, "best_silhouette": ward.silhouette},
-        "settings": recorded_settings(settings),
     }
 
 

@@ -37,30 +37,31 @@ def decide_segment_count(
 ) -> Decided:
     """Reuse the saved decision if it was made on these features and settings, else make and save one.
 
-    Without ``features`` the saved decision is loaded; ``force`` recomputes it in any case. A new
-    decision is saved after the tables that it rests on.
+    Without ``features`` the saved decision is loaded; ``force`` recomputes it in any case. So does an
+    attempt that broke off, as that may have replaced the tables which the saved decision rests on.
     """
     if features is None:
         return Decided("loaded", load_decision(workspace))
-    made_on = {"n_accounts": features.scaler.n_accounts, "fingerprint": features.fingerprint}
-    if not force and workspace.has(DECISION):
-        saved = load_decision(workspace)
-        if saved["features"] == made_on and saved["settings"] == selection.recorded_settings(settings):
-            logger.info("selection: up to date")
-            return Decided("reused", saved)
-
-    logger.info("selection: started")
-    with Points.of(features.scaled) as points:
-        evidence = selection.gather_evidence(points, settings)
-    decision, _ = run_together(
-        workspace.spark,
-        lambda: selection.decide(evidence.kmeans_scores, evidence.ward_scores, evidence.stability_summary, settings),
-        lambda: workspace.write_all(**evidence._asdict()),
-    )
-    decision["features"] = made_on
-    workspace.write_document(DECISION, "decision.json", json.dumps(decision, indent=2))
-    logger.info("selection: %s", decision["reason"])
-    return Decided("computed", decision)
+    made_on = {
+        "features": {"n_accounts": features.scaler.n_accounts, "fingerprint": features.fingerprint},
+        "settings": selection.recorded_settings(settings),
+    }
+
+    def decide() -> None:
+        with Points.of(features.scaled) as points:
+            evidence = selection.gather_evidence(points, settings)
+        scores = evidence.kmeans_scores, evidence.ward_scores, evidence.stability_summary
+        decision, _ = run_together(
+            workspace.spark,
+            lambda: selection.decide(*scores, settings),
+            lambda: workspace.write_all(**evidence._asdict()),
+        )
+        workspace.write_document(DECISION, "decision.json", json.dumps(decision | made_on, indent=2))
+        logger.info("selection: %s", decision["reason"])
+
+    is_current = workspace.has(DECISION) and made_on.items() <= load_decision(workspace).items()
+    computed = workspace.run_stage("selection", lambda: features.fingerprint, decide, force or not is_current)
+    return Decided("computed" if computed else "reused", load_decision(workspace))
 
 
 def select_segment_count(

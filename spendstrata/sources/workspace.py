@@ -90,14 +90,14 @@ class Workspace:
                 stream.close()
         return f"{folder}/{file_name}"
 
-    def run_stage(self, name: str, inputs: Callable[[], str], body: Callable[[], object]) -> bool:
-        """Run ``body`` unless its last run finished on the same inputs; tell whether it ran.
+    def run_stage(self, name: str, inputs: Callable[[], str], body: Callable[[], object], force: bool = False) -> bool:
+        """Run ``body`` if forced, or unless its last run finished on the same inputs; tell whether it ran.
 
         ``inputs`` gives a token for them that is fit for a file name. A first run does not wait for it.
         """
         markers, inputs = f"stages/{name}", once(inputs)
         if self.has(markers):
-            if self._files.exists(self._hadoop_path(f"{self.location(markers)}/finished-{inputs()}")):
+            if not force and self._files.exists(self._hadoop_path(f"{self.location(markers)}/finished-{inputs()}")):
                 logger.info("%s: up to date", name)
                 return False
             self.write_document(markers, f"started-{inputs()}", "")

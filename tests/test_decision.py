@@ -94,3 +94,17 @@ def test_a_decision_is_made_anew_only_for_other_accounts_or_settings(spark, odd_
     later = Workspace(spark.newSession(), tmp_path)
     assert decide_segment_count(later) == ("loaded", fewer.decision)
     assert json.loads(Path(later.location("k_decision"), "decision.json").read_text()) == fewer.decision
+
+
+def test_a_decision_is_not_reused_after_a_stopped_attempt_replaced_its_tables(spark, odd_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    workspace = Workspace(spark, tmp_path)
+    features = prepared_features(valid_accounts(spark, odd_dir), workspace)
+    decide_segment_count(workspace, features, QUICK)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(selection, "decide", stop)
+        decide_segment_count(workspace, features, replace(QUICK, candidate_ks=(2,)))
+    assert decide_segment_count(workspace, features, QUICK).outcome == "computed"
+    assert workspace.read("candidate_centroids").count() == sum(QUICK.candidate_ks)
