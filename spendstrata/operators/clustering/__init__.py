@@ -1,6 +1,7 @@
 """Fitting and judging clusterings in a few passes over cached rows.
 
-``points`` caches the rows and runs passes over them, and ``cells`` sums them up into a bounded
-summary. ``kmeans``, ``ward`` and ``mixture`` fit models; ``silhouette``, ``stability`` and
-``sensitivity`` judge them; ``sweeps`` and ``selection`` compare segment counts and choose one.
+``points`` caches the rows and runs passes over them, and ``cells`` and ``pieces`` sum them up into
+bounded summaries. ``kmeans``, ``ward``, ``mixture`` and ``grouped`` fit models; ``silhouette``,
+``stability`` and ``sensitivity`` judge them; ``sweeps`` and ``selection`` compare segment counts and
+choose one.
 """

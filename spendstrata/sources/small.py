@@ -1,4 +1,4 @@
-"""The only doors between distributed tables and one process, each behind a size check."""
+"""Moving model-sized tables between Spark and one process, behind size checks."""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
