@@ -4,16 +4,17 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from spendstrata.errors import TooLargeError
 from spendstrata.session import cut_lineage
 
 MAX_SMALL_ROWS = 100_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 48 << 20
 PAGE_ROWS = 100_000
 
 
@@ -53,5 +54,21 @@ def collect_pages(frame: DataFrame, keys: Sequence[str]) -> Iterator[pa.Table]:
 
 
 def can_broadcast(frame: DataFrame) -> bool:
-    """Tell whether a table of narrow rows has few enough of them to be sent to every executor."""
-    return frame.count() <= MAX_BROADCAST_ROWS
+    """Tell whether a table has few enough rows and bytes to be sent to every executor."""
+    row_bytes = sum(_bytes_in_row(frame[field.name], field.dataType) for field in frame.schema)
+    n_rows, n_bytes = frame.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes_in_row(value: Column, kind: DataType) -> Column:
+    """A slot of eight bytes, and whatever the slot points to."""
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes_in_row(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_in_row(value[field.name], field.dataType) for field in kind), nothing)
+    else:
+        content = nothing
+    return 8 + F.coalesce(content, nothing)
