@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.llm.joins import salted_join, with_ids, without_ids
-from spendstrata.llm.scratch import Scratch, scratch_tables, store
+from spendstrata.llm.scratch import Scratch, scratch_tables
 from spendstrata.sources.small import can_broadcast
 
 # Words are runs of letters, marks and digits, in lower case, so that punctuation and layout hide no leak.
@@ -35,7 +35,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.8, s
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive.")
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with scratch_tables(documents.sparkSession) as scratch:
+    with scratch_tables(documents) as scratch:
         index = scratch.save(_sketch_items(items, Fraction(str(threshold)), shingle_words))
         candidates = scratch.save(_candidates(texts, index, shingle_words, scratch))
         suspects = with_ids(texts, candidates).join(candidates, "doc_id")
@@ -49,7 +49,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.8, s
             .agg(F.max(F.struct("containment", "n_shared", "n_shingles", "n_needed")).alias("best"))
             .where("best.n_shared >= best.n_needed")
         )
-        return store(verified.select("doc_id", "item_id", "best.n_shared", "best.n_shingles", "best.containment"))
+        return scratch.keep(verified.select("doc_id", "item_id", "best.n_shared", "best.n_shingles", "best.containment"))
 
 
 def flag_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:

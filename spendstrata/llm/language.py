@@ -61,15 +61,15 @@ def fit_languages(
     row, the model knows no language. More than ``MAX_LANGUAGES`` raise ``TooLargeError``.
     """
     trie = PieceTrie(vocabulary_file)
-    labelled = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
-    sizes = dict(sorted(collect_small(labelled.groupBy("lang").count(), MAX_LANGUAGES)))
+    usable = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
+    sizes = dict(sorted(collect_small(usable.groupBy("lang").count(), MAX_LANGUAGES)))
     counts = np.zeros((len(trie.pieces), len(sizes)))
     if sizes:
-        numbered = labelled.select((F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("language"), "text")
+        numbered = usable.select((F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("language"), "text")
         size = F.lit(list(sizes.values()))[F.col("language")]
         sample = numbered.where(F.pmod(F.xxhash64("text"), size) < sample_documents)
         words = map_texts(sample, _count_words, "language long, text string, n long")
-        with scratch_tables(labelled.sparkSession) as scratch:
+        with scratch_tables(labelled) as scratch:
             words = scratch.save(words.groupBy("language", "text").agg(F.sum("n").alias("n")))
             for _ in range(n_rounds):
                 counts = _expected_counts(words, trie, _log_probabilities(counts))

@@ -20,7 +20,7 @@ from spendstrata.llm.batches import per_text
 from spendstrata.llm.components import LINK_SCHEMA, connected_components
 from spendstrata.llm.joins import broadcast_if_small, salted_join, without_ids
 from spendstrata.llm.minhash import VALUE_TYPE, Similarity
-from spendstrata.llm.scratch import Scratch, scratch_tables, store
+from spendstrata.llm.scratch import Scratch, scratch_tables
 
 # A block has about this many shingles at most. A short set counts as a longer one, which also bounds the rows.
 BLOCK_SHINGLES = 1 << 20
@@ -41,7 +41,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity | None =
     similarity = similarity or Similarity()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    with scratch_tables(documents.sparkSession) as scratch:
+    with scratch_tables(documents) as scratch:
         described = per_text(similarity.describe, "n_shingles long, fingerprint binary, signature binary")
         rows = scratch.save(texts.select("doc_id", described.alias("set")).select("doc_id", "set.*"))
         sets = scratch.save(
@@ -56,7 +56,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity | None =
         linked = salted_join(rows.where(linkable).drop("signature"), classes, "fingerprint")
         alone = rows.where(~linkable).withColumn("component_id", F.col("doc_id"))
         columns = ["doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id AS kept")]
-        return store(linked.select(*columns).union(alone.select(*columns)))
+        return scratch.keep(linked.select(*columns).union(alone.select(*columns)))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:

@@ -41,11 +41,10 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     Null, empty and short texts and rows without an id have no passage. Repeated rows count once, and an
     empty table gives an empty result.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= 2 * rules.min_words - 1)
     )
-    with scratch_tables(spark) as scratch:
+    with scratch_tables(documents) as scratch:
         copies = _with_first_document(texts.select("doc_id", text_digest().alias("seed")), scratch)
         originals = without_ids(texts, copies.where("doc_id != source_doc_id"))
         seeds = map_texts(originals, partial(_indexed_seeds, rules), "doc_id long, seed long, position int")
@@ -61,7 +60,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         spread = (F.max("position") - F.min("position")).alias("spread")
         by_seeds = repeated.groupBy(pair).agg(spread).where(F.col("spread") >= rules.seed_words).select(pair)
         pairs = copies.union(by_seeds).union(_with_first_document(stretches, scratch))
-        return store(_align_pairs(scratch.save(pairs.where("doc_id != source_doc_id").distinct()), involved, rules))
+        return scratch.keep(_align_pairs(scratch.save(pairs.where("doc_id != source_doc_id").distinct()), involved, rules))
 
 
 def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -90,7 +89,7 @@ def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules())
 
 def _with_first_document(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep the rows whose ``seed`` is in several documents, with the first of those, ``source_doc_id``, in its place."""
-    with scratch_tables(seeds.sparkSession) as own:
+    with scratch_tables(seeds) as own:
         seeds = own.save(seeds)
         shared = (
             seeds.groupBy("seed")

@@ -14,7 +14,7 @@ from spendstrata.llm.batches import Columns, per_text
 from spendstrata.llm.probability import chi2_cutoff
 from spendstrata.llm.ragged import Lookup, bytes_of, mix, row_numbers, row_sums
 from spendstrata.llm.robust import RobustCovariance
-from spendstrata.llm.scratch import scratch_tables, store
+from spendstrata.llm.scratch import scratch_tables
 from spendstrata.llm.words import CAPITAL, DIGIT, OTHER, Words, byte_kinds, is_continuation, is_space
 from spendstrata.operators.joins import attach_lookup
 
@@ -64,7 +64,7 @@ def judge_quality(
     counted = per_text(text_statistics, ", ".join(f"{name} long" for name in COUNTS))
     features = {name: F.expr(f"if(base_failed, NULL, {statistic})") for name, (statistic, _) in FEATURES.items()}
     groups = F.array(*(_group_key(peers_by[:depth]) for depth in range(len(peers_by), -1, -1)))
-    with scratch_tables(documents.sparkSession) as scratch:
+    with scratch_tables(documents) as scratch:
         rows = scratch.save(
             documents.select("doc_id", groups.alias("groups"), counted.alias("counts"))
             .select("doc_id", "groups", "counts.*", F.col("groups")[0].alias("peers"))
@@ -82,7 +82,7 @@ def judge_quality(
         )
         distance = F.sqrt(estimator.squared_distance() * F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0)))
         is_usual = F.coalesce(F.col("distance") <= chi2_cutoff(false_alarm_rate, len(FEATURES)) ** 0.5, F.lit(True))
-        return store(
+        return scratch.keep(
             attach_lookup(rows, chosen, ["peers"], n_rows="n_rows")
             .select("doc_id", *COUNTS, "base_failed", distance.alias("distance"))
             .withColumn("kept", ~F.col("base_failed") & is_usual)

@@ -3,11 +3,14 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from spendstrata.session import shared_folder
 
+CORPUS_BYTES_PER_FILE = 16 << 20
+
 
 def store(frame: DataFrame, parent: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet to a new folder and return it as read back, which cuts its lineage."""
@@ -17,20 +20,37 @@ def store(frame: DataFrame, parent: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a table's size, without reading it. Where Spark has none, this is huge."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+@dataclass(frozen=True)
 class Scratch:
-    """A new folder for the tables that one run of an operator needs only while it works."""
+    """A folder for the tables that one run of an operator needs only while it works."""
 
-    def __init__(self, spark: SparkSession):
-        self.folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    folder: str
+    max_files: int
 
     def save(self, frame: DataFrame) -> DataFrame:
-        return store(frame, self.folder)
+        return store(frame.coalesce(self.max_files), self.folder)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Like ``save``, for a result that is needed after the folder has gone."""
+        return store(frame.coalesce(self.max_files))
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
-    """Make a ``Scratch`` folder and remove it afterwards. Whatever is needed later must go through ``store``."""
-    scratch = Scratch(spark)
+def scratch_tables(corpus: DataFrame) -> Iterator[Scratch]:
+    """Make a new ``Scratch`` folder for tables derived from ``corpus``, and remove it afterwards.
+
+    Their number of files follows the size of the corpus, not that of the session's shuffles: a nearly
+    empty file costs a commit to write and a footer to read, in every step.
+    """
+    spark = corpus.sparkSession
+    n_files = min(estimated_bytes(corpus) // CORPUS_BYTES_PER_FILE, 2**31 - 1)
+    n_files = max(n_files, spark.sparkContext.defaultParallelism)
+    scratch = Scratch(f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}", n_files)
     folder = spark._jvm.org.apache.hadoop.fs.Path(scratch.folder)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(folder)

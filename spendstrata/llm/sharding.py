@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.llm.joins import salted_join, text_digest
-from spendstrata.llm.scratch import Scratch, scratch_tables, store
+from spendstrata.llm.scratch import Scratch, scratch_tables
 from spendstrata.operators.ordering import with_position
 
 LANE_GROUPS_PER_SHARD = 512
@@ -39,14 +39,14 @@ def assign_shards(documents: DataFrame, n_shards: int, group_by: Column | None =
     key = text_digest() if group_by is None else F.unhex(F.md5(F.to_json(F.array(group_by))))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     columns = {"size": size, "group_key": key, "carried": F.struct(F.lit(0), *(c.alias(n) for n, c in carried.items()))}
-    with scratch_tables(documents.sparkSession) as scratch:
+    with scratch_tables(documents) as scratch:
         rows = scratch.save(documents.select("doc_id", *(column.alias(name) for name, column in columns.items())))
         groups = rows.groupBy("group_key").agg(F.sum("size").alias("group_size"), F.count("*").alias("n_rows"))
         shards = _schedule(scratch.save(groups), n_shards, scratch).drop("group_size")
         placed = scratch.save(salted_join(rows, shards, "group_key").drop("n_rows"))
         numbered = with_position(placed, ["shard"], ["doc_id", "group_key"])
         kept = (F.col("carried")[name].alias(name) for name in carried)
-        return store(numbered.select("doc_id", "size", "shard", F.col("position").alias("slot"), *kept))
+        return scratch.keep(numbered.select("doc_id", "size", "shard", F.col("position").alias("slot"), *kept))
 
 
 def write_shards(documents: DataFrame, n_shards: int, path: str, group_by: Column | None = None) -> None:

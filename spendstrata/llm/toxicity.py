@@ -44,7 +44,7 @@ def fit_toxicity(
     of its labels says so. Lacking a class, the model gives every text the smoothed share of toxic labels,
     which is a third if there are none at all.
     """
-    with scratch_tables(documents.sparkSession) as scratch:
+    with scratch_tables(documents) as scratch:
         sample = _sample(documents, labels, sample_documents, scratch)
         counted = map_texts(sample, _document_counts, "hash long, n_clean long, n_toxic long", TRAINING_SLICE_BYTES)
         counts = scratch.save(counted.groupBy("hash").agg(F.sum("n_clean").alias("a"), F.sum("n_toxic").alias("b")))
