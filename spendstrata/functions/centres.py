@@ -4,7 +4,6 @@ A set of points is described by its *moments*: one vector holding its weight, th
 and the sum of their squared norms. Moments add up across blocks, tasks and clusters.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,21 +60,6 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return found
 
 
-def nearby(x: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """The index of a near anchor for each point, at the square root of the cost of ``nearest``.
-
-    The first few anchors serve as hubs. A point takes the nearest of the anchors that share its
-    nearest hub, so a point that is an anchor finds itself.
-    """
-    hubs = anchors[: math.isqrt(len(anchors))]
-    hub_of_anchor = np.concatenate([np.arange(len(hubs)), nearest(anchors[len(hubs) :], hubs)])
-    found = np.empty(len(x), dtype=np.int64)
-    for hub, rows in split_by(nearest(x, hubs).astype(np.int16)):
-        own = np.flatnonzero(hub_of_anchor == hub)
-        found[rows] = own[nearest(x[rows], anchors[own])]
-    return found
-
-
 def nearest_in_sets(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Like ``nearest`` for ``centres`` of the shape (sets, k, dimensions), giving (sets, points)."""
     found = np.zeros((len(centres), len(x)), dtype=np.int16)

@@ -47,6 +47,18 @@ def mean_distance(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
     return result
 
 
+def mean_distance_doubt(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
+    """How far off ``mean_distance`` may be.
+
+    The truth lies between sqrt(mean³ / (mean² + variance)) and sqrt(mean), by the inequalities of Hölder
+    and Jensen. All of that gap counts for a set that surrounds the point. For a distant one the expansion's
+    next term takes over, with room for a skewness of 4.
+    """
+    mean = np.maximum(mean, _TINY)
+    relative_variance = np.abs(variance) / mean**2
+    return np.sqrt(mean) * (1 - 1 / np.sqrt(1 + relative_variance)) * np.minimum(np.sqrt(relative_variance) / 2, 1)
+
+
 def _products(rows: np.ndarray) -> np.ndarray:
     """The product of every two rows, each with itself too."""
     return np.vstack([row * rows[place:] for place, row in enumerate(rows)])

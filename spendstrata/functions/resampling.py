@@ -23,9 +23,10 @@ def _scramble(state: np.ndarray) -> np.ndarray:
     return state ^ (state >> 31)
 
 
-def lots(ids: np.ndarray) -> np.ndarray:
-    """A fixed number between 0 and 1 for each id, evenly spread and unrelated to the resamples."""
-    return (_scramble(ids.astype(np.uint64) + np.uint64(_GAMMA)) >> 11) / 2**53
+def lots(ids: np.ndarray, seed: int, draw_no: int) -> np.ndarray:
+    """A number from 0 to below 1 for each id, evenly spread and unrelated to other seeds, draws and the resamples."""
+    stream = np.random.SeedSequence([seed, draw_no]).generate_state(1, np.uint64)
+    return (_scramble(_scramble(ids.astype(np.uint64)) + stream) >> 11) / 2**53
 
 
 def times_drawn(ids: np.ndarray, resample: int | None) -> np.ndarray:

@@ -7,8 +7,26 @@ import numpy as np
 
 from spendstrata.functions.centres import centroids, cluster_moments, nearest, scatter, sum_by
 
-# Among so few points each holds its centre in place, and Lloyd's iterations alone often stop short.
-FEW_POINTS = 50
+# If a smaller share of the starts comes this close to the least inertia, a better optimum may have been missed.
+RUGGED_BELOW = 0.25
+SAME_INERTIA = 0.001
+
+
+def local_optima(
+    moments: np.ndarray, k: int, n_starts: int, rng: np.random.Generator, max_iterations: int
+) -> np.ndarray:
+    """Where ``n_starts`` starts end up, each outcome once, however poor.
+
+    If few of them agree on the best, it swaps single centres for as long as that helps, and adds the outcome.
+    """
+    sets, inertias = converge(moments, spread_starts(moments, k, n_starts, rng), max_iterations)
+    best, least = sets[inertias.argmin()], inertias.min()
+    is_rugged = k > 1 and (inertias <= least * (1 + SAME_INERTIA)).mean() < RUGGED_BELOW
+    while is_rugged:
+        swaps, inertias = converge(moments, with_one_swapped(moments, best, n_starts, rng), max_iterations)
+        if is_rugged := inertias.min() < least * (1 - SAME_INERTIA):
+            best, least = swaps[inertias.argmin()], inertias.min()
+    return _distinct(np.concatenate([sets, [best]]))[0]
 
 
 def spread_starts(moments: np.ndarray, k: int, n_sets: int, rng: np.random.Generator) -> np.ndarray:
@@ -32,38 +50,50 @@ def with_one_swapped(moments: np.ndarray, centres: np.ndarray, n_sets: int, rng:
     return sets
 
 
-def converge(
-    moments: np.ndarray, sets: np.ndarray, tolerance: float, max_iterations: int
-) -> tuple[np.ndarray, np.ndarray]:
+def converge(moments: np.ndarray, sets: np.ndarray, max_iterations: int) -> tuple[np.ndarray, np.ndarray]:
     """Move every set to its local optimum; return the sets and their inertias."""
     x, sets, moving = centroids(moments), sets.copy(), np.arange(len(sets))
     for _ in range(max_iterations):
         before = sets[moving]
         sets[moving] = centroids(cluster_moments(x, moments, before), if_empty=before)
-        moving = moving[((sets[moving] - before) ** 2).sum(axis=(1, 2)) > tolerance]
+        moving = moving[np.abs(sets[moving] - before).max(axis=(1, 2)) > 1e-12 * np.abs(before).max()]
         if not len(moving):
             break
-    if len(x) <= FEW_POINTS:
-        sets = np.array([settle_by_single_moves(moments, centres) for centres in sets])
-    return sets, scatter(cluster_moments(x, moments, sets), sets).sum(axis=1)
+    # A heavy point holds its own centre in place, so Lloyd's iterations alone often stop short.
+    distinct, outcome = _distinct(sets)
+    settled = np.array([settle_by_single_moves(moments, centres) for centres in distinct])
+    return settled[outcome], scatter(cluster_moments(x, moments, settled), settled).sum(axis=1)[outcome]
 
 
 def settle_by_single_moves(moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move one weighted point at a time to another cluster while that lowers the inertia (Hartigan, 1975)."""
-    x, weights, each = centroids(moments), moments[:, :1], np.arange(len(moments))
+    x, weights, least_gain = centroids(moments), moments[:, 0], 1e-12 * moments[:, -1].sum()
     labels = nearest(x, centres)
-    while True:
-        totals = sum_by(labels, moments, len(centres))
-        centres, sizes = centroids(totals, if_empty=centres), totals[:, 0]
-        pulls = weights * sizes * ((x[:, None] - centres) ** 2).sum(axis=2)
-        staying = sizes[labels] - weights[:, 0]
-        saved = pulls[each, labels] / np.where(staying > 0.5, staying, np.inf)
-        gains = saved[:, None] - pulls / np.maximum(sizes + weights, 1)
-        gains[each, labels] = 0
-        point, cluster = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[point, cluster] <= 1e-12 * totals[:, -1].sum():
-            return centres
-        labels[point] = cluster
+    totals = sum_by(labels, moments, len(centres))
+
+    def gains(points: np.ndarray) -> np.ndarray:
+        sizes, own = totals[:, :1], (labels[points], np.arange(len(points)))
+        pulls = weights[points] * sizes * _squared_distances(centroids(totals), x[points])
+        staying = sizes[labels[points], 0] - weights[points]
+        gained = pulls[own] / np.where(staying > 0.5, staying, np.inf) - pulls / np.maximum(sizes + weights[points], 1)
+        gained[own] = 0
+        return gained
+
+    while len(movers := np.flatnonzero(gains(np.arange(len(x))).max(axis=0) > 2 * least_gain)):
+        while (gained := gains(movers)).max() > least_gain:
+            cluster, mover = np.unravel_index(gained.argmax(), gained.shape)
+            point = movers[mover]
+            totals[labels[point]] -= moments[point]
+            totals[cluster] += moments[point]
+            labels[point] = cluster
+    return centroids(sum_by(labels, moments, len(centres)), if_empty=centres)
+
+
+def _distinct(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets that differ by more than order and rounding, and which of them each set is."""
+    unordered = np.sort(sets.round(9), axis=1).reshape(len(sets), -1)
+    _, firsts, outcome = np.unique(unordered, axis=0, return_index=True, return_inverse=True)
+    return sets[firsts], outcome
 
 
 def _further_centre(

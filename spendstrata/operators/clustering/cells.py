@@ -1,20 +1,32 @@
-"""A bounded summary of all points: a few thousand cells with their exact moments.
+"""A summary of all points in some thousands of cells, each with its exact moments.
 
-Some points are drawn as *anchors*, and every point counts in the cell of an anchor near it. A group
-with no more points than anchors keeps each distinct point as its own cell.
+*Anchors* are drawn from all rows in rounds, as in k-means|| (Bahmani et al., 2012): a row's odds are its
+squared distance to the nearest anchor so far, so a small group far from the rest is all but sure to get
+its own. Rounds go on for as long as they tighten the cells. Every row counts in the cell of its nearest anchor.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import nearby, point_moments, scatter, split_by, sum_by
+from spendstrata.config import DEFAULTS
+from spendstrata.functions.centres import nearest, point_moments, scatter, split_by, sum_by
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import lots, times_drawn
-from spendstrata.operators.clustering.points import CELLS_PER_GROUP, MAX_CELLS_AT_ONCE, Block, Points, as_matrix
-from spendstrata.sources.small import collect_arrow
+from spendstrata.operators.clustering.points import Block, Points, as_matrix
+
+ANCHORS_PER_ROUND = 512
+
+# The draw ends once a round has taken less than this share off the rows' squared distances to their anchors.
+MIN_FALL = 0.15
+
+# The anchors of each group and seed.
+_Anchors = Mapping[int, Mapping[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -25,7 +37,7 @@ class Locator:
     per_anchor: np.ndarray
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        return self.per_anchor[..., nearby(x, self.anchors)]
+        return self.per_anchor[..., nearest(x, self.anchors)]
 
     def looking_up(self, per_cell: np.ndarray) -> "Locator":
         """A locator that tells the entry of ``per_cell`` for a point's cell."""
@@ -54,77 +66,106 @@ class Cells:
         whole = self.moments.sum(axis=0)
         return float(scatter(whole) / whole[0] / (len(whole) - 2))
 
-    def resampled(self, resample: int | None) -> np.ndarray:
-        """The moments with each cell weighted as the resample draws it."""
-        if resample is None:
-            return self.moments
-        return self.moments * (self.draws[:, resample] / self.moments[:, 0])[:, None]
+    def weights(self, resample: int | None) -> np.ndarray:
+        """How often, on average, the resample draws the points of each cell."""
+        return np.ones(len(self)) if resample is None else self.draws[:, resample] / self.moments[:, 0]
 
 
-def build_cells(points: Points, n_resamples: int = 0) -> dict[int, Cells]:
+def build_cells(points: Points, seed: int = DEFAULTS.seed, n_resamples: int = 0) -> dict[int, Cells]:
     """Summarize every group, counting the draws of ``n_resamples`` bootstraps as well."""
-    anchors = _draw_anchors(points)
-    width = points.dimensions + 2
-
-    def cell_sums(block: Block) -> np.ndarray:
-        own = anchors[block.group]
-        draws = (times_drawn(block.ids, resample) for resample in range(n_resamples))
-        return sum_by(nearby(block.x, own), np.vstack([point_moments(block.x).T, *draws]).T, len(own))
-
-    totals = points.sum_blocks(cell_sums, {group: (len(own), width + n_resamples) for group, own in anchors.items()})
-    cells = {}
-    for group, sums in totals.items():
-        # An anchor within rounding error of another may attract no point, not even itself.
-        filled = sums[:, 0] > 0
-        cells[group] = Cells(Locator(anchors[group], np.cumsum(filled) - 1), sums[filled, :width], sums[filled, width:])
-    return cells
+    return cells_per_seed(points, {seed: n_resamples})[seed]
 
 
-def _draw_anchors(points: Points) -> dict[int, np.ndarray]:
-    """Draw each group's anchors, all distinct; any leading part of them is a draw too."""
-    anchors = _draw(points)
-    # Where copies crowd out everything else, draw again among the distinct points.
-    crowded = {
-        group for group, size in points.sizes.items() if size.n > CELLS_PER_GROUP > 4 * len(anchors.get(group, ()))
+def cells_per_seed(points: Points, n_resamples: Mapping[int, int]) -> dict[int, dict[int, Cells]]:
+    """Like ``build_cells`` for each seed in ``n_resamples``. The seeds share the passes, but no anchor."""
+    anchors, width = _draw_anchors(points, list(n_resamples)), points.dimensions + 2
+    ends = {
+        group: np.cumsum([len(own) * (width + n_resamples[seed]) for seed, own in by_seed.items()])
+        for group, by_seed in anchors.items()
     }
-    if crowded:
 
-        def crowded_rows(block: Block) -> Iterator[Sequence]:
-            if block.group in crowded:
-                yield block.group, block.ids, *block.x.T
+    def cell_sums(block: Block) -> np.ndarray:
+        draws = (times_drawn(block.ids, resample) for resample in range(max(n_resamples.values())))
+        amounts = np.vstack([point_moments(block.x).T, *draws]).T
+        sums = (
+            sum_by(nearest(block.x, own), amounts[:, : width + n_resamples[seed]], len(own))
+            for seed, own in anchors[block.group].items()
+        )
+        return np.concatenate([own.ravel() for own in sums])
+
+    cells: dict[int, dict[int, Cells]] = {seed: {} for seed in n_resamples}
+    for group, totals in points.sum_blocks(cell_sums, {group: (int(own[-1]),) for group, own in ends.items()}).items():
+        for (seed, own), flat in zip(anchors[group].items(), np.split(totals, ends[group][:-1])):
+            sums = flat.reshape(len(own), -1)
+            # An anchor within rounding error of another may attract no point, not even itself.
+            filled = sums[:, 0] > 0
+            cells[seed][group] = Cells(Locator(own, np.cumsum(filled) - 1), sums[filled, :width], sums[filled, width:])
+    return cells
 
-        axes = _axis_names(points)
-        rows = points.map_blocks(crowded_rows, f"group bigint, id bigint, {double_fields(axes)}")
-        distinct = rows.groupBy("group", *axes).agg(F.min("id").alias("id"))
-        with Points.of(distinct, axes, "id", group="`group`") as distinct_points:
-            for group, extra in _draw(distinct_points).items():
-                anchors[group] = _without_repeats(np.vstack([anchors.get(group, extra), extra]))
-    return anchors
 
+def _draw_anchors(points: Points, seeds: Sequence[int]) -> _Anchors:
+    """Draw distinct anchors, in the order of their rounds, until they stop tightening the cells or no row is left."""
+    anchors = {group: dict.fromkeys(seeds, np.empty((0, points.dimensions))) for group in points.sizes}
+    unfinished, spreads = anchors, defaultdict(lambda: np.inf)
+    for round_no in count():
+        if not unfinished:
+            return anchors
+        drawn, unfinished = list(_draw_round(points, unfinished, round_no)), {}
+        for group, seed, spread, new in drawn:
+            anchors[group][seed] = _without_repeats(np.vstack([anchors[group][seed], new]))
+            if len(new) == ANCHORS_PER_ROUND and spread < (1 - MIN_FALL) * spreads[group, seed]:
+                unfinished.setdefault(group, {})[seed] = anchors[group][seed]
+            if round_no:
+                spreads[group, seed] = spread
 
-def _draw(points: Points) -> dict[int, np.ndarray]:
-    """Draw by a hash of the id: half of the odds are even, half favour points far from the origin.
 
-    The second half gives the sparse tails, where outliers lie, cells of their own.
-    """
-    sizes, count = points.sizes, CELLS_PER_GROUP
+def _draw_round(points: Points, anchors: _Anchors, round_no: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
+    """Per group and seed, in one pass: the summed squared distance to the ``anchors``, and further ones.
 
-    def drawn_rows(block: Block) -> Iterator[Sequence]:
-        n, mean_square_norm = sizes[block.group]
-        remoteness = (block.x**2).sum(axis=1) / mean_square_norm if mean_square_norm else 1.0
-        turn = lots(block.ids) * 2 * n / (1 + remoteness)
-        drawn = (turn <= count) | (n <= count)
-        yield block.group, turn[drawn], *block.x[drawn].T
+    Every row waits an exponential time at the rate of its squared distance, and the earliest are drawn. A
+    task's share of the sum travels with its draws, as a point at infinity whose turn comes first.
+    """
 
-    rows = points.map_blocks(drawn_rows, f"group bigint, turn double, {double_fields(_axis_names(points))}")
-    table = collect_arrow(rows, max_rows=2 * MAX_CELLS_AT_ONCE).sort_by("turn")
-    x = as_matrix(table.columns[2:])
-    return {group: _without_repeats(x[places]) for group, places in split_by(table["group"].to_numpy())}
+    def task_draws(blocks: Iterator[Block]) -> Iterator[Sequence]:
+        spreads, leaders = defaultdict(float), {}
+        for block in blocks:
+            for seed, own in anchors.get(block.group, {}).items():
+                gaps = ((block.x - own[nearest(block.x, own)]) ** 2).sum(axis=1) if len(own) else np.ones(len(block.x))
+                key, apart = (block.group, seed), gaps > 0
+                turns = -np.log1p(-lots(block.ids[apart], seed, round_no)) / gaps[apart]
+                waiting = np.column_stack([turns, block.x[apart]])
+                leaders[key] = _earliest(np.vstack([leaders.get(key, waiting[:0]), waiting]))
+                spreads[key] += gaps.sum()
+        for key, drawn in leaders.items():
+            rows = np.vstack([[-1.0, *[np.inf] * (drawn.shape[1] - 1)], drawn])
+            yield *key, spreads[key] * (rows[:, 0] < 0), *rows.T
+
+    axes = [f"axis_{place}" for place in range(points.dimensions)]
+    rows = points.map_tasks(task_draws, f"group bigint, seed bigint, {double_fields(['spread', 'turn', *axes])}")
+    if points.needs_reducing(sum(map(len, anchors.values())) * ANCHORS_PER_ROUND):
+        place = F.row_number().over(Window.partitionBy("group", "seed").orderBy("turn"))
+        merged = rows.groupBy("group", "seed", *axes).agg(F.sum("spread").alias("spread"), F.min("turn").alias("turn"))
+        rows = merged.withColumn("place", place).where(f"place <= {ANCHORS_PER_ROUND + 1}").select(*rows.columns)
+    table = rows.toArrow()
+    seeds, found = table["seed"].to_numpy(), as_matrix(table.columns[2:])
+    for group, of_group in split_by(table["group"].to_numpy()):
+        for seed, of_seed in split_by(seeds[of_group]):
+            own = found[of_group[of_seed]]
+            yield group, seed, own[:, 0].sum(), _earliest(own[own[:, 1] >= 0, 1:])[:, 1:]
+
+
+def _earliest(waiting: np.ndarray) -> np.ndarray:
+    """Of rows ``(turn, *point)``, those of the distinct points whose turns come first."""
+    waiting = waiting[np.argsort(waiting[:, 0])]
+    n_looked_at = 2 * ANCHORS_PER_ROUND
+    while len(firsts := _first_places(waiting[:n_looked_at, 1:])) < ANCHORS_PER_ROUND and n_looked_at < len(waiting):
+        n_looked_at *= 4
+    return waiting[firsts[:ANCHORS_PER_ROUND]]
 
 
-def _axis_names(points: Points) -> list[str]:
-    return [f"axis_{place}" for place in range(points.dimensions)]
+def _without_repeats(x: np.ndarray) -> np.ndarray:
+    return x[_first_places(x)]
 
 
-def _without_repeats(x: np.ndarray) -> np.ndarray:
-    return x[np.sort(np.unique(x, axis=0, return_index=True)[1])]
+def _first_places(x: np.ndarray) -> np.ndarray:
+    return np.sort(np.unique(x, axis=0, return_index=True)[1])

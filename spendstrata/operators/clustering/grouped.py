@@ -20,7 +20,7 @@ def cluster_groups(
     schema = f"account_id bigint, {group} {dict(scaled.dtypes)[group]}, cluster int, inertia double"
 
     def label_groups(points: Points) -> DataFrame:
-        cells = build_cells(points)
+        cells = build_cells(points, settings.seed)
         fits = [Fit(k if len(own) >= k else 1, settings.seed, group=key) for key, own in cells.items()]
         models = {fit.group: model for fit, model in fit_kmeans(points, fits, settings, cells).items()}
 
@@ -46,7 +46,7 @@ def split_groups(
     )
 
     def split(points: Points) -> DataFrame:
-        cells = build_cells(points)
+        cells = build_cells(points, settings.seed)
         tried = {
             key: [Fit(k, settings.seed, group=key) for k in sorted(settings.candidate_ks) if k < len(own)]
             for key, own in cells.items()

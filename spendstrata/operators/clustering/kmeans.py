@@ -3,13 +3,13 @@
 Choosing a segment count takes thousands of starts: every k, seed and bootstrap, twenty times. One
 Spark job per start and iteration would never finish, so fitting has two phases:
 
-1. *Search.* Every start runs to convergence on the cell summary of all rows. Fits are spread over
-   tasks. If few starts agree, the best swaps single centres for as long as that helps. Starts that
-   end in the same place merge; those clearly worse than the best are beaten.
-2. *Refinement.* The remaining starts of all fits take Lloyd iterations on the rows themselves, all
-   in the same pass, until they converge. The one with the least true inertia wins its fit.
+1. *Search.* Every seed draws its own cell summary from all rows, and its starts run to convergence on
+   that. Fits are spread over tasks. Starts that end with the very same centres become one.
+2. *Refinement.* All distinct starts of all fits take Lloyd iterations on the rows themselves, in shared
+   passes, until each has converged. The one with the least inertia on the rows wins its fit.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,24 +25,11 @@ from spendstrata.errors import DataError
 from spendstrata.functions.centres import by_falling_size, centroids, cluster_moments, nearest, point_moments, scatter
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import times_drawn
-from spendstrata.functions.starts import converge, spread_starts, with_one_swapped
-from spendstrata.operators.clustering.cells import Cells, build_cells
+from spendstrata.functions.starts import local_optima
+from spendstrata.operators.clustering.cells import Cells, cells_per_seed
 from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
 from spendstrata.sources.small import small_table
 
-# Inertia on cells tracks true inertia to a few tenths of a percent; a start farther behind is beaten.
-CONTENDER_MARGIN = 0.01
-
-# Starts whose centres all lie this close (squared, in units of the variance) found the same optimum.
-SAME_OPTIMUM = 0.02
-
-# A start is given up when this many more iterations at its last pace would not catch the leader.
-CATCH_UP_ITERATIONS = 10
-
-# If a smaller share of the starts comes this close to the least inertia, a better optimum may have been missed.
-RUGGED_BELOW = 0.25
-SAME_INERTIA = 0.001
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -89,10 +76,9 @@ class _Start:
     model: Model | None = None
     gain: float = np.inf
     shift: float = np.inf
-    absorbed: np.ndarray | float = 0.0
 
     def advance(self, moments: np.ndarray) -> None:
-        measured = Model(self.centres, moments + self.absorbed, self.model.n_iterations + 1 if self.model else 0)
+        measured = Model(self.centres, moments, self.model.n_iterations + 1 if self.model else 0)
         if self.model:
             self.gain = self.model.inertia - measured.inertia
         self.model, self.centres = measured, centroids(measured.moments, if_empty=self.centres)
@@ -104,46 +90,42 @@ def fit_kmeans(
 ) -> dict[Fit, Model]:
     """Fit each of ``fits`` as the best of ``settings.n_starts``; clusters go by falling size.
 
-    A fit's outcome does not depend on which other fits run with it.
+    ``cells`` may be those of ``settings.seed``. A fit's outcome does not depend on which other fits run with it.
     """
     fits = list(dict.fromkeys(fits))
     if any(fit.group not in points.sizes for fit in fits):
         raise DataError("There are no usable rows to fit a model on.")
-    if cells is None:
-        cells = build_cells(points, max((fit.resample + 1 for fit in fits if fit.resample is not None), default=0))
-    tolerances = {group: settings.tolerance * own.mean_variance for group, own in cells.items()}
-    rivals: dict[Fit, list[_Start]] = {fit: [] for fit in fits}
-    for fit, centres in _search_all(points, cells, fits, settings):
-        rivals[fit].append(_Start(fit, centres))
-
-    def leader(fit: Fit) -> Model:
-        return min((start.model for start in rivals[fit]), key=lambda model: model.inertia)
-
-    def goes_on(start: _Start) -> bool:
-        can_win = start.model.inertia - CATCH_UP_ITERATIONS * start.gain <= leader(start.fit).inertia
-        return can_win and start.gain > 0 and start.shift > tolerances[start.fit.group]
-
-    active = [start for starts in rivals.values() for start in starts]
+    summaries = {} if cells is None else {settings.seed: cells}
+    n_resamples: dict[int, int] = defaultdict(int)
+    for fit in (fit for fit in fits if fit.seed not in summaries):
+        n_resamples[fit.seed] = max(n_resamples[fit.seed], 0 if fit.resample is None else fit.resample + 1)
+    if n_resamples:
+        summaries |= cells_per_seed(points, n_resamples)
+    own_cells = {fit: summaries[fit.seed][fit.group] for fit in fits}
+    tolerances = {fit: settings.tolerance * own.mean_variance for fit, own in own_cells.items()}
+
+    active = starts = _search_all(points, own_cells, settings)
     for _ in range(settings.max_iterations):
         if not active:
             break
         _iterate(points, active)
-        active = [start for start in active if goes_on(start)]
-    return {fit: _numbered_by_size(leader(fit)) for fit in fits}
+        active = [start for start in active if start.gain > 0 and start.shift > tolerances[start.fit]]
+    best = {start.fit: start.model for start in sorted(starts, key=lambda start: -start.model.inertia)}
+    return {fit: _numbered_by_size(best[fit]) for fit in fits}
 
 
 def converge_from(
     points: Points,
     starting_centres: Sequence[np.ndarray],
     settings: Settings = DEFAULTS,
-    absorbed: np.ndarray | float = 0.0,
+    weighted: bool = False,
 ) -> list[Model]:
     """Run plain Lloyd iterations from each set of given centres, which keep their order.
 
     A set stops after the first iteration whose squared moves sum to at most the tolerance.
-    ``absorbed`` holds the moments of earlier rows, which stay with their centres.
+    If ``weighted``, the points' first label says how often each counts.
     """
-    starts = [_Start(Fit(len(centres)), centres, absorbed=absorbed) for centres in starting_centres]
+    starts = [_Start(Fit(len(centres)), centres) for centres in starting_centres]
     active = starts
     while active:
         # A set that has stopped moving takes one more pass, which measures its final centres.
@@ -153,7 +135,7 @@ def converge_from(
             if start.model is None
             or (start.shift > settings.tolerance and start.model.n_iterations + 1 < settings.max_iterations)
         ]
-        _iterate(points, active)
+        _iterate(points, active, weighted)
         active = moving
     return [start.model for start in starts]
 
@@ -182,7 +164,7 @@ def stacked_by_k(centres: Iterable[tuple[Fit, np.ndarray]]) -> list[tuple[tuple[
     return [(fits, np.stack(own)) for fits, own in runs]
 
 
-def _iterate(points: Points, starts: Sequence[_Start]) -> None:
+def _iterate(points: Points, starts: Sequence[_Start], weighted: bool = False) -> None:
     """Advance all ``starts`` by one Lloyd iteration, in a single pass over the rows."""
     by_group: dict[int, list[_Start]] = defaultdict(list)
     for start in sorted(starts, key=lambda start: start.fit.k):
@@ -192,6 +174,8 @@ def _iterate(points: Points, starts: Sequence[_Start]) -> None:
 
     def block_moments(block: Block) -> np.ndarray:
         own, draws = point_moments(block.x), cache(partial(times_drawn, block.ids))
+        if weighted:
+            own = own * block.labels[0][:, None]
         sums = [
             cluster_moments(block.x, own, centres, np.stack([draws(fit.resample) for fit in fits]))
             for fits, centres in stacks[block.group]
@@ -205,50 +189,29 @@ def _iterate(points: Points, starts: Sequence[_Start]) -> None:
             start.advance(moments)
 
 
-def _search_all(
-    points: Points, cells: Mapping[int, Cells], fits: Sequence[Fit], settings: Settings
-) -> list[tuple[Fit, np.ndarray]]:
-    """Search every fit on its group's cells, spread over tasks; at most ``n_starts`` rows per fit."""
-    if not fits:
+def _search_all(points: Points, cells: Mapping[Fit, Cells], settings: Settings) -> list[_Start]:
+    """Search every fit on its cells. The fits are spread over tasks, and a task gets only the cells of its own."""
+    if not cells:
         return []
-    n_tasks = min(len(fits), points.spark.sparkContext.defaultParallelism)
+    fits, n_tasks = list(cells), min(len(cells), points.spark.sparkContext.defaultParallelism)
+    searches = [
+        (number, fit.seed, fit.k, fit.resample, own.moments, own.weights(fit.resample))
+        for number, (fit, own) in enumerate(cells.items())
+    ]
 
     def search_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch["id"].to_pylist()):
-            for number in range(task, len(fits), n_tasks):
-                found = _search(cells[fits[number].group], fits[number], settings)
+        for share in (share for batch in batches for share in batch["share"].to_pylist()):
+            for number, seed, k, resample, moments, weights in pickle.loads(share):
+                rng = np.random.default_rng([seed, k, 0 if resample is None else resample + 1])
+                found = local_optima(moments * weights[:, None], k, settings.n_starts, rng, settings.max_iterations)
                 yield pa.record_batch({"number": [number] * len(found), "centres": [own.ravel() for own in found]})
 
-    tasks = points.spark.range(n_tasks, numPartitions=n_tasks)
-    contenders = tasks.mapInArrow(search_share, "number bigint, centres array<double>").toArrow().to_pylist()
-    return [(fits[row["number"]], np.reshape(row["centres"], (-1, points.dimensions))) for row in contenders]
-
-
-def _search(cells: Cells, fit: Fit, settings: Settings) -> list[np.ndarray]:
-    """Run all starts of one fit on the cells and return the distinct contenders, best first."""
-    moments = cells.resampled(fit.resample)
-    rng = np.random.default_rng([fit.seed, fit.k, 0 if fit.resample is None else fit.resample + 1])
-    limits = settings.tolerance * cells.mean_variance, settings.max_iterations
-    centres, inertias = converge(moments, spread_starts(moments, fit.k, settings.n_starts, rng), *limits)
-    is_rugged = fit.k > 1 and (inertias <= inertias.min() * (1 + SAME_INERTIA)).mean() < RUGGED_BELOW
-    while is_rugged:
-        swaps = with_one_swapped(moments, centres[inertias.argmin()], settings.n_starts, rng)
-        swaps, swap_inertias = converge(moments, swaps, *limits)
-        is_rugged = swap_inertias.min() < inertias.min() * (1 - SAME_INERTIA)
-        centres, inertias = np.concatenate([centres, swaps]), np.concatenate([inertias, swap_inertias])
-
-    contenders: list[np.ndarray] = []
-    for start in np.argsort(inertias, kind="stable"):
-        is_new = all(_gap(centres[start], other) > SAME_OPTIMUM * cells.mean_variance for other in contenders)
-        if is_new and inertias[start] <= inertias.min() * (1 + CONTENDER_MARGIN):
-            contenders.append(centres[start])
-    return contenders[: settings.n_starts]
-
-
-def _gap(left: np.ndarray, right: np.ndarray) -> float:
-    """The largest squared distance from a centre of either set to the nearest of the other."""
-    squared = ((left[:, None] - right) ** 2).sum(axis=2)
-    return max(squared.min(axis=0).max(), squared.min(axis=1).max())
+    shares = pa.table({"share": [pickle.dumps(searches[task::n_tasks]) for task in range(n_tasks)]})
+    optima = points.spark.createDataFrame(shares).mapInArrow(search_share, "number bigint, centres array<double>")
+    return [
+        _Start(fits[row["number"]], np.reshape(row["centres"], (-1, points.dimensions)))
+        for row in optima.toArrow().to_pylist()
+    ]
 
 
 def _numbered_by_size(model: Model) -> Model:

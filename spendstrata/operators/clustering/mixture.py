@@ -17,7 +17,6 @@ from spendstrata.sources.small import small_table
 
 VARIANCE_FLOOR = 1e-6
 MIN_GAIN = 1e-3
-MAX_STEPS = 1000
 
 # Keeps a component that attracts no rows well defined.
 _MIN_MASS = 1e-15
@@ -64,7 +63,8 @@ def fit_mixture(points: Points, start: Model) -> DataFrame:
 
     mixture = _step(points, len(centres), hard_memberships).refitted
     current = _step(points, len(centres), mixture.memberships)
-    for _ in range(MAX_STEPS):
+    # The floor on the variances bounds the likelihood, so the gains must run out.
+    while True:
         following = _step(points, len(centres), current.refitted.memberships)
         if following.mean_log_likelihood - current.mean_log_likelihood < MIN_GAIN:
             break

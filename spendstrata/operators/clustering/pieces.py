@@ -1,7 +1,8 @@
 """Segments summed up in *pieces*, against which a row's distances to all members can be estimated.
 
-The space is divided into a few dozen *zones*, and a piece is the part of one segment in one zone.
-Every member counts in the summary of its piece (see ``functions.distances``).
+The space is divided into *zones*, and a piece is at first the part of one segment in one zone. Every
+member counts in the summary of its piece (see ``functions.distances``). Pieces that leave too much doubt
+about the mean distance to their segment are split, again and again, until none does.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,21 +13,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendstrata.functions.centres import centroids, nearest, scatter, split_by, sum_by
+from spendstrata.functions.centres import centroids, nearest, scatter, slabs, split_by, sum_by
 from spendstrata.functions.columns import double_fields
-from spendstrata.functions.distances import member_terms, summary_width
-from spendstrata.operators.clustering.cells import Cells
-from spendstrata.operators.clustering.points import CELLS_PER_GROUP, NO_LABEL, Block, Labeler, Points, as_matrix
+from spendstrata.functions.distances import mean_distance_doubt, member_terms, probe_terms, set_terms, summary_width
+from spendstrata.operators.clustering.cells import ANCHORS_PER_ROUND, Cells
+from spendstrata.operators.clustering.points import NO_LABEL, Block, Labeler, Points, as_matrix
 from spendstrata.sources.small import collect_pages
 
-ZONES = 64
+# Zones lie around the anchors of the first two rounds: one follows the crowds, the other finds the outliers.
+ZONES = 2 * ANCHORS_PER_ROUND
 
-# A group of at most this many rows can afford a zone per anchor.
-SMALL_GROUP_ROWS = 2 * CELLS_PER_GROUP
+# The most doubt about a mean distance, as a share of it. A silhouette depends on two of them.
+MAX_DOUBT = 0.02
 
-# A piece with a larger share of its segment is too coarse for single rows. It is halved along this many axes.
-COARSE_SHARE = 0.25
-SPLIT_AXES = 6
+# A split halves a piece along this many of its principal axes. Later splits reach the others.
+AXES_PER_SPLIT = 3
 
 SEGMENT_KEYS = ["group", "labeling", "segment"]
 _PIECE_KEYS = [*SEGMENT_KEYS, "zone"]
@@ -56,10 +57,33 @@ class Pieces:
         return segments, np.add.reduceat(self.summaries[:, 0], first_pieces)
 
     def is_coarse(self, dimensions: int) -> np.ndarray:
-        """Flag the pieces that hold much of their segment, unless they are copies of one point."""
-        (segments, sizes), moments = self.segment_sizes(), self.summaries[:, : dimensions + 2]
-        shares = moments[:, 0] / sizes[np.searchsorted(segments, self.segments)]
-        return (shares > COARSE_SHARE) & (scatter(moments) > 1e-9 * moments[:, -1])
+        """Flag the pieces that add most to the doubt about their segment, wherever that is too large.
+
+        The doubt is greatest amid the members, so it is measured from the centroid of every piece.
+        """
+        moments, (means, covariances) = self.summaries[:, : dimensions + 2], set_terms(self.summaries, dimensions)
+        for_means, for_variances = probe_terms(centroids(moments))
+        can_split = scatter(moments) > 1e-11 * (moments[:, 0] + moments[:, -1])
+        coarse = np.zeros(len(moments), bool)
+        for _, own in split_by(self.segments):
+            wide = own[can_split[own]]
+            for probes in (own[rows] for rows in slabs(len(own), len(own)) if len(wide)):
+                mean = for_means[:, probes].T @ means[own].T
+                doubts = mean_distance_doubt(mean[:, can_split[own]], for_variances[:, probes].T @ covariances[wide].T)
+                doubts *= moments[wide, 0]
+                doubts = doubts[doubts.sum(axis=1) > MAX_DOUBT * np.sqrt(np.abs(mean)) @ moments[own, 0]]
+                coarse[wide] |= (doubts >= doubts.max(axis=1, keepdims=True) / 4).any(axis=0)
+        return coarse
+
+    def cuts(self, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's centroid, and the axes to halve it along; those of a fine enough piece are zero."""
+        coarse = self.is_coarse(dimensions)
+        upper = np.zeros((coarse.sum(), dimensions + 1, dimensions + 1))
+        first, second = np.triu_indices(dimensions + 1)
+        upper[:, first, second] = set_terms(self.summaries[coarse], dimensions)[1]
+        axes = np.zeros((len(coarse), dimensions, min(dimensions, AXES_PER_SPLIT)))
+        axes[coarse] = np.linalg.eigh((upper + upper.transpose(0, 2, 1))[:, :-1, :-1])[1][..., -AXES_PER_SPLIT:]
+        return centroids(self.summaries[:, : dimensions + 2]), axes
 
 
 # The pieces that tasks can hold at a time, by group and labeling.
@@ -67,58 +91,42 @@ Page = dict[tuple[int, int], Pieces]
 
 
 def place_in_zones(cells: Mapping[int, Cells], labeler: Labeler) -> Placer:
-    """A row's zone is that of its nearest seed. A much-copied point has its own, as it would blur any other."""
-    seeds = {group: _seeds(own) for group, own in cells.items()}
+    centres = {group: own.locate.anchors[:ZONES] for group, own in cells.items()}
 
     def place(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        spread_out, much_copied = seeds[block.group]
-        zone = nearest(block.x, spread_out)
-        for own_zone, point in enumerate(much_copied, start=len(spread_out)):
-            zone[(block.x == point).all(axis=1)] = own_zone
+        zone = nearest(block.x, centres[block.group])
         return ((labeling, labels, zone) for labeling, labels in enumerate(labeler(block)))
 
     return place
 
 
 def piece_pages(
-    points: Points, place: Placer, split_coarse: bool, kept_together: Sequence[str] = SEGMENT_KEYS
+    points: Points, place: Placer, kept_together: Sequence[str] = SEGMENT_KEYS
 ) -> Iterator[tuple[Placer, Page]]:
     """Sum up all pieces in one pass and hand them out, usually as a single page, with the placer they follow.
 
-    Splitting coarse pieces takes another pass, but only if there are any.
+    Each round of splitting coarse pieces takes another pass.
     """
     for table in collect_pages(_sum_pieces(points, place), kept_together):
         page = _as_page(table)
-        if split_coarse and any(own.is_coarse(points.dimensions).any() for own in page.values()):
-            yield from piece_pages(points, partial(_place_finely, place, page), False, kept_together)
+        cuts = {key: own.cuts(points.dimensions) for key, own in page.items()}
+        if any(axes.any() for _, axes in cuts.values()):
+            yield from piece_pages(points, partial(_place_finely, place, page, cuts), kept_together)
         else:
             yield place, page
 
 
-def _seeds(cells: Cells) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors that cover the points, and the anchors of cells crowded with copies.
-
-    A third of the former are taken as drawn, for the dense parts, then always the most remote.
-    """
-    anchors, weights = cells.locate.anchors, cells.moments[:, 0]
-    if len(anchors) <= ZONES or weights.sum() <= SMALL_GROUP_ROWS:
-        return anchors, anchors[:0]
-    gaps, chosen = np.full(len(anchors), np.inf), []
-    for turn in range(ZONES):
-        chosen.append(turn if turn <= ZONES // 3 else gaps.argmax())
-        gaps = np.minimum(gaps, ((anchors - anchors[chosen[-1]]) ** 2).sum(axis=1))
-    return anchors[chosen], anchors[weights[cells.locate.per_anchor] > weights.sum() / ZONES]
-
-
-def _place_finely(place: Placer, page: Page, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Place the members of the page's segments, parting those of a coarse piece by their sides of its centroid."""
-    dimensions = block.x.shape[1]
+def _place_finely(
+    place: Placer, page: Page, cuts: Mapping[tuple[int, int], tuple[np.ndarray, np.ndarray]], block: Block
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Place the members of the page's segments, parting those of a piece by their sides of its ``cuts``."""
     for labeling, labels, zone in place(block):
         if pieces := page.get((block.group, labeling)):
-            piece = pieces.find(labels, zone)
-            is_above = (block.x > centroids(pieces.summaries[:, : dimensions + 2])[piece])[:, :SPLIT_AXES]
-            part = is_above @ 2 ** np.arange(is_above.shape[1]) * pieces.is_coarse(dimensions)[piece]
-            yield labeling, labels, np.where(piece >= 0, zone * 2**SPLIT_AXES + part, -1)
+            piece, (centres, axes) = pieces.find(labels, zone), cuts[block.group, labeling]
+            # Across a flat piece, rounding errors must not decide the side.
+            is_above = np.einsum("rd,rda->ra", block.x - centres[piece], axes[piece]).round(12) > 0
+            part = is_above @ 2 ** np.arange(axes.shape[2])
+            yield labeling, labels, np.where(piece >= 0, piece * 2**AXES_PER_SPLIT + part, -1)
 
 
 def _sum_pieces(points: Points, place: Placer) -> DataFrame:

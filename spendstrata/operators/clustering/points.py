@@ -42,14 +42,14 @@ MAX_UNSUMMED_ROWS = 25_000
 # An input with fewer partitions than there are cores has each cut into at most this many.
 MAX_PARTS_PER_PARTITION = 16
 
-# A group's summary has about this many cells, or one per row if that is fewer.
-CELLS_PER_GROUP = 2048
+# Turns are planned for summaries of this many cells, as is typical of a large group. It limits no summary.
+TYPICAL_CELLS = 2048
 
 # The most groups, and cells of their summaries, that are held and sent to the tasks at a time.
 MAX_GROUPS_AT_ONCE = 10_000
-MAX_CELLS_AT_ONCE = 256 * CELLS_PER_GROUP
+MAX_CELLS_AT_ONCE = 256 * TYPICAL_CELLS
 
-_BLOCKS_SCHEMA = "group bigint, n bigint, square_norms double, ids binary, x binary, labels binary"
+_BLOCKS_SCHEMA = "group bigint, n bigint, ids binary, x binary, labels binary"
 
 
 class Block(NamedTuple):
@@ -61,11 +61,6 @@ class Block(NamedTuple):
     labels: np.ndarray
 
 
-class GroupSize(NamedTuple):
-    n: int
-    mean_square_norm: float
-
-
 # Gives, for a block, one array of labels per labeling; NO_LABEL leaves a row out of that labeling.
 Labeler = Callable[[Block], Sequence[np.ndarray]]
 
@@ -77,7 +72,7 @@ class Points:
     blocks: DataFrame
     n_partitions: int
     dimensions: int
-    sizes: Mapping[int, GroupSize] = field(default_factory=dict)
+    sizes: Mapping[int, int] = field(default_factory=dict)
     view: Callable[[Block], Iterable[Block]] | None = None
 
     @classmethod
@@ -96,8 +91,7 @@ class Points:
         DataFrames derived from the points stay valid after the cache is released.
         """
         with _packed(frame, coordinates, id_column, group, labels) as points:
-            counted = collect_small(_group_sizes(points.blocks), MAX_GROUPS_AT_ONCE)
-            yield replace(points, sizes={row.group: GroupSize(*row[1:]) for row in counted})
+            yield replace(points, sizes=dict(collect_small(_group_sizes(points.blocks), MAX_GROUPS_AT_ONCE)))
 
     @property
     def spark(self) -> SparkSession:
@@ -106,15 +100,12 @@ class Points:
     def regrouped(self, view: Callable[[Block], Iterable[Block]], groups: Iterable[int], dimensions: int) -> "Points":
         """The points that ``view`` derives from each cached block, so that they need no cache of their own."""
         viewed = replace(self, view=view, dimensions=dimensions)
-        totals = viewed.sum_blocks(
-            lambda block: np.array([len(block.x), np.square(block.x).sum()]), dict.fromkeys(groups, (2,))
-        )
-        sizes = {group: GroupSize(round(n), square_norms / n) for group, (n, square_norms) in totals.items() if n}
-        return replace(viewed, sizes=sizes)
+        totals = viewed.sum_blocks(lambda block: np.array([len(block.x)]), dict.fromkeys(groups, (1,)))
+        return replace(viewed, sizes={group: round(n) for group, (n,) in totals.items() if n})
 
     def map_blocks(self, routine: Callable[[Block], Iterable[Sequence]], schema: str) -> DataFrame:
         """Run ``routine`` on every block. It yields columns in ``schema`` order; scalars repeat."""
-        return self._map_tasks(lambda blocks: chain.from_iterable(map(routine, blocks)), schema)
+        return self.map_tasks(lambda blocks: chain.from_iterable(map(routine, blocks)), schema)
 
     def sum_blocks(
         self, routine: Callable[[Block], np.ndarray], shapes: Mapping[int, tuple[int, ...]]
@@ -132,8 +123,8 @@ class Points:
                 yield group, np.arange(len(lines)), *lines.T
 
         values = [f"v{place}" for place in range(SUM_COLUMNS)]
-        partials = self._map_tasks(task_sums, f"group bigint, line bigint, {double_fields(values)}")
-        if self.n_partitions * sum(n_lines.values()) > MAX_UNSUMMED_ROWS:
+        partials = self.map_tasks(task_sums, f"group bigint, line bigint, {double_fields(values)}")
+        if self.needs_reducing(sum(n_lines.values())):
             partials = partials.groupBy("group", "line").sum(*values)
         table = partials.toArrow()
         line, amounts = table["line"].to_numpy(), as_matrix(table.columns[2:])
@@ -142,7 +133,12 @@ class Points:
             totals[group] = np.resize(sum_by(line[rows], amounts[rows], n_lines[group]), shapes[group])
         return totals
 
-    def _map_tasks(self, routine: Callable[[Iterator[Block]], Iterable[Sequence]], schema: str) -> DataFrame:
+    def needs_reducing(self, rows_per_task: int) -> bool:
+        """Tell whether the tasks' partial results are too many to be collected as they are."""
+        return self.n_partitions * rows_per_task > MAX_UNSUMMED_ROWS
+
+    def map_tasks(self, routine: Callable[[Iterator[Block]], Iterable[Sequence]], schema: str) -> DataFrame:
+        """Like ``map_blocks``, for a ``routine`` that sees all blocks of a task."""
         struct, view = StructType.fromDDL(schema), self.view
         arrow_schema = to_arrow_schema(struct)
 
@@ -167,12 +163,12 @@ def for_each_group(
     with _packed(frame, coordinates, "account_id", group) as points:
         results, remaining = [], points.blocks
         while upcoming := _group_sizes(remaining).orderBy("group").take(MAX_GROUPS_AT_ONCE + 1):
-            n_cells = np.cumsum([min(n, CELLS_PER_GROUP) for _, n, _ in upcoming[:MAX_GROUPS_AT_ONCE]])
-            sizes = {row.group: GroupSize(*row[1:]) for row in upcoming[: (n_cells <= MAX_CELLS_AT_ONCE).sum()]}
+            n_cells = np.cumsum([min(n, TYPICAL_CELLS) for _, n in upcoming[:MAX_GROUPS_AT_ONCE]])
+            sizes = dict(upcoming[: (n_cells <= MAX_CELLS_AT_ONCE).sum()])
             result = job(replace(points, blocks=remaining.where(F.col("group") <= max(sizes)), sizes=sizes))
-            if len(upcoming) == len(sizes):
-                return reduce(DataFrame.union, results, result)
             results.append(cut_lineage(result))
+            if len(upcoming) == len(sizes):
+                return reduce(DataFrame.union, results)
             remaining = points.blocks.where(F.col("group") > max(sizes))
     return small_table(frame.sparkSession, [], schema)
 
@@ -204,7 +200,7 @@ def _packed(
 
 
 def _group_sizes(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("group").agg(F.sum("n"), F.expr("sum(square_norms) / sum(n)"))
+    return blocks.groupBy("group").sum("n")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,8 +209,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = []
         for group, rows in split_by(table["group"].to_numpy()):
             own = {name: values.take(rows, axis=1) for name, values in arrays.items()}
-            size = {"group": group, "n": len(rows), "square_norms": float(np.vdot(own["x"], own["x"]))}
-            blocks.append(size | {name: values.tobytes() for name, values in own.items()})
+            blocks.append({"group": group, "n": len(rows)} | {name: values.tobytes() for name, values in own.items()})
         yield pa.RecordBatch.from_pylist(blocks)
 
 
@@ -225,7 +220,7 @@ def _stacked(table: pa.Table, prefix: str) -> np.ndarray:
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for group, n, _, ids, x, labels in zip(*batch.columns):
+        for group, n, ids, x, labels in zip(*batch.columns):
             yield Block(
                 group.as_py(),
                 np.frombuffer(ids.as_buffer(), np.int64),

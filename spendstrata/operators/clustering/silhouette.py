@@ -1,9 +1,8 @@
-"""Silhouettes by plain Euclidean distance, in two passes and without forming pairs of rows.
+"""Silhouettes by plain Euclidean distance, in a few passes and without forming pairs of rows.
 
-The first pass sums up the ``pieces`` of every segment, and the second measures every row against
-them. All rows count on both sides, and all labelings share the passes. Where each distinct row is a
-piece the result is the all-pairs value. Otherwise single scores typically lie within 0.01 of it,
-and means within 0.003.
+The first passes sum up every segment in ``pieces`` that are fine enough for it, and the last measures
+every row against them. All rows count on both sides, and all labelings share the passes. Where each
+distinct row is a piece the result is the all-pairs value.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -38,7 +37,7 @@ def silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler = g
 
     A lone member scores 0. A labeling with a single segment has no rows.
     """
-    return _scores(points, piece_pages(points, place_in_zones(cells, labeler), split_coarse=True), (), np.float64)
+    return _scores(points, piece_pages(points, place_in_zones(cells, labeler)), ())
 
 
 def mean_silhouettes(
@@ -49,18 +48,15 @@ def mean_silhouettes(
     Nested clusterings cost hardly more than one. For those, ``labeler`` gives only the finest, and
     each clustering is an array in ``unions`` that maps the finest clusters to its own.
     """
-    # The errors of single rows mostly cancel in a mean, so coarse pieces and single precision will do.
-    pages = piece_pages(points, place_in_zones(cells, labeler), split_coarse=False, kept_together=["group", "labeling"])
-    means = _scores(points, pages, unions, np.float32).groupBy("group", "labeling").avg("silhouette")
+    pages = piece_pages(points, place_in_zones(cells, labeler), kept_together=["group", "labeling"])
+    means = _scores(points, pages, unions).groupBy("group", "labeling").avg("silhouette")
     return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
 
 
-def _scores(
-    points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequence[np.ndarray], precision: type
-) -> DataFrame:
+def _scores(points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequence[np.ndarray]) -> DataFrame:
     distances = None
     for place, page in pages:
-        measured = points.map_blocks(partial(_block_distances, place, page, unions, precision), _DISTANCES_SCHEMA)
+        measured = points.map_blocks(partial(_block_distances, place, page, unions), _DISTANCES_SCHEMA)
         if distances is not None:
             both = distances.unionByName(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
@@ -72,12 +68,9 @@ def _scores(
     return distances.where(f"other IS NOT NULL AND segment != {NO_LABEL}").select(*_ROW_KEYS, rounded)
 
 
-def _block_distances(
-    place: Placer, page: Page, unions: Sequence[np.ndarray], precision: type, block: Block
-) -> Iterator[Sequence]:
+def _block_distances(place: Placer, page: Page, unions: Sequence[np.ndarray], block: Block) -> Iterator[Sequence]:
     """Each row's mean distance to its own segment and to the nearest other one on the page."""
     for_means, for_variances = probe_terms(block.x)
-    for_variances = for_variances.astype(precision, copy=False)
     for labeling, labels, zone in place(block):
         if not (pieces := page.get((block.group, labeling))):
             continue
@@ -97,13 +90,11 @@ def _distance_sums(
     for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces
 ) -> np.ndarray:
     """The rows' summed distances to the members of each segment: (segments, rows)."""
-    precision = for_variances.dtype
     means, covariances = set_terms(pieces.summaries, len(for_means) - 2)
-    counts, covariances = pieces.summaries[:, 0].astype(precision), covariances.astype(precision)
-    first_pieces = np.unique(pieces.segments, return_index=True)[1]
+    counts, first_pieces = pieces.summaries[:, 0].copy(), np.unique(pieces.segments, return_index=True)[1]
     sums = np.empty((len(first_pieces), len(own_piece)))
     for rows in slabs(len(own_piece), 2 * len(counts)):
-        mean = (for_means[:, rows].T @ means.T).astype(precision, copy=False)
+        mean = for_means[:, rows].T @ means.T
         variance = for_variances[:, rows].T @ covariances.T
 
         # A row lies at distance 0 from itself, which must not blur the distances to the rest of its piece.

@@ -1,9 +1,9 @@
 """Ward's hierarchical clustering of any number of rows.
 
 The hierarchy is built over the cell summary: each merge joins the two clusters whose union adds
-least inertia, which the cells' moments give exactly. Rows take the cluster of their cell. With no
-more distinct rows than cells this is exact Ward clustering; beyond that, only the merges inside a
-cell are replaced by nearness to its anchor.
+least inertia, which the cells' moments give exactly. Rows take the cluster of their cell, so only
+the merges inside a cell are replaced by nearness to its anchor. Where every distinct row has become an
+anchor, this is exact Ward clustering.
 """
 
 from collections.abc import Mapping, Sequence

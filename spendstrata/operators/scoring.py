@@ -1,6 +1,7 @@
 """Giving rows the segment of their nearest centre, without a shuffle. Ties go to the lowest segment."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,18 +11,15 @@ from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES
 from spendstrata.errors import DataError
-from spendstrata.functions.centres import nearest, split_by
+from spendstrata.functions.centres import split_by
 from spendstrata.functions.columns import double_sql
 from spendstrata.operators.scaling import Scaler
 from spendstrata.session import cut_lineage
-from spendstrata.sources.small import collect_arrow, collect_pages
+from spendstrata.sources.small import MAX_BROADCAST_ROWS, collect_arrow, collect_pages
 
-# Beyond this many centres, an expression grows too long for the JVM to compile well.
+# Up to this many centres are spelled out, which compiles. More are looped over, with the same arithmetic.
 MAX_INLINE_CENTRES = 12
 
-# The most centres of sketched or fitted models, all counts together.
-MAX_MODEL_CENTRES = 1000
-
 _NEAREST_TYPE = "struct<distance: double, segment: int>"
 
 
@@ -34,11 +32,16 @@ class Centres:
 
     def distances_sql(self, coordinates: Sequence[str] = FEATURES) -> str:
         """SQL for the array of ``(distance, segment)`` from a row to all centres."""
-        entries = (
-            f"named_struct('distance', {_distance_sql(coordinates, map(double_sql, vector))}, 'segment', {segment})"
-            for segment, vector in zip(self.segments, self.vectors)
-        )
-        return f"array({', '.join(entries)})"
+
+        def entry(centre: Iterable[str], segment: object) -> str:
+            return f"named_struct('distance', {_distance_sql(coordinates, centre)}, 'segment', {segment})"
+
+        centres = list(zip(self.segments, self.vectors.tolist()))
+        if len(centres) <= MAX_INLINE_CENTRES:
+            return f"array({', '.join(entry(map(double_sql, vector), segment) for segment, vector in centres)})"
+        listed = json.dumps([{"segment": segment, "vector": vector} for segment, vector in centres])
+        each = entry((f"centre.vector[{axis}]" for axis in range(len(coordinates))), "centre.segment")
+        return f"transform(from_json('{listed}', 'array<struct<segment int, vector array<double>>>'), centre -> {each})"
 
 
 @dataclass(frozen=True)
@@ -70,20 +73,18 @@ def with_nearest(frame: DataFrame, scaler: Scaler, sets: Mapping[str, Centres],
 
 def collect_centres(centres: DataFrame, features: Sequence[str] = FEATURES) -> dict[int, Centres]:
     """Read a table of ``(k, segment, *features)`` into one set of centres per k."""
-    return _as_sets(collect_arrow(centres.select("k", "segment", *features), MAX_MODEL_CENTRES))
+    return _as_sets(collect_arrow(centres.select("k", "segment", *features), MAX_BROADCAST_ROWS))
 
 
 def nearest_centres(points: DataFrame, centres: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """``(k, account_id, segment, distance)`` for the nearest centre of each row's ``k``, or of every k.
 
-    A few centres become part of a column expression. More are searched as arrays inside the tasks,
-    a page of them at a time.
+    The centres become part of a column expression, a page of them at a time.
     """
     found = None
     for page in collect_pages(centres.select("k", "segment", *features), ["k", "segment"]):
         sets = _as_sets(page)
-        is_short = len(page) <= MAX_INLINE_CENTRES
-        best = F.array_min(_distances(sets, features)) if is_short else _search_udf(sets)("k", *features)
+        best = F.array_min(_distances(sets, features))
         on_page = _per_set(points, sets).select("k", "account_id", best.alias("nearest"))
         if found is not None:
             both = found.union(on_page).groupBy("k", "account_id")
@@ -130,19 +131,5 @@ def _distances(sets: Mapping[int, Centres], features: Sequence[str] = FEATURES)
     return F.expr(f"CASE k {cases} END" if sets else f"cast(NULL AS array<{_NEAREST_TYPE}>)")
 
 
-def _search_udf(sets: Mapping[int, Centres]) -> Callable[..., Column]:
-    @F.arrow_udf(_NEAREST_TYPE)
-    def search(ks: pa.Array, *coordinates: pa.Array) -> pa.Array:
-        x = np.column_stack(coordinates)
-        distances, segments = np.empty(len(x)), np.empty(len(x), dtype=np.int32)
-        for k, rows in split_by(ks.to_numpy()):
-            place = nearest(x[rows], sets[k].vectors)
-            distances[rows] = np.linalg.norm(x[rows] - sets[k].vectors[place], axis=1)
-            segments[rows] = np.take(sets[k].segments, place)
-        return pa.StructArray.from_arrays([distances, segments], ["distance", "segment"])
-
-    return search
-
-
 def _distance_sql(coordinates: Sequence[str], centre: Iterable[str]) -> str:
     return f"sqrt({' + '.join(f'pow({x} - {c}, 2)' for x, c in zip(coordinates, centre, strict=True))})"

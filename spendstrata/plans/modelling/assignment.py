@@ -66,7 +66,7 @@ def fill_missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each account fits the segments it was given by hand."""
     with _given_silhouettes(spark, data_dir) as scored:
-        return scored
+        return cut_lineage(scored)
 
 
 def silhouette_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,14 @@ def three_kinds_of_spend(count: int, seed: int = 0, spread: float = 0.45) -> lis
     return (baskets[np.arange(count) % 3] * noise).astype(int).tolist()
 
 
+def crowds_with_small_groups(crowd_size: int, spread: float, seed: int) -> list[list[int]]:
+    """Two tight crowds of distinct spends, and eight groups of four between them."""
+    rng = np.random.default_rng(seed)
+    crowds = [rng.normal(centre, spread, (crowd_size, 6)) for centre in ([10, 8, 8, 10, 7, 8], [8, 10, 10, 8, 10, 9])]
+    groups = [rng.normal(rng.normal([9, 9, 9, 9, 8.5, 8.5], 0.5), spread, (4, 6)) for _ in range(8)]
+    return np.rint(np.exp(np.vstack(crowds + groups))).astype(int).tolist()
+
+
 def accounts_of(spends: list[list[int]]) -> list[tuple]:
     return [(2**33 + 7 * i, 2 if i % 3 == 1 else 1, 1 + i % 5 % 3, *row) for i, row in enumerate(spends)]
 
@@ -126,6 +134,13 @@ def export_files() -> dict[str, list[str]]:
         "header_only.csv": [EXPORT_HEADER],
         "lower_case.csv": [EXPORT_HEADER.lower(), good, "junk"],
         "no_header.csv": [good, good],
+        "own_order.csv": [
+            'Milk, "Fresh" ,Region,Channel,Delicassen,Grocery,Frozen,Detergents_Paper',
+            '412.50,.5,3,2,7.,3e4,"+1E-2",-0.0',
+            *(f"{bad},1,1,1,1,1,1,1" for bad in ("1e999", "NaN", "Infinity", "1d", "0x10", ".", "e5", "-0.1")),
+            "1,1,1.0,1,1,1,1,1",
+        ],
+        "name_twice.csv": [EXPORT_HEADER.replace("Milk", "Fresh"), good],
         "fields.csv": [
             EXPORT_HEADER,
             '  "1" , 2,"0000000000003",4  ,5,6,7,"8"',

@@ -94,3 +94,17 @@ def test_profile_stacks_the_accounts_of_the_two_best_counts(spark, data_dir):
         assert own.silhouette.to_numpy() == pytest.approx(brute_force.silhouettes(x, own.cluster)[0], abs=0.02)
         stacked = own.sort_values(["cluster", "silhouette", "account_id"])
         assert stacked.plot_position.tolist() == (np.arange(len(x)) + 10 * (stacked.cluster + 1)).tolist()
+
+
+@pytest.mark.parametrize("n_accounts", [2000, 9000])
+def test_tight_heavy_tailed_small_segments_keep_the_bounds_at_any_size(spark, tmp_path, n_accounts):
+    rng, labels = np.random.default_rng(n_accounts), np.zeros((n_accounts, 3), int)
+    logged = np.log1p(made_up.three_kinds_of_spend(n_accounts, spread=1.0))
+    for segment, rows in enumerate(np.split(np.arange(600), [5, 15, 45, 100, 300]), start=1):
+        logged[rows] = 9 + 0.01 * (segment + rng.standard_t(1.5, (len(rows), 6)).clip(-300, 300))
+        labels[rows] = segment % 2, segment, 1 + segment // 2
+    data_dir = with_segments(tmp_path, np.expm1(logged).round().astype(int).tolist(), labels.tolist())
+    scored = to_pandas(silhouette_per_account(spark, data_dir), "k", "account_id")
+    scored["error"] = scored.silhouette - np.concatenate([exact_scores(data_dir, k)[1] for k in (2, 3, 4)])
+    assert scored.error.abs().max() <= 0.025
+    assert scored.groupby(["k", "segment"]).error.mean().abs().max() <= 0.008
