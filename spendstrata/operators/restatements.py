@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from spendstrata.config import VALUE_COLUMNS
 from spendstrata.operators.scoring import Scorer
 from spendstrata.operators.validation import is_valid, rejected_rows
+from spendstrata.sources.tables import VALUE_FIELDS
 
 # A change's place in its account's history, then what it says.
 _CHANGE = ("effective_at", "restatement_id", "is_closed", *VALUE_COLUMNS)
 
+LEDGER_SCHEMA = (
+    "account_id bigint, in_source boolean, effective_at timestamp_ntz, restatement_id bigint, is_closed boolean, "
+    + VALUE_FIELDS
+)
+
 
 def unusable_changes(feed: DataFrame) -> DataFrame:
     """Each change once that keeps its account open but holds a null or a negative spend."""

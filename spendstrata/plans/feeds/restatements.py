@@ -1,10 +1,11 @@
-"""Jobs that apply the change feed to stored tables. Both can be rerun at any time."""
+"""Jobs that apply the change feed to stored tables. A feed writes only the rows it changes, and may be rerun."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.operators import restatements
 from spendstrata.plans.inputs import raw_spend, saved_scorer, valid_accounts
 from spendstrata.session import cut_lineage, run_together
+from spendstrata.sources.incremental import KeyedTable
 from spendstrata.sources.tables import read_table
 from spendstrata.sources.workspace import Workspace
 
@@ -12,13 +13,15 @@ from spendstrata.sources.workspace import Workspace
 def merge_spend_restatements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored copy of the spend table up to date: upsert restated accounts, remove closed ones."""
     workspace, feed = Workspace(spark, output_dir), read_table(spark, data_dir, "spend_restatements")
-    ledger, _ = run_together(
+    ledger = KeyedTable(workspace, "spend_ledger", restatements.LEDGER_SCHEMA, ["account_id"])
+    latest, *_ = run_together(
         spark,
-        lambda: workspace.read_or_save("spend_ledger", lambda: restatements.as_ledger(raw_spend(spark, data_dir))),
+        lambda: cut_lineage(restatements.latest_changes(feed)),
+        lambda: ledger.start_with(restatements.as_ledger(raw_spend(spark, data_dir))),
         lambda: workspace.write("unusable_restatements", restatements.unusable_changes(feed)),
     )
-    merged = workspace.save("spend_ledger", restatements.apply_changes(ledger, restatements.latest_changes(feed)))
-    return restatements.open_accounts(merged)
+    ledger.upsert(restatements.apply_changes(ledger.look_up(latest), latest))
+    return restatements.open_accounts(ledger.read())
 
 
 def relabel_restated_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,9 +30,15 @@ def relabel_restated_accounts(spark: SparkSession, data_dir: str, output_dir: st
     scorer = saved_scorer(workspace, data_dir)
     original = scorer.score(valid_accounts(spark, data_dir)).select("account_id", "segment")
     rescored = restatements.score_changes(restatements.latest_changes(feed), scorer).select("account_id", "segment")
-    stored, changed = run_together(
-        spark, lambda: workspace.read_or_save("account_labels", lambda: original), lambda: cut_lineage(rescored)
-    )
-    untouched = stored.join(changed, "account_id", "left_anti")
-    workspace.write("account_labels", untouched.unionByName(changed.where("segment IS NOT NULL")))
-    return restatements.label_moves(original, changed)
+    labels = _label_table(workspace)
+    labels.start_with(original)
+    return restatements.label_moves(original, labels.upsert(rescored))
+
+
+def current_labels(workspace: Workspace) -> DataFrame:
+    """``(account_id, segment)`` of all open accounts, as ``relabel_restated_accounts`` keeps them."""
+    return _label_table(workspace).read().where("segment IS NOT NULL")
+
+
+def _label_table(workspace: Workspace) -> KeyedTable:
+    return KeyedTable(workspace, "account_labels", "account_id bigint, segment int", ["account_id"])

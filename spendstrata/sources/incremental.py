@@ -5,19 +5,20 @@ Batch ``b`` writes version ``b + 1`` of a workspace table and builds only on low
 of which readers take one copy, so no row is lost or doubled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendstrata.sources.small import small_table
+from spendstrata.session import cached
+from spendstrata.sources.small import collect_small, small_table
 from spendstrata.sources.workspace import Workspace
 
 BEFORE_FIRST_BATCH = -1
 CHANGES_PER_SNAPSHOT = 16
-MAX_LISTED_DAYS = 1000
 
 
 def added_up(totals: DataFrame, amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,55 +62,103 @@ class BatchTable:
         """Write the previous batch's totals plus ``amounts``."""
         self.write(added_up(self.read_last(before=batch_id), amounts, keys), batch_id)
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, key: str, day: str) -> DataFrame:
-        """Append, once each, the rows whose ``key`` no earlier batch held, and return them.
 
-        Rows with the same key must be equal throughout. A copy then shares its original's ``day``,
-        so only the keys of the batch's own days are read.
-        """
-        unseen = rows.distinct()
-        if self.batches(before=batch_id):
-            seen = self.read_all(before=batch_id)
-            days = [row[0] for row in rows.select(day).distinct().take(MAX_LISTED_DAYS + 1)]
-            if len(days) <= MAX_LISTED_DAYS:
-                seen = seen.where(F.col(day).isin(days))
-            unseen = unseen.join(seen, key, "left_anti")
-        return self.write(unseen, batch_id)
+@dataclass(frozen=True)
+class SeenKeys:
+    """The ``key`` of every row that a stream has taken, in a Parquet table partitioned by the week of its ``day``.
+
+    Rows with the same key must be equal throughout. A copy then shares its original's week, so a batch opens
+    only the weeks that it touches. A replayed batch appends its keys again, which changes no lookup.
+    """
+
+    workspace: Workspace
+    name: str
+    key: str
+    day: str
+
+    @contextmanager
+    def unseen(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Give, once each, the rows whose key no earlier batch held, and note their keys afterwards."""
+        with cached(rows.distinct().join(self.seen_before(rows, batch_id), self.key, "left_anti")) as new:
+            yield new
+            noted = new.select(self.key, F.lit(batch_id).cast("bigint").alias("batch_id"), self._week().alias("week"))
+            noted.hint("rebalance", "week").write.parquet(self.workspace.path(self.name), "append", "week")
+
+    def seen_before(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier keys of the weeks that ``rows`` fall in."""
+        weeks = self.workspace.partitions(self.workspace.path(self.name), "week")
+        touched = weeks.keys() & _values_of(self._week(), rows) if weeks else ()
+        table = BatchTable(self.workspace, self.name, f"{self.key} bigint, batch_id bigint")
+        return table.read_folders([weeks[week] for week in touched]).where(F.col("batch_id") < batch_id)
+
+    def _week(self) -> Column:
+        return F.floor(F.unix_date(self.day) / 7)
 
 
 class KeyedTable:
-    """A table with one current row per key, too large to be rewritten by every batch.
+    """A table with one current row per key, too large to be read or rewritten by every batch.
 
-    A batch writes only its changed rows. Every so often they are folded into a new snapshot.
+    Its snapshot is partitioned by a hash of the key, into as many parts as the session that made it had
+    shuffle partitions. A batch reads only the parts that its keys fall in, and writes only its changed rows.
+    Every so often those are folded into new versions of the parts that they touch.
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str]):
         self._snapshots = BatchTable(workspace, f"{name}/snapshots", schema)
         self._changes = BatchTable(workspace, f"{name}/changes", f"{schema}, batch_id bigint")
-        self._keys = list(keys)
+        self._workspace, self._keys, layout = workspace, list(keys), f"{name}/layout"
+        if not workspace.has(layout):
+            workspace.write_document(layout, "n_parts", workspace.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._n_parts = int(workspace.read_document(layout, "n_parts"))
+        self._part = F.pmod(F.hash(*keys), F.lit(self._n_parts))
 
     def start_with(self, rows: DataFrame) -> None:
         """Write the initial content, unless an earlier run did."""
         if not self._snapshots.batches():
-            self._snapshots.write(rows, BEFORE_FIRST_BATCH)
+            self._write_parts(rows, BEFORE_FIRST_BATCH)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Insert or replace ``rows``, at most one per key, and return them as read back."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Insert or replace ``rows``, at most one per key, by default as a new batch. Returns them as read back."""
+        if batch_id is None:
+            batch_id = max(self._changes.batches(), default=BEFORE_FIRST_BATCH) + 1
         written = self._changes.write(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if len(self._unfolded(before=batch_id + 1)) >= CHANGES_PER_SNAPSHOT:
-            self._snapshots.write(self.read(before=batch_id + 1), batch_id)
+        if len(unfolded := self._unfolded(before=batch_id + 1)) >= CHANGES_PER_SNAPSHOT:
+            touched = _values_of(self._part, self._changes.read_folders(unfolded))
+            self._write_parts(self._read_parts(touched, batch_id + 1), batch_id)
         return written.drop("batch_id")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current when batch ``before`` began."""
-        snapshot, folders = self._snapshots.read_last(before), self._unfolded(before)
-        changes = self._changes.read_folders(folders)
+        return self._read_parts(set(map(str, range(self._n_parts))), before)
+
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the keys in ``wanted`` only."""
+        found = self._read_parts(_values_of(self._part, wanted), before)
+        return found.join(wanted, self._keys, "left_semi").select(*self._snapshots.columns)
+
+    def _read_parts(self, parts: Collection[str], before: int | None) -> DataFrame:
+        """The current rows of ``parts``, and all rows that have changed since the last fold."""
+        newest: dict[str, str] = {}
+        for folder in reversed(self._snapshots.batches(before).values()):
+            if not newest.keys() >= set(parts):
+                newest = self._workspace.partitions(folder, "part") | newest
+        snapshot = self._snapshots.read_folders([newest[part] for part in parts if part in newest])
+        changes = self._changes.read_folders(folders := self._unfolded(before))
         if len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
             changes = changes.withColumn("age", age).where("age = 1")
         changes = changes.select(*snapshot.columns)
         return snapshot.join(changes, self._keys, "left_anti").unionByName(changes).select(*snapshot.columns)
 
+    def _write_parts(self, rows: DataFrame, batch_id: int) -> None:
+        dealt = rows.select(*self._snapshots.columns, self._part.alias("part")).repartition(self._n_parts, *self._keys)
+        self._workspace.write(self._snapshots.name, dealt, batch_id + 1, partitionBy="part")
+
     def _unfolded(self, before: int | None) -> list[str]:
         folded = max(self._snapshots.batches(before), default=BEFORE_FIRST_BATCH)
         return [folder for batch_id, folder in self._changes.batches(before).items() if batch_id > folded]
+
+
+def _values_of(partition: Column, rows: DataFrame) -> set[str]:
+    """The partitions that ``rows`` fall in, as their folders spell them."""
+    return {str(value) for (value,) in collect_small(rows.select(partition).distinct())}

@@ -5,6 +5,6 @@ its result table. Run again with the same ``output_dir``, it goes on where it st
 
 Rows may be redelivered or booked any time later and must still count exactly once, so no job sets
 a watermark. Those on the change feed remember ids and accounts in Spark's state store, on disk. The
-billing feed is too large for that: its lines are booked into a table, in which a batch looks up only
-the days that it touches.
+billing feed is too large for that: its line ids go to a partitioned table, of which a batch opens only
+the weeks that it touches.
 """

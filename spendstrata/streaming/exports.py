@@ -1,9 +1,9 @@
 """Ingesting the depots' CSV exports as they land in a folder.
 
-An export is a file or, if it is large, a folder of ``part-*`` files that each begin with the header.
+An export is a file or, if it is large, a subfolder of ``part-*`` files that each begin with the header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import CODE_COLUMNS, FEATURES
@@ -35,8 +35,7 @@ def ingest_landed_exports(
             rows = accepted.write(exports.accepted_lines(classified), batch_id)
             rejected.write(exports.rejected_lines(classified), batch_id)
         # Totals are kept per export, which then counts once even if its parts come in several batches.
-        export = F.regexp_replace("file_name", "/part-[^/]*$", "").alias("export")
-        added = rows.select(export, *CODE_COLUMNS, F.lit(1).alias("n_rows"), *FEATURES)
+        added = rows.select(_export_of_file(spark, path), *CODE_COLUMNS, F.lit(1).alias("n_rows"), *FEATURES)
         totals.add_totals(added, ["export", *CODE_COLUMNS], batch_id)
 
     landed = exports.stream_export_text(spark, path, files_per_batch)
@@ -46,3 +45,11 @@ def ingest_landed_exports(
         .groupBy(*CODE_COLUMNS)
         .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files"), *(F.sum(n).alias(n) for n in FEATURES))
     )
+
+
+def _export_of_file(spark: SparkSession, landing: str) -> Column:
+    """A part's folder, or else the file itself. A file right in the ``landing`` folder is no part, whatever its name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(landing))
+    depth = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).depth()
+    part_in_subfolder = f"^([^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth + 1},}})/part-[^/]*$"
+    return F.regexp_replace("file_name", part_in_subfolder, "$1").alias("export")

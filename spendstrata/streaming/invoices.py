@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spendstrata.config import FEATURES, SCORING_K
 from spendstrata.operators import invoices
 from spendstrata.plans.inputs import given_segments, saved_scorer
-from spendstrata.session import run_together
-from spendstrata.sources.incremental import BatchTable, KeyedTable, added_up
+from spendstrata.session import cached, run_together
+from spendstrata.sources.incremental import BatchTable, KeyedTable, SeenKeys, added_up
 from spendstrata.sources.tables import stream_table
 from spendstrata.sources.workspace import Workspace
 from spendstrata.streaming.runner import catch_up
@@ -20,7 +20,6 @@ ACCOUNT_YEARS_SCHEMA = "account_id bigint, invoice_year int, n_lines bigint, net
     ", ".join(f"{name} bigint" for name in invoices.CENTS_COLUMNS)
 )
 FAULTS = ("missing", "unknown_category", "negative", "zero", "late")
-CHECKED_SCHEMA = "line_id bigint, booked_date date, " + ", ".join(f"is_{fault} boolean" for fault in FAULTS)
 QUALITY_SCHEMA = (
     "booked_date date, n_lines bigint, n_duplicates bigint, n_missing bigint, n_unknown_category bigint, "
     "n_negative bigint, n_zero bigint, n_late bigint, status string"
@@ -37,21 +36,19 @@ def stream_account_year_segments(
     """Keep each account's spend per year current, with the prototype segment that it implies."""
     workspace, keys = Workspace(spark, output_dir), ["account_id", "invoice_year"]
     scorer = saved_scorer(workspace, data_dir)
-    booked = BatchTable(workspace, "account_year_lines", BOOKED_SCHEMA)
+    booked = _seen_lines(workspace, "account_year_lines")
     years = KeyedTable(workspace, "account_years", ACCOUNT_YEARS_SCHEMA, keys)
 
     def book(deliveries: DataFrame, batch_id: int) -> None:
-        lines = booked.append_unseen(deliveries, batch_id, "line_id", "booked_date")
-        added = invoices.annual_spend(lines).drop("is_valid")
-        touched = lines.select("account_id", F.year("invoiced_at").alias("invoice_year")).distinct()
-        changed = added_up(years.read(before=batch_id).join(touched, keys, "left_semi"), added, keys)
-        scored = scorer.score(changed, invoices.SPEND_FROM_CENTS).withColumns(
-            {
-                "net_cents": F.expr(" + ".join(invoices.CENTS_COLUMNS)),
-                "segment": F.when(invoices.has_no_negative_sum(), F.col("segment")),
-            }
-        )
-        years.upsert(scored, batch_id)
+        with booked.unseen(deliveries, batch_id) as lines, cached(invoices.annual_spend(lines)) as added:
+            changed = added_up(years.look_up(added, before=batch_id), added.drop("is_valid"), keys)
+            scored = scorer.score(changed, invoices.SPEND_FROM_CENTS).withColumns(
+                {
+                    "net_cents": F.expr(" + ".join(invoices.CENTS_COLUMNS)),
+                    "segment": F.when(invoices.has_no_negative_sum(), F.col("segment")),
+                }
+            )
+            years.upsert(scored, batch_id)
 
     feed = _usable_deliveries(spark, data_dir, files_per_batch)
     catch_up(workspace, {"account_years": feed.writeStream.foreachBatch(book)})
@@ -63,21 +60,21 @@ def stream_invoice_quality(
 ) -> DataFrame:
     """Keep a daily count of repeated, incomplete, unknown, negative, zero and late invoice lines."""
     workspace = Workspace(spark, output_dir)
-    checked = BatchTable(workspace, "checked_invoice_lines", CHECKED_SCHEMA)
+    checked = _seen_lines(workspace, "checked_invoice_lines")
     daily = BatchTable(workspace, "daily_invoice_quality", QUALITY_SCHEMA)
 
     def count(deliveries: DataFrame, batch_id: int) -> None:
-        lines = checked.append_unseen(deliveries, batch_id, "line_id", "booked_date")
-        faults = (f"int(is_{fault}) AS n_{fault}" for fault in FAULTS)
-        # Every delivery counts as a repeat, and every new line takes one of those back.
-        added = (
-            lines.selectExpr("booked_date", "1L AS n_lines", "-1L AS n_duplicates", *faults)
-            .unionByName(deliveries.selectExpr("booked_date", "1L AS n_duplicates"), allowMissingColumns=True)
-            .fillna(0)
-        )
-        totals = added_up(daily.read_last(before=batch_id), added, ["booked_date"])
-        status = F.expr("if(n_duplicates + n_missing + n_negative + n_zero > 0, 'WARNING', 'OK')")
-        daily.write(totals.withColumn("status", status), batch_id)
+        with checked.unseen(deliveries, batch_id) as lines:
+            faults = (f"int(is_{fault}) AS n_{fault}" for fault in FAULTS)
+            # Every delivery counts as a repeat, and every new line takes one of those back.
+            added = (
+                lines.selectExpr("booked_date", "1L AS n_lines", "-1L AS n_duplicates", *faults)
+                .unionByName(deliveries.selectExpr("booked_date", "1L AS n_duplicates"), allowMissingColumns=True)
+                .fillna(0)
+            )
+            totals = added_up(daily.read_last(before=batch_id), added, ["booked_date"])
+            status = F.expr("if(n_duplicates + n_missing + n_negative + n_zero > 0, 'WARNING', 'OK')")
+            daily.write(totals.withColumn("status", status), batch_id)
 
     feed = stream_table(spark, data_dir, "invoice_lines", files_per_batch).select(
         "line_id",
@@ -97,32 +94,36 @@ def stream_weekly_segment_spend(
 ) -> DataFrame:
     """Keep weekly spend per hand-given segment and category, with late lines totalled and listed apart."""
     workspace, segments = Workspace(spark, output_dir), given_segments(spark, data_dir, SCORING_K)
-    booked = BatchTable(workspace, "weekly_spend_lines", BOOKED_SCHEMA)
+    booked = _seen_lines(workspace, "weekly_spend_lines")
     late_lines = BatchTable(workspace, "late_invoice_lines", BOOKED_SCHEMA)
     totals = BatchTable(workspace, "weekly_segment_spend", WEEKLY_SCHEMA)
 
     def book(deliveries: DataFrame, batch_id: int) -> None:
-        lines = booked.append_unseen(deliveries, batch_id, "line_id", "booked_date")
-        # Summed per account first, so that a busy account reaches the join as a few rows.
-        week_start = F.trunc(F.to_date("invoiced_at"), "week").alias("week_start")
-        per_account = lines.groupBy("account_id", week_start, "feature").agg(
-            F.expr("count_if(NOT is_late) AS n_lines"),
-            F.expr("sum(if(is_late, 0, amount_cents)) AS net_cents"),
-            F.expr("count_if(is_late) AS n_late_lines"),
-            F.expr("sum(if(is_late, amount_cents, 0)) AS late_cents"),
-        )
-        added = per_account.join(segments, "account_id").drop("account_id")
-        run_together(
-            spark,
-            lambda: totals.add_totals(added, ["week_start", "segment", "feature"], batch_id),
-            lambda: late_lines.write(lines.where("is_late"), batch_id),
-        )
+        with booked.unseen(deliveries, batch_id) as lines:
+            # Summed per account first, so that a busy account reaches the join as a few rows.
+            week_start = F.trunc(F.to_date("invoiced_at"), "week").alias("week_start")
+            per_account = lines.groupBy("account_id", week_start, "feature").agg(
+                F.expr("count_if(NOT is_late) AS n_lines"),
+                F.expr("sum(if(is_late, 0, amount_cents)) AS net_cents"),
+                F.expr("count_if(is_late) AS n_late_lines"),
+                F.expr("sum(if(is_late, amount_cents, 0)) AS late_cents"),
+            )
+            added = per_account.join(segments, "account_id").drop("account_id")
+            run_together(
+                spark,
+                lambda: totals.add_totals(added, ["week_start", "segment", "feature"], batch_id),
+                lambda: late_lines.write(lines.where("is_late"), batch_id),
+            )
 
     feed = _usable_deliveries(spark, data_dir, files_per_batch)
     catch_up(workspace, {totals.name: feed.writeStream.foreachBatch(book)})
     return totals.read_last()
 
 
+def _seen_lines(workspace: Workspace, name: str) -> SeenKeys:
+    return SeenKeys(workspace, name, "line_id", "booked_date")
+
+
 def _usable_deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     """The stream of usable lines with the columns of ``BOOKED_SCHEMA``, redeliveries included."""
     booking = F.to_date("booked_at").alias("booked_date"), invoices.is_late().alias("is_late")

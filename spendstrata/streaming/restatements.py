@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
-from spendstrata.functions.centres import centroids, point_moments
+from spendstrata.functions.centres import centroids
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.statistics import MEAN, POPULATION_STD
 from spendstrata.operators import restatements
@@ -13,7 +13,6 @@ from spendstrata.operators.clustering.kmeans import converge_from
 from spendstrata.operators.clustering.points import Points
 from spendstrata.operators.reshape import summarize
 from spendstrata.plans.inputs import saved_scaler, saved_scorer, valid_accounts
-from spendstrata.session import cut_lineage
 from spendstrata.sources.incremental import BEFORE_FIRST_BATCH, BatchTable, KeyedTable
 from spendstrata.sources.small import collect_small, small_table
 from spendstrata.sources.tables import SPEND_FIELDS, stream_table
@@ -26,6 +25,10 @@ DRIFT_SCHEMA = (
     "month_start date, feature string, n_records bigint, mean_z double, std_z double, min_z double, max_z double"
 )
 CENTRES_SCHEMA = f"segment int, n_records bigint, {double_fields(FEATURES)}"
+GRID_SCHEMA = f"cell bigint, n_records bigint, {double_fields(FEATURES)}"
+
+# The side of a grid cell, in standard deviations.
+GRID_WIDTH = 0.25
 
 
 def stream_score_restatements(
@@ -64,7 +67,7 @@ def stream_current_segments(
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         new = accounts.upsert(changes, batch_id)
-        old = accounts.read(before=batch_id).join(new, "account_id", "left_semi")
+        old = accounts.look_up(new, before=batch_id)
         totals.add_totals(_contributions(new, 1).union(_contributions(old, -1)), ["segment"], batch_id)
 
     latest = restatements.latest_changes(stream_table(spark, data_dir, "spend_restatements", files_per_batch))
@@ -114,30 +117,33 @@ def stream_update_centres(
 ) -> DataFrame:
     """Keep the prototype centres fitted to the spend records as they arrive.
 
-    Each centre is the mean of all records it has absorbed. A batch is divided among the centres by
-    Lloyd iterations in which earlier records keep their weight and their centre.
+    Records are summed per cell of a fine grid, which forgets the order they came in and stops growing once
+    the cells are taken. After each batch the centres converge on all cells, both from where they were and from
+    the baskets, and the tighter outcome is kept. So no record is tied to the centre that first took it.
     """
     workspace = Workspace(spark, output_dir)
     scorer = saved_scorer(workspace, data_dir)
     table = BatchTable(workspace, "learned_centres", CENTRES_SCHEMA)
+    grid = BatchTable(workspace, "record_grid", GRID_SCHEMA)
 
     def save(counts: list[int], vectors: np.ndarray, batch_id: int) -> None:
         rows = [(segment, count, *vector) for segment, count, vector in zip(scorer.centres.segments, counts, vectors)]
         table.write(small_table(spark, rows, CENTRES_SCHEMA), batch_id)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        records = cut_lineage(batch)
-        if records.isEmpty():
-            return
-        saved = np.array(sorted(collect_small(table.read_last(before=batch_id))))
-        counts, vectors = saved[:, 1:2], saved[:, 2:]
-        with Points.of(records, id_column="restatement_id") as points:
-            (model,) = converge_from(points, [vectors], settings, absorbed=counts * point_moments(vectors))
+        grid.add_totals(batch, ["cell"], batch_id)
+        saved = np.array(sorted(collect_small(table.read_last(before=batch_id))))[:, 2:]
+        means = [f"{name} / n_records" for name in FEATURES]
+        with Points.of(grid.read_last(before=batch_id + 1), means, "cell", labels=["n_records"]) as cells:
+            models = converge_from(cells, [scorer.centres.vectors, saved], settings, weighted=True)
+        model = min(models, key=lambda own: own.inertia)
         save(model.sizes, centroids(model.moments, if_empty=model.centres), batch_id)
 
     if not table.batches():
         save([0] * len(scorer.centres.segments), scorer.centres.vectors, BEFORE_FIRST_BATCH)
     records = restatements.spend_records(stream_table(spark, data_dir, "spend_restatements", files_per_batch))
-    scaled = scorer.scaler.transform(records).select("restatement_id", *FEATURES)
+    # A cell never straddles two baskets, so the first iteration from them is exact.
+    cell = F.xxhash64("segment", *(F.floor(F.col(name) / GRID_WIDTH) for name in FEATURES)).alias("cell")
+    scaled = scorer.scaler.transform(scorer.score(records)).select(cell, F.lit(1).alias("n_records"), *FEATURES)
     catch_up(workspace, {table.name: scaled.writeStream.foreachBatch(learn)})
     return table.read_last()

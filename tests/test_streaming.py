@@ -1,6 +1,7 @@
 """Streams reach the result of one batch over all rows, however the rows arrive and wherever a run stops."""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from spendstrata.jobs import jobs
 from spendstrata.sources import incremental
 from spendstrata.sources.exports import EXPORT_HEADER
-from spendstrata.sources.incremental import BatchTable, KeyedTable
+from spendstrata.sources.incremental import BatchTable, KeyedTable, SeenKeys
 from spendstrata.sources.small import small_table
 from spendstrata.sources.workspace import Workspace
 from spendstrata.statements import statements, with_shared_views
@@ -105,6 +106,18 @@ def test_centres_learn_each_record_once_and_end_near_the_batch_fit(spark, small_
     assert brute_force.cost(x, learned[SPENDS].to_numpy()) <= 1.05 * brute_force.cost(x, converged)
 
 
+def test_centres_end_near_the_batch_fit_when_records_arrive_sorted(spark, medium_dir, tmp_path):
+    arriving_in_thirds(medium_dir, "spend_restatements", tmp_path)
+    feed = pq.read_table(f"{medium_dir}/spend_restatements.parquet").sort_by("grocery")
+    for number, places in enumerate(np.array_split(np.arange(len(feed)), 4)):
+        pq.write_table(feed.take(places), tmp_path / "spend_restatements.parquet" / f"part-{number}.parquet")
+    learned = to_pandas(restatements.stream_update_centres(spark, tmp_path, files_per_batch=1), "segment")
+    records = run_sql(with_shared_views("SELECT * FROM usable_changes WHERE NOT is_closed"), medium_dir).to_pandas()
+    x, baskets = brute_force.scaled(medium_dir, records), brute_force.read(medium_dir, "segment_prototypes")
+    converged, _ = brute_force.lloyd(x, brute_force.scaled(medium_dir, baskets.query("k == 3")))
+    assert brute_force.cost(x, learned[SPENDS].to_numpy()) <= 1.01 * brute_force.cost(x, converged)
+
+
 def test_landed_files_are_taken_once_each(spark, odd_dir, tmp_path):
     files, landing = made_up.export_files(), tmp_path / "landing"
     arrivals = iter([["plain.csv"], ["fields.csv"], files.keys() - {"plain.csv", "fields.csv"}])
@@ -132,12 +145,12 @@ def test_landed_files_are_taken_once_each(spark, odd_dir, tmp_path):
     assert sorted(outcomes) == sorted(zip(lines.file_name, lines.line_no, lines.outcome))
 
 
-def test_an_export_in_parts_counts_as_one_file(spark, tmp_path):
+def test_only_parts_in_a_subfolder_count_as_one_file(spark, tmp_path):
     (tmp_path / "landing" / "large").mkdir(parents=True)
-    for name in ("small.csv", "large/part-0.csv", "large/part-1.csv"):
+    for name in ("part-north.csv", "part-south.csv", "large/part-0.csv", "large/part-1.csv"):
         (tmp_path / "landing" / name).write_text(f"{EXPORT_HEADER}\n1,3,10,20,30,40,50,60\n")
-    totals = exports.ingest_landed_exports(spark, f"{tmp_path}/landing", files_per_batch=1)
-    assert totals.collect() == [(1, 3, 3, 2, 30, 60, 90, 120, 150, 180)]
+    totals = exports.ingest_landed_exports(spark, f"{tmp_path}/landing", files_per_batch=3)
+    assert totals.collect() == [(1, 3, 4, 3, 40, 80, 120, 160, 200, 240)]
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark, tmp_path, monkeypatch):
@@ -150,3 +163,26 @@ def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark
         states.append(states[-1] | changes)
     assert len(workspace.versions("table/snapshots")) == 2
     assert [sorted(table.read(before).collect()) for before in range(6)] == [sorted(own.items()) for own in states]
+
+
+def test_after_twenty_batches_a_small_one_touches_only_its_own_parts(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path)
+    table, seen = KeyedTable(workspace, "table", "key bigint, value bigint", ["key"]), SeenKeys(workspace, "seen", "key", "day")
+    table.start_with(spark.range(1000).selectExpr("id AS key", "0L AS value"))
+
+    def weekly_rows(*weeks: int) -> DataFrame:
+        return small_table(spark, [(week, date(2024, 1, 1) + timedelta(weeks=week)) for week in weeks], "key bigint, day date")
+
+    for batch_id in range(20):
+        table.upsert(small_table(spark, [(7, batch_id)], "key bigint, value bigint"), batch_id)
+        with seen.unseen(weekly_rows(batch_id), batch_id):
+            pass
+
+    first, folded = (list(Path(folder).glob("part=*")) for folder in workspace.versions("table/snapshots").values())
+    assert (len(first), len(folded)) == (8, 1)
+    for key, value in ((7, 19), (500, 0)):
+        found = table.look_up(small_table(spark, [(key,)], "key bigint"))
+        assert found.collect() == [(key, value)] and sum("/snapshots/" in name for name in found.inputFiles()) == 1
+    assert len(seen.seen_before(weekly_rows(3, 20), 20).inputFiles()) == 1
+    with seen.unseen(weekly_rows(3, 20, 20), 20) as new:
+        assert [row.key for row in new.collect()] == [20]
