@@ -24,8 +24,10 @@ JOB_MODULES = (
     "plans.profiling.projection",
     "plans.profiling.interpretation",
     "plans.reporting.manifest",
+    "plans.reporting.saved_run",
     "plans.feeds.invoices",
     "plans.feeds.restatements",
+    "plans.feeds.retraining",
     "streaming.exports",
     "streaming.invoices",
     "streaming.restatements",

@@ -38,6 +38,23 @@ def adjusted_rand_index(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def best_matching(shared: np.ndarray) -> list[int]:
+    """Give each column of a square table of counts its own row, so that their cells sum to the most.
+
+    Columns are settled in turn, keeping for each set of rows taken so far only the best way to take them.
+    """
+    best: dict[frozenset[int], tuple[int, list[int]]] = {frozenset(): (0, [])}
+    for column in shared.T.tolist():
+        options = [
+            (lost - count, [*rows, row])
+            for taken, (lost, rows) in best.items()
+            for row, count in enumerate(column)
+            if row not in taken
+        ]
+        best = {frozenset(rows): (lost, rows) for lost, rows in sorted(options, reverse=True)}
+    return best[frozenset(range(len(shared)))][1]
+
+
 def compare_labelings(points: Points, labeler: Labeler, pairs: Sequence[tuple[int, int]]) -> dict[tuple[int, int], Row]:
     """Give ``n_accounts`` and ``ari`` for ``pairs`` of cluster labelings, all in one pass.
 

@@ -1,10 +1,12 @@
 """Choosing the number of segments, and the record of that decision."""
 
+from contextlib import ExitStack
 from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
@@ -29,14 +31,6 @@ CANDIDATE_FIELDS = (
     "k int, inertia double, silhouette double, seed_mean_ari double, bootstrap_mean_ari double, "
     "stable boolean, selected boolean"
 )
-DECISION_SCHEMA = f"""
-    selected_k int, is_fallback boolean, rule string, reason string,
-    candidates array<struct<{CANDIDATE_FIELDS}>>,
-    ward_cross_check struct<best_k int, best_silhouette double>,
-    features struct<n_accounts bigint, fingerprint string>,
-    settings struct<seed bigint, n_starts int, max_iterations int, tolerance double, sweep_ks array<int>,
-                    candidate_ks array<int>, stability_seeds array<bigint>, n_bootstraps int,
-                    stability_threshold double>"""
 
 
 class Evidence(NamedTuple):
@@ -50,9 +44,22 @@ class Evidence(NamedTuple):
     candidate_centroids: DataFrame
 
 
-def gather_evidence(points: Points, settings: Settings = DEFAULTS) -> Evidence:
-    """Run both sweeps and both stability checks, sharing one cell summary and one batch of fits."""
-    cells = build_cells(points, settings.n_bootstraps)
+class Groundwork(ExitStack):
+    """The cached ``points()`` of scaled features, their ``cells()`` and their ``hierarchy()``.
+
+    Each is built once, when first called, so a selection and its charts share them. Leaving the context frees them.
+    """
+
+    def __init__(self, scaled: DataFrame, settings: Settings = DEFAULTS):
+        super().__init__()
+        self.points = once(lambda: self.enter_context(Points.of(scaled)))
+        self.cells = once(lambda: build_cells(self.points(), settings.seed, settings.n_bootstraps))
+        self.hierarchy = once(lambda: hierarchy_of(self.points(), self.cells()))
+
+
+def gather_evidence(groundwork: Groundwork, settings: Settings = DEFAULTS) -> Evidence:
+    """Run both sweeps and both stability checks, with all fits in one batch."""
+    points, cells = groundwork.points(), groundwork.cells()
     sweep, candidates = ([Fit(k, settings.seed) for k in ks] for ks in (settings.sweep_ks, settings.candidate_ks))
     pairs = seed_pairs(settings) + bootstrap_pairs(settings)
     models = once(lambda: fit_kmeans(points, sweep + fits_of(pairs), settings, cells))
@@ -60,7 +67,7 @@ def gather_evidence(points: Points, settings: Settings = DEFAULTS) -> Evidence:
     kmeans, ward, summary = run_together(
         points.spark,
         lambda: score_kmeans(points, cells, {fit: models()[fit] for fit in sweep}),
-        lambda: score_ward(points, hierarchy_of(points, cells), settings.sweep_ks),
+        lambda: score_ward(points, groundwork.hierarchy(), settings.sweep_ks),
         lambda: summarize_stability(runs(), settings),
     )
     centroids = centroid_table(points.spark, {fit: models()[fit] for fit in candidates})
@@ -72,17 +79,22 @@ def decide(
 ) -> dict:
     """Pick the stable candidate with the best silhouette, or the best of all if none is stable.
 
-    Returns the fields of ``DECISION_SCHEMA`` except ``features`` and ``settings``.
+    A count without a silhouette, or without runs of either check, does not compete. Returns a JSON record.
     """
     means = stability.groupBy("k").agg(
         F.expr(f"max(mean_ari) FILTER (WHERE validation = '{SEED_CHECK}') AS seed_mean_ari"),
         F.expr(f"max(mean_ari) FILTER (WHERE validation = '{BOOTSTRAP_CHECK}') AS bootstrap_mean_ari"),
+        F.expr(f"max(std_ari / sqrt(n_runs)) FILTER (WHERE validation = '{BOOTSTRAP_CHECK}')").alias(
+            "bootstrap_standard_error"
+        ),
     )
     ranked = collect_small(
         kmeans_scores.select("k", "inertia", "silhouette")
         .join(means, "k")
-        .dropna()
-        .withColumn("stable", F.least("seed_mean_ari", "bootstrap_mean_ari") >= settings.stability_threshold)
+        .dropna(subset=["silhouette", "seed_mean_ari", "bootstrap_mean_ari"])
+        .withColumn("seed_pass", F.col("seed_mean_ari") >= settings.stability_threshold)
+        .withColumn("bootstrap_pass", F.col("bootstrap_mean_ari") >= settings.stability_threshold)
+        .withColumn("stable", F.expr("seed_pass AND bootstrap_pass"))
         .orderBy(F.desc("stable"), F.desc("silhouette"), "k")
     )
     if not ranked:
@@ -97,6 +109,7 @@ def decide(
         ),
         "reason": _reason(winner, ward),
         "candidates": [{**row.asDict(), "selected": row is winner} for row in sorted(ranked)],
+        "stable_candidates": sorted(row.k for row in ranked if row.stable),
         "ward_cross_check": ward and {"best_k": ward.k, "best_silhouette": ward.silhouette},
     }
 
@@ -109,8 +122,9 @@ def recorded_settings(settings: Settings) -> dict:
 def candidate_table(spark: SparkSession, decision: dict) -> DataFrame:
     """A decision as one row per candidate count."""
     ward = decision["ward_cross_check"] or {}
+    names = StructType.fromDDL(CANDIDATE_FIELDS).names
     rows = [
-        (*candidate.values(), decision["is_fallback"], ward.get("best_k"), ward.get("best_silhouette"))
+        (*map(candidate.get, names), decision["is_fallback"], ward.get("best_k"), ward.get("best_silhouette"))
         for candidate in decision["candidates"]
     ]
     return small_table(

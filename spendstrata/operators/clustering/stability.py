@@ -21,6 +21,7 @@ from spendstrata.sources.small import collect_small, small_table
 
 SEED_CHECK = "Seed-variation"
 BOOTSTRAP_CHECK = "Bootstrap"
+CHECKS = (SEED_CHECK, BOOTSTRAP_CHECK)
 
 # A bootstrap counts only if it leaves out at least this many accounts per cluster.
 MIN_OUT_OF_BAG_PER_CLUSTER = 2
@@ -87,12 +88,12 @@ def measure_stability(points: Points, models: Mapping[Fit, Model], pairs: list[t
 
 
 def summarize_stability(runs: StabilityRuns, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per candidate count and check; a count is stable if both means reach the threshold."""
+    """One row per candidate count and check that has runs; a count is stable if both means reach the threshold."""
     indexes = runs.seeds.select("k", F.lit(SEED_CHECK).alias("validation"), "ari").union(
         runs.bootstraps.select("k", F.lit(BOOTSTRAP_CHECK), "ari_vs_baseline")
     )
     threshold = settings.stability_threshold
-    is_stable = F.min("mean_ari").over(Window.partitionBy("k")) >= threshold
+    is_stable = F.count_if(F.col("mean_ari") >= threshold).over(Window.partitionBy("k")) == len(CHECKS)
     summary = summarize_agreement(indexes.coalesce(1), ["k", "validation"], threshold).withColumns(
         {
             "threshold": F.lit(threshold),
@@ -100,11 +101,15 @@ def summarize_stability(runs: StabilityRuns, settings: Settings = DEFAULTS) -> D
             "verdict": F.when(is_stable, "STABLE").otherwise("NOT STABLE"),
         }
     )
-    rows = collect_small(summary.drop("n_indexes"))
-    expected = {(k, check) for k in settings.candidate_ks for check in (SEED_CHECK, BOOTSTRAP_CHECK)}
-    if missing := expected - {(row.k, row.validation) for row in rows}:
-        raise DataError(f"These stability checks have no runs to summarize: {sorted(missing)}.")
-    return small_table(indexes.sparkSession, rows, SUMMARY_SCHEMA)
+    return small_table(indexes.sparkSession, collect_small(summary.drop("n_indexes")), SUMMARY_SCHEMA)
+
+
+def require_complete(summary: DataFrame, candidate_ks: Sequence[int]) -> DataFrame:
+    """Return a stability summary if it has both checks of every count, without nulls; fail otherwise."""
+    complete = {(row.k, row.validation) for row in collect_small(summary) if None not in tuple(row)}
+    if lacking := {(k, check) for k in candidate_ks for check in CHECKS} - complete:
+        raise DataError(f"These stability checks have no runs, or too few runs, to summarize: {sorted(lacking)}.")
+    return summary
 
 
 def membership_confidence(points: Points, models: Mapping[Fit, Model], settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import FEATURES, STRONG_CORRELATION, VIF_LEVELS
+from spendstrata.errors import DataError
 from spendstrata.functions.columns import level
 from spendstrata.sources.small import small_table
 
@@ -50,7 +51,9 @@ class Covariance:
 
 
 def measure_covariance(frame: DataFrame, features: Sequence[str] = FEATURES) -> Covariance:
-    """The covariance of non-null 32-bit integer columns."""
+    """The covariance of non-null columns: exact for 32-bit integers, else to the precision of doubles."""
+    if any(kind != "int" for name, kind in frame.dtypes if name in features):
+        return _covariance_of_doubles(frame, features)
     factors = ("1", *features)
     products = {f"p{n}": f"bigint({a}) * {b}" for n, (a, b) in enumerate(combinations_with_replacement(factors, 2))}
     multiplied = frame.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in products.items()))
@@ -61,6 +64,19 @@ def measure_covariance(frame: DataFrame, features: Sequence[str] = FEATURES) ->
     return Covariance(tuple(features), means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:]))
 
 
+def _covariance_of_doubles(frame: DataFrame, features: Sequence[str]) -> Covariance:
+    entries = (
+        f"if(min({a}) < max({a}) AND min({b}) < max({b}), covar_pop({a}, {b}), 0)"
+        for a, b in combinations_with_replacement(features, 2)
+    )
+    found = frame.selectExpr(*entries).first()
+    if not all(map(math.isfinite, found)):
+        raise DataError("Some spends are so large that their squares overflow.")
+    upper, matrix = np.triu_indices(len(features)), np.empty((len(features), len(features)), dtype=object)
+    matrix[upper] = matrix.T[upper] = list(map(Fraction, found))
+    return Covariance(tuple(features), matrix)
+
+
 def correlation_pairs(spark: SparkSession, covariance: Covariance) -> DataFrame:
     """Every pair of features with its correlation, flagged if strong."""
     pairs = combinations(enumerate(covariance.features), 2)

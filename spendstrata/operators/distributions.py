@@ -27,11 +27,13 @@ MEAN_RESOLUTION = 1e-9
 def feature_summary(statistics: SpendStatistics) -> DataFrame:
     """Centre, spread and extremes of each feature's raw spend, and the feature it correlates with most."""
     closest = closest_features(statistics.accounts.sparkSession, statistics.covariance())
+    spend_type = statistics.accounts.schema[statistics.features[0]].dataType
+    low, high = F.col("low").cast(spend_type), F.col("high").cast(spend_type)
     return (
         statistics.moments()
         .where("stage = 'raw'")
         .join(statistics.quartiles(), "feature", "left")
-        .selectExpr("feature", "n_accounts", "mean", "std", "int(low) AS min_value", "median", "int(high) AS max_value")
+        .select("feature", "n_accounts", "mean", "std", low.alias("min_value"), "median", high.alias("max_value"))
         .join(closest, "feature")
     )
 

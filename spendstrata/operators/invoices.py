@@ -5,6 +5,7 @@ and summed per account, both of which Spark starts inside each task, before any
 """
 
 from collections.abc import Mapping
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,3 +114,30 @@ def order_frequency(usable: DataFrame, labels: DataFrame, label_columns: Mapping
             F.expr("max(n_lines) / sum(n_lines) AS top_line_share"),
         )
     )
+
+
+def bundle_lift(deliveries: DataFrame, labels: DataFrame, label_columns: Mapping[int, str]) -> DataFrame:
+    """Per segment and pair of features, how much more often than by chance an order holds both.
+
+    An order is what an account buys on one day, kept as one bit per feature. Redeliveries set no further bit,
+    so the lines need not be made distinct, and an account meets its labels as a single row of counts.
+    """
+    bits = {name: 1 << place for place, name in enumerate(FEATURES)}
+    pairs = {f"{a}_{b}": (a, b) for a, b in combinations(FEATURES, 2)}
+    masks = bits | {pair: bits[a] | bits[b] for pair, (a, b) in pairs.items()}
+    bit = " ".join(f"WHEN '{name}' THEN {value}" for name, value in bits.items())
+    accounts = (
+        deliveries.where("amount_cents > 0")
+        .groupBy("account_id", F.to_date("invoiced_at"))
+        .agg(F.expr(f"bit_or(CASE feature {bit} END) AS held"))
+        .groupBy("account_id")
+        .agg(F.count("*").alias("n"), *(F.expr(f"count_if(held & {m} = {m}) AS {name}") for name, m in masks.items()))
+    )
+    segments = as_members(accounts.join(labels, "account_id"), label_columns).groupBy(*SEGMENT)
+    cells = ", ".join(
+        f"('{a}' AS feature_a, '{b}' AS feature_b, sum(n) AS n_orders, sum({a}) AS n_a, sum({b}) AS n_b, "
+        f"sum({pair}) AS n_both, count_if({pair} > 0) AS n_accounts_both)"
+        for pair, (a, b) in pairs.items()
+    )
+    counted = segments.agg(F.expr(f"array({cells}) AS cells")).select(*SEGMENT, F.inline("cells"))
+    return counted.withColumn("lift", F.expr("try_divide(double(n_both) * n_orders, double(n_a) * n_b)"))

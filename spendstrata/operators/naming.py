@@ -26,12 +26,17 @@ OTHER_ACTION_CODE = "top_category_offers"
 OTHER_ACTION = "Aim offers at %s and %s"
 
 
-def characterize(sums: DataFrame) -> DataFrame:
-    """From ``segment_sums``, one row per segment with its leading features, channel, value, name and action."""
+def characterize(sums: DataFrame, fitted: bool = False) -> DataFrame:
+    """From ``segment_sums``, one row per segment with its leading features, channel, value, name and action.
+
+    Hand-given segments are named by their profile as printed, and not at all without a known channel. Every
+    ``fitted`` cluster needs a name: its means are ranked unrounded, and no known channel counts as a tie.
+    """
     means = {name: MEAN_SPEND.format(name) for name in FEATURES}
     # Both arrays are sorted from the largest, with the earlier feature or the lower code first on ties.
     spends = ", ".join(
-        f"struct({mean} AS mean, {-place} AS precedence, '{name}' AS name)"
+        f"struct({f'sum({name})' if fitted else mean} AS amount, {-place} AS precedence, "
+        f"{mean} AS mean, '{name}' AS name)"
         for place, (name, mean) in enumerate(means.items())
     )
     channels = ", ".join(
@@ -52,7 +57,7 @@ def characterize(sums: DataFrame) -> DataFrame:
             "second_feature": F.expr("spends[1].name"),
             "first_mean": F.expr("double(spends[0].mean)"),
             "second_mean": F.expr("double(spends[1].mean)"),
-            "majority_channel": F.expr("if(n_with_channel > 0, channels[0].name, NULL)"),
+            "majority_channel": F.expr(f"if({fitted} OR n_with_channel > 0, channels[0].name, NULL)"),
             "majority_pct": percentage(F.expr("channels[0].n"), F.col("n_with_channel")),
         }
     ).drop("spends", "channels", "n_with_channel")
@@ -78,7 +83,7 @@ def with_narratives(segments: DataFrame) -> DataFrame:
     """Add an ``interpretation``, an ``implication`` and a ``hypothesis`` to characterized segments."""
     first, second = feature_title("first_feature"), feature_title("second_feature")
     channel_mix = F.when(
-        F.col("majority_channel").isNotNull(),
+        F.col("majority_pct").isNotNull(),
         F.format_string(" %.1f%% of those with a known channel are %s.", "majority_pct", "majority_channel"),
     )
     relative_value = F.when(

@@ -12,7 +12,7 @@ from spendstrata.config import FEATURES, FENCE_IQRS
 from spendstrata.functions.columns import double_sql, percentage
 from spendstrata.operators.frequencies import SpendStatistics
 from spendstrata.operators.ordering import QUARTILES, Scale, unchanged
-from spendstrata.operators.reshape import summarize
+from spendstrata.operators.reshape import melt, summarize
 from spendstrata.operators.scaling import Scaler
 from spendstrata.sources.small import collect_small, small_table
 
@@ -88,6 +88,28 @@ def outlying_values(statistics: SpendStatistics) -> DataFrame:
     )
 
 
+def scaled_outlying_values(statistics: SpendStatistics, scaler: Scaler) -> DataFrame:
+    """The points of the scaled box plots, each telling whether its raw spend is an outlier too."""
+    bounds = ["feature_no", "lower_bound", "upper_bound"]
+    raw = with_fences(statistics.quartiles()).select(bounds).toDF("feature_no", "raw_lower", "raw_upper")
+    fences = with_fences(statistics.quartiles(scaler.scale_value)).select("feature", *bounds).join(raw, "feature_no")
+    return (
+        melt(statistics.accounts, statistics.features, ["account_id"])
+        .withColumn("z", scaler.scale_value(F.col("value").cast("double")))
+        .join(F.broadcast(fences), "feature_no")
+        .where("z NOT BETWEEN lower_bound AND upper_bound")
+        .selectExpr(
+            "account_id",
+            "feature",
+            "value AS spend",
+            "z",
+            "if(z < lower_bound, 'low', 'high') AS side",
+            "if(z < lower_bound, lower_bound, upper_bound) AS fence",
+            "value NOT BETWEEN raw_lower AND raw_upper AS is_raw_outlier",
+        )
+    )
+
+
 def quartile_sketch(frame: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[str] = ()) -> DataFrame:
     """Estimate quartiles in one pass with a mergeable, randomized sketch per group and feature."""
     sketch = f"kll_sketch_agg_bigint({{0}}, {QUANTILE_SKETCH_SIZE})"

@@ -19,7 +19,7 @@ from spendstrata.session import cut_lineage
 SEGMENT = ["k", "segment"]
 
 # A mean over ``segment_sums``, as a decimal with one place, so that sums of means are exact.
-MEAN_SPEND = "cast(bround(sum({0}) / sum(n), 1) AS decimal(12, 1))"
+MEAN_SPEND = "cast(bround(sum({0}) / sum(n), 1) AS decimal(28, 1))"
 
 
 def by_segmentation(labelled: DataFrame, label_columns: Mapping[int, str]) -> DataFrame:

@@ -58,3 +58,10 @@ def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk buyers: every account and spend category outside the outlier fences."""
     return outliers.outlying_values(spend_statistics(spark, data_dir))
+
+
+def scaled_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outliers that remain after logging and scaling, and whether they were outliers before."""
+    statistics = spend_statistics(spark, data_dir)
+    _, scaler = run_together(spark, statistics.quartiles, lambda: fit_scaler(statistics.accounts))
+    return outliers.scaled_outlying_values(statistics, scaler)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, FEATURES, SCORING_K, Settings
-from spendstrata.operators import invoices, trends
+from spendstrata.operators import history, invoices, trends
 from spendstrata.operators.clustering.grouped import cluster_groups
 from spendstrata.operators.joins import attach_lookup
 from spendstrata.operators.scaling import fit_scaler, standardize_within
@@ -71,3 +71,18 @@ def segment_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_order_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each segment's accounts order, and which account has the most invoice lines."""
     return invoices.order_frequency(usable_invoice_lines(spark, data_dir), given_labels(spark, data_dir), GIVEN_LABELS)
+
+
+def segment_bundle_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test bundling ideas on invoices: which categories each segment orders together more often than by chance."""
+    deliveries = invoices.usable_deliveries(read_table(spark, data_dir, "invoice_lines"))
+    return invoices.bundle_lift(deliveries, given_labels(spark, data_dir), GIVEN_LABELS)
+
+
+def revenue_by_segment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every account's segment history, and credit each sale to the segment its account was in at the time."""
+    workspace, accounts = Workspace(spark, output_dir), valid_accounts(spark, data_dir)
+    scorer = Scorer.from_baskets(fit_scaler(accounts), prototypes(spark, data_dir), SCORING_K)
+    periods = history.segment_periods(accounts, read_table(spark, data_dir, "spend_restatements"), scorer)
+    revenue = history.monthly_revenue(usable_invoice_lines(spark, data_dir), workspace.save("segment_history", periods))
+    return workspace.save("monthly_segment_revenue", revenue)

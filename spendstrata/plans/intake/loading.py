@@ -1,5 +1,6 @@
 """Jobs that load, snapshot and gate spend tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,14 @@ def ingest_spend_files(
     return write_ingested(export_lines(spark, data_dir), Workspace(spark, output_dir), strict)
 
 
-def write_ingested(lines: DataFrame, workspace: Workspace, strict: bool = False) -> DataFrame:
+def write_ingested(
+    lines: DataFrame,
+    workspace: Workspace,
+    strict: bool = False,
+    classify: Callable[[DataFrame], DataFrame] = exports.classify_lines,
+) -> DataFrame:
     """Write ``ingested_spend`` and ``rejected_lines`` and return the former; if ``strict``, fail on any rejected."""
-    with cached(exports.classify_lines(lines)) as classified:
+    with cached(classify(lines)) as classified:
         _quarantine("rejected_lines", exports.rejected_lines(classified), workspace, strict)
         return workspace.save("ingested_spend", exports.accepted_lines(classified))
 

@@ -2,19 +2,23 @@
 
 import json
 import logging
+import platform
+from contextlib import nullcontext
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.operators.clustering import selection
-from spendstrata.operators.clustering.points import Points
 from spendstrata.plans.inputs import valid_accounts
 from spendstrata.plans.modelling.preparation import PreparedFeatures, prepared_features
 from spendstrata.session import run_together
 from spendstrata.sources.workspace import Workspace
 
 DECISION = "k_decision"
+DECISION_FILE = "decision.json"
 
 logger = logging.getLogger(__name__)
 
@@ -28,12 +32,15 @@ class Decided(NamedTuple):
 
 def load_decision(workspace: Workspace) -> dict:
     """Read the saved decision, whatever it was made on. Raises ``MissingOutputError`` without one."""
-    reader = workspace.spark.read.schema(selection.DECISION_SCHEMA)
-    return reader.json(workspace.location(DECISION), multiLine=True, mode="FAILFAST").first().asDict(recursive=True)
+    return json.loads(workspace.read_document(DECISION, DECISION_FILE))
 
 
 def decide_segment_count(
-    workspace: Workspace, features: PreparedFeatures | None = None, settings: Settings = DEFAULTS, force: bool = False
+    workspace: Workspace,
+    features: PreparedFeatures | None = None,
+    settings: Settings = DEFAULTS,
+    force: bool = False,
+    groundwork: selection.Groundwork | None = None,
 ) -> Decided:
     """Reuse the saved decision if it was made on these features and settings, else make and save one.
 
@@ -47,16 +54,17 @@ def decide_segment_count(
         "settings": selection.recorded_settings(settings),
     }
 
-    def decide() -> None:
-        with Points.of(features.scaled) as points:
-            evidence = selection.gather_evidence(points, settings)
+    def decide(stage: Workspace) -> None:
+        with nullcontext(groundwork) if groundwork else selection.Groundwork(features.scaled, settings) as shared:
+            evidence = selection.gather_evidence(shared, settings)
         scores = evidence.kmeans_scores, evidence.ward_scores, evidence.stability_summary
         decision, _ = run_together(
             workspace.spark,
             lambda: selection.decide(*scores, settings),
-            lambda: workspace.write_all(**evidence._asdict()),
+            lambda: stage.write_all(**evidence._asdict()),
         )
-        workspace.write_document(DECISION, "decision.json", json.dumps(decision | made_on, indent=2))
+        record = decision | made_on | {"environment": _environment(workspace.spark)}
+        stage.write_document(DECISION, DECISION_FILE, json.dumps(record, indent=2))
         logger.info("selection: %s", decision["reason"])
 
     is_current = workspace.has(DECISION) and made_on.items() <= load_decision(workspace).items()
@@ -64,6 +72,11 @@ def decide_segment_count(
     return Decided("computed" if computed else "reused", load_decision(workspace))
 
 
+def _environment(spark: SparkSession) -> dict[str, str]:
+    libraries = {"PySpark": spark.version, "NumPy": np.__version__, "PyArrow": pa.__version__}
+    return {"Python": platform.python_version(), **libraries}
+
+
 def select_segment_count(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,7 @@ from spendstrata.sources.small import collect_small
 from spendstrata.sources.workspace import Workspace
 
 MODELS = "models"
+LABELLED = "labelled_accounts"
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,18 @@ class FinalModels:
         return cls(scaler, centroid_table(scaled.sparkSession, fitted))
 
     @classmethod
-    def load(cls, workspace: Workspace) -> "FinalModels":
-        table = workspace.read(MODELS)
+    def train(cls, accounts: DataFrame, settings: Settings = DEFAULTS) -> "FinalModels":
+        """Like ``fit``, from raw spend."""
+        scaler = fit_scaler(accounts)
+        return cls.fit(scaler.transform(accounts), scaler, settings)
+
+    @classmethod
+    def load(cls, workspace: Workspace, name: str = MODELS) -> "FinalModels":
+        table = workspace.read(name)
         features, n_accounts, means, deviations = table.first().scaler
         return cls(Scaler(tuple(features), n_accounts, tuple(means), tuple(deviations)), table.drop("scaler"))
 
-    def save(self, workspace: Workspace) -> None:
+    def save(self, workspace: Workspace, name: str = MODELS) -> None:
         """Centroids and scaler share one table, so that no reader gets one without the other."""
         scaler = F.struct(
             F.lit(list(self.scaler.features)).alias("features"),
@@ -51,7 +58,7 @@ class FinalModels:
             F.lit(list(self.scaler.means)).alias("log_means"),
             F.lit(list(self.scaler.deviations)).alias("log_stds"),
         )
-        workspace.write(MODELS, self.centroids.withColumn("scaler", scaler))
+        workspace.write(name, self.centroids.withColumn("scaler", scaler))
 
     def label(self, accounts: DataFrame) -> DataFrame:
         """Add one ``cluster_k<k>`` column per model to rows of raw spend."""
@@ -65,7 +72,7 @@ def kmeans_final_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train the models for the candidate counts and save their centroids together with the scaler."""
-    models = _train(valid_accounts(spark, data_dir), settings)
+    models = FinalModels.train(valid_accounts(spark, data_dir), settings)
     models.save(Workspace(spark, output_dir))
     return models.centroids
 
@@ -85,7 +92,7 @@ def label_exported_accounts(
     """Place the accounts of the depots' CSV exports in the saved models' clusters, training them if absent."""
     workspace = Workspace(spark, output_dir)
     if not workspace.has(MODELS):
-        _train(valid_accounts(spark, data_dir), settings).save(workspace)
+        FinalModels.train(valid_accounts(spark, data_dir), settings).save(workspace)
     accepted = write_ingested(export_lines(spark, data_dir), workspace)
     return workspace.save("labelled_exports", FinalModels.load(workspace).label(accepted))
 
@@ -93,7 +100,7 @@ def label_exported_accounts(
 def fitted_versus_assigned(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Cross fitted clusters with the hand-given segments of the same count, and measure their agreement."""
     accounts = valid_accounts(spark, data_dir)
-    models = _train(accounts, replace(settings, candidate_ks=tuple(GIVEN_LABELS)))
+    models = FinalModels.train(accounts, replace(settings, candidate_ks=tuple(GIVEN_LABELS)))
     pairs = ", ".join(f"{k}, {name}, {GIVEN_LABELS[k]}" for k, name in cluster_columns(GIVEN_LABELS).items())
     both = (
         models.label(accounts)
@@ -116,22 +123,18 @@ def write_labelled(
     accounts: DataFrame, features: PreparedFeatures, models: FinalModels, workspace: Workspace
 ) -> DataFrame:
     """Save ``models``, which were fitted on ``features``, then write and check ``labelled_accounts``."""
+    labelled, _ = run_together(
+        workspace.spark, lambda: workspace.save(LABELLED, models.label(accounts)), lambda: models.save(workspace)
+    )
     run_together(
         workspace.spark,
-        lambda: require_same_accounts(accounts, features.scaled, ("valid raw rows", "scaled features")),
-        lambda: models.save(workspace),
+        lambda: require_same_accounts(labelled, features.scaled, ("valid raw rows", "scaled features")),
+        lambda: require_every_label(labelled, models),
     )
-    labelled = workspace.save("labelled_accounts", models.label(accounts))
-    _require_every_label(labelled, models)
     return labelled
 
 
-def _train(accounts: DataFrame, settings: Settings) -> FinalModels:
-    scaler = fit_scaler(accounts)
-    return FinalModels.fit(scaler.transform(accounts), scaler, settings)
-
-
-def _require_every_label(labelled: DataFrame, models: FinalModels) -> None:
+def require_every_label(labelled: DataFrame, models: FinalModels) -> None:
     """Labels must be exactly 0 to k-1, or fewer only if every cluster is a single repeated point."""
     is_exact = F.expr("sum(inertia) < 1e-9D * sum(n_accounts)")
     too_few_points = dict(collect_small(models.centroids.groupBy("k").agg(is_exact)))

@@ -8,9 +8,10 @@ from spendstrata.config import FEATURES
 from spendstrata.operators.quality import fingerprint
 from spendstrata.operators.scaling import Scaler, fit_scaler, require_standardized
 from spendstrata.operators.validation import require_columns, valid_rows
-from spendstrata.plans.inputs import checked_spend, valid_accounts
-from spendstrata.plans.intake.loading import quarantine_accounts
+from spendstrata.plans.inputs import checked_spend, export_lines, valid_accounts
+from spendstrata.plans.intake.loading import quarantine_accounts, write_ingested
 from spendstrata.session import once, run_together
+from spendstrata.sources import user_csv
 from spendstrata.sources.workspace import Workspace
 
 
@@ -37,10 +38,19 @@ def prepare_scaled_features(spark: SparkSession, data_dir: str, output_dir: str
     return features.scaled
 
 
+def prepare_csv_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Type CSV lines by their files' own headers, decimals included, and add the scaled features as ``z_<name>``."""
+    workspace = Workspace(spark, output_dir)
+    accepted = write_ingested(export_lines(spark, data_dir), workspace, strict, user_csv.classify_lines)
+    return workspace.save("scaled_lines", fit_scaler(accepted).transform(accepted, into="z_{}"))
+
+
 def prepared_features(accounts: DataFrame, workspace: Workspace) -> PreparedFeatures:
     """Read the saved scaled features of valid ``accounts``, preparing them first if absent or of other data."""
     token = once(lambda: f"{fingerprint(accounts).first().fingerprint:015x}")
-    workspace.run_stage("preparation", token, lambda: _write_prepared(accounts, workspace))
+    workspace.run_stage("preparation", token, lambda stage: _write_prepared(accounts, stage))
     scaler = Scaler.from_frame(workspace.read("feature_scaler"))
     return PreparedFeatures(workspace.read("scaled_features"), scaler, token())
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
-from spendstrata.errors import DataError
 from spendstrata.operators import agreement
 from spendstrata.operators.clustering import stability
 from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
 from spendstrata.operators.clustering.points import Points
 from spendstrata.plans.inputs import scaled_accounts, valid_accounts
+from spendstrata.session import cut_lineage
 from spendstrata.sources.tables import read_table
 from spendstrata.sources.workspace import Workspace
 
@@ -40,17 +40,15 @@ def stability_summary(
     """Run the seed and bootstrap checks for all candidate counts, and write their summary and verdicts."""
     pairs = stability.seed_pairs(settings) + stability.bootstrap_pairs(settings)
     summary = stability.summarize_stability(_runs(scaled_accounts(spark, data_dir), pairs, settings), settings)
-    saved = Workspace(spark, output_dir).save("stability_summary", summary)
-    if incomplete := saved.where(" OR ".join(f"{name} IS NULL" for name in saved.columns)).first():
-        raise DataError(f"A stability check has too few runs for a full summary: {incomplete}.")
-    return saved
+    complete = stability.require_complete(summary, settings.candidate_ks)
+    return Workspace(spark, output_dir).save("stability_summary", complete)
 
 
 def account_label_confidence(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell which accounts' clusters can be relied on: how often refits that never saw an account agree on it."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
         models = fit_kmeans(points, stability.fits_of(stability.bootstrap_pairs(settings)), settings)
-    return stability.membership_confidence(points, models, settings)
+        return cut_lineage(stability.membership_confidence(points, models, settings))
 
 
 def review_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,43 +8,44 @@ from spendstrata.config import DEFAULTS, Settings
 from spendstrata.operators.clustering.cells import Cells, build_cells
 from spendstrata.operators.clustering.kmeans import Fit, fit_kmeans
 from spendstrata.operators.clustering.points import Block, Points
+from spendstrata.operators.clustering.selection import Groundwork
 from spendstrata.operators.clustering.sweeps import compare_methods, score_kmeans, score_ward, silhouette_profile
 from spendstrata.operators.clustering.ward import hierarchy_of
 from spendstrata.plans.inputs import scaled_accounts
-from spendstrata.session import once, run_together
+from spendstrata.session import cut_lineage, once, run_together
 from spendstrata.sources.workspace import Workspace
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit K-Means for every count of the sweep, giving the elbow and silhouette curves."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        return _kmeans_scores(points, build_cells(points), settings)
+        return _kmeans_scores(points, build_cells(points, settings.seed), settings)
 
 
 def silhouette_profile_best_two(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Per-account silhouette plot data for the two best counts of the K-Means sweep."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        cells = build_cells(points)
+        cells = build_cells(points, settings.seed)
         return silhouette_profile(points, cells, _kmeans_scores(points, cells, settings))
 
 
 def ward_k_sweep(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the cuts of Ward's hierarchy, as a second opinion on the number of segments."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        return score_ward(points, hierarchy_of(points), settings.sweep_ks)
+        return score_ward(points, hierarchy_of(points, build_cells(points, settings.seed)), settings.sweep_ks)
 
 
 def ward_account_labels(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Every account's cluster in each of the nested cuts of Ward's hierarchy."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        hierarchy = hierarchy_of(points)
-    ks = hierarchy.possible(settings.sweep_ks)
-    labeler = hierarchy.labeler(ks)
+        hierarchy = hierarchy_of(points, build_cells(points, settings.seed))
+        ks = hierarchy.possible(settings.sweep_ks)
+        labeler = hierarchy.labeler(ks)
 
-    def label_block(block: Block) -> Iterator[Sequence]:
-        return ((block.ids, k, clusters) for k, clusters in zip(ks, labeler(block)))
+        def label_block(block: Block) -> Iterator[Sequence]:
+            return ((block.ids, k, clusters) for k, clusters in zip(ks, labeler(block)))
 
-    return points.map_blocks(label_block, "account_id bigint, k int, cluster int")
+        return cut_lineage(points.map_blocks(label_block, "account_id bigint, k int, cluster int"))
 
 
 def ward_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def ward_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_ward_comparison(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """K-Means and Ward side by side for every count, with the agreement of their clusters."""
     with Points.of(scaled_accounts(spark, data_dir)) as points:
-        cells = build_cells(points)
+        cells = build_cells(points, settings.seed)
         hierarchy = once(lambda: hierarchy_of(points, cells))
         scores = run_together(
             spark,
@@ -66,17 +67,14 @@ def kmeans_ward_comparison(spark: SparkSession, data_dir: str, *, settings: Sett
         return compare_methods(points, hierarchy(), *scores)
 
 
-def write_sweep_charts(scaled: DataFrame, workspace: Workspace) -> None:
-    """Write the tables that illustrate the saved ``kmeans_scores`` and ``ward_scores`` of these features."""
-    kmeans, ward = workspace.read("kmeans_scores"), workspace.read("ward_scores")
-    with Points.of(scaled) as points:
-        cells = build_cells(points)
-        hierarchy = once(lambda: hierarchy_of(points, cells))
-        workspace.write_all(
-            silhouette_profile=lambda: silhouette_profile(points, cells, kmeans),
-            method_comparison=lambda: compare_methods(points, hierarchy(), kmeans, ward),
-            dendrogram=lambda: hierarchy().dendrogram(workspace.spark),
-        )
+def write_sweep_charts(groundwork: Groundwork, workspace: Workspace) -> None:
+    """Write the tables that illustrate the saved ``kmeans_scores`` and ``ward_scores`` of the same features."""
+    kmeans, ward, points = workspace.read("kmeans_scores"), workspace.read("ward_scores"), groundwork.points()
+    workspace.write_all(
+        silhouette_profile=lambda: silhouette_profile(points, groundwork.cells(), kmeans),
+        method_comparison=lambda: compare_methods(points, groundwork.hierarchy(), kmeans, ward),
+        dendrogram=lambda: groundwork.hierarchy().dendrogram(workspace.spark),
+    )
 
 
 def _kmeans_scores(points: Points, cells: Mapping[int, Cells], settings: Settings) -> DataFrame:

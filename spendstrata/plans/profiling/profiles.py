@@ -19,6 +19,11 @@ def profile_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     workspace = Workspace(spark, output_dir)
     with cached(labelled_accounts(spark, data_dir).drop("account_id")) as labelled:
         write_profiles(profiles.as_members(labelled, GIVEN_LABELS), workspace)
+    return saved_profiles(workspace)
+
+
+def saved_profiles(workspace: Workspace) -> DataFrame:
+    """The sizes, means and medians that ``write_profiles`` left, in one table."""
     return (
         workspace.read("segment_sizes")
         .join(workspace.read("segment_means"), SEGMENT)

@@ -1,7 +1,7 @@
 """The whole analysis, from raw spend to named segments and the report.
 
-Every stage writes its tables to the workspace and then a marker naming its input. After a stop, a
-run into the same folder skips the stages that finished on the same data and settings.
+Every stage writes its tables to the workspace and then a record of its input and of those tables. After a
+stop, a run into the same folder skips the stages that finished on the same data and settings.
 """
 
 import hashlib
@@ -9,31 +9,28 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS, Settings
-from spendstrata.errors import DataError
-from spendstrata.operators import naming, quality
+from spendstrata.operators import quality
+from spendstrata.operators.clustering.selection import Groundwork
 from spendstrata.operators.frequencies import SpendStatistics
 from spendstrata.operators.ordering import with_position
-from spendstrata.operators.profiles import as_members
-from spendstrata.operators.projection import count_score_bins, fit_projection, with_score_bins
 from spendstrata.operators.validation import ACCOUNT_COLUMNS, require_columns, valid_rows
 from spendstrata.plans.exploration.stages import write_diagnosis, write_exploration, write_transformation
 from spendstrata.plans.inputs import checked_spend, export_lines
 from spendstrata.plans.intake.loading import quarantine_accounts, write_ingested
-from spendstrata.plans.modelling.decision import decide_segment_count, load_decision
-from spendstrata.plans.modelling.labelling import FinalModels, cluster_columns, write_labelled
+from spendstrata.plans.modelling.decision import decide_segment_count
+from spendstrata.plans.modelling.labelling import FinalModels, write_labelled
 from spendstrata.plans.modelling.preparation import prepared_features
 from spendstrata.plans.modelling.sweeps import write_sweep_charts
-from spendstrata.plans.profiling.interpretation import write_interpretation
-from spendstrata.plans.profiling.profiles import write_profiles
-from spendstrata.plans.profiling.projection import write_projection
-from spendstrata.plans.reporting import manifest
-from spendstrata.session import once, run_together
-from spendstrata.sources import exports
+from spendstrata.plans.reporting.fitted import FittedSegments
+from spendstrata.session import cached, once, run_together
+from spendstrata.sources import exports, user_csv
 from spendstrata.sources.workspace import Workspace
 
+# The stages that describe the accounts, whatever their segments.
+DESCRIPTIVE_STAGES = ("exploration", "diagnosis", "transformation")
+
 
 def segmentation_full_run(
     spark: SparkSession,
@@ -56,7 +53,8 @@ def segment_spend_files(
     strict: bool = False,
 ) -> DataFrame:
     """Run every stage on the depots' CSV exports, and return each accepted line's cluster and segment name."""
-    return _segment_lines(export_lines(spark, data_dir), Workspace(spark, output_dir), settings, strict)
+    workspace = Workspace(spark, output_dir)
+    return _segment_lines(write_ingested(export_lines(spark, data_dir), workspace, strict), workspace, settings)
 
 
 def segment_csv(
@@ -67,15 +65,18 @@ def segment_csv(
     settings: Settings = DEFAULTS,
     strict: bool = False,
 ) -> DataFrame:
-    """Run every stage on a CSV file, or a folder of them, with one account per line and no ids."""
-    lines = exports.number_lines(exports.read_export_text(spark, path))
-    return _segment_lines(lines, Workspace(spark, output_dir), settings, strict)
+    """Run every stage on a CSV file, or a folder of them, with one account per line and no ids.
+
+    Each file's columns are matched by its own header, and spends may have decimals.
+    """
+    workspace, lines = Workspace(spark, output_dir), exports.number_lines(exports.read_export_text(spark, path))
+    return _segment_lines(write_ingested(lines, workspace, strict, user_csv.classify_lines), workspace, settings)
 
 
-def _segment_lines(lines: DataFrame, workspace: Workspace, settings: Settings, strict: bool) -> DataFrame:
+def _segment_lines(accepted: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """An account's id is its line's place among all accepted lines, so a rerun gives it the same one."""
     origin = ["file_name", "line_no"]
-    numbered = with_position(write_ingested(lines, workspace, strict), [], origin)
+    numbered = with_position(accepted, [], origin)
     accounts = workspace.save("ingested_accounts", numbered.withColumnRenamed("position", "account_id"))
     segments = Analysis(accounts.select(*ACCOUNT_COLUMNS), workspace, settings).run()
     return accounts.select("account_id", *origin).join(segments, "account_id")
@@ -91,75 +92,50 @@ class Analysis:
         self.raw = require_columns(raw, ACCOUNT_COLUMNS)
         self.accounts = valid_rows(raw)
         self.spark, self.workspace, self.settings, self.strict = workspace.spark, workspace, settings, strict
-        self.label_columns = cluster_columns(settings.candidate_ks)
         self._statistics = SpendStatistics(self.accounts)
         self._features = once(lambda: prepared_features(self.accounts, workspace))
         self._inputs = once(self._identify_inputs)
 
     def run(self) -> DataFrame:
         """Return ``(account_id, selected_k, cluster, segment_name)``."""
-        validate = once(self._stage("validation", lambda: quarantine_accounts(self.raw, self.workspace, self.strict)))
-        if self.strict:
-            validate()
-        selected_k, *_ = run_together(
-            self.spark,
-            self._segment,
-            validate,
-            self._stage("exploration", lambda: write_exploration(self.raw, self._statistics, self.workspace)),
-            self._stage("diagnosis", lambda: write_diagnosis(self._statistics, self.workspace)),
-            self._stage("transformation", self._describe_transformation),
+        validate = once(self._stage("validation", lambda stage: quarantine_accounts(self.raw, stage, self.strict)))
+        with cached(self.raw):
+            # The stages run side by side, and would each read the source if they found the cache empty.
+            self._inputs()
+            if self.strict:
+                validate()
+            segments, *_ = run_together(self.spark, self._segment, validate, self.describe)
+        segments.report()
+        return segments.named_accounts()
+
+    def describe(self) -> None:
+        """Run the ``DESCRIPTIVE_STAGES``."""
+        bodies = (
+            partial(write_exploration, self.raw, self._statistics),
+            partial(write_diagnosis, self._statistics),
+            lambda stage: write_transformation(self._statistics, self._features().scaler, stage),
         )
-        self._report(selected_k)
+        run_together(self.spark, *map(self._stage, DESCRIPTIVE_STAGES, bodies))
 
-        names = self.workspace.read("named_segments").where(f"k = {selected_k}")
-        clusters = self._labelled().select("account_id", F.col(self.label_columns[selected_k]).alias("segment"))
-        # There are at most selected_k names.
-        return clusters.join(F.broadcast(names), "segment").selectExpr(
-            "account_id", "k AS selected_k", "segment AS cluster", "segment_name"
-        )
-
-    def _stage(self, name: str, body: Callable[[], object]) -> Callable[[], bool]:
+    def _stage(self, name: str, body: Callable[[Workspace], object]) -> Callable[[], bool]:
         return partial(self.workspace.run_stage, name, self._inputs, body)
 
     def _identify_inputs(self) -> str:
         return hashlib.sha256(repr((quality.checksum(self.raw), self.settings, self.strict)).encode()).hexdigest()[:16]
 
-    def _segment(self) -> int:
+    def _segment(self) -> FittedSegments:
         """Prepare the features and choose a count, then run the stages that build on that."""
-        decided = decide_segment_count(self.workspace, self._features(), self.settings)
-        charts = self._stage("charts", lambda: write_sweep_charts(self._features().scaled, self.workspace))
-        run_together(self.spark, self._describe_segments, charts)
-        return decided.decision["selected_k"]
+        with Groundwork(self._features().scaled, self.settings) as groundwork:
+            decide_segment_count(self.workspace, self._features(), self.settings, groundwork=groundwork)
+            charts = self._stage("charts", partial(write_sweep_charts, groundwork))
+            return run_together(self.spark, self._describe_segments, charts)[0]
 
-    def _describe_segments(self) -> None:
+    def _describe_segments(self) -> FittedSegments:
         self.workspace.run_stage("labelling", self._inputs, self._label)
-        run_together(self.spark, self._stage("profiling", self._profile), self._stage("projection", self._project))
-
-    def _describe_transformation(self) -> None:
-        write_transformation(self._statistics, self._features().scaler, self.workspace)
+        segments = FittedSegments(self.workspace)
+        segments.describe()
+        return segments
 
-    def _label(self) -> None:
-        models = FinalModels(self._features().scaler, self.workspace.read("candidate_centroids"))
-        write_labelled(self.accounts, self._features(), models, self.workspace)
-
-    def _labelled(self) -> DataFrame:
-        return self.workspace.read("labelled_accounts")
-
-    def _profile(self) -> None:
-        write_profiles(as_members(self._labelled(), self.label_columns), self.workspace)
-        write_interpretation(naming.characterize(self.workspace.read("segment_sums")), self.workspace)
-
-    def _project(self) -> None:
-        scaler, projection = self._features().scaler, fit_projection(self.accounts)
-        write_projection(self._labelled(), self.label_columns, scaler, projection, self.workspace)
-        binned = with_score_bins(self.workspace.read("projection_scores"))
-        self.workspace.write("projection_bins", count_score_bins(as_members(binned, self.label_columns)))
-
-    def _report(self, selected_k: int) -> None:
-        saved = {name: partial(self.workspace.read, name) for name in manifest.OVERALL_TABLES + manifest.SEGMENT_TABLES}
-        manifest.write_manifest(saved, selected_k, self.workspace)
-        reported, decision = run_together(
-            self.spark, manifest.read_manifest(self.workspace).first, lambda: load_decision(self.workspace)
-        )
-        if not selected_k == reported.segmentation.k == decision["selected_k"]:
-            raise DataError(f"The saved decision and the report do not both use {selected_k} segments.")
+    def _label(self, stage: Workspace) -> None:
+        models = FinalModels(self._features().scaler, stage.read("candidate_centroids"))
+        write_labelled(self.accounts, self._features(), models, stage)

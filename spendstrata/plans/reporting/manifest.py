@@ -24,6 +24,9 @@ from spendstrata.sources.small import collect_small
 from spendstrata.sources.workspace import Workspace
 
 MANIFEST = "report_manifest"
+MANIFEST_FILE = "manifest.json"
+
+PREPARATION = "ln(1 + spend), then standardized per category by its mean and population standard deviation"
 
 # The tables a manifest is made of, under the names that the stages save them by.
 OVERALL_TABLES = ("data_quality", "code_counts", "collinearity", "skew_reduction", "projection_loadings")
@@ -37,6 +40,7 @@ SEGMENT_TABLES = (
     "channel_crosstab",
     "region_crosstab",
 )
+FITTED_TABLES = ("cluster_positions", "secondary_summary")
 
 # The part of the manifest that holds its headline figures.
 FIGURES_SCHEMA = """
@@ -73,13 +77,17 @@ def report_tables(raw: DataFrame, members: DataFrame) -> dict[str, Callable[[],
 
 
 def write_manifest(tables: Mapping[str, Callable[[], DataFrame]], k: int, workspace: Workspace) -> dict:
-    """Nest the per-feature and per-segment ``tables`` for segmentation ``k`` and write them as JSON."""
+    """Nest the per-feature and per-segment ``tables`` for segmentation ``k`` and write them as JSON.
+
+    With ``FITTED_TABLES`` among them, the segments are those of the saved models, else they were given by hand.
+    """
+    fitted = [name for name in FITTED_TABLES if name in tables]
 
     def records_of(name: str) -> list[dict]:
         table = naming.with_narratives(tables[name]()) if name == "named_segments" else tables[name]()
         return _records(table.where(f"k = {k}").drop("k") if name in SEGMENT_TABLES else table)
 
-    names = OVERALL_TABLES + SEGMENT_TABLES
+    names = [*OVERALL_TABLES, *SEGMENT_TABLES, *fitted]
     saved_selection, *collected = run_together(
         workspace.spark, partial(_selection, workspace), *(partial(records_of, name) for name in names)
     )
@@ -101,16 +109,23 @@ def write_manifest(tables: Mapping[str, Callable[[], DataFrame]], k: int, worksp
         },
         "segmentation": {
             "k": k,
+            "labels": "fitted" if fitted else "given by hand",
             "segments": _segments(records),
             "separation": _rounded(records["feature_separation"], 3, "f_statistic", "eta_squared"),
-            **{name: records[name] for name in ("high_low_gaps", "channel_crosstab", "region_crosstab")},
+            **{name: records[name] for name in ("high_low_gaps", "channel_crosstab", "region_crosstab", *fitted)},
         },
         "conclusion": {"k": k, "segment_names": [row["segment_name"] for row in records["named_segments"]]},
     }
-    workspace.write_document(MANIFEST, "manifest.json", json.dumps(manifest, indent=2, allow_nan=False))
+    if "decision" in saved_selection:
+        manifest["reproducibility"] = _reproducibility(saved_selection["decision"])
+    workspace.write_document(MANIFEST, MANIFEST_FILE, json.dumps(manifest, indent=2, allow_nan=False))
     return manifest
 
 
+def load_manifest(workspace: Workspace) -> dict:
+    return json.loads(workspace.read_document(MANIFEST, MANIFEST_FILE))
+
+
 def read_manifest(workspace: Workspace) -> DataFrame:
     """The headline part of the saved manifest, as one nested row."""
     reader = workspace.spark.read.schema(FIGURES_SCHEMA)
@@ -153,6 +168,21 @@ def _selection(workspace: Workspace) -> dict:
     return found
 
 
+def _reproducibility(decision: dict) -> dict:
+    settings = decision["settings"]
+    return {
+        "random_seed": settings["seed"],
+        "n_starts": settings["n_starts"],
+        "preparation": PREPARATION,
+        "selected_k": decision["selected_k"],
+        "stability_method": (
+            f"Mean adjusted Rand index between the fits of the seeds {settings['stability_seeds']}, and between the "
+            f"fit and {settings['n_bootstraps']} bootstrap refits on the accounts that each left out"
+        ),
+        "environment": decision.get("environment", {}),
+    }
+
+
 def _segments(records: Mapping[str, list[dict]]) -> list[dict]:
     texts = ("interpretation", "implication", "hypothesis")
     segments = {

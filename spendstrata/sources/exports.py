@@ -60,7 +60,7 @@ def drop_byte_order_mark(lines: DataFrame) -> DataFrame:
     return lines.withColumn("raw_line", F.when(marked, F.expr("substr(raw_line, 2)")).otherwise(F.col("raw_line")))
 
 
-def _text() -> Column:
+def line_text() -> Column:
     shortened = F.expr("left(raw_line, length(raw_line) - 1)")
     return F.when(F.col("raw_line").endswith("\r"), shortened).otherwise(F.col("raw_line"))
 
@@ -69,13 +69,13 @@ def _is_good_header() -> Column:
     return (F.col("line_no") == 1) & F.col("raw_line").isin(EXPORT_HEADER, f"{EXPORT_HEADER}\r")
 
 
-def _is_data_line() -> Column:
+def is_data_line() -> Column:
     return (F.col("line_no") > 1) & ~F.col("raw_line").isin("", "\r")
 
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Add the typed values of each line, and its first ``fault``, if any."""
-    bare_fields = F.split(F.replace(F.replace(_text(), F.lit('"')), F.lit(" ")), ",")
+    bare_fields = F.split(F.replace(F.replace(line_text(), F.lit('"')), F.lit(" ")), ",")
     typed = {
         field.name: F.get("fields", place).try_cast(field.dataType)
         for place, field in enumerate(StructType.fromDDL(VALUE_FIELDS))
@@ -87,7 +87,7 @@ def _parse(lines: DataFrame) -> DataFrame:
                      WHEN array_contains(fields, '') THEN 'missing'
                      WHEN least({", ".join(FEATURES)}) < 0 THEN 'negative' END"""
     return (
-        lines.withColumn("fields", F.when(_text().rlike(_WELL_FORMED), bare_fields))
+        lines.withColumn("fields", F.when(line_text().rlike(_WELL_FORMED), bare_fields))
         .withColumns(typed)
         .withColumn("fault", F.expr(fault))
     )
@@ -96,7 +96,7 @@ def _parse(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Type every data line and give the ``reason`` to reject it. Accepted lines have neither reason nor text."""
     good_files = lines.where(_is_good_header()).select("file_name", F.lit(True).alias("header_ok"))
-    data = attach_lookup(lines.where(_is_data_line()), good_files, ["file_name"])
+    data = attach_lookup(lines.where(is_data_line()), good_files, ["file_name"])
     reason = F.when(F.col("header_ok"), F.col("fault")).otherwise("bad_header")
     kept_text = F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line")
     return _parse(data).withColumn("reason", reason).select("file_name", "line_no", kept_text, *VALUE_COLUMNS, "reason")
@@ -116,7 +116,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
     judged = _parse(lines).select(
         "file_name",
         _is_good_header().alias("good_header"),
-        F.when(_is_data_line(), F.coalesce("fault", F.lit("accepted"))).alias("outcome"),
+        F.when(is_data_line(), F.coalesce("fault", F.lit("accepted"))).alias("outcome"),
     )
     counted = judged.groupBy("file_name").agg(
         F.bool_or("good_header").alias("header_ok"),

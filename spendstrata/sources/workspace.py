@@ -3,11 +3,15 @@
 Every write goes to a new folder, ``<root>/<name>/v<number>-<attempt>``, and counts once Spark has
 put its ``_SUCCESS`` file there. Readers take the highest complete number. A rerun therefore
 replaces a result without deleting anything, and a stopped write never damages the last good one.
+
+A *stage* also records which versions it wrote. Whoever runs or skips it reads exactly those from then
+on, whatever other jobs have since written under the same names.
 """
 
+import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,7 @@ from spendstrata.errors import MissingOutputError
 from spendstrata.session import once, run_together, shared_folder
 
 SUCCESS = "_SUCCESS"
+STAGE_RECORD = "stage.json"
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +35,7 @@ class Workspace:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._schemas: dict[str, StructType] = {}
+        self._own: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,7 +50,9 @@ class Workspace:
         return bool(self.versions(name))
 
     def location(self, name: str) -> str:
-        """Return the folder of the current version."""
+        """Return the folder that was written here or by an adopted stage, else that of the newest version."""
+        if name in self._own:
+            return self._own[name]
         versions = self.versions(name)
         if not versions:
             raise MissingOutputError(f"Nothing complete has been saved at {self.path(name)}.")
@@ -55,7 +63,7 @@ class Workspace:
         folder = self._new_folder(name, version)
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, format=format, **options)
-        self._schemas[folder] = frame.schema
+        self._schemas[folder], self._own[name] = frame.schema, folder
         return folder
 
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
@@ -88,25 +96,63 @@ class Workspace:
                 stream.write(content.encode())
             finally:
                 stream.close()
+        self._own[name] = folder
         return f"{folder}/{file_name}"
 
-    def run_stage(self, name: str, inputs: Callable[[], str], body: Callable[[], object], force: bool = False) -> bool:
+    def read_document(self, name: str, file_name: str) -> str:
+        stream = self._files.open(self._hadoop_path(f"{self.location(name)}/{file_name}"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def version_of(self, name: str) -> str:
+        """A token for the version that would be read, which stays the same if the whole folder is moved."""
+        return self.location(name).rpartition("/")[2]
+
+    def run_stage(
+        self, name: str, inputs: Callable[[], str], body: Callable[["Workspace"], object], force: bool = False
+    ) -> bool:
         """Run ``body`` if forced, or unless its last run finished on the same inputs; tell whether it ran.
 
-        ``inputs`` gives a token for them that is fit for a file name. A first run does not wait for it.
+        ``body`` writes through the workspace it is given. ``inputs`` gives a token, which a first run does not wait for.
         """
-        markers, inputs = f"stages/{name}", once(inputs)
-        if self.has(markers):
-            if not force and self._files.exists(self._hadoop_path(f"{self.location(markers)}/finished-{inputs()}")):
-                logger.info("%s: up to date", name)
-                return False
-            self.write_document(markers, f"started-{inputs()}", "")
+        records, inputs = f"stages/{name}", once(inputs)
+        if not force and self.adopt_stage(name, inputs):
+            logger.info("%s: up to date", name)
+            return False
+        if self.has(records):
+            self.write_document(records, STAGE_RECORD, json.dumps({"finished": False}))
         logger.info("%s: started", name)
-        run_together(self.spark, body, inputs)
-        self.write_document(markers, f"finished-{inputs()}", "")
+        stage, earlier = Workspace(self.spark, self.root), dict(self._own)
+        stage._schemas, stage._own = self._schemas, dict(earlier)
+        run_together(self.spark, partial(body, stage), inputs)
+        outputs = {table: stage.version_of(table) for table, _ in sorted(stage._own.items() - earlier.items())}
+        record = {"finished": True, "inputs": inputs(), "outputs": outputs}
+        self.write_document(records, STAGE_RECORD, json.dumps(record, indent=2))
+        self._adopt(outputs)
         logger.info("%s: finished", name)
         return True
 
+    def adopt_stage(self, name: str, inputs: Callable[[], str] | None = None) -> bool:
+        """Read a stage's outputs from now on, provided that its last run finished, on these ``inputs`` if given."""
+        records = f"stages/{name}"
+        if not (self.has(records) and self._files.exists(self._hadoop_path(f"{self.location(records)}/{STAGE_RECORD}"))):
+            return False
+        record = json.loads(self.read_document(records, STAGE_RECORD))
+        if not record["finished"] or (inputs and record["inputs"] != inputs()):
+            return False
+        self._adopt(record["outputs"])
+        return True
+
+    def partitions(self, folder: str, column: str) -> dict[str, str]:
+        """Map each value of ``column`` in a folder that is partitioned by it to its subfolder."""
+        found = self._files.globStatus(self._hadoop_path(f"{folder}/{column}=*")) or ()
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in (own.getPath().getName() for own in found)}
+
+    def _adopt(self, versions: Mapping[str, str]) -> None:
+        self._own |= {table: f"{self.path(table)}/{version}" for table, version in versions.items()}
+
     def _new_folder(self, name: str, version: int | None = None) -> str:
         number = max(self.versions(name), default=0) + 1 if version is None else version
         return f"{self.path(name)}/v{number:09d}-{uuid.uuid4().hex[:8]}"

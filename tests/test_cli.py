@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 
 from spendstrata.cli import main
@@ -12,15 +13,20 @@ from tests import made_up
 from tests.compare import to_pandas
 
 
-def test_a_csv_file_is_turned_into_named_segments(spark, tmp_path):
+def test_a_csv_file_with_decimals_and_its_own_column_order_is_turned_into_named_segments(spark, tmp_path):
     accounts = made_up.accounts_of(made_up.three_kinds_of_spend(150))
-    lines = [EXPORT_HEADER, *(",".join(map(str, account[1:])) for account in accounts)]
-    (tmp_path / "spend.csv").write_text("\n".join(lines))
+    rows = [EXPORT_HEADER.split(","), *((*own[1:3], *(spend + 0.25 for spend in own[3:])) for own in accounts)]
+    (tmp_path / "spend.csv").write_text("\n".join(",".join(map(str, row[::-1])) for row in rows))
     assert main(["segment_csv", str(tmp_path / "spend.csv"), str(tmp_path / "out"), "--strict"]) == 0
     result = to_pandas(Workspace(spark, tmp_path / "out").read("results/segment_csv"), "line_no")
     names = ["Horeca Fresh/Frozen Buyers", "Retail Grocery/Milk Buyers", "Horeca Fresh/Grocery Buyers"]
     assert result.segment_name.tolist() == names * 50
 
+    workspace, spends = Workspace(spark, tmp_path / "out"), np.array(accounts)[:, 3:] + 0.25
+    fresh = workspace.read("feature_summary").where("feature = 'fresh'").first()
+    assert (fresh.min_value, fresh.median) == (spends[:, 0].min(), np.median(spends[:, 0]))
+    assert workspace.read("correlations").first().r == pytest.approx(np.corrcoef(spends.T)[0, 1])
+
 
 def test_options_become_settings(spark, odd_dir, tmp_path, capsys):
     options = "--sweep-ks 2 5 --candidate-ks 5 --n-bootstraps 3 --stability-threshold 0.5".split()

@@ -16,6 +16,7 @@ from spendstrata.plans.modelling.stability import stability_summary
 from spendstrata.plans.modelling.sweeps import kmeans_k_sweep, ward_k_sweep
 from spendstrata.sources.small import small_table
 from spendstrata.sources.workspace import Workspace
+from tests import made_up
 from tests.compare import assert_same_rows, result_of, to_pandas
 
 QUICK = Settings(sweep_ks=(2, 3), candidate_ks=(2, 3), n_bootstraps=4)
@@ -27,7 +28,9 @@ def decide(spark, silhouettes: dict[int, float], agreement: dict[int, tuple[floa
     return selection.decide(
         small_table(spark, scores, "k int, silhouette double, inertia double"),
         small_table(spark, [(5, 0.2, True)], "k int, silhouette double, is_best boolean"),
-        small_table(spark, checks, "k int, validation string, mean_ari double"),
+        small_table(spark, checks, "k int, validation string, mean_ari double").selectExpr(
+            "*", "0.1D AS std_ari", "25 AS n_runs"
+        ),
     )
 
 
@@ -46,6 +49,9 @@ def test_stable_counts_come_first_then_silhouette_then_fewer_segments(spark, agr
     assert (decision["selected_k"], decision["is_fallback"]) == (selected_k, "Strong" not in strengths)
     assert table.strength.tolist() == strengths
     assert table.k[table.decision == "Selected"].tolist() == [selected_k]
+    checks = [(own["seed_pass"], own["bootstrap_pass"], own["bootstrap_standard_error"]) for own in decision["candidates"]]
+    assert checks == [(seeds >= 0.75, bootstraps >= 0.75, 0.02) for seeds, bootstraps in agreement.values()]
+    assert decision["stable_candidates"] == [k for k, means in agreement.items() if min(means) >= 0.75]
 
 
 def test_a_candidate_needs_both_a_silhouette_and_stability_results(spark):
@@ -53,6 +59,12 @@ def test_a_candidate_needs_both_a_silhouette_and_stability_results(spark):
         decide(spark, {2: None, 5: 0.3}, {2: (1.0, 1.0), 3: (1.0, 1.0)})
 
 
+def test_a_count_without_bootstrap_runs_just_leaves_the_contest(spark, tmp_path):
+    data_dir = made_up.write_tables(tmp_path, {"account_spend": made_up.accounts_of(made_up.three_kinds_of_spend(9))})
+    candidates = to_pandas(select_segment_count(spark, data_dir), "k")
+    assert candidates.k.tolist() == [2, 3] and candidates.selected.sum() == 1
+
+
 def test_the_decision_rests_on_the_sweeps_and_stability_checks(spark, data_dir, tmp_path):
     candidates = to_pandas(select_segment_count(spark, data_dir, tmp_path), "k")
     workspace = Workspace(spark, tmp_path)

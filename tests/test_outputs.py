@@ -10,7 +10,7 @@ from spendstrata.jobs import jobs
 from spendstrata.operators.scaling import require_standardized
 from spendstrata.operators.validation import require_same_accounts
 from spendstrata.plans.feeds.invoices import annual_spend_from_invoices
-from spendstrata.plans.feeds.restatements import merge_spend_restatements, relabel_restated_accounts
+from spendstrata.plans.feeds.restatements import current_labels, merge_spend_restatements, relabel_restated_accounts
 from spendstrata.plans.inputs import scaled_accounts, valid_accounts
 from spendstrata.plans.intake.loading import ingest_spend_files, validate_spend_table
 from spendstrata.sources import exports
@@ -26,7 +26,9 @@ from tests.compare import assert_same_rows, run_sql
         "snapshot_raw_spend",
         "ingest_spend_files",
         "prepare_scaled_features",
+        "prepare_csv_by_header",
         "annual_spend_from_invoices",
+        "revenue_by_segment_history",
         "merge_spend_restatements",
         "relabel_restated_accounts",
     ],
@@ -71,7 +73,9 @@ def test_a_rerun_into_the_same_folder_gives_the_same_rows(spark, odd_dir, tmp_pa
 def test_side_tables_hold_the_right_rows(spark, odd_dir, tmp_path, job, table, expected):
     job(spark, odd_dir, tmp_path)
     rows = run_sql(with_shared_views(expected), odd_dir)
-    assert_same_rows(Workspace(spark, tmp_path).read(table).select(rows.column_names), rows)
+    workspace = Workspace(spark, tmp_path)
+    saved = current_labels(workspace) if table == "account_labels" else workspace.read(table)
+    assert_same_rows(saved.select(rows.column_names), rows)
 
 
 def test_an_older_change_in_a_later_feed_undoes_nothing(spark, odd_dir, tmp_path):
@@ -124,7 +128,19 @@ def test_a_failed_write_leaves_the_last_complete_version(spark, tmp_path):
 
 def test_a_stage_that_broke_off_is_run_again_even_on_earlier_inputs(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
-    assert [workspace.run_stage("stage", lambda: "a", lambda: None) for _ in range(2)] == [True, False]
+    assert [workspace.run_stage("stage", lambda: "a", lambda _: None) for _ in range(2)] == [True, False]
     with pytest.raises(ZeroDivisionError):
-        workspace.run_stage("stage", lambda: "b", lambda: 1 / 0)
-    assert workspace.run_stage("stage", lambda: "a", lambda: None)
+        workspace.run_stage("stage", lambda: "b", lambda _: 1 / 0)
+    assert workspace.run_stage("stage", lambda: "a", lambda _: None)
+
+
+def test_a_skipped_stage_is_read_as_it_was_written(spark, tmp_path):
+    def run_stage() -> Workspace:
+        workspace = Workspace(spark, tmp_path)
+        workspace.run_stage("stage", lambda: "a", lambda stage: stage.write_document("note", "text", "by the stage"))
+        return workspace
+
+    run_stage()
+    Workspace(spark, tmp_path).write_document("note", "text", "by another job")
+    assert run_stage().read_document("note", "text") == "by the stage"
+    assert Workspace(spark, tmp_path).read_document("note", "text") == "by another job"

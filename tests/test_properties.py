@@ -1,5 +1,7 @@
 """Laws that the building blocks obey on any input, above all on ties and copies."""
 
+from itertools import permutations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from spendstrata.functions import centres, distances, starts
-from spendstrata.operators.agreement import adjusted_rand_index, cross_counts
+from spendstrata.operators.agreement import adjusted_rand_index, best_matching, cross_counts
 from spendstrata.operators.covariance import measure_covariance
 from spendstrata.operators.ordering import grouped_quantiles, with_position
 from spendstrata.sources.small import small_table
@@ -38,7 +40,7 @@ def test_stacked_sets_of_centres_agree_with_single_ones_and_give_ties_to_the_fir
 @given(grid_points(200))
 def test_every_anchor_lies_in_its_own_cell(x):
     anchors = np.unique(x, axis=0)
-    assert centres.nearby(anchors, anchors).tolist() == list(range(len(anchors)))
+    assert centres.nearest(anchors, anchors).tolist() == list(range(len(anchors)))
 
 
 @repeatable
@@ -58,6 +60,14 @@ def test_a_summary_gives_the_exact_mean_and_variance_of_squared_distances(x, mem
     assert variance[0] == pytest.approx(squared.var(axis=1), abs=1e-9)
 
 
+@repeatable
+@given(arrays(int, (4, 4), elements=st.integers(0, 9)))
+def test_no_renumbering_keeps_more_accounts_than_the_best_matching(shared):
+    most = max(shared[list(rows), range(4)].sum() for rows in permutations(range(4)))
+    rows = best_matching(shared)
+    assert sorted(rows) == [0, 1, 2, 3] and shared[rows, range(4)].sum() == most
+
+
 def test_agreement_is_symmetric_blind_to_label_names_and_near_zero_by_chance(spark):
     rng = np.random.default_rng(0)
     labels, unrelated = rng.integers(4, size=(2, 3000))
