@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendstrata.config import FEATURES
 from spendstrata.errors import DataError
 from spendstrata.operators import naming
-from spendstrata.operators.profiles import SEGMENT, as_members
+from spendstrata.operators.profiles import as_members
 from spendstrata.operators.projection import COMPONENTS, count_score_bins, fit_projection, with_score_bins
 from spendstrata.plans.modelling.decision import load_decision
 from spendstrata.plans.modelling.labelling import LABELLED, FinalModels, cluster_columns
@@ -60,9 +60,9 @@ class FittedSegments:
     def checked_report(self) -> dict:
         """The saved manifest, provided that it describes the fitted segments under the decision's count."""
         report = manifest.load_manifest(self.workspace)
-        if report["segmentation"].get("labels") != "fitted" or not (
-            self.k == report["segmentation"]["k"] == report["conclusion"]["k"] == report["reproducibility"]["selected_k"]
-        ):
+        section, record = report["segmentation"], report.get("reproducibility", {})
+        counts = {section["k"], report["conclusion"]["k"], record.get("selected_k")}
+        if section.get("labels") != "fitted" or counts != {self.k}:
             raise DataError(f"The saved report is not about the {self.k} fitted segments of the saved decision.")
         return report
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendstrata.config import DEFAULTS, FEATURES, Settings
+from spendstrata.config import FEATURES, Settings
 from spendstrata.operators import naming
 from spendstrata.operators.clustering.stability import require_complete
 from spendstrata.operators.projection import COMPONENTS

@@ -115,9 +115,10 @@ class Workspace:
     ) -> bool:
         """Run ``body`` if forced, or unless its last run finished on the same inputs; tell whether it ran.
 
-        ``body`` writes through the workspace it is given. ``inputs`` gives a token, which a first run does not wait for.
+        ``body`` writes through the workspace it is given. ``inputs`` gives a token for them; a first run does not
+        wait for it.
         """
-        records, inputs = f"stages/{name}", once(inputs)
+        records, inputs = f"stage_records/{name}", once(inputs)
         if not force and self.adopt_stage(name, inputs):
             logger.info("%s: up to date", name)
             return False
@@ -136,8 +137,8 @@ class Workspace:
 
     def adopt_stage(self, name: str, inputs: Callable[[], str] | None = None) -> bool:
         """Read a stage's outputs from now on, provided that its last run finished, on these ``inputs`` if given."""
-        records = f"stages/{name}"
-        if not (self.has(records) and self._files.exists(self._hadoop_path(f"{self.location(records)}/{STAGE_RECORD}"))):
+        records = f"stage_records/{name}"
+        if not self.has(records):
             return False
         record = json.loads(self.read_document(records, STAGE_RECORD))
         if not record["finished"] or (inputs and record["inputs"] != inputs()):

@@ -48,7 +48,7 @@ def ingest_landed_exports(
 
 
 def _export_of_file(spark: SparkSession, landing: str) -> Column:
-    """A part's folder, or else the file itself. A file right in the ``landing`` folder is no part, whatever its name."""
+    """A part's folder, or else the file itself. A file right in ``landing`` is no part, whatever its name."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(landing))
     depth = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).depth()
     part_in_subfolder = f"^([^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth + 1},}})/part-[^/]*$"

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -49,7 +50,7 @@ def test_stable_counts_come_first_then_silhouette_then_fewer_segments(spark, agr
     assert (decision["selected_k"], decision["is_fallback"]) == (selected_k, "Strong" not in strengths)
     assert table.strength.tolist() == strengths
     assert table.k[table.decision == "Selected"].tolist() == [selected_k]
-    checks = [(own["seed_pass"], own["bootstrap_pass"], own["bootstrap_standard_error"]) for own in decision["candidates"]]
+    checks = list(map(itemgetter("seed_pass", "bootstrap_pass", "bootstrap_standard_error"), decision["candidates"]))
     assert checks == [(seeds >= 0.75, bootstraps >= 0.75, 0.02) for seeds, bootstraps in agreement.values()]
     assert decision["stable_candidates"] == [k for k, means in agreement.items() if min(means) >= 0.75]
 

@@ -36,13 +36,14 @@ def run_dir(first_run, tmp_path) -> Path:
     return shutil.copytree(first_run[0], tmp_path / "run")
 
 
-def test_the_report_is_rebuilt_without_refitting_whatever_else_was_written(spark, odd_dir, first_run, run_dir, monkeypatch):
+def test_the_report_is_rebuilt_without_refitting_after_other_writes(spark, odd_dir, first_run, run_dir, monkeypatch):
     monkeypatch.delattr(selection, "gather_evidence")
     interpret_segments(spark, odd_dir, run_dir)
     assert_same_rows(segmentation_full_run(spark, odd_dir, run_dir, settings=SETTINGS), first_run[1])
 
     report = to_pandas(saved_run.report_saved_run(spark.newSession(), odd_dir, run_dir), "cluster")
-    named, accounts, x = to_pandas(first_run[1], "account_id"), brute_force.valid_accounts(odd_dir), brute_force.scaled(odd_dir)
+    named = to_pandas(first_run[1], "account_id")
+    accounts, x = brute_force.valid_accounts(odd_dir), brute_force.scaled(odd_dir)
     members, scores = accounts[SPENDS].groupby(named.cluster), x @ brute_force.principal_axes(x)[0].T
 
     def per_cluster(column: str) -> np.ndarray:
@@ -51,8 +52,10 @@ def test_the_report_is_rebuilt_without_refitting_whatever_else_was_written(spark
     assert brute_force.nearest(x, per_cluster("centroid")).tolist() == named.cluster.tolist()
     assert per_cluster("mean_spend") == pytest.approx(members.mean().to_numpy(), abs=0.0501)
     assert per_cluster("median_spend") == pytest.approx(members.median().to_numpy())
-    assert per_cluster("eta_squared")[0] == pytest.approx((members.transform("mean").var() / accounts[SPENDS].var()).round(3))
-    assert per_cluster("mean_pc2")[:, 0] == pytest.approx(brute_force.cluster_means(scores, named.cluster.to_numpy())[:, 1])
+    explained = members.transform("mean").var() / accounts[SPENDS].var()
+    assert per_cluster("eta_squared")[0] == pytest.approx(explained.round(3).to_numpy())
+    mean_scores = brute_force.cluster_means(scores, named.cluster.to_numpy())
+    assert report.groupby("cluster")[["mean_pc1", "mean_pc2"]].first().to_numpy() == pytest.approx(mean_scores)
     sizes = report.groupby(["selected_k", "cluster", "segment_name"]).n_accounts.first()
     assert sizes.to_dict() == named.groupby(["selected_k", "cluster", "segment_name"]).size().to_dict()
 
@@ -98,7 +101,8 @@ def test_outputs_that_are_missing_or_do_not_belong_together_are_refused(spark, o
 
 
 def test_retrained_clusters_take_the_numbers_that_keep_most_accounts(spark, odd_dir, run_dir):
-    moves, workspace = to_pandas(retrain_and_match_segments(spark, odd_dir, run_dir), "account_id"), Workspace(spark, run_dir)
+    moves = to_pandas(retrain_and_match_segments(spark, odd_dir, run_dir), "account_id")
+    workspace = Workspace(spark, run_dir)
     merged = run_sql(statements()["merge_spend_restatements"], odd_dir).drop_columns("restatement_id")
     restated = to_pandas(merged, "account_id").dropna().query(" and ".join(f"{name} >= 0" for name in SPENDS))
     x = brute_force.standardized(np.log1p(restated[SPENDS].to_numpy(float)))
@@ -106,12 +110,14 @@ def test_retrained_clusters_take_the_numbers_that_keep_most_accounts(spark, odd_
     centroids = to_pandas(FinalModels.load(workspace, RETRAINED_MODELS).centroids, "cluster")
     assert new.account_id.tolist() == restated.account_id.tolist()
     for k, own in moves.groupby("k"):
-        centres, both = centroids[centroids.k == k][SPENDS].to_numpy(), own.dropna(subset=["old_cluster", "new_cluster"])
+        centres, both = centroids[centroids.k == k][SPENDS].to_numpy(), own.dropna()
         assert own.old_cluster.dropna().tolist() == old[f"cluster_k{k}"].tolist()
-        assert own.new_cluster.dropna().tolist() == new[f"cluster_k{k}"].tolist() == brute_force.nearest(x, centres).tolist()
+        assert own.new_cluster.dropna().tolist() == new[f"cluster_k{k}"].tolist()
+        assert new[f"cluster_k{k}"].tolist() == brute_force.nearest(x, centres).tolist()
         assert brute_force.cost(x, centres) <= 1.01 * brute_force.cost(x, brute_force.kmeans(x, k))
         before, after = both.old_cluster.to_numpy(int), both.new_cluster.to_numpy(int)
-        assert (own.change_kind == "same").sum() == max((np.take(p, after) == before).sum() for p in permutations(range(k)))
+        most_kept = max((np.take(numbers, after) == before).sum() for numbers in permutations(range(k)))
+        assert (own.change_kind == "same").sum() == most_kept
         assert own.persistence_ari.to_numpy() == pytest.approx(brute_force.adjusted_rand_index(before, after))
         assert (own.change_kind == "added").equals(own.old_cluster.isna())
         assert (own.change_kind == "removed").equals(own.new_cluster.isna())

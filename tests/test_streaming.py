@@ -167,11 +167,13 @@ def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark
 
 def test_after_twenty_batches_a_small_one_touches_only_its_own_parts(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
-    table, seen = KeyedTable(workspace, "table", "key bigint, value bigint", ["key"]), SeenKeys(workspace, "seen", "key", "day")
+    table = KeyedTable(workspace, "table", "key bigint, value bigint", ["key"])
+    seen = SeenKeys(workspace, "seen", "key", "day")
     table.start_with(spark.range(1000).selectExpr("id AS key", "0L AS value"))
 
     def weekly_rows(*weeks: int) -> DataFrame:
-        return small_table(spark, [(week, date(2024, 1, 1) + timedelta(weeks=week)) for week in weeks], "key bigint, day date")
+        rows = [(week, date(2024, 1, 1) + timedelta(weeks=week)) for week in weeks]
+        return small_table(spark, rows, "key bigint, day date")
 
     for batch_id in range(20):
         table.upsert(small_table(spark, [(7, batch_id)], "key bigint, value bigint"), batch_id)

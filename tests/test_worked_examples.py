@@ -37,9 +37,10 @@ def test_means_and_shares_are_rounded_half_to_even(spark):
 
 
 def test_names_under_ties_stray_channels_and_means_that_round_alike(spark):
-    members = [(0, 1, 5, 5, 5), (0, 2, 5, 5, 5), (1, 9, 1, 0, 0, 2), (2, 2, 0, 9, 8), (3, 2, 7, 8), *[(3, 2, 7, 7)] * 29]
+    members = [(0, 1, 5, 5, 5), (0, 2, 5, 5, 5), (1, 9, 1, 0, 0, 2), (2, 2, 0, 9, 8)]
+    sums = sums_of(spark, [*members, (3, 2, 7, 8), *[(3, 2, 7, 7)] * 29])
     given, fitted = (
-        [row.segment_name for row in naming.characterize(sums_of(spark, members), is_fitted).orderBy("segment").collect()]
+        [row.segment_name for row in naming.characterize(sums, is_fitted).orderBy("segment").collect()]
         for is_fitted in (False, True)
     )
     assert given == ["Horeca Fresh/Milk Buyers", None, "Retail Grocery/Milk Buyers", "Retail Fresh/Milk Buyers"]
@@ -49,13 +50,15 @@ def test_names_under_ties_stray_channels_and_means_that_round_alike(spark):
 def test_a_sale_goes_to_the_record_that_held_at_that_instant(spark, tmp_path):
     morning, noon, evening = (datetime(2024, 1, 5, hour) for hour in (8, 12, 20))
     february = datetime(2024, 2, 5, 23)
-    changes = [(1, noon, False, LARGE), (2, noon, False, MIDDLE), (3, evening, True, [None] * 6), (4, february, False, LARGE)]
+    changes = [(1, noon, False, LARGE), (2, noon, False, MIDDLE)]
+    changes += [(3, evening, True, [None] * 6), (4, february, False, LARGE)]
     times = [morning, noon, evening, datetime(2024, 2, 5, 1), february, datetime(2024, 2, 9)]
+    sales = [sale(n, 1, "Milk", 10**n, time) for n, time in enumerate(times)]
     tables = {
         "account_spend": [(1, 1, 1, *SMALL), (2, 1, 1, *LARGE)],
         "segment_prototypes": [(3, segment, *spends) for segment, spends in enumerate((SMALL, MIDDLE, LARGE))],
         "spend_restatements": [(n, 1, time, february, closed, 1, 1, *spends) for n, time, closed, spends in changes],
-        "invoice_lines": [*(sale(n, 1, "Milk", 10**n, time) for n, time in enumerate(times)), sale(9, 3, "Milk", 7, noon)],
+        "invoice_lines": [*sales, sale(9, 3, "Milk", 7, noon)],
     }
     revenue = jobs()["revenue_by_segment_history"](spark, made_up.write_tables(tmp_path, tables), tmp_path)
     assert sorted(revenue.collect()) == [
@@ -74,7 +77,8 @@ def test_an_order_holds_a_category_once_and_credit_notes_hold_none(spark, tmp_pa
     bought = [(1, "Fresh", 5), (1, "fresh ", 5), (1, "Milk", 5), (2, "Fresh", 5), (2, "Milk", -5), (3, "Grocery", 5)]
     lines = [sale(n, 1, category, cents, datetime(2024, 3, day, n)) for n, (day, category, cents) in enumerate(bought)]
     tables = {"invoice_lines": lines * 2, "account_segments": [(1, 0, None, None)]}
-    pairs = {row[2:4]: row[4:] for row in jobs()["segment_bundle_lift"](spark, made_up.write_tables(tmp_path, tables)).collect()}
+    found = jobs()["segment_bundle_lift"](spark, made_up.write_tables(tmp_path, tables))
+    pairs = {row[2:4]: row[4:] for row in found.collect()}
     assert len(pairs) == 15
     assert pairs["fresh", "milk"] == (3, 2, 1, 1, 1, 1.5)
     assert pairs["fresh", "grocery"] == (3, 2, 1, 0, 0, 0.0)
