@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from spendstrata.llm.batches import Columns, map_texts, readable
 from spendstrata.llm.chaining import Passage, PassageRules, least_in_windows
-from spendstrata.llm.joins import salted_join, text_digest, with_ids, without_ids
+from spendstrata.llm.joins import broadcast_if_small, salted_join, text_digest, with_ids, without_ids
 from spendstrata.llm.ragged import binary_rows, bytes_of, offsets_of, row_numbers, row_sums, window_hashes
 from spendstrata.llm.scratch import Scratch, scratch_tables, store
 from spendstrata.llm.words import Words
 
+SEED_FIELDS = "doc_id long, seed long"
 PASSAGE_FIELDS = "start int, end int, source_doc_id long, source_start int, source_end int, identity double"
 
 
@@ -45,22 +46,25 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= 2 * rules.min_words - 1)
     )
     with scratch_tables(documents) as scratch:
-        copies = _with_first_document(texts.select("doc_id", text_digest().alias("seed")), scratch)
+        with_first_document = partial(_with_first_document, corpus=documents, scratch=scratch)
+        copies = with_first_document(texts.select("doc_id", text_digest().alias("seed")))
         originals = without_ids(texts, copies.where("doc_id != source_doc_id"))
-        seeds = map_texts(originals, partial(_indexed_seeds, rules), "doc_id long, seed long, position int")
-        repeated = _with_first_document(seeds, scratch)
-        seeded = scratch.save(
-            repeated.groupBy("doc_id").agg(F.collect_set("position").alias("positions")).where("size(positions) > 1")
-        )
-        involved = with_ids(texts, seeded.select("doc_id").union(copies.select("doc_id")))
-        involved = scratch.save(involved.join(seeded, "doc_id", "left"))
-        stretches = map_texts(involved.dropna(), partial(_repeated_stretches, rules), "doc_id long, seed long")
+        seeds = map_texts(originals, partial(_indexed_seeds, rules), f"{SEED_FIELDS}, position int")
+        repeated = with_first_document(seeds)
+
+        # A verbatim passage has three repeated seeds in a row, each within a window of the one before.
+        reaches = F.expr("zip_with(positions, slice(positions, 3, size(positions)), (first, third) -> third - first)")
+        has_run = F.array_min(reaches) <= 2 * rules.seed_window
+        positions = F.sort_array(F.collect_set("position")).alias("positions")
+        dense = scratch.save(repeated.groupBy("doc_id").agg(positions).where(has_run))
+        suspects = with_ids(texts, dense).join(dense, "doc_id")
+        stretches = map_texts(suspects, partial(_repeated_stretches, rules), SEED_FIELDS)
 
         pair = ["doc_id", "source_doc_id"]
         spread = (F.max("position") - F.min("position")).alias("spread")
         by_seeds = repeated.groupBy(pair).agg(spread).where(F.col("spread") >= rules.seed_words).select(pair)
-        pairs = copies.union(by_seeds).union(_with_first_document(stretches, scratch))
-        return scratch.keep(_align_pairs(scratch.save(pairs.where("doc_id != source_doc_id").distinct()), involved, rules))
+        pairs = copies.union(by_seeds).union(with_first_document(stretches)).where("doc_id != source_doc_id")
+        return scratch.keep(_align_pairs(scratch.save(pairs.distinct()), texts, rules))
 
 
 def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -87,9 +91,9 @@ def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules())
     return changed.union(unchanged).withColumn("passages", F.coalesce("passages", F.array()))
 
 
-def _with_first_document(seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """Keep the rows whose ``seed`` is in several documents, with the first of those, ``source_doc_id``, in its place."""
-    with scratch_tables(seeds) as own:
+def _with_first_document(seeds: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
+    """Keep the rows whose ``seed`` is in several documents, and replace it by the first of those, ``source_doc_id``."""
+    with scratch_tables(corpus) as own:
         seeds = own.save(seeds)
         shared = (
             seeds.groupBy("seed")
@@ -103,8 +107,9 @@ def _with_first_document(seeds: DataFrame, scratch: Scratch) -> DataFrame:
 def _align_pairs(pairs: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Bring the texts of each pair together. A source travels once per salt, not once per pair."""
     demand = pairs.groupBy("source_doc_id").agg(F.count("*").alias("n_rows"))
-    sources = texts.select(F.col("doc_id").alias("source_doc_id"), readable().alias("source")).join(demand, "source_doc_id")
-    met = salted_join(pairs.join(texts.select("doc_id", "text"), "doc_id"), sources, "source_doc_id")
+    sources = texts.select(F.col("doc_id").alias("source_doc_id"), readable().alias("source"))
+    sources = sources.join(broadcast_if_small(demand), "source_doc_id")
+    met = salted_join(texts.join(broadcast_if_small(pairs), "doc_id"), sources, "source_doc_id")
     return map_texts(met, partial(_passages_of_pairs, rules), f"doc_id long, {PASSAGE_FIELDS}").distinct()
 
 

@@ -5,18 +5,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.session import shared_folder
 
 CORPUS_BYTES_PER_FILE = 16 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def store(frame: DataFrame, parent: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet to a new folder and return it as read back, which cuts its lineage."""
     spark = frame.sparkSession
     folder = f"{parent or shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
+    with _shuffles_dropped(spark):
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -58,3 +60,14 @@ def scratch_tables(corpus: DataFrame) -> Iterator[Scratch]:
         yield scratch
     finally:
         files.delete(folder, True)
+
+
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a query's shuffle files once its table is written, so they need not wait for a garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
