@@ -40,16 +40,17 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.8, s
         candidates = scratch.save(_candidates(texts, index, shingle_words, scratch))
         suspects = with_ids(texts, candidates).join(candidates, "doc_id")
         pairs = _meet(suspects, index.select("entry", "item_id", "shingles", "n_needed"), "entry", scratch)
-        shared = F.array_intersect(_shingles(shingle_words), "shingles")
+        n_shared = F.size(F.array_intersect(_shingles(shingle_words), "shingles")).alias("n_shared")
         verified = (
             _with_words(pairs)
-            .select("doc_id", "item_id", "n_needed", F.size(shared).alias("n_shared"), F.size("shingles").alias("n_shingles"))
+            .select("doc_id", "item_id", "n_needed", n_shared, F.size("shingles").alias("n_shingles"))
             .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("containment", "n_shared", "n_shingles", "n_needed")).alias("best"))
             .where("best.n_shared >= best.n_needed")
+            .select("doc_id", "item_id", "best.n_shared", "best.n_shingles", "best.containment")
         )
-        return scratch.keep(verified.select("doc_id", "item_id", "best.n_shared", "best.n_shingles", "best.containment"))
+        return scratch.keep(verified)
 
 
 def flag_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:

@@ -145,7 +145,8 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, log_probabilities: np.nd
         for language in batch["language"].unique().to_pylist():
             own = batch.filter(pc.equal(batch["language"], language))
             for part, lattice in _lattices(trie, own["text"], 1):
-                counts[:, language] += lattice.expected_counts(log_probabilities[:, language], own["n"][part].to_numpy())
+                times = own["n"][part].to_numpy()
+                counts[:, language] += lattice.expected_counts(log_probabilities[:, language], times)
         cells = np.flatnonzero(counts)
         return {"cell": cells, "n": counts.flat[cells]}
 

@@ -118,7 +118,7 @@ def _family_places(seats: DataFrame, scratch: Scratch) -> DataFrame:
     families = connected_components(scratch.save(seats.select("doc_id", "other_id").distinct()), scratch)
     members = scratch.save(
         seats.groupBy("doc_id")
-        .agg(F.greatest(F.max("n_shingles"), F.lit(LEAST_WEIGHT)).alias("weight"), F.max("centrality").alias("centrality"))
+        .agg(F.expr(f"greatest(max(n_shingles), {LEAST_WEIGHT}) AS weight"), F.max("centrality").alias("centrality"))
         .join(families, "doc_id", "left")
         .select("doc_id", "weight", "centrality", F.coalesce("component_id", "doc_id").alias("family"))
     )
@@ -127,7 +127,7 @@ def _family_places(seats: DataFrame, scratch: Scratch) -> DataFrame:
         _blocks_needed().alias("n_blocks"),
         F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
     )
-    return salted_join(members, totals.where("n_rows > 1"), "family").select("doc_id", "weight", "family", "hub", "n_blocks")
+    return salted_join(members, totals.where("n_rows > 1"), "family").drop("centrality", "n_rows")
 
 
 def _links_across_blocks(
@@ -155,7 +155,7 @@ def _links_across_blocks(
     visits = (
         salted_join(guests.where("block >= 0"), hosts, "bucket")
         .union(salted_join(guests.where("block < 0"), hosts.where("host >= 0"), "bucket"))
-        .select("doc_id", "root", "block", F.least("block", "host").alias("low"), F.greatest("block", "host").alias("high"))
+        .selectExpr("doc_id", "root", "block", "least(block, host) AS low", "greatest(block, host) AS high")
         .distinct()
     )
 

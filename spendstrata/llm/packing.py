@@ -54,13 +54,14 @@ class Harmonic:
         return min(self.capacity // length, self.n_classes)
 
     def cut(self, doc_id: int | None, ids: bytes) -> Iterator[Piece]:
-        start, total = 0, len(ids) // ID_TYPE.itemsize
+        start, width = 0, ID_TYPE.itemsize
+        total = len(ids) // width
         while start < total:
             length = min(total - start, self.capacity)
             k = self.class_of(length)
             if k < self.n_classes and k * length < (1 - self.max_slack) * self.capacity:
                 length = self.capacity // (k + 1)
-            yield Piece(doc_id, start, length, total, ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize])
+            yield Piece(doc_id, start, length, total, ids[start * width : (start + length) * width])
             start += length
 
     def fill(self, pieces: Iterable[Piece]) -> Iterator[list[Piece]]:

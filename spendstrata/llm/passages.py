@@ -29,6 +29,9 @@ from spendstrata.llm.words import Words
 
 SEED_FIELDS = "doc_id long, seed long"
 PASSAGE_FIELDS = "start int, end int, source_doc_id long, source_start int, source_end int, identity double"
+CLEANED_FIELDS = (
+    f"doc_id long, text string, repeated_words long, removed_words long, passages array<struct<{PASSAGE_FIELDS}>>"
+)
 
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -85,8 +88,7 @@ def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules())
     )
     spans = store(own.join(lent, "doc_id", "full"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = f"doc_id long, text string, repeated_words long, removed_words long, passages array<struct<{PASSAGE_FIELDS}>>"
-    changed = map_texts(with_ids(texts, spans).join(spans, "doc_id"), _cut_out, schema)
+    changed = map_texts(with_ids(texts, spans).join(spans, "doc_id"), _cut_out, CLEANED_FIELDS)
     unchanged = without_ids(texts, spans).select("doc_id", "text", F.lit(0), F.lit(0), F.lit(None))
     return changed.union(unchanged).withColumn("passages", F.coalesce("passages", F.array()))
 
@@ -120,7 +122,8 @@ def _indexed_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     chosen = least_in_windows(seeds, rules.seed_window)[windows]
     chosen = chosen[np.diff(chosen, prepend=-1) > 0]
     rows = np.searchsorted(words.offsets, chosen, "right") - 1
-    return {"doc_id": batch["doc_id"].take(rows), "seed": seeds[chosen].view(np.int64), "position": chosen - words.offsets[rows]}
+    positions = chosen - words.offsets[rows]
+    return {"doc_id": batch["doc_id"].take(rows), "seed": seeds[chosen].view(np.int64), "position": positions}
 
 
 def _repeated_stretches(rules: PassageRules, batch: pa.RecordBatch) -> Columns:

@@ -23,9 +23,8 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-COUNTS = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits", "n_signs"
-)
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_digits", "n_signs")
 
 # Per feature: its statistic, transformed so that the spread depends little on the level, and its least spread.
 FEATURES = {
@@ -50,7 +49,7 @@ def judge_quality(
     min_peers: int = 100,
     support: float = 0.75,
 ) -> DataFrame:
-    """Return ``doc_id``, the ``COUNTS`` of ``text_statistics``, ``base_failed``, ``distance`` and ``kept`` for every row.
+    """Return ``doc_id``, the ``COUNTS``, ``base_failed``, ``distance`` and ``kept`` for every row.
 
     A text has ``base_failed`` with under ``MIN_WORDS`` words or over ``MAX_REPEAT_PERCENT`` repeated ones. It is then
     rejected, has no distance and shapes no model. Another is rejected if a normal vector would lie as far
@@ -62,24 +61,18 @@ def judge_quality(
     """
     estimator = RobustCovariance(FEATURES, [floor for _, floor in FEATURES.values()], support)
     counted = per_text(text_statistics, ", ".join(f"{name} long" for name in COUNTS))
+    base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     features = {name: F.expr(f"if(base_failed, NULL, {statistic})") for name, (statistic, _) in FEATURES.items()}
     groups = F.array(*(_group_key(peers_by[:depth]) for depth in range(len(peers_by), -1, -1)))
     with scratch_tables(documents) as scratch:
         rows = scratch.save(
             documents.select("doc_id", groups.alias("groups"), counted.alias("counts"))
             .select("doc_id", "groups", "counts.*", F.col("groups")[0].alias("peers"))
-            .withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
+            .withColumn("base_failed", base_failed)
             .withColumns({**features, "row_no": F.monotonically_increasing_id()})
         )
         passing = rows.where("NOT base_failed").select(F.explode("groups").alias("group"), "row_no", *FEATURES)
-        models = estimator.fit(passing, min_peers, scratch).select("group", F.struct("centre", "whitening").alias("model"))
-        choices = rows.groupBy("peers", "groups").count().select("peers", "count", F.posexplode("groups").alias("depth", "group"))
-        chosen = scratch.save(
-            attach_lookup(choices, models, ["group"])
-            .groupBy("peers", F.col("count").alias("n_rows"))
-            .agg(F.min_by("model", F.when(F.col("model").isNotNull(), F.col("depth"))).alias("model"))
-            .select("peers", "n_rows", "model.*")
-        )
+        chosen = scratch.save(_finest_models(rows, estimator.fit(passing, min_peers, scratch)))
         distance = F.sqrt(estimator.squared_distance() * F.least(F.col("n_words") / STEADY_WORDS, F.lit(1.0)))
         is_usual = F.coalesce(F.col("distance") <= chi2_cutoff(false_alarm_rate, len(FEATURES)) ** 0.5, F.lit(True))
         return scratch.keep(
@@ -123,6 +116,18 @@ def text_statistics(texts: pa.Array) -> Columns:
     }
 
 
+def _finest_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """For each set of ``peers``, the model of the first of their ``groups`` that has one, or nulls."""
+    choices = rows.groupBy("peers", "groups").count().select("*", F.posexplode("groups").alias("depth", "group"))
+    model = F.min_by(F.struct("centre", "whitening"), F.when(F.col("centre").isNotNull(), F.col("depth")))
+    return (
+        attach_lookup(choices, models.select("group", "centre", "whitening"), ["group"])
+        .groupBy("peers", F.col("count").alias("n_rows"))
+        .agg(model.alias("model"))
+        .select("peers", "n_rows", "model.*")
+    )
+
+
 def _within_text(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Make hashes equal only if they also belong to the same text."""
     return hashes ^ mix(np.arange(len(offsets), dtype=np.uint64))[row_numbers(offsets)]

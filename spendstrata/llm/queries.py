@@ -14,7 +14,8 @@ from spendstrata.llm.minhash import Similarity
 from spendstrata.llm.near_duplicates import near_duplicate_groups
 from spendstrata.llm.packing import pack_documents
 from spendstrata.llm.passages import remove_passages
-from spendstrata.llm.quality import judge_quality
+from spendstrata.llm.quality import BASE_COUNTS, judge_quality
+from spendstrata.llm.scratch import estimated_bytes
 from spendstrata.llm.secret_scan import PATTERNS, RANDOM, find_secrets
 from spendstrata.llm.sharding import assign_shards
 from spendstrata.llm.token_counts import count_tokens
@@ -28,6 +29,7 @@ END_OF_DOCUMENT_ID = 2
 TOKEN_LIMIT = 1024
 N_SHARDS = 8
 NEAR_DUPLICATE_THRESHOLD = 0.85
+LEAST_SPLIT_BYTES = 4 << 20
 
 # DuckDB statements of two results, by brute force.
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""
@@ -37,10 +39,12 @@ words AS (
     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
   FROM documents),
 shingles AS (
-  SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+  SELECT DISTINCT doc_id,
+    unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
   FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+shared AS (
+  SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
   SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
   WHERE 100 * shared.n >= 85 * (x.n + y.n - shared.n)),
@@ -52,15 +56,18 @@ BENCHMARK_LEAKS_SQL = r"""
 WITH
 words AS (
   SELECT is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS w
-  FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark) t(is_item, id, text)),
+  FROM (SELECT false, doc_id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    AS texts(is_item, id, text)),
 shingles AS (
-  SELECT DISTINCT is_item, id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS shingle FROM words),
+  SELECT DISTINCT is_item, id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS shingle
+  FROM words),
 items AS (SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n FROM shingles WHERE is_item),
 leaks AS (
   SELECT id AS doc_id, item_id, count(*) / n AS containment FROM shingles JOIN items USING (shingle)
   WHERE NOT is_item GROUP BY id, item_id, n HAVING 5 * count(*) >= 4 * n)
 SELECT doc_id, count(item_id) > 0 AS contaminated, count(item_id) AS n_items,
-       coalesce(max(containment), 0) AS max_containment, coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS items
+       coalesce(max(containment), 0) AS max_containment,
+       coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS items
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
 """
 
@@ -75,8 +82,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that never saw the labels of a fifth of them."""
-    held_out = _in_fold(0, 5)
-    model = fit_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out))
+    labels, held_out = read_table(spark, data_dir, "labels"), _in_fold(0, 5)
+    model = fit_toxicity(read_table(spark, data_dir, "documents"), labels.where(~held_out))
     return score_toxicity(_documents(spark, data_dir), model).select(
         "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
     )
@@ -132,8 +139,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the fixed rules and against its peers of the same language and source."""
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judge_quality(_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    return judge_quality(_documents(spark, data_dir)).select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +149,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work on a text costs far more than moving it, so a table of fewer files than cores is dealt out."""
+    """Work on a text costs far more than moving it, so a table too small for Spark to split is dealt out."""
     documents, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return documents.repartition(n_cores) if len(documents.inputFiles()) < n_cores else documents
+    return documents.repartition(n_cores) if estimated_bytes(documents) < n_cores * LEAST_SPLIT_BYTES else documents
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:

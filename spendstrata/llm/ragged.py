@@ -76,7 +76,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 class Lookup:
-    """Finds 64-bit numbers among fixed ``keys``: by one probe of a sparse table, or by bisection if keys collide there."""
+    """Finds 64-bit numbers among fixed ``keys``: by one probe of a sparse table, or on a collision by bisection."""
 
     def __init__(self, keys: np.ndarray):
         self.keys, self.firsts = np.unique(keys.view(np.uint64), return_index=True)

@@ -40,10 +40,11 @@ class RobustCovariance:
         self.consistency = support / (1 - chi2_tail(chi2_cutoff(1 - support, len(floors)), len(floors) + 2))
 
     def fit(self, rows: DataFrame, min_rows: int, scratch: Scratch) -> DataFrame:
-        """Return ``(group, n_rows, centre, whitening, log_determinant)`` for each ``group`` with ``min_rows`` or more."""
+        """Return ``(group, n_rows, centre, whitening, log_determinant)`` for each group of ``min_rows`` or more."""
         sizes = scratch.save(rows.groupBy("group").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= min_rows))
         block = F.pmod(F.xxhash64("row_no"), F.ceil(F.col("n_rows") / BLOCK_ROWS)).alias("block")
-        blocks = attach_lookup(rows, sizes, ["group"], "inner", "n_rows").select("group", "n_rows", block, *self.features)
+        sized = attach_lookup(rows, sizes, ["group"], "inner", "n_rows")
+        blocks = sized.select("group", "n_rows", block, *self.features)
         subsets = blocks.groupBy("group", "block").applyInArrow(
             lambda table: self._search_block(table), "group long, n_rows long, moments array<double>"
         )

@@ -64,7 +64,7 @@ def scratch_tables(corpus: DataFrame) -> Iterator[Scratch]:
 
 @contextmanager
 def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads a query's shuffle files once its table is written, so they need not wait for a garbage collection."""
+    """Once a table is written, its shuffle files need not take up disk until the next garbage collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, True)
     try:

@@ -60,7 +60,8 @@ class Subwords:
         known = np.flatnonzero(numbers >= 0)
         by_word = numbers[known[np.argsort(self.owners[known], kind="stable")]]
         sizes = np.bincount(self.owners[known], minlength=self.n_distinct_words)
-        uses, times = np.unique((row_numbers(self.offsets) << 32 | self.words)[sizes[self.words] > 0], return_counts=True)
+        text_and_word = row_numbers(self.offsets) << 32 | self.words
+        uses, times = np.unique(text_and_word[sizes[self.words] > 0], return_counts=True)
         words = uses & 0xFFFFFFFF
         cells = np.repeat(uses - words, sizes[words]) | by_word[ranges(offsets_of(sizes)[words], sizes[words])]
         distinct = pc.dictionary_encode(cells)

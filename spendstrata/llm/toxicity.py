@@ -89,7 +89,8 @@ def _document_counts(batch: pa.RecordBatch) -> Columns:
     subwords = Subwords.of(batch["text"])
     distinct = pc.dictionary_encode(subwords.hashes.view(np.int64))
     bags = subwords.bags(distinct.indices.to_numpy())
-    counts = np.bincount(2 * bags.subwords + batch["toxic"].to_numpy()[bags.texts], minlength=2 * len(distinct.dictionary))
+    cells = 2 * bags.subwords + batch["toxic"].to_numpy()[bags.texts]
+    counts = np.bincount(cells, minlength=2 * len(distinct.dictionary))
     return {"hash": distinct.dictionary, "n_clean": counts[0::2], "n_toxic": counts[1::2]}
 
 

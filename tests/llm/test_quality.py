@@ -66,7 +66,8 @@ def test_odd_rows_are_judged_against_their_own_peers(spark, odd_rows, no_documen
 
 
 def test_the_corpus_keeps_its_good_documents_and_loses_its_junk(spark, medium_dir):
-    texts, good = dict(read(medium_dir, "documents", "doc_id", "text")), dict(read(medium_dir, "labels", "doc_id", "quality"))
+    texts = dict(read(medium_dir, "documents", "doc_id", "text"))
+    good = dict(read(medium_dir, "labels", "doc_id", "quality"))
     judged = queries.quality_verdicts(spark, medium_dir).collect()
     assert sorted(row[:7] for row in judged) == sorted((doc_id, *base_figures(text)) for doc_id, text in texts.items())
     kept = [[row.kept for row in judged if good.get(row.doc_id) == label and not row.base_failed] for label in (0, 1)]

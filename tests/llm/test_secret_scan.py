@@ -38,7 +38,7 @@ def test_random_keys_get_evenly_spread_p_values(encoding, length):
 
 
 @pytest.mark.parametrize(
-    "token", ["0" * 31 + "1", "abababababababababababab", "AbstractSingletonProxyFactoryBeanDefinitionReader", "0011" * 9]
+    "token", ["0" * 31 + "1", "ab" * 12, "AbstractSingletonProxyFactoryBeanDefinitionReader", "0011" * 9]
 )
 def test_orderly_tokens_fail_the_battery(token):
     assert randomness(token, infer_encoding(token)) < 0.001

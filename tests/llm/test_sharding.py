@@ -14,7 +14,8 @@ from tests.llm.brute_force import in_any_order, read
 def loads_of(placed: list) -> list[int]:
     """Check the slots, and give the shards' sizes from the least."""
     counts, loads = Counter(row.shard for row in placed), Counter()
-    assert {(row.shard, row.slot) for row in placed} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    slots = {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in placed} == slots
     for row in placed:
         loads[row.shard] += row.size
     return sorted(loads.values())

@@ -33,7 +33,8 @@ def test_a_score_is_the_softmax_of_the_averaged_embeddings():
 def test_unseen_misspellings_are_caught_among_odd_rows(spark, odd_rows):
     # "Blorfwump" is an insult made up for the test.
     taught = [(100 + n, f"{made_up.prose(30, n)} {'blorfwump' * (n % 4 == 0)}") for n in range(120)]
-    unseen = [(300 + n, f"{made_up.prose(20, -n)} {word}") for n, word in enumerate(["BLORFWUMPP!", "bllorfwump", "calm"])]
+    last_words = ["BLORFWUMPP!", "bllorfwump", "calm"]
+    unseen = [(300 + n, f"{made_up.prose(20, -n)} {word}") for n, word in enumerate(last_words)]
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in taught]
     labels += [(100, 0), (0, 0), (2, 0), (7, 0), (8, None), (9, 5), (None, 1), (404_404, 1), (odd_rows[5][0], 0)]
     documents = made_up.documents_of(spark, odd_rows + taught + unseen)
@@ -50,7 +51,8 @@ def test_without_labels_every_text_gets_the_same_low_score(spark, odd_documents,
 
 def test_held_out_documents_are_ranked_and_classified_well(spark, medium_dir):
     truth = dict(read(medium_dir, "labels", "doc_id", "toxic"))
-    scored = [row for row in queries.toxicity_scores(spark, medium_dir).collect() if row.held_out and row.doc_id in truth]
+    held_out = queries.toxicity_scores(spark, medium_dir).where("held_out").collect()
+    scored = [row for row in held_out if row.doc_id in truth]
     clean, toxic = (np.array([row.score for row in scored if truth[row.doc_id] == label]) for label in (0, 1))
     assert (toxic[:, None] > clean).mean() >= 0.9
     assert (toxic >= 0.5).mean() >= 0.6 and (clean >= 0.5).mean() <= 0.03
