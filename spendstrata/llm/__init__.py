@@ -3,4 +3,13 @@
 Each takes a DataFrame with an integer ``doc_id`` and a string ``text``, reads every row and every text
 whole, and is indifferent to further columns, whatever their names. Nothing else in the library
 depends on this package.
+
+Each operator is a module that holds its Spark plan. In brackets are the array routines that its tasks run:
+
+- filtering: ``language`` (``lattice``), ``quality`` (``robust``), ``toxicity`` (``subwords``) and
+  ``secret_scan`` (``randomness``);
+- repeats: ``near_duplicates`` (``minhash``, ``components``), ``passages`` (``chaining``) and ``decontamination``;
+- output: ``token_counts`` and ``packing`` (``byte_pairs``, ``pretokens``), and ``sharding``.
+
+``queries`` applies them to a folder of tables. The remaining modules are shared helpers.
 """

@@ -18,16 +18,18 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn stored ``links(doc_id, other_id)`` into ``(doc_id, component_id)``, the smallest id within reach.
 
     The smallest id of a component has no row. Each round deals the links into tasks of bounded size,
-    shrinks what a task sees to stars, and lets every link skip to its target's own target. Nothing is
-    ever dealt by a star's centre without a salt, so one component may hold any share of the ids.
+    shrinks what a task sees to stars, and lets every link skip to its target's own target. The first
+    round deals link by link, so one id may have any share of them. After it, an id starts at most one
+    link per task, and those can safely meet.
     """
+    dealt_by = ["doc_id", "other_id"]
     while True:
         n_tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-        task = F.pmod(F.xxhash64(F.greatest("doc_id", "other_id")), F.lit(n_tasks))
+        task, dealt_by = F.pmod(F.xxhash64(*dealt_by), F.lit(n_tasks)), ["doc_id"]
         links = scratch.save(links.withColumn("task", task).groupBy("task").applyInArrow(_stars, LINK_SCHEMA))
         if n_tasks == 1:
             break
-        # A task holds all the links from an id to smaller ones, but that id may be a target in other tasks too.
+        # The stars are final once no id that starts a link is part of any other.
         ends = links.select("doc_id", F.col("other_id").alias("next_id"), F.lit(0).alias("targeted")).union(
             links.select("other_id", F.lit(None), F.lit(1))
         )

@@ -68,7 +68,15 @@ def test_families_of_many_blocks_lose_no_link(spark, monkeypatch):
 
 def test_components_are_found_across_many_tasks(spark, monkeypatch, shared_dir):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 40)
-    ids = random.Random(1).sample(range(-500, 500), 200)
+    stars, ids = components._stars, random.Random(1).sample(range(-500, 500), 200)
+    ids[41] = 999
+
+    def stars_of_few(links: pa.Table) -> pa.Table:
+        if len(links) > 100:
+            raise MemoryError
+        return stars(links)
+
+    monkeypatch.setattr(components, "_stars", stars_of_few)
     links = [*zip(ids[:40], ids[1:41]), *((node, ids[41]) for node in ids[41:130]), *zip(ids[130::2], ids[131::2])]
     table = small_table(spark, links * 2, components.LINK_SCHEMA)
     with scratch_tables(table) as scratch:
