@@ -229,11 +229,15 @@ def _first_members(labelled: DataFrame, label_columns: Mapping[int, str], count:
     """The first ``count`` members of each segment, with their ``place``.
 
     They are also among the first of those with the same labels throughout, so the accounts are
-    sorted once, not once per k. Spark applies the limit inside every task before rows move.
+    sorted once, not once per k. Spark applies a small limit inside every task before rows move. For a
+    larger one, the accounts are first ranked in random lanes.
     """
 
-    def first(rows: DataFrame, group: Iterable[str]) -> DataFrame:
+    def first(rows: DataFrame, group: Iterable[Column | str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(order, "account_id"))
         return rows.withColumn("place", place).where(f"place <= {count}")
 
-    return first(as_members(first(labelled, label_columns.values()), label_columns), SEGMENT)
+    spark, lanes = labelled.sparkSession, []
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        lanes = [F.pmod(F.xxhash64("account_id"), F.lit(spark.sparkContext.defaultParallelism))]
+    return first(as_members(first(labelled, [*label_columns.values(), *lanes]), label_columns), SEGMENT)

@@ -10,7 +10,7 @@ from spendstrata.config import FEATURE_TITLES, Settings
 from spendstrata.errors import DataError
 from spendstrata.plans.intake.loading import ingest_spend_files
 from spendstrata.plans.modelling.decision import select_segment_count
-from spendstrata.plans.reporting import full_run
+from spendstrata.plans.reporting import fitted, full_run
 from spendstrata.plans.reporting.manifest import rebuild_report_bundle
 from spendstrata.sources.workspace import Workspace
 from tests import brute_force, made_up
@@ -37,7 +37,7 @@ def test_a_stopped_run_goes_on_from_its_saved_stages_to_named_segments(spark, sm
 
     select_segment_count(spark, small_dir, tmp_path)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(full_run, "write_interpretation", stop)
+        patched.setattr(fitted, "saved_profiles", stop)
         full_run.segmentation_full_run(spark, small_dir, tmp_path)
     result = to_pandas(full_run.segmentation_full_run(spark, small_dir, tmp_path), "account_id")
 

@@ -83,6 +83,14 @@ def test_leaders_are_picked_before_rows_move(spark, small_dir, name):
     assert ", Partial" in plan_of(jobs()[name](spark, small_dir))
 
 
+def test_more_leaders_than_spark_limits_early_are_ranked_in_lanes(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", 2)
+    in_lanes = jobs()["top_accounts_per_segment"](session, odd_dir, count=3)
+    assert "pmod(xxhash64(account_id" in plan_of(in_lanes)
+    assert_same_rows(in_lanes, jobs()["top_accounts_per_segment"](spark, odd_dir, count=3))
+
+
 def test_sums_count_each_row_once_when_tasks_are_retried(spark, medium_dir):
     def count_on_second_attempt(block: points.Block) -> np.ndarray:
         if TaskContext.get().attemptNumber() == 0:
