@@ -23,7 +23,7 @@ from spendstrata.operators.clustering.points import Block, Points, as_matrix
 ANCHORS_PER_ROUND = 512
 
 # The draw ends once a round has taken less than this share off the rows' squared distances to their anchors.
-MIN_FALL = 0.15
+MIN_FALL = 0.2
 
 # The anchors of each group and seed.
 _Anchors = Mapping[int, Mapping[int, np.ndarray]]
