@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,12 +16,20 @@ from pyspark.sql.types import StructType
 from spendstrata.llm.ragged import slices
 
 # The working arrays of a task are some tens of times the text they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
+
+# Spark's own bound suits narrow rows. A batch of texts is held several times over, outside the JVM's heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 Columns = Mapping[str, Any]
 
 
 def readable(text: Column | str = "text") -> Column:
+    """Texts as they are sent to Python, in batches of ``BATCH_BYTES`` unless the session has a bound of its own."""
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
@@ -29,6 +37,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), slice_bytes):
             yield batch[part]
+    # Workers are reused, and Arrow would keep its peak for good, on top of that of numpy.
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
