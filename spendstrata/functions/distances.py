@@ -47,16 +47,20 @@ def mean_distance(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
     return result
 
 
+def mean_distance_bounds(mean: np.ndarray, variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the true mean distance is at least and at most, by the inequalities of Hölder and Jensen."""
+    mean = np.maximum(mean, _TINY)
+    return np.sqrt(mean / (1 + np.abs(variance) / mean**2)), np.sqrt(mean)
+
+
 def mean_distance_doubt(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """How far off ``mean_distance`` may be.
 
-    The truth lies between sqrt(mean³ / (mean² + variance)) and sqrt(mean), by the inequalities of Hölder
-    and Jensen. All of that gap counts for a set that surrounds the point. For a distant one the expansion's
-    next term takes over, with room for a skewness of 4.
+    For a set that surrounds the point, this is the whole gap between the bounds. For a distant one, it is
+    the size of the expansion's next term, with room for a skewness of 4.
     """
-    mean = np.maximum(mean, _TINY)
-    relative_variance = np.abs(variance) / mean**2
-    return np.sqrt(mean) * (1 - 1 / np.sqrt(1 + relative_variance)) * np.minimum(np.sqrt(relative_variance) / 2, 1)
+    least, most = mean_distance_bounds(mean, variance)
+    return (most - least) * np.minimum(np.sqrt(np.abs(variance)) / (2 * most**2), 1)
 
 
 def _products(rows: np.ndarray) -> np.ndarray:

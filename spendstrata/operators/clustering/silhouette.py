@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import slabs
-from spendstrata.functions.distances import mean_distance, probe_terms, set_terms
+from spendstrata.functions.centres import slabs, split_by
+from spendstrata.functions.distances import mean_distance, mean_distance_bounds, probe_terms, set_terms
 from spendstrata.operators.clustering.cells import Cells
 from spendstrata.operators.clustering.pieces import SEGMENT_KEYS, Page, Pieces, Placer, piece_pages, place_in_zones
 from spendstrata.operators.clustering.points import NO_LABEL, Block, Labeler, Points
@@ -23,6 +23,9 @@ from spendstrata.sources.small import collect_small
 # Mean distances below this are rounding errors of zero.
 DISTANCE_RESOLUTION = 1e-6
 
+# Segments with fewer pieces than this are measured together.
+PIECES_AT_A_TIME = 64
+
 _ROW_KEYS = [*SEGMENT_KEYS, "id"]
 _DISTANCES_SCHEMA = "group bigint, labeling int, id bigint, segment bigint, own double, other double"
 
@@ -76,8 +79,9 @@ def _block_distances(place: Placer, page: Page, unions: Sequence[np.ndarray], bl
             continue
         (segments, sizes), own_piece = pieces.segment_sizes(), pieces.find(labels, zone)
         for rows in slabs(len(labels), len(segments)):
-            sums = _distance_sums(for_means[:, rows], for_variances[:, rows], own_piece[rows], pieces)
+            probes = for_means[:, rows], for_variances[:, rows], own_piece[rows]
             ids, finest = block.ids[rows], labels[rows]
+            sums = _distance_sums(*probes, pieces) if unions else _decisive_sums(*probes, pieces, finest)
             if not unions:
                 yield block.group, labeling, ids, *_own_and_other(finest, segments, sizes, sums)
             for number, union in enumerate(unions):
@@ -86,6 +90,25 @@ def _block_distances(place: Placer, page: Page, unions: Sequence[np.ndarray], bl
                 yield block.group, number, ids, *_own_and_other(union[finest], joined, parts @ sizes, parts @ sums)
 
 
+def _decisive_sums(
+    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces, labels: np.ndarray
+) -> np.ndarray:
+    """Like ``_distance_sums``, but infinite for segments that are provably not a row's nearest other one."""
+    segments, firsts = np.unique(pieces.segments, return_index=True)
+    means, covariances = set_terms(np.add.reduceat(pieces.summaries, firsts), len(for_means) - 2)
+    least, most = mean_distance_bounds(means @ for_means, covariances @ for_variances)
+    is_own = segments[:, None] == labels
+    matters = is_own | (least <= np.where(is_own, np.inf, most).min(axis=0))
+
+    sums, ends = np.full(matters.shape, np.inf), np.append(firsts[1:], len(pieces.segments))
+    for _, together in split_by(firsts // PIECES_AT_A_TIME):
+        rows, own = np.flatnonzero(matters[together].any(axis=0)), slice(firsts[together[0]], ends[together[-1]])
+        home = np.where(own_piece[rows] < own.stop, own_piece[rows] - own.start, -1)
+        part = Pieces(pieces.segments[own], pieces.zones[own], pieces.summaries[own])
+        sums[np.ix_(together, rows)] = _distance_sums(for_means[:, rows], for_variances[:, rows], home, part)
+    return sums
+
+
 def _distance_sums(
     for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces
 ) -> np.ndarray:
