@@ -3,11 +3,13 @@
 The code sees whole texts, as valid UTF-8, with the empty string in place of null.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +27,16 @@ BATCH_BYTES = 4 << 20
 Columns = Mapping[str, Any]
 
 
+def broadcast(model: object) -> Broadcast:
+    """Send a model to each executor once, with its code. A plain broadcast would need this package installed there."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return SparkSession.active().sparkContext.broadcast(WithCode())
+
+
 def readable(text: Column | str = "text") -> Column:
     """Texts as they are sent to Python, in batches of ``BATCH_BYTES`` unless the session has a bound of its own."""
     settings = SparkSession.active().conf

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.llm.batches import Columns, map_texts, per_text
+from spendstrata.llm.batches import Columns, broadcast, map_texts, per_text
 from spendstrata.llm.lattice import Lattice, PieceTrie
 from spendstrata.llm.ragged import binary_rows, bytes_of, offsets_of, row_numbers, row_sums, slices
 from spendstrata.llm.scratch import scratch_tables
@@ -97,7 +97,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(model)
     return per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
 
 
@@ -137,7 +137,7 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
 
 
 def _expected_counts(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
-    shared = words.sparkSession.sparkContext.broadcast((trie, log_probabilities))
+    shared = broadcast((trie, log_probabilities))
 
     def expect(batch: pa.RecordBatch) -> Columns:
         trie, log_probabilities = shared.value

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.llm.batches import arrow_schema, readable, record_batch, text_slices
+from spendstrata.llm.batches import arrow_schema, broadcast, readable, record_batch, text_slices
 from spendstrata.llm.byte_pairs import BytePairEncoder
 from spendstrata.llm.ragged import binary_rows
 
@@ -104,7 +104,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, rules
     A null or empty text is just ``end_id``. Repeated rows and rows without an id are each packed, and an
     empty table gives no pieces.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(BytePairEncoder(tokenizer_file))
+    encoder = broadcast(BytePairEncoder(tokenizer_file))
     schema, end = arrow_schema(PIECE_SCHEMA), np.array(end_id, ID_TYPE).tobytes()
 
     def pieces_of(parts: Iterable[pa.RecordBatch]) -> Iterator[Piece]:

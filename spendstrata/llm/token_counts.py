@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.llm.batches import Columns, per_text
+from spendstrata.llm.batches import Columns, broadcast, per_text
 from spendstrata.llm.byte_pairs import BytePairEncoder
 
 
@@ -15,7 +15,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     empty text has 0 of both. Repeated rows and rows without an id are counted like any other, and an
     empty table gives an empty result. ``tokenizer_file`` is read here only, not on the executors.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(BytePairEncoder(tokenizer_file))
+    encoder = broadcast(BytePairEncoder(tokenizer_file))
 
     def count(texts: pa.Array) -> Columns:
         return {"n_tokens": encoder.value.encode(texts).value_lengths()}

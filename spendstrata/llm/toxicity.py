@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.llm.batches import Columns, map_texts, per_text
+from spendstrata.llm.batches import Columns, broadcast, map_texts, per_text
 from spendstrata.llm.joins import broadcast_if_small
 from spendstrata.llm.ragged import Lookup
 from spendstrata.llm.scratch import Scratch, scratch_tables
@@ -63,7 +63,7 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
     A null or empty text gets the score of the model's bias. Repeated rows and rows without an id are
     scored like any other, and an empty table gives an empty result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(model)
     scored = per_text(lambda texts: {"score": shared.value.probabilities(texts)}, "score double")
     return documents.select("doc_id", scored["score"].alias("score"))
 

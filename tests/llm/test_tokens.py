@@ -1,8 +1,11 @@
 """Token ids, counts and packing, held against the ``tokenizers`` library."""
 
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from spendstrata.llm import queries
+from spendstrata.llm.batches import broadcast
 from spendstrata.llm.byte_pairs import BytePairEncoder, vocabulary_file
 from spendstrata.llm.packing import Harmonic, assemble_sequences, pack_documents
 from spendstrata.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
@@ -105,3 +109,10 @@ def test_the_corpus_is_packed_without_gaps_and_with_little_padding(spark, small_
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) <= 4096
     assert sum(filled.values()) == sum(map(len, ids.values())) > 0.96 * 4096 * len(filled)
+
+
+def test_a_broadcast_encoder_works_where_the_package_is_not_installed(spark):
+    shared = broadcast(encoder(COUNTING_TOKENIZER))
+    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(['Hi'])).tolist())"
+    printed = subprocess.check_output([sys.executable, "-I", "-c", script], input=Path(shared._path).read_bytes())
+    assert printed.decode().strip() == str([ids_of("Hi", COUNTING_TOKENIZER)])
