@@ -38,12 +38,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = 0.8, s
     with scratch_tables(documents) as scratch:
         index = scratch.save(_sketch_items(items, Fraction(str(threshold)), shingle_words))
         candidates = scratch.save(_candidates(texts, index, shingle_words, scratch))
-        suspects = with_ids(texts, candidates).join(candidates, "doc_id")
-        pairs = _meet(suspects, index.select("entry", "item_id", "shingles", "n_needed"), "entry", scratch)
-        n_shared = F.size(F.array_intersect(_shingles(shingle_words), "shingles")).alias("n_shared")
         verified = (
-            _with_words(pairs)
-            .select("doc_id", "item_id", "n_needed", n_shared, F.size("shingles").alias("n_shingles"))
+            _count_shared(texts, candidates, index, shingle_words, scratch)
             .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("containment", "n_shared", "n_shingles", "n_needed")).alias("best"))
@@ -129,6 +125,25 @@ def _candidates(texts: DataFrame, index: DataFrame, width: int, scratch: Scratch
     )
 
 
+def _count_shared(texts: DataFrame, candidates: DataFrame, index: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """Count the shingles that each candidate's item shares with each text under the candidate's ``doc_id``.
+
+    The sides meet shingle by shingle, so a page that quotes a whole benchmark is split once, not once per item.
+    """
+    pair = ["doc_id", "entry", "item_id", "n_needed", "n_shingles"]
+    items = index.select("entry", "item_id", "n_needed", F.size("shingles").alias("n_shingles"), "shingles")
+    wanted = _meet(candidates, items, "entry", scratch).select(*pair, F.explode("shingles").alias("shingle"))
+    # Exploding a named column instead would make Spark infer a filter that splits the text anew for every shingle.
+    held = (
+        _with_words(with_ids(texts, candidates).distinct())
+        .select("doc_id", F.xxhash64("text").alias("version"), "words")
+        .select("doc_id", "version", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
+    )
+    # Spark sizes an exploded table by its rows before the explode, and would broadcast either side on that guess.
+    shared = held.join(wanted.hint("merge"), ["doc_id", "shingle"])
+    return shared.groupBy(*pair, "version").agg(F.count("*").cast("int").alias("n_shared"))
+
+
 def _meet(rows: DataFrame, index: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """Join with a part of the index: by broadcast if it is small, else with the busiest keys salted."""
     if can_broadcast(index):

@@ -1,5 +1,7 @@
 """Joins for tables in which one key may hold a third of the rows, and for tables whose rows are whole texts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ ROWS_PER_SALT = 1_000
 MAX_SALTS = 4_096
 MAX_SALTED_KEYS = 50_000
 
+# A filter of ids is made of Spark's bitmaps, which have a fixed size. It takes 32 MB at most.
+BITS_PER_BITMAP = 1 << 15
+MAX_BITMAPS = 1 << 13
+BITS_PER_ID = 64
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with a stored ``lookup`` whose column ``n_rows`` says how many of them have each ``key``.
@@ -32,9 +39,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return spread.join(salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))), [key, "salt"], how).drop("salt")
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Spare the other side of a join its shuffle if ``stored`` passes the size check."""
-    return F.broadcast(stored) if can_broadcast(stored) else stored
+def join_texts(texts: DataFrame, stored: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Join rows of whole texts with a stored table on an id, and spare the texts without a partner their shuffle.
+
+    The table is broadcast if it passes the size check. Otherwise a filter of its ids is, ahead of the join.
+    """
+    if can_broadcast(stored):
+        return texts.join(F.broadcast(stored), key)
+    possible, _ = split_by_filter(texts, stored, key)
+    return possible.join(stored, key)
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -47,11 +60,37 @@ def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return _match_ids(documents, ids, "left_anti")
 
 
+def split_by_filter(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``, split them into those whose id may be in a stored table and those whose id is not.
+
+    This is a Bloom filter with one hash. About one absent id in ``BITS_PER_ID`` passes it. Once it has reached
+    its full size that share grows with the table, to a third at 100 million ids. A present id always passes.
+    """
+    n_bitmaps = min(max(1, math.ceil(stored.count() * BITS_PER_ID / BITS_PER_BITMAP)), MAX_BITMAPS)
+
+    def place_of(frame: DataFrame) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(frame[key].cast("long")), F.lit(n_bitmaps * BITS_PER_BITMAP))
+        return F.floor(place / BITS_PER_BITMAP), place % BITS_PER_BITMAP
+
+    # Bits meet before they are packed, or every task would send a nearly empty copy of the whole filter.
+    places = stored.select(*place_of(stored)).toDF("number", "bit").distinct().repartition("number")
+    bitmaps = F.broadcast(places.groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    number, bit = place_of(rows)
+    byte = F.conv(F.hex(F.substring(bitmaps["bitmap"], (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    passes = (number == bitmaps["number"]) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return rows.join(bitmaps, passes, "left_semi"), rows.join(bitmaps, passes, "left_anti")
+
+
 def text_digest() -> Column:
     """A 128-bit key that equal texts share. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
 
 
 def _match_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_small(ids.select(F.col("doc_id").alias("listed_id")))
-    return documents.join(listed, documents["doc_id"] == listed["listed_id"], how)
+    listed = ids.select(F.col("doc_id").alias("listed_id"))
+    is_listed = documents["doc_id"] == listed["listed_id"]
+    if can_broadcast(listed):
+        return documents.join(F.broadcast(listed), is_listed, how)
+    possible, absent = split_by_filter(documents, ids, "doc_id")
+    matched = possible.join(listed.distinct(), is_listed, how)
+    return matched.union(absent) if how == "left_anti" else matched

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendstrata.llm.batches import per_text
 from spendstrata.llm.components import LINK_SCHEMA, connected_components
-from spendstrata.llm.joins import broadcast_if_small, salted_join, without_ids
+from spendstrata.llm.joins import join_texts, salted_join, without_ids
 from spendstrata.llm.minhash import VALUE_TYPE, Similarity
 from spendstrata.llm.scratch import Scratch, scratch_tables
 
@@ -73,9 +73,7 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, scratch: S
     placed = scratch.save(_family_places(seats, scratch))
     described = per_text(similarity.describe, "shingles binary, signature binary").alias("set")
     members = scratch.save(
-        texts.join(broadcast_if_small(placed), "doc_id")
-        .select(*placed.columns, described)
-        .select(*placed.columns, "set.*")
+        join_texts(texts, placed).select(*placed.columns, described).select(*placed.columns, "set.*")
     ).where("length(shingles) > 0")
 
     def verify_block(block: pa.Table) -> pa.Table:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendstrata.llm.batches import Columns, map_texts, readable
 from spendstrata.llm.chaining import Passage, PassageRules, least_in_windows
-from spendstrata.llm.joins import broadcast_if_small, salted_join, text_digest, with_ids, without_ids
+from spendstrata.llm.joins import join_texts, salted_join, text_digest, with_ids, without_ids
 from spendstrata.llm.ragged import binary_rows, bytes_of, offsets_of, row_numbers, row_sums, window_hashes
 from spendstrata.llm.scratch import Scratch, scratch_tables, store
 from spendstrata.llm.words import Words
@@ -110,8 +110,7 @@ def _align_pairs(pairs: DataFrame, texts: DataFrame, rules: PassageRules) -> Dat
     """Bring the texts of each pair together. A source travels once per salt, not once per pair."""
     demand = pairs.groupBy("source_doc_id").agg(F.count("*").alias("n_rows"))
     sources = texts.select(F.col("doc_id").alias("source_doc_id"), readable().alias("source"))
-    sources = sources.join(broadcast_if_small(demand), "source_doc_id")
-    met = salted_join(texts.join(broadcast_if_small(pairs), "doc_id"), sources, "source_doc_id")
+    met = salted_join(join_texts(texts, pairs), join_texts(sources, demand, "source_doc_id"), "source_doc_id")
     return map_texts(met, partial(_passages_of_pairs, rules), f"doc_id long, {PASSAGE_FIELDS}").distinct()
 
 

@@ -55,6 +55,12 @@ class Subwords:
         """Sum a value per hash over each text's bag. Without values, this is the bag's size."""
         return row_sums(np.bincount(self.owners, values, self.n_distinct_words)[self.words], self.offsets)
 
+    def texts_per_word(self, chosen: np.ndarray) -> np.ndarray:
+        """In how many of the texts marked ``chosen`` each distinct word occurs."""
+        texts = row_numbers(self.offsets)
+        uses = pc.unique((texts << 32 | self.words)[chosen[texts]]).to_numpy()
+        return np.bincount(uses & 0xFFFFFFFF, minlength=self.n_distinct_words)
+
     def bags(self, numbers: np.ndarray) -> Bags:
         """Count each text's subwords, given a number per hash, or -1 to leave it out."""
         known = np.flatnonzero(numbers >= 0)

@@ -1,6 +1,6 @@
 """Toxicity scores from subword-bag embeddings, so that an unseen misspelling shares the vectors of its n-grams.
 
-Spark draws a bounded sample of labelled texts, counts in how many of each class every subword occurs,
+Spark draws a bounded sample of labelled texts, counts in how many words of each class every subword occurs,
 picks the vocabulary by that evidence and builds the bags. The model (see ``subwords``) is then trained in
 numpy and broadcast, and scoring is one pass without a shuffle.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.llm.batches import Columns, broadcast, map_texts, per_text
-from spendstrata.llm.joins import broadcast_if_small
+from spendstrata.llm.joins import join_texts
 from spendstrata.llm.ragged import Lookup
 from spendstrata.llm.scratch import Scratch, scratch_tables
 from spendstrata.llm.subwords import Bags, SubwordModel, Subwords, Training
@@ -46,7 +46,7 @@ def fit_toxicity(
     """
     with scratch_tables(documents) as scratch:
         sample = _sample(documents, labels, sample_documents, scratch)
-        counted = map_texts(sample, _document_counts, "hash long, n_clean long, n_toxic long", TRAINING_SLICE_BYTES)
+        counted = map_texts(sample, _class_counts, "hash long, n_clean long, n_toxic long", TRAINING_SLICE_BYTES)
         counts = scratch.save(counted.groupBy("hash").agg(F.sum("n_clean").alias("a"), F.sum("n_toxic").alias("b")))
         hashes, scales = _vocabulary(counts, max_subwords)
         schema = "toxic int, subwords array<int>, shares array<float>, doc_id long"
@@ -80,18 +80,20 @@ def _sample(documents: DataFrame, labels: DataFrame, n_per_class: int, scratch:
     clean, toxic = (
         usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(n_per_class) for label in (0, 1)
     )
-    texts = documents.select("doc_id", "text").join(broadcast_if_small(scratch.save(clean.union(toxic))), "doc_id")
+    texts = join_texts(documents.select("doc_id", "text"), scratch.save(clean.union(toxic)))
     once = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return scratch.save(once.repartition(documents.sparkSession.sparkContext.defaultParallelism))
 
 
-def _document_counts(batch: pa.RecordBatch) -> Columns:
-    subwords = Subwords.of(batch["text"])
+def _class_counts(batch: pa.RecordBatch) -> Columns:
+    """Count a subword once per text and word: a stem gains from each of its forms, and a repeated word does not."""
+    subwords, labels = Subwords.of(batch["text"]), batch["toxic"].to_numpy()
     distinct = pc.dictionary_encode(subwords.hashes.view(np.int64))
-    bags = subwords.bags(distinct.indices.to_numpy())
-    cells = 2 * bags.subwords + batch["toxic"].to_numpy()[bags.texts]
-    counts = np.bincount(cells, minlength=2 * len(distinct.dictionary))
-    return {"hash": distinct.dictionary, "n_clean": counts[0::2], "n_toxic": counts[1::2]}
+    n_clean, n_toxic = (
+        np.bincount(distinct.indices, subwords.texts_per_word(labels == label)[subwords.owners]).astype(np.int64)
+        for label in (0, 1)
+    )
+    return {"hash": distinct.dictionary, "n_clean": n_clean, "n_toxic": n_toxic}
 
 
 def _vocabulary(counts: DataFrame, max_subwords: int) -> tuple[np.ndarray, np.ndarray]:

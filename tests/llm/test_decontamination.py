@@ -46,6 +46,21 @@ def test_leaks_of_every_size_around_the_threshold_among_odd_rows(spark, odd_rows
     assert sorted(found) == sorted(pairs) and len(pairs) == 15
 
 
+def test_a_page_that_quotes_a_whole_benchmark_leaks_every_item(spark):
+    items = [(n, f"Which of these is true of {made_up.prose(25, f'question {n}')}") for n in range(3_000)]
+    page = made_up.documents_of(spark, [(1, "\n".join(text for _, text in items))])
+    found = find_leaks(page, small.small_table(spark, items, ITEMS)).collect()
+    assert sorted((row.item_id, row.containment) for row in found) == [(n, 1.0) for n, _ in items]
+
+
+def test_texts_under_one_id_do_not_add_up_to_a_leak(spark):
+    words = made_up.words(44, "shared out")
+    parts = [(1, words[:30]), (1, words[14:]), (2, words[:30]), (2, words[4:]), (2, words[4:])]
+    documents = made_up.documents_of(spark, [(doc_id, " ".join(part)) for doc_id, part in parts])
+    found = find_leaks(documents, small.small_table(spark, [(9, " ".join(words))], ITEMS))
+    assert found.collect() == [(2, 9, 36, 40, 0.9)]
+
+
 def test_empty_tables_have_no_leaks(spark, odd_rows, odd_documents, no_documents):
     assert flag_leaks(no_documents, small.small_table(spark, [(1, "a b c d e")], ITEMS)).collect() == []
     flagged = flag_leaks(odd_documents, small.small_table(spark, [], ITEMS)).collect()
