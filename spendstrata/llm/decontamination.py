@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.llm.joins import salted_join, with_ids, without_ids
+from spendstrata.llm.joins import salted_join, split_by_filter, with_ids, without_ids
 from spendstrata.llm.scratch import Scratch, scratch_tables
 from spendstrata.sources.small import can_broadcast
 
@@ -129,18 +129,22 @@ def _count_shared(texts: DataFrame, candidates: DataFrame, index: DataFrame, wid
     """Count the shingles that each candidate's item shares with each text under the candidate's ``doc_id``.
 
     The sides meet shingle by shingle, so a page that quotes a whole benchmark is split once, not once per item.
+    Nearly all shingles that no item has are filtered out before that shuffle.
     """
     pair = ["doc_id", "entry", "item_id", "n_needed", "n_shingles"]
     items = index.select("entry", "item_id", "n_needed", F.size("shingles").alias("n_shingles"), "shingles")
     wanted = _meet(candidates, items, "entry", scratch).select(*pair, F.explode("shingles").alias("shingle"))
     # Exploding a named column instead would make Spark infer a filter that splits the text anew for every shingle.
     held = (
-        _with_words(with_ids(texts, candidates).distinct())
+        _with_words(with_ids(texts, candidates))
         .select("doc_id", F.xxhash64("text").alias("version"), "words")
         .select("doc_id", "version", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
     )
+    hashed = F.xxhash64("shingle").alias("hash")
+    known = index.select(F.explode("shingles").alias("shingle")).select(hashed)
+    possible, _ = split_by_filter(held.select("*", hashed), known, "hash")
     # Spark sizes an exploded table by its rows before the explode, and would broadcast either side on that guess.
-    shared = held.join(wanted.hint("merge"), ["doc_id", "shingle"])
+    shared = possible.drop("hash").distinct().join(wanted.hint("merge"), ["doc_id", "shingle"])
     return shared.groupBy(*pair, "version").agg(F.count("*").cast("int").alias("n_shared"))
 
 
