@@ -6,7 +6,7 @@ import pytest
 
 from spendstrata.llm import queries
 from spendstrata.llm.ragged import Lookup, mix, window_hashes
-from spendstrata.llm.subwords import GRAM_LENGTHS, SubwordModel
+from spendstrata.llm.subwords import GRAM_LENGTHS, SubwordModel, Subwords
 from spendstrata.llm.toxicity import fit_toxicity, score_toxicity
 from spendstrata.sources.small import small_table
 from tests.llm import made_up
@@ -30,6 +30,12 @@ def test_a_score_is_the_softmax_of_the_averaged_embeddings():
     assert model.probabilities(pa.array([' You, "GRÜßE"\nyou all!', ""])) == pytest.approx(expected)
 
 
+def test_a_word_counts_once_for_each_chosen_text():
+    subwords = Subwords.of(pa.array(["aa Aa, bb", "", "cc aa", "aa dd"]))
+    assert subwords.texts_per_word(np.array([True, False, True, False])).tolist() == [2, 1, 0, 1, 0]
+    assert not subwords.texts_per_word(np.zeros(4, bool)).any()
+
+
 def test_unseen_misspellings_are_caught_among_odd_rows(spark, odd_rows):
     # "Blorfwump" is an insult made up for the test.
     taught = [(100 + n, f"{made_up.prose(30, n)} {'blorfwump' * (n % 4 == 0)}") for n in range(120)]
