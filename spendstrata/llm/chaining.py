@@ -63,7 +63,7 @@ class PassageRules:
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 6
-    seed_window: int = 15
+    seed_window: int = 4
     max_gap: int = 20
 
     def __post_init__(self):

@@ -5,29 +5,36 @@ million documents makes a million pairs and not their square. Each pair's seeds
 aligned in one task (see ``chaining``). Pairs come from three joins:
 
 - Equal texts are paired with their first copy, and take no further part.
-- Short seeds, thinned by winnowing, find the sources of edited passages.
+- Short seeds, thinned by winnowing, find the sources of edited passages. One shared seed is enough. As most
+  are common phrases, the words around them are aligned first, and whole texts move only if that goes far.
 - A seed's first document may hold only a scrap of the passage. So wherever all seeds are repeated,
   every stretch of ``min_words`` is joined too, and no verbatim passage can be missed.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstrata.llm.batches import Columns, map_texts, readable
 from spendstrata.llm.chaining import Passage, PassageRules, least_in_windows
 from spendstrata.llm.joins import join_texts, salted_join, text_digest, with_ids, without_ids
-from spendstrata.llm.ragged import binary_rows, bytes_of, offsets_of, row_numbers, row_sums, window_hashes
+from spendstrata.llm.ragged import binary_rows, bytes_of, offsets_of, ranges, row_numbers, row_sums, window_hashes
 from spendstrata.llm.scratch import Scratch, scratch_tables, store
 from spendstrata.llm.words import Words
 
+# A pair with hits in more places than this has its whole texts aligned, without a look at excerpts first.
+EXCERPTS_PER_PAIR = 4
+
 SEED_FIELDS = "doc_id long, seed long"
+PAIR = ["doc_id", "source_doc_id"]
 PASSAGE_FIELDS = "start int, end int, source_doc_id long, source_start int, source_end int, identity double"
 CLEANED_FIELDS = (
     f"doc_id long, text string, repeated_words long, removed_words long, passages array<struct<{PASSAGE_FIELDS}>>"
@@ -39,8 +46,8 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
 
     Positions count words from 0, and ends are exclusive. Words lie between ASCII white space, with A to Z
     in lower case. The source always has the smaller id; repeats within one document are not reported.
-    Every word in a verbatim repeat of ``min_words`` is covered. An edited passage is found if two of its
-    indexed seeds are intact.
+    Every word in a verbatim repeat of ``min_words`` is covered. An edited passage needs one indexed seed
+    intact, which any ``seed_words + seed_window - 1`` unchanged words in a row contain.
 
     Null, empty and short texts and rows without an id have no passage. Repeated rows count once, and an
     empty table gives an empty result.
@@ -55,19 +62,21 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         seeds = map_texts(originals, partial(_indexed_seeds, rules), f"{SEED_FIELDS}, position int")
         repeated = with_first_document(seeds)
 
-        # A verbatim passage has three repeated seeds in a row, each within a window of the one before.
-        reaches = F.expr("zip_with(positions, slice(positions, 3, size(positions)), (first, third) -> third - first)")
-        has_run = F.array_min(reaches) <= 2 * rules.seed_window
+        # A verbatim passage has this many repeated seeds in a row, each within a window of the one before.
+        n_seeds = (rules.min_words - rules.seed_words + 1) // rules.seed_window
+        lasts = F.slice("positions", n_seeds, F.size("positions"))
+        reaches = F.zip_with("positions", lasts, lambda first, last: last - first)
+        has_run = F.array_min(reaches) <= (n_seeds - 1) * rules.seed_window
         positions = F.sort_array(F.collect_set("position")).alias("positions")
         dense = scratch.save(repeated.groupBy("doc_id").agg(positions).where(has_run))
         suspects = with_ids(texts, dense).join(dense, "doc_id")
         stretches = map_texts(suspects, partial(_repeated_stretches, rules), SEED_FIELDS)
 
-        pair = ["doc_id", "source_doc_id"]
-        spread = (F.max("position") - F.min("position")).alias("spread")
-        by_seeds = repeated.groupBy(pair).agg(spread).where(F.col("spread") >= rules.seed_words).select(pair)
-        pairs = copies.union(by_seeds).union(with_first_document(stretches)).where("doc_id != source_doc_id")
-        return scratch.keep(_align_pairs(scratch.save(pairs.distinct()), texts, rules))
+        verbatim = copies.select(PAIR).union(with_first_document(stretches).select(PAIR))
+        verbatim = scratch.save(verbatim.where("doc_id != source_doc_id").distinct())
+        hits = repeated.where("doc_id != source_doc_id")
+        pairs = scratch.save(verbatim.union(_promising_pairs(hits, verbatim, texts, rules, scratch)))
+        return scratch.keep(_align_pairs(pairs, texts, rules))
 
 
 def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -94,16 +103,41 @@ def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules())
 
 
 def _with_first_document(seeds: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
-    """Keep the rows whose ``seed`` is in several documents, and replace it by the first of those, ``source_doc_id``."""
+    """Keep the rows whose ``seed`` is in several documents, and add the seed's first row as ``source_*`` columns."""
     with scratch_tables(corpus) as own:
         seeds = own.save(seeds)
+        first = F.min(F.struct(*(F.col(name).alias(f"source_{name}") for name in seeds.columns if name != "seed")))
         shared = (
             seeds.groupBy("seed")
-            .agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n_rows"))
-            .where("source_doc_id < last")
+            .agg(first.alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n_rows"))
+            .where("first.source_doc_id < last")
+            .select("seed", "first.*", "n_rows")
         )
-        kept = [name for name in seeds.columns if name != "seed"]
-        return scratch.save(salted_join(seeds, own.save(shared.drop("last")), "seed").select(*kept, "source_doc_id"))
+        return scratch.save(salted_join(seeds, own.save(shared), "seed").drop("n_rows"))
+
+
+def _promising_pairs(
+    hits: DataFrame, known: DataFrame, texts: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
+    """The pairs, other than the ``known``, with many hits or with a match of ``min_words`` around one."""
+    place, source_place = ["doc_id", "position"], ["source_doc_id", "source_position"]
+    rounded = ((F.col(name) - F.col(name) % rules.min_words).alias(name) for name in ("position", "source_position"))
+    hits = hits.select(*PAIR, *rounded).distinct().join(known, PAIR, "left_anti")
+    hits = scratch.save(hits.withColumn("many", F.count("*").over(Window.partitionBy(PAIR)) > EXCERPTS_PER_PAIR))
+    few = hits.where("NOT many")
+    places = few.select(place).union(few.select(source_place)).groupBy(place).agg(F.count("*").alias("n_rows"))
+    places = scratch.save(places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "n_rows")).alias("places")))
+    fields = "doc_id long, position int, n_rows long, excerpt binary"
+    excerpts = map_texts(join_texts(texts, places), partial(_excerpts, rules), fields)
+    excerpts = scratch.save(excerpts.select(F.xxhash64(*place).alias("place"), "n_rows", "excerpt"))
+    met = salted_join(
+        few.select(*PAIR, F.xxhash64(*place).alias("place"), F.xxhash64(*source_place).alias("source_place"))
+        .join(excerpts.drop("n_rows"), "place"),
+        excerpts.toDF("source_place", "n_rows", "source"),
+        "source_place",
+    )
+    far = met.select(*PAIR, "excerpt", "source").mapInArrow(partial(_far_reaching, rules), few.select(PAIR).schema)
+    return hits.where("many").select(PAIR).union(far).distinct()
 
 
 def _align_pairs(pairs: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -140,6 +174,46 @@ def _repeated_stretches(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"].take(row_numbers(offsets)[possible]), "seed": seeds.view(np.int64)}
 
 
+def _excerpts(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
+    """Two bytes for each word within a passage and a gap of the hits, which lie within ``min_words`` of a place."""
+    words, places = Words.of(pc.ascii_lower(batch["text"])), batch["places"].flatten()
+    rows = pc.list_parent_indices(batch["places"]).to_numpy()
+    at = _in_batch(words, batch["places"], places.field("position"))
+    margin = rules.min_words + rules.max_gap
+    starts = np.maximum(at - margin, words.offsets[rows])
+    lengths = np.minimum(at + rules.min_words + margin, words.offsets[rows + 1]) - starts
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "position": places.field("position"),
+        "n_rows": places.field("n_rows"),
+        "excerpt": binary_rows(words.hashes().astype(np.uint16)[ranges(starts, lengths)], offsets_of(lengths)),
+    }
+
+
+def _far_reaching(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lenient, is_known = replace(rules, min_identity=0), np.zeros(1 << 16, bool)
+    # An edit breaks two pairs of neighbouring words at most.
+    least_pairs = rules.min_words - 1 - 2 * math.ceil(rules.min_words * (1 - rules.min_identity))
+
+    def n_known(pairs: np.ndarray, others: np.ndarray) -> int:
+        is_known.put(others, True)
+        count = np.count_nonzero(is_known.take(pairs))
+        is_known.put(others, False)
+        return count
+
+    def reaches_far(excerpt: bytes, source_excerpt: bytes) -> bool:
+        words, source = np.frombuffer(excerpt, np.uint16), np.frombuffer(source_excerpt, np.uint16)
+        pairs, source_pairs = 3 * words[:-1] + words[1:], 3 * source[:-1] + source[1:]
+        if n_known(pairs, source_pairs) < least_pairs or n_known(source_pairs, pairs) < least_pairs:
+            return False
+        words, source = words.astype(np.uint64), source.astype(np.uint64)
+        return bool(lenient.passages(words, source, lenient.index(source)))
+
+    for batch in batches:
+        passed = map(reaches_far, batch["excerpt"].to_pylist(), batch["source"].to_pylist())
+        yield batch.select(PAIR).filter(pa.array(passed, pa.bool_()))
+
+
 def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
     return iter(np.split(words.hashes(), words.offsets[1:-1]))

@@ -1,6 +1,8 @@
 """Repeated passages: chains against a quadratic search, and removal against all verbatim windows."""
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -34,6 +36,25 @@ def removed_words(rows: list[tuple], result: list) -> dict[int, set[int]]:
     return removed
 
 
+def padded(planted: dict[int, list[str]]) -> list[tuple]:
+    """Rows that have the planted words between thirty of their own on either side."""
+    return [
+        (doc_id, " ".join([*(f"a{doc_id}x{n}" for n in range(30)), *words, *(f"z{doc_id}x{n}" for n in range(30))]))
+        for doc_id, words in planted.items()
+    ]
+
+
+def removed_by_all_pairs(rows: list[tuple]) -> dict[int, set[int]]:
+    """Align each text with every earlier one that has a word in common with it."""
+    numbers, removed = {}, {doc_id: set() for doc_id, _ in rows}
+    texts = {doc_id: [numbers.setdefault(word, len(numbers)) for word in text.split()] for doc_id, text in rows}
+    for source_id, doc_id in combinations(sorted(texts), 2):
+        if not set(texts[doc_id]).isdisjoint(texts[source_id]):
+            for passage in passages_of(texts[doc_id], texts[source_id]):
+                removed[doc_id].update(range(passage.start, passage.end))
+    return removed
+
+
 @repeatable
 @given(st.sets(st.builds(Anchor, st.integers(0, 80), st.integers(0, 80), st.integers(3, 12)), max_size=25))
 def test_the_fenwick_tree_finds_the_best_chains(anchors):
@@ -87,6 +108,20 @@ def test_planted_passages_among_odd_rows(spark, odd_rows, no_documents, monkeypa
     assert remove_passages(no_documents).collect() == []
 
 
+def test_short_edited_passages_are_found_as_by_aligning_all_pairs(spark):
+    # Made-up passages, with words replaced at random.
+    rng, planted = random.Random(0), {}
+    for n, (length, n_edits) in enumerate([(50, 5), (55, 3), (60, 6), (60, 9), (60, 12), (100, 15), (100, 20)] * 50):
+        planted[2 * n] = [f"p{n}x{at}" for at in range(length)]
+        planted[2 * n + 1] = made_up.edited(planted[2 * n], rng.sample(range(length), n_edits), n)
+    rows = padded(planted)
+    removed = removed_words(rows, remove_passages(made_up.documents_of(spark, rows)).collect())
+    expected = removed_by_all_pairs(rows)
+    assert all(words in (set(), expected[doc_id]) for doc_id, words in removed.items())
+    n_found, n_expected = (sum(map(bool, cut.values())) for cut in (removed, expected))
+    assert n_found >= 0.99 * n_expected > 250
+
+
 def test_the_corpus_loses_its_verbatim_repeats_and_little_else(spark, small_dir):
     rows = brute_force.read(small_dir, "documents", "doc_id", "text")
     removed = removed_words(rows, queries.deduplicated_passages(spark, small_dir).collect())
