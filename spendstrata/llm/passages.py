@@ -2,13 +2,15 @@
 
 Seeds are joined to the *first* document that has them, the one with the smallest id, so a passage in a
 million documents makes a million pairs and not their square. Each pair's seeds are then chained and
-aligned in one task (see ``chaining``). Pairs come from three joins:
+aligned in one task (see ``chaining``). Pairs come from four joins:
 
 - Equal texts are paired with their first copy, and take no further part.
 - Short seeds, thinned by winnowing, find the sources of edited passages. One shared seed is enough. As most
   are common phrases, the words around them are aligned first, and whole texts move only if that goes far.
 - A seed's first document may hold only a scrap of the passage. So wherever all seeds are repeated,
   every stretch of ``min_words`` is joined too, and no verbatim passage can be missed.
+- Scraps hide edited passages too. So where a long run of repeated seeds is still uncovered after those three,
+  it meets *all* earlier documents that have two of its seeds as far apart. Only this join can be quadratic.
 """
 
 import math
@@ -20,7 +22,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendstrata.llm.batches import Columns, map_texts, readable
@@ -47,7 +49,8 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     Positions count words from 0, and ends are exclusive. Words lie between ASCII white space, with A to Z
     in lower case. The source always has the smaller id; repeats within one document are not reported.
     Every word in a verbatim repeat of ``min_words`` is covered. An edited passage needs one indexed seed
-    intact, which any ``seed_words + seed_window - 1`` unchanged words in a row contain.
+    intact, which any ``seed_words + seed_window - 1`` unchanged words in a row contain. If still earlier
+    documents hold scraps with all its seeds, it needs such seeds from end to end, at most a gap apart.
 
     Null, empty and short texts and rows without an id have no passage. Repeated rows count once, and an
     empty table gives an empty result.
@@ -76,7 +79,11 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         verbatim = scratch.save(verbatim.where("doc_id != source_doc_id").distinct())
         hits = repeated.where("doc_id != source_doc_id")
         pairs = scratch.save(verbatim.union(_promising_pairs(hits, verbatim, texts, rules, scratch)))
-        return scratch.keep(_align_pairs(pairs, texts, rules))
+        found = scratch.save(_align_pairs(pairs, texts, rules))
+
+        hits = _hits_of_all_holders(repeated, found, rules, scratch)
+        more_pairs = scratch.save(_promising_pairs(hits, pairs, texts, rules, scratch))
+        return scratch.keep(found.union(_align_pairs(more_pairs, texts, rules)))
 
 
 def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -116,6 +123,61 @@ def _with_first_document(seeds: DataFrame, corpus: DataFrame, scratch: Scratch)
         return scratch.save(salted_join(seeds, own.save(shared), "seed").drop("n_rows"))
 
 
+def _hits_of_all_holders(repeated: DataFrame, found: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """Lead each seed outside the passages ``found`` to every earlier document that shares it and a distant one."""
+    slack = 2 * (rules.seed_window - 1)
+    distant, max_step = rules.min_words - rules.seed_words - slack, rules.max_gap + rules.seed_words + slack
+    position, in_text = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
+    in_run = Window.partitionBy("doc_id", "run")
+    seeds = scratch.save(
+        repeated.withColumn("step", position - F.lag(position).over(in_text))
+        .withColumn("run", F.count_if(F.col("step") > max_step).over(in_text))
+        .withColumn("span", F.max(position).over(in_run) - F.min(position).over(in_run))
+        .where(F.col("span") >= distant)
+        .select("doc_id", "run", "position", "seed", "source_doc_id")
+    )
+
+    def with_partners(chosen: DataFrame, least: int, most: int) -> DataFrame:
+        """A row for each seed of the same run that lies so far before or after a chosen one."""
+
+        def block(at: Column) -> Column:
+            return F.floor(at / (most - least + 1))
+
+        blocks = F.array_distinct(F.array(*(block(position + step) for step in (-most, -least, least, most))))
+        partners = seeds.select("doc_id", "run", block(position), "position", "seed")
+        distance = F.col("partner_position") - position
+        return (
+            chosen.withColumn("block", F.explode(blocks))
+            .join(partners.toDF("doc_id", "run", "block", "partner_position", "partner"), ["doc_id", "run", "block"])
+            .where(F.abs(distance).between(least, most))
+            .select(F.xxhash64("seed", "partner", distance > 0), "doc_id", "position", distance)
+            .toDF("seeds", "doc_id", "position", "distance")
+        )
+
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    is_covered = F.exists("spans", lambda span: (span.start <= position) & (position + rules.seed_words <= span.end))
+    later = seeds.where("doc_id != source_doc_id").join(spans, "doc_id", "left")
+    uncovered = scratch.save(later.where(~is_covered.eqNullSafe(True)).drop("spans"))
+    wanted = scratch.save(_once_per_stretch(with_partners(uncovered, distant, distant + max_step), rules))
+    holders = seeds.join(uncovered.select("seed").distinct(), "seed", "left_semi")
+    held = with_partners(holders, max(distant - rules.max_gap, 1), distant + max_step + rules.max_gap)
+    held = held.join(wanted.groupBy("seeds").agg(F.count("*").alias("n_rows")), "seeds")
+    names = ["doc_id", "position", "least", "most"]
+    held = scratch.save(_once_per_stretch(held, rules).withColumnsRenamed({name: f"source_{name}" for name in names}))
+    drift = F.greatest(F.col("least") - F.col("source_most"), F.col("source_least") - F.col("most"))
+    return salted_join(wanted, held, "seeds").where("source_doc_id < doc_id").where(drift <= rules.max_gap)
+
+
+def _once_per_stretch(partnered: DataFrame, rules: PassageRules) -> DataFrame:
+    """A periodic text has the same two seeds at every word. One excerpt serves all within ``min_words``."""
+    keys = [name for name in partnered.columns if name not in ("position", "distance")]
+    return (
+        partnered.groupBy(*keys, F.floor(F.col("position") / rules.min_words).alias("stretch"))
+        .agg(F.min("position").alias("position"), F.min("distance").alias("least"), F.max("distance").alias("most"))
+        .drop("stretch")
+    )
+
+
 def _promising_pairs(
     hits: DataFrame, known: DataFrame, texts: DataFrame, rules: PassageRules, scratch: Scratch
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -122,6 +122,22 @@ def test_short_edited_passages_are_found_as_by_aligning_all_pairs(spark):
     assert n_found >= 0.99 * n_expected > 250
 
 
+def test_edited_passages_are_found_though_earlier_scraps_hold_all_their_seeds(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    planted, expected = {}, {}
+    # Made-up passages with a word replaced, dropped or added in the middle. The last scraps are passages themselves.
+    cases = product([(80, 45), (52, 49), (80, 55)], [["other"], [], ["two", "others"]])
+    for n, ((length, scrap), middle) in enumerate(cases):
+        words = [f"p{n}x{at}" for at in range(length)]
+        copy = [*words[: length // 2], *middle, *words[length // 2 + 1 :]]
+        planted |= dict(enumerate([words[:scrap], words[-min(scrap, 49) :], words, copy], 10 * n))
+        expected[10 * n + 3] = len(copy)
+    rows = padded(planted)
+    removed = removed_words(rows, remove_passages(made_up.documents_of(spark, rows)).collect())
+    assert {doc_id: len(removed[doc_id]) for doc_id in expected} == expected
+    assert removed == removed_by_all_pairs(rows)
+
+
 def test_the_corpus_loses_its_verbatim_repeats_and_little_else(spark, small_dir):
     rows = brute_force.read(small_dir, "documents", "doc_id", "text")
     removed = removed_words(rows, queries.deduplicated_passages(spark, small_dir).collect())
