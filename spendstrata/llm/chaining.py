@@ -74,9 +74,21 @@ class PassageRules:
         """Where each seed, and each stretch of ``min_words``, first occurs in a source."""
         return {width: Lookup(window_hashes(source, width)) for width in (self.seed_words, self.min_words)}
 
-    def passages(self, words: np.ndarray, source: np.ndarray, index: dict[int, Lookup]) -> list[Passage]:
-        """The passages of ``words`` that repeat ``source``, none inside another. They cover all verbatim ones."""
-        anchors = sorted({anchor for width in index for anchor in _anchors(words, source, width, index[width])})
+    def own_passages(self, words: np.ndarray) -> list[Passage]:
+        """The passages that repeat what began at least ``min_words`` earlier in the same text."""
+        seeds = np.sort(window_hashes(words, self.seed_words))
+        if not (seeds[1:] == seeds[:-1]).any():
+            return []
+        return self.passages(words, words, self.index(words), self.min_words)
+
+    def passages(
+        self, words: np.ndarray, source: np.ndarray, index: dict[int, Lookup], min_shift: int | None = None
+    ) -> list[Passage]:
+        """The passages of ``words`` that repeat ``source``, none inside another. They cover all verbatim ones.
+
+        With ``min_shift``, only seeds that lie at least so many words later than in the source count.
+        """
+        anchors = sorted({hit for width in index for hit in _anchors(words, source, width, index[width], min_shift)})
         chains = [part for chain in best_chains(anchors, self.seed_words - 1) for part in self._split_at_gaps(chain)]
         found = [self._align(chain, words, source) for chain in chains]
         found += [Passage(at, at + n, source_at, source_at + n, 1.0) for at, source_at, n in anchors]
@@ -184,9 +196,13 @@ def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.astype(np.uint32).astype(np.int64)
 
 
-def _anchors(words: np.ndarray, source: np.ndarray, width: int, lookup: Lookup) -> Iterator[Anchor]:
+def _anchors(
+    words: np.ndarray, source: np.ndarray, width: int, lookup: Lookup, min_shift: int | None
+) -> Iterator[Anchor]:
     """Grow each seed hit that no earlier anchor contains into a full run, so repetitive texts give few anchors."""
     targets = lookup.positions(window_hashes(words, width))
+    if min_shift is not None:
+        targets[np.arange(len(targets)) - targets < min_shift] = -1
     hits, next_hit = np.flatnonzero(targets >= 0), 0
     while next_hit < len(hits):
         start, source_start = int(hits[next_hit]), int(targets[hits[next_hit]])

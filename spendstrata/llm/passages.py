@@ -1,4 +1,4 @@
-"""Substring deduplication: finding passages that repeat an earlier document, word for word or nearly.
+"""Substring deduplication: finding passages that repeat earlier text, word for word or nearly.
 
 Seeds are joined to the *first* document that has them, the one with the smallest id, so a passage in a
 million documents makes a million pairs and not their square. Each pair's seeds are then chained and
@@ -11,6 +11,8 @@ aligned in one task (see ``chaining``). Pairs come from four joins:
   every stretch of ``min_words`` is joined too, and no verbatim passage can be missed.
 - Scraps hide edited passages too. So where a long run of repeated seeds is still uncovered after those three,
   it meets *all* earlier documents that have two of its seeds as far apart. Only this join can be quadratic.
+
+Each text is also aligned with itself, which needs no join.
 """
 
 import math
@@ -47,7 +49,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     """Return ``(doc_id, start, end, source_doc_id, source_start, source_end, identity)`` for every passage found.
 
     Positions count words from 0, and ends are exclusive. Words lie between ASCII white space, with A to Z
-    in lower case. The source always has the smaller id; repeats within one document are not reported.
+    in lower case. The source has a smaller id, or begins at least ``min_words`` earlier in the same document.
     Every word in a verbatim repeat of ``min_words`` is covered. An edited passage needs one indexed seed
     intact, which any ``seed_words + seed_window - 1`` unchanged words in a row contain. If still earlier
     documents hold scraps with all its seeds, it needs such seeds from end to end, at most a gap apart.
@@ -79,7 +81,8 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         verbatim = scratch.save(verbatim.where("doc_id != source_doc_id").distinct())
         hits = repeated.where("doc_id != source_doc_id")
         pairs = scratch.save(verbatim.union(_promising_pairs(hits, verbatim, texts, rules, scratch)))
-        found = scratch.save(_align_pairs(pairs, texts, rules))
+        within = map_texts(originals, partial(_own_passages, rules), f"doc_id long, {PASSAGE_FIELDS}").distinct()
+        found = scratch.save(_align_pairs(pairs, texts, rules).union(within))
 
         hits = _hits_of_all_holders(repeated, found, rules, scratch)
         more_pairs = scratch.save(_promising_pairs(hits, pairs, texts, rules, scratch))
@@ -289,6 +292,15 @@ def _passages_of_pairs(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
         index = rules.index(source)
         for _, doc_id, words in same_source:
             rows += [(doc_id, source_id, *passage) for passage in rules.passages(words, source, index)]
+    return _passage_columns(rows)
+
+
+def _own_passages(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
+    texts = zip(batch["doc_id"].to_pylist(), _word_hashes(batch["text"]))
+    return _passage_columns([(own, own, *passage) for own, words in texts for passage in rules.own_passages(words)])
+
+
+def _passage_columns(rows: list[tuple]) -> Columns:
     return {name: [row[at] for row in rows] for at, name in enumerate(["doc_id", "source_doc_id", *Passage._fields])}
 
 

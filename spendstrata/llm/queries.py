@@ -103,7 +103,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut from every document the passages of 50 words or more that repeat an earlier one."""
+    """Cut from every document the passages of 50 words or more that repeat an earlier one, or its own text."""
     return remove_passages(_documents(spark, data_dir)).selectExpr(
         "doc_id", "repeated_words > 0 AS has_repeats", "repeated_words", "removed_words", "passages", "text"
     )

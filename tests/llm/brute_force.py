@@ -49,11 +49,13 @@ def near_duplicate_groups(rows: list[tuple], threshold: str) -> list[tuple]:
 
 
 def verbatim_repeats(rows: list[tuple], width: int) -> dict[int, set[int]]:
-    """Per document, the words that lie in ``width`` words which a document with a smaller id has too."""
+    """Per document, the words in ``width`` words which a smaller id has too, or its own text fifty or more before."""
     seen, repeats = set(), {}
     for doc_id, text in sorted({row[:2] for row in rows if None not in row[:2]}):
         own = list(map(hash, windows(lower_words(text), width)))
-        repeats[doc_id] = {at + step for at, window in enumerate(own) if window in seen for step in range(width)}
+        first = {window: at for at, window in reversed(list(enumerate(own)))}
+        starts = [at for at, window in enumerate(own) if window in seen or first[window] + 50 <= at]
+        repeats[doc_id] = {at + step for at in starts for step in range(width)}
         seen.update(own)
     return repeats
 

@@ -138,6 +138,14 @@ def test_edited_passages_are_found_though_earlier_scraps_hold_all_their_seeds(sp
     assert removed == removed_by_all_pairs(rows)
 
 
+def test_later_occurrences_within_a_text_are_cut(spark):
+    # Made-up texts that repeat themselves: verbatim, with an edit, too briefly, and periodically.
+    one, two, three, line = ([f"p{n}x{at}" for at in range(length)] for n, length in enumerate([50, 80, 49, 10]))
+    rows = padded({1: one * 3, 2: [*two, "or", *made_up.edited(two, [40], 0)], 3: [*three, "or", *three], 4: line * 20})
+    removed = removed_words(rows, remove_passages(made_up.documents_of(spark, rows)).collect())
+    assert removed == {1: set(range(80, 180)), 2: set(range(111, 191)), 3: set(), 4: set(range(80, 230))}
+
+
 def test_the_corpus_loses_its_verbatim_repeats_and_little_else(spark, small_dir):
     rows = brute_force.read(small_dir, "documents", "doc_id", "text")
     removed = removed_words(rows, queries.deduplicated_passages(spark, small_dir).collect())
