@@ -65,7 +65,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         copies = with_first_document(texts.select("doc_id", text_digest().alias("seed")))
         originals = without_ids(texts, copies.where("doc_id != source_doc_id"))
         seeds = map_texts(originals, partial(_indexed_seeds, rules), f"{SEED_FIELDS}, position int")
-        repeated = with_first_document(seeds)
+        repeated = with_first_document(_recurring(seeds, documents, scratch))
 
         # A verbatim passage has this many repeated seeds in a row, each within a window of the one before.
         n_seeds = (rules.min_words - rules.seed_words + 1) // rules.seed_window
@@ -112,6 +112,14 @@ def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules())
     return changed.union(unchanged).withColumn("passages", F.coalesce("passages", F.array()))
 
 
+def _recurring(seeds: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
+    """Most seeds occur once. Counting them first keeps their rows out of the wider shuffles."""
+    with scratch_tables(corpus) as own:
+        seeds = own.save(seeds)
+        counts = own.save(seeds.groupBy("seed").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+        return scratch.save(salted_join(seeds, counts, "seed").drop("n_rows"))
+
+
 def _with_first_document(seeds: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep the rows whose ``seed`` is in several documents, and add the seed's first row as ``source_*`` columns."""
     with scratch_tables(corpus) as own:
