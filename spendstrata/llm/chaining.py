@@ -1,7 +1,8 @@
 """Finding the passages that two word sequences share: seeds, collinear chains, and their alignment."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -70,9 +71,9 @@ class PassageRules:
         if min(self.seed_words, self.seed_window) < 1 or self.min_words < self.seed_words - 1 + 3 * self.seed_window:
             raise ValueError("A passage of min_words must span three windows of seeds.")
 
-    def index(self, source: np.ndarray) -> dict[int, Lookup]:
-        """Where each seed, and each stretch of ``min_words``, first occurs in a source."""
-        return {width: Lookup(window_hashes(source, width)) for width in (self.seed_words, self.min_words)}
+    def index(self, source: np.ndarray) -> Callable[[int], Lookup]:
+        """Where each stretch of a given width first occurs in a source. A width is indexed when first asked for."""
+        return cache(lambda width: Lookup(window_hashes(source, width)))
 
     def own_passages(self, words: np.ndarray) -> list[Passage]:
         """The passages that repeat what began at least ``min_words`` earlier in the same text."""
@@ -82,13 +83,18 @@ class PassageRules:
         return self.passages(words, words, self.index(words), self.min_words)
 
     def passages(
-        self, words: np.ndarray, source: np.ndarray, index: dict[int, Lookup], min_shift: int | None = None
+        self, words: np.ndarray, source: np.ndarray, index: Callable[[int], Lookup], min_shift: int | None = None
     ) -> list[Passage]:
         """The passages of ``words`` that repeat ``source``, none inside another. They cover all verbatim ones.
 
         With ``min_shift``, only seeds that lie at least so many words later than in the source count.
         """
-        anchors = sorted({hit for width in index for hit in _anchors(words, source, width, index[width], min_shift)})
+        targets = _targets(words, self.seed_words, index, min_shift)
+        hits = set(_anchors(words, source, self.seed_words, targets))
+        # A stretch of min_words can be in the source only if all its seeds are.
+        if b"\1" * (self.min_words - self.seed_words + 1) in (targets >= 0).tobytes():
+            hits.update(_anchors(words, source, self.min_words, _targets(words, self.min_words, index, min_shift)))
+        anchors = sorted(hits)
         chains = [part for chain in best_chains(anchors, self.seed_words - 1) for part in self._split_at_gaps(chain)]
         found = [self._align(chain, words, source) for chain in chains]
         found += [Passage(at, at + n, source_at, source_at + n, 1.0) for at, source_at, n in anchors]
@@ -143,6 +149,8 @@ def chain_scores(anchors: list[Anchor], overlap: int) -> tuple[list[float], list
     An anchor may follow one that ends at most ``overlap`` words after its start, in both texts. The gap cost
     is linear, so it splits into a part for each of the two, and the best predecessor is a prefix maximum.
     """
+    if len(anchors) < 2:
+        return [anchor.length for anchor in anchors], [-1] * len(anchors)
     source_ends = np.array([anchor.source_start + anchor.length - overlap for anchor in anchors])
     places = np.unique(source_ends)
     offered_at = np.searchsorted(places, source_ends).tolist()
@@ -177,6 +185,8 @@ def best_chains(anchors: list[Anchor], overlap: int) -> Iterator[list[Anchor]]:
 
 def edit_distance(left: np.ndarray, right: np.ndarray) -> int:
     others = right.tolist()
+    if set(others).isdisjoint(left.tolist()):
+        return max(len(left), len(others))
     above = list(range(len(others) + 1))
     for word in left.tolist():
         row = [above[0] + 1]
@@ -196,13 +206,16 @@ def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.astype(np.uint32).astype(np.int64)
 
 
-def _anchors(
-    words: np.ndarray, source: np.ndarray, width: int, lookup: Lookup, min_shift: int | None
-) -> Iterator[Anchor]:
-    """Grow each seed hit that no earlier anchor contains into a full run, so repetitive texts give few anchors."""
-    targets = lookup.positions(window_hashes(words, width))
+def _targets(words: np.ndarray, width: int, index: Callable[[int], Lookup], min_shift: int | None) -> np.ndarray:
+    """Where in the source each stretch of ``width`` words first occurs, or -1."""
+    targets = index(width).positions(window_hashes(words, width))
     if min_shift is not None:
         targets[np.arange(len(targets)) - targets < min_shift] = -1
+    return targets
+
+
+def _anchors(words: np.ndarray, source: np.ndarray, width: int, targets: np.ndarray) -> Iterator[Anchor]:
+    """Grow each seed hit that no earlier anchor contains into a full run, so repetitive texts give few anchors."""
     hits, next_hit = np.flatnonzero(targets >= 0), 0
     while next_hit < len(hits):
         start, source_start = int(hits[next_hit]), int(targets[hits[next_hit]])

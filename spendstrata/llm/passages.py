@@ -10,13 +10,14 @@ aligned in one task (see ``chaining``). Pairs come from four joins:
 - A seed's first document may hold only a scrap of the passage. So wherever all seeds are repeated,
   every stretch of ``min_words`` is joined too, and no verbatim passage can be missed.
 - Scraps hide edited passages too. So where a long run of repeated seeds is still uncovered after those three,
-  it meets *all* earlier documents that have two of its seeds as far apart. Only this join can be quadratic.
+  it meets *all* earlier documents that have two of its seeds as far apart. Where those are many, they
+  must also share a phrase that any passage there would need (see ``witnesses``). Only this join can be quadratic.
 
 Each text is also aligned with itself, which needs no join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
 from itertools import groupby
@@ -24,20 +25,35 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendstrata.llm.batches import Columns, map_texts, readable
+from spendstrata.llm.batches import Columns, arrow_schema, map_texts, readable, record_batch
 from spendstrata.llm.chaining import Passage, PassageRules, least_in_windows
 from spendstrata.llm.joins import join_texts, salted_join, text_digest, with_ids, without_ids
-from spendstrata.llm.ragged import binary_rows, bytes_of, offsets_of, ranges, row_numbers, row_sums, window_hashes
+from spendstrata.llm.ragged import (
+    binary_rows,
+    bytes_of,
+    mix,
+    offsets_of,
+    ranges,
+    row_numbers,
+    row_sums,
+    run_offsets,
+    slices,
+    window_hashes,
+)
 from spendstrata.llm.scratch import Scratch, scratch_tables, store
+from spendstrata.llm.seed_index import listed_seeds, seeds_by_text, shared_seeds
+from spendstrata.llm.witnesses import SEED_PAIR_FIELDS, with_witnesses
 from spendstrata.llm.words import Words
 
 # A pair with hits in more places than this has its whole texts aligned, without a look at excerpts first.
 EXCERPTS_PER_PAIR = 4
 
-SEED_FIELDS = "doc_id long, seed long"
+# A task pairs seeds with their distant partners in slices of about this many pairs.
+SEED_PAIRS_AT_A_TIME = 100_000
+
 PAIR = ["doc_id", "source_doc_id"]
 PASSAGE_FIELDS = "start int, end int, source_doc_id long, source_start int, source_end int, identity double"
 CLEANED_FIELDS = (
@@ -61,30 +77,25 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= 2 * rules.min_words - 1)
     )
     with scratch_tables(documents) as scratch:
-        with_first_document = partial(_with_first_document, corpus=documents, scratch=scratch)
-        copies = with_first_document(texts.select("doc_id", text_digest().alias("seed")))
+        copies = _with_first_document(texts.select("doc_id", text_digest().alias("seed")), documents, scratch)
         originals = without_ids(texts, copies.where("doc_id != source_doc_id"))
-        seeds = map_texts(originals, partial(_indexed_seeds, rules), f"{SEED_FIELDS}, position int")
-        repeated = with_first_document(_recurring(seeds, documents, scratch))
+        repeated = shared_seeds(originals, partial(_indexed_seeds, rules), scratch)
 
         # A verbatim passage has this many repeated seeds in a row, each within a window of the one before.
         n_seeds = (rules.min_words - rules.seed_words + 1) // rules.seed_window
-        lasts = F.slice("positions", n_seeds, F.size("positions"))
-        reaches = F.zip_with("positions", lasts, lambda first, last: last - first)
-        has_run = F.array_min(reaches) <= (n_seeds - 1) * rules.seed_window
-        positions = F.sort_array(F.collect_set("position")).alias("positions")
-        dense = scratch.save(repeated.groupBy("doc_id").agg(positions).where(has_run))
+        by_text = seeds_by_text(repeated, n_seeds, (n_seeds - 1) * rules.seed_window, scratch)
+        dense = by_text.where("is_dense")
         suspects = with_ids(texts, dense).join(dense, "doc_id")
-        stretches = map_texts(suspects, partial(_repeated_stretches, rules), SEED_FIELDS)
+        stretches = shared_seeds(suspects, partial(_repeated_stretches, rules), scratch)
 
-        verbatim = copies.select(PAIR).union(with_first_document(stretches).select(PAIR))
+        verbatim = copies.select(PAIR).union(stretches.select(PAIR))
         verbatim = scratch.save(verbatim.where("doc_id != source_doc_id").distinct())
         hits = repeated.where("doc_id != source_doc_id")
         pairs = scratch.save(verbatim.union(_promising_pairs(hits, verbatim, texts, rules, scratch)))
         within = map_texts(originals, partial(_own_passages, rules), f"doc_id long, {PASSAGE_FIELDS}").distinct()
         found = scratch.save(_align_pairs(pairs, texts, rules).union(within))
 
-        hits = _hits_of_all_holders(repeated, found, rules, scratch)
+        hits = _hits_of_all_holders(repeated, by_text, found, texts, rules, scratch)
         more_pairs = scratch.save(_promising_pairs(hits, pairs, texts, rules, scratch))
         return scratch.keep(found.union(_align_pairs(more_pairs, texts, rules)))
 
@@ -112,14 +123,6 @@ def remove_passages(documents: DataFrame, rules: PassageRules = PassageRules())
     return changed.union(unchanged).withColumn("passages", F.coalesce("passages", F.array()))
 
 
-def _recurring(seeds: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
-    """Most seeds occur once. Counting them first keeps their rows out of the wider shuffles."""
-    with scratch_tables(corpus) as own:
-        seeds = own.save(seeds)
-        counts = own.save(seeds.groupBy("seed").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
-        return scratch.save(salted_join(seeds, counts, "seed").drop("n_rows"))
-
-
 def _with_first_document(seeds: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep the rows whose ``seed`` is in several documents, and add the seed's first row as ``source_*`` columns."""
     with scratch_tables(corpus) as own:
@@ -134,59 +137,98 @@ def _with_first_document(seeds: DataFrame, corpus: DataFrame, scratch: Scratch)
         return scratch.save(salted_join(seeds, own.save(shared), "seed").drop("n_rows"))
 
 
-def _hits_of_all_holders(repeated: DataFrame, found: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+def _hits_of_all_holders(
+    repeated: DataFrame, by_text: DataFrame, found: DataFrame, texts: DataFrame, rules: PassageRules, scratch: Scratch
+) -> DataFrame:
     """Lead each seed outside the passages ``found`` to every earlier document that shares it and a distant one."""
     slack = 2 * (rules.seed_window - 1)
     distant, max_step = rules.min_words - rules.seed_words - slack, rules.max_gap + rules.seed_words + slack
-    position, in_text = F.col("position"), Window.partitionBy("doc_id").orderBy("position")
-    in_run = Window.partitionBy("doc_id", "run")
-    seeds = scratch.save(
-        repeated.withColumn("step", position - F.lag(position).over(in_text))
-        .withColumn("run", F.count_if(F.col("step") > max_step).over(in_text))
-        .withColumn("span", F.max(position).over(in_run) - F.min(position).over(in_run))
-        .where(F.col("span") >= distant)
-        .select("doc_id", "run", "position", "seed", "source_doc_id")
-    )
 
-    def with_partners(chosen: DataFrame, least: int, most: int) -> DataFrame:
-        """A row for each seed of the same run that lies so far before or after a chosen one."""
-
-        def block(at: Column) -> Column:
-            return F.floor(at / (most - least + 1))
-
-        blocks = F.array_distinct(F.array(*(block(position + step) for step in (-most, -least, least, most))))
-        partners = seeds.select("doc_id", "run", block(position), "position", "seed")
-        distance = F.col("partner_position") - position
-        return (
-            chosen.withColumn("block", F.explode(blocks))
-            .join(partners.toDF("doc_id", "run", "block", "partner_position", "partner"), ["doc_id", "run", "block"])
-            .where(F.abs(distance).between(least, most))
-            .select(F.xxhash64("seed", "partner", distance > 0), "doc_id", "position", distance)
-            .toDF("seeds", "doc_id", "position", "distance")
-        )
+    def with_partners(lists: DataFrame, choose: Callable, least: int, most: int) -> DataFrame:
+        pair_up = partial(_seed_pairs, rules, choose, max_step, distant, least, most, arrow_schema(SEED_PAIR_FIELDS))
+        return lists.mapInArrow(pair_up, SEED_PAIR_FIELDS)
 
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    is_covered = F.exists("spans", lambda span: (span.start <= position) & (position + rules.seed_words <= span.end))
-    later = seeds.where("doc_id != source_doc_id").join(spans, "doc_id", "left")
-    uncovered = scratch.save(later.where(~is_covered.eqNullSafe(True)).drop("spans"))
-    wanted = scratch.save(_once_per_stretch(with_partners(uncovered, distant, distant + max_step), rules))
-    holders = seeds.join(uncovered.select("seed").distinct(), "seed", "left_semi")
-    held = with_partners(holders, max(distant - rules.max_gap, 1), distant + max_step + rules.max_gap)
-    held = held.join(wanted.groupBy("seeds").agg(F.count("*").alias("n_rows")), "seeds")
+    wanted = scratch.save(with_partners(by_text.join(spans, "doc_id", "left"), _uncovered, distant, distant + max_step))
+    holders = join_texts(repeated, scratch.save(wanted.select("seed").distinct()), "seed")
+    holders = by_text.join(holders.groupBy("doc_id").agg(F.collect_list("position").alias("listed")), "doc_id")
+    held = with_partners(holders, _listed, max(distant - rules.max_gap, 1), distant + max_step + rules.max_gap)
+    held = scratch.save(held.join(wanted.select("seeds").distinct(), "seeds"))
+    wanted, held = with_witnesses(wanted, held, texts, rules, scratch)
+    held = held.drop("seed").join(wanted.groupBy("seeds").agg(F.count("*").alias("n_rows")), "seeds")
     names = ["doc_id", "position", "least", "most"]
-    held = scratch.save(_once_per_stretch(held, rules).withColumnsRenamed({name: f"source_{name}" for name in names}))
+    held = scratch.save(held.withColumnsRenamed({name: f"source_{name}" for name in names}))
     drift = F.greatest(F.col("least") - F.col("source_most"), F.col("source_least") - F.col("most"))
     return salted_join(wanted, held, "seeds").where("source_doc_id < doc_id").where(drift <= rules.max_gap)
 
 
-def _once_per_stretch(partnered: DataFrame, rules: PassageRules) -> DataFrame:
-    """A periodic text has the same two seeds at every word. One excerpt serves all within ``min_words``."""
-    keys = [name for name in partnered.columns if name not in ("position", "distance")]
-    return (
-        partnered.groupBy(*keys, F.floor(F.col("position") / rules.min_words).alias("stretch"))
-        .agg(F.min("position").alias("position"), F.min("distance").alias("least"), F.max("distance").alias("most"))
-        .drop("stretch")
-    )
+def _seed_pairs(
+    rules: PassageRules,
+    choose: Callable,
+    max_step: int,
+    min_span: int,
+    least: int,
+    most: int,
+    fields: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Pair the chosen ``seeds`` of each text with those of their run that lie so far before or after them.
+
+    A run has no step of over ``max_step`` words between its seeds, and counts if they are ``min_span`` apart.
+    A periodic text has the same two seeds at every word. One excerpt serves all within ``min_words``, so such a
+    stretch gives each two seeds one row, with their first position and their least and greatest distance.
+    """
+    for batch in batches:
+        entries, rows = listed_seeds(batch)
+        seeds, positions = entries["seed"].copy(), entries["position"].copy()
+        places = (rows << 32) + positions
+        runs = np.cumsum(np.diff(places, prepend=places[:1]) > max_step)
+        borders = run_offsets(runs)
+        is_long = places[borders[1:] - 1] - places[borders[:-1]] >= min_span
+        chosen = np.flatnonzero(is_long[runs] & choose(rules, batch, entries, places))
+        stretches = places[chosen] - positions[chosen] % rules.min_words
+        offsets = run_offsets(stretches)
+        for side, (lowest, highest) in enumerate([(-most, -least), (least, most)]):
+            starts = np.maximum(places.searchsorted(places[chosen] + lowest), borders[runs[chosen]])
+            ends = np.minimum(places.searchsorted(places[chosen] + highest + 1), borders[runs[chosen] + 1])
+            counts = np.maximum(ends - starts, 0)
+            sided = mix(seeds[chosen].view(np.uint64) + np.uint64(side))
+            in_stretch = mix(sided + mix(stretches.view(np.uint64))).view(np.int64)
+            for part in slices(row_sums(counts, offsets), SEED_PAIRS_AT_A_TIME):
+                own = np.arange(offsets[part.start], offsets[part.stop])
+                own, partners = np.repeat(own, counts[own]), ranges(starts[own], counts[own])
+                keys = in_stretch[own] + seeds[partners]
+                order = np.argsort(keys)
+                own, partners, heads = own[order], partners[order], run_offsets(keys[order])[:-1]
+                at = chosen[own]
+                distances = positions[partners] - positions[at]
+                columns = {
+                    "seeds": sided[own[heads]].view(np.int64) + seeds[partners[heads]],
+                    "seed": seeds[at[heads]],
+                    "doc_id": batch["doc_id"].take(places[at[heads]] >> 32),
+                    "position": np.minimum.reduceat(positions[at], heads),
+                    "least": np.minimum.reduceat(distances, heads),
+                    "most": np.maximum.reduceat(distances, heads),
+                }
+                yield record_batch(columns, fields)
+
+
+def _places(lists: pa.ListArray, positions: pa.Array) -> np.ndarray:
+    """Put the number of its text above each word position, so that one order serves a whole batch."""
+    return (pc.list_parent_indices(lists).to_numpy() << 32) + positions.to_numpy()
+
+
+def _uncovered(rules: PassageRules, batch: pa.RecordBatch, entries: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Mark the seeds that an earlier document has, and that lie in none of their text's ``spans``."""
+    spans = batch["spans"]
+    starts, ends = (np.sort(_places(spans, spans.flatten().field(side))) for side in ("start", "end"))
+    is_outside = starts.searchsorted(places, "right") == ends.searchsorted(places + rules.seed_words)
+    return is_outside & entries["is_later"]
+
+
+def _listed(rules: PassageRules, batch: pa.RecordBatch, entries: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Mark the seeds whose positions their text has ``listed``."""
+    return np.isin(places, _places(batch["listed"], batch["listed"].flatten()))
 
 
 def _promising_pairs(
@@ -234,17 +276,19 @@ def _indexed_seeds(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
 
 def _repeated_stretches(rules: PassageRules, batch: pa.RecordBatch) -> Columns:
     """Hash the stretches of ``min_words`` in which every window has chosen a seed that another document has too."""
-    words, positions = Words.of(pc.ascii_lower(batch["text"])), batch["positions"]
+    words, (entries, holders) = Words.of(pc.ascii_lower(batch["text"])), listed_seeds(batch)
     hashes = words.hashes()
     is_repeated = np.zeros(len(hashes), bool)
-    is_repeated[_in_batch(words, positions, positions.flatten()).clip(max=len(hashes) - 1)] = True
+    is_repeated[(words.offsets[holders] + entries["position"]).clip(max=len(hashes) - 1)] = True
     chosen = least_in_windows(window_hashes(hashes, rules.seed_words), rules.seed_window)
     unrepeated_before = offsets_of(~is_repeated[chosen])
     starts, offsets = words.windows(rules.min_words)
     n_windows = rules.min_words - rules.seed_words - rules.seed_window + 2
     possible = unrepeated_before[starts + n_windows] == unrepeated_before[starts]
     seeds = window_hashes(hashes, rules.min_words)[starts[possible]]
-    return {"doc_id": batch["doc_id"].take(row_numbers(offsets)[possible]), "seed": seeds.view(np.int64)}
+    rows = row_numbers(offsets)[possible]
+    positions = starts[possible] - words.offsets[rows]
+    return {"doc_id": batch["doc_id"].take(rows), "seed": seeds.view(np.int64), "position": positions}
 
 
 def _excerpts(rules: PassageRules, batch: pa.RecordBatch) -> Columns:

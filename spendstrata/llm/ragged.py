@@ -12,6 +12,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets that make a row of each run of equal values."""
+    is_border = np.ones(len(values) + 1, bool)
+    is_border[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_border)
+
+
 def row_numbers(offsets: np.ndarray) -> np.ndarray:
     """The row that each element belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

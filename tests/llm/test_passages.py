@@ -5,14 +5,16 @@ from collections import defaultdict
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendstrata.llm import chaining, joins, queries
+from spendstrata.llm import chaining, joins, passages, queries, seed_index, witnesses
 from spendstrata.llm.chaining import Anchor, PassageRules
 from spendstrata.llm.passages import remove_passages
 from spendstrata.llm.ragged import mix
+from spendstrata.llm.scratch import scratch_tables
 from tests.llm import brute_force, made_up
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -138,6 +140,56 @@ def test_edited_passages_are_found_though_earlier_scraps_hold_all_their_seeds(sp
     assert removed == removed_by_all_pairs(rows)
 
 
+def test_boilerplate_just_short_of_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up boilerplate of 47 words. Two texts go on alike after it, apart from one word.
+    line, n_pairs, promising_pairs = [f"line{at}" for at in range(47)], [], passages._promising_pairs
+    planted = {**dict.fromkeys(range(60), ["ha"] * 47), **dict.fromkeys(range(100, 160), line)}
+    planted |= {doc_id: [*["ha"] * 47, f"own{doc_id}", "and", "so", "on"] for doc_id in (40, 50)}
+
+    def counting(hits, *others):
+        n_pairs.append(hits.select(passages.PAIR).distinct().count())
+        return promising_pairs(hits, *others)
+
+    monkeypatch.setattr(passages, "_promising_pairs", counting)
+    rows = padded(planted)
+    removed = removed_words(rows, remove_passages(made_up.documents_of(spark, rows)).collect())
+    assert removed == removed_by_all_pairs(rows) and len(removed[50]) == 51
+    assert sum(n_pairs) < 2 * len(rows)
+
+
+def test_every_passage_has_a_witness_of_each_of_its_seeds_in_the_source():
+    rng, rules, source, n_checked = np.random.default_rng(0), PassageRules(), list(range(120)), 0
+    for _ in range(600):
+        start, gap = rng.integers(30), rng.integers(120)
+        is_equal = (rng.random(120) > 0.06) & np.isin(source, range(start, start + rng.integers(50, 120)))
+        is_equal[gap : gap + rng.integers(21)] = False
+        is_shared = is_equal[:-2] & is_equal[1:-1] & is_equal[2:]
+        for passage in passages_of(np.where(is_equal, source, 999).tolist(), source):
+            for at in range(passage.start, passage.end - rules.seed_words + 1):
+                assert is_shared[witnesses.witness_places(rules, is_shared, np.array([at]))].any()
+                n_checked += 1
+    assert n_checked > 10_000
+
+
+def test_rare_and_crowding_seeds_lead_to_their_first_occurrence(spark):
+    rng = random.Random(0)
+    seeds = {doc_id: [rng.choice([-7, rng.randrange(900)]) for _ in range(100)] for doc_id in range(19, -1, -1)}
+    seeds[30] = [-9] * 100
+    documents = made_up.documents_of(spark, [(doc_id, " ".join(map(str, own))) for doc_id, own in seeds.items()])
+
+    def seeds_of(batch: pa.RecordBatch) -> dict:
+        rows = [(row["doc_id"], at, int(n)) for row in batch.to_pylist() for at, n in enumerate(row["text"].split())]
+        return dict(zip(["doc_id", "position", "seed"], zip(*rows)))
+
+    places = defaultdict(list)
+    for doc_id in sorted(seeds):
+        for at, seed in enumerate(seeds[doc_id]):
+            places[seed].append((doc_id, at))
+    expected = [(*place, seed, *own[0]) for seed, own in places.items() if own[0][0] < own[-1][0] for place in own]
+    with scratch_tables(documents) as scratch:
+        assert sorted(seed_index.shared_seeds(documents, seeds_of, scratch).collect()) == sorted(expected)
+
+
 def test_later_occurrences_within_a_text_are_cut(spark):
     # Made-up texts that repeat themselves: verbatim, with an edit, too briefly, and periodically.
     one, two, three, line = ([f"p{n}x{at}" for at in range(length)] for n, length in enumerate([50, 80, 49, 10]))
