@@ -132,7 +132,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     digest = F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM)), 256)
-    return find_secrets(_documents(spark, data_dir)).select(
+    return find_secrets(_documents(spark, data_dir), whole_matches=True).select(
         "doc_id", *map(count_of, PATTERNS), digest.alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
 

@@ -58,15 +58,15 @@ class SecretScanner:
 
     pass_marks: Mapping[tuple[str, int], int]
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
+    def spans(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for row in _rows_matching(texts, "|".join([TOKEN, *(pattern for pattern, _ in PATTERNS.values())])):
-            found[row] = self._spans_in(texts[row].as_py())
+            found[row] = self._spans_in(texts[row].as_py(), whole_matches)
         return found
 
-    def _spans_in(self, text: str) -> list[Span]:
+    def _spans_in(self, text: str, whole_matches: bool) -> list[Span]:
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(0 if whole_matches else 1))
             for kind, (pattern, least) in PATTERNS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
@@ -97,16 +97,18 @@ def fit_scanner(documents: DataFrame, false_discovery_rate: float = 0.05) -> Sec
     return SecretScanner(pass_marks)
 
 
-def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05, whole_matches: bool = False) -> DataFrame:
     """Return ``(doc_id, spans)`` for every row. A span has a ``kind``, a ``start`` and an ``end``.
 
     Positions count code points, and the end is exclusive. Spans are ordered by start, then by kind as in
     ``PATTERNS``, and may overlap. The kind ``random`` marks tokens that no pattern covers whole. A null or
     empty text has no spans. Repeated rows and rows without an id are scanned like any other, and an
     empty table gives an empty result.
+
+    The span of an assignment is its value. With ``whole_matches`` it begins at the keyword instead.
     """
     scanner = fit_scanner(documents, false_discovery_rate)
-    found = per_text(lambda texts: {"spans": scanner.spans(texts)}, SPANS)
+    found = per_text(lambda texts: {"spans": scanner.spans(texts, whole_matches)}, SPANS)
     return documents.select("doc_id", found["spans"].alias("spans"))
 
 

@@ -18,9 +18,9 @@ def key(encoding: str, length: int, seed: int) -> str:
     return "".join(random.Random(seed).choices(ENCODINGS[encoding], k=length))
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text or "", re.I | re.A) if len(m[2]) >= 12]
+    spans = [("assign", *m.span(group)) for m in re.finditer(assignment, text or "", re.I | re.A) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -80,7 +80,17 @@ def test_the_corpus_has_the_findings_of_the_patterns(spark, small_dir):
     found = queries.secret_findings(spark, small_dir).collect()
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
-        spans = pattern_spans(texts[row.doc_id])
+        spans = pattern_spans(texts[row.doc_id], group=0)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_findings_list_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f'é😀\0 Token = "{"0a" * 8}"', f"api_key:AKIA{'X' * 14}", "passwd=elevenchars", None]
+    made_up.documents_of(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 0, 1, "assign:4:29,hex:13:29"), (1, 1, 0, "assign:0:26,access:8:26"), *[(0, 0, 0, "")] * 2]
+    assert sorted(queries.secret_findings(spark, tmp_path).collect()) == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (*counts, listed) in enumerate(expected)
+    ]
