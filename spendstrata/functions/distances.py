@@ -38,10 +38,20 @@ def set_terms(summaries: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.nd
 
 def mean_distance(mean: np.ndarray, variance: np.ndarray) -> np.ndarray:
     """sqrt(mean³ / (mean² + variance / 4)) of the squared distances, in the memory of the arguments."""
+    clear_rounding_errors(mean, variance)
+    variance *= 0.25
+    return expanded_root(mean, variance)
+
+
+def clear_rounding_errors(mean: np.ndarray, variance: np.ndarray) -> None:
+    """Next to a set, either may come out just below zero."""
     np.maximum(mean, _TINY, out=mean)
-    result = np.abs(variance, out=variance)
-    result *= 0.25
-    result += mean * mean
+    np.abs(variance, out=variance)
+
+
+def expanded_root(mean: np.ndarray, quarter_variance: np.ndarray, spare: np.ndarray | None = None) -> np.ndarray:
+    """``mean_distance`` for positive means, in the memory of ``quarter_variance`` and of a ``spare`` array."""
+    result = np.add(quarter_variance, np.square(mean, out=spare), out=quarter_variance)
     np.sqrt(np.divide(mean, result, out=result), out=result)
     result *= mean
     return result

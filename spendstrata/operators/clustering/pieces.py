@@ -29,6 +29,9 @@ MAX_DOUBT = 0.02
 # A split halves a piece along this many of its principal axes. Later splits reach the others.
 AXES_PER_SPLIT = 3
 
+# Most blocks hold the same pieces, so a task adds them up itself until it has more than this many.
+PIECES_PER_TASK = 100_000
+
 SEGMENT_KEYS = ["group", "labeling", "segment"]
 _PIECE_KEYS = [*SEGMENT_KEYS, "zone"]
 
@@ -130,18 +133,36 @@ def _place_finely(
 
 
 def _sum_pieces(points: Points, place: Placer) -> DataFrame:
-    def block_pieces(block: Block) -> Iterator[Sequence]:
-        terms = member_terms(block.x)
-        for labeling, labels, zone in place(block):
-            (segments, segment_no), stride = _distinct(labels), zone.max() + 2
-            codes, piece = _distinct(segment_no * stride + zone + 1)
-            segments, zones, sums = segments[codes // stride], codes % stride - 1, sum_by(piece, terms, len(codes))
-            real = (segments != NO_LABEL) & (zones >= 0)
-            yield block.group, labeling, segments[real], zones[real], *sums[real].T
+    def task_pieces(blocks: Iterator[Block]) -> Iterator[Sequence]:
+        held: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
+
+        def handed_over() -> Iterator[Sequence]:
+            while held:
+                key, (segments, zones, sums) = held.popitem()
+                yield *key, segments, zones, *sums.T
+
+        for block in blocks:
+            terms = member_terms(block.x)
+            for labeling, labels, zone in place(block):
+                key, found = (block.group, labeling), _sums_per_piece(labels, zone, terms)
+                if len(found[0]):
+                    held[key] = _sums_per_piece(*map(np.concatenate, zip(held[key], found))) if key in held else found
+            if sum(len(segments) for segments, _, _ in held.values()) > PIECES_PER_TASK:
+                yield from handed_over()
+        yield from handed_over()
 
     names = [f"t{number}" for number in range(summary_width(points.dimensions))]
     schema = f"group bigint, labeling int, segment bigint, zone bigint, {double_fields(names)}"
-    return points.map_blocks(block_pieces, schema).groupBy(*_PIECE_KEYS).sum(*names)
+    return points.map_tasks(task_pieces, schema).groupBy(*_PIECE_KEYS).sum(*names)
+
+
+def _sums_per_piece(labels: np.ndarray, zone: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The segment, the zone and the summed ``terms`` of each piece that has rows."""
+    (segments, segment_no), stride = _distinct(labels), zone.max() + 2
+    codes, piece = _distinct(segment_no * stride + zone + 1)
+    segments, zones, sums = segments[codes // stride], codes % stride - 1, sum_by(piece, terms, len(codes))
+    real = (segments != NO_LABEL) & (zones >= 0)
+    return segments[real], zones[real], sums[real]
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

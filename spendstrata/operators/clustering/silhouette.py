@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendstrata.functions.centres import slabs, split_by
-from spendstrata.functions.distances import mean_distance, mean_distance_bounds, probe_terms, set_terms
+from spendstrata.functions.distances import (
+    clear_rounding_errors,
+    expanded_root,
+    mean_distance,
+    mean_distance_bounds,
+    probe_terms,
+    set_terms,
+)
 from spendstrata.operators.clustering.cells import Cells
 from spendstrata.operators.clustering.pieces import SEGMENT_KEYS, Page, Pieces, Placer, piece_pages, place_in_zones
 from spendstrata.operators.clustering.points import NO_LABEL, Block, Labeler, Points
@@ -26,6 +33,9 @@ DISTANCE_RESOLUTION = 1e-6
 # Segments with fewer pieces than this are measured together.
 PIECES_AT_A_TIME = 64
 
+# A squared distance under this share of a row's squared norm has lost too many digits for single precision.
+CLOSE_SHARE = 0.005
+
 _ROW_KEYS = [*SEGMENT_KEYS, "id"]
 _DISTANCES_SCHEMA = "group bigint, labeling int, id bigint, segment bigint, own double, other double"
 
@@ -40,7 +50,7 @@ def silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler = g
 
     A lone member scores 0. A labeling with a single segment has no rows.
     """
-    return _scores(points, piece_pages(points, place_in_zones(cells, labeler)), ())
+    return _scores(points, piece_pages(points, place_in_zones(cells, labeler)), (), np.float64)
 
 
 def mean_silhouettes(
@@ -50,16 +60,20 @@ def mean_silhouettes(
 
     Nested clusterings cost hardly more than one. For those, ``labeler`` gives only the finest, and
     each clustering is an array in ``unions`` that maps the finest clusters to its own.
+
+    A mean has seven decimals, so rows that lie close to no other piece are measured in single precision.
     """
     pages = piece_pages(points, place_in_zones(cells, labeler), kept_together=["group", "labeling"])
-    means = _scores(points, pages, unions).groupBy("group", "labeling").avg("silhouette")
+    means = _scores(points, pages, unions, np.float32).groupBy("group", "labeling").avg("silhouette")
     return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
 
 
-def _scores(points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequence[np.ndarray]) -> DataFrame:
+def _scores(
+    points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequence[np.ndarray], precision: type
+) -> DataFrame:
     distances = None
     for place, page in pages:
-        measured = points.map_blocks(partial(_block_distances, place, page, unions), _DISTANCES_SCHEMA)
+        measured = points.map_blocks(partial(_block_distances, place, page, unions, precision), _DISTANCES_SCHEMA)
         if distances is not None:
             both = distances.unionByName(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
@@ -71,17 +85,19 @@ def _scores(points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequen
     return distances.where(f"other IS NOT NULL AND segment != {NO_LABEL}").select(*_ROW_KEYS, rounded)
 
 
-def _block_distances(place: Placer, page: Page, unions: Sequence[np.ndarray], block: Block) -> Iterator[Sequence]:
+def _block_distances(
+    place: Placer, page: Page, unions: Sequence[np.ndarray], precision: type, block: Block
+) -> Iterator[Sequence]:
     """Each row's mean distance to its own segment and to the nearest other one on the page."""
-    for_means, for_variances = probe_terms(block.x)
+    for_means, for_variances = map(np.asfortranarray, probe_terms(block.x))
     for labeling, labels, zone in place(block):
         if not (pieces := page.get((block.group, labeling))):
             continue
         (segments, sizes), own_piece = pieces.segment_sizes(), pieces.find(labels, zone)
         for rows in slabs(len(labels), len(segments)):
-            probes = for_means[:, rows], for_variances[:, rows], own_piece[rows]
+            probes = for_means[:, rows], for_variances[:, rows], own_piece[rows], pieces, precision
             ids, finest = block.ids[rows], labels[rows]
-            sums = _distance_sums(*probes, pieces) if unions else _decisive_sums(*probes, pieces, finest)
+            sums = _distance_sums(*probes) if unions else _decisive_sums(*probes, finest)
             if not unions:
                 yield block.group, labeling, ids, *_own_and_other(finest, segments, sizes, sums)
             for number, union in enumerate(unions):
@@ -91,7 +107,12 @@ def _block_distances(place: Placer, page: Page, unions: Sequence[np.ndarray], bl
 
 
 def _decisive_sums(
-    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces, labels: np.ndarray
+    for_means: np.ndarray,
+    for_variances: np.ndarray,
+    own_piece: np.ndarray,
+    pieces: Pieces,
+    precision: type,
+    labels: np.ndarray,
 ) -> np.ndarray:
     """Like ``_distance_sums``, but infinite for segments that are provably not a row's nearest other one."""
     segments, firsts = np.unique(pieces.segments, return_index=True)
@@ -105,35 +126,60 @@ def _decisive_sums(
         rows, own = np.flatnonzero(matters[together].any(axis=0)), slice(firsts[together[0]], ends[together[-1]])
         home = np.where(own_piece[rows] < own.stop, own_piece[rows] - own.start, -1)
         part = Pieces(pieces.segments[own], pieces.zones[own], pieces.summaries[own])
-        sums[np.ix_(together, rows)] = _distance_sums(for_means[:, rows], for_variances[:, rows], home, part)
+        sums[np.ix_(together, rows)] = _distance_sums(for_means[:, rows], for_variances[:, rows], home, part, precision)
     return sums
 
 
 def _distance_sums(
-    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces
+    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces, precision: type
 ) -> np.ndarray:
     """The rows' summed distances to the members of each segment: (segments, rows)."""
+    sums, is_close = _sums_to_other_pieces(for_means, for_variances, own_piece, pieces, precision)
+    if precision is not np.float64 and is_close.any():
+        close = for_means[:, is_close], for_variances[:, is_close], own_piece[is_close]
+        sums[:, is_close] = _sums_to_other_pieces(*close, pieces, np.float64)[0]
+
+    # A row lies at distance 0 from itself, which must not blur the distances to the rest of its piece.
     means, covariances = set_terms(pieces.summaries, len(for_means) - 2)
-    counts, first_pieces = pieces.summaries[:, 0].copy(), np.unique(pieces.segments, return_index=True)[1]
-    sums = np.empty((len(first_pieces), len(own_piece)))
-    for rows in slabs(len(own_piece), 2 * len(counts)):
-        mean = for_means[:, rows].T @ means.T
-        variance = for_variances[:, rows].T @ covariances.T
-
-        # A row lies at distance 0 from itself, which must not blur the distances to the rest of its piece.
-        home = np.flatnonzero(own_piece[rows] >= 0)
-        own = home, own_piece[rows][home]
-        rest = np.maximum(counts[own[1]] - 1, 1) / counts[own[1]]
-        mean[own] /= rest
-        variance[own] = variance[own] / rest - (1 - rest) * mean[own] ** 2
-        distances = mean_distance(mean, variance)
-        distances[own] *= rest
-
-        distances *= counts
-        sums[:, rows] = np.add.reduceat(distances, first_pieces, axis=1).T
+    home = np.flatnonzero(own_piece >= 0)
+    own = own_piece[home]
+    counts, segment_no = pieces.summaries[own, 0], np.unique(pieces.segments, return_inverse=True)[1]
+    rest = np.maximum(counts - 1, 1) / counts
+    mean = np.einsum("rt,tr->r", means[own], for_means[:, home]) / rest
+    variance = np.einsum("rt,tr->r", covariances[own], for_variances[:, home]) / rest - (1 - rest) * mean**2
+    sums[segment_no[own], home] += mean_distance(mean, variance) * rest * counts
     return sums
 
 
+def _sums_to_other_pieces(
+    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces, precision: type
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_distance_sums`` without each row's own piece, and flags for the rows that lie close to another one.
+
+    Most of a silhouette's time is spent here, so the same three arrays serve all slabs and stay in the cache.
+    """
+    means, covariances = set_terms(pieces.summaries, len(for_means) - 2)
+    weights = (pieces.segments[:, None] == np.unique(pieces.segments)) * pieces.summaries[:, :1]
+    close_below = CLOSE_SHARE * for_means[0] + DISTANCE_RESOLUTION
+    terms = for_means.T, for_variances.T, means.T, covariances.T / 4, weights
+    for_means, for_variances, means, covariances, weights = (np.ascontiguousarray(own, precision) for own in terms)
+    (n_pieces, n_segments), n_rows = weights.shape, len(own_piece)
+    sums, is_close = np.empty((n_rows, n_segments)), np.empty(n_rows, bool)
+    mean = variance = spare = np.empty(0)
+    for rows in slabs(n_rows, 3 * n_pieces * weights.itemsize // 8):
+        if len(mean) != len(own := own_piece[rows]):
+            mean, variance, spare = np.empty((3, len(own), n_pieces), precision)
+        np.matmul(for_means[rows], means, out=mean)
+        np.matmul(for_variances[rows], covariances, out=variance)
+        # An infinite variance makes the distance to a row's own piece 0.
+        home = (own >= 0).nonzero()[0]
+        mean[home, own[home]], variance[home, own[home]] = 2 * close_below[rows][home], np.inf
+        if np.less(mean.min(axis=1), close_below[rows], out=is_close[rows]).any():
+            clear_rounding_errors(mean, variance)
+        sums[rows] = expanded_root(mean, variance, spare) @ weights
+    return sums.T, is_close
+
+
 def _own_and_other(
     labels: np.ndarray, segments: np.ndarray, sizes: np.ndarray, sums: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
