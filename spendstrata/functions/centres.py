@@ -11,6 +11,9 @@ import numpy as np
 # Distance scores are computed in slabs of this many, which stay in a core's cache.
 SLAB_SIZE = 100_000
 
+# From this many centres on, it pays to settle the clear cases in single precision first.
+MANY_CENTRES = 1000
+
 
 def point_moments(x: np.ndarray) -> np.ndarray:
     return np.vstack([np.ones(len(x)), x.T, np.einsum("ij,ij->i", x, x)]).T
@@ -54,9 +57,11 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre; the lowest one on ties."""
     left, right = _score_terms(x, centres)
     right = np.ascontiguousarray(right.T)
-    found = np.empty(len(x), dtype=np.int64)
-    for rows in slabs(len(x), len(centres)):
-        found[rows] = (left[rows] @ right).argmin(axis=1)
+    found = _clearly_least(left, right) if len(centres) >= MANY_CENTRES else np.full(len(x), -1)
+    unsure = np.flatnonzero(found < 0)
+    left = left if len(unsure) == len(x) else left[unsure]
+    for rows in slabs(len(unsure), len(centres)):
+        found[unsure[rows]] = (left[rows] @ right).argmin(axis=1)
     return found
 
 
@@ -90,6 +95,21 @@ def _score_terms(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.vstack([x.T, np.ones(len(x))]).T, np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
 
 
+def _clearly_least(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The column of each row's least product; -1 unless it leads by more than single precision can be off."""
+    doubt = (len(right) + 4) * np.finfo(np.float32).eps * (np.abs(left) @ np.abs(right).max(axis=1))
+    found, leads = np.empty(len(left), dtype=np.int64), np.empty(len(left))
+    with np.errstate(over="ignore", invalid="ignore"):
+        left, right = (np.ascontiguousarray(terms, np.float32) for terms in (left, right))
+        for rows in slabs(len(left), right.shape[1]):
+            scores = left[rows] @ right
+            each, best = np.arange(len(scores)), scores.argmin(axis=1)
+            least = scores[each, best]
+            scores[each, best] = np.inf
+            found[rows], leads[rows] = best, scores[each, scores.argmin(axis=1)] - least
+    return np.where(np.isfinite(leads) & (leads > doubt + np.finfo(np.float32).tiny), found, -1)
+
+
 def _memberships(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """For each slab of points, flags of the shape (k, sets, points) that mark their nearest centres."""
     n_sets, k, dimensions = centres.shape
