@@ -147,7 +147,7 @@ def _distance_sums(
     rest = np.maximum(counts - 1, 1) / counts
     mean = np.einsum("rt,tr->r", means[own], for_means[:, home]) / rest
     variance = np.einsum("rt,tr->r", covariances[own], for_variances[:, home]) / rest - (1 - rest) * mean**2
-    sums[segment_no[own], home] += mean_distance(mean, variance) * rest * counts
+    sums[segment_no[own], home] += mean_distance(mean, variance) * (counts - 1)
     return sums
 
 
