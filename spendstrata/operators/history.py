@@ -3,8 +3,11 @@
 One account can hold a large share of both the changes and the sales, so the two are never joined. They
 are put in one order and read off against each other, first within each of the account's days and then
 across the few rows that a day leaves. No window holds more than one day of an account, or a few rows per day.
+The number of tasks follows the number of rows, so a task's memory does not.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from spendstrata.operators.validation import is_valid
 
 NO_SEGMENT = -1
 
+# Spark sizes tasks by compressed bytes, and these narrow rows take many times that to sort and to sum.
+ROWS_PER_PART = 500_000
+
 
 def segment_periods(accounts: DataFrame, feed: DataFrame, scorer: Scorer) -> DataFrame:
     """``(account_id, valid_from, valid_to, status, segment, restatement_id)``: one period per record that ever held.
@@ -43,11 +49,19 @@ def segment_periods(accounts: DataFrame, feed: DataFrame, scorer: Scorer) -> Dat
     )
 
 
-def monthly_revenue(usable_lines: DataFrame, periods: DataFrame) -> DataFrame:
-    """Lines, accounts and net cents per month, by the status and segment that held at the time of each sale."""
-    sales = usable_lines.groupBy("account_id", F.col("invoiced_at").alias("at")).agg(
-        F.count("*").alias("n_lines"), F.sum("amount_cents").alias("net_cents")
-    )
+def parts_for(*tables: DataFrame) -> int:
+    """How many tasks it takes for each to hold about ``ROWS_PER_PART`` of the tables' rows at most."""
+    n_rows = sum(table.count() for table in tables)
+    return max(math.ceil(n_rows / ROWS_PER_PART), tables[0].sparkSession.sparkContext.defaultParallelism)
+
+
+def monthly_revenue(usable_lines: DataFrame, periods: DataFrame, n_parts: int | None = None) -> DataFrame:
+    """Lines, accounts and net cents per month, by the status and segment that held at the time of each sale.
+
+    The rows are ordered in ``n_parts`` tasks. Unless that is given, they are counted for it first.
+    """
+    n_parts = n_parts or parts_for(usable_lines, periods)
+    sales = usable_lines.selectExpr("account_id", "invoiced_at AS at", "1L AS n_lines", "amount_cents AS net_cents")
     starts = periods.select("account_id", F.col("valid_from").alias("at"), F.struct("status", "segment").alias("state"))
     totals = [F.sum(name).alias(name) for name in ("n_lines", "net_cents")]
     state_so_far = F.last("state", ignorenulls=True)
@@ -57,9 +71,11 @@ def monthly_revenue(usable_lines: DataFrame, periods: DataFrame) -> DataFrame:
     return (
         sales.unionByName(starts, allowMissingColumns=True)
         .withColumn("day", F.to_date("at"))
+        .repartition(n_parts, "account_id", "day")
         .withColumn("state", state_so_far.over(in_day))
         .groupBy("account_id", "day", "state")
         .agg(F.max("at").alias("at"), *totals)
+        .repartition(n_parts, "account_id")
         .withColumn("state", state_so_far.over(across_days))
         .where("n_lines > 0")
         .groupBy("account_id", F.trunc("day", "month").alias("month_start"), "state")

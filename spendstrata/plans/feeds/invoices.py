@@ -84,5 +84,7 @@ def revenue_by_segment_history(spark: SparkSession, data_dir: str, output_dir: s
     workspace, accounts = Workspace(spark, output_dir), valid_accounts(spark, data_dir)
     scorer = Scorer.from_baskets(fit_scaler(accounts), prototypes(spark, data_dir), SCORING_K)
     periods = history.segment_periods(accounts, read_table(spark, data_dir, "spend_restatements"), scorer)
-    revenue = history.monthly_revenue(usable_invoice_lines(spark, data_dir), workspace.save("segment_history", periods))
+    periods, lines = workspace.save("segment_history", periods), read_table(spark, data_dir, "invoice_lines")
+    n_parts = history.parts_for(lines, periods)
+    revenue = history.monthly_revenue(invoices.usable_lines(lines.repartition(n_parts, "line_id")), periods, n_parts)
     return workspace.save("monthly_segment_revenue", revenue)
