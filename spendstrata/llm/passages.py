@@ -154,12 +154,13 @@ def _hits_of_all_holders(
     holders = by_text.join(holders.groupBy("doc_id").agg(F.collect_list("position").alias("listed")), "doc_id")
     held = with_partners(holders, _listed, max(distant - rules.max_gap, 1), distant + max_step + rules.max_gap)
     held = scratch.save(held.join(wanted.select("seeds").distinct(), "seeds"))
-    wanted, held = with_witnesses(wanted, held, texts, rules, scratch)
+    wanted, held, hits = with_witnesses(wanted, held, texts, rules, scratch)
     held = held.drop("seed").join(wanted.groupBy("seeds").agg(F.count("*").alias("n_rows")), "seeds")
     names = ["doc_id", "position", "least", "most"]
     held = scratch.save(held.withColumnsRenamed({name: f"source_{name}" for name in names}))
     drift = F.greatest(F.col("least") - F.col("source_most"), F.col("source_least") - F.col("most"))
-    return salted_join(wanted, held, "seeds").where("source_doc_id < doc_id").where(drift <= rules.max_gap)
+    joined = salted_join(wanted, held, "seeds").where("source_doc_id < doc_id").where(drift <= rules.max_gap)
+    return joined.select(hits.columns).union(hits)
 
 
 def _seed_pairs(

@@ -4,6 +4,10 @@ A passage that covers a seed cannot fit into any window of fewer than ``min_word
 with a *phrase*, a few words that both texts have, and has one after every gap. So one of the phrases within a gap
 beyond the window's ends is in the source too. These are the seed's *witnesses*, and it need only meet the holders
 that have one. Every window would do, so that with the fewest witnesses common among the holders is taken.
+
+Both sides of a key meet in *tiles* of bounded size, where a task compares their phrases and gives one row per hit.
+The smaller side goes to every tile of the larger. Where neither fits a tile, that would be quadratic, so there
+each witness gets a row of its own for a join.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,33 +19,96 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.llm.batches import Columns, map_texts
+from spendstrata.llm.batches import Columns, arrow_schema, map_texts, record_batch
 from spendstrata.llm.chaining import MISMATCH_COST, PassageRules
-from spendstrata.llm.joins import BITS_PER_BITMAP, join_texts, salted_join
+from spendstrata.llm.joins import BITS_PER_BITMAP, ROWS_PER_SALT, join_texts, salted_join
 from spendstrata.llm.ragged import offsets_of, ranges, window_hashes
 from spendstrata.llm.scratch import Scratch
 from spendstrata.llm.words import Words
+from spendstrata.sources.small import small_table
 
 # With no more rows than this on one side, it is cheaper to join a key as it is than to look for witnesses.
 FEW_ROWS = 4
 
+# A tile has about this many rows of either side at most.
+ROWS_PER_TILE = ROWS_PER_SALT
+
 SEED_PAIR_FIELDS = "doc_id long, seeds long, seed long, position int, least int, most int"
+HIT_FIELDS = "doc_id long, position int, source_doc_id long, source_position int"
 
 
 def with_witnesses(
     wanted: DataFrame, held: DataFrame, texts: DataFrame, rules: PassageRules, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Refine the key ``seeds`` of two stored tables of ``SEED_PAIR_FIELDS``, where it has many rows in both."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Spare two stored tables of ``SEED_PAIR_FIELDS`` a plain join on those ``seeds`` that have many rows in both.
+
+    Returns what is left to join of either, partly with refined keys, and the ``HIT_FIELDS`` of the other rows.
+    """
     sought, frequent = (side.groupBy("seeds").count().where(F.col("count") > FEW_ROWS) for side in (wanted, held))
-    crowds = scratch.save(frequent.join(sought, "seeds", "left_semi").toDF("seeds", "n_holders"))
+    crowds = scratch.save(frequent.join(sought, "seeds").toDF("seeds", "n_holders", "n_wanted"))
     if crowds.isEmpty():
-        return wanted, held
+        return wanted, held, small_table(wanted.sparkSession, [], HIT_FIELDS)
     both = wanted.withColumn("is_wanted", F.lit(True)).unionByName(held.withColumn("is_wanted", F.lit(False)))
-    entry = F.struct(*both.drop("doc_id").columns, "n_holders")
+    entry = F.struct(*both.drop("doc_id").columns, "n_holders", "n_wanted")
     places = scratch.save(both.join(crowds, "seeds").groupBy("doc_id").agg(F.collect_list(entry).alias("places")))
-    fields = f"{SEED_PAIR_FIELDS}, is_wanted boolean, n_holders long, phrases array<int>, occurrences array<int>"
-    around = scratch.save(map_texts(join_texts(texts, places), partial(_phrases_around, rules), fields))
-
+    fields = (
+        f"{SEED_PAIR_FIELDS}, is_wanted boolean, n_holders long, n_wanted long, "
+        "phrases array<int>, occurrences array<int>"
+    )
+    around = map_texts(join_texts(texts, places), partial(_phrases_around, rules), fields)
+    keyed, fits_tiles = both.join(crowds, "seeds", "left_anti"), F.least("n_holders", "n_wanted") <= ROWS_PER_TILE
+    if not crowds.where(~fits_tiles).isEmpty():
+        around = scratch.save(around)
+        refined = _keyed_by_witness(around.where(~fits_tiles).drop("n_wanted"), rules, scratch)
+        keyed = keyed.unionByName(refined.select(both.columns))
+    keyed, hits = scratch.save(keyed), scratch.save(_hits_in_tiles(around.where(fits_tiles), rules))
+    return keyed.where("is_wanted").drop("is_wanted"), keyed.where("NOT is_wanted").drop("is_wanted"), hits
+
+
+def _hits_in_tiles(around: DataFrame, rules: PassageRules) -> DataFrame:
+    n_tiles = F.ceil(F.greatest("n_holders", "n_wanted") / ROWS_PER_TILE)
+    is_dealt = F.col("is_wanted") == (F.col("n_wanted") > F.col("n_holders"))
+    own_tile = F.array(F.pmod(F.xxhash64("doc_id", "position"), n_tiles))
+    tiles = F.when(is_dealt, own_tile).otherwise(F.sequence(F.lit(0), n_tiles - 1))
+    tiled, fields = around.withColumn("tile", F.explode(tiles)), arrow_schema(HIT_FIELDS)
+
+    def match_tile(rows: pa.Table) -> pa.Table:
+        return pa.table(record_batch(_tile_hits(rules, rows), fields))
+
+    return tiled.drop("seed", "n_holders", "n_wanted").groupBy("seeds", "tile").applyInArrow(match_tile, HIT_FIELDS)
+
+
+def _tile_hits(rules: PassageRules, rows: pa.Table) -> Columns:
+    """Lead each wanted row to the earlier holders that have one of its witnesses, and its seeds about as far apart."""
+    doc_ids, positions, least, most, is_wanted = (
+        rows[name].to_numpy() for name in ("doc_id", "position", "least", "most", "is_wanted")
+    )
+    phrases, occurrences = rows["phrases"].to_numpy(), rows["occurrences"].to_numpy()
+    in_order = np.lexsort((positions, doc_ids))
+    holders, askers, sources = in_order[~is_wanted[in_order]], [], []
+    if len(holders):
+        # What the first and the last holder share counts as common. It only guides the choice of windows.
+        common, offered = np.intersect1d(*phrases[holders[[0, -1]]]), np.concatenate(phrases[holders])
+        order = np.argsort(offered)
+        offered, offered_by = offered[order], np.repeat(holders, list(map(len, phrases[holders])))[order]
+        for row in np.flatnonzero(is_wanted).tolist():
+            asked = np.unique(phrases[row][witness_places(rules, np.isin(phrases[row], common), occurrences[row])])
+            starts = offered.searchsorted(asked)
+            met = np.flatnonzero(np.bincount(offered_by[ranges(starts, offered.searchsorted(asked, "right") - starts)]))
+            drift = np.maximum(least[row] - most[met], least[met] - most[row])
+            met = met[(doc_ids[met] < doc_ids[row]) & (drift <= rules.max_gap)]
+            askers += [row] * len(met)
+            sources += met.tolist()
+    return {
+        "doc_id": doc_ids[askers],
+        "position": positions[askers],
+        "source_doc_id": doc_ids[sources],
+        "source_position": positions[sources],
+    }
+
+
+def _keyed_by_witness(around: DataFrame, rules: PassageRules, scratch: Scratch) -> DataFrame:
+    """A row per witness of each wanted row, and per such phrase of each holder, with the phrase added to its key."""
     # What the first and the last holder share counts as common. It only guides the choice of windows.
     holders = around.where("NOT is_wanted")
     shared = F.array_intersect(F.min_by("phrases", "doc_id"), F.max_by("phrases", "doc_id"))
@@ -51,9 +118,7 @@ def with_witnesses(
     bitmap = F.bitmap_construct_agg(F.pmod("phrase", F.lit(BITS_PER_BITMAP))).alias("bitmap")
     bitmaps = scratch.save(asked.groupBy("seeds").agg(bitmap, F.max("n_holders").alias("n_rows")))
     refined = asked.unionByName(_one_per_phrase(salted_join(holders, bitmaps, "seeds"), _maybe_asked_for, "bitmap"))
-    refined = refined.withColumn("seeds", F.xxhash64("seeds", "phrase")).select(both.columns)
-    keyed = scratch.save(both.join(crowds, "seeds", "left_anti").unionByName(refined))
-    return keyed.where("is_wanted").drop("is_wanted"), keyed.where("NOT is_wanted").drop("is_wanted")
+    return refined.withColumn("seeds", F.xxhash64("seeds", "phrase"))
 
 
 def phrase_words(rules: PassageRules) -> int:

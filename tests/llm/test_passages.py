@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from spendstrata.llm import chaining, joins, passages, queries, seed_index, witnesses
 from spendstrata.llm.chaining import Anchor, PassageRules
 from spendstrata.llm.passages import remove_passages
-from spendstrata.llm.ragged import mix
+from spendstrata.llm.ragged import mix, window_hashes
 from spendstrata.llm.scratch import scratch_tables
+from spendstrata.llm.words import Words
 from tests.llm import brute_force, made_up
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -157,6 +158,25 @@ def test_boilerplate_just_short_of_a_passage_is_not_compared_pair_by_pair(spark,
     assert sum(n_pairs) < 2 * len(rows)
 
 
+def test_holders_of_boilerplate_meet_in_tiles_and_get_a_row_per_witness_only_if_neither_side_fits(spark, monkeypatch):
+    # Made-up boilerplate of 47 words. Three texts go on alike after it, apart from one word.
+    line, rules, n_calls = [f"line{at}" for at in range(47)], PassageRules(), []
+    texts = {n: " ".join([*line, *(f"own{n}x{at}" for at in range(40))]) for n in range(30)}
+    texts |= {n: " ".join([*line, f"own{n}", "and", "so", "on"]) for n in (5, 22, 27)}
+    documents, one_per_phrase = made_up.documents_of(spark, list(texts.items())), witnesses._one_per_phrase
+    seed = int(window_hashes(Words.of(pa.array([texts[0]])).hashes(), rules.seed_words).view(np.int64)[0])
+    held = spark.createDataFrame([(n, 1, seed, 0, 40, 40) for n in texts], witnesses.SEED_PAIR_FIELDS)
+    monkeypatch.setattr(witnesses, "_one_per_phrase", lambda *given: n_calls.append(1) or one_per_phrase(*given))
+    for rows_per_tile, expected_calls in [(1000, 0), (10, 0), (9, 2)]:
+        monkeypatch.setattr(witnesses, "ROWS_PER_TILE", rows_per_tile)
+        with scratch_tables(documents) as scratch:
+            given = held.where("doc_id >= 20"), held, documents.select("doc_id", "text"), rules, scratch
+            asking, offering, hits = (frame.collect() for frame in witnesses.with_witnesses(*given))
+        pairs = [(a.doc_id, b.doc_id) for a, b in product(asking, offering) if a.seeds == b.seeds]
+        pairs = [pair for pair in pairs if pair[1] < pair[0]] + [(hit.doc_id, hit.source_doc_id) for hit in hits]
+        assert sorted(pairs) == [(22, 5), (27, 5), (27, 22)] and len(n_calls) == expected_calls
+
+
 def test_every_passage_has_a_witness_of_each_of_its_seeds_in_the_source():
     rng, rules, source, n_checked = np.random.default_rng(0), PassageRules(), list(range(120)), 0
     for _ in range(600):
