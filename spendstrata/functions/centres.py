@@ -8,12 +8,17 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from spendstrata.functions.boxes import boxes_around
+
 # Distance scores are computed in slabs of this many, which stay in a core's cache.
 SLAB_SIZE = 100_000
 
 # From this many centres on, it pays to settle the clear cases in single precision first.
 MANY_CENTRES = 1000
 
+# In more dimensions than this, a box borders on most of the centres.
+FEW_DIMENSIONS = 8
+
 
 def point_moments(x: np.ndarray) -> np.ndarray:
     return np.vstack([np.ones(len(x)), x.T, np.einsum("ij,ij->i", x, x)]).T
@@ -57,7 +62,11 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre; the lowest one on ties."""
     left, right = _score_terms(x, centres)
     right = np.ascontiguousarray(right.T)
-    found = _clearly_least(left, right) if len(centres) >= MANY_CENTRES else np.full(len(x), -1)
+    found = np.full(len(x), -1)
+    if len(x) >= len(centres) >= MANY_CENTRES // 2 and x.shape[1] <= FEW_DIMENSIONS:
+        found = _nearest_listed(x, centres, right)
+    if len(centres) >= MANY_CENTRES:
+        found[found < 0] = _clearly_least(left[found < 0], right)
     unsure = np.flatnonzero(found < 0)
     left = left if len(unsure) == len(x) else left[unsure]
     for rows in slabs(len(unsure), len(centres)):
@@ -90,9 +99,30 @@ def cluster_moments(
     return totals.reshape(k, n_sets, -1).transpose(1, 0, 2)
 
 
+def centre_terms(centres: np.ndarray) -> np.ndarray:
+    """Their product with a point that has a 1 appended is its squared distance, less its squared norm."""
+    return np.concatenate([-2 * centres, (centres**2).sum(axis=-1, keepdims=True)], axis=-1)
+
+
 def _score_terms(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two matrices whose product orders the centres by distance for each point."""
-    return np.vstack([x.T, np.ones(len(x))]).T, np.column_stack([-2 * centres, (centres**2).sum(axis=1)])
+    return np.vstack([x.T, np.ones(len(x))]).T, centre_terms(centres)
+
+
+def _nearest_listed(x: np.ndarray, centres: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each point's nearest centre among those listed for its box; -1 unless all others are provably further."""
+    boxes = boxes_around(centres)
+    box, radius = boxes.locate(x)
+    left, found = np.ones((len(x), len(right))), np.empty(len(x), np.int64)
+    left[:, :-1] = x
+    for number, own in split_by(box):
+        listed = boxes.listed[number]
+        terms = right.take(listed, axis=1)
+        for rows in (own[part] for part in slabs(len(own), len(listed))):
+            found[rows] = listed[(left.take(rows, axis=0) @ terms).argmin(axis=1)]
+    offsets = x - centres.take(found, axis=0)
+    doubt = 1e-12 * (np.einsum("ij,ij->i", x, x) + right[-1].max())
+    return np.where(np.einsum("ij,ij->i", offsets, offsets) + doubt < radius**2, found, -1)
 
 
 def _clearly_least(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ so any task, first attempt or retry, arrives at the same draws.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -16,11 +17,17 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 # Poisson(1) cumulative probabilities, on the scale of a 32-bit hash.
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]) * 2**32).astype(np.uint32)
 
+# Only one id in 270 is drawn this often, so the further steps are looked up for those alone.
+_SELDOM = 5
+
 
 def _scramble(state: np.ndarray) -> np.ndarray:
-    state = (state ^ (state >> 30)) * np.uint64(_MULTIPLIERS[0])
-    state = (state ^ (state >> 27)) * np.uint64(_MULTIPLIERS[1])
-    return state ^ (state >> 31)
+    """Works in the memory of ``state``."""
+    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+        state ^= state >> shift
+        state *= np.uint64(multiplier)
+    state ^= state >> 31
+    return state
 
 
 def lots(ids: np.ndarray, seed: int, draw_no: int) -> np.ndarray:
@@ -31,8 +38,16 @@ def lots(ids: np.ndarray, seed: int, draw_no: int) -> np.ndarray:
 
 def times_drawn(ids: np.ndarray, resample: int | None) -> np.ndarray:
     """How often the resample draws each id; 0 means that it is out of bag. Without one, each counts once."""
-    if resample is None:
-        return np.ones(len(ids), dtype=np.int8)
-    state = _scramble(ids.astype(np.uint64)) + np.uint64((resample + 1) * _GAMMA % 2**64)
-    uniform = (_scramble(state) >> 32).astype(np.uint32)
-    return (uniform >= _POISSON_STEPS[:, None]).sum(axis=0, dtype=np.int8)
+    return times_drawn_by(ids, [resample])[0]
+
+
+def times_drawn_by(ids: np.ndarray, resamples: Sequence[int | None]) -> np.ndarray:
+    """``times_drawn`` for several resamples at once: (resamples, ids)."""
+    scrambled, draws = _scramble(ids.astype(np.uint64)), np.ones((len(resamples), len(ids)), np.int8)
+    for counts, resample in zip(draws, resamples):
+        if resample is not None:
+            uniform = (_scramble(scrambled + np.uint64((resample + 1) * _GAMMA % 2**64)) >> 32).astype(np.uint32)
+            (uniform >= _POISSON_STEPS[:_SELDOM, None]).view(np.int8).sum(axis=0, dtype=np.int8, out=counts)
+            often = np.flatnonzero(counts == _SELDOM)
+            counts[often] = _POISSON_STEPS.searchsorted(uniform[often], "right")
+    return draws

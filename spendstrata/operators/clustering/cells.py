@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spendstrata.config import DEFAULTS
 from spendstrata.functions.centres import nearest, point_moments, scatter, split_by, sum_by
 from spendstrata.functions.columns import double_fields
-from spendstrata.functions.resampling import lots, times_drawn
+from spendstrata.functions.resampling import lots, times_drawn_by
 from spendstrata.operators.clustering.points import Block, Points, as_matrix
 
 ANCHORS_PER_ROUND = 512
@@ -85,8 +85,8 @@ def cells_per_seed(points: Points, n_resamples: Mapping[int, int]) -> dict[int,
     }
 
     def cell_sums(block: Block) -> np.ndarray:
-        draws = (times_drawn(block.ids, resample) for resample in range(max(n_resamples.values())))
-        amounts = np.vstack([point_moments(block.x).T, *draws]).T
+        draws = times_drawn_by(block.ids, range(max(n_resamples.values())))
+        amounts = np.vstack([point_moments(block.x).T, draws]).T
         sums = (
             sum_by(nearest(block.x, own), amounts[:, : width + n_resamples[seed]], len(own))
             for seed, own in anchors[block.group].items()
@@ -130,11 +130,13 @@ def _draw_round(points: Points, anchors: _Anchors, round_no: int) -> Iterator[tu
         spreads, leaders = defaultdict(float), {}
         for block in blocks:
             for seed, own in anchors.get(block.group, {}).items():
-                gaps = ((block.x - own[nearest(block.x, own)]) ** 2).sum(axis=1) if len(own) else np.ones(len(block.x))
+                gaps = _squared_gaps(block.x, own) if len(own) else np.ones(len(block.x))
                 key, apart = (block.group, seed), gaps > 0
                 turns = -np.log1p(-lots(block.ids[apart], seed, round_no)) / gaps[apart]
-                waiting = np.column_stack([turns, block.x[apart]])
-                leaders[key] = _earliest(np.vstack([leaders.get(key, waiting[:0]), waiting]))
+                ahead = leaders.get(key, np.empty((0, 1 + block.x.shape[1])))
+                in_time = turns <= (ahead[-1, 0] if len(ahead) == ANCHORS_PER_ROUND else np.inf)
+                waiting = np.column_stack([turns[in_time], block.x[np.flatnonzero(apart)[in_time]]])
+                leaders[key] = _earliest(np.vstack([ahead, waiting]))
                 spreads[key] += gaps.sum()
         for key, drawn in leaders.items():
             rows = np.vstack([[-1.0, *[np.inf] * (drawn.shape[1] - 1)], drawn])
@@ -154,6 +156,10 @@ def _draw_round(points: Points, anchors: _Anchors, round_no: int) -> Iterator[tu
             yield group, seed, own[:, 0].sum(), _earliest(own[own[:, 1] >= 0, 1:])[:, 1:]
 
 
+def _squared_gaps(x: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    return ((x.T - anchors.T.take(nearest(x, anchors), axis=1)) ** 2).sum(axis=0)
+
+
 def _earliest(waiting: np.ndarray) -> np.ndarray:
     """Of rows ``(turn, *point)``, those of the distinct points whose turns come first."""
     waiting = waiting[np.argsort(waiting[:, 0])]
@@ -168,4 +174,5 @@ def _without_repeats(x: np.ndarray) -> np.ndarray:
 
 
 def _first_places(x: np.ndarray) -> np.ndarray:
-    return np.sort(np.unique(x, axis=0, return_index=True)[1])
+    order = np.lexsort(x.T)
+    return np.sort(order[np.diff(x[order], axis=0, prepend=np.inf).any(axis=1)])

@@ -13,7 +13,6 @@ import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
 from itertools import groupby
 
 import numpy as np
@@ -22,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendstrata.config import DEFAULTS, FEATURES, Settings
 from spendstrata.errors import DataError
-from spendstrata.functions.centres import by_falling_size, centroids, cluster_moments, nearest, point_moments, scatter
+from spendstrata.functions.centres import by_falling_size, centroids, nearest, point_moments, scatter
 from spendstrata.functions.columns import double_fields
-from spendstrata.functions.resampling import times_drawn
+from spendstrata.functions.families import CentreSets
+from spendstrata.functions.resampling import times_drawn_by
 from spendstrata.functions.starts import local_optima
 from spendstrata.operators.clustering.cells import Cells, cells_per_seed
 from spendstrata.operators.clustering.points import UNGROUPED, Block, Labeler, Points
@@ -181,17 +181,14 @@ def _iterate(points: Points, starts: Sequence[_Start], weighted: bool = False) -
     by_group: dict[int, list[_Start]] = defaultdict(list)
     for start in sorted(starts, key=lambda start: start.fit.k):
         by_group[start.fit.group].append(start)
-    stacks = {group: stacked_by_k([(start.fit, start.centres) for start in own]) for group, own in by_group.items()}
-    width = points.dimensions + 2
+    plans, width = {group: _plan_pass(own) for group, own in by_group.items()}, points.dimensions + 2
 
     def block_moments(block: Block) -> np.ndarray:
-        own, draws = point_moments(block.x), cache(partial(times_drawn, block.ids))
+        resamples, stacks = plans[block.group]
+        own, draws = point_moments(block.x), times_drawn_by(block.ids, resamples)
         if weighted:
             own = own * block.labels[0][:, None]
-        sums = [
-            cluster_moments(block.x, own, centres, np.stack([draws(fit.resample) for fit in fits]))
-            for fits, centres in stacks[block.group]
-        ]
+        sums = [sets.cluster_moments(block.x, own, draws, weighting) for sets, weighting in stacks]
         return np.vstack([stack.reshape(-1, width) for stack in sums])
 
     ends = {group: np.cumsum([start.fit.k for start in own]) for group, own in by_group.items()}
@@ -201,6 +198,15 @@ def _iterate(points: Points, starts: Sequence[_Start], weighted: bool = False) -
             start.advance(moments)
 
 
+def _plan_pass(starts: Sequence[_Start]) -> tuple[list[int | None], list[tuple[CentreSets, np.ndarray]]]:
+    """The distinct resamples of ``starts``, and per k their centres with the place of each one's resample."""
+    resamples = list(dict.fromkeys(start.fit.resample for start in starts))
+    return resamples, [
+        (CentreSets.of(centres), np.array([resamples.index(fit.resample) for fit in fits]))
+        for fits, centres in stacked_by_k((start.fit, start.centres) for start in starts)
+    ]
+
+
 def _search_all(points: Points, cells: Mapping[Fit, Cells], settings: Settings) -> list[_Start]:
     """Search every fit on its cells. The fits are spread over tasks, and a task gets only the cells of its own."""
     if not cells:

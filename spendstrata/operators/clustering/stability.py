@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
 from spendstrata.functions.centres import nearest, nearest_in_sets
-from spendstrata.functions.resampling import times_drawn
+from spendstrata.functions.resampling import times_drawn, times_drawn_by
 from spendstrata.operators.agreement import compare_labelings, summarize_agreement
 from spendstrata.operators.clustering.kmeans import Fit, Model, stacked_by_k
 from spendstrata.operators.clustering.points import Block, Points
@@ -65,11 +64,12 @@ def measure_stability(points: Points, models: Mapping[Fit, Model], pairs: list[t
     """Compare all ``pairs`` in one pass. A refit is judged only on the accounts it did not see."""
     place = {fit: number for number, fit in enumerate(sorted(fits_of(pairs), key=lambda fit: fit.k))}
     stacks = stacked_by_k((fit, models[fit].centres) for fit in place)
+    resamples = list({fit.resample for fit in place} - {None})
 
     def labeler(block: Block) -> list[np.ndarray]:
-        is_unseen = cache(lambda resample: resample is None or times_drawn(block.ids, resample) == 0)
+        is_unseen = {None: True} | dict(zip(resamples, times_drawn_by(block.ids, resamples) == 0))
         return [
-            (labels + 1) * is_unseen(fit.resample) - 1
+            (labels + 1) * is_unseen[fit.resample] - 1
             for fits, centres in stacks
             for fit, labels in zip(fits, nearest_in_sets(block.x, centres))
         ]

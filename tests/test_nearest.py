@@ -14,3 +14,13 @@ def test_single_precision_settles_the_clear_cases_and_leaves_near_ties_to_double
     left, right = centres._score_terms(x, anchors)
     is_settled = centres._clearly_least(left, right.T) >= 0
     assert is_settled[:2000].mean() > 0.99 and not is_settled[2000:].any()
+
+
+def test_short_lists_settle_most_points_and_never_miss_the_nearest_centre():
+    rng = np.random.default_rng(0)
+    x = rng.standard_t(5, (5000, 4)) @ rng.normal(0, 1, (4, 4))
+    anchors = np.vstack([x[:1500], x[:100]])
+    expected = np.array([((anchors - point) ** 2).sum(axis=1).argmin() for point in x])
+    listed = centres._nearest_listed(x, anchors, centres.centre_terms(anchors).T)
+    assert (listed >= 0).mean() > 0.8 and (listed == expected)[listed >= 0].all()
+    assert np.array_equal(centres.nearest(x, anchors), expected)
