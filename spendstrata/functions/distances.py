@@ -6,6 +6,8 @@ their squared distances from any x. The mean distance follows from those two by
 expansion of the square root, which is exact when all members are equally far away.
 """
 
+import math
+
 import numpy as np
 
 from spendstrata.functions.centres import point_moments
@@ -18,6 +20,10 @@ def summary_width(dimensions: int) -> int:
     return (dimensions + 2) * (dimensions + 3) // 2
 
 
+def summary_dimensions(summaries: np.ndarray) -> int:
+    return math.isqrt(2 * summaries.shape[1]) - 2
+
+
 def member_terms(y: np.ndarray) -> np.ndarray:
     """Each member's share of its set's summary. The first term counts the members."""
     return _products(point_moments(y).T).T

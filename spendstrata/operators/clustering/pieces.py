@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 
 from spendstrata.functions.centres import centroids, nearest, scatter, slabs, split_by, sum_by
 from spendstrata.functions.columns import double_fields
-from spendstrata.functions.distances import mean_distance_doubt, member_terms, probe_terms, set_terms, summary_width
+from spendstrata.functions.distances import (
+    mean_distance_doubt,
+    member_terms,
+    probe_terms,
+    set_terms,
+    summary_dimensions,
+    summary_width,
+)
 from spendstrata.operators.clustering.cells import ANCHORS_PER_ROUND, Cells
 from spendstrata.operators.clustering.points import NO_LABEL, Block, Labeler, Points, as_matrix
 from spendstrata.sources.small import collect_pages
@@ -32,6 +39,9 @@ AXES_PER_SPLIT = 3
 # Most blocks hold the same pieces, so a task adds them up itself until it has more than this many.
 PIECES_PER_TASK = 100_000
 
+# Segments with fewer pieces than this are measured together.
+PIECES_AT_A_TIME = 64
+
 SEGMENT_KEYS = ["group", "labeling", "segment"]
 _PIECE_KEYS = [*SEGMENT_KEYS, "zone"]
 
@@ -49,11 +59,25 @@ class Pieces:
 
     def find(self, labels: np.ndarray, zone: np.ndarray) -> np.ndarray:
         """The piece of each row; -1 where its segment is not among these."""
-        stride = max(self.zones.max(), zone.max()) + 1
-        keys = np.searchsorted(self.segments, self.segments) * stride + self.zones
-        piece = np.searchsorted(keys, np.searchsorted(self.segments, labels) * stride + zone, side="right") - 1
+        segments, stride = np.unique(self.segments), max(self.zones.max(), zone.max()) + 2
+        keys = segments.searchsorted(self.segments) * stride + self.zones + 1
+        asked, of_row = _distinct(segments.searchsorted(labels) * stride + zone + 1)
+        piece = (keys.searchsorted(asked, side="right") - 1)[of_row]
         return np.where(self.segments[piece] == labels, piece, -1)
 
+    def portions(self) -> list[tuple[np.ndarray, slice, "Pieces"]]:
+        """The segments that are measured together: their numbers, the places of their pieces, and those pieces."""
+        firsts = np.unique(self.segments, return_index=True)[1]
+        ends, portions = np.append(firsts[1:], len(self.segments)), []
+        for _, together in split_by(firsts // PIECES_AT_A_TIME):
+            own = slice(firsts[together[0]], ends[together[-1]])
+            portions.append((together, own, Pieces(self.segments[own], self.zones[own], self.summaries[own])))
+        return portions
+
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ``set_terms`` of the pieces."""
+        return tuple(map(np.ascontiguousarray, set_terms(self.summaries, summary_dimensions(self.summaries))))
+
     def segment_sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct segments in rising order, and their numbers of members."""
         segments, first_pieces = np.unique(self.segments, return_index=True)
@@ -126,9 +150,10 @@ def _place_finely(
     for labeling, labels, zone in place(block):
         if pieces := page.get((block.group, labeling)):
             piece, (centres, axes) = pieces.find(labels, zone), cuts[block.group, labeling]
+            rows, part = np.flatnonzero(axes.any(axis=(1, 2))[piece]), np.zeros_like(piece)
             # Across a flat piece, rounding errors must not decide the side.
-            is_above = np.einsum("rd,rda->ra", block.x - centres[piece], axes[piece]).round(12) > 0
-            part = is_above @ 2 ** np.arange(axes.shape[2])
+            is_above = np.einsum("rd,rda->ra", block.x[rows] - centres[piece[rows]], axes[piece[rows]]).round(12) > 0
+            part[rows] = is_above @ 2 ** np.arange(axes.shape[2])
             yield labeling, labels, np.where(piece >= 0, piece * 2**AXES_PER_SPLIT + part, -1)
 
 

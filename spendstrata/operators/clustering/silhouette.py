@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import slabs, split_by
+from spendstrata.functions.centres import slabs
 from spendstrata.functions.distances import (
     clear_rounding_errors,
     expanded_root,
@@ -30,12 +30,12 @@ from spendstrata.sources.small import collect_small
 # Mean distances below this are rounding errors of zero.
 DISTANCE_RESOLUTION = 1e-6
 
-# Segments with fewer pieces than this are measured together.
-PIECES_AT_A_TIME = 64
-
 # A squared distance under this share of a row's squared norm has lost too many digits for single precision.
 CLOSE_SHARE = 0.005
 
+# Array arithmetic is fastest on rows that begin at a multiple of this many bytes.
+CACHE_LINE = 64
+
 _ROW_KEYS = [*SEGMENT_KEYS, "id"]
 _DISTANCES_SCHEMA = "group bigint, labeling int, id bigint, segment bigint, own double, other double"
 
@@ -50,7 +50,7 @@ def silhouettes(points: Points, cells: Mapping[int, Cells], labeler: Labeler = g
 
     A lone member scores 0. A labeling with a single segment has no rows.
     """
-    return _scores(points, piece_pages(points, place_in_zones(cells, labeler)), (), np.float64)
+    return _scores(points, piece_pages(points, place_in_zones(cells, labeler)))
 
 
 def mean_silhouettes(
@@ -63,17 +63,30 @@ def mean_silhouettes(
 
     A mean has seven decimals, so rows that lie close to no other piece are measured in single precision.
     """
-    pages = piece_pages(points, place_in_zones(cells, labeler), kept_together=["group", "labeling"])
-    means = _scores(points, pages, unions, np.float32).groupBy("group", "labeling").avg("silhouette")
-    return {(group, labeling): round(mean, 7) for group, labeling, mean in collect_small(means)}
-
-
-def _scores(
-    points: Points, pages: Iterable[tuple[Placer, Page]], unions: Sequence[np.ndarray], precision: type
-) -> DataFrame:
+    means, schema = {}, "group bigint, labeling int, total double, n bigint"
+    for place, page in piece_pages(points, place_in_zones(cells, labeler), kept_together=["group", "labeling"]):
+        totals = points.map_blocks(partial(_block_totals, place, page, unions), schema)
+        found = collect_small(totals.groupBy("group", "labeling").agg(F.sum("total") / F.sum("n")))
+        means |= {(group, labeling): round(mean, 7) for group, labeling, mean in found}
+    return means
+
+
+def _block_totals(place: Placer, page: Page, unions: Sequence[np.ndarray], block: Block) -> Iterator[Sequence]:
+    """The sum and the number of a block's scores in each labeling, for a page of whole labelings."""
+    totals = []
+    for group, labeling, _, labels, own, other in _block_distances(place, page, unions, np.float32, block):
+        is_scored, larger = ~np.isnan(other) & (labels != NO_LABEL), np.maximum(own, other)
+        if is_scored.any():
+            rows = is_scored & (larger >= DISTANCE_RESOLUTION)
+            totals.append((group, labeling, ((other - own)[rows] / larger[rows]).sum(), is_scored.sum()))
+    if totals:
+        yield tuple(zip(*totals))
+
+
+def _scores(points: Points, pages: Iterable[tuple[Placer, Page]]) -> DataFrame:
     distances = None
     for place, page in pages:
-        measured = points.map_blocks(partial(_block_distances, place, page, unions, precision), _DISTANCES_SCHEMA)
+        measured = points.map_blocks(partial(_block_distances, place, page, (), np.float64), _DISTANCES_SCHEMA)
         if distances is not None:
             both = distances.unionByName(measured).groupBy(*_ROW_KEYS)
             measured = cut_lineage(both.agg(F.max("own").alias("own"), F.min("other").alias("other")))
@@ -121,12 +134,12 @@ def _decisive_sums(
     is_own = segments[:, None] == labels
     matters = is_own | (least <= np.where(is_own, np.inf, most).min(axis=0))
 
-    sums, ends = np.full(matters.shape, np.inf), np.append(firsts[1:], len(pieces.segments))
-    for _, together in split_by(firsts // PIECES_AT_A_TIME):
-        rows, own = np.flatnonzero(matters[together].any(axis=0)), slice(firsts[together[0]], ends[together[-1]])
+    sums = np.full(matters.shape, np.inf)
+    for together, own, part in pieces.portions():
+        rows = np.flatnonzero(matters[together].any(axis=0))
         home = np.where(own_piece[rows] < own.stop, own_piece[rows] - own.start, -1)
-        part = Pieces(pieces.segments[own], pieces.zones[own], pieces.summaries[own])
-        sums[np.ix_(together, rows)] = _distance_sums(for_means[:, rows], for_variances[:, rows], home, part, precision)
+        probes = (terms.T.take(rows, axis=0).T for terms in (for_means, for_variances))
+        sums[np.ix_(together, rows)] = _distance_sums(*probes, home, part, precision)
     return sums
 
 
@@ -140,13 +153,15 @@ def _distance_sums(
         sums[:, is_close] = _sums_to_other_pieces(*close, pieces, np.float64)[0]
 
     # A row lies at distance 0 from itself, which must not blur the distances to the rest of its piece.
-    means, covariances = set_terms(pieces.summaries, len(for_means) - 2)
     home = np.flatnonzero(own_piece >= 0)
     own = own_piece[home]
     counts, segment_no = pieces.summaries[own, 0], np.unique(pieces.segments, return_inverse=True)[1]
     rest = np.maximum(counts - 1, 1) / counts
-    mean = np.einsum("rt,tr->r", means[own], for_means[:, home]) / rest
-    variance = np.einsum("rt,tr->r", covariances[own], for_variances[:, home]) / rest - (1 - rest) * mean**2
+    mean, variance = (
+        np.einsum("rt,rt->r", of_pieces.take(own, axis=0), of_rows.T.take(home, axis=0)) / rest
+        for of_pieces, of_rows in zip(pieces.terms(), (for_means, for_variances))
+    )
+    variance -= (1 - rest) * mean**2
     sums[segment_no[own], home] += mean_distance(mean, variance) * (counts - 1)
     return sums
 
@@ -158,26 +173,55 @@ def _sums_to_other_pieces(
 
     Most of a silhouette's time is spent here, so the same three arrays serve all slabs and stay in the cache.
     """
-    means, covariances = set_terms(pieces.summaries, len(for_means) - 2)
+    (means, covariances), n_rows = pieces.terms(), len(own_piece)
+    is_close = _lie_close(for_means.T.astype(precision), own_piece, means)
     weights = (pieces.segments[:, None] == np.unique(pieces.segments)) * pieces.summaries[:, :1]
-    close_below = CLOSE_SHARE * for_means[0] + DISTANCE_RESOLUTION
+    # Weightless pieces at distance 1 fill up the cache line. The last is the own piece of rows without one.
+    per_line = CACHE_LINE // np.dtype(precision).itemsize
+    width = (len(means) // per_line + 1) * per_line
+    means, covariances, weights = (
+        np.vstack([own, np.zeros((width - len(own), own.shape[1]))]) for own in (means, covariances, weights)
+    )
+    means[len(pieces.segments) :, -1] = 1
     terms = for_means.T, for_variances.T, means.T, covariances.T / 4, weights
     for_means, for_variances, means, covariances, weights = (np.ascontiguousarray(own, precision) for own in terms)
-    (n_pieces, n_segments), n_rows = weights.shape, len(own_piece)
-    sums, is_close = np.empty((n_rows, n_segments)), np.empty(n_rows, bool)
-    mean = variance = spare = np.empty(0)
-    for rows in slabs(n_rows, 3 * n_pieces * weights.itemsize // 8):
-        if len(mean) != len(own := own_piece[rows]):
-            mean, variance, spare = np.empty((3, len(own), n_pieces), precision)
+    sums = np.empty((n_rows, weights.shape[1]), precision)
+
+    step = slabs(1, 6 * width * weights.itemsize // 8)[0].stop
+    homes = np.arange(n_rows) % step * width + np.where(own_piece >= 0, own_piece, width - 1)
+    mean, variance, spare = arrays = _aligned((3, step, width), precision)
+    with_close_rows = set((np.flatnonzero(is_close) // step * step).tolist())
+    for start in range(0, n_rows, step):
+        rows = slice(start, start + step)
+        if rows.stop > n_rows:
+            mean, variance, spare = arrays[:, : n_rows - start]
         np.matmul(for_means[rows], means, out=mean)
         np.matmul(for_variances[rows], covariances, out=variance)
         # An infinite variance makes the distance to a row's own piece 0.
-        home = (own >= 0).nonzero()[0]
-        mean[home, own[home]], variance[home, own[home]] = 2 * close_below[rows][home], np.inf
-        if np.less(mean.min(axis=1), close_below[rows], out=is_close[rows]).any():
+        mean.put(homes[rows], 1)
+        variance.put(homes[rows], np.inf)
+        if start in with_close_rows:
             clear_rounding_errors(mean, variance)
-        sums[rows] = expanded_root(mean, variance, spare) @ weights
-    return sums.T, is_close
+        np.matmul(expanded_root(mean, variance, spare), weights, out=sums[rows])
+    return sums.T.astype(np.float64), is_close
+
+
+def _lie_close(for_means: np.ndarray, own_piece: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Flag the rows of ``for_means`` that are close to a piece other than their own. Only tight pieces can be."""
+    spreads = means[:, -1] - (means[:, 1:-1] ** 2).sum(axis=1)
+    tight = np.flatnonzero(spreads < 2 * (CLOSE_SHARE * means[:, -1] + DISTANCE_RESOLUTION))
+    means, is_close = means[tight].astype(for_means.dtype), np.zeros(len(own_piece), bool)
+    for rows in slabs(len(own_piece), len(tight)) if len(tight) else ():
+        is_near = means @ for_means[rows].T < CLOSE_SHARE * for_means[rows, 0] + DISTANCE_RESOLUTION
+        piece, row = np.divmod(np.flatnonzero(is_near), is_near.shape[1])
+        is_close[rows][row[tight[piece] != own_piece[rows][row]]] = True
+    return is_close
+
+
+def _aligned(shape: tuple[int, ...], precision: type) -> np.ndarray:
+    n_bytes = np.prod(shape) * np.dtype(precision).itemsize
+    memory = np.empty(n_bytes + CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % CACHE_LINE :][:n_bytes].view(precision).reshape(shape)
 
 
 def _own_and_other(

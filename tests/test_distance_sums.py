@@ -5,7 +5,7 @@ import pytest
 
 from spendstrata.functions.distances import member_terms, probe_terms
 from spendstrata.operators.clustering import pieces, silhouette
-from spendstrata.operators.clustering.points import BLOCK_ROWS, Points
+from spendstrata.operators.clustering.points import BLOCK_ROWS, Block, Points
 
 
 @pytest.mark.parametrize(("precision", "tolerance"), [(np.float64, 1e-8), (np.float32, 2e-6)])
@@ -37,3 +37,15 @@ def test_a_task_hands_over_each_piece_once_unless_it_holds_too_many(spark, monke
         monkeypatch.setattr(pieces, "PIECES_PER_TASK", 9)
         assert totals(points) == expected and sum(row[4] for row in expected) == rows.count()
         assert [own.count() for own in partial_sums] == [10 * n_tasks, 30 * n_tasks]
+
+
+def test_a_block_hands_over_one_total_per_labeling_for_a_mean_silhouette():
+    rng, labels, ids = np.random.default_rng(0), np.repeat([0, 1, 2], [70, 90, 1]), np.arange(161)
+    x = rng.normal(0, 1, (161, 6)) + labels[:, None]
+    page, block = {(0, 0): pieces.Pieces(labels, ids, member_terms(x))}, Block(0, ids, x, labels[None])
+    [(_, _, [total], [n])] = silhouette._block_totals(lambda _: [(0, labels, ids)], page, (), block)
+
+    sums, sizes = np.linalg.norm(x[:-1, None] - x, axis=2) @ np.eye(3)[labels], np.bincount(labels)
+    is_own = labels[:-1, None] == np.arange(3)
+    own, other = sums[is_own] / (sizes[labels[:-1]] - 1), np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    assert n == 161 and total == pytest.approx(((other - own) / np.maximum(own, other)).sum(), abs=1e-4)
