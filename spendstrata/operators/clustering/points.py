@@ -173,6 +173,14 @@ def for_each_group(
     return small_table(frame.sparkSession, [], schema)
 
 
+def evenly_dealt(frame: DataFrame, id_column: str = "account_id") -> DataFrame:
+    """Deal rows into equal partitions, equally many per core, since each of many passes waits for its last task."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(frame.rdd.getNumPartitions(), 1)
+    whole_waves = cores * max(round(n_partitions / cores), 1)
+    return frame.repartition(min(whole_waves, MAX_PARTS_PER_PARTITION * n_partitions), id_column)
+
+
 def as_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
     """Rows by columns, stored column by column."""
     return np.array([column.to_numpy() for column in columns]).T

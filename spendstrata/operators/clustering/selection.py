@@ -12,7 +12,7 @@ from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
 from spendstrata.operators.clustering.cells import build_cells
 from spendstrata.operators.clustering.kmeans import Fit, centroid_table, fit_kmeans
-from spendstrata.operators.clustering.points import Points
+from spendstrata.operators.clustering.points import Points, evenly_dealt
 from spendstrata.operators.clustering.stability import (
     BOOTSTRAP_CHECK,
     SEED_CHECK,
@@ -52,7 +52,7 @@ class Groundwork(ExitStack):
 
     def __init__(self, scaled: DataFrame, settings: Settings = DEFAULTS):
         super().__init__()
-        self.points = once(lambda: self.enter_context(Points.of(scaled)))
+        self.points = once(lambda: self.enter_context(Points.of(evenly_dealt(scaled))))
         self.cells = once(lambda: build_cells(self.points(), settings.seed, settings.n_bootstraps))
         self.hierarchy = once(lambda: hierarchy_of(self.points(), self.cells()))
 
