@@ -4,6 +4,7 @@ A set of points is described by its *moments*: one vector holding its weight, th
 and the sum of their squared norms. Moments add up across blocks, tasks and clusters.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,21 @@ from spendstrata.functions.boxes import boxes_around
 # Distance scores are computed in slabs of this many, which stay in a core's cache.
 SLAB_SIZE = 100_000
 
+# Array arithmetic is fastest on rows that begin at a multiple of this many bytes.
+CACHE_LINE = 64
+
 # From this many centres on, it pays to settle the clear cases in single precision first.
 MANY_CENTRES = 1000
 
+# Up to this many centres, it is faster to go through the centres than through the points.
+FEW_CENTRES = 12
+
+# A least distance is sought among this many centres at a time, which leaves room for long rows of points in a slab.
+CENTRES_AT_A_TIME = 32
+
+# Several sets share a table of sums for as long as it has this many points per entry.
+POINTS_PER_ENTRY = 16
+
 # In more dimensions than this, a box borders on most of the centres.
 FEW_DIMENSIONS = 8
 
@@ -58,8 +71,29 @@ def slabs(n_rows: int, per_row: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, n_rows, step)]
 
 
+def whole_lines(length: int, precision: type) -> int:
+    """The least number of values, from ``length`` on, that fill whole cache lines."""
+    return length + -length % (CACHE_LINE // np.dtype(precision).itemsize)
+
+
+def aligned(shape: tuple[int, ...], precision: type) -> np.ndarray:
+    """An uninitialized array that begins with a cache line."""
+    n_bytes = math.prod(shape) * np.dtype(precision).itemsize
+    memory = np.empty(n_bytes + CACHE_LINE, np.uint8)
+    return memory[-memory.ctypes.data % CACHE_LINE :][:n_bytes].view(precision).reshape(shape)
+
+
+def padded(terms: np.ndarray, precision: type) -> np.ndarray:
+    """An ``aligned`` copy of a matrix, whose rows are filled up to whole cache lines with zeros."""
+    copy = aligned((len(terms), whole_lines(terms.shape[1], precision)), precision)
+    copy[:, : terms.shape[1]], copy[:, terms.shape[1] :] = terms, 0
+    return copy
+
+
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre; the lowest one on ties."""
+    if len(centres) <= FEW_CENTRES:
+        return nearest_in_sets(x, centres[None])[0].astype(np.int64)
     left, right = _score_terms(x, centres)
     right = np.ascontiguousarray(right.T)
     found = np.full(len(x), -1)
@@ -76,13 +110,29 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def nearest_in_sets(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Like ``nearest`` for ``centres`` of the shape (sets, k, dimensions), giving (sets, points)."""
-    found = np.zeros((len(centres), len(x)), dtype=np.int16)
-    for rows, is_member in _memberships(x, centres):
-        for index, own in enumerate(is_member[1:], start=1):
-            found[:, rows] += own * np.int16(index)
+    found, is_clear = _clearly_nearest(x, centres)
+    if len(unsure := np.flatnonzero(~is_clear)):
+        for rows, is_member in _memberships(x[unsure], centres):
+            found[:, unsure[rows]] = sum(own * np.int16(index) for index, own in enumerate(is_member))
     return found
 
 
+def rough_gaps(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's squared distance to its nearest centre in single precision, and how far off that may be."""
+    norms, step = np.einsum("ij,ij->i", x, x), whole_lines(slabs(1, 2 * CENTRES_AT_A_TIME)[0].stop, np.float32)
+    with np.errstate(over="ignore", invalid="ignore"):
+        left, right = _single_terms(x), centre_terms(centres).astype(np.float32)
+        least, scores = np.full(left.shape[1], np.inf, np.float32), aligned((CENTRES_AT_A_TIME, step), np.float32)
+        parts = [right[first : first + CENTRES_AT_A_TIME] for first in range(0, len(right), CENTRES_AT_A_TIME)]
+        for start in range(0, len(x), step):
+            own, best = left[:, start : start + step], least[start : start + step]
+            for part in parts:
+                np.minimum(best, np.matmul(part, own, out=scores[: len(part), : len(best)]).min(axis=0), out=best)
+        gaps = least[: len(x)] + norms
+        # A centre that can be nearest is no further from the origin than the point and its gap together.
+        return gaps, _single_error(len(left), 8 * norms + 4 * np.abs(gaps))
+
+
 def cluster_moments(
     x: np.ndarray, moments: np.ndarray, centres: np.ndarray, weights: np.ndarray | None = None
 ) -> np.ndarray:
@@ -91,9 +141,16 @@ def cluster_moments(
     ``centres`` has the shape (sets, k, dimensions), and the result (sets, k, moments). ``weights``,
     of the shape (sets, points), tell how often each set counts each point.
     """
-    n_sets, k, _ = centres.shape
-    totals = np.zeros((k * n_sets, moments.shape[1]))
-    for rows, is_member in _memberships(x, centres):
+    (n_sets, k, _), width = centres.shape, moments.shape[1]
+    labels, together = nearest_in_sets(x, centres), 1
+    while together < n_sets and 1 < k ** (together + 1) <= len(x) // POINTS_PER_ENTRY:
+        together += 1
+    if k * together >= 2 * width and (weights is None or (weights == 1).all()):
+        shares = (labels[first : first + together] for first in range(0, n_sets, together))
+        return np.concatenate([_sums_by_joint_label(own, moments, k) for own in shares])
+    totals, clusters = np.zeros((k * n_sets, width)), np.arange(k, dtype=np.int16)[:, None, None]
+    for rows in slabs(len(x), 2 * k * n_sets):
+        is_member = (labels[:, rows] == clusters).view(np.int8)
         counted = is_member if weights is None else is_member * weights[:, rows]
         totals += counted.reshape(k * n_sets, -1).astype(np.float64) @ moments[rows]
     return totals.reshape(k, n_sets, -1).transpose(1, 0, 2)
@@ -127,17 +184,67 @@ def _nearest_listed(x: np.ndarray, centres: np.ndarray, right: np.ndarray) -> np
 
 def _clearly_least(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The column of each row's least product; -1 unless it leads by more than single precision can be off."""
-    doubt = (len(right) + 4) * np.finfo(np.float32).eps * (np.abs(left) @ np.abs(right).max(axis=1))
-    found, leads = np.empty(len(left), dtype=np.int64), np.empty(len(left))
+    doubt = _single_error(len(right), np.abs(left) @ np.abs(right).max(axis=1))
+    n_columns, step = right.shape[1], slabs(1, right.shape[1])[0].stop
+    found, (least, second) = np.empty(len(left), np.intp), np.empty((2, len(left)), np.float32)
+    with np.errstate(over="ignore", invalid="ignore"):
+        left, right = np.ascontiguousarray(left, np.float32), padded(right, np.float32)
+        right[-1, n_columns:] = np.inf
+        scores, firsts = aligned((step, right.shape[1]), np.float32), np.arange(step) * right.shape[1]
+        for rows in slabs(len(left), n_columns):
+            if rows.stop > len(left):
+                scores, firsts = scores[: len(left) - rows.start], firsts[: len(left) - rows.start]
+            best = firsts + np.matmul(left[rows], right, out=scores).argmin(axis=1, out=found[rows])
+            least[rows] = scores.take(best)
+            scores.put(best, np.inf)
+            second[rows] = scores.take(firsts + scores.argmin(axis=1))
+        leads = second - least
+    return np.where(np.isfinite(leads) & (leads > doubt), found, -1)
+
+
+def _single_terms(x: np.ndarray) -> np.ndarray:
+    """The points with a 1 appended, as ``padded`` columns of single precision."""
+    terms = aligned((x.shape[1] + 1, whole_lines(len(x), np.float32)), np.float32)
+    terms[:-1, : len(x)], terms[:-1, len(x) :], terms[-1] = x.T, 0, 1
+    return terms
+
+
+def _single_error(n_terms: int, magnitude: np.ndarray) -> np.ndarray:
+    """The most that single precision is off between two sums of products, whose terms add up to ``magnitude``."""
+    return (n_terms + 4) * np.finfo(np.float32).eps * magnitude + np.finfo(np.float32).tiny
+
+
+def _clearly_nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``nearest_in_sets`` in single precision, and flags for the points where that is right beyond doubt."""
+    n_sets, k, _ = centres.shape
+    # A single candidate gives k more than its index, and several give at least twice k.
+    marks = np.arange(k, 2 * k, dtype=np.min_scalar_type(3 * k * k // 2))[:, None, None]
     with np.errstate(over="ignore", invalid="ignore"):
-        left, right = (np.ascontiguousarray(terms, np.float32) for terms in (left, right))
-        for rows in slabs(len(left), right.shape[1]):
-            scores = left[rows] @ right
-            each, best = np.arange(len(scores)), scores.argmin(axis=1)
-            least = scores[each, best]
-            scores[each, best] = np.inf
-            found[rows], leads[rows] = best, scores[each, scores.argmin(axis=1)] - least
-    return np.where(np.isfinite(leads) & (leads > doubt + np.finfo(np.float32).tiny), found, -1)
+        left, right = _single_terms(x), np.ascontiguousarray(centre_terms(centres).transpose(1, 0, 2), np.float32)
+        largest = np.maximum(left.max(axis=1, initial=1), -left.min(axis=1, initial=1))
+        doubt = _single_error(len(left), (np.abs(right) @ largest).max())
+        step = whole_lines(min(slabs(1, k * n_sets)[0].stop, len(x) + 1), np.float32)
+        scores, marked = aligned((k * n_sets, step), np.float32), np.empty((n_sets, left.shape[1]), marks.dtype)
+        for start in range(0, len(x), step):
+            n_rows = (own := left[:, start : start + step]).shape[1]
+            own = np.matmul(right.reshape(k * n_sets, -1), own, out=scores[:, :n_rows]).reshape(k, n_sets, -1)
+            is_candidate = (own <= own.min(axis=0) + doubt).view(np.uint8)
+            marked[:, start : start + step] = (is_candidate * marks).sum(axis=0, dtype=marks.dtype)
+    found = marked[:, : len(x)] - k
+    return found.astype(np.int16), found.max(axis=0) < k
+
+
+def _sums_by_joint_label(labels: np.ndarray, moments: np.ndarray, k: int) -> np.ndarray:
+    """Sum by each row of ``labels``, from one table with an entry for every combination of them."""
+    joint = labels[0].astype(np.int32)
+    for own in labels[1:]:
+        joint = joint * k + own
+    table, sums = sum_by(joint.astype(np.intp), moments, k ** len(labels)), []
+    for _ in labels:
+        table = table.reshape(k, -1, moments.shape[1])
+        sums.append(table.sum(axis=1))
+        table = table.sum(axis=0)
+    return np.array(sums)
 
 
 def _memberships(x: np.ndarray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -15,7 +15,10 @@ from spendstrata.functions.centres import centre_terms, cluster_moments, slabs
 REACH = 0.1
 
 # Fewer sets than this cost less one by one.
-MIN_FAMILY = 3
+MIN_FAMILY = 8
+
+# Points that are placed alike in this many families are weighted and summed once for them all.
+FAMILIES_AT_A_TIME = 5
 
 # Room for the rounding errors of single precision, as a share of the largest score.
 ROUNDING = 1e-5
@@ -73,26 +76,43 @@ class CentreSets:
             totals[loners] = cluster_moments(x, moments, self.centres[loners], weights[weighting[loners]])
         if not self.families:
             return totals
-        directions, moments = directions_of(x), np.ascontiguousarray(moments)
-        for family in self.families:
-            used, of_set = np.unique(weighting[family.sets], return_inverse=True)
-            is_sure, own = family.sure_members(directions), weights[used]
-            rows = np.flatnonzero(~is_sure.any(axis=0))
-            near_border = x[rows], np.asfortranarray(moments.take(rows, axis=0)), self.centres[family.sets]
-            totals[family.sets] = cluster_moments(*near_border, own.take(rows, axis=1)[of_set])
-            for clusters, members in zip(family.clusters.T, map(np.flatnonzero, is_sure)):
-                sums = np.zeros((len(used), moments.shape[1]))
-                for rows in (members[part] for part in slabs(len(members), len(used))):
-                    sums += own.take(rows, axis=1).astype(np.float64) @ moments.take(rows, axis=0)
-                totals[family.sets, clusters] += sums[of_set]
+        used = np.unique(np.concatenate([weighting[family.sets] for family in self.families]))
+        # Whole rows are picked much faster than single values.
+        directions, by_point, whole_rows = directions_of(x), *map(np.ascontiguousarray, (weights[used].T, moments))
+        for first in range(0, len(self.families), FAMILIES_AT_A_TIME):
+            families = self.families[first : first + FAMILIES_AT_A_TIME]
+            is_sure = np.stack([family.sure_members(directions) for family in families])
+            for family, flags, sums in zip(families, is_sure, _flagged_sums(is_sure, whole_rows, by_point)):
+                rows, of_set = np.flatnonzero(~flags.any(axis=0)), used.searchsorted(weighting[family.sets])
+                near_border = x.T.take(rows, axis=1).T, moments.T.take(rows, axis=1).T, self.centres[family.sets]
+                own = np.ascontiguousarray(by_point.take(rows, axis=0).T)[of_set]
+                totals[family.sets] = cluster_moments(*near_border, own)
+                totals[family.sets, family.clusters.T] += sums[:, of_set]
         return totals
 
 
 def directions_of(x: np.ndarray) -> np.ndarray:
     """Each point with a 1 appended, scaled to length 1: (dimensions + 1, points)."""
-    lifted = np.vstack([x.T, np.ones(len(x))])
+    lifted = np.vstack([x.T, np.ones(len(x))], dtype=np.float32)
     lifted *= 1 / np.sqrt(np.einsum("dr,dr->r", lifted, lifted))
-    return lifted.astype(np.float32)
+    return lifted
+
+
+def _flagged_sums(flags: np.ndarray, moments: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sums over ``flags`` of the shape (families, k, points), as (families, k, columns of ``weights``, moments).
+
+    A point has at most one flag per family. Points with the same flags are summed first.
+    """
+    n_families, k, n_points = flags.shape
+    places = (flags.view(np.uint8) * np.arange(1, k + 1, dtype=np.min_scalar_type(k))[:, None]).max(axis=1)
+    order = np.lexsort(places)
+    firsts = np.flatnonzero(np.diff(places.take(order, axis=1)).any(axis=0)) + 1
+    firsts = np.union1d(firsts, [rows.start for rows in slabs(n_points, 2 * (weights.shape[1] + moments.shape[1]))])
+    sums = np.empty((len(firsts), weights.shape[1], moments.shape[1]))
+    for own, rows in zip(sums, np.split(order, firsts[1:])):
+        np.matmul(weights.take(rows, axis=0).astype(np.float64).T, moments.take(rows, axis=0), out=own)
+    counts_in = flags.reshape(n_families * k, -1).take(order[firsts], axis=1).astype(np.float64)
+    return (counts_in @ sums.reshape(len(firsts), -1)).reshape(n_families, k, *sums.shape[1:])
 
 
 def _fences(centres: np.ndarray) -> np.ndarray:

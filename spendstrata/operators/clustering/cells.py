@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendstrata.config import DEFAULTS
-from spendstrata.functions.centres import nearest, point_moments, scatter, split_by, sum_by
+from spendstrata.functions.centres import nearest, point_moments, rough_gaps, scatter, split_by, sum_by
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.resampling import lots, times_drawn_by
 from spendstrata.operators.clustering.points import Block, Points, as_matrix
@@ -25,6 +25,9 @@ ANCHORS_PER_ROUND = 512
 # The draw ends once a round has taken less than this share off the rows' squared distances to their anchors.
 MIN_FALL = 0.2
 
+# A rough distance counts toward that only if it is this many times its largest possible error.
+MIN_ROUGH_GAP = 100
+
 # The anchors of each group and seed.
 _Anchors = Mapping[int, Mapping[int, np.ndarray]]
 
@@ -130,12 +133,13 @@ def _draw_round(points: Points, anchors: _Anchors, round_no: int) -> Iterator[tu
         spreads, leaders = defaultdict(float), {}
         for block in blocks:
             for seed, own in anchors.get(block.group, {}).items():
-                gaps = _squared_gaps(block.x, own) if len(own) else np.ones(len(block.x))
-                key, apart = (block.group, seed), gaps > 0
-                turns = -np.log1p(-lots(block.ids[apart], seed, round_no)) / gaps[apart]
+                key, waits = (block.group, seed), -np.log1p(-lots(block.ids, seed, round_no))
                 ahead = leaders.get(key, np.empty((0, 1 + block.x.shape[1])))
-                in_time = turns <= (ahead[-1, 0] if len(ahead) == ANCHORS_PER_ROUND else np.inf)
-                waiting = np.column_stack([turns[in_time], block.x[np.flatnonzero(apart)[in_time]]])
+                last_turn = ahead[-1, 0] if len(ahead) == ANCHORS_PER_ROUND else np.inf
+                gaps = _gaps_for_draw(block.x, own, waits / last_turn)
+                apart = np.flatnonzero(gaps > 0)
+                turns = waits[apart] / gaps[apart]
+                waiting = np.column_stack([turns[turns <= last_turn], block.x[apart[turns <= last_turn]]])
                 leaders[key] = _earliest(np.vstack([ahead, waiting]))
                 spreads[key] += gaps.sum()
         for key, drawn in leaders.items():
@@ -156,6 +160,18 @@ def _draw_round(points: Points, anchors: _Anchors, round_no: int) -> Iterator[tu
             yield group, seed, own[:, 0].sum(), _earliest(own[own[:, 1] >= 0, 1:])[:, 1:]
 
 
+def _gaps_for_draw(x: np.ndarray, anchors: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """Squared distances to the nearest anchor: exact wherever they may reach what is ``needed`` to be drawn."""
+    if not len(anchors):
+        return np.ones(len(x))
+    if not needed.any():
+        return _squared_gaps(x, anchors)
+    gaps, doubts = rough_gaps(x, anchors)
+    unsure = ~((gaps > MIN_ROUGH_GAP * doubts) & (gaps < needed - doubts))
+    gaps[unsure] = _squared_gaps(x[unsure], anchors)
+    return gaps
+
+
 def _squared_gaps(x: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return ((x.T - anchors.T.take(nearest(x, anchors), axis=1)) ** 2).sum(axis=0)
 
