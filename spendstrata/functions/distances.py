@@ -55,12 +55,11 @@ def clear_rounding_errors(mean: np.ndarray, variance: np.ndarray) -> None:
     np.abs(variance, out=variance)
 
 
-def expanded_root(mean: np.ndarray, quarter_variance: np.ndarray, spare: np.ndarray | None = None) -> np.ndarray:
-    """``mean_distance`` for positive means, in the memory of ``quarter_variance`` and of a ``spare`` array."""
-    result = np.add(quarter_variance, np.square(mean, out=spare), out=quarter_variance)
-    np.sqrt(np.divide(mean, result, out=result), out=result)
-    result *= mean
-    return result
+def expanded_root(mean: np.ndarray, quarter_variance: np.ndarray) -> np.ndarray:
+    """``mean_distance`` for positive means, in the memory of ``quarter_variance``."""
+    result = np.divide(quarter_variance, mean, out=quarter_variance)
+    result += mean
+    return np.divide(mean, np.sqrt(result, out=result), out=result)
 
 
 def mean_distance_bounds(mean: np.ndarray, variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

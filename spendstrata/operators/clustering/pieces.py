@@ -6,8 +6,9 @@ about the mean distance to their segment are split, again and again, until none
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -42,12 +43,17 @@ PIECES_PER_TASK = 100_000
 # Segments with fewer pieces than this are measured together.
 PIECES_AT_A_TIME = 64
 
+# Pieces are looked up in a table if their segments and zones have at most this many combinations.
+MAX_LOOKUP_ENTRIES = 2**19
+
 SEGMENT_KEYS = ["group", "labeling", "segment"]
 _PIECE_KEYS = [*SEGMENT_KEYS, "zone"]
 
 # Yields, for a block, each labeling's number with the rows' labels and zones. Zone -1 is in no piece.
 Placer = Callable[[Block], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
+Derived = TypeVar("Derived")
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -56,15 +62,35 @@ class Pieces:
     segments: np.ndarray
     zones: np.ndarray
     summaries: np.ndarray
+    _derived: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def derived(self, derive: Callable[..., Derived], *arguments: object) -> Derived:
+        """``derive(self, *arguments)``, worked out once for all the blocks of a task."""
+        if (derive, arguments) not in self._derived:
+            self._derived[derive, arguments] = derive(self, *arguments)
+        return self._derived[derive, arguments]
 
     def find(self, labels: np.ndarray, zone: np.ndarray) -> np.ndarray:
         """The piece of each row; -1 where its segment is not among these."""
-        segments, stride = np.unique(self.segments), max(self.zones.max(), zone.max()) + 2
-        keys = segments.searchsorted(self.segments) * stride + self.zones + 1
-        asked, of_row = _distinct(segments.searchsorted(labels) * stride + zone + 1)
-        piece = (keys.searchsorted(asked, side="right") - 1)[of_row]
+        segments, stride, keys, table = self.derived(Pieces._index)
+        is_gapless = segments[0] == 0 and segments[-1] == len(segments) - 1
+        segment_no = labels.clip(0, len(segments)) if is_gapless else segments.searchsorted(labels)
+        asked = segment_no * stride + np.minimum(zone + 1, stride - 1)
+        if table is None:
+            asked, of_row = _distinct(asked)
+            piece = (keys.searchsorted(asked, side="right") - 1)[of_row]
+        else:
+            piece = table.take(asked, mode="clip").astype(np.int64)
         return np.where(self.segments[piece] == labels, piece, -1)
 
+    def _index(self) -> tuple[np.ndarray, int, np.ndarray, np.ndarray | None]:
+        """The segments, their number of keys each, the pieces' keys, and the piece for every key unless too many."""
+        segments, stride = np.unique(self.segments), self.zones.max() + 2
+        keys, n_keys = segments.searchsorted(self.segments) * stride + self.zones + 1, len(segments) * stride
+        if n_keys > min(MAX_LOOKUP_ENTRIES, self.summaries[:, 0].sum()):
+            return segments, stride, keys, None
+        return segments, stride, keys, np.cumsum(np.bincount(keys, minlength=n_keys), dtype=np.int32) - 1
+
     def portions(self) -> list[tuple[np.ndarray, slice, "Pieces"]]:
         """The segments that are measured together: their numbers, the places of their pieces, and those pieces."""
         firsts = np.unique(self.segments, return_index=True)[1]

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendstrata.functions.centres import slabs
+from spendstrata.functions.centres import aligned, padded, slabs
 from spendstrata.functions.distances import (
     clear_rounding_errors,
     expanded_root,
@@ -33,9 +33,6 @@ DISTANCE_RESOLUTION = 1e-6
 # A squared distance under this share of a row's squared norm has lost too many digits for single precision.
 CLOSE_SHARE = 0.005
 
-# Array arithmetic is fastest on rows that begin at a multiple of this many bytes.
-CACHE_LINE = 64
-
 _ROW_KEYS = [*SEGMENT_KEYS, "id"]
 _DISTANCES_SCHEMA = "group bigint, labeling int, id bigint, segment bigint, own double, other double"
 
@@ -133,95 +130,106 @@ def _decisive_sums(
     least, most = mean_distance_bounds(means @ for_means, covariances @ for_variances)
     is_own = segments[:, None] == labels
     matters = is_own | (least <= np.where(is_own, np.inf, most).min(axis=0))
-
-    sums = np.full(matters.shape, np.inf)
-    for together, own, part in pieces.portions():
-        rows = np.flatnonzero(matters[together].any(axis=0))
-        home = np.where(own_piece[rows] < own.stop, own_piece[rows] - own.start, -1)
-        probes = (terms.T.take(rows, axis=0).T for terms in (for_means, for_variances))
-        sums[np.ix_(together, rows)] = _distance_sums(*probes, home, part, precision)
-    return sums
+    return _distance_sums(for_means, for_variances, own_piece, pieces, precision, matters)
 
 
 def _distance_sums(
-    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces, precision: type
+    for_means: np.ndarray,
+    for_variances: np.ndarray,
+    own_piece: np.ndarray,
+    pieces: Pieces,
+    precision: type,
+    matters: np.ndarray | bool = True,
 ) -> np.ndarray:
-    """The rows' summed distances to the members of each segment: (segments, rows)."""
-    sums, is_close = _sums_to_other_pieces(for_means, for_variances, own_piece, pieces, precision)
-    if precision is not np.float64 and is_close.any():
-        close = for_means[:, is_close], for_variances[:, is_close], own_piece[is_close]
-        sums[:, is_close] = _sums_to_other_pieces(*close, pieces, np.float64)[0]
+    """The rows' summed distances to the members of each segment that ``matters`` to them: (segments, rows)."""
+    segment_no = np.cumsum(np.diff(pieces.segments, prepend=pieces.segments[0]) != 0)
+    sums = np.full((segment_no[-1] + 1, len(own_piece)), np.inf)
+    probes, matters = np.hstack([for_means.T, for_variances.T], dtype=precision), np.broadcast_to(matters, sums.shape)
+    for together, own, part in pieces.derived(Pieces.portions):
+        rows = np.flatnonzero(matters[together].any(axis=0))
+        home = np.where(own_piece[rows] < own.stop, own_piece[rows] - own.start, -1)
+        picked = probes if len(rows) == len(probes) else probes.take(rows, axis=0)
+        found, is_close = _sums_to_other_pieces(picked, home, part)
+        if precision is not np.float64 and is_close.any():
+            close = np.hstack([for_means.T[rows[is_close]], for_variances.T[rows[is_close]]])
+            found[is_close] = _sums_to_other_pieces(close, home[is_close], part)[0]
+        sums[np.ix_(together, rows)] = found.T
 
     # A row lies at distance 0 from itself, which must not blur the distances to the rest of its piece.
+    mean, variance = np.empty((2, len(own_piece)))
+    for rows in slabs(len(own_piece), 4 * len(for_variances)):
+        for of_pieces, of_rows, out in zip(pieces.derived(Pieces.terms), (for_means, for_variances), (mean, variance)):
+            np.einsum("rt,tr->r", of_pieces.take(own_piece[rows], axis=0), of_rows[:, rows], out=out[rows])
     home = np.flatnonzero(own_piece >= 0)
-    own = own_piece[home]
-    counts, segment_no = pieces.summaries[own, 0], np.unique(pieces.segments, return_inverse=True)[1]
+    counts = pieces.summaries[own_piece[home], 0]
     rest = np.maximum(counts - 1, 1) / counts
-    mean, variance = (
-        np.einsum("rt,rt->r", of_pieces.take(own, axis=0), of_rows.T.take(home, axis=0)) / rest
-        for of_pieces, of_rows in zip(pieces.terms(), (for_means, for_variances))
-    )
+    mean, variance = mean[home] / rest, variance[home] / rest
     variance -= (1 - rest) * mean**2
-    sums[segment_no[own], home] += mean_distance(mean, variance) * (counts - 1)
+    sums[segment_no[own_piece[home]], home] += mean_distance(mean, variance) * (counts - 1)
     return sums
 
 
-def _sums_to_other_pieces(
-    for_means: np.ndarray, for_variances: np.ndarray, own_piece: np.ndarray, pieces: Pieces, precision: type
-) -> tuple[np.ndarray, np.ndarray]:
-    """``_distance_sums`` without each row's own piece, and flags for the rows that lie close to another one.
+def _sums_to_other_pieces(probes: np.ndarray, own_piece: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The sums without each row's own piece, as (rows, segments), and flags for the rows close to another one.
 
-    Most of a silhouette's time is spent here, so the same three arrays serve all slabs and stay in the cache.
+    A row of ``probes`` holds both ``probe_terms``, in the precision to measure in. Most of a silhouette's time
+    is spent here, so the same two arrays serve all slabs and stay in the cache.
     """
-    (means, covariances), n_rows = pieces.terms(), len(own_piece)
-    is_close = _lie_close(for_means.T.astype(precision), own_piece, means)
-    weights = (pieces.segments[:, None] == np.unique(pieces.segments)) * pieces.summaries[:, :1]
-    # Weightless pieces at distance 1 fill up the cache line. The last is the own piece of rows without one.
-    per_line = CACHE_LINE // np.dtype(precision).itemsize
-    width = (len(means) // per_line + 1) * per_line
-    means, covariances, weights = (
-        np.vstack([own, np.zeros((width - len(own), own.shape[1]))]) for own in (means, covariances, weights)
-    )
-    means[len(pieces.segments) :, -1] = 1
-    terms = for_means.T, for_variances.T, means.T, covariances.T / 4, weights
-    for_means, for_variances, means, covariances, weights = (np.ascontiguousarray(own, precision) for own in terms)
-    sums = np.empty((n_rows, weights.shape[1]), precision)
-
-    step = slabs(1, 6 * width * weights.itemsize // 8)[0].stop
-    homes = np.arange(n_rows) % step * width + np.where(own_piece >= 0, own_piece, width - 1)
-    mean, variance, spare = arrays = _aligned((3, step, width), precision)
+    precision, n_rows = probes.dtype.type, len(probes)
+    means, covariances, weights = pieces.derived(_measuring_terms, precision)
+    for_means, for_variances, width = probes[:, : len(means)], probes[:, len(means) :], means.shape[1]
+    sums, is_close = np.empty((n_rows, weights.shape[1]), precision), _lie_close(for_means, own_piece, pieces)
+
+    step, at_home = slabs(1, 3 * width)[0].stop, np.flatnonzero(own_piece >= 0)
+    homes = at_home % step * width + own_piece[at_home]
+    firsts = at_home.searchsorted(np.arange(0, n_rows + step, step)).tolist()
+    mean, variance = arrays = aligned((2, min(step, n_rows), width), precision)
     with_close_rows = set((np.flatnonzero(is_close) // step * step).tolist())
-    for start in range(0, n_rows, step):
-        rows = slice(start, start + step)
-        if rows.stop > n_rows:
-            mean, variance, spare = arrays[:, : n_rows - start]
-        np.matmul(for_means[rows], means, out=mean)
-        np.matmul(for_variances[rows], covariances, out=variance)
-        # An infinite variance makes the distance to a row's own piece 0.
-        mean.put(homes[rows], 1)
-        variance.put(homes[rows], np.inf)
-        if start in with_close_rows:
-            clear_rounding_errors(mean, variance)
-        np.matmul(expanded_root(mean, variance, spare), weights, out=sums[rows])
-    return sums.T.astype(np.float64), is_close
-
-
-def _lie_close(for_means: np.ndarray, own_piece: np.ndarray, means: np.ndarray) -> np.ndarray:
+    # Rounding may leave the distance to a row's own piece undefined. It is set to 0 in any case.
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        for start, first, last in zip(range(0, n_rows, step), firsts, firsts[1:]):
+            rows = slice(start, start + step)
+            if rows.stop > n_rows:
+                mean, variance = arrays[:, : n_rows - start]
+            np.matmul(for_means[rows], means, out=mean)
+            np.matmul(for_variances[rows], covariances, out=variance)
+            if start in with_close_rows:
+                clear_rounding_errors(mean, variance)
+            distances = expanded_root(mean, variance)
+            if first < last:
+                distances.ravel()[homes[first:last]] = 0
+            np.matmul(distances, weights, out=sums[rows])
+    return sums.astype(np.float64), is_close
+
+
+def _measuring_terms(pieces: Pieces, precision: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Means and quarter covariances with a column per piece, and each piece's members per segment."""
+    means, covariances = pieces.terms()
+    weights = (np.unique(pieces.segments)[:, None] == pieces.segments) * pieces.summaries[:, 0]
+    means, covariances, weights = (padded(own, precision) for own in (means.T, covariances.T / 4, weights))
+    # Weightless pieces at distance 1 fill up the cache line.
+    means[-1, len(pieces.segments) :] = 1
+    return means, covariances, np.ascontiguousarray(weights.T)
+
+
+def _lie_close(for_means: np.ndarray, own_piece: np.ndarray, pieces: Pieces) -> np.ndarray:
     """Flag the rows of ``for_means`` that are close to a piece other than their own. Only tight pieces can be."""
-    spreads = means[:, -1] - (means[:, 1:-1] ** 2).sum(axis=1)
-    tight = np.flatnonzero(spreads < 2 * (CLOSE_SHARE * means[:, -1] + DISTANCE_RESOLUTION))
-    means, is_close = means[tight].astype(for_means.dtype), np.zeros(len(own_piece), bool)
-    for rows in slabs(len(own_piece), len(tight)) if len(tight) else ():
-        is_near = means @ for_means[rows].T < CLOSE_SHARE * for_means[rows, 0] + DISTANCE_RESOLUTION
-        piece, row = np.divmod(np.flatnonzero(is_near), is_near.shape[1])
+    (tight, margins), is_close = pieces.derived(_tight_pieces, for_means.dtype.type), np.zeros(len(own_piece), bool)
+    for rows in slabs(len(own_piece), margins.shape[1]) if len(tight) else ():
+        row, piece = np.divmod(np.flatnonzero(for_means[rows] @ margins < 0), margins.shape[1])
         is_close[rows][row[tight[piece] != own_piece[rows][row]]] = True
     return is_close
 
 
-def _aligned(shape: tuple[int, ...], precision: type) -> np.ndarray:
-    n_bytes = np.prod(shape) * np.dtype(precision).itemsize
-    memory = np.empty(n_bytes + CACHE_LINE, np.uint8)
-    return memory[-memory.ctypes.data % CACHE_LINE :][:n_bytes].view(precision).reshape(shape)
+def _tight_pieces(pieces: Pieces, precision: type) -> tuple[np.ndarray, np.ndarray]:
+    """The tight pieces, and a column for each whose product with a row's terms is negative if that is close."""
+    means = pieces.terms()[0]
+    spreads = means[:, -1] - (means[:, 1:-1] ** 2).sum(axis=1)
+    tight = np.flatnonzero(spreads < 2 * (CLOSE_SHARE * means[:, -1] + DISTANCE_RESOLUTION))
+    margins = means[tight].T
+    margins[0] -= CLOSE_SHARE
+    margins[-1] -= DISTANCE_RESOLUTION
+    return tight, padded(margins, precision)
 
 
 def _own_and_other(

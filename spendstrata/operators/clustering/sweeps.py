@@ -15,7 +15,7 @@ from spendstrata.operators.clustering.points import UNGROUPED, Points
 from spendstrata.operators.clustering.silhouette import mean_silhouettes, silhouettes
 from spendstrata.operators.clustering.ward import Hierarchy
 from spendstrata.operators.ordering import with_position
-from spendstrata.session import cut_lineage
+from spendstrata.session import cached
 from spendstrata.sources.small import collect_small, small_table
 
 KMEANS_SCORES_SCHEMA = "k int, inertia double, silhouette double, silhouette_rank int, centroids array<array<double>>"
@@ -82,8 +82,10 @@ def silhouette_profile(
     """Every account's silhouette under the best counts, with its place in a stacked silhouette plot."""
     centres = _centres_by_k(kmeans_scores.where(F.col("silhouette_rank") <= n_best))
     scored = silhouettes(points, cells, lambda block: [nearest(block.x, own) for own in centres.values()])
-    clustered = cut_lineage(with_k(scored, list(centres)).withColumnRenamed("segment", "cluster"))
-    placed = with_position(clustered, ["k"], ["cluster", "silhouette", "account_id"])
+    with cached(with_k(scored, list(centres)).withColumnRenamed("segment", "cluster")) as clustered:
+        # Clusters are below k and silhouettes between -1 and 1, so this number rises with all three.
+        led = clustered.withColumn("lead", F.expr("4 * (double(k) * k + cluster) + silhouette"))
+        placed = with_position(led, ["k"], ["cluster", "silhouette", "account_id"], "lead")
     return placed.withColumn("plot_position", F.expr(f"position + {PLOT_GAP} * (cluster + 1)")).drop("position")
 
 

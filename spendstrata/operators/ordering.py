@@ -94,18 +94,22 @@ def with_cumulative_shares(counts: DataFrame, keys: Sequence[str], weight: str)
     )
 
 
-def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str], lead: str | None = None) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, under a total ``order``.
 
     A range sort spreads every group over many tasks, and a running total over their sizes tells
     where each task's rows begin. The sorted rows are checkpointed, because the range bounds come from
     a sample and could differ if they were computed again.
+
+    Spark sorts fastest by its first key. ``lead`` may name a column that tells most rows apart, and never
+    falls along ``by`` and ``order``. It is left out of the result.
     """
-    ranged = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    keys, columns = [*([lead] if lead else []), *by, *order], [name for name in frame.columns if name != lead]
+    ranged = frame.repartitionByRange(*keys).sortWithinPartitions(*keys).select(*columns)
     ranged = cut_lineage(
         ranged.withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    return count_through_parts(ranged, by, "range_no").select(*frame.columns, "position")
+    return count_through_parts(ranged, by, "range_no").select(*columns, "position")
 
 
 def count_through_parts(rows: DataFrame, by: Sequence[str], part: str) -> DataFrame:
