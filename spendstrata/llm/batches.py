@@ -16,14 +16,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendstrata.llm.ragged import slices
+from spendstrata.session import bound_arrow_batches
 
 # The working arrays of a task are some tens of times the text they describe.
 SLICE_BYTES = 3 << 20
 
-# Spark's own bound suits narrow rows. A batch of texts is held several times over, outside the JVM's heap.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
-
 Columns = Mapping[str, Any]
 
 
@@ -38,10 +35,8 @@ def broadcast(model: object) -> Broadcast:
 
 
 def readable(text: Column | str = "text") -> Column:
-    """Texts as they are sent to Python, in batches of ``BATCH_BYTES`` unless the session has a bound of its own."""
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    """Texts as they are sent to Python, in bounded batches."""
+    bound_arrow_batches(SparkSession.active())
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 

@@ -39,8 +39,8 @@ class Locator:
     anchors: np.ndarray
     per_anchor: np.ndarray
 
-    def __call__(self, x: np.ndarray) -> np.ndarray:
-        return self.per_anchor[..., nearest(x, self.anchors)]
+    def __call__(self, block: Block) -> np.ndarray:
+        return self.per_anchor.take(block.nearest(self.anchors), axis=-1)
 
     def looking_up(self, per_cell: np.ndarray) -> "Locator":
         """A locator that tells the entry of ``per_cell`` for a point's cell."""

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendstrata.functions.centres import centroids, nearest, scatter, slabs, split_by, sum_by
+from spendstrata.functions.centres import centroids, scatter, slabs, split_by, sum_by
 from spendstrata.functions.columns import double_fields
 from spendstrata.functions.distances import (
     mean_distance_doubt,
@@ -147,7 +147,7 @@ def place_in_zones(cells: Mapping[int, Cells], labeler: Labeler) -> Placer:
     centres = {group: own.locate.anchors[:ZONES] for group, own in cells.items()}
 
     def place(block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        zone = nearest(block.x, centres[block.group])
+        zone = block.nearest(centres[block.group])
         return ((labeling, labels, zone) for labeling, labels in enumerate(labeler(block)))
 
     return place

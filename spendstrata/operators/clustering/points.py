@@ -25,9 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendstrata.config import FEATURES
-from spendstrata.functions.centres import split_by, sum_by
+from spendstrata.functions.centres import nearest, split_by, sum_by
 from spendstrata.functions.columns import double_fields
-from spendstrata.session import cached, cut_lineage
+from spendstrata.session import bound_arrow_batches, cached, cut_lineage
 from spendstrata.sources.small import collect_small, small_table
 
 UNGROUPED = 0
@@ -50,6 +50,7 @@ MAX_GROUPS_AT_ONCE = 10_000
 MAX_CELLS_AT_ONCE = 256 * TYPICAL_CELLS
 
 _BLOCKS_SCHEMA = "group bigint, n bigint, ids binary, x binary, labels binary"
+_BLOCK_COLUMNS = [column.split()[0] for column in _BLOCKS_SCHEMA.split(",")]
 
 
 class Block(NamedTuple):
@@ -59,6 +60,14 @@ class Block(NamedTuple):
     ids: np.ndarray
     x: np.ndarray
     labels: np.ndarray
+    noted: Sequence[tuple[np.ndarray, np.ndarray]] = ()
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        """Each row's nearest centre, looked up if these centres are among those ``noted`` with theirs."""
+        for known, found in self.noted:
+            if np.array_equal(known, centres):
+                return found.astype(np.int64)
+        return nearest(self.x, centres)
 
 
 # Gives, for a block, one array of labels per labeling; NO_LABEL leaves a row out of that labeling.
@@ -74,6 +83,7 @@ class Points:
     dimensions: int
     sizes: Mapping[int, int] = field(default_factory=dict)
     view: Callable[[Block], Iterable[Block]] | None = None
+    noted: Sequence[np.ndarray] = ()
 
     @classmethod
     @contextmanager
@@ -97,6 +107,23 @@ class Points:
     def spark(self) -> SparkSession:
         return self.blocks.sparkSession
 
+    @contextmanager
+    def noting_nearest(self, sets: Sequence[np.ndarray]) -> Iterator["Points"]:
+        """The same points, cached in place of these with each row's nearest centre in each of the ``sets``."""
+        kind = _index_type(sets)
+
+        def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place, block in enumerate(_unpack([batch])):
+                    found = np.array([nearest(block.x, centres) for centres in sets], kind)
+                    columns = [*batch.slice(place, 1).columns[: len(_BLOCK_COLUMNS)], pa.array([found.tobytes()])]
+                    yield pa.RecordBatch.from_arrays(columns, [*_BLOCK_COLUMNS, "noted"])
+
+        with cached(self.blocks.mapInArrow(note, f"{_BLOCKS_SCHEMA}, noted binary")) as blocks:
+            blocks.count()
+            self.blocks.unpersist()
+            yield replace(self, blocks=blocks, noted=sets)
+
     def regrouped(self, view: Callable[[Block], Iterable[Block]], groups: Iterable[int], dimensions: int) -> "Points":
         """The points that ``view`` derives from each cached block, so that they need no cache of their own."""
         viewed = replace(self, view=view, dimensions=dimensions)
@@ -139,11 +166,11 @@ class Points:
 
     def map_tasks(self, routine: Callable[[Iterator[Block]], Iterable[Sequence]], schema: str) -> DataFrame:
         """Like ``map_blocks``, for a ``routine`` that sees all blocks of a task."""
-        struct, view = StructType.fromDDL(schema), self.view
+        struct, view, noted = StructType.fromDDL(schema), self.view, self.noted
         arrow_schema = to_arrow_schema(struct)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = _unpack(batches)
+            blocks = _unpack(batches, noted)
             for columns in routine(chain.from_iterable(map(view, blocks)) if view else blocks):
                 typed = zip(np.broadcast_arrays(*columns), arrow_schema.types, strict=True)
                 arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
@@ -190,6 +217,7 @@ def as_matrix(columns: Sequence[pa.ChunkedArray]) -> np.ndarray:
 def _packed(
     frame: DataFrame, coordinates: Sequence[str], id_column: str, group: str, labels: Sequence[str] = ()
 ) -> Iterator[Points]:
+    bound_arrow_batches(frame.sparkSession)
     rows = frame.selectExpr(
         f"bigint({group}) AS `group`",
         f"bigint({id_column}) AS id",
@@ -226,14 +254,20 @@ def _stacked(table: pa.Table, prefix: str) -> np.ndarray:
     return np.reshape(columns, (len(columns), len(table)))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _index_type(sets: Sequence[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, sets), default=0))
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], noted: Sequence[np.ndarray] = ()) -> Iterator[Block]:
     for batch in batches:
-        for group, n, ids, x, labels in zip(*batch.columns):
+        for group, n, ids, x, labels, *notes in zip(*batch.columns):
+            found = np.frombuffer(notes[0].as_buffer(), _index_type(noted)).reshape(len(noted), -1) if noted else ()
             yield Block(
                 group.as_py(),
                 np.frombuffer(ids.as_buffer(), np.int64),
                 np.frombuffer(x.as_buffer(), np.float64).reshape(-1, n.as_py()).T,
                 np.frombuffer(labels.as_buffer(), np.int64).reshape(-1, n.as_py()),
+                tuple(zip(noted, found)),
             )
 
 

@@ -12,6 +12,7 @@ from spendstrata.config import DEFAULTS, Settings
 from spendstrata.errors import DataError
 from spendstrata.operators.clustering.cells import build_cells
 from spendstrata.operators.clustering.kmeans import Fit, centroid_table, fit_kmeans
+from spendstrata.operators.clustering.pieces import ZONES
 from spendstrata.operators.clustering.points import Points, evenly_dealt
 from spendstrata.operators.clustering.stability import (
     BOOTSTRAP_CHECK,
@@ -48,6 +49,7 @@ class Groundwork(ExitStack):
     """The cached ``points()`` of scaled features, their ``cells()`` and their ``hierarchy()``.
 
     Each is built once, when first called, so a selection and its charts share them. Leaving the context frees them.
+    Once there are cells, ``placed_points()`` take over the cache: they also know each row's cell and zone.
     """
 
     def __init__(self, scaled: DataFrame, settings: Settings = DEFAULTS):
@@ -55,11 +57,17 @@ class Groundwork(ExitStack):
         self.points = once(lambda: self.enter_context(Points.of(evenly_dealt(scaled))))
         self.cells = once(lambda: build_cells(self.points(), settings.seed, settings.n_bootstraps))
         self.hierarchy = once(lambda: hierarchy_of(self.points(), self.cells()))
+        self.placed_points = once(self._place_points)
+
+    def _place_points(self) -> Points:
+        anchors = [own.locate.anchors for own in self.cells().values()]
+        zones = [own[:ZONES] for own in anchors if len(own) > ZONES]
+        return self.enter_context(self.points().noting_nearest(anchors + zones))
 
 
 def gather_evidence(groundwork: Groundwork, settings: Settings = DEFAULTS) -> Evidence:
     """Run both sweeps and both stability checks, with all fits in one batch."""
-    points, cells = groundwork.points(), groundwork.cells()
+    points, cells = groundwork.placed_points(), groundwork.cells()
     sweep, candidates = ([Fit(k, settings.seed) for k in ks] for ks in (settings.sweep_ks, settings.candidate_ks))
     pairs = seed_pairs(settings) + bootstrap_pairs(settings)
     models = once(lambda: fit_kmeans(points, sweep + fits_of(pairs), settings, cells))

@@ -52,7 +52,7 @@ class Hierarchy:
     def labeler(self, ks: Sequence[int]) -> Labeler:
         """Label rows with their cluster in each of the cuts ``ks``."""
         clusters = self.cells.locate.looking_up(np.reshape([self.cut(k) for k in ks], (len(ks), len(self.cells))))
-        return lambda block: list(np.ascontiguousarray(clusters(block.x)))
+        return lambda block: list(clusters(block))
 
     def dendrogram(self, spark: SparkSession, n_leaves: int = DENDROGRAM_LEAVES) -> DataFrame:
         """The top of the tree: ``n_leaves`` leaf groups, then the merges that join them."""

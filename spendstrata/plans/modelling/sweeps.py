@@ -69,7 +69,8 @@ def kmeans_ward_comparison(spark: SparkSession, data_dir: str, *, settings: Sett
 
 def write_sweep_charts(groundwork: Groundwork, workspace: Workspace) -> None:
     """Write the tables that illustrate the saved ``kmeans_scores`` and ``ward_scores`` of the same features."""
-    kmeans, ward, points = workspace.read("kmeans_scores"), workspace.read("ward_scores"), groundwork.points()
+    kmeans, ward = workspace.read("kmeans_scores"), workspace.read("ward_scores")
+    points = groundwork.placed_points()
     workspace.write_all(
         silhouette_profile=lambda: silhouette_profile(points, groundwork.cells(), kmeans),
         method_comparison=lambda: compare_methods(points, groundwork.hierarchy(), kmeans, ward),

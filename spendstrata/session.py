@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# Spark's own bound suits narrow rows. A batch of wide ones is held several times over, outside the JVM's heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Result = TypeVar("Result")
 
 
@@ -41,6 +45,12 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return saved.coalesce(1) if saved.rdd.getNumPartitions() == 1 else saved
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python in batches of ``BATCH_BYTES``, unless the session has a bound of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in the executors' cache while several actions use it."""
