@@ -62,11 +62,9 @@ def compare_labelings(points: Points, labeler: Labeler, pairs: Sequence[tuple[in
     """
 
     def block_counts(block: Block) -> Iterator[Sequence]:
-        labels, found = labeler(block), []
+        members, found = [_member_bits(labels) for labels in labeler(block)], []
         for number, (first, second) in enumerate(pairs):
-            shape = int(labels[first].max()) + 2, int(labels[second].max()) + 2
-            cell = (labels[first] + 1).astype(np.int64) * shape[1] + (labels[second] + 1)
-            counts = np.bincount(cell, minlength=math.prod(shape)).reshape(shape)[1:, 1:]
+            counts = np.array([np.bitwise_count(own & members[second]).sum(axis=1) for own in members[first]], np.int64)
             left, right = counts.nonzero()
             found.append(np.stack([np.full(len(left), number), left, right, counts[left, right]]))
         if found:
@@ -77,6 +75,14 @@ def compare_labelings(points: Points, labeler: Labeler, pairs: Sequence[tuple[in
     return {pairs[row.pair]: row for row in rows}
 
 
+def _member_bits(labels: np.ndarray) -> np.ndarray:
+    """For each cluster, one bit per row that tells whether it is a member."""
+    bits = np.zeros((max(int(labels.max()), 0) + 1, math.ceil(len(labels) / 64)), np.uint64)
+    for cluster, own in enumerate(bits.view(np.uint8)):
+        own[: math.ceil(len(labels) / 8)] = np.packbits(labels == cluster)
+    return bits
+
+
 def pairwise_agreement(labels: DataFrame, by: str, labeling: str, label: str) -> DataFrame:
     """Compare every two labelings of a long table: ``(by, first, second, n_accounts, ari)``.
 

@@ -66,15 +66,20 @@ class Groundwork(ExitStack):
 
 
 def gather_evidence(groundwork: Groundwork, settings: Settings = DEFAULTS) -> Evidence:
-    """Run both sweeps and both stability checks, with all fits in one batch."""
+    """Run both sweeps and both stability checks.
+
+    The sweep's fits and the checks' refits go side by side, so each uses the cores that the other leaves idle.
+    """
     points, cells = groundwork.placed_points(), groundwork.cells()
     sweep, candidates = ([Fit(k, settings.seed) for k in ks] for ks in (settings.sweep_ks, settings.candidate_ks))
     pairs = seed_pairs(settings) + bootstrap_pairs(settings)
-    models = once(lambda: fit_kmeans(points, sweep + fits_of(pairs), settings, cells))
+    refits = [fit for fit in fits_of(pairs) if fit not in sweep]
+    swept = once(lambda: fit_kmeans(points, sweep, settings, cells))
+    models = once(lambda: fit_kmeans(points, refits, settings, cells) | swept())
     runs = once(lambda: measure_stability(points, models(), pairs))
     kmeans, ward, summary = run_together(
         points.spark,
-        lambda: score_kmeans(points, cells, {fit: models()[fit] for fit in sweep}),
+        lambda: score_kmeans(points, cells, swept()),
         lambda: score_ward(points, groundwork.hierarchy(), settings.sweep_ks),
         lambda: summarize_stability(runs(), settings),
     )
